@@ -1,9 +1,10 @@
 """An OSM document as a sorted DataFrame of text."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.geodesy import located_sql, unlocated
@@ -155,3 +156,20 @@ def reconcile(network: Network, written: DataFrame) -> DataFrame:
         "CASE WHEN found THEN int(coalesce(dangling, 0)) END AS dangling_refs",
         "CASE WHEN found THEN size(array_except(stored_tags, written_tags)) END AS changed_tags",
     )
+
+
+def change_document(changes: DataFrame, style: XmlStyle) -> DataFrame:
+    """The `xml` of an osmChange document in file order. Nodes precede ways, except among deletions."""
+    actions = ["create", "modify", "delete"]
+    borders = [f"{style.opening('osmChange')}\n<create>", "</create>\n<modify>", "</modify>\n<delete>", "</delete>\n</osmChange>"]
+    frame = changes.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(borders)).alias("section", "text"))
+    elements = changes.withColumn("section", F.array_position(F.lit(actions), F.col("action")) - 1).selectExpr(
+        "*", "(kind = 'node') = (action = 'delete') AS comes_second", "0 AS chunk", "true AS closes"
+    )
+
+    def element(version: int) -> Column:
+        versioned = replace(style, version=version)
+        return F.when(F.expr("kind = 'node'"), node_xml(versioned)).otherwise(way_xml(versioned))
+
+    xml = F.when(F.expr("action = 'create'"), element(style.version)).otherwise(element(style.version + 1))
+    return union_all(elements, frame).orderBy("section", "comes_second", "id").select(F.coalesce("text", xml).alias("xml"))

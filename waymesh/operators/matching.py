@@ -90,8 +90,7 @@ def find_crossings(judged_ways: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFra
     named = join_on_cells(side("a"), side("b")).where(crossing).select("a", "b").distinct()
     for name in ("a", "b"):
         owners = strokes.select(F.struct(*shape).alias(name), F.expr(f"way_id AS way_{name}"), F.expr(f"position AS position_{name}"))
-        keyed = (rows.withColumn("shape_hash", F.xxhash64(name)) for rows in (owners, named))
-        named = salted_join(*keyed, ["shape_hash", name])
+        named = salted_join(owners, named, name)
     share = f"{turn('b', 'a.from')} / ({turn('b', 'a.from')} - {turn('b', 'a.to')})"
     return named.where("way_a < way_b").selectExpr(
         "way_a",
@@ -132,7 +131,7 @@ def match_redrawn(judged_new: DataFrame, judged_known: DataFrame, radius_m: floa
     candidates = stage(candidates)
     counts = candidates.select(*outline, "known_id", "ways").distinct().groupBy(*outline).agg(F.sum("ways").alias("ways"))
     best = nearest(candidates, outline, "gap_m", ["known_id", "reversed"]).join(counts, outline)
-    return salted_join(new, best, outline[::-1], how="left").selectExpr(
+    return salted_join(new, best, outline, how="left").selectExpr(
         "way_id", "int(coalesce(ways, 0)) AS candidate_count", "known_id", "reversed", "gap_m"
     )
 

@@ -38,8 +38,8 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, places: Map
             cubes.append(f"cube_{len(cubes)}")
             visiting = visiting.selectExpr("*", f"explode(sequence(floor({axis} - {reach}), floor({axis} + {reach}))) AS {cubes[-1]}")
     pairs = join_on_cells(
-        visiting.selectExpr(*left.columns, f"concat_ws(' ', {', '.join(cubes)}) AS cell"),
-        right.selectExpr("*", f"concat_ws(' ', {', '.join(homes)}) AS cell"),
+        visiting.selectExpr(*left.columns, f"xxhash64({', '.join(cubes)}) AS cell"),
+        right.selectExpr("*", f"xxhash64({', '.join(homes)}) AS cell"),
     )
     measured = with_computed(pairs.drop("cell"), **{name: distance_m(*ends) for name, ends in places.items()})
     return measured.where(" AND ".join(f"{name} <= {radius_m}" for name in places))

@@ -69,9 +69,9 @@ def duplicates(network: Network) -> DataFrame:
         F.expr(f"{digest('number, from_node, to_node')} AS onward"),
         F.expr(f"{digest('total + 1 - number, to_node, from_node')} AS back"),
     )
-    ways = stage(digests.selectExpr("way_id", "onward", "least(onward, back)[0] AS high", "least(onward, back)[1] AS low"))
-    groups = ways.groupBy("high", "low").agg(F.expr("min(struct(way_id, onward)) AS kept"), F.count("*").alias("group_size"))
-    return salted_join(ways, groups.where("group_size > 1"), ["high", "low"]).selectExpr(
+    ways = stage(digests.selectExpr("way_id", "onward", "least(onward, back) AS course"))
+    groups = ways.groupBy("course").agg(F.expr("min(struct(way_id, onward)) AS kept"), F.count("*").alias("group_size"))
+    return salted_join(ways, groups.where("group_size > 1"), "course").selectExpr(
         "way_id", "kept.way_id AS keep_way_id", "group_size", "onward != kept.onward AS reversed"
     )
 

@@ -39,16 +39,17 @@ def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], hot: Sequence | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Join so that `rows` whose first join column is hot are spread over all partitions.
+    """Join so that `rows` with a hot key are spread over all partitions.
 
     Their partners in `lookup` are repeated for each partition. `how` is `inner`, `left`, `left_semi` or
-    `left_anti`. Hot values are looked for in `rows` unless the caller knows them.
+    `left_anti`. Hot keys are looked for in `rows`, unless `hot` lists those of the first join column.
     """
     keys = [on] if isinstance(on, str) else on
-    hot = hot_keys(rows, keys[0]) if hot is None else hot
+    marker = F.xxhash64(*keys) if hot is None else F.col(keys[0])
+    hot = hot_keys(rows.select(marker.alias("key")), "key") if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.col(keys[0]).isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(marker.isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -13,9 +13,10 @@ from waymesh.functions.grid import Grid
 from waymesh.functions.tags import joined_tags, set_tags
 from waymesh.operators.network import Network, comma_joined
 from waymesh.operators.points import keyed_points
+from waymesh.operators.repair import repair
 from waymesh.operators.topology import node_usage, place_nodes, renumber_sources, topology_of
 from waymesh.operators.validation import rejected_records, rejected_ways, union_all
-from waymesh.operators.ways import judge_ways, link_by_uuid, links_of
+from waymesh.operators.ways import judge_ways, link_by_uuid, linked, links_of
 from waymesh.plans.exporting import file_listing
 from waymesh.session import run_together
 from waymesh.sources import schemas
@@ -150,6 +151,22 @@ def merge_two_sources(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.nodes.drop("tags").join(counts, "node_id")
 
 
+def repair_connectivity(spark: SparkSession, data_dir: str, output_dir: str | None = None, reach_m: float = 1.0) -> DataFrame:
+    """Write the table `repaired_ways` and store its topology.
+
+    Returns one row per linked raw way: its repairs, its links before, and the ways and links it became.
+    """
+    ways, target = read_table(spark, data_dir, "input_ways"), output_store(spark, output_dir)
+    judged = stage(judge_ways(ways))
+    repaired = repair(ways, judged, reach_m)
+    mended = target.replace("repaired_ways", repaired.ways)
+    sizes = build(mended, None, target).links.groupBy(F.col("way_id").alias("osm_id")).count()
+    became = mended.selectExpr("osm_id", "source_id AS way_id").distinct().join(sizes, "osm_id").groupBy("way_id")
+    became = became.agg(F.expr("int(count(*)) AS ways_after"), F.expr("int(sum(count)) AS links_after"))
+    before = linked(judged).selectExpr("way_id", "size(vertices) AS links_before")
+    return repaired.repairs.join(before, "way_id", "right").join(became, "way_id", "left").fillna(0)
+
+
 def explode_way_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every text geometry, with its running position and its path."""
     vertices = explode_vertices(with_shape(read_table(spark, data_dir, "input_ways")), "osm_id", "kind", "paths")

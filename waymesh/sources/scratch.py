@@ -7,13 +7,18 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.sources.files import WorkFolder
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _lock = threading.Lock()
 _made: dict[str, list[WorkFolder]] = {}
 
@@ -52,14 +57,23 @@ def clear_scratch(spark: SparkSession) -> None:
         folder.remove()
 
 
-def stage(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table."""
-    spark = rows.sparkSession
-    path = (folder or scratch_folder(spark, "stage")).path
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table."""
+    return _written(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "stage").path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A `stage` function whose tables belong to `spark` and are removed when the block ends."""
+    with WorkFolder(spark, _shared_root(spark), "temporary") as folder:
+        yield lambda rows: _written(spark, rows, f"{folder.path}/{uuid4().hex}")
+
+
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, with aggregates that are taken in the same pass."""
     observation = Observation()
