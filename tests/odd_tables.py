@@ -130,6 +130,7 @@ class Town:
         line, first = pairs_text(places), pairs_text(places[:1])
         odd = [
             f" srid=4326 ; linestring z ( {line.replace(',', ' 5 ,\n')} 5e0 ) ",
+            f"SRID=4326; LINESTRING ( {line.replace(',', ', ')}) ",
             f"POLYGON(({line},{first}),({pairs_text(self.street())}))",
             f"MULTILINESTRING(({line}),EMPTY,({pairs_text(self.street())}))",
             f"MULTIPOINT({line})",
@@ -195,6 +196,7 @@ def _stored_tables(town, size):
     lon, lat = town.corners[0, 0]
     ring = [town.near((lon, lat - 0.002), 4e-4) for _ in range(5)]
     streets += [ring + ring[:1], [town.near((lon, lat - 1e-4 * step), 3e-5 * bool(step)) for step in range(40)]]
+    streets += [[pick(street)] for street in streets[-size // 10 :]]
     nodes, ways, links = {2**63 - 1: (-1e-12, 0.00048828125), -(2**63): (180.0, -90.0)}, [], set()
     for way_id, street in zip(town.random.sample([*range(-10, 3 * size), 2**40], len(streets)), streets):
         layer, is_area = pick([1] * 16 + [0, 0, 2, -1]) if len(street) < 40 else 1, town.chance(0.05)

@@ -8,6 +8,8 @@ shortest form, or compact JSON without null-valued fields.
 first character of a parsed value then tells its type.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def _text(value: str) -> str:
              WHEN {value} = 'true' THEN 'True'
              WHEN {value} = 'false' THEN 'False'
              WHEN substr({value}, 1, 1) IN ('[', '{{') THEN {nested}
-             WHEN {value} RLIKE 'E(-4|[7-9]|1[0-5])$'
+             WHEN contains({value}, 'E') AND {value} RLIKE 'E(-4|[7-9]|1[0-5])$'
                 THEN regexp_replace(string(CAST({value} AS DECIMAL(38, 21))), r'(?<=\\d)0+$', '')
              ELSE {value} END"""
 
@@ -97,13 +99,18 @@ def exported_tags(tags: str = "tags") -> Column:
     return F.expr(f"coalesce({exported_tags_sql(tags)}, array())")
 
 
-def tag_texts(tags: str = "tags", **keys: str) -> Column:
-    """A struct with the text of each named key, null if it is not set. Rows that cannot hold any are not parsed."""
+def _look_up(tags: str, keys: dict[str, str], convert: Callable[[str], str]) -> Column:
+    """A struct with each named key's converted value. Rows that cannot hold any of the keys are not parsed."""
     fields = {name: "`~" + key.replace("`", "``") + "`" for name, key in keys.items()}
     schema = "STRUCT<" + ", ".join(f"{field}: STRING" for field in fields.values()) + ">"
-    texts = ", ".join(f"'{name}', {_text(f'found.{field}')}" for name, field in fields.items())
+    values = ", ".join(f"'{name}', {convert(f'found.{field}')}" for name, field in fields.items())
     possible = " OR ".join(f"contains({tags}, {quoted(text)})" for text in [*keys.values(), "\\"])
-    return F.expr(f"CASE WHEN {possible} THEN {let('found', _read_object(tags, schema), f'named_struct({texts})')} END")
+    return F.expr(f"CASE WHEN {possible} THEN {let('found', _read_object(tags, schema), f'named_struct({values})')} END")
+
+
+def tag_texts(tags: str = "tags", **keys: str) -> Column:
+    """A struct with the text of each named key, null if it is not set."""
+    return _look_up(tags, keys, _text)
 
 
 def tag_text(key: str, tags: str = "tags") -> Column:
@@ -111,9 +118,9 @@ def tag_text(key: str, tags: str = "tags") -> Column:
     return tag_texts(tags, text=key)["text"]
 
 
-def integer_sql(text: str) -> str:
-    """A text's 32-bit integer, which may have a sign and surrounding spaces; null for any other text."""
-    return f"CASE WHEN {text} RLIKE r'^ *[-+]?\\d+ *\\z' THEN try_cast({text} AS INT) END"
+def tag_digits(tags: str = "tags", **keys: str) -> Column:
+    """Like `tag_texts` for whole numbers, which lose surrounding spaces. Any other set value becomes empty text."""
+    return _look_up(tags, keys, lambda value: rf"regexp_extract({value}, r'^~? *([-+]?\d+) *\z', 1)")
 
 
 def joined_tags(entries: Column) -> Column:

@@ -28,7 +28,7 @@ _BODIES = {
 }
 _MEMBER = "|".join([*(f"{kind}(?:{body}| EMPTY)" for kind, body in _BODIES.items()), "GEOMETRYCOLLECTION EMPTY"])
 _NESTED_MEMBER = r"(?:GEOMETRYCOLLECTION\()*+m\)*+"
-_COMMON_FORM = rf"^(?:LINESTRING{_list_of(_PAIR)}|POINT\({_PAIR}\))\z"
+_COMMON_FORM = rf"^(?:SRID=\d++;)?+ ?+(?:LINESTRING ?+\( ?+{_PAIR}(?:, ?+{_PAIR})*+|POINT ?+\( ?+{_PAIR})\) ?+\z"
 _PART = r"\(([-+.\d][^()]*+)\)"
 
 # Rewrites that make upper-case text canonical: spacing, SRID prefix, Z and M markers, bare multipoints.
@@ -66,19 +66,20 @@ def _part_paths(text: str) -> str:
 
 
 def _outline(geom: str) -> str:
-    """The kind, and the coordinate text and path of each part; null if the text is no geometry."""
+    """The kind, and the coordinate text and path of each part; null if the text is no geometry.
+
+    Nearly all rows are a plain line or point, which one match settles without any rewriting.
+    """
     members_only = quoted(rf"^{_NESTED_MEMBER}(?:,{_NESTED_MEMBER})*+\z")
     any_form = f"""
         CASE WHEN regexp_replace(wkt, {quoted(_MEMBER)}, 'm') RLIKE {members_only} THEN named_struct(
             'kind', regexp_extract(wkt, '^[A-Z]+', 0),
-            'srid', try_cast(regexp_extract({geom}, r'=\\s*([-+]?\\d+)', 1) AS INT),
             'parts', regexp_extract_all(wkt, {quoted(_PART)}, 1),
             'paths', {_part_paths('wkt')}) END"""
     return f"""
         CASE WHEN {geom} RLIKE {quoted(_COMMON_FORM)} THEN named_struct(
-            'kind', substring_index({geom}, '(', 1),
-            'srid', int(NULL),
-            'parts', array(substring_index(substring_index({geom}, '(', -1), ')', 1)),
+            'kind', if(contains(substring_index({geom}, '(', 1), 'P'), 'POINT', 'LINESTRING'),
+            'parts', array(replace(trim(substring_index(substring_index({geom}, '(', -1), ')', 1)), ', ', ',')),
             'paths', array(CAST(array() AS ARRAY<INT>)))
         ELSE {let('wkt', _canonical(geom), any_form)} END"""
 
@@ -92,10 +93,11 @@ def decode_wkt(geom: str) -> Column:
                 'lat', double(substring_index(substring_index(pair, ' ', 2), ' ', -1)),
                 'part', part_index + 1,
                 'step', pair_index + 1))))"""
+    srid = f"if(contains({geom}, ';'), try_cast(substring_index(substring_index({geom}, ';', 1), '=', -1) AS INT), NULL)"
     shape = f"""
         CASE WHEN outline.paths IS NOT NULL AND forall(found, pair -> {located_sql(place('pair.'))})
         THEN named_struct('status', if(size(found) > 0, 'ok', 'empty'),
-            'kind', outline.kind, 'srid', outline.srid, 'paths', outline.paths, 'vertices', found)
+            'kind', outline.kind, 'srid', {srid}, 'paths', outline.paths, 'vertices', found)
         ELSE named_struct('status', if({geom} IS NULL, 'null', 'bad'),
             'kind', NULL, 'srid', NULL, 'paths', array(), 'vertices', array()) END"""
     return F.expr(let("outline", _outline(geom), let("found", vertices, shape)))

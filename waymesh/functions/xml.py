@@ -8,7 +8,7 @@ from xml.sax.saxutils import escape
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waymesh.functions.sql import quoted
+from waymesh.functions.sql import let, quoted
 from waymesh.functions.tags import exported_tags_sql
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
@@ -17,6 +17,9 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 _FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
+# Flat JSON without escapes or markup, in which no key or value needs escaping.
+_PLAIN_TAGS = r"^\{[^\\&<\[{\x{FFFE}\x{FFFF}]*+\z"
+
 
 @dataclass(frozen=True)
 class XmlStyle:
@@ -51,7 +54,7 @@ def _escaped_sql(text: str, quotes: str) -> str:
     written = f"regexp_replace({text}, {quoted(f'[{_FORBIDDEN}]')}, '')"
     for raw, replacement in (_ESCAPES | ({'"': ""} if quotes == "drop" else {})).items():
         written = f"replace({written}, {quoted(raw)}, '{replacement}')"
-    return f"if({text} RLIKE {quoted('[' + _FORBIDDEN + ''.join(_ESCAPES) + ']')}, {written}, {text})"
+    return written
 
 
 def escaped(text: str, quotes: Literal["drop", "escape"] = "escape") -> Column:
@@ -69,9 +72,11 @@ def coordinate_sql(degrees: str) -> str:
 
 def _tag_lines(style: XmlStyle) -> str:
     """A line per exported tag, each after a line feed; null if `tags` is no object."""
-    key, value = _escaped_sql("tag.key", "escape"), _escaped_sql("tag.value", style.quotes)
+    key = f"if(is_plain, tag.key, {_escaped_sql('tag.key', 'escape')})"
+    value = f"if(is_plain, tag.value, {_escaped_sql('tag.value', style.quotes)})"
     line = rf"""concat('\n\t\t<tag k="', {key}, '" v="', {value}, '"/>')"""
-    return f"CASE WHEN tags IS NOT NULL THEN array_join(transform({exported_tags_sql('tags')}, tag -> {line}), '') END"
+    lines = f"array_join(transform({exported_tags_sql('tags')}, tag -> {line}), '')"
+    return f"CASE WHEN tags IS NOT NULL THEN {let('is_plain', f'tags RLIKE {quoted(_PLAIN_TAGS)}', lines)} END"
 
 
 def node_xml(style: XmlStyle, node_id: str = "id") -> Column:

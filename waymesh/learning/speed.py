@@ -10,6 +10,7 @@ from waymesh.functions.geometry import shape_length_m, with_shape
 from waymesh.functions.sql import with_computed
 from waymesh.functions.tags import tag_items, tag_text
 from waymesh.learning.features import as_tokens, magnitude, saved_and_loaded, token_encoder, with_split
+from waymesh.operators.skew import spread_if_small
 from waymesh.sources.scratch import stage_measured
 
 _MOST_TOKENS = 256
@@ -20,7 +21,7 @@ def estimate_speeds(ways: DataFrame, model_path: str) -> DataFrame:
 
     Only a plain number of one to three digits is a label. Estimates stay within the labels seen in training.
     """
-    measured = with_computed(with_shape(ways), speed=tag_text("maxspeed"), length_m=shape_length_m())
+    measured = with_computed(with_shape(spread_if_small(ways)), speed=tag_text("maxspeed"), length_m=shape_length_m())
     shape = as_tokens(f"map('length', {magnitude('length_m')}, 'vertices', {magnitude('size(vertices)')})")
     described = measured.select(
         "way_id",

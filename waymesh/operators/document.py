@@ -12,6 +12,7 @@ from waymesh.functions.tags import exported_tags, set_tags
 from waymesh.functions.xml import XmlStyle, bounds_xml, escaped, node_xml, way_xml
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import rank_rows, scan_in_order, slice_number
+from waymesh.operators.skew import spread_if_small
 from waymesh.operators.validation import union_all
 
 HEADER, NODES, WAYS, FOOTER = range(4)
@@ -30,11 +31,16 @@ def extent(nodes: DataFrame, *keys: str) -> DataFrame:
 
 
 def osm_elements(nodes: DataFrame, ways: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Located nodes and assembled ways in one table, told apart by `section`."""
-    return union_all(
+    """Located nodes and assembled ways in one table, told apart by `section`, with its partitions in file order.
+
+    A way costs many times a node to render. Each section is therefore cut into ranges of its own, and a
+    union keeps the partitions of its parts in order.
+    """
+    sections = (
         nodes.selectExpr(*keys, f"{NODES} AS section", "node_id AS id", "0 AS chunk", "lon", "lat", "tags"),
         ways.selectExpr(*keys, f"{WAYS} AS section", "way_id AS id", "chunk", "closes", "refs", "tags"),
     )
+    return union_all(*(section.repartitionByRange(*keys, "id", "chunk") for section in sections))
 
 
 def osm_document(
@@ -52,13 +58,13 @@ def osm_document(
     else:
         sides = (F.lit(float(value)).alias(side) for side, value in bounds._asdict().items())
         boxes = nodes.sparkSession.range(0, 1, 1, 1).select(*sides)
-    header = F.struct(F.lit(HEADER).alias("section"), F.concat_ws("\n", F.lit(style.opening("osm")), bounds_xml()).alias("text"))
-    footer = F.struct(F.lit(FOOTER).alias("section"), F.lit("</osm>").alias("text"))
-    frame = boxes.select(*keys, F.inline(F.array(header, footer)))
+    opening = F.concat_ws("\n", F.lit(style.opening("osm")), bounds_xml())
+    header = boxes.select(*keys, F.lit(HEADER).alias("section"), opening.alias("text"))
+    footer = boxes.selectExpr(*keys, f"{FOOTER} AS section", "'</osm>' AS text")
 
     order = [*keys, "section", "id", "chunk"]
     xml = F.when(F.expr(f"section = {NODES}"), node_xml(style)).when(F.expr(f"section = {WAYS}"), way_xml(style))
-    in_order = union_all(osm_elements(nodes, ways, keys), frame).orderBy(*order)
+    in_order = union_all(header, osm_elements(nodes, ways, keys), footer).sortWithinPartitions(*order)
     return in_order.select(*order, xml.otherwise(F.col("text")).alias("xml"))
 
 
@@ -77,7 +83,7 @@ def tagged_elements(nodes: DataFrame, ways: DataFrame) -> DataFrame:
 
 def escaped_tags(elements: DataFrame) -> DataFrame:
     """One row per exported tag, numbered in export order and escaped, with double quotes both kept and dropped."""
-    tags = elements.where("tags IS NOT NULL").select("kind", "id", F.posexplode(exported_tags()).alias("index", "tag"))
+    tags = spread_if_small(elements.where("tags IS NOT NULL")).select("kind", "id", F.posexplode(exported_tags()).alias("index", "tag"))
     return tags.select(
         "kind",
         "id",

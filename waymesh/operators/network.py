@@ -101,6 +101,10 @@ class Network:
         """The steps with the columns of `roads`."""
         return self.join_by_way(self._steps(), self.roads())
 
+    def stops(self) -> DataFrame:
+        """The steps that do not repeat the node before."""
+        return self.steps().where("NOT from_node <=> to_node")
+
     def segments(self) -> DataFrame:
         return self.steps().where("from_node != to_node")
 

@@ -14,12 +14,12 @@ from waymesh.sources.scratch import stage
 _HOT_JUNCTION_ARMS = 5000
 
 
-def stops_in_pieces(network: Network, pinned: DataFrame | None = None) -> DataFrame:
-    """The steps without repeats of the node before, each with the `piece_no` from 1 that it belongs to.
+def _in_pieces(network: Network, stops: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
+    """Give each stop the `piece_no` from 1 of the piece that leads to it.
 
     A piece ends at every node that occurs more than once among all stops, and at the `pinned` node ids.
     """
-    stops = stage(network.steps().where("NOT from_node <=> to_node"))
+    stops = stage(stops)
     cuts = stops.groupBy(F.col("to_node").alias("node_id")).count().where("count > 1").select("node_id")
     cuts = cuts if pinned is None else cuts.union(pinned).distinct()
     marked = network.join_by_node(stops, cuts.withColumn("is_cut", F.lit(True)), "to_node", "left")
@@ -30,7 +30,8 @@ def stops_in_pieces(network: Network, pinned: DataFrame | None = None) -> DataFr
 
 def pieces(network: Network) -> DataFrame:
     """One row per stretch of a way between junctions, with its ends, length, directions, class and `locality`."""
-    segments = stops_in_pieces(network).where("from_node IS NOT NULL")
+    stops = network.along_ways(network.stops(), "step", totals={"stops": "1"}).where("stops > 1").drop("stops")
+    segments = _in_pieces(network, stops).where("from_node IS NOT NULL")
     merged = segments.groupBy("way_id", "piece_no").agg(
         F.min_by("from_node", "step").alias("from_node"),
         F.max_by("to_node", "step").alias("to_node"),
@@ -73,7 +74,7 @@ def simplify(network: Network, tolerance_degrees: float) -> DataFrame:
     tagged = network.places().where("tags IS NOT NULL").where(F.size(set_tags()) > 0).select("node_id")
     stop = "named_struct('step', step, 'node_id', to_node, 'lon', to_lon, 'lat', to_lat)"
     start = "named_struct('step', NULL, 'node_id', from_node, 'lon', from_lon, 'lat', from_lat)"
-    lines = stops_in_pieces(network, tagged).groupBy("way_id", "piece_no").agg(
+    lines = _in_pieces(network, network.stops(), tagged).groupBy("way_id", "piece_no").agg(
         F.expr(f"filter(array_prepend(sort_array(collect_list({stop})), min_by({start}, step)), s -> s.node_id IS NOT NULL) AS line"),
         F.count("*").alias("stops"),
     )

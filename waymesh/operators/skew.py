@@ -14,12 +14,22 @@ from waymesh.session import hot_key_rows, shuffle_partitions
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 40
 _MOST_SALTED_KEYS = 1000
+_SMALL_BYTES_PER_CORE = range(32 << 10, 4 << 20)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Spread a table over all cores ahead of costly work per row, if it is too small to be read by them all.
+
+    A large table has splits enough and is left unshuffled; a tiny one is not worth the shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if _estimated_bytes(table) // cores in _SMALL_BYTES_PER_CORE else table
+
+
 def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
     """The heaviest values of `key` among those with more than about `limit` rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.tags import tag_entries, tag_items, typed_tag_entries
+from waymesh.operators.skew import spread_if_small
 from waymesh.session import shuffle_partitions
 from waymesh.sources.scratch import stage, stage_counted
 
@@ -15,7 +16,7 @@ _TYPES = ("null", "string", "number", "boolean", "nested")
 
 def key_profile(rows: DataFrame, group: str) -> DataFrame:
     """Per `group` and tag key: its rows by JSON type, its empty strings and its exact number of distinct texts."""
-    tags = rows.select(group, F.inline(typed_tag_entries()))
+    tags = spread_if_small(rows).select(group, F.inline(typed_tag_entries()))
     texts = tags.groupBy(group, F.col("key").alias("tag_key"), "value").agg(
         F.count("*").alias("row_count"), *(F.expr(f"count_if(type = '{kind}') AS {kind}_count") for kind in _TYPES)
     )
@@ -28,7 +29,7 @@ def key_profile(rows: DataFrame, group: str) -> DataFrame:
 
 def top_values(rows: DataFrame, group: str, places: int) -> DataFrame:
     """Per `group` and tag key, the most common non-empty texts with their share of all its texts."""
-    tags = rows.where("tags IS NOT NULL").select(group, F.inline(tag_entries()).alias("tag_key", "tag_value"))
+    tags = spread_if_small(rows.where("tags IS NOT NULL")).select(group, F.inline(tag_entries()).alias("tag_key", "tag_value"))
     counts = stage(tags.where("tag_value != ''").groupBy(*tags.columns).agg(F.count("*").alias("element_count")))
     totals = counts.groupBy(group, "tag_key").agg(F.sum("element_count").alias("total"))
     place = f"row_number() OVER (PARTITION BY {group}, tag_key ORDER BY element_count DESC, tag_value) AS place"
@@ -38,7 +39,7 @@ def top_values(rows: DataFrame, group: str, places: int) -> DataFrame:
 
 def association_rules(rows: DataFrame, one_in: int, least_confidence: float) -> DataFrame:
     """Rules by which a set of tags implies another tag, and that hold on two rows and one in `one_in` at least."""
-    baskets, total = stage_counted(rows.select(tag_items().alias("items")))
+    baskets, total = stage_counted(spread_if_small(rows.select("tags")).select(tag_items().alias("items")))
     least_count = max(2, math.ceil(total / one_in))
     # FPGrowth rounds share * total up, so half a row less is safe from floating-point error.
     miner = FPGrowth(minSupport=min(1.0, (least_count - 0.5) / max(total, 1)), numPartitions=shuffle_partitions(rows.sparkSession))

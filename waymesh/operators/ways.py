@@ -7,7 +7,7 @@ from waymesh.functions.geodesy import located, place
 from waymesh.functions.geometry import explode_vertices, with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.sql import ascii_lower, with_computed
-from waymesh.functions.tags import integer_sql, tag_texts
+from waymesh.functions.tags import tag_digits
 from waymesh.operators.skew import join_many_to_many
 from waymesh.sources.scratch import stage
 
@@ -27,10 +27,11 @@ def distinct_ways(ways: DataFrame) -> DataFrame:
 
 def with_layers(rows: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Add `way_layer` and `start_layer` from the tags. A tag that is no integer gives null, never the default."""
-    tagged = with_computed(rows, layer_tags=tag_texts(way=grid.layer_key, start=grid.start_layer_key))
-    way_layer = f"if(layer_tags.way IS NULL, 1, {integer_sql('layer_tags.way')})"
-    start_layer = f"if(layer_tags.start IS NULL, {way_layer}, {integer_sql('layer_tags.start')})"
-    return with_computed(tagged, way_layer=F.expr(way_layer), start_layer=F.expr(start_layer)).drop("layer_tags")
+    return with_computed(rows, layers=tag_digits(way=grid.layer_key, start=grid.start_layer_key)).selectExpr(
+        *rows.columns,
+        "try_cast(coalesce(layers.way, '1') AS INT) AS way_layer",
+        "try_cast(coalesce(layers.start, layers.way, '1') AS INT) AS start_layer",
+    )
 
 
 def decode_ways(rows: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:

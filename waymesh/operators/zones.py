@@ -7,10 +7,12 @@ from waymesh.functions.geodesy import FROM, HERE, TO, Place, distance_m
 from waymesh.functions.geometry import explode_strokes, explode_vertices, with_shape
 from waymesh.functions.sql import with_computed
 from waymesh.functions.tags import tag_text
+from waymesh.operators.skew import spread_if_small
 from waymesh.sources.scratch import stage
 
 _BAND_DEGREES = 0.03125
 _COLUMN_DEGREES = 2.0
+_SLACK_DEGREES = 1e-9
 
 
 def _band(lat: str) -> str:
@@ -21,33 +23,49 @@ def _column(lon: str) -> str:
     return f"floor({lon} / {_COLUMN_DEGREES}D)"
 
 
-def _zone_strips(zones: DataFrame) -> DataFrame:
-    """Each zone cut into thin bands of latitude, with the sides of each ring that reach the band.
-
-    A ray along a parallel meets only those sides, however many vertices the zone has.
-    """
+def _sides_by_band(zones: DataFrame) -> DataFrame:
+    """Each side of each ring, closed if need be, with every band it reaches and its `west` and `east` there."""
     areas = with_shape(zones.repartition("zone_id")).where("kind IN ('POLYGON', 'MULTIPOLYGON')")
     corners = explode_vertices(areas, "zone_id", "kind", "paths", "vertices").selectExpr(
         "zone_id",
         "if(kind = 'POLYGON', 1, paths[part - 1][0]) AS polygon",
         "element_at(paths[part - 1], -1) AS ring",
-        "lon",
-        "lat",
+        "lon AS x1",
+        "lat AS y1",
         "get(vertices, if(get(vertices, position).part <=> part, position, position - step)) AS next",
     )
-    sides = corners.selectExpr(
+    bands = f"explode(sequence({_band('y1')}, {_band('next.lat')})) AS band"
+    sides = corners.selectExpr("*", "next.lon AS x2", "next.lat AS y2", bands)
+    at_borders = ", ".join(
+        f"x1 + (x2 - x1) * least(greatest(coalesce(try_divide((band + {end}) * {_BAND_DEGREES}D - y1, y2 - y1), {end}), 0), 1)"
+        for end in (0, 1)
+    )
+    return sides.selectExpr(
         "zone_id",
         "polygon",
         "ring",
-        "named_struct('x1', lon, 'y1', lat, 'x2', next.lon, 'y2', next.lat) AS side",
-        "least(lon, next.lon) AS west",
-        "greatest(lon, next.lon) AS east",
-        f"explode(sequence({_band('lat')}, {_band('next.lat')})) AS band",
+        "band",
+        "struct(x1, y1, x2, y2) AS side",
+        f"least({at_borders}) - {_SLACK_DEGREES}D AS west",
+        f"greatest({at_borders}) + {_SLACK_DEGREES}D AS east",
     )
-    reach = F.min("west").alias("west"), F.max("east").alias("east")
-    rings = sides.groupBy("zone_id", "band", "polygon", "ring").agg(F.collect_list("side").alias("sides"), *reach)
-    polygons = rings.groupBy("zone_id", "band", "polygon").agg(F.expr("collect_list(struct(ring, sides)) AS rings"), *reach)
-    strips = polygons.groupBy("zone_id", "band").agg(F.collect_list("rings").alias("polygons"), *reach)
+
+
+def _zone_strips(zones: DataFrame) -> DataFrame:
+    """Each zone cut into thin bands of latitude, with the sides of each ring that reach the band.
+
+    A ray along a parallel meets only those sides, however many vertices the zone has. A stretch of the
+    band that no side enters is tested once, and if it is `solid` its places need no test of their own.
+    """
+    reached = "max(east) OVER (PARTITION BY zone_id, band ORDER BY west ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    parts = _sides_by_band(zones).selectExpr("*", f"{reached} AS reached")
+    parts = parts.selectExpr("*", "if(reached < west, array(named_struct('west', reached, 'east', west)), NULL) AS gaps")
+    extent = F.min("west").alias("west"), F.max("east").alias("east"), F.expr("flatten(collect_list(gaps)) AS gaps")
+    rings = parts.groupBy("zone_id", "band", "polygon", "ring").agg(F.collect_list("side").alias("sides"), *extent)
+    polygons = rings.groupBy("zone_id", "band", "polygon").agg(F.expr("collect_list(struct(ring, sides)) AS rings"), *extent)
+    strips = polygons.groupBy("zone_id", "band").agg(F.collect_list("rings").alias("polygons"), *extent)
+    middle = Place("((gap.west + gap.east) / 2)", f"((band + 0.5D) * {_BAND_DEGREES}D)")
+    strips = strips.withColumn("solid", F.expr(f"filter(gaps, gap -> {_covers_sql(middle)})")).drop("gaps")
     return strips.selectExpr("*", f"explode(sequence({_column('west')}, {_column('east')})) AS band_column")
 
 
@@ -75,12 +93,14 @@ def covering_zones(places: DataFrame, zones: DataFrame, at: Place = HERE) -> Dat
     """
     keyed = places.selectExpr("*", f"{_band(at.lat)} AS band", f"{_column(at.lon)} AS band_column")
     candidates = keyed.join(stage(_zone_strips(zones)), ["band", "band_column"])
-    return candidates.where(f"{at.lon} >= west AND {at.lon} <= east AND {_covers_sql(at)}").select("zone_id", *places.columns)
+    in_solid = f"exists(solid, gap -> {at.lon} > gap.west AND {at.lon} < gap.east)"
+    covered = candidates.where(f"{at.lon} >= west AND {at.lon} <= east AND ({in_solid} OR {_covers_sql(at)})")
+    return covered.select("zone_id", *places.columns)
 
 
 def length_by_zone_and_class(ways: DataFrame, zones: DataFrame) -> DataFrame:
     """The length of delivered geometry per zone and road class. A stroke counts whole where it starts."""
-    classed = with_computed(with_shape(ways), highway=F.coalesce(tag_text("highway"), F.lit("")))
+    classed = with_computed(with_shape(spread_if_small(ways)), highway=F.coalesce(tag_text("highway"), F.lit("")))
     strokes = covering_zones(explode_strokes(classed, "way_id", "highway"), zones, FROM)
     per_way = strokes.groupBy("zone_id", "highway", "way_id").agg(F.sum(distance_m(FROM, TO)).alias("length_m"))
     per_class = per_way.groupBy("zone_id", "highway").agg(F.count("*").alias("way_count"), F.sum("length_m").alias("length_m"))

@@ -14,6 +14,7 @@ from waymesh.functions.tags import joined_tags, set_tags
 from waymesh.operators.network import Network, comma_joined
 from waymesh.operators.points import keyed_points
 from waymesh.operators.repair import repair
+from waymesh.operators.skew import spread_if_small
 from waymesh.operators.topology import node_usage, place_nodes, renumber_sources, topology_of
 from waymesh.operators.validation import rejected_records, rejected_ways, union_all
 from waymesh.operators.ways import judge_ways, link_by_uuid, linked, links_of
@@ -169,7 +170,8 @@ def repair_connectivity(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def explode_way_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every text geometry, with its running position and its path."""
-    vertices = explode_vertices(with_shape(read_table(spark, data_dir, "input_ways")), "osm_id", "kind", "paths")
+    shapes = with_shape(spread_if_small(read_table(spark, data_dir, "input_ways")))
+    vertices = explode_vertices(shapes, "osm_id", "kind", "paths")
     path = F.array_join(vertex_path().cast("array<string>"), ".").alias("path")
     return vertices.select("osm_id", "kind", "position", path, "lon", "lat")
 

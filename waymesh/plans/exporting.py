@@ -13,6 +13,7 @@ from waymesh.functions.xml import XmlStyle, node_xml, way_xml
 from waymesh.operators import document, extracts
 from waymesh.operators.network import Network, comma_joined, ordered_refs
 from waymesh.operators.ordering import rank_rows
+from waymesh.operators.skew import spread_if_small
 from waymesh.operators.validation import union_all
 from waymesh.operators.zones import covering_zones
 from waymesh.session import run_together
@@ -140,7 +141,7 @@ def renumber_nodes(spark: SparkSession, data_dir: str, output_dir: str | None =
 def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `zone-<id>.osm` for each district that covers a node, with ways kept whole. Returns what each holds."""
     network = Network(stored_topology(spark, data_dir))
-    covered = covering_zones(network.places().drop("tags"), read_table(spark, data_dir, "extract_zones"))
+    covered = covering_zones(spread_if_small(network.places().drop("tags")), read_table(spark, data_dir, "extract_zones"))
     cut = extracts.cut_extracts(network, covered, ["zone_id"])
     nodes, ways = run_together(spark, lambda: stage(cut.nodes), lambda: stage(cut.ways))
     lines = document.osm_document(nodes, ways, XmlStyle(), key="zone_id").select("zone_id", "xml")
