@@ -75,7 +75,9 @@ def _retagged(node, edits):
 def retag_stored_nodes(t):
     hits = _hits(t)
     for id_, node in t.nodes.items():
-        yield from ((*tag, "stored" if edit is None else "point") for *tag, edit in _retagged(node, hits.get(id_, [])[-1:]))
+        yield from (
+            (*tag, "stored" if edit is None else "point") for *tag, edit in _retagged(node, hits.get(id_, [])[-1:])
+        )
 
 
 def stream_node_tags(t):
@@ -95,7 +97,9 @@ def stream_live_topology(t):
 def stream_edit_activity(t):
     def hour_and_tile(edit):
         vertices = shape(edit.geom).vertices
-        return edit.edited_at.replace(minute=0, second=0, microsecond=0), "%d/%d" % terms.tile(vertices[0]) if vertices else "none"
+        return edit.edited_at.replace(
+            minute=0, second=0, microsecond=0
+        ), "%d/%d" % terms.tile(vertices[0]) if vertices else "none"
 
     for key, edits in group(set(t.way_edits), hour_and_tile).items():
         deletes = sum(edit.op == "delete" for edit in edits)
@@ -118,7 +122,9 @@ def stream_changesets(t):
 
 
 def stream_edit_conflicts(t):
-    for way, edits in group((edit for edit in in_order(t.way_edits) if edit.editor is not None), lambda edit: edit.osm_id).items():
+    for way, edits in group(
+        (edit for edit in in_order(t.way_edits) if edit.editor is not None), lambda edit: edit.osm_id
+    ).items():
         for first, second in combinations(edits, 2):
             gap = second.edited_at - first.edited_at
             if first.editor != second.editor and gap <= timedelta(seconds=600):

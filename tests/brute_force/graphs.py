@@ -92,9 +92,15 @@ def connected_components(t):
 def oneway_components(t):
     parts, status = list(strong_components(t.onward, t.backward)), {}
     if main := _largest(parts):
-        for name, nodes in (("no_entry", reachable(min(main), t.backward)), ("no_exit", reachable(min(main), t.onward)), ("main", main)):
+        for name, nodes in (
+            ("no_entry", reachable(min(main), t.backward)), ("no_exit", reachable(min(main), t.onward)), ("main", main)
+        ):
             status |= dict.fromkeys(nodes, name)
-    return [(node, lowest, len(part), status.get(node, "apart")) for part, lowest in zip(parts, map(min, parts)) for node in part]
+    return [
+        (node, lowest, len(part), status.get(node, "apart"))
+        for part, lowest in zip(parts, map(min, parts))
+        for node in part
+    ]
 
 
 def critical_edges(t):
@@ -114,7 +120,10 @@ def prune_dead_ends(t):
 
 def merge_way_chains(t):
     through = {node for node, others in t.neighbours.items() if len(others) == 2}
-    joined = {edge: [tuple(sorted((end, other))) for end in edge if end in through for other in t.neighbours[end]] for edge in t.edges}
+    joined = {
+        edge: [tuple(sorted((end, other))) for end in edge if end in through for other in t.neighbours[end]]
+        for edge in t.edges
+    }
     for chain in components(joined):
         ends = [end for edge in chain for end in edge if end not in through]
         ways = {segment.way for edge in chain for segment in t.edges[edge]}
@@ -123,7 +132,10 @@ def merge_way_chains(t):
 
 
 def way_neighbour_counts(t):
-    users = {node: {link.way_id for link in links} for node, links in group(t.stored_links, lambda link: link.node_id).items()}
+    users = {
+        node: {link.way_id for link in links}
+        for node, links in group(t.stored_links, lambda link: link.node_id).items()
+    }
     for way, links in t.links_by_way.items():
         others = set().union(*(users[node] for node in {link.node_id for link in links})) - {way}
         yield way, len(others), min(others, default=None)
@@ -131,7 +143,9 @@ def way_neighbour_counts(t):
 
 def cluster_close_nodes(t):
     nodes = ByLatitude(t.places.values())
-    close = {node: [other for other in nodes.around(node, 0.5) if terms.metres(node, other) <= 0.5] for node in nodes.items}
+    close = {
+        node: [other for other in nodes.around(node, 0.5) if terms.metres(node, other) <= 0.5] for node in nodes.items
+    }
     for cluster in components(close):
         ids, lons, lats, _ = zip(*cluster)
         summary = min(ids), len(ids), sum(lons) / len(ids), sum(lats) / len(ids)
@@ -161,12 +175,20 @@ def depot_distance_matrix(t):
 
 
 def hops_from_main_roads(t):
-    front = {way: way for way, course in t.courses.items() if course and t.tag(way, "highway") in ("motorway", "trunk", "primary")}
+    front = {
+        way: way
+        for way, course in t.courses.items()
+        if course and t.tag(way, "highway") in ("motorway", "trunk", "primary")
+    }
     found, hops = {}, 0
     while front:
         found |= {way: (hops, main) for way, main in front.items()}
         offered = {node: front[way] for way in sorted(front, key=front.get, reverse=True) for node in t.courses[way]}
-        reached = ((way, [offered[node] for node in course if node in offered]) for way, course in t.courses.items() if way not in found)
+        reached = (
+            (way, [offered[node] for node in course if node in offered])
+            for way, course in t.courses.items()
+            if way not in found
+        )
         front, hops = {way: min(mains) for way, mains in reached if mains}, hops + 1
     return [(way, *found.get(way, (None, None))) for way in t.ways]
 
@@ -174,8 +196,12 @@ def hops_from_main_roads(t):
 def route_counts(pieces):
     """Per (way, piece), the shortest routes between all pairs of junctions that use it."""
     arcs = {}
-    for way, number, a, b, _, length, forward, backward, _ in sorted(pieces, key=lambda piece: (piece[5], piece[:2]), reverse=True):
-        arcs |= {arc: (length, (way, number)) for arc, permitted in (((a, b), forward), ((b, a), backward)) if permitted}
+    for way, number, a, b, _, length, forward, backward, _ in sorted(
+        pieces, key=lambda piece: (piece[5], piece[:2]), reverse=True
+    ):
+        arcs |= {
+            arc: (length, (way, number)) for arc, permitted in (((a, b), forward), ((b, a), backward)) if permitted
+        }
     onward = {node: [b for a, b in arcs if a == node] for arc in arcs for node in arc}
     counts = Counter()
     for source in onward:

@@ -13,14 +13,19 @@ from tests.brute_force.terms import commas, group, metres, shape
 
 def listing(nodes, ways, describe=lambda tags: terms.joined(terms.after_export(tags)), degrees=terms.ten_decimals):
     """The elements of a file, from {id: (place, tags)} and {id: (refs, tags)}."""
-    rows = [("node", id_, degrees(at.lat), degrees(at.lon), None, describe(tags)) for id_, (at, tags) in sorted(nodes.items())]
+    rows = [
+        ("node", id_, degrees(at.lat), degrees(at.lon), None, describe(tags))
+        for id_, (at, tags) in sorted(nodes.items())
+    ]
     rows += [("way", id_, None, None, commas(refs), describe(tags)) for id_, (refs, tags) in sorted(ways.items())]
     return [(seq, *row) for seq, row in enumerate(rows, 1)]
 
 
 def elements(built):
     nodes = {node: (place, built.node_tags(node)) for node, place in built.nodes.items()}
-    return nodes, {way: ([link.node_id for link in links], built.sound[way].tags) for way, links in built.by_way.items()}
+    return nodes, {
+        way: ([link.node_id for link in links], built.sound[way].tags) for way, links in built.by_way.items()
+    }
 
 
 def convert_to_osm_xml(t):
@@ -28,7 +33,9 @@ def convert_to_osm_xml(t):
 
 
 def convert_binary_ways(t):
-    return listing(*elements(Built(t.binary_ways, resolution=5, prime=180000017)), lambda tags: len(terms.exported(tags)))
+    return listing(
+        *elements(Built(t.binary_ways, resolution=5, prime=180000017)), lambda tags: len(terms.exported(tags))
+    )
 
 
 def convert_after_stop(t):
@@ -44,7 +51,9 @@ def build_topology(t):
 
 
 def node_usage(built):
-    return [(node, at.lon, at.lat, len(built.by_node[node]), len(built.users[node])) for node, at in built.nodes.items()]
+    return [
+        (node, at.lon, at.lat, len(built.by_node[node]), len(built.users[node])) for node, at in built.nodes.items()
+    ]
 
 
 def build_from_dumps(t):
@@ -59,6 +68,12 @@ def merge_two_sources(t):
         yield node, place.lon, place.lat, len(first.users.get(node, ())), len(second.users.get(node, ()))
 
 
+def accepted_ways(t):
+    for way, row in t.built.sound.items():
+        stored = row.arc_uuid and row.arc_uuid.lower(), row.geom, "{}" if row.tags is None else row.tags
+        yield way, *stored, *terms.layers(row.tags)[::-1], len(t.built.by_way.get(way, ()))
+
+
 def explode_way_vertices(t):
     for row in t.input_ways:
         for position, vertex in enumerate(shape(row.geom).vertices, 1):
@@ -75,14 +90,27 @@ def decode_binary_geometry(t):
 
 
 def join_vertices_to_ways(t):
-    ways = group([way for way in t.input_ways if way.arc_uuid is not None and terms.layers(way.tags)], lambda way: way.arc_uuid.lower())
+    ways = group(
+        [way for way in t.input_ways if way.arc_uuid is not None and terms.layers(way.tags)],
+        lambda way: way.arc_uuid.lower(),
+    )
     links = set()
     for vertex in t.arc_vertices:
         position = (vertex.path or [None])[0] or 0
         if vertex.arc_uuid is not None and position >= 1 and terms.is_located(vertex.lon, vertex.lat):
             for way in ways[vertex.arc_uuid.lower()]:
                 layer = terms.layers(way.tags)[position > 1]
-                links.add((way.osm_id, way.arc_uuid.lower(), position, layer, terms.node_id(vertex, layer), vertex.lon, vertex.lat))
+                links.add(
+                    (
+                        way.osm_id,
+                        way.arc_uuid.lower(),
+                        position,
+                        layer,
+                        terms.node_id(vertex, layer),
+                        vertex.lon,
+                        vertex.lat,
+                    )
+                )
     return [link for link in links if -(2**63) <= link[4] < 2**63]
 
 
@@ -140,9 +168,13 @@ def resolution_sweep(t):
 def prime_sweep(t):
     for prime in (1000003, 8005121, 10000019, 180000017):
         built = Built(t.input_ways, prime=prime)
-        places = Counter(place[0] for place in {(link.node_id, link.x, link.y, link.layer) for link in built.links if link.layer})
+        places = Counter(
+            place[0] for place in {(link.node_id, link.x, link.y, link.layer) for link in built.links if link.layer}
+        )
         overflows, colliding = list(built.faults.values()).count("id_overflow"), sum(n > 1 for n in places.values())
-        yield prime, overflows, places.total(), len(places), colliding, min(places, default=None), max(places, default=None)
+        yield prime, overflows, places.total(), len(places), colliding, min(places, default=None), max(
+            places, default=None
+        )
 
 
 def snap_displacement(t):
@@ -201,7 +233,10 @@ def _all_strokes(built):
     (west, south), (east, north) = ends.min(axis=1).T.copy(), ends.max(axis=1).T.copy()
 
     def within(low_lon, low_lat, high_lon, high_lat):
-        return (strokes[at] for at in np.flatnonzero((west <= high_lon) & (east >= low_lon) & (south <= high_lat) & (north >= low_lat)))
+        return (
+            strokes[at]
+            for at in np.flatnonzero((west <= high_lon) & (east >= low_lon) & (south <= high_lat) & (north >= low_lat))
+        )
 
     return strokes, within
 
@@ -231,7 +266,9 @@ def crossings(built):
 
     layers = {way: terms.layers(built.sound[way].tags)[1] for way in built.by_way}
     for way, position, a, b in strokes:
-        for other, other_position, c, d in within(min(a.lon, b.lon), min(a.lat, b.lat), max(a.lon, b.lon), max(a.lat, b.lat)):
+        for other, other_position, c, d in within(
+            min(a.lon, b.lon), min(a.lat, b.lat), max(a.lon, b.lon), max(a.lat, b.lat)
+        ):
             if way < other and layers[way] == layers[other] and not cells(a, b) & cells(c, d):
                 if turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0:
                     share = float(turn(c, d, a) / (turn(c, d, a) - turn(c, d, b)))
@@ -249,13 +286,16 @@ def match_ways_between_sources(t):
         return [(way, vertices[0], vertices[-1], length) for way, vertices, length in measured if length > 0]
 
     known = outlines(t.built)
-    directed = [(*way, False) for way in known] + [(way, last, first, length, True) for way, first, last, length in known]
+    directed = [(*way, False) for way in known] + [
+        (way, last, first, length, True) for way, first, last, length in known
+    ]
     directed = ByLatitude(directed, lambda way: way[1].lat)
     for way, first, last, length in outlines(Built(t.binary_ways)):
         matches = [
             (metres(first, start) + metres(last, end), other, backward)
             for other, start, end, other_length, backward in directed.around(first, 5)
-            if max(metres(first, start), metres(last, end)) <= 5 and min(length, other_length) >= 0.9 * max(length, other_length)
+            if max(metres(first, start), metres(last, end)) <= 5
+            and min(length, other_length) >= 0.9 * max(length, other_length)
         ]
         gap, other, backward = terms.closest(matches) if matches else (None, None, None)
         yield way, len({match[1] for match in matches}), other, backward, gap
@@ -263,7 +303,9 @@ def match_ways_between_sources(t):
 
 def tag_key_profile(t):
     for source, rows in (("way", t.input_ways), ("point", t.input_points)):
-        for key, tags in group((tag for row in rows for tag in (terms.tag_object(row.tags) or {}).items()), lambda tag: tag[0]).items():
+        for key, tags in group(
+            (tag for row in rows for tag in (terms.tag_object(row.tags) or {}).items()), lambda tag: tag[0]
+        ).items():
             values = [value for _, value in tags]
             types = Counter(map(type, values))
             by_type = types[type(None)], types[str], types[int] + types[float], types[bool], types[list] + types[dict]

@@ -15,11 +15,15 @@ METADATA = 'user="test" uid="1" visible="true" version="1" changeset="1" timesta
 
 
 def _elements(t):
-    return {id_: (node, node.tags) for id_, node in t.places.items()}, {way: (refs, t.ways[way].tags) for way, refs in t.refs.items()}
+    return {id_: (node, node.tags) for id_, node in t.places.items()}, {
+        way: (refs, t.ways[way].tags) for way, refs in t.refs.items()
+    }
 
 
 def _tagged(t):
-    return [("node", id_, row.tags) for id_, row in t.nodes.items()] + [("way", id_, row.tags) for id_, row in t.ways.items()]
+    return [("node", id_, row.tags) for id_, row in t.nodes.items()] + [
+        ("way", id_, row.tags) for id_, row in t.ways.items()
+    ]
 
 
 def export_osm_xml(t):
@@ -27,7 +31,9 @@ def export_osm_xml(t):
 
 
 def export_osm_pbf(t):
-    return listing(*_elements(t), lambda tags: terms.joined(terms.exported(tags)), lambda degrees: round(degrees * 1e7) / 1e7)
+    return listing(
+        *_elements(t), lambda tags: terms.joined(terms.exported(tags)), lambda degrees: round(degrees * 1e7) / 1e7
+    )
 
 
 def verify_osm_xml(t):
@@ -39,16 +45,21 @@ def verify_osm_xml(t):
             yield kind, id_, True, 0, 0, changed
         else:
             refs = t.refs[id_]
-            yield kind, id_, True, len(t.links_by_way[id_]) - len(refs), sum(ref not in t.places for ref in refs), changed
+            yield kind, id_, True, len(t.links_by_way[id_]) - len(refs), sum(
+                ref not in t.places for ref in refs
+            ), changed
 
 
 def _tag_lines(tags):
-    return [f'\t\t<tag k="{escape(key)}" v="{escape(value.replace(chr(34), ""))}"/>' for key, value in terms.exported(tags)]
+    return [
+        f'\t\t<tag k="{escape(key)}" v="{escape(value.replace(chr(34), ""))}"/>' for key, value in terms.exported(tags)
+    ]
 
 
 def render_node_xml(t):
     for id_, node in t.places.items():
-        start = f'\t<node id="{id_}" lat="{terms.ten_decimals(node.lat)}" lon="{terms.ten_decimals(node.lon)}" {METADATA}'
+        lat, lon = terms.ten_decimals(node.lat), terms.ten_decimals(node.lon)
+        start = f'\t<node id="{id_}" lat="{lat}" lon="{lon}" {METADATA}'
         closed = terms.tag_object(node.tags) is None
         yield id_, start + "/>" if closed else "\n".join([start + ">", *_tag_lines(node.tags), "\t</node>"])
 
@@ -67,7 +78,16 @@ def export_tag_texts(t):
 
 def element_counts(t):
     links = sum(map(len, t.refs.values()))
-    return [("node", len(t.nodes), len(t.places)), ("way", len(t.ways), len(t.refs)), ("link", len(t.stored_links), links)]
+    return [
+        ("node", len(t.nodes), len(t.places)), ("way", len(t.ways), len(t.refs)), ("link", len(t.stored_links), links)
+    ]
+
+
+def export_skips(t):
+    for id_ in t.nodes.keys() - t.places.keys():
+        yield "node", id_, "no_coordinate" if None in t.nodes[id_][1:3] else "not_on_earth"
+    for id_ in t.ways.keys() - t.refs.keys():
+        yield "way", id_, "only_missing_nodes" if id_ in t.links_by_way else "no_links"
 
 
 def _slices(ids):
@@ -98,7 +118,9 @@ def renumber_nodes(t):
 
 def stored_topology_audit(t):
     yield from (("unlocated_node", None, node, None) for node in t.nodes.keys() - t.places.keys())
-    yield from (("unused_node", None, node, None) for node in t.nodes.keys() - {link.node_id for link in t.stored_links})
+    yield from (
+        ("unused_node", None, node, None) for node in t.nodes.keys() - {link.node_id for link in t.stored_links}
+    )
     yield from (("way_without_refs", way, None, None) for way in t.ways.keys() - t.refs.keys())
     for way, links in t.links_by_way.items():
         positions = Counter(link.position for link in links)
@@ -199,7 +221,11 @@ def near_miss_dead_ends(t):
     courses = group(((node, course) for course in t.courses.values() for node in course), lambda use: use[0])
     for end in (t.places[node] for node, others in t.neighbours.items() if len(others) == 1):
         mates = {mate for _, course in courses[end.node_id] for mate in course}
-        near = [(gap, node.node_id) for node in nodes.around(end, 1) if (gap := metres(end, node)) <= 1 and node.node_id not in mates]
+        near = [
+            (gap, node.node_id)
+            for node in nodes.around(end, 1)
+            if (gap := metres(end, node)) <= 1 and node.node_id not in mates
+        ]
         if near:
             yield end.node_id, len(near), *terms.closest(near)[::-1]
 
@@ -232,7 +258,9 @@ def junction_turns(t):
         for before in t.backward[via]:
             for after in t.onward[via] - {before}:
                 back, ahead = (bearing(t.places[via], t.places[other]) for other in (before, after))
-                yield before, via, after, None if None in (back, ahead) else 180 - (180 - round(ahead - back - 180)) % 360
+                yield before, via, after, None if None in (back, ahead) else 180 - (
+                    180 - round(ahead - back - 180)
+                ) % 360
 
 
 def simplify_ways(t):
@@ -248,7 +276,11 @@ def simplify_ways(t):
     uses = Counter(node for stops in t.stops.values() for node in stops)
     for way, stops in t.stops.items():
         points = [complex(t.places[node].lon, t.places[node].lat) for node in stops]
-        pinned = [at for at, node in enumerate(stops) if at in (0, len(stops) - 1) or uses[node] > 1 or terms.set_tags(t.places[node].tags)]
+        pinned = [
+            at
+            for at, node in enumerate(stops)
+            if at in (0, len(stops) - 1) or uses[node] > 1 or terms.set_tags(t.places[node].tags)
+        ]
         kept = pinned + [at for first, last in zip(pinned, pinned[1:]) for at in kept_between(points, first, last)]
         if stops:
             yield way, len(stops), len(kept), commas(stops[at] for at in sorted(kept))
@@ -265,9 +297,13 @@ def tag_rules(t):
     baskets = [{f"{key}={value}" for key, value in terms.exported(way.tags)} for way in t.stored_ways]
     least, single = max(2, len(baskets) / 100), Counter(item for basket in baskets for item in basket)
     baskets = [sorted(item for item in basket if single[item] >= least) for basket in baskets]
-    counts = Counter(items for basket in baskets for size in range(len(basket)) for items in combinations(basket, size + 1))
+    counts = Counter(
+        items for basket in baskets for size in range(len(basket)) for items in combinations(basket, size + 1)
+    )
     for items, n in counts.items():
         for consequent in items if len(items) > 1 and n >= least else ():
             rest = tuple(item for item in items if item != consequent)
             if n / counts[rest] >= 0.5:
-                yield "|".join(rest), consequent, n, n / counts[rest], n / counts[rest] / (single[consequent] / len(baskets))
+                yield "|".join(rest), consequent, n, n / counts[rest], n / counts[rest] / (
+                    single[consequent] / len(baskets)
+                )

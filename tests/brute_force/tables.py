@@ -94,10 +94,14 @@ class Tables:
 
     @cached_property
     def links_by_way(self):
-        return terms.group(sorted(self.stored_links, key=lambda link: (link.position, link.node_id)), lambda link: link.way_id)
+        return terms.group(
+            sorted(self.stored_links, key=lambda link: (link.position, link.node_id)), lambda link: link.way_id
+        )
 
     def _lists(self, nodes):
-        return {way: [link.node_id for link in self.links_by_way.get(way, []) if link.node_id in nodes] for way in self.ways}
+        return {
+            way: [link.node_id for link in self.links_by_way.get(way, []) if link.node_id in nodes] for way in self.ways
+        }
 
     @cached_property
     def refs(self):
@@ -144,7 +148,9 @@ class Tables:
 
     @cached_property
     def backward(self):
-        return {node: {other for other in others if node in self.onward[other]} for node, others in self.neighbours.items()}
+        return {
+            node: {other for other in others if node in self.onward[other]} for node, others in self.neighbours.items()
+        }
 
     def metres(self, a, b):
         return terms.metres(self.places[a], self.places[b])

@@ -37,7 +37,9 @@ def assert_same_rows(actual, expected):
 
 def brute_force(job):
     """The plain-Python version of a job, or None if its result is not fixed."""
-    return next((vars(module)[job.__name__] for module in (raw, stored, graphs, feeds) if job.__name__ in vars(module)), None)
+    return next(
+        (vars(module)[job.__name__] for module in (raw, stored, graphs, feeds) if job.__name__ in vars(module)), None
+    )
 
 
 def assert_job_is_right(job, spark, folder, **options):

@@ -23,7 +23,8 @@ SCHEMAS = {
     "way_edits": _EDIT | {"editor": pa.string(), "op": pa.string()} | _WAY,
     "stored_nodes": {"node_id": pa.int64()} | _PLACE | {"tags": pa.string()},
     "stored_ways": {"way_id": pa.int64(), "arc_uuid": pa.string()} | _POINT,
-    "stored_links": {"way_id": pa.int64(), "node_id": pa.int64(), "position": pa.int32(), "arc_uuid": pa.string()} | _PLACE,
+    "stored_links": {"way_id": pa.int64(), "node_id": pa.int64(), "position": pa.int32(), "arc_uuid": pa.string()}
+    | _PLACE,
     "point_edits": _EDIT | _POINT,
     "extract_zones": {"zone_id": pa.int64(), "zone_name": pa.string(), "geom": pa.string()},
 }
@@ -48,7 +49,9 @@ ODD_TAGS = [
     '"": "no key"',
 ]
 LAYERS = ["0", '"0"', "2", '" +2 "', "-1", "null", "1.0", '"bridge"', "4000000000", "2000000000", "300"]
-BAD_GEOMS = [None, "", "LINESTRING EMPTY", "LINESTRING(1 47,2", "LINE(1 47,2 47)", "POINT(500000 5200000)", "POINT(NaN 1)"]
+BAD_GEOMS = [
+    None, "", "LINESTRING EMPTY", "LINESTRING(1 47,2", "LINE(1 47,2 47)", "POINT(500000 5200000)", "POINT(NaN 1)"
+]
 
 
 def write_tables(folder, **tables):
@@ -73,7 +76,9 @@ def wkb(code, body, order="<", iso=0, flags=0):
     def pair(place):
         return struct.pack(order + "d" * (2 + len(extra)), *place, *extra)
 
-    header = struct.pack(order + "BI", order == "<", flags | code + 1000 * iso) + struct.pack(order + "i", 4326) * (flags >> 29 & 1)
+    header = struct.pack(
+        order + "BI", order == "<", flags | code + 1000 * iso
+    ) + struct.pack(order + "i", 4326) * (flags >> 29 & 1)
     members = {2: pair, 3: lambda ring: counted(ring, pair)}.get(code, bytes)
     return header + (pair(body) if code == 1 else counted(body, members))
 
@@ -98,7 +103,9 @@ class Town:
         return round((lon + 180) % 360 - 180, 7), round(lat, 7)
 
     def spot(self):
-        return self.near(self.random.choice(list(self.corners.values())), self.random.choice([0, 0, 0, 4e-7, 1e-5, 3e-4]))
+        return self.near(
+            self.random.choice(list(self.corners.values())), self.random.choice([0, 0, 0, 4e-7, 1e-5, 3e-4])
+        )
 
     def street(self):
         column, row = self.random.randrange(self.side), self.random.randrange(self.side)
@@ -122,8 +129,12 @@ class Town:
             "topo:layer": (0.2, LAYERS[:6] * 3 + LAYERS),
             "topo:layer:start": (0.15, ["1"] * 20 + LAYERS),
         }
-        choices = usual if road else {"amenity": (0.3, ['"depot"', '"Depot"']), "ref": (0.5, ['"a"', '"b"', "null", "7"])}
-        members = [f'"{key}": {self.random.choice(values)}' for key, (share, values) in choices.items() if self.chance(share)]
+        choices = (
+            usual if road else {"amenity": (0.3, ['"depot"', '"Depot"']), "ref": (0.5, ['"a"', '"b"', "null", "7"])}
+        )
+        members = [
+            f'"{key}": {self.random.choice(values)}' for key, (share, values) in choices.items() if self.chance(share)
+        ]
         return "{" + ", ".join(members + self.random.sample(ODD_TAGS, self.random.choice([0, 0, 1, 3]))) + "}"
 
     def text_geom(self, places):
@@ -149,7 +160,13 @@ class Town:
         return self.random.choice(odd * 3 + broken) if self.chance(0.35) else line
 
     def point_geom(self, place):
-        odd = [*BAD_GEOMS, "POINT EMPTY", "POINT(0 0)", f"MULTIPOINT({pairs_text([place])})", f"point zm({pairs_text([place])} 1 2)"]
+        odd = [
+            *BAD_GEOMS,
+            "POINT EMPTY",
+            "POINT(0 0)",
+            f"MULTIPOINT({pairs_text([place])})",
+            f"point zm({pairs_text([place])} 1 2)",
+        ]
         return self.random.choice(odd) if self.chance(0.15) else f"POINT({pairs_text([place])})"
 
     def uuid(self):
@@ -162,7 +179,9 @@ class Town:
 
     def stamps(self, count):
         for edit_id in self.random.sample(range(-5, 2 * count), count):
-            edited = START + timedelta(seconds=600 * self.random.randrange(count), microseconds=self.random.choice([0, 0, 1, 300_500_000]))
+            edited = START + timedelta(
+                seconds=600 * self.random.randrange(count), microseconds=self.random.choice([0, 0, 1, 300_500_000])
+            )
             yield edit_id, edited, edited + timedelta(seconds=self.random.choice([0, 5, 600, 600.5, 40_000, 250_000]))
 
 
@@ -178,14 +197,24 @@ def _raw_tables(town, size):
     edited_ids = [ids[0]] * (size // 4) + ids[: size // 3] + [10**6 + number for number in range(size // 8)]
     editors = ["bot"] * 5 + ["Bot", "ada", "lin", "", None]
     edits = [
-        (*stamp, pick(editors), pick(["update", "update", "insert", "delete", "DELETE"]), pick(edited_ids), *pick(ways[: size // 3])[1:])
+        (
+            *stamp,
+            pick(editors),
+            pick(["update", "update", "insert", "delete", "DELETE"]),
+            pick(edited_ids),
+            *pick(ways[: size // 3])[1:],
+        )
         for stamp in town.stamps(size)
     ]
     return {
         "input_ways": ways,
         "input_points": [(town.point_geom(town.spot()), town.tags(road=False)) for _ in range(size)],
-        "binary_ways": [(pick(ids), town.uuid(), town.binary_geom(street), town.tags()) for street in redrawn + streets[: size // 4]],
-        "arc_vertices": [(town.uuid(), pick(paths), *(town.spot() if town.chance(0.9) else (None, 1.0))) for _ in range(2 * size)],
+        "binary_ways": [
+            (pick(ids), town.uuid(), town.binary_geom(street), town.tags()) for street in redrawn + streets[: size // 4]
+        ],
+        "arc_vertices": [
+            (town.uuid(), pick(paths), *(town.spot() if town.chance(0.9) else (None, 1.0))) for _ in range(2 * size)
+        ],
         "way_edits": edits,
     }
 
@@ -209,7 +238,11 @@ def _stored_tables(town, size):
             ways.append((way_id, town.uuid(), town.text_geom(street), town.tags()))
     unlocated = [(None, 1.0), (1.0, None), (math.nan, 1.0), (181.0, 0.0)]
     stored_nodes = [
-        (id_, *(pick(unlocated) if id_ and town.chance(0.03) else place), town.tags(road=False) if town.chance(0.25) else None)
+        (
+            id_,
+            *(pick(unlocated) if id_ and town.chance(0.03) else place),
+            town.tags(road=False) if town.chance(0.25) else None,
+        )
         for id_, place in nodes.items()
         if not id_ or town.chance(0.98)
     ]
@@ -233,7 +266,9 @@ def _stored_tables(town, size):
         "stored_nodes": stored_nodes,
         "stored_ways": ways + [(2**42, None, None, None)],
         "stored_links": [(*link, None, *nodes[link[1]]) for link in sorted(links)],
-        "point_edits": town.with_copies([(*stamp, town.point_geom(pick(hit)), town.tags(road=False)) for stamp in town.stamps(size)]),
+        "point_edits": town.with_copies(
+            [(*stamp, town.point_geom(pick(hit)), town.tags(road=False)) for stamp in town.stamps(size)]
+        ),
         "extract_zones": [(number - 1, None, geom) for number, geom in enumerate(zones)],
     }
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geodesy import distance_sql, place
-from waymesh.functions.sql import with_computed
 from waymesh.functions.wkb import decode_wkb
 from waymesh.functions.wkt import decode_wkt
 

@@ -6,9 +6,6 @@ expression as text, for use inside another expression.
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 
 def quoted(text: str) -> str:
     """`text` as a SQL string literal."""
@@ -28,13 +25,3 @@ def ascii_upper(text: str) -> str:
 def ascii_lower(text: str) -> str:
     """Lower case for UUIDs, which mostly have it already."""
     return f"if({text} RLIKE '[A-Z]', translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), {text})"
-
-
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    Catalyst copies a projected expression into every later filter on it. It does not look through a
-    generator, so the columns are produced by a generator of exactly one row.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))

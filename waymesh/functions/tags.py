@@ -27,7 +27,9 @@ def _read_object(tags: str, schema: str) -> str:
     marked = f"""regexp_replace({tags}, {quoted(f'"({_CONTENT}")')}, '"~$1')"""
     envelope = f"""from_json(concat('{{"objects":[', {marked}, '],"whole":true}}'),
         {quoted(f'objects ARRAY<{schema}>, whole BOOLEAN, corrupt STRING')}, {_STRICT})"""
-    return let("read", envelope, "if(read.whole AND read.corrupt IS NULL AND size(read.objects) = 1, read.objects[0], NULL)")
+    return let(
+        "read", envelope, "if(read.whole AND read.corrupt IS NULL AND size(read.objects) = 1, read.objects[0], NULL)"
+    )
 
 
 def _last_of_each_key(fields: str) -> str:
@@ -105,7 +107,9 @@ def _look_up(tags: str, keys: dict[str, str], convert: Callable[[str], str]) ->
     schema = "STRUCT<" + ", ".join(f"{field}: STRING" for field in fields.values()) + ">"
     values = ", ".join(f"'{name}', {convert(f'found.{field}')}" for name, field in fields.items())
     possible = " OR ".join(f"contains({tags}, {quoted(text)})" for text in [*keys.values(), "\\"])
-    return F.expr(f"CASE WHEN {possible} THEN {let('found', _read_object(tags, schema), f'named_struct({values})')} END")
+    return F.expr(
+        f"CASE WHEN {possible} THEN {let('found', _read_object(tags, schema), f'named_struct({values})')} END"
+    )
 
 
 def tag_texts(tags: str = "tags", **keys: str) -> Column:

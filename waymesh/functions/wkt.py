@@ -93,7 +93,8 @@ def decode_wkt(geom: str) -> Column:
                 'lat', double(substring_index(substring_index(pair, ' ', 2), ' ', -1)),
                 'part', part_index + 1,
                 'step', pair_index + 1))))"""
-    srid = f"if(contains({geom}, ';'), try_cast(substring_index(substring_index({geom}, ';', 1), '=', -1) AS INT), NULL)"
+    prefix = f"substring_index({geom}, ';', 1)"
+    srid = f"if(contains({geom}, ';'), try_cast(substring_index({prefix}, '=', -1) AS INT), NULL)"
     shape = f"""
         CASE WHEN outline.paths IS NOT NULL AND forall(found, pair -> {located_sql(place('pair.'))})
         THEN named_struct('status', if(size(found) > 0, 'ok', 'empty'),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymesh.operators.validation import union_all
+from waymesh.functions.frames import union_all
 from waymesh.session import block_edges
 from waymesh.sources.scratch import stage, stage_counted, stage_measured
 

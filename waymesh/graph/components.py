@@ -38,7 +38,9 @@ def component_labels(graph: Graph, level: int = 0) -> DataFrame:
     if not measured["shared"]:
         return members.withColumnRenamed("root", "label")
     ties = both_ways(owned.where("root != owner").selectExpr("root AS src", "owner AS dst")).distinct()
-    above = component_labels(Graph.contracted(ties.withColumn("locality", F.col("src")), 2 * measured["shared"]), level + 1)
+    above = component_labels(
+        Graph.contracted(ties.withColumn("locality", F.col("src")), 2 * measured["shared"]), level + 1
+    )
     labelled = salted_join(members, above.withColumnRenamed("node", "root"), "root", how="left")
     return labelled.selectExpr("node", "coalesce(label, root) AS label")
 

@@ -59,9 +59,16 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
     carried = np.zeros(size, np.int64)
     np.add.at(carried, home, (merged + (moved & ~is_port)) * is_port[forest.root])
 
-    def rows(chosen: np.ndarray, others: np.ndarray, weight: np.ndarray, is_named: bool, is_decided: bool = False) -> pa.Table:
-        names = {name: edges[name].take(entry[chosen]) if is_named else pa.nulls(chosen.sum(), pa.int64()) for name in ("node_a", "node_b")}
-        return kernel_rows(edges, is_decided, src=block.nodes[chosen], dst=block.nodes[others[chosen]], **names, weight=weight[chosen])
+    def rows(
+        chosen: np.ndarray, others: np.ndarray, weight: np.ndarray, is_named: bool, is_decided: bool = False
+    ) -> pa.Table:
+        names = {
+            name: edges[name].take(entry[chosen]) if is_named else pa.nulls(chosen.sum(), pa.int64())
+            for name in ("node_a", "node_b")
+        }
+        return kernel_rows(
+            edges, is_decided, src=block.nodes[chosen], dst=block.nodes[others[chosen]], **names, weight=weight[chosen]
+        )
 
     nothing = np.zeros(size, np.int64)
     return pa.concat_tables(
@@ -76,7 +83,9 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
 
 def dead_end_edges(graph: Graph) -> DataFrame:
     """The edges (`src` below `dst`, with `locality`) that go when leaves are removed until none is left."""
-    decided, rest = shrink(graph._replace(edges=graph.edges.select("src", "dst", "locality")), _block_dead_ends, "src BIGINT, dst BIGINT")
+    decided, rest = shrink(
+        graph._replace(edges=graph.edges.select("src", "dst", "locality")), _block_dead_ends, "src BIGINT, dst BIGINT"
+    )
     if rest is None:
         return decided
     cuts = spanning_cuts(rest._replace(edges=rest.edges.withColumn("weight", F.lit(0))))
@@ -94,9 +103,12 @@ def _block_dead_ends(edges: pa.Table, ports: pa.Table) -> pa.Table:
     def ends(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(np.r_[block.src[chosen], block.dst[chosen]], minlength=len(block.nodes)) > 0
 
-    src, dst, marks = block.nodes[block.src], block.nodes[block.dst], block.nodes[ends(certain) & (is_port | ends(undecided))]
+    src, dst = block.nodes[block.src], block.nodes[block.dst]
+    marks = block.nodes[ends(certain) & (is_port | ends(undecided))]
     gone = kernel_rows(edges, True, src=src[~possible], dst=dst[~possible])
-    return pa.concat_tables([gone, kernel_rows(edges, False, src=np.r_[src[undecided], marks], dst=np.r_[dst[undecided], marks])])
+    return pa.concat_tables(
+        [gone, kernel_rows(edges, False, src=np.r_[src[undecided], marks], dst=np.r_[dst[undecided], marks])]
+    )
 
 
 def _after_peeling(block: Block, pinned: np.ndarray) -> np.ndarray:

@@ -8,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.graph.blocks import Blocks, Graph
 from waymesh.graph.local import Block, grouped
-from waymesh.operators.validation import union_all
 from waymesh.sources.scratch import stage, stage_measured
 
-_LABEL = pa.schema({"search": pa.int64(), "node": pa.int64(), "source": pa.int64(), "distance": pa.float64(), "parent": pa.int64()})
+_LABEL = pa.schema(
+    {"search": pa.int64(), "node": pa.int64(), "source": pa.int64(), "distance": pa.float64(), "parent": pa.int64()}
+)
 _LABEL_DDL = "search BIGINT, node BIGINT, source BIGINT, distance DOUBLE, parent BIGINT"
 
 
@@ -23,9 +25,9 @@ def shortest_routes(
     """Labels of the nodes that seeds reach over arcs with a non-negative `weight`, within `limit`.
 
     A seed has a `node`, the `source` id that its routes carry, and a `search`. Searches are independent;
-    within one, sources compete. A label has those three, the `distance` and the `parent` node. Per search
-    a node has the label of its nearest source, and of each lower source that is within `tolerance` of it.
-    With `targets`, only those nodes are labelled.
+    within one, sources compete. A label has those three, the `distance`, the `parent` node and the block
+    it was `found_in`. Per search a node has the label of its nearest source, and of each lower source that is
+    within `tolerance` of it. With `targets`, only those nodes are labelled.
 
     Labels are exchanged as often as a shortest route changes blocks, not once per edge, and only blocks
     that got a better label run again.
@@ -41,28 +43,40 @@ def shortest_routes(
 
         return blocks.solve(kernel, f"{_LABEL_DDL}, found_in INT", union_all(inbox, ports), only)
 
-    candidates = seeds.selectExpr("bigint(search)", "node", "bigint(source)", "0D AS distance", "bigint(NULL) AS parent", "-1 AS found_in")
+    candidates = seeds.selectExpr(
+        "bigint(search)",
+        "node",
+        "bigint(source)",
+        "0D AS distance",
+        "bigint(NULL) AS parent",
+        "-1 AS found_in",
+        "boolean(NULL) AS is_known",
+    )
     while True:
         delivered = _undominated(candidates, tolerance).join(ports, "node")
         inbox, measured = stage_measured(
-            delivered.selectExpr(*_LABEL.names, "block", "is_first", "coalesce(found_in != block, false) AS is_news"),
+            delivered.withColumn("is_news", F.expr("is_known IS NULL AND found_in != block")).drop("is_known"),
             active=F.expr("collect_set(if(is_news, block, NULL))"),
         )
-        known = inbox.where("is_first").select(*_LABEL.names)
+        known = inbox.where("is_first").select(*_LABEL.names, "found_in")
         if not measured["active"]:
             break
-        candidates = union_all(known, search(inbox, inside=False, only=measured["active"]))
+        candidates = union_all(
+            known.withColumn("is_known", F.lit(True)), search(inbox, inside=False, only=measured["active"])
+        )
     if targets is not None:
         return known.join(targets, "node", "left_semi")
-    return known.unionByName(search(inbox.withColumn("is_news", F.lit(True)), inside=True).drop("found_in"))
+    return known.unionByName(search(inbox.withColumn("is_news", F.lit(True)), inside=True))
 
 
 def _undominated(labels: DataFrame, tolerance: float) -> DataFrame:
     """Drop each label that is too far behind the best, or no nearer than one of a source that is as low."""
-    ahead = """OVER (PARTITION BY search, node ORDER BY distance, source, found_in NULLS FIRST
+    ahead = """OVER (PARTITION BY search, node ORDER BY distance, source, is_known NULLS LAST, parent
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     compared = labels.selectExpr("*", f"min(distance) {ahead} AS least", f"min(source) {ahead} AS lowest")
-    return compared.where(f"least IS NULL OR (distance <= least + {tolerance}D AND source < lowest)")
+    return compared.where(
+        f"least IS NULL OR (distance <= least + {tolerance}D AND source < lowest)"
+    ).drop("least", "lowest")
 
 
 def _search_block(edges: pa.Table, received: pa.Table, limit: float, tolerance: float, inside: bool) -> pa.Table:
@@ -71,11 +85,15 @@ def _search_block(edges: pa.Table, received: pa.Table, limit: float, tolerance:
     onward = grouped(len(block.nodes), block.src, block.dst, edges["weight"].to_numpy())
     wanted = (block.marked(received) != inside).tolist()
     labels = received.filter(received["search"].is_valid())
-    search, source, distance, node, news = (labels[name].to_numpy() for name in ("search", "source", "distance", "node", "is_news"))
+    search, source, distance, node, news = (
+        labels[name].to_numpy() for name in ("search", "source", "distance", "node", "is_news")
+    )
 
     # On the heap a received label has no parent: -2 if the block has extended it before, else -1.
     searches, of_search = np.unique(search, return_inverse=True)
-    heaps = grouped(len(searches), of_search, distance, source, np.where(news, -1, -2), np.searchsorted(block.nodes, node))
+    heaps = grouped(
+        len(searches), of_search, distance, source, np.where(news, -1, -2), np.searchsorted(block.nodes, node)
+    )
     found = []
     for index in np.unique(of_search[news]).tolist():
         heap, least, lowest = heaps[index], {}, {}
@@ -94,6 +112,12 @@ def _search_block(edges: pa.Table, received: pa.Table, limit: float, tolerance:
                         heapq.heappush(heap, (metres + weight, origin, at, neighbour))
 
     rows = np.array(found, [(field.name, field.type.to_pandas_dtype()) for field in _LABEL])
-    columns = [searches[rows["search"]], block.nodes[rows["node"]], rows["source"], rows["distance"], block.nodes[rows["parent"]]]
+    columns = [
+        searches[rows["search"]],
+        block.nodes[rows["node"]],
+        rows["source"],
+        rows["distance"],
+        block.nodes[rows["parent"]],
+    ]
     found_in = np.full(len(rows), edges["block"][0].as_py(), np.int32)
     return pa.table([*columns, found_in], [*_LABEL.names, "found_in"])

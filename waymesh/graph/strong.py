@@ -5,12 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.graph.blocks import Graph, nodes_of, shrink
 from waymesh.graph.components import component_labels
 from waymesh.graph.local import Block, depth_first, kernel_rows
 from waymesh.graph.paths import shortest_routes
 from waymesh.operators.skew import salted_join
-from waymesh.operators.validation import union_all
 from waymesh.session import run_together
 from waymesh.sources.scratch import stage, stage_measured
 
@@ -38,8 +38,14 @@ def reached_both_ways(graph: Graph, seeds: DataFrame) -> DataFrame:
         labels = shortest_routes(graph._replace(edges=arcs), seeds.withColumn("search", F.lit(0)))
         return labels.selectExpr("node", f"source AS {name}")
 
-    both = run_together(seeds.sparkSession, lambda: spread("upstream", "src", "dst"), lambda: spread("downstream", "dst", "src"))
-    return union_all(*both).groupBy("node").agg(F.min("upstream").alias("upstream"), F.min("downstream").alias("downstream"))
+    both = run_together(
+        seeds.sparkSession, lambda: spread("upstream", "src", "dst"), lambda: spread("downstream", "dst", "src")
+    )
+    return (
+        union_all(*both)
+        .groupBy("node")
+        .agg(F.min("upstream").alias("upstream"), F.min("downstream").alias("downstream"))
+    )
 
 
 def _split_by_pivots(graph: Graph, seed: int) -> tuple[DataFrame, Graph]:
@@ -48,13 +54,21 @@ def _split_by_pivots(graph: Graph, seed: int) -> tuple[DataFrame, Graph]:
     A component has one pair of colours, so other arcs are dropped. Where both colours are the same pivot,
     that pivot's component is complete.
     """
-    colours = stage(reached_both_ways(graph, nodes_of(graph.edges).withColumn("source", F.xxhash64(F.lit(seed), "node"))))
+    colours = stage(
+        reached_both_ways(graph, nodes_of(graph.edges).withColumn("source", F.xxhash64(F.lit(seed), "node")))
+    )
     arcs = graph.edges
     for end in ("src", "dst"):
-        arcs = salted_join(arcs, colours.selectExpr(f"node AS {end}", f"array(upstream, downstream) AS {end}_colours"), end)
-    alike = arcs.where("src_colours = dst_colours").selectExpr(*graph.edges.columns, "src_colours[0] = src_colours[1] AS is_tie")
+        arcs = salted_join(
+            arcs, colours.selectExpr(f"node AS {end}", f"array(upstream, downstream) AS {end}_colours"), end
+        )
+    alike = arcs.where("src_colours = dst_colours").selectExpr(
+        *graph.edges.columns, "src_colours[0] = src_colours[1] AS is_tie"
+    )
     alike, measured = stage_measured(alike, left=F.expr("count_if(NOT is_tie)"))
-    return alike.where("is_tie").drop("is_tie"), Graph.contracted(alike.where("NOT is_tie").drop("is_tie"), measured["left"])
+    return alike.where("is_tie").drop("is_tie"), Graph.contracted(
+        alike.where("NOT is_tie").drop("is_tie"), measured["left"]
+    )
 
 
 def _block_round_trips(edges: pa.Table, ports: pa.Table) -> pa.Table:

@@ -1,23 +1,67 @@
 """Totals over subtrees, and what a spanning forest tells about cuts."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.graph.blocks import Graph, both_ways
 from waymesh.graph.components import component_labels
 from waymesh.graph.paths import shortest_routes
 from waymesh.operators.skew import salted_join
-from waymesh.operators.validation import union_all
 from waymesh.sources.scratch import stage, stage_measured
 
+_COMBINERS = {"sum": np.add, "bit_xor": np.bitwise_xor}
+
 
 def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
-    """Per `search` and `node`, each named column aggregated over the node and everything below it.
+    """Per `search` and `node`, its `parent` and each named column aggregated over it and everything below it.
 
-    `forest` has each node's `parent`, null for a root. The aggregates, such as `sum`, must be associative.
-    Each pass hands totals up twice as far as the last, so the passes grow with the logarithm of the depth.
+    `forest` holds route labels, and an aggregate is `sum` or `bit_xor`. Each block adds up its own part.
+    What leaves a block arrives at a *gate* in another; the far smaller tree of gates is solved across
+    blocks, and each block then adds what flows in.
     """
     combined = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
+    forest = forest.select("search", "node", "parent", "found_in", *aggregates)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        return _block_totals(part, aggregates)
+
+    def within_blocks(rows: DataFrame) -> DataFrame:
+        schema = ", ".join(f"{name} BIGINT" for name in ("search", "node", "parent", "gate", *aggregates))
+        return rows.groupBy("search", "found_in").applyInArrow(add_up, schema)
+
+    local = stage(within_blocks(forest))
+    arrivals = local.where("parent = gate").groupBy("search", F.col("gate").alias("node")).agg(*combined)
+    inflow = _by_doubling(
+        arrivals.join(local.selectExpr("search", "node", "gate AS parent"), ["search", "node"]), aggregates
+    )
+    inflow = inflow.withColumnsRenamed({name: f"{name}_inflow" for name in aggregates})
+    return within_blocks(forest.join(inflow, ["search", "node"], "left")).drop("gate")
+
+
+def _block_totals(part: pa.Table, aggregates: dict[str, str]) -> pa.Table:
+    """Totals over the subtrees within one block of one search, and each node's first ancestor outside it."""
+    totals = {name: part[name].to_numpy().copy() for name in aggregates}
+    for name, function in aggregates.items():
+        if f"{name}_inflow" in part.column_names:
+            totals[name] = _COMBINERS[function](totals[name], part[f"{name}_inflow"].fill_null(0).to_numpy())
+    ancestor = pc.index_in(part["parent"], part["node"]).fill_null(-1).to_numpy()
+    top = np.where(ancestor < 0, np.arange(len(part)), ancestor)
+    while (climbing := ancestor >= 0).any():
+        for name, function in aggregates.items():
+            _COMBINERS[function].at(totals[name], ancestor[climbing], totals[name][climbing])
+        ancestor, top = np.where(climbing, ancestor[ancestor], -1), top[top]
+    return pa.table(
+        {**{name: part[name] for name in ("search", "node", "parent")}, "gate": part["parent"].take(top), **totals}
+    )
+
+
+def _by_doubling(forest: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+    """Subtree totals in plain joins. Each pass hands them up twice as far as the last."""
+    combined = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
     totals = forest.selectExpr("search", "node", "parent AS ancestor", *aggregates)
     while True:
         totals, measured = stage_measured(totals, climbing=F.count("ancestor"))
@@ -29,7 +73,9 @@ def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
             union_all(
                 totals.drop("ancestor"),
                 climbing.selectExpr("search", "ancestor AS node", *aggregates),
-                salted_join(climbing.select("search", "node", "ancestor"), higher, ["search", "ancestor"]).drop("ancestor"),
+                salted_join(
+                    climbing.select("search", "node", "ancestor"), higher, ["search", "ancestor"]
+                ).drop("ancestor"),
             )
             .groupBy("search", "node")
             .agg(F.max("higher").alias("ancestor"), *combined)
@@ -49,20 +95,28 @@ def spanning_cuts(graph: Graph) -> DataFrame:
     roots = component_labels(graph).where("node = label").selectExpr("0 AS search", "node", "node AS source")
     arcs = both_ways(graph.edges.selectExpr("src", "dst", "locality", "1D AS weight"))
     forest = stage(shortest_routes(Graph.contracted(arcs, 2 * graph.size), roots))
-    branches = forest.where("parent IS NOT NULL").selectExpr("node", "source", "least(node, parent) AS low", "greatest(node, parent) AS high")
+    branches = forest.where("parent IS NOT NULL").selectExpr(
+        "node", "source", "least(node, parent) AS low", "greatest(node, parent) AS high"
+    )
 
     pairs = graph.edges.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
     loose = pairs.agg(F.sum("weight").alias("weight")).join(branches, ["low", "high"], "left_anti")
     hashes = "xxhash64(1, low, high) AS hash_1", "xxhash64(2, low, high) AS hash_2"
     aggregates = {"side": "sum", "loose_ends": "sum", "hash_1": "bit_xor", "hash_2": "bit_xor"}
     loads = union_all(
-        forest.selectExpr("node", "parent", "1L AS side", "0L AS loose_ends", "0L AS hash_1", "0L AS hash_2"),
+        forest.selectExpr(
+            "node", "parent", "found_in", "1L AS side", "0L AS loose_ends", "0L AS hash_1", "0L AS hash_2"
+        ),
         loose.selectExpr("stack(2, low, weight, high, 0L) AS (node, side)", "1L AS loose_ends", *hashes),
     )
-    loads = loads.groupBy(F.lit(0).alias("search"), "node").agg(
-        F.max("parent").alias("parent"), *(F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items())
+    loads = loads.groupBy(F.expr("0L AS search"), "node").agg(
+        F.max("parent").alias("parent"),
+        F.max("found_in").alias("found_in"),
+        *(F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()),
     )
-    totals = subtree_totals(loads, **aggregates)
-    components = totals.selectExpr("node AS source", "loose_ends AS all_loose_ends")
+    totals = stage(subtree_totals(stage(loads), **aggregates))
+    components = totals.where("parent IS NULL").selectExpr("node AS source", "loose_ends AS all_loose_ends")
     cuts = salted_join(branches, components, "source").join(totals, "node")
-    return cuts.selectExpr("low", "high", "side", "loose_ends", "all_loose_ends", "hash_1 = 0 AND hash_2 = 0 AS isolated")
+    return cuts.selectExpr(
+        "low", "high", "side", "loose_ends", "all_loose_ends", "hash_1 = 0 AND hash_2 = 0 AS isolated"
+    )

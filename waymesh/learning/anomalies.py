@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymesh.functions.sql import with_computed
+from waymesh.functions.frames import with_computed
 from waymesh.functions.tags import tag_texts
 from waymesh.learning.features import course_traits
 from waymesh.operators.network import Network
@@ -16,12 +16,15 @@ _COMPARED_TAGS = ("lanes", "maxspeed", "surface", "lit", "oneway")
 def anomaly_scores(network: Network) -> DataFrame:
     """Every stored way with a histogram-based outlier `score` and the trait that is the main `reason` for it.
 
-    Each trait adds the logarithm of how much rarer its value is within the class than the class's most
-    common value (Goldstein and Dengel, 2012). A wholly typical way scores 0. An unset tag adds nothing.
+    A trait's surprise is the logarithm of how much rarer its value is within the class than the class's
+    most common value (Goldstein and Dengel, 2012). Traits such as length and node count go together, so
+    surprises are summed as squares: one unheard-of value outweighs several mildly rare ones. A wholly
+    typical way scores 0, and an unset tag adds nothing.
     """
     texts = tag_texts(**{key: key for key in ("highway", "width", *_COMPARED_TAGS)})
     tagged = ", ".join(f"'{key}', tag.{key}" for key in _COMPARED_TAGS)
-    all_traits = f"map_concat(traits, map({tagged}, 'width', coalesce(string(round(try_cast(tag.width AS DOUBLE))), tag.width)))"
+    whole_width = "coalesce(string(round(try_cast(tag.width AS DOUBLE))), tag.width)"
+    all_traits = f"map_concat(traits, map({tagged}, 'width', {whole_width}))"
     observed = with_computed(course_traits(network), tag=texts).selectExpr(
         "way_id", "coalesce(tag.highway, '') AS highway", f"explode({all_traits}) AS (trait, value)"
     )
@@ -29,9 +32,11 @@ def anomaly_scores(network: Network) -> DataFrame:
 
     counts = stage(observed.groupBy("highway", "trait", "value").agg(F.count("*").alias("ways")))
     usual = counts.groupBy("highway", "trait").agg(F.max("ways").alias("usual_ways"))
-    surprises = salted_join(counts, usual, ["highway", "trait"]).withColumn("surprise", F.expr("CAST(ln(usual_ways / ways) AS DECIMAL(8, 4))"))
+    surprises = salted_join(counts, usual, ["highway", "trait"]).withColumn(
+        "surprise", F.expr("CAST(ln(usual_ways / ways) AS DECIMAL(8, 4))")
+    )
     scored = salted_join(observed, surprises, ["highway", "trait", "value"]).groupBy("way_id", "highway")
     return scored.agg(
-        F.expr("double(sum(surprise)) AS score"),
+        F.expr("sqrt(sum(surprise * surprise)) AS score"),
         F.expr("max_by(if(surprise > 0, concat(trait, '=', value), NULL), struct(surprise, trait)) AS reason"),
     )

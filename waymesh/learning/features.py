@@ -17,9 +17,8 @@ _TEST_ONE_IN = 5
 
 def with_split(ways: DataFrame) -> DataFrame:
     """Add `split`: `unlabelled` without an `actual` label, `test` for one id in five, else `train`."""
-    return ways.selectExpr(
-        "*", f"CASE WHEN actual IS NULL THEN 'unlabelled' WHEN way_id % {_TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END AS split"
-    )
+    split = f"CASE WHEN actual IS NULL THEN 'unlabelled' WHEN way_id % {_TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END"
+    return ways.withColumn("split", F.expr(split))
 
 
 def magnitude(value: str) -> str:
@@ -29,7 +28,9 @@ def magnitude(value: str) -> str:
 
 def course_traits(network: Network) -> DataFrame:
     """Every stored way with its `tags` and a map of `traits` that describe its course and how it is connected."""
-    junctions = network.links.groupBy("node_id").agg(F.expr("min(way_id) != max(way_id) AS is_shared")).where("is_shared")
+    junctions = (
+        network.links.groupBy("node_id").agg(F.expr("min(way_id) != max(way_id) AS is_shared")).where("is_shared")
+    )
     steps = network.join_by_node(network.steps(), junctions, "to_node", "left")
     entry = "struct(step, to_node, to_lon, to_lat, is_shared)"
     courses = steps.groupBy("way_id").agg(
@@ -42,11 +43,12 @@ def course_traits(network: Network) -> DataFrame:
         F.expr(f"max({entry}) AS tail"),
     )
     direct_m = distance_sql(place("head.to_"), place("tail.to_"))
+    detour_tenths = f"10 * (try_divide(length_m, {direct_m}) - 1)"
     traits = {
         "nodes": magnitude("entries"),
         "length": magnitude("length_m"),
         "longest_segment": magnitude("longest_m"),
-        "winding": f"if(head.to_node = tail.to_node, 'closed', {magnitude(f'10 * (try_divide(length_m, {direct_m}) - 1)')})",
+        "winding": f"if(head.to_node = tail.to_node, 'closed', {magnitude(detour_tenths)})",
         "stutters": "string(stutters > 0)",
         "junctions": magnitude("shared"),
         "loose_ends": "string(int(head.is_shared IS NULL) + int(tail.is_shared IS NULL))",

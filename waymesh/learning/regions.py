@@ -25,17 +25,28 @@ def fit_centres(places: DataFrame, boxes_per_side: int, least_gain: float = 0.01
     box = places.agg(*(F.expr(f"array(min({axis}), max({axis}))") for axis in ("lon", "lat"))).first()
     if box[0][0] is None:
         return [(0.0, 0.0)]
-    columns = (F.width_bucket(axis, F.lit(low), F.lit(high), boxes_per_side) for axis, (low, high) in zip(("lon", "lat"), box))
+    columns = (
+        F.width_bucket(axis, F.lit(low), F.lit(high), boxes_per_side) for axis, (low, high) in zip(("lon", "lat"), box)
+    )
     boxes = places.groupBy(*(F.least(column, F.lit(boxes_per_side)) for column in columns))
     centres = sorted((row.lon, row.lat) for row in boxes.agg(_mean("lon"), _mean("lat")).collect())
     while True:
         regions = _summaries(assign(places, centres))
-        gain = sum(region.size * ((region.lon - centres[region.region][0]) ** 2 + (region.lat - centres[region.region][1]) ** 2) for region in regions)
+        gain = sum(
+            region.size * (
+                (region.lon - centres[region.region][0]) ** 2 + (region.lat - centres[region.region][1]) ** 2
+            )
+            for region in regions
+        )
         divisible = sorted((region for region in regions if region.is_spread), key=lambda region: -region.cost)
         halved = divisible[: boxes_per_side**2 - len(regions)]
         if not halved and gain <= least_gain * sum(region.cost for region in regions):
             return centres
-        centres = sorted(centre for region in regions for centre in (_halves(region) if region in halved else [(region.lon, region.lat)]))
+        centres = sorted(
+            centre
+            for region in regions
+            for centre in (_halves(region) if region in halved else [(region.lon, region.lat)])
+        )
 
 
 def _mean(axis: str):

@@ -35,11 +35,17 @@ def predict_classes(network: Network, model_path: str) -> DataFrame:
         return ways.selectExpr("way_id", "split", "actual", "string(NULL) AS predicted", "double(NULL) AS confidence")
 
     labelled = train.withColumn("label", F.array_position(F.lit(classes), F.col("actual")) - 1).where("label >= 0")
-    stages = [encoder, NaiveBayes(smoothing=0.5), IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)]
+    stages = [
+        encoder, NaiveBayes(smoothing=0.5), IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
+    ]
     scored = saved_and_loaded(Pipeline(stages=stages).fit(labelled), model_path).transform(ways)
-    return scored.select("way_id", "split", "actual", "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
+    return scored.select(
+        "way_id", "split", "actual", "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    )
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the number of `test_ways` and the `accuracy` on them."""
-    return predictions.where("split = 'test'").selectExpr("count(*) AS test_ways", "avg(int(predicted = actual)) AS accuracy")
+    return predictions.where("split = 'test'").selectExpr(
+        "count(*) AS test_ways", "avg(int(predicted = actual)) AS accuracy"
+    )

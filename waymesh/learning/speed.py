@@ -6,8 +6,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geometry import shape_length_m, with_shape
-from waymesh.functions.sql import with_computed
 from waymesh.functions.tags import tag_items, tag_text
 from waymesh.learning.features import as_tokens, magnitude, saved_and_loaded, token_encoder, with_split
 from waymesh.operators.skew import spread_if_small
@@ -37,9 +37,15 @@ def estimate_speeds(ways: DataFrame, model_path: str) -> DataFrame:
     stages = [
         token_encoder(train, _MOST_TOKENS, least_rows=5),
         LinearRegression(labelCol="actual", solver="normal", regParam=0.1),
-        SQLTransformer(statement=f"SELECT *, least(greatest(prediction, {seen['low']}), {seen['high']}) AS predicted FROM __THIS__"),
+        SQLTransformer(
+            statement=f"SELECT *, least(greatest(prediction, {seen['low']}), {seen['high']}) AS predicted FROM __THIS__"
+        ),
     ]
-    return saved_and_loaded(Pipeline(stages=stages).fit(train), model_path).transform(rows).select("way_id", "split", "actual", "predicted")
+    return (
+        saved_and_loaded(Pipeline(stages=stages).fit(train), model_path)
+        .transform(rows)
+        .select("way_id", "split", "actual", "predicted")
+    )
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:

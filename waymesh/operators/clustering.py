@@ -21,17 +21,23 @@ def close_clusters(places: DataFrame, tolerance_m: float) -> DataFrame:
     """
     cubed = places.select("node_id", "lon", "lat", enclosing_cube(HERE, tolerance_m).alias("cube"))
     cubes = cubed.groupBy("cube").agg(
-        F.expr("min(struct(node_id, lon, lat)) AS leader"), F.expr("int(min(lon) != max(lon) OR min(lat) != max(lat)) AS varied")
+        F.expr("min(struct(node_id, lon, lat)) AS leader"),
+        F.expr("int(min(lon) != max(lon) OR min(lat) != max(lat)) AS varied"),
     )
     cubes = stage(cubes.selectExpr("cube", "leader.node_id AS node", "leader.lon", "leader.lat", "varied"))
     leaders = cubes.drop("cube")
     near = pairs_within(
-        leaders.toDF("src", *FROM, "src_varied"), leaders.toDF("dst", *TO, "dst_varied"), 3 * tolerance_m, {"gap_m": (FROM, TO)}
+        leaders.toDF("src", *FROM, "src_varied"),
+        leaders.toDF("dst", *TO, "dst_varied"),
+        3 * tolerance_m,
+        {"gap_m": (FROM, TO)},
     )
     near = near.where(f"src < dst AND gap_m <= {tolerance_m} * (1 + src_varied + dst_varied)")
     near, members = run_together(
         places.sparkSession,
-        lambda: stage(near.select("src", "dst", z_order(FROM).alias("locality"), F.expr(f"gap_m <= {tolerance_m} AS is_close"))),
+        lambda: stage(
+            near.select("src", "dst", z_order(FROM).alias("locality"), F.expr(f"gap_m <= {tolerance_m} AS is_close"))
+        ),
         lambda: stage(salted_join(cubed, cubes.select("cube", "node"), "cube").drop("cube")),
     )
 
@@ -42,9 +48,13 @@ def close_clusters(places: DataFrame, tolerance_m: float) -> DataFrame:
     doubtful, unresolved = stage_counted(doubtful.where("coalesce(src_label, src) != coalesce(dst_label, dst)"))
     if unresolved:
         sites = stage(members.select("node", "lon", "lat").distinct())
-        compared = join_many_to_many(join_many_to_many(sites.toDF("src", *FROM), doubtful, "src"), sites.toDF("dst", *TO), "dst")
+        compared = join_many_to_many(
+            join_many_to_many(sites.toDF("src", *FROM), doubtful, "src"), sites.toDF("dst", *TO), "dst"
+        )
         touching = compared.where(distance_m(FROM, TO) <= tolerance_m).select(*joined.edges.columns).distinct()
         labels = component_labels(Graph.of(joined.edges.union(touching)))
 
     clusters, _ = group_members(members, labels, centre_lon=F.avg("lon"), centre_lat=F.avg("lat"))
-    return clusters.selectExpr("node_id", "group_id AS cluster_id", "group_size AS cluster_size", "centre_lon", "centre_lat")
+    return clusters.selectExpr(
+        "node_id", "group_id AS cluster_id", "group_size AS cluster_size", "centre_lon", "centre_lat"
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.graph.blocks import Graph, both_ways, nodes_of
 from waymesh.graph.components import component_labels, group_members
 from waymesh.graph.cuts import bridges, dead_end_edges
@@ -10,7 +11,6 @@ from waymesh.graph.paths import shortest_routes
 from waymesh.graph.strong import reached_both_ways, strong_labels
 from waymesh.operators.network import Network, segment_locality
 from waymesh.operators.skew import join_many_to_many, salted_join
-from waymesh.operators.validation import union_all
 from waymesh.session import run_together
 from waymesh.sources.scratch import stage, stage_counted
 
@@ -37,9 +37,13 @@ def one_way_traps(network: Network) -> DataFrame:
     arcs = graph.edges
     for end in ("src", "dst"):
         arcs = network.join_by_node(arcs, members.selectExpr("node_id", f"component_id AS {end}_component"), end)
-    between = arcs.where("src_component != dst_component").selectExpr("src_component AS src", "dst_component AS dst", "locality")
+    between = arcs.where("src_component != dst_component").selectExpr(
+        "src_component AS src", "dst_component AS dst", "locality"
+    )
     seed = members.where(F.col("node_id") == main).selectExpr("node_id AS node", "0 AS source")
-    reached = reached_both_ways(Graph.contracted(*stage_counted(between)), seed).withColumnRenamed("node", "component_id")
+    reached = reached_both_ways(Graph.contracted(*stage_counted(between)), seed).withColumnRenamed(
+        "node", "component_id"
+    )
     status = (
         F.when(F.col("component_id") == main, "main")
         .when(F.expr("upstream IS NOT NULL"), "no_exit")
@@ -70,7 +74,9 @@ def core_and_branches(network: Network) -> DataFrame:
         pruned.selectExpr("explode(array(src, dst)) AS node", "-1 AS edges"),
     )
     nodes = ends.groupBy("node").agg(F.expr("sum(edges) > 0 AS in_core"), F.expr("min(edges) < 0 AS on_branch"))
-    nodes, branches = run_together(pruned.sparkSession, lambda: stage(nodes), lambda: Graph.of(both_ways(pruned.withColumn("weight", F.lit(1.0)))))
+    nodes, branches = run_together(
+        pruned.sparkSession, lambda: stage(nodes), lambda: Graph.of(both_ways(pruned.withColumn("weight", F.lit(1.0))))
+    )
     anchors = nodes.where("in_core AND on_branch").selectExpr("0 AS search", "node", "node AS source")
     return nodes.join(shortest_routes(branches, anchors), "node", "left").selectExpr(
         "node AS node_id", "in_core", "if(in_core, node, source) AS anchor_id", "if(in_core, 0, int(distance)) AS depth"
@@ -82,19 +88,38 @@ def chains(network: Network) -> DataFrame:
 
     The graph that is labelled has the edges as its nodes, joined wherever exactly two of them meet.
     """
-    uses = network.segments().groupBy(F.least("from_node", "to_node").alias("node_a"), F.greatest("from_node", "to_node").alias("node_b"), "way_id")
+    uses = network.segments().groupBy(
+        F.least("from_node", "to_node").alias("node_a"), F.greatest("from_node", "to_node").alias("node_b"), "way_id"
+    )
     uses = stage(uses.agg(F.min("length_m").alias("length_m"), F.min(segment_locality()).alias("locality")))
-    edges = uses.groupBy("node_a", "node_b").agg(F.min("length_m").alias("length_m"), F.min("locality").alias("locality"))
+    edges = uses.groupBy("node_a", "node_b").agg(
+        F.min("length_m").alias("length_m"), F.min("locality").alias("locality")
+    )
     edges = stage(edges.withColumn("edge", F.monotonically_increasing_id()))
 
     meetings = edges.selectExpr("explode(array(node_a, node_b)) AS joint", "edge", "locality").groupBy("joint")
-    meetings = meetings.agg(F.count("*").alias("degree"), F.min("edge").alias("src"), F.max("edge").alias("dst"), F.min("locality").alias("locality"))
+    meetings = meetings.agg(
+        F.count("*").alias("degree"),
+        F.min("edge").alias("src"),
+        F.max("edge").alias("dst"),
+        F.min("locality").alias("locality"),
+    )
     graph = Graph.of(meetings.where("degree = 2").drop("degree"))
-    joints = graph.edges.selectExpr("explode(array(src, dst)) AS edge", "joint").groupBy("edge").agg(F.collect_list("joint").alias("joints"))
+    joints = (
+        graph.edges.selectExpr("explode(array(src, dst)) AS edge", "joint")
+        .groupBy("edge")
+        .agg(F.collect_list("joint").alias("joints"))
+    )
     labelled = (
         edges.join(component_labels(graph).withColumnRenamed("node", "edge"), "edge", "left")
         .join(joints, "edge", "left")
-        .selectExpr("node_a", "node_b", "length_m", "coalesce(label, edge) AS chain", "array_except(array(node_a, node_b), coalesce(joints, array())) AS ends")
+        .selectExpr(
+            "node_a",
+            "node_b",
+            "length_m",
+            "coalesce(label, edge) AS chain",
+            "array_except(array(node_a, node_b), coalesce(joints, array())) AS ends",
+        )
     )
     labelled = stage(labelled)
 
@@ -123,7 +148,9 @@ def neighbour_counts(links: DataFrame, hub_ways: int = 32) -> DataFrame:
     profiles = stage(shared.where(f"size > {hub_ways}").groupBy("way_id").agg(largest_first))
 
     visitors = salted_join(shared.where(f"size <= {hub_ways}"), profiles, "way_id", how="left")
-    meetings = visitors.groupBy("node_id").agg(F.expr("collect_list(named_struct('way_id', way_id, 'hubs', hubs.node_id)) AS ways"))
+    meetings = visitors.groupBy("node_id").agg(
+        F.expr("collect_list(named_struct('way_id', way_id, 'hubs', hubs.node_id)) AS ways")
+    )
     strangers = "filter(ways, other -> other.way_id != way_id AND arrays_overlap(other.hubs, hubs) IS NOT TRUE).way_id"
     met = meetings.selectExpr("ways", "inline(ways)").selectExpr("way_id", f"explode({strangers}) AS other").distinct()
 
@@ -133,7 +160,9 @@ def neighbour_counts(links: DataFrame, hub_ways: int = 32) -> DataFrame:
         _hub_neighbours(profiles),
         shared.where("way_id != lowest").selectExpr("stack(2, way_id, lowest, lowest, way_id) AS (way_id, other)"),
     )
-    return facts.groupBy("way_id").agg(F.expr("coalesce(sum(neighbours), 0) AS neighbour_count"), F.min("other").alias("first_neighbour"))
+    return facts.groupBy("way_id").agg(
+        F.expr("coalesce(sum(neighbours), 0) AS neighbour_count"), F.min("other").alias("first_neighbour")
+    )
 
 
 def _hub_neighbours(profiles: DataFrame) -> DataFrame:
@@ -142,9 +171,18 @@ def _hub_neighbours(profiles: DataFrame) -> DataFrame:
     Ways with the same hubs form a class, and only classes are compared.
     """
     classes = stage(profiles.groupBy("hubs").agg(F.min("way_id").alias("class_id"), F.count("*").alias("members")))
-    lesser = classes.selectExpr("class_id", "hubs[0].node_id AS largest", "explode(slice(hubs.node_id, 2, size(hubs))) AS node_id")
-    holders = classes.selectExpr("class_id AS other_id", "members", "hubs.node_id AS other_hubs", "explode(hubs.node_id) AS node_id")
+    lesser = classes.selectExpr(
+        "class_id", "hubs[0].node_id AS largest", "explode(slice(hubs.node_id, 2, size(hubs))) AS node_id"
+    )
+    holders = classes.selectExpr(
+        "class_id AS other_id", "members", "hubs.node_id AS other_hubs", "explode(hubs.node_id) AS node_id"
+    )
     further = join_many_to_many(lesser, holders, "node_id").where("NOT array_contains(other_hubs, largest)")
-    extra = further.select("class_id", "other_id", "members").distinct().groupBy("class_id").agg(F.sum("members").alias("extra"))
+    extra = (
+        further.select("class_id", "other_id", "members")
+        .distinct()
+        .groupBy("class_id")
+        .agg(F.sum("members").alias("extra"))
+    )
     counted = salted_join(profiles, extra.join(classes, "class_id"), "hubs", how="left")
     return counted.selectExpr("way_id", "hubs[0].size - 1 + coalesce(extra, 0) AS neighbours")

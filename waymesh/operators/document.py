@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import located_sql, unlocated
 from waymesh.functions.tags import exported_tags, set_tags
 from waymesh.functions.xml import XmlStyle, bounds_xml, escaped, node_xml, way_xml
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import rank_rows, scan_in_order, slice_number
 from waymesh.operators.skew import spread_if_small
-from waymesh.operators.validation import union_all
 
 HEADER, NODES, WAYS, FOOTER = range(4)
 
@@ -74,16 +74,31 @@ def unrenderable_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.where(unlocated()).selectExpr("node_id", reason)
 
 
+def skipped_elements(network: Network) -> DataFrame:
+    """The `kind`, `id` and `reason` of each stored node and way that an export leaves out."""
+    links = network.join_by_node(network.links, network.nodes.selectExpr("node_id", "true AS resolves"), how="left")
+    ways = network.ways.join(links.groupBy("way_id").agg(F.count("resolves").alias("refs")), "way_id", "left")
+    return union_all(
+        unrenderable_nodes(network.nodes).selectExpr("'node' AS kind", "node_id AS id", "reason"),
+        ways.where("coalesce(refs, 0) = 0").selectExpr(
+            "'way' AS kind", "way_id AS id", "if(refs IS NULL, 'no_links', 'only_missing_nodes') AS reason"
+        ),
+    )
+
+
 def tagged_elements(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     """`kind`, `id` and `tags` of all nodes and ways."""
     return union_all(
-        nodes.selectExpr("'node' AS kind", "node_id AS id", "tags"), ways.selectExpr("'way' AS kind", "way_id AS id", "tags")
+        nodes.selectExpr("'node' AS kind", "node_id AS id", "tags"),
+        ways.selectExpr("'way' AS kind", "way_id AS id", "tags"),
     )
 
 
 def escaped_tags(elements: DataFrame) -> DataFrame:
     """One row per exported tag, numbered in export order and escaped, with double quotes both kept and dropped."""
-    tags = spread_if_small(elements.where("tags IS NOT NULL")).select("kind", "id", F.posexplode(exported_tags()).alias("index", "tag"))
+    tags = spread_if_small(elements.where("tags IS NOT NULL")).select(
+        "kind", "id", F.posexplode(exported_tags()).alias("index", "tag")
+    )
     return tags.select(
         "kind",
         "id",
@@ -167,7 +182,12 @@ def reconcile(network: Network, written: DataFrame) -> DataFrame:
 def change_document(changes: DataFrame, style: XmlStyle) -> DataFrame:
     """The `xml` of an osmChange document in file order. Nodes precede ways, except among deletions."""
     actions = ["create", "modify", "delete"]
-    borders = [f"{style.opening('osmChange')}\n<create>", "</create>\n<modify>", "</modify>\n<delete>", "</delete>\n</osmChange>"]
+    borders = [
+        f"{style.opening('osmChange')}\n<create>",
+        "</create>\n<modify>",
+        "</modify>\n<delete>",
+        "</delete>\n</osmChange>",
+    ]
     frame = changes.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(borders)).alias("section", "text"))
     elements = changes.withColumn("section", F.array_position(F.lit(actions), F.col("action")) - 1).selectExpr(
         "*", "(kind = 'node') = (action = 'delete') AS comes_second", "0 AS chunk", "true AS closes"
@@ -178,4 +198,6 @@ def change_document(changes: DataFrame, style: XmlStyle) -> DataFrame:
         return F.when(F.expr("kind = 'node'"), node_xml(versioned)).otherwise(way_xml(versioned))
 
     xml = F.when(F.expr("action = 'create'"), element(style.version)).otherwise(element(style.version + 1))
-    return union_all(elements, frame).orderBy("section", "comes_second", "id").select(F.coalesce("text", xml).alias("xml"))
+    return (
+        union_all(elements, frame).orderBy("section", "comes_second", "id").select(F.coalesce("text", xml).alias("xml"))
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geometry import with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import exported_tags, merge_tags, set_tags
@@ -10,7 +11,6 @@ from waymesh.operators.ordering import latest_per_key, scan_in_order
 from waymesh.operators.points import judge_points
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.operators.topology import LINK_PRECEDENCE
-from waymesh.operators.validation import union_all
 from waymesh.operators.ways import judge_rows, judge_ways, linked, way_links, way_refs
 from waymesh.sources.scratch import Stage, stage
 
@@ -39,7 +39,9 @@ def versions(edits: DataFrame) -> DataFrame:
     """One row per distinct edit as a version of its way: when it was valid, and what it changed."""
     shaped = with_shape(edits.dropDuplicates(["edit_id"])).withColumn("tag_set", set_tags())
     content = "named_struct('lons', vertices.lon, 'lats', vertices.lat, 'tags', tag_set)"
-    rows = shaped.selectExpr("osm_id", *EDIT_ORDER, "arc_uuid", "geom", "tags", f"if({IS_DELETE}, NULL, {content}) AS content")
+    rows = shaped.selectExpr(
+        "osm_id", *EDIT_ORDER, "arc_uuid", "geom", "tags", f"if({IS_DELETE}, NULL, {content}) AS content"
+    )
     scanned = scan_in_order(
         rows,
         "osm_id",
@@ -67,7 +69,9 @@ def versions(edits: DataFrame) -> DataFrame:
 def aim_point_edits(edits: DataFrame, nodes: DataFrame, grid: Grid = DEFAULT_GRID, keep: Stage = stage) -> DataFrame:
     """Point edits with the `node_id` that is their key, and the `reason` if they hit no stored node."""
     judged = keep(judge_points(edits, grid).selectExpr(*edits.columns, "point_key AS node_id", "fault"))
-    stored = nodes.join(judged.select("node_id").distinct(), "node_id", "left_semi").selectExpr("node_id", "true AS is_stored")
+    stored = nodes.join(judged.select("node_id").distinct(), "node_id", "left_semi").selectExpr(
+        "node_id", "true AS is_stored"
+    )
     reason = "coalesce(fault, if(is_stored, NULL, 'no_node')) AS reason"
     return keep(salted_join(judged, stored, "node_id", how="left").selectExpr(*edits.columns, "node_id", reason))
 
@@ -109,5 +113,7 @@ def topology_changes(ways: DataFrame, edits: DataFrame, grid: Grid = DEFAULT_GRI
     latest = "coalesce(after, before)"
     return union_all(
         nodes.selectExpr("'node' AS kind", "node_id AS id", action, f"{latest}.lon AS lon", f"{latest}.lat AS lat"),
-        changed_ways.selectExpr("'way' AS kind", "way_id AS id", action, f"{latest}.refs AS refs", f"{latest}.tags AS tags"),
+        changed_ways.selectExpr(
+            "'way' AS kind", "way_id AS id", action, f"{latest}.refs AS refs", f"{latest}.tags AS tags"
+        ),
     )

@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys
-from waymesh.operators.validation import union_all
 from waymesh.session import run_together
 from waymesh.sources.scratch import stage
 from waymesh.sources.topology_tables import Topology
@@ -35,7 +35,9 @@ def cut_extracts(network: Network, covered: DataFrame, area: Sequence[str]) -> E
     touched = network.join_by_node(entries.select("way_id", "position", "node_id"), covered)
     touched = stage(touched.groupBy(*area, "way_id").agg(F.count("*").alias("covered_entries")))
 
-    guests = network.join_by_way(entries.select("way_id", "node_id"), touched).selectExpr(*area, "node_id", "false AS inside")
+    guests = network.join_by_way(entries.select("way_id", "node_id"), touched).selectExpr(
+        *area, "node_id", "false AS inside"
+    )
     members = union_all(covered.withColumn("inside", F.lit(True)), guests)
     nodes = members.groupBy(*area, "node_id").agg(F.max("inside").alias("inside"))
 
@@ -60,7 +62,9 @@ def tile_elements(tiles: Extracts) -> DataFrame:
 
 def tile_manifest(elements: DataFrame) -> DataFrame:
     """Per tile, how many elements it holds and the box around its home nodes."""
-    box = (F.expr(f"{end}(if(inside, {axis}, NULL)) AS {end}_{axis}") for end in ("min", "max") for axis in ("lon", "lat"))
+    box = (
+        F.expr(f"{end}(if(inside, {axis}, NULL)) AS {end}_{axis}") for end in ("min", "max") for axis in ("lon", "lat")
+    )
     return elements.groupBy(*TILE).agg(
         F.expr("count_if(kind = 'node' AND inside) AS home_nodes"),
         F.expr("count_if(kind = 'node' AND NOT inside) AS guest_nodes"),
@@ -74,7 +78,9 @@ def draw_ways(network: Network, one_in: int, seed: int) -> DataFrame:
 
     Ways are ranked by a seeded hash of their id, so the draw is uniform and ignores row order.
     """
-    classes = network.roads().selectExpr("way_id", "coalesce(highway, '') AS highway", f"xxhash64({seed}L, way_id) AS lot")
+    classes = network.roads().selectExpr(
+        "way_id", "coalesce(highway, '') AS highway", f"xxhash64({seed}L, way_id) AS lot"
+    )
     candidates = stage(classes.join(network.placed_links().select("way_id").distinct(), "way_id", "left_semi"))
     ranked = scan_in_order(
         candidates,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geodesy import HERE, METRES_PER_DEGREE, place
 from waymesh.functions.geometry import explode_strokes, shape_length_m
 from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.functions.sql import with_computed
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.proximity import cells_along, cells_around, join_on_cells, nearest, pairs_within
@@ -27,7 +27,9 @@ def nearest_nodes(points: DataFrame, links: DataFrame, radius_m: float) -> DataF
         lambda: stage(points.groupBy("lon", "lat", "point_key").agg(F.count("*").alias("point_count"))),
     )
     lost = spots.join(nodes.selectExpr("node_id AS point_key"), "point_key", "left_anti").drop("point_key")
-    sites = nodes.groupBy(F.col("lon").alias("node_lon"), F.col("lat").alias("node_lat")).agg(F.min("node_id").alias("node_id"))
+    sites = nodes.groupBy(F.col("lon").alias("node_lon"), F.col("lat").alias("node_lat")).agg(
+        F.min("node_id").alias("node_id")
+    )
     lost, sites = run_together(points.sparkSession, lambda: stage(lost), lambda: stage(sites))
     candidates = pairs_within(lost, sites, radius_m, {"distance_m": (HERE, place("node_"))})
     return lost.join(nearest(candidates, HERE, "distance_m", ["node_id"]).drop("least"), list(HERE), "left")
@@ -39,7 +41,9 @@ def strokes_near(places: DataFrame, strokes: DataFrame, radius_m: float) -> Data
     `along` is where on the stroke, from 0 to 1, it comes closest. A pair may come more than once.
     """
     per_lon, per_lat = f"({METRES_PER_DEGREE}D * cos(radians(lat)))", f"{METRES_PER_DEGREE}D"
-    pairs = join_on_cells(cells_around(places, f"{radius_m} / {per_lon}", f"{radius_m} / {per_lat}"), cells_along(strokes))
+    pairs = join_on_cells(
+        cells_around(places, f"{radius_m} / {per_lon}", f"{radius_m} / {per_lat}"), cells_along(strokes)
+    )
     flat = pairs.drop("cell").selectExpr(
         "*",
         f"(from_lon - lon) * {per_lon} AS east",
@@ -57,8 +61,12 @@ def locate_on_ways(points: DataFrame, judged_ways: DataFrame, radius_m: float) -
     """For each place of keyed points, the closest stroke in reach. Within a millimetre, the lowest stroke wins."""
     strokes = explode_strokes(linked(judged_ways), "way_id").groupBy(*STROKE_ENDS)
     strokes = strokes.agg(F.expr("min(struct(way_id, position)) AS owner")).select(*STROKE_ENDS, "owner.*")
-    places, strokes = run_together(points.sparkSession, lambda: stage(points.select(*HERE).distinct()), lambda: stage(strokes))
-    closest = nearest(strokes_near(places, strokes, radius_m), HERE, "distance_m", ["way_id", "position"], tolerance=0.001)
+    places, strokes = run_together(
+        points.sparkSession, lambda: stage(points.select(*HERE).distinct()), lambda: stage(strokes)
+    )
+    closest = nearest(
+        strokes_near(places, strokes, radius_m), HERE, "distance_m", ["way_id", "position"], tolerance=0.001
+    )
     found = closest.selectExpr(*HERE, "way_id", "position", "int(round(least * 100)) AS distance_cm")
     return places.join(found, list(HERE), "left")
 
@@ -86,10 +94,13 @@ def find_crossings(judged_ways: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFra
     def straddles(line: str, other: str) -> str:
         return f"signum({turn(line, f'{other}.from')}) * signum({turn(line, f'{other}.to')}) < 0"
 
-    crossing = f"a.layer = b.layer AND {straddles('a', 'b')} AND {straddles('b', 'a')} AND NOT arrays_overlap(a_ends, b_ends)"
+    crossing = f"""a.layer = b.layer AND {straddles('a', 'b')} AND {straddles('b', 'a')}
+        AND NOT arrays_overlap(a_ends, b_ends)"""
     named = join_on_cells(side("a"), side("b")).where(crossing).select("a", "b").distinct()
     for name in ("a", "b"):
-        owners = strokes.select(F.struct(*shape).alias(name), F.expr(f"way_id AS way_{name}"), F.expr(f"position AS position_{name}"))
+        owners = strokes.select(
+            F.struct(*shape).alias(name), F.expr(f"way_id AS way_{name}"), F.expr(f"position AS position_{name}")
+        )
         named = salted_join(owners, named, name)
     share = f"{turn('b', 'a.from')} / ({turn('b', 'a.from')} - {turn('b', 'a.to')})"
     return named.where("way_a < way_b").selectExpr(
@@ -106,7 +117,11 @@ def find_crossings(judged_ways: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFra
 def _outlines(judged: DataFrame) -> DataFrame:
     """`way_id`, both ends and `length_m` of the sound ways that have a length."""
     measured = with_computed(judged.where("fault IS NULL"), length_m=shape_length_m()).where("length_m > 0")
-    ends = (f"element_at(vertices, {index}).{axis} AS {end}_{axis}" for end, index in (("from", 1), ("to", -1)) for axis in HERE)
+    ends = (
+        f"element_at(vertices, {index}).{axis} AS {end}_{axis}"
+        for end, index in (("from", 1), ("to", -1))
+        for axis in HERE
+    )
     return measured.selectExpr("way_id", *ends, "length_m")
 
 
@@ -129,7 +144,9 @@ def match_redrawn(judged_new: DataFrame, judged_known: DataFrame, radius_m: floa
         .selectExpr(*outline, "known_id", "ways", "reversed", "start_gap + end_gap AS gap_m")
     )
     candidates = stage(candidates)
-    counts = candidates.select(*outline, "known_id", "ways").distinct().groupBy(*outline).agg(F.sum("ways").alias("ways"))
+    counts = (
+        candidates.select(*outline, "known_id", "ways").distinct().groupBy(*outline).agg(F.sum("ways").alias("ways"))
+    )
     best = nearest(candidates, outline, "gap_m", ["known_id", "reversed"]).join(counts, outline)
     return salted_join(new, best, outline, how="left").selectExpr(
         "way_id", "int(coalesce(ways, 0)) AS candidate_count", "known_id", "reversed", "gap_m"
@@ -143,20 +160,32 @@ def near_misses(network: Network, radius_m: float) -> DataFrame:
     and the ranks of the few course mates there follow both the count and the lowest remaining node.
     """
     ends = network.segments().selectExpr(
-        "way_id", "stack(2, from_node, to_node, from_lon, from_lat, to_node, from_node, to_lon, to_lat) AS (node_id, other, lon, lat)"
+        "way_id",
+        """stack(2, from_node, to_node, from_lon, from_lat, to_node, from_node, to_lon, to_lat)
+            AS (node_id, other, lon, lat)""",
     )
     ends = stage(ends)
-    nodes = stage(ends.groupBy("node_id", *HERE).agg(F.expr("min(other) = max(other) AS dead_end")).selectExpr("*", "concat(lon, ' ', lat) AS site"))
-    ranked = scan_in_order(nodes, "site", ["node_id"], split=bool(hot_keys(nodes, "site")), running={"rank": "1"}, totals={"size": "1"})
+    nodes = stage(
+        ends.groupBy("node_id", *HERE)
+        .agg(F.expr("min(other) = max(other) AS dead_end"))
+        .selectExpr("*", "concat(lon, ' ', lat) AS site")
+    )
+    ranked = scan_in_order(
+        nodes, "site", ["node_id"], split=bool(hot_keys(nodes, "site")), running={"rank": "1"}, totals={"size": "1"}
+    )
     ranked = stage(ranked)
 
     sites = ranked.where("rank = 1").selectExpr("site", "size", "lon AS site_lon", "lat AS site_lat")
     dead_ends = ranked.where("dead_end").selectExpr("node_id", *HERE, "site AS own_site")
-    in_reach = pairs_within(dead_ends, sites, radius_m, {"gap_m": (HERE, place("site_"))}).where("site != own_site OR size > 1")
+    in_reach = pairs_within(dead_ends, sites, radius_m, {"gap_m": (HERE, place("site_"))}).where(
+        "site != own_site OR size > 1"
+    )
     in_reach = stage(in_reach.select("node_id", "site", "size", "gap_m"))
 
     members = ends.select("way_id", "node_id").distinct()
-    reached = salted_join(ranked.select("site", "node_id", "rank"), in_reach.select("site").distinct(), "site", how="left_semi")
+    reached = salted_join(
+        ranked.select("site", "node_id", "rank"), in_reach.select("site").distinct(), "site", how="left_semi"
+    )
     mates = network.join_by_way(
         network.join_by_node(members, reached).select("way_id", "site", "rank"),
         network.join_by_node(members, in_reach.select("node_id", "site")),
@@ -166,7 +195,13 @@ def near_misses(network: Network, radius_m: float) -> DataFrame:
     free = (
         in_reach.join(taken, ["node_id", "site"], "left")
         .withColumn("taken", F.expr("coalesce(taken, array())"))
-        .selectExpr("node_id", "site", "gap_m", "size - size(taken) AS free", "array_min(array_except(sequence(1L, size(taken) + 1), taken)) AS rank")
+        .selectExpr(
+            "node_id",
+            "site",
+            "gap_m",
+            "size - size(taken) AS free",
+            "array_min(array_except(sequence(1L, size(taken) + 1), taken)) AS rank",
+        )
         .where("free > 0")
     )
     free = stage(free)

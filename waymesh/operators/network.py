@@ -22,7 +22,9 @@ from waymesh.sources.topology_tables import Topology
 
 def segment_locality() -> Column:
     """Where a segment lies, for cutting a graph into compact blocks. Node 0 stands for no place and is avoided."""
-    return F.when(F.expr("to_node = 0 OR (from_node != 0 AND from_node < to_node)"), z_order(FROM)).otherwise(z_order(TO))
+    return F.when(
+        F.expr("to_node = 0 OR (from_node != 0 AND from_node < to_node)"), z_order(FROM)
+    ).otherwise(z_order(TO))
 
 
 class Network:
@@ -44,7 +46,9 @@ class Network:
         """Join rows derived from links, on their column `on`, with a lookup by `node_id`."""
         return salted_join(rows, lookup.withColumnRenamed("node_id", on), on, self.hot_nodes, how)
 
-    def join_by_way(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+    def join_by_way(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join rows derived from links with a lookup by `way_id`."""
         return salted_join(rows, lookup, ["way_id", *also_on], self.hot_ways, how)
 

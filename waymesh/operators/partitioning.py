@@ -36,14 +36,22 @@ def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
     spark = network.nodes.sparkSession
     graph = Graph.of(network.edges())
     places = network.places().join(nodes_of(graph.edges).toDF("node_id"), "node_id")
-    ranked, total = rank_rows(places.select("node_id", "lon", "lat", z_order().alias("spot")), ["spot", "node_id"], "rank")
+    ranked, total = rank_rows(
+        places.select("node_id", "lon", "lat", z_order().alias("spot")), ["spot", "node_id"], "rank"
+    )
     cell_count = max(1, min(total, regions * min(_CELLS_PER_REGION, _MOST_CELLS // regions)))
     capacity = max(math.ceil(total / regions), int((1 + slack) * total / regions))
 
     nodes = ranked.selectExpr("node_id", "lon", "lat", f"{slice_number('rank', total, cell_count)} AS cell")
     cells, contacts = run_together(
         spark,
-        nodes.groupBy("cell").agg(F.count("*").alias("size"), F.expr("(min(lon) + max(lon)) / 2 AS lon"), F.expr("(min(lat) + max(lat)) / 2 AS lat")).toArrow,
+        nodes.groupBy("cell")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("(min(lon) + max(lon)) / 2 AS lon"),
+            F.expr("(min(lat) + max(lat)) / 2 AS lat"),
+        )
+        .toArrow,
         _with_ends(network, graph.edges, nodes, "cell").groupBy("src_cell", "dst_cell").count().toArrow,
     )
     split = spark.createDataFrame(_split_cells(cells.sort_by("cell"), contacts, regions, capacity))
@@ -51,14 +59,18 @@ def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
     nodes = stage(_rehome_fragments(network, graph, nodes, largest=total // (4 * regions)))
 
     cut = _with_ends(network, graph.edges, nodes, "region").where("src_region != dst_region")
-    cut_edges = cut.selectExpr("explode(array(src, dst)) AS node_id").groupBy("node_id").agg(F.count("*").alias("cut_edges"))
+    cut_edges = (
+        cut.selectExpr("explode(array(src, dst)) AS node_id").groupBy("node_id").agg(F.count("*").alias("cut_edges"))
+    )
     sized = nodes.join(F.broadcast(nodes.groupBy("region").agg(F.count("*").alias("region_size"))), "region")
     return sized.join(cut_edges, "node_id", "left").fillna({"cut_edges": 0})
 
 
 def _with_ends(network: Network, edges: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     for end in ("src", "dst"):
-        edges = network.join_by_node(edges, nodes.selectExpr("node_id", *(f"{name} AS {end}_{name}" for name in columns)), end)
+        edges = network.join_by_node(
+            edges, nodes.selectExpr("node_id", *(f"{name} AS {end}_{name}" for name in columns)), end
+        )
     return edges
 
 
@@ -68,17 +80,31 @@ def _rehome_fragments(network: Network, graph: Graph, nodes: DataFrame, largest:
     Such a piece has no edge into the rest of its own region, so each move can only lower the cut.
     """
     inner = _with_ends(network, graph.edges, nodes, "region").where("src_region = dst_region")
-    pieces, _ = group_members(nodes.withColumn("node", F.col("node_id")), component_labels(Graph.of(inner.select(*graph.edges.columns))))
+    pieces, _ = group_members(
+        nodes.withColumn("node", F.col("node_id")), component_labels(Graph.of(inner.select(*graph.edges.columns)))
+    )
     pieces = stage(pieces)
     arcs = _with_ends(network, both_ways(graph.edges), pieces, "group_id", "group_size", "region", "room")
     pulls = (
         arcs.where(f"src_group_size <= {largest} AND dst_group_size > {largest}")
-        .groupBy(F.col("src_group_id").alias("group_id"), F.col("src_group_size").alias("size"), "dst_region", "dst_room")
+        .groupBy(
+            F.col("src_group_id").alias("group_id"), F.col("src_group_size").alias("size"), "dst_region", "dst_room"
+        )
         .agg(F.count("*").alias("gain"))
     )
-    moves = stage(latest_per_key(pulls, ["group_id"], ["gain", "dst_region"]).withColumn("price", F.expr("size / gain")))
-    queued = scan_in_order(moves, "dst_region", ["price", "group_id"], split=bool(hot_keys(moves, "dst_region")), running={"arrivals": "size"})
-    moved = salted_join(pieces, queued.where("arrivals <= dst_room").select("group_id", "dst_region"), "group_id", how="left")
+    moves = stage(
+        latest_per_key(pulls, ["group_id"], ["gain", "dst_region"]).withColumn("price", F.expr("size / gain"))
+    )
+    queued = scan_in_order(
+        moves,
+        "dst_region",
+        ["price", "group_id"],
+        split=bool(hot_keys(moves, "dst_region")),
+        running={"arrivals": "size"},
+    )
+    moved = salted_join(
+        pieces, queued.where("arrivals <= dst_room").select("group_id", "dst_region"), "group_id", how="left"
+    )
     return moved.selectExpr("node_id", "coalesce(dst_region, region) AS region")
 
 
@@ -95,7 +121,10 @@ def _split_cells(cells: pa.Table, contacts: pa.Table, regions: int, capacity: in
         if count > 1:
             middle = round(len(members) * (count // 2) / count)
             angles = np.linspace(0, np.pi, _DIRECTIONS, endpoint=False)
-            orders = (members[np.argsort(centres[members] @ [np.cos(angle), np.sin(angle)], kind="stable")] for angle in angles)
+            orders = (
+                members[np.argsort(centres[members] @ [np.cos(angle), np.sin(angle)], kind="stable")]
+                for angle in angles
+            )
             best = min(orders, key=lambda order: edges[np.ix_(order[:middle], order[middle:])].sum())
             bisect(best[:middle], first, count // 2)
             bisect(best[middle:], first + count // 2, count - count // 2)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geometry import with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.functions.sql import with_computed
 from waymesh.operators.skew import salted_join
 from waymesh.sources.scratch import stage
 

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geodesy import TIE_M, Place, cartesian_sql, distance_m
-from waymesh.functions.sql import with_computed
 from waymesh.operators.skew import join_many_to_many
 from waymesh.session import hot_key_rows
 
@@ -23,7 +23,9 @@ def join_on_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     return join_many_to_many(left, right, "cell", limit=max(hot_key_rows(left.sparkSession) // 20, 1))
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, places: Mapping[str, tuple[Place, Place]]) -> DataFrame:
+def pairs_within(
+    left: DataFrame, right: DataFrame, radius_m: float, places: Mapping[str, tuple[Place, Place]]
+) -> DataFrame:
     """The pairs of rows for which each (left place, right place) is at most `radius_m` apart.
 
     The keys of `places` name the new distance columns. A right row sits in one cube of an earth-centred
@@ -36,7 +38,9 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, places: Map
         homes += [f"floor({axis})" for axis in cartesian_sql(far, side_m)]
         for axis in cartesian_sql(near, side_m):
             cubes.append(f"cube_{len(cubes)}")
-            visiting = visiting.selectExpr("*", f"explode(sequence(floor({axis} - {reach}), floor({axis} + {reach}))) AS {cubes[-1]}")
+            visiting = visiting.selectExpr(
+                "*", f"explode(sequence(floor({axis} - {reach}), floor({axis} + {reach}))) AS {cubes[-1]}"
+            )
     pairs = join_on_cells(
         visiting.selectExpr(*left.columns, f"xxhash64({', '.join(cubes)}) AS cell"),
         right.selectExpr("*", f"xxhash64({', '.join(homes)}) AS cell"),
@@ -56,7 +60,9 @@ def nearest(
     group = f"PARTITION BY {', '.join(keys)}"
     step = f"dense_rank() OVER ({group} ORDER BY floor({distance} / {2 * tolerance}D)) AS distance_step"
     close = candidates.selectExpr(*keys, *tie_order, distance, step).where("distance_step <= 2")
-    tied = close.selectExpr("*", f"min({distance}) OVER ({group}) AS least").where(f"{distance} <= least + {tolerance}D")
+    tied = close.selectExpr("*", f"min({distance}) OVER ({group}) AS least").where(
+        f"{distance} <= least + {tolerance}D"
+    )
     best = tied.groupBy(*keys).agg(F.min(F.struct(*tie_order, distance, "least")).alias("best"))
     return best.select(*keys, "best.*")
 
@@ -90,4 +96,8 @@ def cells_around(places: DataFrame, lon_reach: str, lat_reach: str) -> DataFrame
     """One row per place and `cell` of the grid of `cells_along` within the given degrees of it."""
     columns = _cell_range(f"greatest(lon - {lon_reach}, -180)", f"least(lon + {lon_reach}, 180)")
     rows = _cell_range(f"lat - {lat_reach}", f"lat + {lat_reach}")
-    return places.selectExpr("*", f"{columns} AS cell_x").selectExpr("*", f"{rows} AS cell_y").selectExpr(*places.columns, _CELL)
+    return (
+        places.selectExpr("*", f"{columns} AS cell_x")
+        .selectExpr("*", f"{rows} AS cell_y")
+        .selectExpr(*places.columns, _CELL)
+    )

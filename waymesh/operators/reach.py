@@ -22,7 +22,9 @@ def _arcs_and_depots(network: Network) -> tuple[Graph, DataFrame]:
 def nearest_depots(network: Network) -> DataFrame:
     """Every network node with the depot that reaches it by the shortest route, the lowest of tied ones."""
     graph, depots = _arcs_and_depots(network)
-    labels = shortest_routes(graph, depots.selectExpr("0 AS search", "node_id AS node", "node_id AS source"), tolerance=TIE_M)
+    labels = shortest_routes(
+        graph, depots.selectExpr("0 AS search", "node_id AS node", "node_id AS source"), tolerance=TIE_M
+    )
     best = labels.groupBy("node").agg(F.min("source").alias("depot_id"), F.min("distance").alias("distance_m"))
     return nodes_of(graph.edges).join(best, "node", "left").withColumnRenamed("node", "node_id")
 
@@ -50,7 +52,12 @@ def hops_to_main_roads(network: Network) -> DataFrame:
     ways = placed.join(network.roads(), "way_id").selectExpr(
         "way_id", "locality", f"highway IN {MAIN_CLASSES} AS is_main", "2 * monotonically_increasing_id() AS way"
     )
-    joints = uses.groupBy("node_id").count().where("count > 1").selectExpr("node_id", "2 * monotonically_increasing_id() + 1 AS joint")
+    joints = (
+        uses.groupBy("node_id")
+        .count()
+        .where("count > 1")
+        .selectExpr("node_id", "2 * monotonically_increasing_id() + 1 AS joint")
+    )
     ways, joints = run_together(spark, lambda: stage(ways), lambda: stage(joints))
 
     contacts = network.join_by_way(network.join_by_node(uses.drop("locality"), joints), ways)
@@ -72,7 +79,7 @@ def estimate_betweenness(network: Network, sources: int, seed: int) -> DataFrame
     edges = stage(pieces(network))
     arcs = edges.selectExpr(
         "stack(2, from_node, to_node, forward, to_node, from_node, backward) AS (src, dst, permitted)",
-        "named_struct('weight', greatest(length_m, 0.001D), 'way_id', way_id, 'piece_no', piece_no, 'locality', locality) AS piece",
+        "struct(greatest(length_m, 0.001D) AS weight, way_id, piece_no, locality) AS piece",
     )
     shortest = arcs.where("permitted AND src != dst").groupBy("src", "dst").agg(F.min("piece").alias("piece"))
     graph, (junctions, junction_count) = run_together(
@@ -83,9 +90,13 @@ def estimate_betweenness(network: Network, sources: int, seed: int) -> DataFrame
     drawn = junctions.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)
     weighted = graph._replace(edges=graph.edges.drop("way_id", "piece_no"))
     trees = stage(shortest_routes(weighted, stage(drawn.selectExpr("node AS search", "node", "node AS source"))))
-    through = subtree_totals(trees.withColumn("routes", F.lit(1).cast("long")), routes="sum").join(trees, ["search", "node"])
-    per_arc = through.groupBy(F.col("parent").alias("src"), F.col("node").alias("dst")).agg(F.sum("routes").alias("routes"))
-    per_piece = per_arc.join(graph.edges, ["src", "dst"]).groupBy("way_id", "piece_no").agg(F.sum("routes").alias("routes"))
+    through = subtree_totals(trees.withColumn("routes", F.lit(1).cast("long")), routes="sum")
+    per_arc = through.groupBy(F.col("parent").alias("src"), F.col("node").alias("dst")).agg(
+        F.sum("routes").alias("routes")
+    )
+    per_piece = (
+        per_arc.join(graph.edges, ["src", "dst"]).groupBy("way_id", "piece_no").agg(F.sum("routes").alias("routes"))
+    )
     return edges.join(per_piece, ["way_id", "piece_no"], "left").selectExpr(
         "way_id",
         "piece_no",

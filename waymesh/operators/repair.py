@@ -9,17 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all, with_computed
 from waymesh.functions.geodesy import FROM, HERE, TO, distance_sql
 from waymesh.functions.geometry import explode_strokes, explode_vertices
 from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.functions.sql import quoted, with_computed
+from waymesh.functions.sql import quoted
 from waymesh.functions.tags import merge_tags
 from waymesh.functions.wkt import line_wkt
 from waymesh.operators.matching import STROKE_ENDS, find_crossings, strokes_near
 from waymesh.operators.ordering import rank_rows, scan_in_order
 from waymesh.operators.proximity import nearest
 from waymesh.operators.skew import hot_keys, salted_join
-from waymesh.operators.validation import union_all
 from waymesh.operators.ways import linked, way_links
 from waymesh.session import run_together
 from waymesh.sources import schemas
@@ -64,19 +64,28 @@ def _landings(judged: DataFrame, lines: DataFrame, reach_m: float, grid: Grid) -
 
     A vertex of the stroke is preferred if it is in reach; `is_new` says that none was.
     """
-    single = way_links(judged, grid).groupBy("node_id").agg(F.count("*").alias("links"), F.max("way_id").alias("way_id"))
+    single = (
+        way_links(judged, grid).groupBy("node_id").agg(F.count("*").alias("links"), F.max("way_id").alias("way_id"))
+    )
     ends = lines.where("size(vertices) > 1").selectExpr(
         "way_id",
         """stack(2, true, start_layer, vertices[0].lon, vertices[0].lat,
-            false, way_layer, element_at(vertices, -1).lon, element_at(vertices, -1).lat) AS (at_start, layer, lon, lat)""",
+            false, way_layer, element_at(vertices, -1).lon, element_at(vertices, -1).lat)
+            AS (at_start, layer, lon, lat)""",
+    )
+    dead_ends = ends.withColumn("node_id", grid.node_id(HERE, "layer")).join(
+        single.where("links = 1"), ["node_id", "way_id"], "left_semi"
     )
-    dead_ends = ends.withColumn("node_id", grid.node_id(HERE, "layer")).join(single.where("links = 1"), ["node_id", "way_id"], "left_semi")
     strokes = explode_strokes(lines, "way_id", "way_layer").groupBy("way_layer", *STROKE_ENDS)
     strokes = strokes.agg(F.min("way_id").alias("lowest_way"), F.max("way_id").alias("highest_way"))
     dead_ends, strokes = run_together(lines.sparkSession, lambda: stage(dead_ends), lambda: stage(strokes))
 
-    foreign = strokes_near(dead_ends, strokes, reach_m).where("layer = way_layer AND way_id NOT IN (lowest_way, highest_way)")
-    chosen = nearest(foreign, ["way_id", "at_start"], "distance_m", ["lowest_way", *STROKE_ENDS, "way_layer", "along", *HERE])
+    foreign = strokes_near(dead_ends, strokes, reach_m).where(
+        "layer = way_layer AND way_id NOT IN (lowest_way, highest_way)"
+    )
+    chosen = nearest(
+        foreign, ["way_id", "at_start"], "distance_m", ["lowest_way", *STROKE_ENDS, "way_layer", "along", *HERE]
+    )
     to_start, to_end = distance_sql(HERE, FROM), distance_sql(HERE, TO)
     is_new = f"least({to_start}, {to_end}) > {reach_m} AND along > 0 AND along < 1"
     target = (
@@ -96,14 +105,18 @@ def _mended_vertices(lines: DataFrame, landings: DataFrame, crossings: DataFrame
     strokes = explode_strokes(lines, "way_id", "way_layer").selectExpr("*", stroke)
     landed = landings.where("is_new").selectExpr("way_layer", stroke, *HERE)
     crossed = crossings.selectExpr("stack(2, way_a, position_a, way_b, position_b) AS (way_id, position)", *HERE)
-    inserted = union_all(salted_join(strokes, landed, ["way_layer", "stroke"]), strokes.join(crossed, ["way_id", "position"]))
+    inserted = union_all(
+        salted_join(strokes, landed, ["way_layer", "stroke"]), strokes.join(crossed, ["way_id", "position"])
+    )
     offset = "hypot(lon - from_lon, lat - from_lat) AS offset"
     added = union_all(
         inserted.selectExpr("way_id", "position", offset, *HERE, "'insertion' AS origin").distinct(),
         landings.selectExpr("way_id", f"if(at_start, 0, {2**31 - 1}) AS position", *HERE, "'extension' AS origin"),
     )
     drawn = explode_vertices(lines, "way_id", *_LAYERS)
-    drawn = drawn.selectExpr("way_id", *_LAYERS, "position", *HERE, "'drawn' AS origin", "step = 1 AND part > 1 AS starts_part")
+    drawn = drawn.selectExpr(
+        "way_id", *_LAYERS, "position", *HERE, "'drawn' AS origin", "step = 1 AND part > 1 AS starts_part"
+    )
     return union_all(drawn, added.join(lines.select("way_id", *_LAYERS), "way_id"))
 
 
@@ -114,9 +127,15 @@ def _without_doubles(vertices: DataFrame, grid: Grid) -> DataFrame:
     numbered = scan_in_order(vertices, "way_id", order, split=split, running={"number": "1"}, previous=previous)
     ends = F.array(grid.node_id(FROM, "if(number = 2, start_layer, way_layer)"), grid.node_id(HERE, "way_layer"))
     edge = "CASE WHEN starts_part IS NOT TRUE AND ends[0] != ends[1] THEN sort_array(ends) END AS edge"
-    strokes = stage(with_computed(numbered, ends=ends).selectExpr("way_id", "number", *HERE, "origin", "starts_part", edge))
+    strokes = stage(
+        with_computed(numbered, ends=ends).selectExpr("way_id", "number", *HERE, "origin", "starts_part", edge)
+    )
 
-    drawings = strokes.where("edge IS NOT NULL").groupBy("edge").agg(F.expr("min(struct(way_id, number)) AS keeper"), F.count("*").alias("drawings"))
+    drawings = (
+        strokes.where("edge IS NOT NULL")
+        .groupBy("edge")
+        .agg(F.expr("min(struct(way_id, number)) AS keeper"), F.count("*").alias("drawings"))
+    )
     marked = salted_join(strokes, drawings.where("drawings > 1"), "edge", how="left")
     is_double = "coalesce(keeper != struct(way_id, number), false) AS is_double"
     return marked.selectExpr("way_id", "number", *HERE, "origin", "starts_part", "edge IS NOT NULL AS moves", is_double)
@@ -127,15 +146,22 @@ def _redrawn(strokes: DataFrame, judged: DataFrame, grid: Grid) -> DataFrame:
     breaks = "int(is_double OR starts_part IS TRUE)"
     cut = scan_in_order(strokes, "way_id", ["number"], split=False, running={"piece": breaks})
     pieces = cut.groupBy("way_id", "piece").agg(
-        F.expr("sort_array(collect_list(struct(number, lon, lat))) AS line"), F.expr("any(moves AND NOT is_double) AS is_needed")
+        F.expr("sort_array(collect_list(struct(number, lon, lat))) AS line"),
+        F.expr("any(moves AND NOT is_double) AS is_needed"),
     )
     pieces = pieces.where("is_needed").selectExpr("*", "piece = min(piece) OVER (PARTITION BY way_id) AS is_first")
     without_start_layer = merge_tags("tags", quoted(json.dumps({grid.start_layer_key: None})))
-    tags = F.when(F.expr("line[0].number > 1 AND start_layer != way_layer"), without_start_layer).otherwise(F.col("tags"))
+    tags = F.when(
+        F.expr("line[0].number > 1 AND start_layer != way_layer"), without_start_layer
+    ).otherwise(F.col("tags"))
     rows = pieces.join(judged.select("way_id", "arc_uuid", "tags", *_LAYERS), "way_id")
-    rows = stage(rows.select("way_id", "piece", "is_first", "arc_uuid", line_wkt("line").alias("geom"), tags.alias("tags")))
+    rows = stage(
+        rows.select("way_id", "piece", "is_first", "arc_uuid", line_wkt("line").alias("geom"), tags.alias("tags"))
+    )
 
     later, _ = rank_rows(rows.where("NOT is_first"), ["way_id", "piece"], "rank")
     highest = judged.agg(F.max("way_id")).first()[0] or 0
-    renamed = union_all(rows.where("is_first"), later).withColumn("osm_id", F.expr(f"coalesce({highest}L + rank, way_id)"))
+    renamed = union_all(rows.where("is_first"), later).withColumn(
+        "osm_id", F.expr(f"coalesce({highest}L + rank, way_id)")
+    )
     return renamed.selectExpr(*schemas.WAYS, "way_id AS source_id")

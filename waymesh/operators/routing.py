@@ -66,7 +66,7 @@ def turns(network: Network) -> DataFrame:
 
 
 def simplify(network: Network, tolerance_degrees: float) -> DataFrame:
-    """The stops that Douglas-Peucker keeps: `way_id`, a new `position`, `node_id`, `lon`, `lat` and the way's `size_before`.
+    """The stops that Douglas-Peucker keeps: links with new positions, and their way's `size_before`.
 
     Ends, junctions and tagged nodes always stay, so ways connect as they did. Each piece between two of
     them is thinned alone.
@@ -74,15 +74,18 @@ def simplify(network: Network, tolerance_degrees: float) -> DataFrame:
     tagged = network.places().where("tags IS NOT NULL").where(F.size(set_tags()) > 0).select("node_id")
     stop = "named_struct('step', step, 'node_id', to_node, 'lon', to_lon, 'lat', to_lat)"
     start = "named_struct('step', NULL, 'node_id', from_node, 'lon', from_lon, 'lat', from_lat)"
+    line = f"array_prepend(sort_array(collect_list({stop})), min_by({start}, step))"
     lines = _in_pieces(network, network.stops(), tagged).groupBy("way_id", "piece_no").agg(
-        F.expr(f"filter(array_prepend(sort_array(collect_list({stop})), min_by({start}, step)), s -> s.node_id IS NOT NULL) AS line"),
+        F.expr(f"filter({line}, point -> point.node_id IS NOT NULL) AS line"),
         F.count("*").alias("stops"),
     )
 
     def thin(batch: pa.Array) -> pa.Array:
         return _douglas_peucker(batch, tolerance_degrees)
 
-    thinned = lines.select("way_id", "stops", F.arrow_udf(thin, lines.schema["line"].dataType.simpleString())("line").alias("line"))
+    thinned = lines.select(
+        "way_id", "stops", F.arrow_udf(thin, lines.schema["line"].dataType.simpleString())("line").alias("line")
+    )
     kept = thinned.selectExpr("way_id", "stops", "size(line) AS size", "posexplode(line) AS (index, stop)")
     kept = kept.selectExpr("way_id", "stop.*", "if(index = size - 1, stops, 0) AS stops").where("step IS NOT NULL")
     numbered = network.along_ways(kept, "step", running={"position": "1"}, totals={"size_before": "stops"})

@@ -12,6 +12,8 @@ from waymesh.operators.skew import salted_join
 from waymesh.session import hot_key_rows
 from waymesh.sources.scratch import stage
 
+_PAIRS_PER_STEP = 1 << 19
+
 
 def degrees(network: Network) -> DataFrame:
     """Per located node: its edges, its ways, its neighbours in each direction of travel, and its role."""
@@ -50,7 +52,9 @@ def way_shapes(network: Network) -> DataFrame:
                     WHEN node_count = course_size - stutters THEN 'open'
                     WHEN node_count = course_size - stutters - 1 AND closed THEN 'ring'
                     ELSE 'self_touching' END AS shape"""
-    return network.ways.select("way_id").join(measures, "way_id", "left").fillna(0).selectExpr("*", shape).drop("closed")
+    return (
+        network.ways.select("way_id").join(measures, "way_id", "left").fillna(0).selectExpr("*", shape).drop("closed")
+    )
 
 
 def duplicates(network: Network) -> DataFrame:
@@ -100,7 +104,9 @@ def length_quantiles(network: Network, percents: tuple[int, ...]) -> DataFrame:
     """Per road class and percent, a segment length whose rank is right to within one in 2,000."""
     shares = [percent / 100 for percent in percents]
     classes = network.road_segments().groupBy(F.expr("coalesce(highway, '') AS highway"))
-    sketched = classes.agg(F.count("*").alias("segment_count"), F.percentile_approx("length_m", shares, 2000).alias("lengths"))
+    sketched = classes.agg(
+        F.count("*").alias("segment_count"), F.percentile_approx("length_m", shares, 2000).alias("lengths")
+    )
     return sketched.select("highway", "segment_count", F.posexplode("lengths").alias("index", "length_m")).select(
         "highway", F.get(F.lit(list(percents)), "index").alias("pct"), "segment_count", "length_m"
     )
@@ -114,7 +120,9 @@ def drift(network: Network) -> DataFrame:
         F.sum("length_m").alias("length_m"),
         F.expr("collect_list(named_struct('lon', to_lon, 'lat', to_lat)) AS places"),
     )
-    delivered = with_shape(network.ways).select("way_id", "vertices", shape_length_m().alias("geom_length_m"))
+    delivered = with_shape(network.ways.repartition("way_id")).select(
+        "way_id", "vertices", shape_length_m().alias("geom_length_m")
+    )
     gaps_m = F.arrow_udf(_nearest_gaps, "ARRAY<DOUBLE>")
     compared = delivered.join(courses, "way_id", "left").select(
         "way_id",
@@ -132,7 +140,9 @@ def drift(network: Network) -> DataFrame:
         F.max("node_gap").alias("node_gap"),
     )
     vertex_gap = "array_max(reduce(by_chunk, by_chunk[0], (a, b) -> zip_with(a, b, (x, y) -> least(x, y))))"
-    return ways.selectExpr("*", f"bigint(round(100 * greatest(node_gap, {vertex_gap}))) AS drift_cm").drop("by_chunk", "node_gap")
+    return ways.selectExpr("*", f"bigint(round(100 * greatest(node_gap, {vertex_gap}))) AS drift_cm").drop(
+        "by_chunk", "node_gap"
+    )
 
 
 def _unit_vectors(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,16 +167,18 @@ def _nearest_gaps(places: pa.Array, targets: pa.Array) -> pa.Array:
     target_rows, target_spots, target_points = ordered[:, 0], ordered[:, 1], ordered[:, 2:]
     spots = points @ direction
     start = np.searchsorted(target_rows + 1j * target_spots, rows + 1j * spots)
+    first, last = np.searchsorted(target_rows, rows), np.searchsorted(target_rows, rows, "right") - 1
 
     chords = np.full(len(rows), np.inf)
     for stride in (1, -1):
-        active, at = np.arange(len(rows)), start + min(stride, 0)
+        active, at, width = np.arange(len(rows)), start + min(stride, 0), 1
         while len(active):
-            within = np.clip(at, 0, len(ordered) - 1)
-            promising = (at == within) & (target_rows[within] == rows[active])
-            promising &= np.abs(target_spots[within] - spots[active]) < chords[active]
+            within = np.clip(at, first[active], last[active])
+            promising = (at == within) & (np.abs(target_spots[within] - spots[active]) < chords[active])
             active, at = active[promising], at[promising]
-            chords[active] = np.minimum(chords[active], np.linalg.norm(points[active] - target_points[at], axis=1))
-            at = at + stride
+            tried = np.clip(at[:, None] + stride * np.arange(width), first[active, None], last[active, None])
+            nearest = np.linalg.norm(points[active, None] - target_points[tried], axis=2).min(axis=1)
+            chords[active] = np.minimum(chords[active], nearest)
+            at, width = at + stride * width, min(2 * width, 1 + _PAIRS_PER_STEP // (len(active) + 1))
     offsets = np.searchsorted(rows, np.arange(len(places) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1)))

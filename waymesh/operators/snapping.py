@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import HERE, distance_m, place
 from waymesh.functions.grid import DEFAULT_GRID, TILE_CELLS, Grid
 from waymesh.operators.network import comma_joined
 from waymesh.operators.points import keyed_points
 from waymesh.operators.skew import salted_join
 from waymesh.operators.topology import place_nodes
-from waymesh.operators.validation import union_all
 from waymesh.operators.ways import judge_ways, linked, overflows, way_links, way_refs
 from waymesh.sources.scratch import stage
 
@@ -32,8 +32,12 @@ def shared_nodes(judged: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     ways = stage(linked(judged).select("way_id", way_refs(grid).alias("refs")))
     owners = _node_owners(ways.selectExpr("way_id", "explode(refs) AS node_id")).where("owner IS NOT NULL")
     own = owners.groupBy(F.col("owner").alias("way_id")).agg(F.count("*").alias("own"))
-    counted = ways.select("way_id", comma_joined("refs").alias("refs"), F.expr("size(array_distinct(refs)) AS node_count"))
-    return counted.join(own, "way_id", "left").selectExpr(*counted.columns, "int(node_count - coalesce(own, 0)) AS shared_count")
+    counted = ways.select(
+        "way_id", comma_joined("refs").alias("refs"), F.expr("size(array_distinct(refs)) AS node_count")
+    )
+    return counted.join(own, "way_id", "left").selectExpr(
+        *counted.columns, "int(node_count - coalesce(own, 0)) AS shared_count"
+    )
 
 
 def id_collisions(links: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def id_collisions(links: DataFrame) -> DataFrame:
         F.countDistinct("x", "y", "layer").alias("place_count"),
         F.count("*").alias("link_count"),
         F.countDistinct("way_id").alias("way_count"),
-        F.expr("CASE WHEN any(layer = 0) THEN 'zero_layer' WHEN max(layer_span) > 0 THEN 'cross_layer' ELSE 'same_layer' END AS cause"),
+        F.expr("if(any(layer = 0), 'zero_layer', if(max(layer_span) > 0, 'cross_layer', 'same_layer')) AS cause"),
         F.max("x_span").alias("x_span"),
         F.max("y_span").alias("y_span"),
     )
@@ -84,7 +88,9 @@ def unlanded_ends(judged: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     number of ways and its two lowest, one of which may be its own.
     """
     links = way_links(judged.withColumn("size", F.size("vertices")), grid, keep=("size",))
-    links = stage(links.selectExpr("way_id", "position", "layer", "node_id", "x", "y", "position IN (1, size) AS is_end"))
+    links = stage(
+        links.selectExpr("way_id", "position", "layer", "node_id", "x", "y", "position IN (1, size) AS is_end")
+    )
     end = "CASE WHEN is_end THEN struct(way_id, position, layer, x, y) END"
     own_ends = (
         links.groupBy("node_id")
@@ -92,7 +98,9 @@ def unlanded_ends(judged: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
         .where("unshared")
         .selectExpr("node_id", "inline(array_distinct(array_compact(ends)))")
     )
-    visitors = links.groupBy("x", "y", F.col("way_id").alias("other_way_id")).agg(F.min_by("layer", "position").alias("other_layer"))
+    visitors = links.groupBy("x", "y", F.col("way_id").alias("other_way_id")).agg(
+        F.min_by("layer", "position").alias("other_layer")
+    )
     crowd = visitors.groupBy("x", "y").agg(F.expr("count(*) - 1 AS other_ways")).where("other_ways > 0")
     lowest_two = (
         visitors.selectExpr("*", "row_number() OVER (PARTITION BY x, y ORDER BY other_way_id) AS rank")
@@ -114,7 +122,9 @@ def _rejudged(ways: DataFrame, grids: Sequence[Grid]) -> list[DataFrame]:
 
 def _settings(ways: DataFrame, name: str, values: Sequence[int], kind: str) -> DataFrame:
     """One row per swept value, so that a value is reported even if no way is left under it."""
-    return ways.sparkSession.range(0, 1, 1, 1).select(F.explode(F.array(*(F.lit(value).cast(kind) for value in values))).alias(name))
+    return ways.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.array(*(F.lit(value).cast(kind) for value in values))).alias(name)
+    )
 
 
 def compare_resolutions(ways: DataFrame, points: DataFrame, grids: Sequence[Grid]) -> DataFrame:
@@ -127,23 +137,37 @@ def compare_resolutions(ways: DataFrame, points: DataFrame, grids: Sequence[Grid
     )
     lists = stage(lists)
     nodes = stage(_node_owners(lists.selectExpr("resolution", "way_id", "explode(refs) AS node_id"), "resolution"))
-    keys = F.array(*(F.struct(F.lit(grid.resolution).alias("resolution"), grid.node_id().alias("node_id")) for grid in grids))
+    keys = F.array(
+        *(F.struct(F.lit(grid.resolution).alias("resolution"), grid.node_id().alias("node_id")) for grid in grids)
+    )
     points_by_key = keyed_points(points.distinct()).select(F.inline(keys)).groupBy("resolution", "node_id").count()
-    own_links = nodes.where("owner IS NOT NULL").groupBy("resolution", F.col("owner").alias("way_id")).agg(F.sum("links").alias("size"))
+    own_links = (
+        nodes.where("owner IS NOT NULL")
+        .groupBy("resolution", F.col("owner").alias("way_id"))
+        .agg(F.sum("links").alias("size"))
+    )
     collapsed = "size(filter(refs, (id, index) -> id = get(refs, index - 1)))"
     parts = union_all(
         _settings(ways, "resolution", [grid.resolution for grid in grids], "int"),
         nodes.selectExpr("resolution", "links AS link_count", "1 AS node_count", "int(owner IS NULL) AS shared_nodes"),
         lists.selectExpr("resolution", f"{collapsed} AS collapsed_links"),
-        lists.selectExpr("resolution", "way_id", "size(refs) AS size").join(own_links, own_links.columns).selectExpr("resolution", "1 AS isolated_ways"),
-        points_by_key.join(nodes, ["resolution", "node_id"], "left_semi").selectExpr("resolution", "count AS matched_points"),
+        lists.selectExpr("resolution", "way_id", "size(refs) AS size")
+        .join(own_links, own_links.columns)
+        .selectExpr("resolution", "1 AS isolated_ways"),
+        points_by_key.join(nodes, ["resolution", "node_id"], "left_semi").selectExpr(
+            "resolution", "count AS matched_points"
+        ),
+    )
+    return parts.groupBy("resolution").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:])
     )
-    return parts.groupBy("resolution").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
 
 
 def compare_primes(ways: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     """Per grid's prime, the overflows and collisions it causes. Layer 0 collides under any prime and is left out."""
-    judged = [rows.withColumn("prime", F.lit(grid.prime).cast("long")) for grid, rows in zip(grids, _rejudged(ways, grids))]
+    judged = [
+        rows.withColumn("prime", F.lit(grid.prime).cast("long")) for grid, rows in zip(grids, _rejudged(ways, grids))
+    ]
     links = union_all(*(way_links(rows, grid, keep=("prime",)) for grid, rows in zip(grids, judged)))
     places = links.where("layer != 0").select("prime", "node_id", "x", "y", "layer").distinct()
     parts = union_all(
@@ -164,10 +188,16 @@ def compare_primes(ways: DataFrame, grids: Sequence[Grid]) -> DataFrame:
 def estimate_nodes_per_tile(links: DataFrame) -> DataFrame:
     """Exact links and sketched distinct nodes per map tile and for `all`, with a standard error under 1%."""
     tile = F.expr(f"concat(floor(x / {TILE_CELLS}), '/', floor(y / {TILE_CELLS})) AS tile")
-    tiles = stage(links.groupBy(tile).agg(F.count("*").alias("link_count"), F.hll_sketch_agg("node_id", 14).alias("nodes")))
+    tiles = stage(
+        links.groupBy(tile).agg(F.count("*").alias("link_count"), F.hll_sketch_agg("node_id", 14).alias("nodes"))
+    )
     return union_all(
         tiles.selectExpr("tile", "link_count", "hll_sketch_estimate(nodes) AS node_estimate"),
-        tiles.selectExpr("'all' AS tile", "coalesce(sum(link_count), 0) AS link_count", "hll_sketch_estimate(hll_union_agg(nodes)) AS node_estimate"),
+        tiles.selectExpr(
+            "'all' AS tile",
+            "coalesce(sum(link_count), 0) AS link_count",
+            "hll_sketch_estimate(hll_union_agg(nodes)) AS node_estimate",
+        ),
     )
 
 

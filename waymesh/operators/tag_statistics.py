@@ -29,7 +29,9 @@ def key_profile(rows: DataFrame, group: str) -> DataFrame:
 
 def top_values(rows: DataFrame, group: str, places: int) -> DataFrame:
     """Per `group` and tag key, the most common non-empty texts with their share of all its texts."""
-    tags = spread_if_small(rows.where("tags IS NOT NULL")).select(group, F.inline(tag_entries()).alias("tag_key", "tag_value"))
+    tags = spread_if_small(rows.where("tags IS NOT NULL")).select(
+        group, F.inline(tag_entries()).alias("tag_key", "tag_value")
+    )
     counts = stage(tags.where("tag_value != ''").groupBy(*tags.columns).agg(F.count("*").alias("element_count")))
     totals = counts.groupBy(group, "tag_key").agg(F.sum("element_count").alias("total"))
     place = f"row_number() OVER (PARTITION BY {group}, tag_key ORDER BY element_count DESC, tag_value) AS place"
@@ -42,7 +44,9 @@ def association_rules(rows: DataFrame, one_in: int, least_confidence: float) ->
     baskets, total = stage_counted(spread_if_small(rows.select("tags")).select(tag_items().alias("items")))
     least_count = max(2, math.ceil(total / one_in))
     # FPGrowth rounds share * total up, so half a row less is safe from floating-point error.
-    miner = FPGrowth(minSupport=min(1.0, (least_count - 0.5) / max(total, 1)), numPartitions=shuffle_partitions(rows.sparkSession))
+    miner = FPGrowth(
+        minSupport=min(1.0, (least_count - 0.5) / max(total, 1)), numPartitions=shuffle_partitions(rows.sparkSession)
+    )
     frequent = miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS items", "freq")
     frequent = stage(frequent.where(f"freq >= {least_count}"))
 
@@ -50,7 +54,10 @@ def association_rules(rows: DataFrame, one_in: int, least_confidence: float) ->
     return (
         rules.withColumn("items", F.array_remove("items", F.col("consequent")))
         .join(frequent, "items")
-        .join(frequent.where("size(items) = 1").selectExpr("items[0] AS consequent", "freq AS consequent_count"), "consequent")
+        .join(
+            frequent.where("size(items) = 1").selectExpr("items[0] AS consequent", "freq AS consequent_count"),
+            "consequent",
+        )
         .selectExpr(
             "array_join(items, '|') AS antecedent",
             "consequent",

@@ -1,10 +1,9 @@
 """Refused input rows, broken keys, and tables that contradict each other."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import unlocated
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.points import judge_points
@@ -14,11 +13,7 @@ from waymesh.operators.ways import judge_rows, way_links, with_lower_uuid
 from waymesh.sources.topology_tables import Topology
 
 REJECT_COLUMNS = ["source", "osm_id", "arc_uuid", "geom", "tags", "reason", "copies"]
-
-
-def union_all(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables by column name; a column that a table lacks is null there."""
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
+_VERDICTS = {"accepted": "NULL", "refused": "NOT NULL"}
 
 
 def rejected_ways(ways: DataFrame, judged: DataFrame, source: str = "way") -> DataFrame:
@@ -49,9 +44,6 @@ def intake_counts(judged: dict[str, DataFrame]) -> DataFrame:
     return union_all(*(rows.agg(F.lit(source).alias("source"), *counts) for source, rows in judged.items()))
 
 
-_VERDICTS = {"accepted": "NULL", "refused": "NOT NULL"}
-
-
 def _counted(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("n"))
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geodesy import located, place
 from waymesh.functions.geometry import explode_vertices, with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.functions.sql import ascii_lower, with_computed
+from waymesh.functions.sql import ascii_lower
 from waymesh.functions.tags import tag_digits
 from waymesh.operators.skew import join_many_to_many
 from waymesh.sources.scratch import stage

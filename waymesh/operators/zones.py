@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.functions.geodesy import FROM, HERE, TO, Place, distance_m
 from waymesh.functions.geometry import explode_strokes, explode_vertices, with_shape
-from waymesh.functions.sql import with_computed
 from waymesh.functions.tags import tag_text
 from waymesh.operators.skew import spread_if_small
 from waymesh.sources.scratch import stage
@@ -36,10 +36,8 @@ def _sides_by_band(zones: DataFrame) -> DataFrame:
     )
     bands = f"explode(sequence({_band('y1')}, {_band('next.lat')})) AS band"
     sides = corners.selectExpr("*", "next.lon AS x2", "next.lat AS y2", bands)
-    at_borders = ", ".join(
-        f"x1 + (x2 - x1) * least(greatest(coalesce(try_divide((band + {end}) * {_BAND_DEGREES}D - y1, y2 - y1), {end}), 0), 1)"
-        for end in (0, 1)
-    )
+    shares = (f"coalesce(try_divide((band + {end}) * {_BAND_DEGREES}D - y1, y2 - y1), {end})" for end in (0, 1))
+    at_borders = ", ".join(f"x1 + (x2 - x1) * least(greatest({share}, 0), 1)" for share in shares)
     return sides.selectExpr(
         "zone_id",
         "polygon",
@@ -57,12 +55,16 @@ def _zone_strips(zones: DataFrame) -> DataFrame:
     A ray along a parallel meets only those sides, however many vertices the zone has. A stretch of the
     band that no side enters is tested once, and if it is `solid` its places need no test of their own.
     """
-    reached = "max(east) OVER (PARTITION BY zone_id, band ORDER BY west ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    parts = _sides_by_band(zones).selectExpr("*", f"{reached} AS reached")
-    parts = parts.selectExpr("*", "if(reached < west, array(named_struct('west', reached, 'east', west)), NULL) AS gaps")
+    farther_west = "PARTITION BY zone_id, band ORDER BY west ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    parts = _sides_by_band(zones).selectExpr("*", f"max(east) OVER ({farther_west}) AS reached")
+    parts = parts.selectExpr(
+        "*", "if(reached < west, array(named_struct('west', reached, 'east', west)), NULL) AS gaps"
+    )
     extent = F.min("west").alias("west"), F.max("east").alias("east"), F.expr("flatten(collect_list(gaps)) AS gaps")
     rings = parts.groupBy("zone_id", "band", "polygon", "ring").agg(F.collect_list("side").alias("sides"), *extent)
-    polygons = rings.groupBy("zone_id", "band", "polygon").agg(F.expr("collect_list(struct(ring, sides)) AS rings"), *extent)
+    polygons = rings.groupBy("zone_id", "band", "polygon").agg(
+        F.expr("collect_list(struct(ring, sides)) AS rings"), *extent
+    )
     strips = polygons.groupBy("zone_id", "band").agg(F.collect_list("rings").alias("polygons"), *extent)
     middle = Place("((gap.west + gap.east) / 2)", f"((band + 0.5D) * {_BAND_DEGREES}D)")
     strips = strips.withColumn("solid", F.expr(f"filter(gaps, gap -> {_covers_sql(middle)})")).drop("gaps")
@@ -103,5 +105,7 @@ def length_by_zone_and_class(ways: DataFrame, zones: DataFrame) -> DataFrame:
     classed = with_computed(with_shape(spread_if_small(ways)), highway=F.coalesce(tag_text("highway"), F.lit("")))
     strokes = covering_zones(explode_strokes(classed, "way_id", "highway"), zones, FROM)
     per_way = strokes.groupBy("zone_id", "highway", "way_id").agg(F.sum(distance_m(FROM, TO)).alias("length_m"))
-    per_class = per_way.groupBy("zone_id", "highway").agg(F.count("*").alias("way_count"), F.sum("length_m").alias("length_m"))
+    per_class = per_way.groupBy("zone_id", "highway").agg(
+        F.count("*").alias("way_count"), F.sum("length_m").alias("length_m")
+    )
     return per_class.selectExpr("*", "try_divide(length_m, sum(length_m) OVER (PARTITION BY zone_id)) AS share")

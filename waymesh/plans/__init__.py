@@ -1,5 +1,5 @@
 """Ready-made jobs.
 
 Each takes a session and a folder of Parquet tables and returns its result as a DataFrame. Jobs that
-write tables or files put them under `output_dir`, or under a new scratch folder if none is given.
+write tables or files put them under `output_dir`, by default a new folder in `spark.checkpoint.dir`.
 """

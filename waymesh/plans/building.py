@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waymesh.config import Config
 from waymesh.conversion import build, convert
+from waymesh.functions.frames import union_all
 from waymesh.functions.geometry import explode_vertices, vertex_path, with_shape
 from waymesh.functions.grid import Grid
 from waymesh.functions.tags import joined_tags, set_tags
@@ -15,8 +16,8 @@ from waymesh.operators.network import Network, comma_joined
 from waymesh.operators.points import keyed_points
 from waymesh.operators.repair import repair
 from waymesh.operators.skew import spread_if_small
-from waymesh.operators.topology import node_usage, place_nodes, renumber_sources, topology_of
-from waymesh.operators.validation import rejected_records, rejected_ways, union_all
+from waymesh.operators.topology import node_usage, place_nodes, renumber_sources, sound_ways, topology_of
+from waymesh.operators.validation import rejected_records, rejected_ways
 from waymesh.operators.ways import judge_ways, link_by_uuid, linked, links_of
 from waymesh.plans.exporting import file_listing
 from waymesh.session import run_together
@@ -152,7 +153,9 @@ def merge_two_sources(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.nodes.drop("tags").join(counts, "node_id")
 
 
-def repair_connectivity(spark: SparkSession, data_dir: str, output_dir: str | None = None, reach_m: float = 1.0) -> DataFrame:
+def repair_connectivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach_m: float = 1.0
+) -> DataFrame:
     """Write the table `repaired_ways` and store its topology.
 
     Returns one row per linked raw way: its repairs, its links before, and the ways and links it became.
@@ -168,6 +171,12 @@ def repair_connectivity(spark: SparkSession, data_dir: str, output_dir: str | No
     return repaired.repairs.join(before, "way_id", "right").join(became, "way_id", "left").fillna(0)
 
 
+def accepted_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a conversion stores as ways, with the layers read from their tags and their number of links."""
+    link_count = "if(arc_uuid IS NULL, 0, size(vertices)) AS link_count"
+    return sound_ways(judge_ways(read_table(spark, data_dir, "input_ways")), "way_layer", "start_layer", link_count)
+
+
 def explode_way_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every text geometry, with its running position and its path."""
     shapes = with_shape(spread_if_small(read_table(spark, data_dir, "input_ways")))
@@ -179,7 +188,9 @@ def explode_way_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_binary_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every binary geometry, and one row with the status of each geometry that has none."""
     shapes = with_shape(read_table(spark, data_dir, "binary_ways"))
-    return shapes.selectExpr("osm_id", "status", "kind", "srid", "posexplode_outer(vertices) AS (index, vertex)").selectExpr(
+    return shapes.selectExpr(
+        "osm_id", "status", "kind", "srid", "posexplode_outer(vertices) AS (index, vertex)"
+    ).selectExpr(
         "osm_id",
         "status",
         "if(status = 'ok', kind, NULL) AS kind",

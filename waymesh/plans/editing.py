@@ -22,11 +22,15 @@ log = logging.getLogger(__name__)
 
 def apply_way_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the raw ways, merge each way's last edit into it, and return the merged table."""
-    table = ChangeTable(spark, f"{output_folder(spark, output_dir)}/ways", schemas.WAYS | {"last_edit_id": "BIGINT"}, ["osm_id"])
+    table = ChangeTable(
+        spark, f"{output_folder(spark, output_dir)}/ways", schemas.WAYS | {"last_edit_id": "BIGINT"}, ["osm_id"]
+    )
     last, _ = run_together(
         spark,
         lambda: stage(edits.last_edits(read_table(spark, data_dir, "way_edits"))),
-        lambda: table.create(read_table(spark, data_dir, "input_ways").distinct().withColumn("last_edit_id", F.lit(None))),
+        lambda: table.create(
+            read_table(spark, data_dir, "input_ways").distinct().withColumn("last_edit_id", F.lit(None))
+        ),
     )
     upserts = last.where(f"NOT {edits.IS_DELETE}").withColumnRenamed("edit_id", "last_edit_id")
     table.commit(1, upserts, removed=last.where(edits.IS_DELETE))
@@ -41,7 +45,9 @@ def retag_stored_nodes(spark: SparkSession, data_dir: str, output_dir: str | Non
     target, nodes = output_store(spark, output_dir), read_table(spark, data_dir, STORED.nodes)
     table = ChangeTable(spark, f"{target.folder}/nodes", schemas.TOPOLOGY_NODES, ["node_id"])
     aimed, _ = run_together(
-        spark, lambda: edits.aim_point_edits(read_table(spark, data_dir, "point_edits"), nodes), lambda: table.create(nodes)
+        spark,
+        lambda: edits.aim_point_edits(read_table(spark, data_dir, "point_edits"), nodes),
+        lambda: table.create(nodes),
     )
     applied = edits.last_edits(aimed.where("reason IS NULL").select("node_id", "tags", *edits.EDIT_ORDER), "node_id")
     _, missed = run_together(
@@ -51,11 +57,17 @@ def retag_stored_nodes(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     log.info("%d edits hit no node", missed)
     edited = table.read().join(applied.select("node_id", tag_entries()["key"].alias("edited_keys")), "node_id", "left")
-    tags = edited.where("tags IS NOT NULL").select("node_id", "edited_keys", F.inline(set_tags()).alias("tag_key", "tag_value"))
-    return tags.selectExpr("node_id", "tag_key", "tag_value", "if(array_contains(edited_keys, tag_key), 'point', 'stored') AS origin")
+    tags = edited.where("tags IS NOT NULL").select(
+        "node_id", "edited_keys", F.inline(set_tags()).alias("tag_key", "tag_value")
+    )
+    return tags.selectExpr(
+        "node_id", "tag_key", "tag_value", "if(array_contains(edited_keys, tag_key), 'point', 'stored') AS origin"
+    )
 
 
-def update_topology_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def update_topology_incrementally(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Store the topology and keep it current through batches of edits. Returns what became of every node."""
     live = LiveTopology(spark, output_folder(spark, output_dir))
     live.load(read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "input_points"))
@@ -68,17 +80,23 @@ def update_topology_incrementally(spark: SparkSession, data_dir: str, output_dir
     change = """CASE WHEN first_lon IS NULL THEN 'added' WHEN lon IS NULL THEN 'removed'
                      WHEN lon != first_lon OR lat != first_lat THEN 'moved' ELSE 'kept' END AS change"""
     tagged = "CASE WHEN lon IS NOT NULL THEN tags IS NOT NULL END AS tagged"
-    return first.join(live.nodes.read(), "node_id", "full").selectExpr("node_id", change, "lon", "lat", "link_count", tagged)
+    return first.join(live.nodes.read(), "node_id", "full").selectExpr(
+        "node_id", change, "lon", "lat", "link_count", tagged
+    )
 
 
 def osm_change_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `changes.osc`, which turns the conversion of the raw ways into that of the edited ways, and list it."""
-    changes = stage(edits.topology_changes(read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "way_edits")))
+    changes = stage(
+        edits.topology_changes(read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "way_edits"))
+    )
     write_single_file(change_document(changes, XmlStyle()), f"{output_folder(spark, output_dir)}/changes.osc")
     return changes.select("kind", "id", "action")
 
 
 def way_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table `way_history`, which gives each way's row at any time. Returns it without those rows."""
-    history = output_store(spark, output_dir).replace("way_history", edits.versions(read_table(spark, data_dir, "way_edits")))
+    history = output_store(spark, output_dir).replace(
+        "way_history", edits.versions(read_table(spark, data_dir, "way_edits"))
+    )
     return history.drop("arc_uuid", "geom", "tags")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.conversion import export
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import located
 from waymesh.functions.tags import joined_tags
 from waymesh.functions.xml import XmlStyle, node_xml, way_xml
@@ -14,7 +15,6 @@ from waymesh.operators import document, extracts
 from waymesh.operators.network import Network, comma_joined, ordered_refs
 from waymesh.operators.ordering import rank_rows
 from waymesh.operators.skew import spread_if_small
-from waymesh.operators.validation import union_all
 from waymesh.operators.zones import covering_zones
 from waymesh.session import run_together
 from waymesh.sources.dataset import STORED, output_store, read_table, stored_topology
@@ -82,7 +82,9 @@ def render_node_xml(spark: SparkSession, data_dir: str, style: XmlStyle = REPEAT
 def render_way_xml(spark: SparkSession, data_dir: str, style: XmlStyle = REPEATABLE_STYLE) -> DataFrame:
     """The element text of every way that has a link to a stored node."""
     network = Network(stored_topology(spark, data_dir))
-    return network.assemble(network.resolved_links(), whole=True).select("way_id", way_xml(style, "way_id").alias("xml"))
+    return network.assemble(network.resolved_links(), whole=True).select(
+        "way_id", way_xml(style, "way_id").alias("xml")
+    )
 
 
 def export_tag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,11 @@ def element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return document.count_elements(Network(stored_topology(spark, data_dir)))
 
 
+def export_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node and way that an export leaves out, and why."""
+    return document.skipped_elements(Network(stored_topology(spark, data_dir)))
+
+
 def node_export_slices(spark: SparkSession, data_dir: str, slices: int = 7) -> DataFrame:
     """All nodes ranked in export order and cut into equal slices."""
     nodes = read_table(spark, data_dir, STORED.nodes).drop("tags")
@@ -141,7 +148,9 @@ def renumber_nodes(spark: SparkSession, data_dir: str, output_dir: str | None =
 def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `zone-<id>.osm` for each district that covers a node, with ways kept whole. Returns what each holds."""
     network = Network(stored_topology(spark, data_dir))
-    covered = covering_zones(spread_if_small(network.places().drop("tags")), read_table(spark, data_dir, "extract_zones"))
+    covered = covering_zones(
+        spread_if_small(network.places().drop("tags")), read_table(spark, data_dir, "extract_zones")
+    )
     cut = extracts.cut_extracts(network, covered, ["zone_id"])
     nodes, ways = run_together(spark, lambda: stage(cut.nodes), lambda: stage(cut.ways))
     lines = document.osm_document(nodes, ways, XmlStyle(), key="zone_id").select("zone_id", "xml")
@@ -167,6 +176,8 @@ def sample_test_extract(
     """Store a repeatable sample of whole ways from every road class as a valid topology. Returns the drawn ways."""
     topology = stored_topology(spark, data_dir)
     drawn = stage(extracts.draw_ways(Network(topology), one_in, seed))
-    stored = write_topology(output_store(spark, output_dir), extracts.restrict_to_ways(topology, drawn.select("way_id")))
+    stored = write_topology(
+        output_store(spark, output_dir), extracts.restrict_to_ways(topology, drawn.select("way_id"))
+    )
     courses = stored.links.groupBy("way_id").agg(ordered_refs())
     return drawn.join(courses, "way_id").withColumn("refs", comma_joined("refs"))

@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 def predict_highway_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A road class for every way. Saves `highway_model`, and its accuracy on held-out ways as `highway_report`."""
     target = output_store(spark, output_dir)
-    predictions = road_class.predict_classes(Network(stored_topology(spark, data_dir)), f"{target.folder}/highway_model")
+    predictions = road_class.predict_classes(
+        Network(stored_topology(spark, data_dir)), f"{target.folder}/highway_model"
+    )
     log.info("road classes: %s", target.replace("highway_report", road_class.held_out_accuracy(predictions)).first())
     return predictions
 

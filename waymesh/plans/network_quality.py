@@ -54,4 +54,6 @@ def approx_segment_length_quantiles(
 
 def zone_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's length per district and road class."""
-    return length_by_zone_and_class(read_table(spark, data_dir, STORED.ways), read_table(spark, data_dir, "extract_zones"))
+    return length_by_zone_and_class(
+        read_table(spark, data_dir, STORED.ways), read_table(spark, data_dir, "extract_zones")
+    )

@@ -31,7 +31,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def block_edges(spark: SparkSession) -> int:
     """The number of edges that one task of a graph algorithm holds in memory."""
-    return int(spark.conf.get(BLOCK_EDGES, "250000"))
+    return int(spark.conf.get(BLOCK_EDGES, "500000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

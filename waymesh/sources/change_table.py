@@ -23,7 +23,9 @@ class ChangeTable:
     that still use them, and may be expired from outside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: Schema, key: Sequence[str] = (), compact_after: int = 64):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: Schema, key: Sequence[str] = (), compact_after: int = 64
+    ):
         self.spark, self.folder, self.schema, self.key = spark, folder, schema, list(key)
         self.compact_after = compact_after
         self._files = Files(spark)

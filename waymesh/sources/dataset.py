@@ -31,5 +31,5 @@ def stored_topology(spark: SparkSession, data_dir: str) -> Topology:
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> FolderStore:
-    """Where a job writes: the caller's folder, or a new scratch folder."""
+    """Where a job writes: the caller's folder, or a new one in the shared checkpoint folder."""
     return FolderStore(spark, output_folder(spark, output_dir))

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions import protobuf as pb
+from waymesh.functions.frames import union_all
 from waymesh.functions.tags import exported_tags
 from waymesh.operators.document import HEADER, NODES, extent, osm_elements
 from waymesh.operators.ordering import number_runs
-from waymesh.operators.validation import union_all
 from waymesh.sources.scratch import stage
 from waymesh.sources.single_file import write_single_file
 
@@ -36,7 +36,9 @@ _DATA_BLOCK_START = "\n\x07OSMData"
 
 def write_osm_pbf(nodes: DataFrame, ways: DataFrame, path: str) -> None:
     """Replace `path` by a file of located nodes and of ways with all their `refs`, in order of kind and id."""
-    sides = ", ".join(f"bigint(rint({side} * {_UNITS_PER_DEGREE}))" for side in ("min_lon", "max_lon", "max_lat", "min_lat"))
+    sides = ", ".join(
+        f"bigint(rint({side} * {_UNITS_PER_DEGREE}))" for side in ("min_lon", "max_lon", "max_lat", "min_lat")
+    )
     header = extent(nodes).selectExpr(f"{HEADER} AS section", f"array_compact(array({sides})) AS refs")
     elements = osm_elements(nodes, ways.selectExpr("way_id", "refs", "tags", "0 AS chunk", "true AS closes"))
     in_order = union_all(header, elements).sortWithinPartitions("section", "id").withColumn("tags", exported_tags())
@@ -56,7 +58,9 @@ def write_osm_pbf(nodes: DataFrame, ways: DataFrame, path: str) -> None:
 
 def read_osm_pbf(spark: SparkSession, path: str) -> DataFrame:
     """The elements of an exported file: `seq` from 1 in file order, `kind`, `id`, `lat`, `lon`, `refs` and `tags`."""
-    blocks = spark.read.text(path, lineSep=_DATA_BLOCK_START).selectExpr("_metadata.file_block_start AS run", "binary(value)")
+    blocks = spark.read.text(path, lineSep=_DATA_BLOCK_START).selectExpr(
+        "_metadata.file_block_start AS run", "binary(value)"
+    )
     schema = """run BIGINT, kind STRING, id BIGINT, lat DOUBLE, lon DOUBLE, refs ARRAY<BIGINT>,
         tags ARRAY<STRUCT<key: STRING, value: STRING>>"""
     elements = blocks.mapInArrow(_decode_blocks, schema).withColumn("in_run", F.monotonically_increasing_id())
@@ -85,7 +89,11 @@ def _framed(block_type: bytes, content: bytes) -> bytes:
 
 def _header(rows: pa.RecordBatch) -> bytes:
     sides = pb.zigzag(rows["refs"].flatten().to_numpy() * _NANODEGREES_PER_UNIT)
-    box = [pb.nested(1, pb.single(*(pb.number(field, [side]) for field, side in enumerate(sides, 1))))] if len(sides) else []
+    box = (
+        [pb.nested(1, pb.single(*(pb.number(field, [side]) for field, side in enumerate(sides, 1))))]
+        if len(sides)
+        else []
+    )
     return pb.single(*box, pb.nested(4, b"OsmSchema-V0.6"), pb.nested(4, b"DenseNodes"), pb.nested(16, b"waymesh"))
 
 
@@ -102,7 +110,10 @@ def _data(rows: pa.RecordBatch) -> bytes:
         whole = np.array([0, len(rows)])
         keys_and_values = np.insert(np.column_stack([keys, values]).ravel(), 2 * tag_offsets[1:], 0)
         dense = pb.single(
-            *(pb.packed_deltas(field, rows[name].to_numpy(), whole) for field, name in ((1, "id"), (8, "lat"), (9, "lon"))),
+            *(
+                pb.packed_deltas(field, rows[name].to_numpy(), whole)
+                for field, name in ((1, "id"), (8, "lat"), (9, "lon"))
+            ),
             pb.packed(10, keys_and_values, np.array([0, len(keys_and_values)])),
         )
         group = pb.nested(2, dense)

@@ -1,60 +1,70 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A staged table cuts lineage, outlives any executor, and tells the planner its true size.
+A staged table cuts lineage, outlives any executor, and tells the planner its true size. Results are
+lazy and may read staged tables, so those stay until `clear_scratch` or the end of the process.
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.sources.files import WorkFolder
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[DataFrame], DataFrame]
 
 _lock = threading.Lock()
-_made: dict[str, list[WorkFolder]] = {}
+_made: list[WorkFolder] = []
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    root = tempfile.mkdtemp(prefix="waymesh-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    context.setCheckpointDir(f"file://{root}")
-    return context.getCheckpointDir()
+    with _lock:
+        if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+            return root
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        own_root = tempfile.mkdtemp(prefix="waymesh-")
+        atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+        context.setCheckpointDir(f"file://{own_root}")
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
-    with _lock:
-        folder = WorkFolder(spark, _shared_root(spark), label)
-        _made.setdefault(spark.sparkContext.applicationId, []).append(folder)
+    folder = WorkFolder(spark, _shared_root(spark), label)
+    _made.append(folder)
     return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The caller's output folder, or a new scratch folder."""
-    return output_dir.rstrip("/") if output_dir else scratch_folder(spark, "output").path
+    """The caller's output folder, or else a new one under `spark.checkpoint.dir` that is left in place."""
+    folder = output_dir.rstrip("/") if output_dir else WorkFolder(spark, _shared_root(spark), "output").path
+    log.info("outputs go to %s", folder)
+    return folder
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this application made. Results that read them are gone with them."""
-    with _lock:
-        folders = _made.pop(spark.sparkContext.applicationId, [])
-    for folder in folders:
-        folder.remove()
+def clear_scratch() -> None:
+    """Remove the scratch folders that this process made. Results that still read them are gone with them."""
+    while _made:
+        _made.pop().remove()
+
+
+@atexit.register
+def _clear_at_exit() -> None:
+    with suppress(Py4JError, ConnectionError):
+        clear_scratch()
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -15,11 +15,13 @@ from waymesh.sources.scratch import Stage, scratch_folder, temporary_stages
 class Follower(ABC):
     """Keeps tables under `folder` current with a stream of edits.
 
-    No edit is ever too late, so there is no watermark. Tables commit by batch number, so a batch that
-    Spark repeats after a failure is neither lost nor doubled.
+    No edit is ever too late, so there is no watermark on `edited_at`. Tables commit by batch number, so a
+    batch that Spark repeats after a failure is neither lost nor doubled. A follower that `minds_repeats`
+    keeps the edit ids in Spark's state store and sees each edit once.
     """
 
     output_mode = "append"
+    minds_repeats = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -28,8 +30,8 @@ class Follower(ABC):
         return ChangeTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        """The streaming part of the job. By default it lets each edit through once."""
-        return edits.dropDuplicates(["edit_id"])
+        """The part of the job that runs in the stream itself."""
+        return edits
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
@@ -40,8 +42,16 @@ class Follower(ABC):
         with temporary_stages(self.spark) as stage:
             self.update(stage(rows), batch, stage)
 
-    def start(self, edits: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow a streaming DataFrame of edits, from wherever an earlier query on this folder stopped."""
+    def start(self, edits: DataFrame, forget_after: str | None = None, **trigger: Any) -> StreamingQuery:
+        """Follow a streaming DataFrame of edits, from wherever an earlier query on this folder stopped.
+
+        If the source promises that no row comes more than some time out of `received_at` order, such as
+        "7 days", pass that as `forget_after` and the state stays bounded. Otherwise ids are kept for good.
+        """
+        if self.minds_repeats and forget_after:
+            edits = edits.withWatermark("received_at", forget_after).dropDuplicates(["edit_id", "received_at"])
+        elif self.minds_repeats:
+            edits = edits.dropDuplicates(["edit_id"])
         writer = self.prepare(edits).writeStream.foreachBatch(lambda rows, epoch: self.apply(rows, epoch + 1))
         writer = writer.outputMode(self.output_mode).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()

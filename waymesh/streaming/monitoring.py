@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import place
 from waymesh.functions.geometry import with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.edits import IS_DELETE
 from waymesh.operators.skew import hot_keys, salted_join
-from waymesh.operators.validation import union_all
 from waymesh.operators.ways import judge_rows
 from waymesh.session import run_together
 from waymesh.sources.scratch import Stage
@@ -23,7 +23,7 @@ def _slot(timestamp: str, seconds: int) -> str:
 
 
 class Activity(Follower):
-    """The table `activity`: per UTC hour and map tile, the edits, their ways, and those that delete, are late or are faulty."""
+    """The table `activity`: per UTC hour and map tile, the edits, ways, deletions, latecomers and faults."""
 
     output_mode = "update"
     _COUNTS = ("edit_count", "way_count", "delete_count", "late_count", "faulty_count")
@@ -39,11 +39,12 @@ class Activity(Follower):
         """Streams have no exact distinct count, so the state is kept per way and each way counts as one."""
         tile = F.coalesce(self.grid.tile_name(place("get(vertices, 0).")), F.lit("none")).alias("tile")
         hour = F.expr(f"timestamp_seconds({_slot('edited_at', 3600)} * 3600) AS hour_start")
-        return judge_rows(super().prepare(edits), self.grid).groupBy(hour, tile, "osm_id").agg(
+        delay = "unix_micros(received_at) - unix_micros(edited_at)"
+        return judge_rows(edits, self.grid).groupBy(hour, tile, "osm_id").agg(
             F.count("*").alias("edit_count"),
             F.lit(1).alias("way_count"),
             F.expr(f"count_if({IS_DELETE}) AS delete_count"),
-            F.expr(f"count_if(unix_micros(received_at) - unix_micros(edited_at) > {self.late_seconds * _MICROS}) AS late_count"),
+            F.expr(f"count_if({delay} > {self.late_seconds * _MICROS}) AS late_count"),
             F.expr(f"count_if(NOT {IS_DELETE} AND fault IS NOT NULL) AS faulty_count"),
         )
 
@@ -74,7 +75,7 @@ class Changesets(Follower):
         self.changesets = self.table("changesets", span | {"way_count": "BIGINT"} | box, "editor", "opened_at")
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        return with_shape(super().prepare(edits.where("editor IS NOT NULL"))).selectExpr(
+        return with_shape(edits.where("editor IS NOT NULL")).selectExpr(
             "editor",
             f"{_slot('edited_at', self.gap_seconds)} AS slot",
             "osm_id",
@@ -113,9 +114,11 @@ class Changesets(Follower):
             lambda: stage(self._touched_spans(rows, batch)),
             lambda: self.fragments.commit(batch, self._merged(rows, "editor", "slot", "osm_id")),
         )
-        covered = f"explode(sequence({_slot('opened_at', self.gap_seconds)}, {_slot('closed_at', self.gap_seconds)})) AS slot"
-        slots = spans.selectExpr("editor", "changeset", covered).distinct()
-        redone = self._merged(salted_join(self.fragments.read(before=batch + 1), slots, ["editor", "slot"]), "editor", "changeset")
+        first, last = _slot("opened_at", self.gap_seconds), _slot("closed_at", self.gap_seconds)
+        slots = spans.selectExpr("editor", "changeset", f"explode(sequence({first}, {last})) AS slot").distinct()
+        redone = self._merged(
+            salted_join(self.fragments.read(before=batch + 1), slots, ["editor", "slot"]), "editor", "changeset"
+        )
         self.changesets.commit(batch, redone, removed=spans.where("NOT is_new"))
 
 
@@ -136,13 +139,15 @@ class Conflicts(Follower):
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         edit = f"named_struct('micros', unix_micros(edited_at), 'edit_id', edit_id, 'is_delete', {IS_DELETE}) AS edit"
-        named = super().prepare(edits.where("editor IS NOT NULL"))
+        named = edits.where("editor IS NOT NULL")
         return named.selectExpr("osm_id", f"{_slot('edited_at', self.window_seconds)} AS slot", "editor", edit)
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         seen = self.seen.read(before=batch)
         hot = hot_keys(seen.unionByName(rows), "osm_id")
-        new = rows.selectExpr("osm_id", "explode(sequence(slot - 1, slot + 1)) AS slot", "editor AS own_editor", "edit AS own")
+        new = rows.selectExpr(
+            "osm_id", "explode(sequence(slot - 1, slot + 1)) AS slot", "editor AS own_editor", "edit AS own"
+        )
         nearby = salted_join(seen, new.select("osm_id", "slot").distinct(), ["osm_id", "slot"], hot, "left_semi")
         others = union_all(nearby.withColumn("is_old", F.lit(True)), rows)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import tag_entries
 from waymesh.operators.edits import EDIT_ORDER, IS_DELETE, aim_point_edits, judge_edits, last_edits
@@ -10,7 +11,7 @@ from waymesh.operators.ordering import latest_per_key
 from waymesh.operators.points import tags_by_key
 from waymesh.operators.skew import salted_join
 from waymesh.operators.topology import node_usage, sound_ways
-from waymesh.operators.validation import rejected_ways, union_all
+from waymesh.operators.validation import rejected_ways
 from waymesh.operators.ways import judge_ways, way_links
 from waymesh.session import run_together
 from waymesh.sources import schemas
@@ -32,12 +33,14 @@ class EditLinks(Follower):
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        link = {"position": "INT", "osm_id": "BIGINT", "layer": "INT", "node_id": "BIGINT", "lon": "DOUBLE", "lat": "DOUBLE"}
+        link = {
+            "position": "INT", "osm_id": "BIGINT", "layer": "INT", "node_id": "BIGINT", "lon": "DOUBLE", "lat": "DOUBLE"
+        }
         self.links = self.table("links", {"edit_id": "BIGINT"} | link)
         self.quarantine = self.table("quarantine", schemas.WAY_EDITS | _REASON)
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        return judge_edits(super().prepare(edits), self.grid)
+        return judge_edits(edits, self.grid)
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         run_together(
@@ -54,12 +57,16 @@ class LiveTopology(Follower):
     later changes nothing, and neither does a repeated one. Only nodes that gain or lose a link are rewritten.
     """
 
+    minds_repeats = False
+
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
         self.ways = self.table("ways", schemas.TOPOLOGY_WAYS | _STAMP | {"is_live": "BOOLEAN"}, "way_id")
         self.links = self.table("links", schemas.TOPOLOGY_LINKS, "way_id")
-        self.nodes = self.table("nodes", schemas.TOPOLOGY_NODES | {"link_count": "BIGINT", "way_count": "BIGINT"}, "node_id")
+        self.nodes = self.table(
+            "nodes", schemas.TOPOLOGY_NODES | {"link_count": "BIGINT", "way_count": "BIGINT"}, "node_id"
+        )
         self.point_tags = self.table("point_tags", {"node_id": "BIGINT", "tags": "STRING"})
         self.rejects = self.table("rejects", schemas.WAYS | _REASON | {"copies": "BIGINT"})
         self.quarantine = self.table("quarantine", schemas.WAY_EDITS | _REASON, "edit_id")
@@ -91,24 +98,33 @@ class LiveTopology(Follower):
                 lambda: self.rejects.create(rejected_ways(ways, judged)),
             )
 
-    def prepare(self, edits: DataFrame) -> DataFrame:
-        return edits
-
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         last = last_edits(rows.selectExpr("osm_id AS way_id", *EDIT_ORDER, f"{IS_DELETE} AS is_delete"), "way_id")
-        stored = self.ways.read(before=batch).join(last, "way_id", "left_semi").selectExpr("way_id", "struct(edited_at, edit_id) AS stamp")
-        newer = last.join(stored, "way_id", "left").where("stamp IS NULL OR stamp < struct(edited_at, edit_id)").drop("stamp")
+        stored = (
+            self.ways.read(before=batch)
+            .join(last, "way_id", "left_semi")
+            .selectExpr("way_id", "struct(edited_at, edit_id) AS stamp")
+        )
+        newer = (
+            last.join(stored, "way_id", "left")
+            .where("stamp IS NULL OR stamp < struct(edited_at, edit_id)")
+            .drop("stamp")
+        )
         winners, judged = run_together(
             self.spark, lambda: stage(newer), lambda: stage(judge_edits(rows.dropDuplicates(["edit_id"]), self.grid))
         )
         won = judged.join(winners, "edit_id", "left_semi")
-        ended = union_all(winners.where("is_delete"), won.where("fault IS NOT NULL")).selectExpr("way_id", *EDIT_ORDER, "false AS is_live")
+        ended = union_all(winners.where("is_delete"), won.where("fault IS NOT NULL")).selectExpr(
+            "way_id", *EDIT_ORDER, "false AS is_live"
+        )
         ways = union_all(sound_ways(won, *EDIT_ORDER, "true AS is_live"), ended)
 
         old_links, new_links = self.links.read(before=batch), way_links(won, self.grid).select(*schemas.TOPOLOGY_LINKS)
 
         def update_nodes() -> None:
-            touched = stage(old_links.join(winners, "way_id", "left_semi").unionByName(new_links).select("node_id").distinct())
+            touched = stage(
+                old_links.join(winners, "way_id", "left_semi").unionByName(new_links).select("node_id").distinct()
+            )
             staying = salted_join(old_links, touched, "node_id", how="left_semi").join(winners, "way_id", "left_anti")
             self.nodes.commit(batch, self._tagged_nodes(staying.unionByName(new_links)), removed=touched)
 
@@ -128,15 +144,16 @@ class NodeTags(Follower):
     repeats do not matter.
     """
 
+    minds_repeats = False
+
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame, grid: Grid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.nodes, self.grid = nodes, grid
-        self.tags = self.table("tags", {"node_id": "BIGINT", "tag_key": "STRING", "tag_value": "STRING"} | _STAMP, "node_id", "tag_key")
+        self.tags = self.table(
+            "tags", {"node_id": "BIGINT", "tag_key": "STRING", "tag_value": "STRING"} | _STAMP, "node_id", "tag_key"
+        )
         self.misses = self.table("misses", schemas.POINT_EDITS | _REASON, "edit_id")
 
-    def prepare(self, edits: DataFrame) -> DataFrame:
-        return edits
-
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         aimed = aim_point_edits(rows, self.nodes, self.grid, stage)
         hits = aimed.where("reason IS NULL")
