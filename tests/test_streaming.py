@@ -76,6 +76,13 @@ def test_node_tags_survive_a_crash_and_set_misses_aside(spark, odd, tmp_path):
     assert_same_rows(follower.misses.read().select("edit_id"), missed)
 
 
+def test_bounded_memory_of_ids_still_drops_repeats(spark, odd, tmp_path):
+    follower = EditLinks(spark, str(tmp_path))
+    edits = spark.readStream.schema(read_table(spark, odd, "way_edits").schema).parquet(f"{odd}/way_edits*")
+    follower.start(edits, forget_after="7 days", availableNow=True).awaitTermination()
+    assert_same_rows(follower.links.read(), feeds.stream_edit_links(Tables(odd)))
+
+
 def test_live_tables_equal_a_fresh_build_and_ignore_a_repeated_batch(spark, odd, tmp_path):
     tables, live = Tables(odd), LiveTopology(spark, str(tmp_path))
     live.load(read_table(spark, odd, "input_ways"), read_table(spark, odd, "input_points"))

@@ -1,4 +1,4 @@
-"""Two small additions to the DataFrame API."""
+"""Small additions to the DataFrame API."""
 
 from functools import reduce
 
@@ -19,3 +19,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     record = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(record)))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for stored tables comes from their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

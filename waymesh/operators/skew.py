@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import estimated_bytes
 from waymesh.session import hot_key_rows, shuffle_partitions
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -17,17 +18,13 @@ _MOST_SALTED_KEYS = 1000
 _SMALL_BYTES_PER_CORE = range(32 << 10, 4 << 20)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Spread a table over all cores ahead of costly work per row, if it is too small to be read by them all.
 
     A large table has splits enough and is left unshuffled; a tiny one is not worth the shuffle.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if _estimated_bytes(table) // cores in _SMALL_BYTES_PER_CORE else table
+    return table.repartition(cores) if estimated_bytes(table) // cores in _SMALL_BYTES_PER_CORE else table
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
@@ -38,7 +35,7 @@ def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
     """
     limit = limit or hot_key_rows(rows.sparkSession)
     keys = rows.select(key)
-    if _estimated_bytes(keys) < limit * _BYTES_PER_ROW:
+    if estimated_bytes(keys) < limit * _BYTES_PER_ROW:
         return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counted = keys.sample(fraction, seed=1).dropna().groupBy(key).agg(F.count("*").alias("sampled"))

@@ -1,7 +1,9 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,9 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.waymesh.hotKeyRows"
 BLOCK_EDGES = "spark.waymesh.blockEdges"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_settings_lock = threading.Lock()
 
 
 def session_builder() -> SparkSession.Builder:
@@ -35,7 +40,19 @@ def block_edges(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for a moment, as for a stream, which keeps those it starts with."""
+    with _settings_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -6,11 +6,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waymesh.functions.frames import estimated_bytes
 from waymesh.operators.edits import arrival_batch
+from waymesh.session import fewer_partitions
 from waymesh.sources.change_table import ChangeTable
 from waymesh.sources.schemas import Schema
 from waymesh.sources.scratch import Stage, scratch_folder, temporary_stages
 
+# Every state store commits a file per batch, so a small feed is given few.
+_FEED_BYTES_PER_STORE = 16 << 20
+
 
 class Follower(ABC):
     """Keeps tables under `folder` current with a stream of edits.
@@ -68,9 +73,11 @@ def replay(feed: DataFrame, follower: Follower, deliveries: int = 3) -> None:
         due = [number for number in range(deliveries) if work.exists(f"{waiting}/delivery={number}")]
         work.make_folder(inbox)
         edits = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True).parquet(inbox)
+        state_stores = max(spark.sparkContext.defaultParallelism, estimated_bytes(feed) // _FEED_BYTES_PER_STORE)
         midway = (len(due) + 1) // 2
         for shift in filter(None, (due[:midway], due[midway:])):
-            query = follower.start(edits)
+            with fewer_partitions(spark, state_stores):
+                query = follower.start(edits)
             try:
                 for number in shift:
                     work.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
