@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_job_is_right, assert_same_rows, settings
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import odd_tables, pairs_text, write_tables
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys, join_many_to_many, salted_join
 from waymesh.operators.topology import connect
@@ -87,6 +87,26 @@ def test_dense_spots_are_clustered_exactly(crowded, tmp_path):
     assert_job_is_right(connectivity.cluster_close_nodes, crowded, folder)
 
 
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_very_long_strokes_and_stars_meet_everything_they_should(request, session, tmp_path):
+    chance = random.Random(6)
+
+    def spot(degrees):
+        return round(3 + chance.uniform(-degrees, degrees), 7), round(-2 + chance.uniform(-degrees, degrees), 7)
+
+    lines = [[(0, 0), spot(0.003)] for _ in range(30)] + [[spot(0.003), spot(0.003)] for _ in range(30)]
+    lines += [[spot(2), spot(2)] for _ in range(20)] + [[(3, -40), (3, 40)], [(-170, -2), (170, -2)]]
+    folder = write_tables(
+        tmp_path,
+        input_ways=[(way, "u", f"LINESTRING({pairs_text(line)})", None) for way, line in enumerate(lines)],
+        input_points=[
+            (f"POINT({pairs_text([place])})", None) for place in [(0, 0), (100, -2.0001), *map(spot, [0.004] * 60)]
+        ],
+    )
+    for job in (input_quality.unnoded_crossings, input_quality.locate_points_on_ways):
+        assert_job_is_right(job, request.getfixturevalue(session), folder)
+
+
 def test_ways_with_several_hubs_count_each_neighbour_once(crowded, tmp_path):
     chance = random.Random(4)
     links = [

@@ -19,7 +19,8 @@ _CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_CONTENT}"'
 _MARKED_STRING = f'(")~({_CONTENT}")'
 _NULL_FIELDS = rf"(?<=\{{)(?:{_STRING}:null,?)++|,{_STRING}:null"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 
 
 def _read_object(tags: str, schema: str) -> str:

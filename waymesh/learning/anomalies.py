@@ -10,33 +10,36 @@ from waymesh.operators.network import Network
 from waymesh.operators.skew import salted_join
 from waymesh.sources.scratch import stage
 
-_COMPARED_TAGS = ("lanes", "maxspeed", "surface", "lit", "oneway")
+_COMPARED_TAGS = ("lanes", "maxspeed", "surface", "lit", "oneway", "width")
+_CONNECTION_TRAITS = ("junctions", "loose_ends")
 
 
 def anomaly_scores(network: Network) -> DataFrame:
     """Every stored way with a histogram-based outlier `score` and the trait that is the main `reason` for it.
 
     A trait's surprise is the logarithm of how much rarer its value is within the class than the class's
-    most common value (Goldstein and Dengel, 2012). Traits such as length and node count go together, so
-    surprises are summed as squares: one unheard-of value outweighs several mildly rare ones. A wholly
-    typical way scores 0, and an unset tag adds nothing.
+    most common value (Goldstein and Dengel, 2012). The score adds up the surprises of the set tags, of the
+    shape and of the connections. One flaw upsets many traits of shape or connection at once, so of each of
+    these two only the greatest counts. A wholly typical way scores 0.
     """
-    texts = tag_texts(**{key: key for key in ("highway", "width", *_COMPARED_TAGS)})
-    tagged = ", ".join(f"'{key}', tag.{key}" for key in _COMPARED_TAGS)
-    whole_width = "coalesce(string(round(try_cast(tag.width AS DOUBLE))), tag.width)"
-    all_traits = f"map_concat(traits, map({tagged}, 'width', {whole_width}))"
+    values = {key: f"tag.{key}" for key in _COMPARED_TAGS}
+    values["width"] = "coalesce(string(round(try_cast(tag.width AS DOUBLE))), tag.width)"
+    tag_traits = ", ".join(f"'{key}', {value}" for key, value in values.items())
+    texts = tag_texts(**{key: key for key in ("highway", *_COMPARED_TAGS)})
     observed = with_computed(course_traits(network), tag=texts).selectExpr(
-        "way_id", "coalesce(tag.highway, '') AS highway", f"explode({all_traits}) AS (trait, value)"
+        "way_id",
+        "coalesce(tag.highway, '') AS highway",
+        f"explode(map_concat(traits, map({tag_traits}))) AS (trait, value)",
     )
     observed = stage(observed.where("value IS NOT NULL"))
 
     counts = stage(observed.groupBy("highway", "trait", "value").agg(F.count("*").alias("ways")))
     usual = counts.groupBy("highway", "trait").agg(F.max("ways").alias("usual_ways"))
-    surprises = salted_join(counts, usual, ["highway", "trait"]).withColumn(
-        "surprise", F.expr("CAST(ln(usual_ways / ways) AS DECIMAL(8, 4))")
-    )
-    scored = salted_join(observed, surprises, ["highway", "trait", "value"]).groupBy("way_id", "highway")
-    return scored.agg(
-        F.expr("sqrt(sum(surprise * surprise)) AS score"),
-        F.expr("max_by(if(surprise > 0, concat(trait, '=', value), NULL), struct(surprise, trait)) AS reason"),
-    )
+    surprise = F.expr("CAST(ln(usual_ways / ways) AS DECIMAL(8, 4))")
+    surprises = stage(salted_join(counts, usual, ["highway", "trait"]).withColumn("surprise", surprise))
+    score = f"""double(sum(if(trait IN {_COMPARED_TAGS}, surprise, 0))
+        + max(if(trait IN {_CONNECTION_TRAITS}, surprise, 0))
+        + max(if(trait IN {_COMPARED_TAGS + _CONNECTION_TRAITS}, 0, surprise))) AS score"""
+    reason = "max_by(if(surprise > 0, concat(trait, '=', value), NULL), struct(surprise, trait)) AS reason"
+    judged = salted_join(observed, surprises, ["highway", "trait", "value"])
+    return judged.groupBy("way_id", "highway").agg(F.expr(score), F.expr(reason))

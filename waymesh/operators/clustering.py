@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from waymesh.functions.geodesy import FROM, HERE, TO, distance_m, enclosing_cube, z_order
 from waymesh.graph.blocks import Graph
 from waymesh.graph.components import component_labels, group_members
-from waymesh.operators.proximity import pairs_within
+from waymesh.operators.proximity import crowd_size, pairs_within
 from waymesh.operators.skew import join_many_to_many, salted_join
-from waymesh.session import run_together
-from waymesh.sources.scratch import stage, stage_counted
+from waymesh.sources.scratch import stage, stage_counted, stage_together
 
 
 def close_clusters(places: DataFrame, tolerance_m: float) -> DataFrame:
@@ -25,36 +24,40 @@ def close_clusters(places: DataFrame, tolerance_m: float) -> DataFrame:
         F.expr("int(min(lon) != max(lon) OR min(lat) != max(lat)) AS varied"),
     )
     cubes = stage(cubes.selectExpr("cube", "leader.node_id AS node", "leader.lon", "leader.lat", "varied"))
-    leaders = cubes.drop("cube")
-    near = pairs_within(
-        leaders.toDF("src", *FROM, "src_varied"),
-        leaders.toDF("dst", *TO, "dst_varied"),
-        3 * tolerance_m,
-        {"gap_m": (FROM, TO)},
-    )
-    near = near.where(f"src < dst AND gap_m <= {tolerance_m} * (1 + src_varied + dst_varied)")
-    near, members = run_together(
-        places.sparkSession,
-        lambda: stage(
-            near.select("src", "dst", z_order(FROM).alias("locality"), F.expr(f"gap_m <= {tolerance_m} AS is_close"))
-        ),
-        lambda: stage(salted_join(cubed, cubes.select("cube", "node"), "cube").drop("cube")),
-    )
+    members = salted_join(cubed, cubes.select("cube", "node"), "cube").drop("cube")
+    members, near = stage_together(members, _near_leaders(cubes.drop("cube"), tolerance_m))
 
     joined = Graph.of(near.where("is_close").drop("is_close"))
-    labels, doubtful = component_labels(joined), near.where("NOT is_close")
-    for end in ("src", "dst"):
-        doubtful = doubtful.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end, "left")
-    doubtful, unresolved = stage_counted(doubtful.where("coalesce(src_label, src) != coalesce(dst_label, dst)"))
+    labels = component_labels(joined)
+    doubtful, unresolved = stage_counted(_still_apart(near.where("NOT is_close"), labels))
     if unresolved:
-        sites = stage(members.select("node", "lon", "lat").distinct())
-        compared = join_many_to_many(
-            join_many_to_many(sites.toDF("src", *FROM), doubtful, "src"), sites.toDF("dst", *TO), "dst"
-        )
-        touching = compared.where(distance_m(FROM, TO) <= tolerance_m).select(*joined.edges.columns).distinct()
+        touching = _with_close_members(doubtful, members, tolerance_m).select(*joined.edges.columns).distinct()
         labels = component_labels(Graph.of(joined.edges.union(touching)))
 
     clusters, _ = group_members(members, labels, centre_lon=F.avg("lon"), centre_lat=F.avg("lat"))
     return clusters.selectExpr(
         "node_id", "group_id AS cluster_id", "group_size AS cluster_size", "centre_lon", "centre_lat"
     )
+
+
+def _near_leaders(leaders: DataFrame, tolerance_m: float) -> DataFrame:
+    """Pairs of leaders whose cubes could hold a close pair, and whether the leaders are one themselves."""
+    sides = leaders.toDF("src", *FROM, "src_varied"), leaders.toDF("dst", *TO, "dst_varied")
+    return (
+        pairs_within(*sides, 3 * tolerance_m, {"gap_m": (FROM, TO)})
+        .where(f"src < dst AND gap_m <= {tolerance_m} * (1 + src_varied + dst_varied)")
+        .select("src", "dst", z_order(FROM).alias("locality"), F.expr(f"gap_m <= {tolerance_m} AS is_close"))
+    )
+
+
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        pairs = pairs.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end, "left")
+    return pairs.where("coalesce(src_label, src) != coalesce(dst_label, dst)")
+
+
+def _with_close_members(pairs: DataFrame, members: DataFrame, tolerance_m: float) -> DataFrame:
+    sites = stage(members.select("node", "lon", "lat").distinct())
+    for end, at in (("src", FROM), ("dst", TO)):
+        pairs = join_many_to_many(pairs, sites.toDF(end, *at), end, crowd_size(sites.sparkSession))
+    return pairs.where(distance_m(FROM, TO) <= tolerance_m)

@@ -10,7 +10,7 @@ from waymesh.graph.cuts import bridges, dead_end_edges
 from waymesh.graph.paths import shortest_routes
 from waymesh.graph.strong import reached_both_ways, strong_labels
 from waymesh.operators.network import Network, segment_locality
-from waymesh.operators.skew import join_many_to_many, salted_join
+from waymesh.operators.skew import salted_join
 from waymesh.session import run_together
 from waymesh.sources.scratch import stage, stage_counted
 
@@ -41,9 +41,8 @@ def one_way_traps(network: Network) -> DataFrame:
         "src_component AS src", "dst_component AS dst", "locality"
     )
     seed = members.where(F.col("node_id") == main).selectExpr("node_id AS node", "0 AS source")
-    reached = reached_both_ways(Graph.contracted(*stage_counted(between)), seed).withColumnRenamed(
-        "node", "component_id"
-    )
+    condensed = Graph.contracted(*stage_counted(between))
+    reached = reached_both_ways(condensed, seed).withColumnRenamed("node", "component_id")
     status = (
         F.when(F.col("component_id") == main, "main")
         .when(F.expr("upstream IS NOT NULL"), "no_exit")
@@ -133,56 +132,3 @@ def chains(network: Network) -> DataFrame:
     )
     counted = merged.join(ways.groupBy("chain").agg(F.countDistinct("way_id").alias("way_count")), "chain")
     return counted.select("smallest.*", "edge_count", "length_m", "way_count", "end_low", "end_high")
-
-
-def neighbour_counts(links: DataFrame, hub_ways: int = 32) -> DataFrame:
-    """Per way id of `links`, the exact number of other ways that share a node with it, and the lowest of them.
-
-    Ways are paired only at nodes with at most `hub_ways` ways. The ways of larger nodes, the hubs, are
-    counted from sizes, and a pair that also shares a hub is left to that count.
-    """
-    uses = stage(links.select("way_id", "node_id").distinct())
-    nodes = uses.groupBy("node_id").agg(F.count("*").alias("size"), F.min("way_id").alias("lowest")).where("size > 1")
-    shared = stage(salted_join(uses, nodes, "node_id"))
-    largest_first = F.expr("sort_array(collect_list(struct(size, node_id)), false) AS hubs")
-    profiles = stage(shared.where(f"size > {hub_ways}").groupBy("way_id").agg(largest_first))
-
-    visitors = salted_join(shared.where(f"size <= {hub_ways}"), profiles, "way_id", how="left")
-    meetings = visitors.groupBy("node_id").agg(
-        F.expr("collect_list(named_struct('way_id', way_id, 'hubs', hubs.node_id)) AS ways")
-    )
-    strangers = "filter(ways, other -> other.way_id != way_id AND arrays_overlap(other.hubs, hubs) IS NOT TRUE).way_id"
-    met = meetings.selectExpr("ways", "inline(ways)").selectExpr("way_id", f"explode({strangers}) AS other").distinct()
-
-    facts = union_all(
-        uses.select("way_id"),
-        met.selectExpr("way_id", "1L AS neighbours"),
-        _hub_neighbours(profiles),
-        shared.where("way_id != lowest").selectExpr("stack(2, way_id, lowest, lowest, way_id) AS (way_id, other)"),
-    )
-    return facts.groupBy("way_id").agg(
-        F.expr("coalesce(sum(neighbours), 0) AS neighbour_count"), F.min("other").alias("first_neighbour")
-    )
-
-
-def _hub_neighbours(profiles: DataFrame) -> DataFrame:
-    """Per way, the `neighbours` at its hubs: all of the largest one's, and those at the others that lack it.
-
-    Ways with the same hubs form a class, and only classes are compared.
-    """
-    classes = stage(profiles.groupBy("hubs").agg(F.min("way_id").alias("class_id"), F.count("*").alias("members")))
-    lesser = classes.selectExpr(
-        "class_id", "hubs[0].node_id AS largest", "explode(slice(hubs.node_id, 2, size(hubs))) AS node_id"
-    )
-    holders = classes.selectExpr(
-        "class_id AS other_id", "members", "hubs.node_id AS other_hubs", "explode(hubs.node_id) AS node_id"
-    )
-    further = join_many_to_many(lesser, holders, "node_id").where("NOT array_contains(other_hubs, largest)")
-    extra = (
-        further.select("class_id", "other_id", "members")
-        .distinct()
-        .groupBy("class_id")
-        .agg(F.sum("members").alias("extra"))
-    )
-    counted = salted_join(profiles, extra.join(classes, "class_id"), "hubs", how="left")
-    return counted.selectExpr("way_id", "hubs[0].size - 1 + coalesce(extra, 0) AS neighbours")

@@ -11,8 +11,7 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys
-from waymesh.session import run_together
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import stage, stage_together
 from waymesh.sources.topology_tables import Topology
 
 TILE = ["tile_x", "tile_y"]
@@ -31,7 +30,7 @@ def cut_extracts(network: Network, covered: DataFrame, area: Sequence[str]) -> E
     `covered` has one row per `area` key and `node_id`. A way's refs are its course, so they all resolve.
     """
     covered = covered.select(*area, "node_id")
-    covered, entries = run_together(covered.sparkSession, lambda: stage(covered), lambda: stage(network.entries()))
+    covered, entries = stage_together(covered, network.entries())
     touched = network.join_by_node(entries.select("way_id", "position", "node_id"), covered)
     touched = stage(touched.groupBy(*area, "way_id").agg(F.count("*").alias("covered_entries")))
 

@@ -1,119 +1,42 @@
-"""Finding what equal ids miss: nearby nodes and strokes, redrawn ways, and crossings without a vertex."""
+"""Finding what equal ids miss: nodes and strokes near points, and ways that redraw others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import with_computed
-from waymesh.functions.geodesy import HERE, METRES_PER_DEGREE, place
+from waymesh.functions.geodesy import HERE, place
 from waymesh.functions.geometry import explode_strokes, shape_length_m
-from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.operators.network import Network
-from waymesh.operators.ordering import scan_in_order
-from waymesh.operators.proximity import cells_along, cells_around, join_on_cells, nearest, pairs_within
-from waymesh.operators.skew import hot_keys, salted_join
+from waymesh.operators.proximity import nearest, pairs_within
+from waymesh.operators.skew import salted_join
+from waymesh.operators.strokes import STROKE_ENDS, strokes_near
 from waymesh.operators.topology import place_nodes
 from waymesh.operators.ways import linked
-from waymesh.session import run_together
-from waymesh.sources.scratch import stage
-
-STROKE_ENDS = ["from_lon", "from_lat", "to_lon", "to_lat"]
+from waymesh.sources.scratch import stage, stage_together
 
 
 def nearest_nodes(points: DataFrame, links: DataFrame, radius_m: float) -> DataFrame:
     """For each place of keyed points that match no node: its `point_count`, and the nearest node in reach."""
-    nodes, spots = run_together(
-        points.sparkSession,
-        lambda: stage(place_nodes(links)),
-        lambda: stage(points.groupBy("lon", "lat", "point_key").agg(F.count("*").alias("point_count"))),
-    )
-    lost = spots.join(nodes.selectExpr("node_id AS point_key"), "point_key", "left_anti").drop("point_key")
-    sites = nodes.groupBy(F.col("lon").alias("node_lon"), F.col("lat").alias("node_lat")).agg(
-        F.min("node_id").alias("node_id")
+    spots = points.groupBy(*HERE, "point_key").agg(F.count("*").alias("point_count"))
+    nodes, spots = stage_together(place_nodes(links), spots)
+    lost, sites = stage_together(
+        spots.join(nodes.selectExpr("node_id AS point_key"), "point_key", "left_anti").drop("point_key"),
+        nodes.groupBy(*HERE).agg(F.min("node_id")).toDF("node_lon", "node_lat", "node_id"),
     )
-    lost, sites = run_together(points.sparkSession, lambda: stage(lost), lambda: stage(sites))
     candidates = pairs_within(lost, sites, radius_m, {"distance_m": (HERE, place("node_"))})
     return lost.join(nearest(candidates, HERE, "distance_m", ["node_id"]).drop("least"), list(HERE), "left")
 
 
-def strokes_near(places: DataFrame, strokes: DataFrame, radius_m: float) -> DataFrame:
-    """Pairs of a place and a stroke within `radius_m`, measured in a plane centred on the place.
-
-    `along` is where on the stroke, from 0 to 1, it comes closest. A pair may come more than once.
-    """
-    per_lon, per_lat = f"({METRES_PER_DEGREE}D * cos(radians(lat)))", f"{METRES_PER_DEGREE}D"
-    pairs = join_on_cells(
-        cells_around(places, f"{radius_m} / {per_lon}", f"{radius_m} / {per_lat}"), cells_along(strokes)
-    )
-    flat = pairs.drop("cell").selectExpr(
-        "*",
-        f"(from_lon - lon) * {per_lon} AS east",
-        f"(from_lat - lat) * {per_lat} AS north",
-        f"(to_lon - from_lon) * {per_lon} AS run",
-        f"(to_lat - from_lat) * {per_lat} AS rise",
-    )
-    along = "least(greatest(coalesce(try_divide(-(east * run + north * rise), run * run + rise * rise), 0), 0), 1)"
-    feet = with_computed(flat, along=F.expr(along))
-    measured = feet.withColumn("distance_m", F.expr("sqrt(pow(east + along * run, 2) + pow(north + along * rise, 2))"))
-    return measured.where(f"distance_m <= {radius_m}").drop("east", "north", "run", "rise")
-
-
 def locate_on_ways(points: DataFrame, judged_ways: DataFrame, radius_m: float) -> DataFrame:
     """For each place of keyed points, the closest stroke in reach. Within a millimetre, the lowest stroke wins."""
     strokes = explode_strokes(linked(judged_ways), "way_id").groupBy(*STROKE_ENDS)
     strokes = strokes.agg(F.expr("min(struct(way_id, position)) AS owner")).select(*STROKE_ENDS, "owner.*")
-    places, strokes = run_together(
-        points.sparkSession, lambda: stage(points.select(*HERE).distinct()), lambda: stage(strokes)
-    )
-    closest = nearest(
-        strokes_near(places, strokes, radius_m), HERE, "distance_m", ["way_id", "position"], tolerance=0.001
-    )
+    places, strokes = stage_together(points.select(*HERE).distinct(), strokes)
+    candidates = strokes_near(places, strokes, radius_m)
+    closest = nearest(candidates, HERE, "distance_m", ["way_id", "position"], tolerance=0.001)
     found = closest.selectExpr(*HERE, "way_id", "position", "int(round(least * 100)) AS distance_cm")
     return places.join(found, list(HERE), "left")
 
 
-def find_crossings(judged_ways: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Strokes of different linked ways on one layer that cross inside both and have no end in a common cell.
-
-    Strokes with equal coordinates are compared once and are named only if they do cross something.
-    """
-    shape = ["layer", *STROKE_ENDS]
-    strokes = explode_strokes(linked(judged_ways).withColumnRenamed("way_layer", "layer"), "way_id", "layer")
-    strokes = stage(strokes.where("from_lon != to_lon OR from_lat != to_lat"))
-    end_cells = {f"{end}_cell": F.array(grid.cell(f"{end}_lon"), grid.cell(f"{end}_lat")) for end in ("from", "to")}
-    cells = stage(cells_along(strokes.select(*shape).distinct().withColumns(end_cells)))
-
-    def side(name: str) -> DataFrame:
-        return cells.select("cell", F.struct(*shape).alias(name), F.array(*end_cells).alias(f"{name}_ends"))
-
-    def turn(line: str, end: str) -> str:
-        return (
-            f"(({line}.to_lon - {line}.from_lon) * ({end}_lat - {line}.from_lat)"
-            f" - ({line}.to_lat - {line}.from_lat) * ({end}_lon - {line}.from_lon))"
-        )
-
-    def straddles(line: str, other: str) -> str:
-        return f"signum({turn(line, f'{other}.from')}) * signum({turn(line, f'{other}.to')}) < 0"
-
-    crossing = f"""a.layer = b.layer AND {straddles('a', 'b')} AND {straddles('b', 'a')}
-        AND NOT arrays_overlap(a_ends, b_ends)"""
-    named = join_on_cells(side("a"), side("b")).where(crossing).select("a", "b").distinct()
-    for name in ("a", "b"):
-        owners = strokes.select(
-            F.struct(*shape).alias(name), F.expr(f"way_id AS way_{name}"), F.expr(f"position AS position_{name}")
-        )
-        named = salted_join(owners, named, name)
-    share = f"{turn('b', 'a.from')} / ({turn('b', 'a.from')} - {turn('b', 'a.to')})"
-    return named.where("way_a < way_b").selectExpr(
-        "way_a",
-        "position_a",
-        "way_b",
-        "position_b",
-        "a.layer",
-        f"a.from_lon + {share} * (a.to_lon - a.from_lon) AS lon",
-        f"a.from_lat + {share} * (a.to_lat - a.from_lat) AS lat",
-    )
-
-
 def _outlines(judged: DataFrame) -> DataFrame:
     """`way_id`, both ends and `length_m` of the sound ways that have a length."""
     measured = with_computed(judged.where("fault IS NULL"), length_m=shape_length_m()).where("length_m > 0")
@@ -129,7 +52,7 @@ def match_redrawn(judged_new: DataFrame, judged_known: DataFrame, radius_m: floa
     """For each new way, the known ways with both ends in reach and a similar length, and the best of them."""
     outline = [*STROKE_ENDS, "length_m"]
     known = _outlines(judged_known).groupBy(*outline).agg(F.min("way_id").alias("known_id"), F.count("*").alias("ways"))
-    new, known = run_together(known.sparkSession, lambda: stage(_outlines(judged_new)), lambda: stage(known))
+    new, known = stage_together(_outlines(judged_new), known)
     both_directions = known.selectExpr(
         "known_id",
         "ways",
@@ -142,69 +65,11 @@ def match_redrawn(judged_new: DataFrame, judged_known: DataFrame, radius_m: floa
         pairs_within(new.select(*outline).distinct(), both_directions, radius_m, ends)
         .where(f"least(length_m, known_m) >= {least_ratio}D * greatest(length_m, known_m)")
         .selectExpr(*outline, "known_id", "ways", "reversed", "start_gap + end_gap AS gap_m")
+        .transform(stage)
     )
-    candidates = stage(candidates)
-    counts = (
-        candidates.select(*outline, "known_id", "ways").distinct().groupBy(*outline).agg(F.sum("ways").alias("ways"))
-    )
+    undirected = candidates.select(*outline, "known_id", "ways").distinct()
+    counts = undirected.groupBy(*outline).agg(F.sum("ways").alias("ways"))
     best = nearest(candidates, outline, "gap_m", ["known_id", "reversed"]).join(counts, outline)
     return salted_join(new, best, outline, how="left").selectExpr(
         "way_id", "int(coalesce(ways, 0)) AS candidate_count", "known_id", "reversed", "gap_m"
     )
-
-
-def near_misses(network: Network, radius_m: float) -> DataFrame:
-    """Dead ends with network nodes in reach that share no course with them: how many, and the nearest.
-
-    A dead end is paired with sites, the distinct places, not with the nodes on them. From a site's size
-    and the ranks of the few course mates there follow both the count and the lowest remaining node.
-    """
-    ends = network.segments().selectExpr(
-        "way_id",
-        """stack(2, from_node, to_node, from_lon, from_lat, to_node, from_node, to_lon, to_lat)
-            AS (node_id, other, lon, lat)""",
-    )
-    ends = stage(ends)
-    nodes = stage(
-        ends.groupBy("node_id", *HERE)
-        .agg(F.expr("min(other) = max(other) AS dead_end"))
-        .selectExpr("*", "concat(lon, ' ', lat) AS site")
-    )
-    ranked = scan_in_order(
-        nodes, "site", ["node_id"], split=bool(hot_keys(nodes, "site")), running={"rank": "1"}, totals={"size": "1"}
-    )
-    ranked = stage(ranked)
-
-    sites = ranked.where("rank = 1").selectExpr("site", "size", "lon AS site_lon", "lat AS site_lat")
-    dead_ends = ranked.where("dead_end").selectExpr("node_id", *HERE, "site AS own_site")
-    in_reach = pairs_within(dead_ends, sites, radius_m, {"gap_m": (HERE, place("site_"))}).where(
-        "site != own_site OR size > 1"
-    )
-    in_reach = stage(in_reach.select("node_id", "site", "size", "gap_m"))
-
-    members = ends.select("way_id", "node_id").distinct()
-    reached = salted_join(
-        ranked.select("site", "node_id", "rank"), in_reach.select("site").distinct(), "site", how="left_semi"
-    )
-    mates = network.join_by_way(
-        network.join_by_node(members, reached).select("way_id", "site", "rank"),
-        network.join_by_node(members, in_reach.select("node_id", "site")),
-        also_on=["site"],
-    )
-    taken = mates.groupBy("node_id", "site").agg(F.collect_set("rank").alias("taken"))
-    free = (
-        in_reach.join(taken, ["node_id", "site"], "left")
-        .withColumn("taken", F.expr("coalesce(taken, array())"))
-        .selectExpr(
-            "node_id",
-            "site",
-            "gap_m",
-            "size - size(taken) AS free",
-            "array_min(array_except(sequence(1L, size(taken) + 1), taken)) AS rank",
-        )
-        .where("free > 0")
-    )
-    free = stage(free)
-    candidates = salted_join(free, ranked.selectExpr("site", "rank", "node_id AS near_node_id"), ["site", "rank"])
-    counts = free.groupBy("node_id").agg(F.sum("free").alias("candidate_count"))
-    return counts.join(nearest(candidates, ["node_id"], "gap_m", ["near_node_id"]).drop("least"), "node_id")

@@ -6,7 +6,7 @@ part once. Cells that are still crowded are spread over all partitions. No candi
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import with_computed
@@ -14,13 +14,17 @@ from waymesh.functions.geodesy import TIE_M, Place, cartesian_sql, distance_m
 from waymesh.operators.skew import join_many_to_many
 from waymesh.session import hot_key_rows
 
-STROKE_CELL_DEGREES = 2**-10
-_SLACK_DEGREES = 1e-9
+_HOT_KEY_TO_CROWDED_CELL = 20
+
+
+def crowd_size(spark: SparkSession) -> int:
+    """Where rows of one key are paired, the work grows with their square, so the key counts as hot early."""
+    return max(hot_key_rows(spark) // _HOT_KEY_TO_CROWDED_CELL, 1)
 
 
 def join_on_cells(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair the rows that share a `cell`. A cell's work grows with the square of its rows, so it counts as hot early."""
-    return join_many_to_many(left, right, "cell", limit=max(hot_key_rows(left.sparkSession) // 20, 1))
+    """Pair the rows that share a `cell`."""
+    return join_many_to_many(left, right, "cell", crowd_size(left.sparkSession)).drop("cell")
 
 
 def pairs_within(
@@ -45,7 +49,7 @@ def pairs_within(
         visiting.selectExpr(*left.columns, f"xxhash64({', '.join(cubes)}) AS cell"),
         right.selectExpr("*", f"xxhash64({', '.join(homes)}) AS cell"),
     )
-    measured = with_computed(pairs.drop("cell"), **{name: distance_m(*ends) for name, ends in places.items()})
+    measured = with_computed(pairs, **{name: distance_m(*ends) for name, ends in places.items()})
     return measured.where(" AND ".join(f"{name} <= {radius_m}" for name in places))
 
 
@@ -59,45 +63,12 @@ def nearest(
     """
     group = f"PARTITION BY {', '.join(keys)}"
     step = f"dense_rank() OVER ({group} ORDER BY floor({distance} / {2 * tolerance}D)) AS distance_step"
-    close = candidates.selectExpr(*keys, *tie_order, distance, step).where("distance_step <= 2")
-    tied = close.selectExpr("*", f"min({distance}) OVER ({group}) AS least").where(
-        f"{distance} <= least + {tolerance}D"
-    )
-    best = tied.groupBy(*keys).agg(F.min(F.struct(*tie_order, distance, "least")).alias("best"))
-    return best.select(*keys, "best.*")
-
-
-def _cell_range(low: str, high: str) -> str:
-    size, slack = f"{STROKE_CELL_DEGREES}D", f"{_SLACK_DEGREES}D"
-    return f"explode(sequence(floor(({low} - {slack}) / {size}), floor(({high} + {slack}) / {size})))"
-
-
-_CELL = "cell_x * 1000000 + cell_y AS cell"
-
-
-def cells_along(strokes: DataFrame) -> DataFrame:
-    """One row per stroke and `cell` of a lon/lat grid that it passes. A long stroke costs its length, not its box."""
-    west, east = "least(from_lon, to_lon)", "greatest(from_lon, to_lon)"
-
-    def lat_at(lon: str, upright: str) -> str:
-        share = f"(least(greatest({lon}, {west}), {east}) - from_lon) / (to_lon - from_lon)"
-        return f"if(from_lon = to_lon, {upright}, from_lat + {share} * (to_lat - from_lat))"
-
-    columns = strokes.selectExpr("*", f"{_cell_range(west, east)} AS cell_x").selectExpr(
-        "*",
-        f"{lat_at(f'cell_x * {STROKE_CELL_DEGREES}D - {_SLACK_DEGREES}D', 'from_lat')} AS enters",
-        f"{lat_at(f'(cell_x + 1) * {STROKE_CELL_DEGREES}D + {_SLACK_DEGREES}D', 'to_lat')} AS leaves",
-    )
-    cells = columns.selectExpr("*", f"{_cell_range('least(enters, leaves)', 'greatest(enters, leaves)')} AS cell_y")
-    return cells.selectExpr(*strokes.columns, _CELL)
-
-
-def cells_around(places: DataFrame, lon_reach: str, lat_reach: str) -> DataFrame:
-    """One row per place and `cell` of the grid of `cells_along` within the given degrees of it."""
-    columns = _cell_range(f"greatest(lon - {lon_reach}, -180)", f"least(lon + {lon_reach}, 180)")
-    rows = _cell_range(f"lat - {lat_reach}", f"lat + {lat_reach}")
     return (
-        places.selectExpr("*", f"{columns} AS cell_x")
-        .selectExpr("*", f"{rows} AS cell_y")
-        .selectExpr(*places.columns, _CELL)
+        candidates.selectExpr(*keys, *tie_order, distance, step)
+        .where("distance_step <= 2")
+        .selectExpr("*", f"min({distance}) OVER ({group}) AS least")
+        .where(f"{distance} <= least + {tolerance}D")
+        .groupBy(*keys)
+        .agg(F.min(F.struct(*tie_order, distance, "least")).alias("best"))
+        .select(*keys, "best.*")
     )

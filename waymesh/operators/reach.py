@@ -10,7 +10,7 @@ from waymesh.graph.trees import subtree_totals
 from waymesh.operators.network import Network
 from waymesh.operators.routing import pieces
 from waymesh.session import run_together
-from waymesh.sources.scratch import stage, stage_counted
+from waymesh.sources.scratch import stage, stage_counted, stage_together
 
 MAIN_CLASSES = ("motorway", "trunk", "primary")
 
@@ -46,7 +46,6 @@ def hops_to_main_roads(network: Network) -> DataFrame:
 
     Ways are not paired. Ways and shared nodes form one graph, in which leaving a way costs a hop.
     """
-    spark = network.ways.sparkSession
     uses = stage(network.entries().groupBy("way_id", "node_id").agg(F.min(z_order()).alias("locality")))
     placed = uses.groupBy("way_id").agg(F.expr("min_by(locality, struct(node_id = 0, node_id)) AS locality"))
     ways = placed.join(network.roads(), "way_id").selectExpr(
@@ -58,7 +57,7 @@ def hops_to_main_roads(network: Network) -> DataFrame:
         .where("count > 1")
         .selectExpr("node_id", "2 * monotonically_increasing_id() + 1 AS joint")
     )
-    ways, joints = run_together(spark, lambda: stage(ways), lambda: stage(joints))
+    ways, joints = stage_together(ways, joints)
 
     contacts = network.join_by_way(network.join_by_node(uses.drop("locality"), joints), ways)
     graph = Graph.of(contacts.selectExpr("stack(2, way, joint, 1D, joint, way, 0D) AS (src, dst, weight)", "locality"))

@@ -16,14 +16,14 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.sql import quoted
 from waymesh.functions.tags import merge_tags
 from waymesh.functions.wkt import line_wkt
-from waymesh.operators.matching import STROKE_ENDS, find_crossings, strokes_near
 from waymesh.operators.ordering import rank_rows, scan_in_order
 from waymesh.operators.proximity import nearest
 from waymesh.operators.skew import hot_keys, salted_join
+from waymesh.operators.strokes import STROKE_ENDS, find_crossings, strokes_near
 from waymesh.operators.ways import linked, way_links
 from waymesh.session import run_together
 from waymesh.sources import schemas
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import stage, stage_together
 
 _LAYERS = ("way_layer", "start_layer")
 _REPAIRS = ("extended_ends", "added_vertices", "removed_strokes")
@@ -78,7 +78,7 @@ def _landings(judged: DataFrame, lines: DataFrame, reach_m: float, grid: Grid) -
     )
     strokes = explode_strokes(lines, "way_id", "way_layer").groupBy("way_layer", *STROKE_ENDS)
     strokes = strokes.agg(F.min("way_id").alias("lowest_way"), F.max("way_id").alias("highest_way"))
-    dead_ends, strokes = run_together(lines.sparkSession, lambda: stage(dead_ends), lambda: stage(strokes))
+    dead_ends, strokes = stage_together(dead_ends, strokes)
 
     foreign = strokes_near(dead_ends, strokes, reach_m).where(
         "layer = way_layer AND way_id NOT IN (lowest_way, highest_way)"

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from waymesh.functions.geodesy import FROM, TO, bearing
 from waymesh.functions.tags import set_tags
 from waymesh.operators.network import Network, segment_locality
+from waymesh.operators.proximity import crowd_size
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.scratch import stage
 
-_HOT_JUNCTION_ARMS = 5000
-
 
 def _in_pieces(network: Network, stops: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
     """Give each stop the `piece_no` from 1 of the piece that leads to it.
@@ -55,7 +54,7 @@ def turns(network: Network) -> DataFrame:
     arms = arms.where("via_node != 0").groupBy("via_node", "neighbour")
     arms = stage(arms.agg(*(F.max(name).alias(name) for name in ("bearing", "inward", "outward"))))
     junctions = arms.groupBy("via_node").count().where("count >= 3").select("via_node")
-    hot = hot_keys(arms, "via_node", _HOT_JUNCTION_ARMS)
+    hot = hot_keys(arms, "via_node", crowd_size(arms.sparkSession))
 
     entering = arms.where("inward").selectExpr("via_node", "neighbour AS from_node", "bearing AS from_bearing")
     leaving = arms.where("outward").selectExpr("via_node", "neighbour AS to_node", "bearing AS to_bearing")

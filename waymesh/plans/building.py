@@ -25,7 +25,7 @@ from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
 from waymesh.sources.dumps import read_dump
 from waymesh.sources.osm_xml import read_osm_xml
-from waymesh.sources.scratch import output_folder, stage
+from waymesh.sources.scratch import output_folder, stage, stage_together
 from waymesh.sources.stores import FolderStore, TableStore
 from waymesh.sources.topology_tables import DEFAULT_NAMES, write_topology
 
@@ -140,8 +140,7 @@ def merge_two_sources(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store one topology of both suppliers' ways under new ids. Returns each node with its ways per supplier."""
     target = output_store(spark, output_dir)
     raw = {name: read_table(spark, data_dir, f"{name}_ways") for name in ("input", "binary")}
-    staged = run_together(spark, *(lambda ways=ways: stage(judge_ways(ways)) for ways in raw.values()))
-    judged = dict(zip(raw, staged))
+    judged = dict(zip(raw, stage_together(*map(judge_ways, raw.values()))))
     rejects = union_all(*(rejected_ways(raw[name], judged[name], name) for name in raw))
     stored, _ = run_together(
         spark,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymesh.functions.geodesy import located
 from waymesh.operators import connectivity
 from waymesh.operators.clustering import close_clusters
+from waymesh.operators.neighbours import neighbour_counts
 from waymesh.operators.network import Network
 from waymesh.operators.partitioning import balanced_regions
 from waymesh.sources.dataset import STORED, read_table, stored_topology
@@ -37,7 +38,7 @@ def merge_way_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def way_neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other ways each way is connected to, which exposes those that a collapsed node ties together."""
-    return connectivity.neighbour_counts(read_table(spark, data_dir, STORED.links))
+    return neighbour_counts(read_table(spark, data_dir, STORED.links))
 
 
 def cluster_close_nodes(spark: SparkSession, data_dir: str, tolerance_m: float = 0.5) -> DataFrame:

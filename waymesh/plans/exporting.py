@@ -20,7 +20,7 @@ from waymesh.session import run_together
 from waymesh.sources.dataset import STORED, output_store, read_table, stored_topology
 from waymesh.sources.osm_pbf import read_osm_pbf, write_osm_pbf
 from waymesh.sources.osm_xml import read_checked_osm_xml, read_osm_xml
-from waymesh.sources.scratch import output_folder, stage
+from waymesh.sources.scratch import output_folder, stage, stage_together
 from waymesh.sources.single_file import write_file_per_key
 from waymesh.sources.stores import FolderStore
 from waymesh.sources.topology_tables import DEFAULT_NAMES, write_topology
@@ -152,7 +152,7 @@ def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = N
         spread_if_small(network.places().drop("tags")), read_table(spark, data_dir, "extract_zones")
     )
     cut = extracts.cut_extracts(network, covered, ["zone_id"])
-    nodes, ways = run_together(spark, lambda: stage(cut.nodes), lambda: stage(cut.ways))
+    nodes, ways = stage_together(*cut)
     lines = document.osm_document(nodes, ways, XmlStyle(), key="zone_id").select("zone_id", "xml")
     paths = write_file_per_key(lines, "zone_id", output_folder(spark, output_dir), "zone-{}.osm")
     log.info("wrote %d extracts", len(paths))

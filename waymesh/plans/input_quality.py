@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waymesh.functions.grid import Grid
 from waymesh.operators import matching, snapping, validation
 from waymesh.operators.points import explain_matches, judge_points, keyed_points
+from waymesh.operators.strokes import find_crossings
 from waymesh.operators.ways import judge_ways, links_of
 from waymesh.session import run_together
 from waymesh.sources.dataset import output_store, read_table
@@ -108,7 +109,7 @@ def locate_points_on_ways(spark: SparkSession, data_dir: str, radius_m: float =
 
 def unnoded_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ways on one layer that cross without a common vertex, and so stay unconnected."""
-    return matching.find_crossings(judge_ways(_ways(spark, data_dir)))
+    return find_crossings(judge_ways(_ways(spark, data_dir)))
 
 
 def match_ways_between_sources(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waymesh.operators import shapes
-from waymesh.operators.matching import near_misses
+from waymesh.operators.near_misses import near_misses
 from waymesh.operators.network import Network
 from waymesh.operators.validation import audit
 from waymesh.operators.zones import length_by_zone_and_class

@@ -11,6 +11,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.session import run_together
 from waymesh.sources.files import WorkFolder
 
 log = logging.getLogger(__name__)
@@ -77,6 +79,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "stage").path)
 
 
+def stage_together(*tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables side by side."""
+    return run_together(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
     """A `stage` function whose tables belong to `spark` and are removed when the block ends."""

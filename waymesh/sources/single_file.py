@@ -4,6 +4,7 @@ Tasks write their ranges of a sorted DataFrame as part files beside the target.
 in order, and only the finished file is moved to the target.
 """
 
+import logging
 import re
 import shutil
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymesh.sources.files import FileInfo, WorkFolder
 
+log = logging.getLogger(__name__)
+
 DIRECT_COPY_BYTES = "spark.waymesh.directCopyBytes"
 _MOUNTED = "file:"
 
@@ -70,6 +73,8 @@ def _publish(spark: SparkSession, work: WorkFolder, part_folders: dict[str, str]
             work.splice(first, others)
             finished[target] = first
         else:
+            if large:
+                log.warning("%s cannot be joined in parallel on its file system; consider writing parts", target)
             work.stream_together(paths, joined)
     if copies:
         tasks = spark.createDataFrame(pa.Table.from_pylist(copies)).mapInArrow(_copy_into_place, "part STRING")
