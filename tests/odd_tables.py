@@ -43,6 +43,7 @@ ODD_TAGS = [
     '"big": 9007199254740993',
     '"small": 0.0001',
     '"sign": "🚧"',
+    '"illegal": "a\uffffb"',
     '"gone": null',
     '"twice": 1, "twice": 2',
     '"nested": {"z": null, "y": [null, {"x": null, "w": "🚧"}], "a": false}',

@@ -157,6 +157,22 @@ def test_the_command_line_converts_and_exports(spark, store, tmp_path):
     assert (way.get("user"), way.find("tag").get("v")) == ("O'Neil & <co>", 'A & "B" <C>')
 
 
+def test_the_command_line_runs_a_job(spark, store, tmp_path):
+    arguments = parser().parse_args(["job", "rejected_inputs", "-d", store.folder, "-o", str(tmp_path / "out")])
+    assert run(spark, arguments).startswith("2 rows")
+    assert (tmp_path / "out" / "quarantine.parquet").exists()
+
+
+def test_tables_built_elsewhere_are_exported_under_their_own_column_names(spark, tmp_path):
+    store = FolderStore(spark, tmp_path)
+    store.replace("n", spark.sql("SELECT 5 AS osrm_node_id, 2.5D AS abscisse, 48D AS ordonnee, '{}' AS tags"))
+    store.replace("w", spark.sql("""SELECT 9 AS osrm_way_id, '{"a": 1}' AS tags"""))
+    store.replace("l", spark.sql("SELECT 9 AS osrm_way_id, 5 AS osrm_node_id, 1 AS position"))
+    export(store, TopologyNames("w", "n", "l"), str(tmp_path / "out.osm"))
+    rows = [(1, "node", 5, "48", "2.5", None, ""), (2, "way", 9, None, None, "5", "a=1")]
+    assert parsed_file(tmp_path / "out.osm")[1] == rows
+
+
 @pytest.mark.parametrize(
     "change, complaint",
     [

@@ -1,29 +1,17 @@
 """Every job with a fixed result against its brute-force version, and against its SQL where it has one."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import duckdb
 import pytest
 
-import waymesh.plans
 from tests.brute_force.tables import Tables
 from tests.comparing import assert_same_rows, brute_force, rows_of
 from tests.odd_tables import SCHEMAS
-from waymesh.plans import sql
+from waymesh.plans import all_jobs, sql
 
-MODULES = [
-    importlib.import_module(f"waymesh.plans.{found.name}") for found in pkgutil.iter_modules(waymesh.plans.__path__)
-]
-JOBS = {
-    name: job
-    for module in MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and "data_dir" in inspect.signature(job).parameters and name[0] != "_"
-}
+JOBS = all_jobs()
 FIXED = [name for name, job in JOBS.items() if brute_force(job)]
 WITH_SQL = [name for name in JOBS if files(sql).joinpath(f"{name}.sql").is_file()]
 

@@ -105,6 +105,8 @@ def test_live_tables_equal_a_fresh_build_and_ignore_a_repeated_batch(spark, odd,
     assert_same_rows(nodes, expected)
     assert_same_rows(live.quarantine.read().select("edit_id", "reason"), faulty_edits(tables))
     assert all(len(pq.read_table(tmp_path / table / f"change-{2:010d}")) == 0 for table in ("ways", "links", "nodes"))
+    with pytest.raises(RuntimeError, match="another feed"):
+        live.start(spark.readStream.format("rate").load())
 
 
 def test_a_change_table_replaces_groups_skips_repeats_and_compacts(spark, tmp_path):

@@ -1,6 +1,7 @@
-"""Convert or export from the command line, with `python -m waymesh` or `spark-submit`."""
+"""Convert geometries, export a topology or run a ready-made job."""
 
 import argparse
+import inspect
 import logging
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from waymesh.config import Config
 from waymesh.conversion import convert, export
 from waymesh.functions.xml import XmlStyle
+from waymesh.plans import all_jobs
 from waymesh.session import session_builder
 from waymesh.sources.database import DatabaseStore
 from waymesh.sources.stores import CatalogStore, FolderStore, TableStore
@@ -25,7 +27,7 @@ def parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("-d", "--data", required=True, help="a folder of Parquet tables, a JDBC URL, or 'catalog'")
     shared.add_argument("-o", "--output", required=True, help="the OSM XML file to replace")
-    shared.add_argument("--parts", action="store_true", help="write a folder of ordered parts instead of one file")
+    shared.add_argument("--parts", action="store_true", help="write a new folder of ordered parts, not one file")
     shared.add_argument("--user", default=XmlStyle.user, help="the user named on every element")
     shared.add_argument("--quotes", choices=["drop", "escape"], default=XmlStyle.quotes, help="double quotes in values")
 
@@ -37,17 +39,33 @@ def parser() -> argparse.ArgumentParser:
     exporting = commands.add_parser("export", parents=[shared], help="export three stored topology tables")
     for table in ("nodes", "ways", "links"):
         exporting.add_argument(table, help=f"the table of {table}")
+    jobs = commands.add_parser("job", help="run a ready-made job; 'job --help' describes them all")
+    jobs = jobs.add_subparsers(dest="job", metavar="NAME", required=True)
+    for name, job in all_jobs().items():
+        running = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        running.add_argument("-d", "--data", required=True, help="the folder of Parquet tables")
+        running.add_argument(
+            "-o", "--output", required=True, help="the folder for the result and whatever else it writes"
+        )
     return main_parser
 
 
+def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> str:
+    job, target = all_jobs()[name], FolderStore(spark, output_dir)
+    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+    result = target.replace(f"{name}_result", job(spark, data_dir, **options))
+    return f"{result.count()} rows written to {target.path(f'{name}_result')}"
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Carry out a parsed command and describe what it wrote."""
+    if arguments.command == "job":
+        return _run_job(spark, arguments.job, arguments.data, arguments.output)
     source = open_store(spark, arguments.data)
     options = {"style": XmlStyle(user=arguments.user, quotes=arguments.quotes), "single_file": not arguments.parts}
     if arguments.command == "convert":
-        config, target = Config.from_json(arguments.config.read_text()), open_store(
-            spark, arguments.target or arguments.data
-        )
+        config = Config.from_json(arguments.config.read_text())
+        target = open_store(spark, arguments.target or arguments.data)
         counts = convert(config, source, arguments.output, target=target, **options)
         left_out = f"{target.load(config.outputs.rejects).count()} rows refused, see {config.outputs.rejects}"
     else:

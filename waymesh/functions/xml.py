@@ -17,8 +17,8 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 _FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
-# Flat JSON without escapes or markup, in which no key or value needs escaping.
-_PLAIN_TAGS = r"^\{[^\\&<\[{\x{FFFE}\x{FFFF}]*+\z"
+# A JSON object needs escaping only if one of these follows its opening brace.
+_SIGNS_OF_TROUBLE = "\\&<[{\ufffe\uffff"
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,9 @@ def _tag_lines(style: XmlStyle) -> str:
     value = f"if(is_plain, tag.value, {_escaped_sql('tag.value', style.quotes)})"
     line = rf"""concat('\n\t\t<tag k="', {key}, '" v="', {value}, '"/>')"""
     lines = f"array_join(transform({exported_tags_sql('tags')}, tag -> {line}), '')"
-    return f"CASE WHEN tags IS NOT NULL THEN {let('is_plain', f'tags RLIKE {quoted(_PLAIN_TAGS)}', lines)} END"
+    absent = " AND ".join(f"NOT contains(members, {quoted(sign)})" for sign in _SIGNS_OF_TROUBLE)
+    is_plain = let("members", "substr(tags, 2)", absent)
+    return f"CASE WHEN tags IS NOT NULL THEN {let('is_plain', is_plain, lines)} END"
 
 
 def node_xml(style: XmlStyle, node_id: str = "id") -> Column:

@@ -20,7 +20,7 @@ from waymesh.sources.scratch import stage, stage_counted, stage_measured
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
-_LEAST_EDGES_PER_TASK = 2000
+_LEAST_EDGES_PER_TASK = 20_000
 _LEAST_SHRINKAGE = 0.2
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all
 from waymesh.graph.blocks import Blocks, Graph
 from waymesh.graph.local import Block, grouped
-from waymesh.sources.scratch import stage, stage_measured
+from waymesh.sources.scratch import RollingStage, stage
 
 _LABEL = pa.schema(
     {"search": pa.int64(), "node": pa.int64(), "source": pa.int64(), "distance": pa.float64(), "parent": pa.int64()}
@@ -52,9 +52,10 @@ def shortest_routes(
         "-1 AS found_in",
         "boolean(NULL) AS is_known",
     )
+    state = RollingStage()
     while True:
         delivered = _undominated(candidates, tolerance).join(ports, "node")
-        inbox, measured = stage_measured(
+        inbox, measured = state.advance(
             delivered.withColumn("is_news", F.expr("is_known IS NULL AND found_in != block")).drop("is_known"),
             active=F.expr("collect_set(if(is_news, block, NULL))"),
         )
@@ -74,9 +75,8 @@ def _undominated(labels: DataFrame, tolerance: float) -> DataFrame:
     ahead = """OVER (PARTITION BY search, node ORDER BY distance, source, is_known NULLS LAST, parent
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     compared = labels.selectExpr("*", f"min(distance) {ahead} AS least", f"min(source) {ahead} AS lowest")
-    return compared.where(
-        f"least IS NULL OR (distance <= least + {tolerance}D AND source < lowest)"
-    ).drop("least", "lowest")
+    kept = compared.where(f"least IS NULL OR (distance <= least + {tolerance}D AND source < lowest)")
+    return kept.drop("least", "lowest")
 
 
 def _search_block(edges: pa.Table, received: pa.Table, limit: float, tolerance: float, inside: bool) -> pa.Table:

@@ -11,7 +11,7 @@ from waymesh.graph.blocks import Graph, both_ways
 from waymesh.graph.components import component_labels
 from waymesh.graph.paths import shortest_routes
 from waymesh.operators.skew import salted_join
-from waymesh.sources.scratch import stage, stage_measured
+from waymesh.sources.scratch import RollingStage, stage
 
 _COMBINERS = {"sum": np.add, "bit_xor": np.bitwise_xor}
 
@@ -63,19 +63,19 @@ def _by_doubling(forest: DataFrame, aggregates: dict[str, str]) -> DataFrame:
     """Subtree totals in plain joins. Each pass hands them up twice as far as the last."""
     combined = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
     totals = forest.selectExpr("search", "node", "parent AS ancestor", *aggregates)
+    state = RollingStage()
     while True:
-        totals, measured = stage_measured(totals, climbing=F.count("ancestor"))
+        totals, measured = state.advance(totals, climbing=F.count("ancestor"))
         if not measured["climbing"]:
             return totals.drop("ancestor")
         climbing = totals.where("ancestor IS NOT NULL")
         higher = climbing.selectExpr("search", "node AS ancestor", "ancestor AS higher")
+        jumps = salted_join(climbing.select("search", "node", "ancestor"), higher, ["search", "ancestor"])
         totals = (
             union_all(
                 totals.drop("ancestor"),
                 climbing.selectExpr("search", "ancestor AS node", *aggregates),
-                salted_join(
-                    climbing.select("search", "node", "ancestor"), higher, ["search", "ancestor"]
-                ).drop("ancestor"),
+                jumps.drop("ancestor"),
             )
             .groupBy("search", "node")
             .agg(F.max("higher").alias("ancestor"), *combined)

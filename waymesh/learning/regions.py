@@ -1,6 +1,6 @@
 """Compact regions by k-means, with longitude and latitude as a plane."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Centre = tuple[float, float]
@@ -29,48 +29,38 @@ def fit_centres(places: DataFrame, boxes_per_side: int, least_gain: float = 0.01
         F.width_bucket(axis, F.lit(low), F.lit(high), boxes_per_side) for axis, (low, high) in zip(("lon", "lat"), box)
     )
     boxes = places.groupBy(*(F.least(column, F.lit(boxes_per_side)) for column in columns))
-    centres = sorted((row.lon, row.lat) for row in boxes.agg(_mean("lon"), _mean("lat")).collect())
+    centres = sorted((row.mean_lon, row.mean_lat) for row in boxes.agg(_mean("lon"), _mean("lat")).collect())
     while True:
         regions = _summaries(assign(places, centres))
-        gain = sum(
-            region.size * (
-                (region.lon - centres[region.region][0]) ** 2 + (region.lat - centres[region.region][1]) ** 2
-            )
-            for region in regions
-        )
+        gain, cost = sum(region.gain for region in regions), sum(region.cost for region in regions)
         divisible = sorted((region for region in regions if region.is_spread), key=lambda region: -region.cost)
         halved = divisible[: boxes_per_side**2 - len(regions)]
-        if not halved and gain <= least_gain * sum(region.cost for region in regions):
+        if not halved and gain <= least_gain * cost:
             return centres
-        centres = sorted(
-            centre
-            for region in regions
-            for centre in (_halves(region) if region in halved else [(region.lon, region.lat)])
-        )
+        means = [(region.mean_lon, region.mean_lat) for region in regions if region not in halved]
+        centres = sorted(means + [centre for region in halved for centre in _halves(region)])
 
 
-def _mean(axis: str):
+def _mean(axis: str) -> Column:
     """The mean of a coordinate, rounded so that it does not depend on the order of summing."""
-    return F.expr(f"if(min({axis}) = max({axis}), min({axis}), round(avg({axis}), 10)) AS {axis}")
+    return F.expr(f"if(min({axis}) = max({axis}), min({axis}), round(avg({axis}), 10)) AS mean_{axis}")
 
 
 def _summaries(assigned: DataFrame) -> list[Row]:
-    return sorted(
-        assigned.groupBy("region")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("sum(pow(lon - centre_lon, 2) + pow(lat - centre_lat, 2)) AS cost"),
-            F.stddev_pop("lon").alias("lon_spread"),
-            F.stddev_pop("lat").alias("lat_spread"),
-            F.expr("greatest(stddev_pop(lon), stddev_pop(lat)) > 1e-8 AS is_spread"),
-            _mean("lon"),
-            _mean("lat"),
-        )
-        .collect()
+    """Per region: its mean, its `cost`, the `gain` of moving its centre to the mean, and its spread."""
+    regions = assigned.groupBy("region", "centre_lon", "centre_lat").agg(
+        F.count("*").alias("size"),
+        F.expr("sum(pow(lon - centre_lon, 2) + pow(lat - centre_lat, 2)) AS cost"),
+        F.expr("stddev_pop(lon) >= stddev_pop(lat) AS is_wide"),
+        F.expr("greatest(stddev_pop(lon), stddev_pop(lat)) > 1e-8 AS is_spread"),
+        _mean("lon"),
+        _mean("lat"),
     )
+    gain = "size * (pow(mean_lon - centre_lon, 2) + pow(mean_lat - centre_lat, 2)) AS gain"
+    return sorted(regions.selectExpr("*", gain).collect())
 
 
 def _halves(region: Row) -> list[Centre]:
     """Two centres just either side of a region's mean, along its wider axis."""
-    east, north = (1e-9, 0.0) if region.lon_spread >= region.lat_spread else (0.0, 1e-9)
-    return [(region.lon - east, region.lat - north), (region.lon + east, region.lat + north)]
+    east, north = (1e-9, 0.0) if region.is_wide else (0.0, 1e-9)
+    return [(region.mean_lon - east, region.mean_lat - north), (region.mean_lon + east, region.mean_lat + north)]

@@ -34,12 +34,8 @@ def one_way_traps(network: Network) -> DataFrame:
     members, main = group_members(_with_ids(nodes_of(graph.edges)), strong_labels(graph))
     members = stage(members.selectExpr(*_COMPONENT))
 
-    arcs = graph.edges
-    for end in ("src", "dst"):
-        arcs = network.join_by_node(arcs, members.selectExpr("node_id", f"component_id AS {end}_component"), end)
-    between = arcs.where("src_component != dst_component").selectExpr(
-        "src_component AS src", "dst_component AS dst", "locality"
-    )
+    arcs = network.with_ends(graph.edges, members, "component_id")
+    between = arcs.selectExpr("src_component_id AS src", "dst_component_id AS dst", "locality").where("src != dst")
     seed = members.where(F.col("node_id") == main).selectExpr("node_id AS node", "0 AS source")
     condensed = Graph.contracted(*stage_counted(between))
     reached = reached_both_ways(condensed, seed).withColumnRenamed("node", "component_id")

@@ -31,16 +31,16 @@ def extent(nodes: DataFrame, *keys: str) -> DataFrame:
 
 
 def osm_elements(nodes: DataFrame, ways: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Located nodes and assembled ways in one table, told apart by `section`, with its partitions in file order.
+    """Located nodes and assembled ways in one table, told apart by `section`, in file order.
 
-    A way costs many times a node to render. Each section is therefore cut into ranges of its own, and a
-    union keeps the partitions of its parts in order.
+    A way costs many times a node to render. Each section is therefore sorted over all tasks by itself,
+    and a union keeps the partitions of its parts in order.
     """
     sections = (
         nodes.selectExpr(*keys, f"{NODES} AS section", "node_id AS id", "0 AS chunk", "lon", "lat", "tags"),
         ways.selectExpr(*keys, f"{WAYS} AS section", "way_id AS id", "chunk", "closes", "refs", "tags"),
     )
-    return union_all(*(section.repartitionByRange(*keys, "id", "chunk") for section in sections))
+    return union_all(*(section.orderBy(*keys, "id", "chunk") for section in sections))
 
 
 def osm_document(
@@ -64,7 +64,10 @@ def osm_document(
 
     order = [*keys, "section", "id", "chunk"]
     xml = F.when(F.expr(f"section = {NODES}"), node_xml(style)).when(F.expr(f"section = {WAYS}"), way_xml(style))
-    in_order = union_all(header, osm_elements(nodes, ways, keys), footer).sortWithinPartitions(*order)
+    in_order = union_all(header, osm_elements(nodes, ways, keys), footer)
+    if key:
+        # Spark does not know a union's order. A writer per key would sort by the key alone, and lose the rest.
+        in_order = in_order.sortWithinPartitions(*order)
     return in_order.select(*order, xml.otherwise(F.col("text")).alias("xml"))
 
 

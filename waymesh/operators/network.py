@@ -12,19 +12,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import estimated_bytes, union_all
 from waymesh.functions.geodesy import FROM, TO, distance_m, located, z_order
 from waymesh.functions.tags import tag_text, tag_texts
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys, salted_join
-from waymesh.session import hot_key_rows
+from waymesh.session import hot_key_rows, shuffle_partitions
 from waymesh.sources.topology_tables import Topology
 
+# Rendering ways is slow for their bytes, so their ranges are kept smaller than Spark would make them.
+_LEAST_RANGE_BYTES = 256 << 10
+
 
 def segment_locality() -> Column:
     """Where a segment lies, for cutting a graph into compact blocks. Node 0 stands for no place and is avoided."""
-    return F.when(
-        F.expr("to_node = 0 OR (from_node != 0 AND from_node < to_node)"), z_order(FROM)
-    ).otherwise(z_order(TO))
+    lies_at_start = F.expr("to_node = 0 OR (from_node != 0 AND from_node < to_node)")
+    return F.when(lies_at_start, z_order(FROM)).otherwise(z_order(TO))
 
 
 class Network:
@@ -52,6 +55,13 @@ class Network:
         """Join rows derived from links with a lookup by `way_id`."""
         return salted_join(rows, lookup, ["way_id", *also_on], self.hot_ways, how)
 
+    def with_ends(self, edges: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of a lookup by `node_id` for both ends of edges, as `src_<column>` and `dst_<column>`."""
+        for end in ("src", "dst"):
+            renamed = nodes.selectExpr("node_id", *(f"{name} AS {end}_{name}" for name in columns))
+            edges = self.join_by_node(edges, renamed, end)
+        return edges
+
     def along_ways(self, rows: DataFrame, *order: str, **columns: Any) -> DataFrame:
         """`scan_in_order` within each way."""
         return scan_in_order(rows, "way_id", order, split=bool(self.hot_ways), **columns)
@@ -139,22 +149,29 @@ class Network:
         caller's format needs each way `whole`.
         """
         links = links.select("way_id", "position", "node_id")
+        ways = self.ways.select("way_id", "tags")
         if not whole and self.hot_ways:
             size = hot_key_rows(links.sparkSession)
             ranked = self.along_ways(links, "position", "node_id", running={"rank": "1"}, totals={"total": "1"})
             chunk, last = f"int((rank - 1) div {size})", f"int((total - 1) div {size})"
             chunks = ranked.groupBy("way_id", F.expr(f"{chunk} AS chunk"), F.expr(f"{chunk} = {last} AS closes"))
-            refs = chunks.agg(ordered_refs())
-        else:
-            # Links arrive in no order, so partial lists before the shuffle would only add work.
-            lists = links.repartition("way_id").groupBy("way_id").agg(ordered_refs())
-            refs = lists.selectExpr("*", "0 AS chunk", "true AS closes")
-        return refs.join(self.ways.select("way_id", "tags"), "way_id")
+            return chunks.agg(ordered_refs()).join(ways, "way_id")
+        # One shuffle by ranges of ids serves as the join, as the grouping, and as a later sort by way.
+        rows = union_all(links, ways)
+        ranges = min(shuffle_partitions(rows.sparkSession), 1 + estimated_bytes(rows) // _LEAST_RANGE_BYTES)
+        return (
+            rows.repartitionByRange(ranges, "way_id")
+            .groupBy("way_id")
+            .agg(ordered_refs(), F.max("tags").alias("tags"), F.expr("any(node_id IS NULL) AS is_stored"))
+            .where("is_stored AND size(refs) > 0")
+            .selectExpr("way_id", "0 AS chunk", "true AS closes", "refs", "tags")
+        )
 
 
 def ordered_refs() -> Column:
     """Aggregates links to `refs`, their node ids by (position, node id)."""
-    return F.expr("sort_array(collect_list(struct(position, node_id))).node_id AS refs")
+    link = "CASE WHEN node_id IS NOT NULL THEN struct(position, node_id) END"
+    return F.expr(f"sort_array(collect_list({link})).node_id AS refs")
 
 
 def comma_joined(ids: str) -> Column:

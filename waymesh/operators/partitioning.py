@@ -43,22 +43,15 @@ def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
     capacity = max(math.ceil(total / regions), int((1 + slack) * total / regions))
 
     nodes = ranked.selectExpr("node_id", "lon", "lat", f"{slice_number('rank', total, cell_count)} AS cell")
-    cells, contacts = run_together(
-        spark,
-        nodes.groupBy("cell")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("(min(lon) + max(lon)) / 2 AS lon"),
-            F.expr("(min(lat) + max(lat)) / 2 AS lat"),
-        )
-        .toArrow,
-        _with_ends(network, graph.edges, nodes, "cell").groupBy("src_cell", "dst_cell").count().toArrow,
-    )
-    split = spark.createDataFrame(_split_cells(cells.sort_by("cell"), contacts, regions, capacity))
+    middles = (F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in ("lon", "lat"))
+    cells = nodes.groupBy("cell").agg(F.count("*").alias("size"), *middles).orderBy("cell")
+    contacts = network.with_ends(graph.edges, nodes, "cell").groupBy("src_cell", "dst_cell").count()
+    summary = run_together(spark, cells.toArrow, contacts.toArrow)
+    split = spark.createDataFrame(_split_cells(*summary, regions, capacity))
     nodes = nodes.join(F.broadcast(split), "cell").select("node_id", "region", "room")
     nodes = stage(_rehome_fragments(network, graph, nodes, largest=total // (4 * regions)))
 
-    cut = _with_ends(network, graph.edges, nodes, "region").where("src_region != dst_region")
+    cut = network.with_ends(graph.edges, nodes, "region").where("src_region != dst_region")
     cut_edges = (
         cut.selectExpr("explode(array(src, dst)) AS node_id").groupBy("node_id").agg(F.count("*").alias("cut_edges"))
     )
@@ -66,25 +59,17 @@ def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
     return sized.join(cut_edges, "node_id", "left").fillna({"cut_edges": 0})
 
 
-def _with_ends(network: Network, edges: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = network.join_by_node(
-            edges, nodes.selectExpr("node_id", *(f"{name} AS {end}_{name}" for name in columns)), end
-        )
-    return edges
-
-
 def _rehome_fragments(network: Network, graph: Graph, nodes: DataFrame, largest: int) -> DataFrame:
     """Move small pieces that are cut off within their region to the region they cling to most, while it has room.
 
     Such a piece has no edge into the rest of its own region, so each move can only lower the cut.
     """
-    inner = _with_ends(network, graph.edges, nodes, "region").where("src_region = dst_region")
+    inner = network.with_ends(graph.edges, nodes, "region").where("src_region = dst_region")
     pieces, _ = group_members(
         nodes.withColumn("node", F.col("node_id")), component_labels(Graph.of(inner.select(*graph.edges.columns)))
     )
     pieces = stage(pieces)
-    arcs = _with_ends(network, both_ways(graph.edges), pieces, "group_id", "group_size", "region", "room")
+    arcs = network.with_ends(both_ways(graph.edges), pieces, "group_id", "group_size", "region", "room")
     pulls = (
         arcs.where(f"src_group_size <= {largest} AND dst_group_size > {largest}")
         .groupBy(

@@ -29,19 +29,19 @@ def keyed_points(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return judge_points(points, grid).where("fault IS NULL")
 
 
-def tag_nodes(nodes: DataFrame, points: DataFrame | None, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def tag_nodes(nodes: DataFrame, judged_points: DataFrame | None) -> DataFrame:
     """Add `tags` to nodes: those of the point with the node's id as key, else null.
 
     Points never merge. Of several, the one whose tag text sorts first wins, and null tags count as `{}`.
     """
-    if points is None:
+    if judged_points is None:
         return nodes.withColumn("tags", F.lit(None).cast("string"))
-    return nodes.join(tags_by_key(points, grid), "node_id", "left")
+    return nodes.join(tags_by_key(judged_points), "node_id", "left")
 
 
-def tags_by_key(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def tags_by_key(judged_points: DataFrame) -> DataFrame:
     """The winning `tags` for each `node_id` that is a point's key."""
-    by_key = keyed_points(points, grid).groupBy(F.col("point_key").alias("node_id"))
+    by_key = judged_points.where("fault IS NULL").groupBy(F.col("point_key").alias("node_id"))
     return by_key.agg(F.expr("coalesce(min(tags), '{}') AS tags"))
 
 

@@ -151,9 +151,8 @@ def _redrawn(strokes: DataFrame, judged: DataFrame, grid: Grid) -> DataFrame:
     )
     pieces = pieces.where("is_needed").selectExpr("*", "piece = min(piece) OVER (PARTITION BY way_id) AS is_first")
     without_start_layer = merge_tags("tags", quoted(json.dumps({grid.start_layer_key: None})))
-    tags = F.when(
-        F.expr("line[0].number > 1 AND start_layer != way_layer"), without_start_layer
-    ).otherwise(F.col("tags"))
+    lost_its_start = F.expr("line[0].number > 1 AND start_layer != way_layer")
+    tags = F.when(lost_its_start, without_start_layer).otherwise(F.col("tags"))
     rows = pieces.join(judged.select("way_id", "arc_uuid", "tags", *_LAYERS), "way_id")
     rows = stage(
         rows.select("way_id", "piece", "is_first", "arc_uuid", line_wkt("line").alias("geom"), tags.alias("tags"))

@@ -42,16 +42,16 @@ def sound_ways(judged: DataFrame, *keep: str) -> DataFrame:
 
 
 def topology_of(
-    judged: DataFrame, points: DataFrame | None = None, grid: Grid = DEFAULT_GRID, keep: tuple[str, ...] = ()
+    judged: DataFrame, judged_points: DataFrame | None = None, grid: Grid = DEFAULT_GRID, keep: tuple[str, ...] = ()
 ) -> Topology:
-    """The topology of judged ways. Ways and links carry the `keep` columns too."""
+    """The topology of judged ways and points. Ways and links carry the `keep` columns too."""
     links = way_links(judged, grid, keep).select(*schemas.TOPOLOGY_LINKS, *keep)
-    return Topology(sound_ways(judged, *keep), tag_nodes(place_nodes(links), points, grid), links)
+    return Topology(sound_ways(judged, *keep), tag_nodes(place_nodes(links), judged_points), links)
 
 
 def connect(ways: DataFrame, points: DataFrame | None = None, grid: Grid = DEFAULT_GRID) -> Topology:
     """The topology of a raw way table and an optional point table, as lazy DataFrames."""
-    return topology_of(judge_ways(ways, grid), points, grid)
+    return topology_of(judge_ways(ways, grid), None if points is None else judge_points(points, grid), grid)
 
 
 def renumber_sources(sources: dict[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import unlocated
 from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.operators.points import judge_points
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.operators.topology import geom_as_text
 from waymesh.operators.ways import judge_rows, way_links, with_lower_uuid
@@ -25,10 +24,10 @@ def rejected_ways(ways: DataFrame, judged: DataFrame, source: str = "way") -> Da
     return distinct.agg(F.count("*").alias("copies")).withColumn("source", F.lit(source)).select(*REJECT_COLUMNS)
 
 
-def rejected_points(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def rejected_points(judged: DataFrame) -> DataFrame:
     """Each distinct point row without a key, with its `reason` and number of `copies`."""
-    refused = judge_points(points, grid).where("fault IS NOT NULL")
-    distinct = refused.groupBy("geom", "tags", F.col("fault").alias("reason")).agg(F.count("*").alias("copies"))
+    refused = judged.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+    distinct = refused.groupBy(geom_as_text(judged), "tags", "reason").agg(F.count("*").alias("copies"))
     return distinct.selectExpr("'point' AS source", "bigint(NULL) AS osm_id", "string(NULL) AS arc_uuid", "*")
 
 

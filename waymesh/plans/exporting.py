@@ -146,7 +146,10 @@ def renumber_nodes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `zone-<id>.osm` for each district that covers a node, with ways kept whole. Returns what each holds."""
+    """Write `zone-<id>.osm` for each district that covers a node, with ways kept whole. Returns what each holds.
+
+    Files of the same names are replaced; an earlier file of a district that now covers nothing is left alone.
+    """
     network = Network(stored_topology(spark, data_dir))
     covered = covering_zones(
         spread_if_small(network.places().drop("tags")), read_table(spark, data_dir, "extract_zones")

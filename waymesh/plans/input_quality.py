@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.grid import Grid
 from waymesh.operators import matching, snapping, validation
 from waymesh.operators.points import explain_matches, judge_points, keyed_points
@@ -12,7 +13,7 @@ from waymesh.operators.strokes import find_crossings
 from waymesh.operators.ways import judge_ways, links_of
 from waymesh.session import run_together
 from waymesh.sources.dataset import output_store, read_table
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import stage_together
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +29,9 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every refused row whole to `quarantine`, and the totals to `intake_counts`. Returns the refused rows."""
     ways, points, target = _ways(spark, data_dir), _points(spark, data_dir), output_store(spark, output_dir)
-    verdicts = stage(judge_ways(ways).select("way_id", "copies", "fault"))
-    refused = validation.union_all(validation.rejected_ways(ways, verdicts), validation.rejected_points(points))
-    totals = validation.intake_counts({"way": verdicts, "point": judge_points(points).withColumn("copies", F.lit(1))})
+    verdicts, points = stage_together(judge_ways(ways).select("way_id", "copies", "fault"), judge_points(points))
+    refused = union_all(validation.rejected_ways(ways, verdicts), validation.rejected_points(points))
+    totals = validation.intake_counts({"way": verdicts, "point": points.withColumn("copies", F.lit(1))})
     quarantine, totals = run_together(
         spark, lambda: target.replace("quarantine", refused), lambda: target.replace("intake_counts", totals).collect()
     )

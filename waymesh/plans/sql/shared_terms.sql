@@ -43,7 +43,7 @@ cells AS (
         UNION SELECT lon, lat FROM arc_vertices
         UNION SELECT lon, lat FROM stored_nodes
     )
-    WHERE abs(lon) <= 180 AND abs(lat) <= 90
+    WHERE isfinite(lon + lat) AND abs(lon) <= 180 AND abs(lat) <= 90
 ),
 vertices AS (SELECT * FROM written_vertices JOIN shapes USING (geom) JOIN cells USING (lon, lat) WHERE NOT is_bad),
 
@@ -89,8 +89,10 @@ points AS (
     LEFT JOIN (SELECT * FROM vertices WHERE is_point) AS vertex USING (geom)
 ),
 
--- The stored topology as a network.
-places AS (SELECT node_id, lon, lat FROM stored_nodes WHERE abs(lon) <= 180 AND abs(lat) <= 90),
+-- The stored topology as a network. Parquet statistics ignore NaN, so a range test alone may let it pass.
+places AS (
+    SELECT node_id, lon, lat FROM stored_nodes WHERE isfinite(lon + lat) AND abs(lon) <= 180 AND abs(lat) <= 90
+),
 refs AS (
     SELECT way_id, position, node_id
     FROM stored_links SEMI JOIN stored_ways USING (way_id) SEMI JOIN stored_nodes USING (node_id)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, ddl
 
@@ -55,17 +56,27 @@ class ChangeTable:
         base, changes = self._versions()
         return max(base + changes, default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before a batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from before a batch.
+
+        With `matching`, only the rows that equal one of its rows in its columns. They are picked out
+        ahead of the merge, so a small lookup does not shuffle a large base.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is not None:
+                rows = salted_join(rows, matching.distinct(), matching.columns, how="left_semi")
+            return rows.select(*self.schema)
+
         base, batches = self._versions(before)
         rows = self._scan("base", base, self.schema)
         if not self.key or not batches:
-            return rows.union(self._scan("change", batches, self.schema))
+            return wanted(rows.union(self._scan("change", batches, self.schema)) if batches else rows)
         changes = self._scan("change", batches, self.schema | {"batch": "BIGINT", "is_removal": "BOOLEAN"})
         latest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
         live = changes if len(batches) == 1 else changes.join(latest, latest.columns, "left_semi")
-        kept = rows.join(latest, self.key, "left_anti")
-        return kept.select(*self.schema).union(live.where("NOT is_removal").select(*self.schema))
+        kept = salted_join(wanted(rows), latest, self.key, hot_keys(rows, self.key[0]), "left_anti")
+        return wanted(live.where("NOT is_removal")).unionByName(kept)
 
     def create(self, rows: DataFrame) -> None:
         """Store the first content, as batch 0 of a table that has none yet."""

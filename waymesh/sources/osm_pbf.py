@@ -41,7 +41,7 @@ def write_osm_pbf(nodes: DataFrame, ways: DataFrame, path: str) -> None:
     )
     header = extent(nodes).selectExpr(f"{HEADER} AS section", f"array_compact(array({sides})) AS refs")
     elements = osm_elements(nodes, ways.selectExpr("way_id", "refs", "tags", "0 AS chunk", "true AS closes"))
-    in_order = union_all(header, elements).sortWithinPartitions("section", "id").withColumn("tags", exported_tags())
+    in_order = union_all(header, elements).withColumn("tags", exported_tags())
     rows = in_order.selectExpr(
         "section",
         "id",

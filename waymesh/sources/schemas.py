@@ -1,5 +1,7 @@
 """The columns that each kind of table must have."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, MapType, StructType, VariantType
 
@@ -25,25 +27,30 @@ _EDIT: Schema = {"edit_id": "BIGINT", "edited_at": "TIMESTAMP_LTZ", "received_at
 WAY_EDITS: Schema = _EDIT | {"editor": "STRING", "op": "STRING"} | WAYS
 POINT_EDITS: Schema = _EDIT | POINTS
 
+# Other names under which topology tables built elsewhere may hold the ids and coordinates.
+_OTHER_NAMES = {"osrm_way_id": "way_id", "osrm_node_id": "node_id", "abscisse": "lon", "ordonnee": "lat"}
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-def conform(rows: DataFrame, schema: Schema, table: str = "the table") -> DataFrame:
-    """Keep the schema's columns with its types, and fail if one is missing.
+def conform(rows: DataFrame, schema: Schema, table: str = "the table", optional: Collection[str] = ()) -> DataFrame:
+    """Keep the schema's columns with its types. A missing one is an error, or null if it is `optional`.
 
     `geom` may be binary instead of text, and `tags` may be a map, struct or variant instead of JSON text.
     """
-    found = {column.name.lower(): column.dataType for column in rows.schema}
-    if missing := [name for name in schema if name not in found]:
+    found = {column.name.lower(): column for column in rows.schema}
+    found = {name: found[other] for other, name in _OTHER_NAMES.items() if other in found} | found
+    if missing := [name for name in schema if name not in found and name not in optional]:
         raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
 
     def read(name: str) -> str:
-        if name == "geom" and isinstance(found[name], BinaryType):
-            return name
-        if name == "tags" and isinstance(found[name], MapType | StructType | VariantType):
-            return f"to_json({name})"
-        return f"CAST({name} AS {schema[name]})"
+        source, kind = (found[name].name, found[name].dataType) if name in found else ("NULL", None)
+        if name == "geom" and isinstance(kind, BinaryType):
+            return source
+        if name == "tags" and isinstance(kind, MapType | StructType | VariantType):
+            return f"to_json({source})"
+        return f"CAST({source} AS {schema[name]})"
 
     return rows.selectExpr(*(f"{read(name)} AS {name}" for name in schema))

@@ -91,11 +91,26 @@ def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _written(spark, rows, f"{folder.path}/{uuid4().hex}")
 
 
+class RollingStage:
+    """The state of a loop: staging its next version removes the one before."""
+
+    def __init__(self) -> None:
+        self._folder: WorkFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Stage `rows`, and take aggregates over them in the same pass."""
+        spark, observation = rows.sparkSession, Observation()
+        earlier, self._folder = self._folder, scratch_folder(spark, "stage")
+        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        staged = _written(spark, observed, self._folder.path)
+        if earlier:
+            earlier.remove()
+        return staged, observation.get
+
+
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, with aggregates that are taken in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return staged, observation.get
+    return RollingStage().advance(rows, **measures)
 
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,6 +1,7 @@
 """Places that hold tables by name: a folder of Parquet tables or the session's catalog."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ class TableStore(ABC):
     def exists(self, name: str) -> bool:
         """Whether the store has such a table."""
 
-    def read(self, name: str, schema: Schema) -> DataFrame:
-        """The schema's columns of a table. Extra columns are ignored; missing ones are an error."""
-        return conform(self.load(name), schema, name)
+    def read(self, name: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
+        """The schema's columns of a table. Extra columns are ignored; missing ones must be `optional`."""
+        return conform(self.load(name), schema, name, optional)
 
     def note(self, name: str) -> str | None:
         """The text of a note, or None if it was never written."""

@@ -78,8 +78,8 @@ def read_topology(store: TableStore, names: TopologyNames = DEFAULT_NAMES) -> To
         raise IncompleteTopology(f"{names.ways}, {names.nodes} and {names.links} cannot be used: {status}")
     tables = run_together(
         store.spark,
-        partial(store.read, names.ways, schemas.TOPOLOGY_WAYS),
+        partial(store.read, names.ways, schemas.TOPOLOGY_WAYS, optional=("arc_uuid", "geom")),
         partial(store.read, names.nodes, schemas.TOPOLOGY_NODES),
-        partial(store.read, names.links, schemas.TOPOLOGY_LINKS),
+        partial(store.read, names.links, schemas.TOPOLOGY_LINKS, optional=("arc_uuid", "lon", "lat")),
     )
     return Topology(*tables)

@@ -10,6 +10,7 @@ from waymesh.functions.frames import estimated_bytes
 from waymesh.operators.edits import arrival_batch
 from waymesh.session import fewer_partitions
 from waymesh.sources.change_table import ChangeTable
+from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema
 from waymesh.sources.scratch import Stage, scratch_folder, temporary_stages
 
@@ -29,10 +30,12 @@ class Follower(ABC):
     minds_repeats = True
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.checkpoint = spark, folder, f"{folder}/checkpoint"
+        self._tables: list[ChangeTable] = []
 
     def table(self, name: str, schema: Schema, *key: str) -> ChangeTable:
-        return ChangeTable(self.spark, f"{self.folder}/{name}", schema, key)
+        self._tables.append(ChangeTable(self.spark, f"{self.folder}/{name}", schema, key))
+        return self._tables[-1]
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         """The part of the job that runs in the stream itself."""
@@ -53,12 +56,14 @@ class Follower(ABC):
         If the source promises that no row comes more than some time out of `received_at` order, such as
         "7 days", pass that as `forget_after` and the state stays bounded. Otherwise ids are kept for good.
         """
+        if any(table.last_batch for table in self._tables) and not Files(self.spark).exists(self.checkpoint):
+            raise RuntimeError(f"{self.folder} holds batches of another feed, whose numbers a new stream would reuse")
         if self.minds_repeats and forget_after:
             edits = edits.withWatermark("received_at", forget_after).dropDuplicates(["edit_id", "received_at"])
         elif self.minds_repeats:
             edits = edits.dropDuplicates(["edit_id"])
         writer = self.prepare(edits).writeStream.foreachBatch(lambda rows, epoch: self.apply(rows, epoch + 1))
-        writer = writer.outputMode(self.output_mode).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -66,7 +71,7 @@ def replay(feed: DataFrame, follower: Follower, deliveries: int = 3) -> None:
     """Stream a stored feed through a new follower in order of arrival, stopping midway and resuming once."""
     spark = feed.sparkSession
     with scratch_folder(spark, "replay") as work:
-        if work.exists(f"{follower.folder}/checkpoint"):
+        if work.exists(follower.checkpoint):
             raise FileExistsError(f"{follower.folder} already follows another stream")
         waiting, inbox = f"{work.path}/waiting", f"{work.path}/inbox"
         feed.withColumn("delivery", arrival_batch(feed, deliveries)).write.partitionBy("delivery").parquet(waiting)

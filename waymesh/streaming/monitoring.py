@@ -50,7 +50,7 @@ class Activity(Follower):
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         cell = self.activity.key
-        touched = salted_join(self.per_way.read(before=batch), rows.select(*cell).distinct(), cell, how="left_semi")
+        touched = self.per_way.read(before=batch, matching=rows.select(*cell))
         ways = touched.join(rows, self.per_way.key, "left_anti").unionByName(rows)
         totals = ways.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
         run_together(self.spark, lambda: self.per_way.commit(batch, rows), lambda: self.activity.commit(batch, totals))
@@ -97,7 +97,7 @@ class Changesets(Follower):
     def _touched_spans(self, rows: DataFrame, batch: int) -> DataFrame:
         """The batch's spans and the stored changesets that they reach, numbered by the `changeset` they now form."""
         new = self._merged(rows, "editor", "slot").selectExpr("editor", "opened_at", "closed_at", "true AS is_new")
-        stored = self.changesets.read(before=batch).join(rows.select("editor").distinct(), "editor", "left_semi")
+        stored = self.changesets.read(before=batch, matching=rows.select("editor"))
         spans = new.union(stored.selectExpr("editor", "opened_at", "closed_at", "false AS is_new"))
         earlier = "OVER (PARTITION BY editor ORDER BY opened_at, is_new ROWS BETWEEN UNBOUNDED PRECEDING AND"
         gap = f"unix_micros(opened_at) - unix_micros(max(closed_at) {earlier} 1 PRECEDING))"
@@ -116,10 +116,8 @@ class Changesets(Follower):
         )
         first, last = _slot("opened_at", self.gap_seconds), _slot("closed_at", self.gap_seconds)
         slots = spans.selectExpr("editor", "changeset", f"explode(sequence({first}, {last})) AS slot").distinct()
-        redone = self._merged(
-            salted_join(self.fragments.read(before=batch + 1), slots, ["editor", "slot"]), "editor", "changeset"
-        )
-        self.changesets.commit(batch, redone, removed=spans.where("NOT is_new"))
+        fragments = salted_join(self.fragments.read(before=batch + 1), slots, ["editor", "slot"])
+        self.changesets.commit(batch, self._merged(fragments, "editor", "changeset"), removed=spans.where("NOT is_new"))
 
 
 class Conflicts(Follower):

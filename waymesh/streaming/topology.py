@@ -8,8 +8,7 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import tag_entries
 from waymesh.operators.edits import EDIT_ORDER, IS_DELETE, aim_point_edits, judge_edits, last_edits
 from waymesh.operators.ordering import latest_per_key
-from waymesh.operators.points import tags_by_key
-from waymesh.operators.skew import salted_join
+from waymesh.operators.points import judge_points, tags_by_key
 from waymesh.operators.topology import node_usage, sound_ways
 from waymesh.operators.validation import rejected_ways
 from waymesh.operators.ways import judge_ways, way_links
@@ -78,17 +77,15 @@ class LiveTopology(Follower):
         ways = self.ways.read(before).where("is_live").select(*schemas.TOPOLOGY_WAYS)
         return Topology(ways, self.nodes.read(before).select(*schemas.TOPOLOGY_NODES), self.links.read(before))
 
-    def _tagged_nodes(self, links: DataFrame) -> DataFrame:
-        return node_usage(links).join(self.point_tags.read(), "node_id", "left")
+    def _tagged_nodes(self, links: DataFrame, node_ids: DataFrame | None = None) -> DataFrame:
+        return node_usage(links).join(self.point_tags.read(matching=node_ids), "node_id", "left")
 
     def load(self, ways: DataFrame, points: DataFrame | None = None) -> None:
         """Start from the topology of raw tables instead of from nothing."""
+        if points is not None:
+            self.point_tags.create(tags_by_key(judge_points(points, self.grid)))
         with temporary_stages(self.spark) as stage:
-            judged, _ = run_together(
-                self.spark,
-                lambda: stage(judge_ways(ways, self.grid)),
-                lambda: None if points is None else self.point_tags.create(tags_by_key(points, self.grid)),
-            )
+            judged = stage(judge_ways(ways, self.grid))
             links = way_links(judged, self.grid)
             run_together(
                 self.spark,
@@ -98,39 +95,33 @@ class LiveTopology(Follower):
                 lambda: self.rejects.create(rejected_ways(ways, judged)),
             )
 
+    def _winners(self, edits: DataFrame, batch: int) -> DataFrame:
+        """Each way's last edit of the batch, if it is later than the one that the way table has."""
+        last = last_edits(edits.selectExpr("osm_id AS way_id", *EDIT_ORDER, f"{IS_DELETE} AS is_delete"), "way_id")
+        stored = self.ways.read(before=batch, matching=edits.selectExpr("osm_id AS way_id"))
+        compared = last.join(stored.select("way_id", F.struct(*EDIT_ORDER).alias("stamp")), "way_id", "left")
+        return compared.where("stamp IS NULL OR stamp < struct(edited_at, edit_id)").drop("stamp")
+
+    def _update_nodes(self, way_ids: DataFrame, new_links: DataFrame, batch: int, stage: Stage) -> None:
+        """Place again every node that the replaced ways used before or use now."""
+        retracted = self.links.read(before=batch, matching=way_ids)
+        touched = stage(retracted.unionByName(new_links).select("node_id").distinct())
+        staying = self.links.read(before=batch, matching=touched).join(way_ids, "way_id", "left_anti")
+        self.nodes.commit(batch, self._tagged_nodes(staying.unionByName(new_links), touched), removed=touched)
+
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
-        last = last_edits(rows.selectExpr("osm_id AS way_id", *EDIT_ORDER, f"{IS_DELETE} AS is_delete"), "way_id")
-        stored = (
-            self.ways.read(before=batch)
-            .join(last, "way_id", "left_semi")
-            .selectExpr("way_id", "struct(edited_at, edit_id) AS stamp")
-        )
-        newer = (
-            last.join(stored, "way_id", "left")
-            .where("stamp IS NULL OR stamp < struct(edited_at, edit_id)")
-            .drop("stamp")
-        )
         winners, judged = run_together(
-            self.spark, lambda: stage(newer), lambda: stage(judge_edits(rows.dropDuplicates(["edit_id"]), self.grid))
+            self.spark,
+            lambda: stage(self._winners(rows, batch)),
+            lambda: stage(judge_edits(rows.dropDuplicates(["edit_id"]), self.grid)),
         )
         won = judged.join(winners, "edit_id", "left_semi")
-        ended = union_all(winners.where("is_delete"), won.where("fault IS NOT NULL")).selectExpr(
-            "way_id", *EDIT_ORDER, "false AS is_live"
-        )
-        ways = union_all(sound_ways(won, *EDIT_ORDER, "true AS is_live"), ended)
-
-        old_links, new_links = self.links.read(before=batch), way_links(won, self.grid).select(*schemas.TOPOLOGY_LINKS)
-
-        def update_nodes() -> None:
-            touched = stage(
-                old_links.join(winners, "way_id", "left_semi").unionByName(new_links).select("node_id").distinct()
-            )
-            staying = salted_join(old_links, touched, "node_id", how="left_semi").join(winners, "way_id", "left_anti")
-            self.nodes.commit(batch, self._tagged_nodes(staying.unionByName(new_links)), removed=touched)
-
+        ended = union_all(winners.where("is_delete"), won.where("fault IS NOT NULL")).select("way_id", *EDIT_ORDER)
+        ways = union_all(sound_ways(won, *EDIT_ORDER, "true AS is_live"), ended.withColumn("is_live", F.lit(False)))
+        new_links = way_links(won, self.grid).select(*schemas.TOPOLOGY_LINKS)
         run_together(
             self.spark,
-            update_nodes,
+            lambda: self._update_nodes(winners.select("way_id"), new_links, batch, stage),
             lambda: self.ways.commit(batch, ways),
             lambda: self.links.commit(batch, new_links, removed=winners),
             lambda: self.quarantine.commit(batch, _refused(judged)),
@@ -160,7 +151,7 @@ class NodeTags(Follower):
         hit_nodes, tag = hits.select("node_id").distinct(), F.inline(tag_entries()).alias("tag_key", "tag_value")
         candidates = union_all(
             hits.select("node_id", tag, *EDIT_ORDER),
-            self.tags.read(before=batch).join(hit_nodes, "node_id", "left_semi"),
+            self.tags.read(before=batch, matching=hit_nodes),
             self.nodes.join(hit_nodes, "node_id", "left_semi").select("node_id", tag),
         )
         run_together(
