@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
 from waymesh.session import block_edges
-from waymesh.sources.scratch import stage, stage_counted, stage_measured
+from waymesh.sources.scratch import stage, stage_measured
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 _LEAST_EDGES_PER_TASK = 20_000
 _LEAST_SHRINKAGE = 0.2
+_PLACEHOLDER_SHARE = 0.1
 
 
 class Graph(NamedTuple):
@@ -32,10 +33,18 @@ class Graph(NamedTuple):
     blocks: int
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "Graph":
-        """Stage edges, to be cut into enough blocks to keep every core busy."""
+    def of(cls, edges: DataFrame, ids_follow_place: bool = False) -> "Graph":
+        """Stage edges, to be cut into enough blocks to keep every core busy.
+
+        A placeholder coordinate on many nodes would draw streets from everywhere into its
+        blocks. If node ids roughly follow place, the edges are then cut by id instead.
+        """
         spark = edges.sparkSession
-        staged, size = stage_counted(edges)
+        commonest = F.expr("coalesce(get(approx_top_k(locality, 1, 100), 0).count, 0)")
+        staged, measured = stage_measured(edges, size=F.count("*"), commonest=commonest)
+        size = measured["size"]
+        if ids_follow_place and measured["commonest"] > _PLACEHOLDER_SHARE * size:
+            staged = staged.withColumn("locality", F.expr("if(src = 0 OR dst = 0, src + dst, least(src, dst))"))
         busy = min(spark.sparkContext.defaultParallelism, 2 + size // _LEAST_EDGES_PER_TASK)
         return cls(staged, size, max(busy, _blocks_needed(spark, size)))
 

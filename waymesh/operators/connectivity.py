@@ -9,7 +9,7 @@ from waymesh.graph.components import component_labels, group_members
 from waymesh.graph.cuts import bridges, dead_end_edges
 from waymesh.graph.paths import shortest_routes
 from waymesh.graph.strong import reached_both_ways, strong_labels
-from waymesh.operators.network import Network, segment_locality
+from waymesh.operators.network import Network, with_locality
 from waymesh.operators.skew import salted_join
 from waymesh.session import run_together
 from waymesh.sources.scratch import stage, stage_counted
@@ -24,13 +24,13 @@ def _with_ids(nodes: DataFrame) -> DataFrame:
 def islands(network: Network) -> DataFrame:
     """Every located node with its component's lowest id and size, and whether that is the largest."""
     nodes = network.places().selectExpr("node_id", "node_id AS node")
-    members, main = group_members(nodes, component_labels(Graph.of(network.edges())))
+    members, main = group_members(nodes, component_labels(Graph.of(network.edges(), ids_follow_place=True)))
     return members.selectExpr(*_COMPONENT).withColumn("is_main", F.col("component_id") == main)
 
 
 def one_way_traps(network: Network) -> DataFrame:
     """Every network node with its strong component, and how that relates to the largest one."""
-    graph = Graph.of(network.arcs().drop("weight"))
+    graph = Graph.of(network.arcs().drop("weight"), ids_follow_place=True)
     members, main = group_members(_with_ids(nodes_of(graph.edges)), strong_labels(graph))
     members = stage(members.selectExpr(*_COMPONENT))
 
@@ -50,7 +50,7 @@ def one_way_traps(network: Network) -> DataFrame:
 
 def single_points_of_failure(network: Network) -> DataFrame:
     """The edges on no cycle, with the number of nodes on the smaller side."""
-    graph = Graph.of(network.edges())
+    graph = Graph.of(network.edges(), ids_follow_place=True)
     found, (members, _) = run_together(
         graph.edges.sparkSession,
         lambda: bridges(graph),
@@ -62,7 +62,7 @@ def single_points_of_failure(network: Network) -> DataFrame:
 
 def core_and_branches(network: Network) -> DataFrame:
     """Every network node: whether it is in the meshed core, else where and how deep its branch hangs on it."""
-    graph = Graph.of(network.edges())
+    graph = Graph.of(network.edges(), ids_follow_place=True)
     pruned = dead_end_edges(graph)
     ends = union_all(
         graph.edges.selectExpr("explode(array(src, dst)) AS node", "1 AS edges"),
@@ -83,10 +83,10 @@ def chains(network: Network) -> DataFrame:
 
     The graph that is labelled has the edges as its nodes, joined wherever exactly two of them meet.
     """
-    uses = network.segments().groupBy(
+    uses = with_locality(network.segments()).groupBy(
         F.least("from_node", "to_node").alias("node_a"), F.greatest("from_node", "to_node").alias("node_b"), "way_id"
     )
-    uses = stage(uses.agg(F.min("length_m").alias("length_m"), F.min(segment_locality()).alias("locality")))
+    uses = stage(uses.agg(F.min("length_m").alias("length_m"), F.min("locality").alias("locality")))
     edges = uses.groupBy("node_a", "node_b").agg(
         F.min("length_m").alias("length_m"), F.min("locality").alias("locality")
     )

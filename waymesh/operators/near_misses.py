@@ -8,10 +8,10 @@ a site's size and the ranks of the mates there follow both the number of candida
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymesh.functions.geodesy import HERE, place
+from waymesh.functions.geodesy import HERE, TIE_M, place
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import scan_in_order
-from waymesh.operators.proximity import nearest, pairs_within
+from waymesh.operators.proximity import pairs_within
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.scratch import stage
 
@@ -21,18 +21,25 @@ def near_misses(network: Network, radius_m: float) -> DataFrame:
     both_ends = "stack(2, from_node, to_node, from_lon, from_lat, to_node, from_node, to_lon, to_lat)"
     ends = stage(network.segments().selectExpr("way_id", f"{both_ends} AS (node_id, other, lon, lat)"))
     nodes = stage(_ranked_by_site(ends))
-    reached = stage(_sites_in_reach(nodes, radius_m))
-    first_free_rank = "array_min(array_except(sequence(1L, size(mates) + 1), mates)) AS rank"
-    free = (
-        reached.join(_mates(network, ends, nodes, reached), ["node_id", "site"], "left")
-        .withColumn("mates", F.expr("coalesce(mates, array())"))
-        .selectExpr("node_id", "site", "gap_m", "size - size(mates) AS free", first_free_rank)
-        .where("free > 0")
+    sites = nodes.where("rank = 1").selectExpr("site", "size", "lon AS site_lon", "lat AS site_lat")
+    dead_ends = stage(_with_mates(network, ends, nodes, radius_m))
+
+    def open_sites(seekers: DataFrame) -> DataFrame:
+        pairs = pairs_within(seekers, sites, radius_m, {"gap_m": (HERE, place("site_"))})
+        return pairs.withColumn("free", F.expr("size - coalesce(mates[site].taken, 0)")).where("free > 0")
+
+    # The pairs are made twice and reduced at once, so that those of a crowded spot are never stored or shuffled.
+    totals = open_sites(dead_ends).groupBy("node_id").agg(F.sum("free"), F.min("gap_m"))
+    found = stage(dead_ends.join(totals.toDF("node_id", "candidate_count", "least"), "node_id"))
+    tied = (
+        open_sites(found)
+        .where(f"gap_m <= least + {TIE_M}D")
+        .selectExpr("node_id", "candidate_count", "gap_m", "site", "coalesce(mates[site].first_free, 1) AS rank")
         .transform(stage)
     )
-    candidates = salted_join(free, nodes.selectExpr("site", "rank", "node_id AS near_node_id"), ["site", "rank"])
-    counts = free.groupBy("node_id").agg(F.sum("free").alias("candidate_count"))
-    return counts.join(nearest(candidates, ["node_id"], "gap_m", ["near_node_id"]).drop("least"), "node_id")
+    named = salted_join(tied, nodes.selectExpr("site", "rank", "node_id AS near_node_id"), ["site", "rank"])
+    lowest = named.groupBy("node_id", "candidate_count").agg(F.expr("min(struct(near_node_id, gap_m)) AS near"))
+    return lowest.select("node_id", "candidate_count", "near.*")
 
 
 def _ranked_by_site(ends: DataFrame) -> DataFrame:
@@ -43,21 +50,17 @@ def _ranked_by_site(ends: DataFrame) -> DataFrame:
     return scan_in_order(nodes, "site", ["node_id"], split=split, running={"rank": "1"}, totals={"size": "1"})
 
 
-def _sites_in_reach(nodes: DataFrame, radius_m: float) -> DataFrame:
-    """Each dead end with each site in reach that holds another node."""
-    sites = nodes.where("rank = 1").selectExpr("site", "size", "lon AS site_lon", "lat AS site_lat")
-    dead_ends = nodes.where("dead_end").selectExpr("node_id", *HERE, "site AS own_site")
-    pairs = pairs_within(dead_ends, sites, radius_m, {"gap_m": (HERE, place("site_"))})
-    return pairs.where("site != own_site OR size > 1").select("node_id", "site", "size", "gap_m")
-
-
-def _mates(network: Network, ends: DataFrame, nodes: DataFrame, reached: DataFrame) -> DataFrame:
-    """Per dead end and reached site, the ranks of its `mates` there, itself included."""
-    members = ends.select("way_id", "node_id").distinct()
-    residents = salted_join(nodes.select("site", "node_id", "rank"), reached.select("site").distinct(), "site")
-    mates = network.join_by_way(
-        network.join_by_node(members, residents).select("way_id", "site", "rank"),
-        network.join_by_node(members, reached.select("node_id", "site")),
-        also_on=["site"],
+def _with_mates(network: Network, ends: DataFrame, nodes: DataFrame, radius_m: float) -> DataFrame:
+    """Each dead end with `mates`: per site in reach, how many nodes they and it take, and the first rank left."""
+    members = stage(network.join_by_node(ends.select("way_id", "node_id").distinct(), nodes))
+    dead_ends = members.where("dead_end").select("way_id", "node_id", *HERE)
+    others = members.selectExpr("way_id", "site", "rank", "lon AS site_lon", "lat AS site_lat")
+    first_free = "array_min(array_except(sequence(1L, size(ranks) + 1), ranks))"
+    entry = f"struct(site, struct(size(ranks) AS taken, {first_free} AS first_free))"
+    return (
+        pairs_within(dead_ends, others, radius_m, {"gap_m": (HERE, place("site_"))}, same=["way_id"])
+        .groupBy("node_id", *HERE, "site")
+        .agg(F.collect_set("rank").alias("ranks"))
+        .groupBy("node_id", *HERE)
+        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS mates"))
     )
-    return mates.groupBy("node_id", "site").agg(F.collect_set("rank").alias("mates"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import estimated_bytes, union_all
@@ -22,12 +22,18 @@ from waymesh.sources.topology_tables import Topology
 
 # Rendering ways is slow for their bytes, so their ranges are kept smaller than Spark would make them.
 _LEAST_RANGE_BYTES = 256 << 10
+_STEPS_PER_STRETCH = 1024
 
 
-def segment_locality() -> Column:
-    """Where a segment lies, for cutting a graph into compact blocks. Node 0 stands for no place and is avoided."""
-    lies_at_start = F.expr("to_node = 0 OR (from_node != 0 AND from_node < to_node)")
-    return F.when(lies_at_start, z_order(FROM)).otherwise(z_order(TO))
+def with_locality(segments: DataFrame) -> DataFrame:
+    """Add where each segment lies, for cutting a graph into compact blocks. Node 0 stands for no place.
+
+    A stretch of a way shares the place of its first segment, so even a way that jumps about seldom
+    changes blocks.
+    """
+    place = F.when(F.expr("to_node = 0"), z_order(FROM)).otherwise(z_order(TO))
+    stretch = Window.partitionBy("way_id", F.expr(f"step div {_STEPS_PER_STRETCH}")).orderBy("step")
+    return segments.withColumn("locality", F.first(place).over(stretch.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 class Network:
@@ -127,19 +133,15 @@ class Network:
 
     def edges(self) -> DataFrame:
         """One row per edge: the lower id `src`, the higher id `dst`, and its `locality`."""
-        ends = self.segments().select(
-            F.least("from_node", "to_node").alias("src"),
-            F.greatest("from_node", "to_node").alias("dst"),
-            segment_locality().alias("locality"),
-        )
-        return ends.distinct()
+        ends = F.least("from_node", "to_node").alias("src"), F.greatest("from_node", "to_node").alias("dst")
+        return with_locality(self.segments()).groupBy(*ends).agg(F.min("locality").alias("locality"))
 
     def arcs(self) -> DataFrame:
         """One row per segment and permitted direction: `src`, `dst`, its length as `weight`, and `locality`."""
         directions = """inline(array(
             named_struct('src', from_node, 'dst', to_node, 'permitted', forward),
             named_struct('src', to_node, 'dst', from_node, 'permitted', backward)))"""
-        segments = self.road_segments().withColumn("locality", segment_locality())
+        segments = with_locality(self.road_segments())
         return segments.selectExpr(directions, "length_m AS weight", "locality").where("permitted").drop("permitted")
 
     def assemble(self, links: DataFrame, whole: bool = False) -> DataFrame:

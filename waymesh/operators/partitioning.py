@@ -34,7 +34,7 @@ def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
     if not 1 <= regions <= _MOST_CELLS:
         raise ValueError(f"regions must be from 1 to {_MOST_CELLS}")
     spark = network.nodes.sparkSession
-    graph = Graph.of(network.edges())
+    graph = Graph.of(network.edges(), ids_follow_place=True)
     places = network.places().join(nodes_of(graph.edges).toDF("node_id"), "node_id")
     ranked, total = rank_rows(
         places.select("node_id", "lon", "lat", z_order().alias("spot")), ["spot", "node_id"], "rank"

@@ -28,12 +28,16 @@ def join_on_cells(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def pairs_within(
-    left: DataFrame, right: DataFrame, radius_m: float, places: Mapping[str, tuple[Place, Place]]
+    left: DataFrame,
+    right: DataFrame,
+    radius_m: float,
+    places: Mapping[str, tuple[Place, Place]],
+    same: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs of rows for which each (left place, right place) is at most `radius_m` apart.
 
-    The keys of `places` name the new distance columns. A right row sits in one cube of an earth-centred
-    grid, and a left row visits the few cubes that its radius reaches.
+    The keys of `places` name the new distance columns, and the rows must agree in the columns `same`. A
+    right row sits in one cube of an earth-centred grid, and a left row visits the few that its radius reaches.
     """
     side_m = 4 * radius_m * len(places)
     reach = f"{1.001 * radius_m / side_m}D"
@@ -46,8 +50,8 @@ def pairs_within(
                 "*", f"explode(sequence(floor({axis} - {reach}), floor({axis} + {reach}))) AS {cubes[-1]}"
             )
     pairs = join_on_cells(
-        visiting.selectExpr(*left.columns, f"xxhash64({', '.join(cubes)}) AS cell"),
-        right.selectExpr("*", f"xxhash64({', '.join(homes)}) AS cell"),
+        visiting.selectExpr(*left.columns, f"xxhash64({', '.join([*same, *cubes])}) AS cell"),
+        right.selectExpr("*", f"xxhash64({', '.join([*same, *homes])}) AS cell").drop(*same),
     )
     measured = with_computed(pairs, **{name: distance_m(*ends) for name, ends in places.items()})
     return measured.where(" AND ".join(f"{name} <= {radius_m}" for name in places))

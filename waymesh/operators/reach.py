@@ -16,7 +16,11 @@ MAIN_CLASSES = ("motorway", "trunk", "primary")
 
 
 def _arcs_and_depots(network: Network) -> tuple[Graph, DataFrame]:
-    return run_together(network.nodes.sparkSession, lambda: Graph.of(network.arcs()), lambda: stage(network.depots()))
+    return run_together(
+        network.nodes.sparkSession,
+        lambda: Graph.of(network.arcs(), ids_follow_place=True),
+        lambda: stage(network.depots()),
+    )
 
 
 def nearest_depots(network: Network) -> DataFrame:
@@ -83,7 +87,7 @@ def estimate_betweenness(network: Network, sources: int, seed: int) -> DataFrame
     shortest = arcs.where("permitted AND src != dst").groupBy("src", "dst").agg(F.min("piece").alias("piece"))
     graph, (junctions, junction_count) = run_together(
         spark,
-        lambda: Graph.of(shortest.select("src", "dst", "piece.*")),
+        lambda: Graph.of(shortest.select("src", "dst", "piece.*"), ids_follow_place=True),
         lambda: stage_counted(nodes_of(edges.selectExpr("from_node AS src", "to_node AS dst"))),
     )
     drawn = junctions.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waymesh.functions.geodesy import FROM, TO, bearing
 from waymesh.functions.tags import set_tags
-from waymesh.operators.network import Network, segment_locality
+from waymesh.operators.network import Network, with_locality
 from waymesh.operators.proximity import crowd_size
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.scratch import stage
@@ -31,12 +31,12 @@ def pieces(network: Network) -> DataFrame:
     """One row per stretch of a way between junctions, with its ends, length, directions, class and `locality`."""
     stops = network.along_ways(network.stops(), "step", totals={"stops": "1"}).where("stops > 1").drop("stops")
     segments = _in_pieces(network, stops).where("from_node IS NOT NULL")
-    merged = segments.groupBy("way_id", "piece_no").agg(
+    merged = with_locality(segments).groupBy("way_id", "piece_no").agg(
         F.min_by("from_node", "step").alias("from_node"),
         F.max_by("to_node", "step").alias("to_node"),
         F.expr("int(count(*)) AS segment_count"),
         F.sum("length_m").alias("length_m"),
-        F.min(segment_locality()).alias("locality"),
+        F.min("locality").alias("locality"),
     )
     return network.join_by_way(merged, network.roads().select("way_id", "forward", "backward", "highway"))
 
