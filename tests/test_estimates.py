@@ -168,6 +168,20 @@ def test_only_plain_positive_numbers_are_speed_labels(spark, tmp_path):
     )
 
 
+def test_one_train_way_is_enough_for_both_models(spark, tmp_path):
+    ways = [(1, None, None, '{"highway": "track", "maxspeed": 20}'), (5, None, None, '{"highway": "path"}')]
+    folder = write_tables(tmp_path, stored_ways=ways)
+    classes, speeds = run_together(
+        spark,
+        *(
+            lambda job=job: rows_of(job(spark, folder))
+            for job in (models.predict_highway_class, models.impute_maxspeed)
+        ),
+    )
+    assert_same_rows(classes, [(1, "train", "track", "track", 1.0), (5, "test", "path", "track", 1.0)])
+    assert_same_rows(speeds, [(1, "train", 20, 20.0), (5, "unlabelled", None, 20.0)])
+
+
 def test_a_planted_oddity_ranks_first(spark, small, tmp_path):
     tables = Tables(small)
     planted = next(way for way in tables.ways if tables.tag(way, "highway") == "residential")

@@ -38,6 +38,14 @@ def stretched():
     return [(a, b, spot) for spot, (a, b) in enumerate(path + tail[::-1] + ring)]
 
 
+def archipelago():
+    """Many small random graphs, each spread over a few neighbouring blocks."""
+    chance, arcs = random.Random(8), set()
+    for first in range(0, 400, 10):
+        arcs |= {tuple(chance.sample(range(first, first + 10), 2)) for _ in range(chance.randrange(4, 16))}
+    return [(a, b, a + chance.randrange(15)) for a, b in sorted(arcs)]
+
+
 def graph_of(session, arcs):
     rows = [{"src": a, "dst": b, "locality": spot, "weight": float(weight(a, b))} for a, b, spot in arcs]
     return Graph.of(session.createDataFrame(pa.Table.from_pylist(rows)))
@@ -57,7 +65,7 @@ def parts(labels):
     )
 
 
-@pytest.mark.parametrize("shape", [scattered, stretched])
+@pytest.mark.parametrize("shape", [scattered, stretched, archipelago])
 def test_components_bridges_and_dead_ends(session, shape):
     edges = {(min(a, b), max(a, b)): spot for a, b, spot in shape()}
     graph = graph_of(session, [(*edge, spot) for edge, spot in edges.items()])
@@ -76,7 +84,7 @@ def test_components_bridges_and_dead_ends(session, shape):
     )
 
 
-@pytest.mark.parametrize("shape", [scattered, stretched])
+@pytest.mark.parametrize("shape", [scattered, stretched, archipelago])
 def test_strong_components(session, shape):
     arcs = [arc[:2] for arc in shape()]
     expected = graphs.strong_components(adjacent(arcs), adjacent([arc[::-1] for arc in arcs]))
@@ -95,3 +103,12 @@ def test_competing_sources_tie_to_the_lowest_across_blocks(session):
     ]
     labels = shortest_routes(graph_of(session, scattered()), seeds).select("node", "distance", "source")
     assert_same_rows(labels, map(min, group(routes, lambda route: route[0]).values()))
+
+
+def test_a_lower_source_wins_only_within_the_tolerance(session):
+    trunk = [{"src": node, "dst": node + 1, "locality": node, "weight": 1.0} for node in range(10, 100)]
+    feeders = [{"src": source, "dst": 10, "locality": 50 * source, "weight": 9 - source / 10} for source in (1, 2, 3)]
+    graph = Graph.of(session.createDataFrame(pa.Table.from_pylist(trunk + feeders)))
+    seeds = session.range(1, 4).selectExpr("0 AS search", "id AS node", "id AS source")
+    labels = shortest_routes(graph, seeds, tolerance=0.15).where("node >= 10").select("node", "source")
+    assert_same_rows(labels, [(node, source) for node in range(10, 101) for source in (2, 3)])

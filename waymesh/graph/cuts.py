@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.graph.blocks import Graph, shrink
-from waymesh.graph.local import Block, depth_first, grouped, kernel_rows
+from waymesh.graph.local import Block, Forest, depth_first, grouped, kernel_rows
 from waymesh.graph.trees import spanning_cuts
 
 
@@ -39,24 +39,19 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
 
     # In a depth-first forest every edge joins a node to an ancestor, so +1 and -1 count those leaving a subtree.
     downward = rank[tails] < rank[heads]
-    leaving = (np.bincount(heads[downward], minlength=size) - np.bincount(tails[downward], minlength=size)).tolist()
-    merged = np.zeros(size, np.int64)
+    upward_edges = np.bincount(heads[downward], minlength=size) - np.bincount(tails[downward], minlength=size)
+    has_names = edges["node_a"].is_valid().to_numpy()
+    local_bridge = (parent >= 0) & has_names[entry] & (_subtree_sums(forest, parent, upward_edges) == 1)
+    hides_a_port = _subtree_sums(forest, parent, is_port) > 0
+    decided, undecided = local_bridge & ~hides_a_port, local_bridge & hides_a_port
+
+    # Every other node moves into its nearest ancestor that stays. A port lives on, so only its load moves.
+    moved = ~undecided & (parent >= 0)
+    home = np.where(moved, parent, np.arange(size))
+    while (home[home] != home).any():
+        home = home[home]
+    merged, carried = np.zeros((2, size), np.int64)
     np.add.at(merged, block.src, edges["weight"].to_numpy())
-    below, ports_below, parents = (merged + 1).tolist(), is_port.tolist(), parent.tolist()
-    for node in forest.left:
-        if (above := parents[node]) >= 0:
-            leaving[above] += leaving[node]
-            below[above] += below[node]
-            ports_below[above] |= ports_below[node]
-    local_bridge = (parent >= 0) & (np.array(leaving) == 1) & edges["node_a"].is_valid().to_numpy()[entry]
-    decided, undecided = local_bridge & ~np.array(ports_below), local_bridge & np.array(ports_below)
-
-    homes, stays = list(range(size)), (undecided | (parent < 0)).tolist()
-    for node in forest.entered:
-        if not stays[node]:
-            homes[node] = homes[parents[node]]
-    home, moved = np.array(homes), ~np.array(stays)
-    carried = np.zeros(size, np.int64)
     np.add.at(carried, home, (merged + (moved & ~is_port)) * is_port[forest.root])
 
     def rows(
@@ -73,7 +68,7 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
     nothing = np.zeros(size, np.int64)
     return pa.concat_tables(
         [
-            rows(decided, parent, np.array(below), is_named=True, is_decided=True),
+            rows(decided, parent, _subtree_sums(forest, parent, merged + 1), is_named=True, is_decided=True),
             rows(undecided, home[parent], nothing, is_named=True),
             rows(moved & is_port, home, nothing, is_named=False),
             rows(carried > 0, home, carried, is_named=False),
@@ -81,6 +76,14 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
     )
 
 
+def _subtree_sums(forest: Forest, parent: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums, parents = values.tolist(), parent.tolist()
+    for node in forest.left:
+        if parents[node] >= 0:
+            sums[parents[node]] += sums[node]
+    return np.array(sums)
+
+
 def dead_end_edges(graph: Graph) -> DataFrame:
     """The edges (`src` below `dst`, with `locality`) that go when leaves are removed until none is left."""
     decided, rest = shrink(

@@ -57,7 +57,8 @@ def salted_join(
     if not hot:
         return rows.join(lookup, keys, how)
     salts = F.when(marker.isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = rows.withColumn("salt", F.pmod(F.hash(*hashable), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
 

@@ -15,6 +15,8 @@ from waymesh.operators.topology import place_nodes
 from waymesh.operators.ways import judge_ways, linked, overflows, way_links, way_refs
 from waymesh.sources.scratch import stage
 
+_MERGE_LANES = 256
+
 
 def _node_owners(uses: DataFrame, *keys: str) -> DataFrame:
     """Per node, its `links` and its `owner`: the only way that uses it, or null if it is shared."""
@@ -207,6 +209,14 @@ def estimate_hot_nodes(links: DataFrame, one_in: int = 1000) -> DataFrame:
     The sketch errs by under a quarter of that share. Cutting at three quarters therefore reports every id
     with the full share and none with less than half of it.
     """
-    sketched = links.selectExpr(f"approx_top_k(node_id, {2 * one_in}, {16 * one_in}) AS top", "count(*) AS total_links")
-    counted = sketched.selectExpr("inline(top) AS (node_id, link_estimate)", "total_links")
+    tracked = 16 * one_in
+    # Tasks' sketches are merged in two steps, so that no single task receives one from every other.
+    lanes = links.withColumn("lane", F.pmod(F.spark_partition_id(), _MERGE_LANES)).groupBy("lane")
+    sketches = lanes.agg(F.expr(f"approx_top_k_accumulate(node_id, {tracked}) AS sketch"), F.count("*").alias("links"))
+    # Without a grouping key, a task that has no sketch makes the merge fail.
+    merged = sketches.groupBy(F.expr("lane >= 0")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("links").alias("total_links")
+    )
+    top = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (node_id, link_estimate)"
+    counted = merged.selectExpr(top, "total_links")
     return counted.where(f"link_estimate * {4 * one_in} >= 3 * total_links")

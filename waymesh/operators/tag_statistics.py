@@ -43,7 +43,7 @@ def association_rules(rows: DataFrame, one_in: int, least_confidence: float) ->
     """Rules by which a set of tags implies another tag, and that hold on two rows and one in `one_in` at least."""
     baskets, total = stage_counted(spread_if_small(rows.select("tags")).select(tag_items().alias("items")))
     least_count = max(2, math.ceil(total / one_in))
-    # FPGrowth rounds share * total up, so half a row less is safe from floating-point error.
+    # FPGrowth takes the ceiling of share * total, so half a row less is safe from floating-point error.
     miner = FPGrowth(
         minSupport=min(1.0, (least_count - 0.5) / max(total, 1)), numPartitions=shuffle_partitions(rows.sparkSession)
     )

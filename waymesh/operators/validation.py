@@ -9,15 +9,19 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.operators.topology import geom_as_text
 from waymesh.operators.ways import judge_rows, way_links, with_lower_uuid
+from waymesh.sources.scratch import Stage, stage
 from waymesh.sources.topology_tables import Topology
 
 REJECT_COLUMNS = ["source", "osm_id", "arc_uuid", "geom", "tags", "reason", "copies"]
 _VERDICTS = {"accepted": "NULL", "refused": "NOT NULL"}
 
 
-def rejected_ways(ways: DataFrame, judged: DataFrame, source: str = "way") -> DataFrame:
-    """Each distinct raw row of a faulty way, whole, with its `reason` and number of `copies`."""
-    reasons = judged.where("fault IS NOT NULL").selectExpr("way_id AS osm_id", "fault AS reason")
+def rejected_ways(ways: DataFrame, judged: DataFrame, source: str = "way", keep: Stage = stage) -> DataFrame:
+    """Each distinct raw row of a faulty way, whole, with its `reason` and number of `copies`.
+
+    The faulty ids are staged. Spark then knows when they are few, and does not shuffle the raw table for them.
+    """
+    reasons = keep(judged.where("fault IS NOT NULL").selectExpr("way_id AS osm_id", "fault AS reason"))
     nameless = ways.where("osm_id IS NULL").withColumn("reason", F.lit("no_id"))
     refused = salted_join(ways, reasons, "osm_id").unionByName(nameless)
     distinct = refused.groupBy("osm_id", "arc_uuid", geom_as_text(ways), "tags", "reason")
@@ -54,7 +58,7 @@ def _finding(rows: DataFrame, rule: str, *key: str) -> DataFrame:
 
 def raw_key_violations(ways: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """What would break the topology's keys or its UUID match if raw ways were loaded unchecked."""
-    repeated_ids = _counted(ways, "osm_id").where("n > 1")
+    repeated_ids = stage(_counted(ways, "osm_id").where("n > 1"))
     owners = with_lower_uuid(ways.where("arc_uuid IS NOT NULL")).select("arc_uuid", "osm_id").distinct()
 
     # Only rows that share their id can share a link, so no others are decoded.

@@ -92,7 +92,7 @@ class LiveTopology(Follower):
                 lambda: self.ways.create(sound_ways(judged, "NULL AS edited_at", "NULL AS edit_id", "true AS is_live")),
                 lambda: self.links.create(links),
                 lambda: self.nodes.create(self._tagged_nodes(links)),
-                lambda: self.rejects.create(rejected_ways(ways, judged)),
+                lambda: self.rejects.create(rejected_ways(ways, judged, keep=stage)),
             )
 
     def _winners(self, edits: DataFrame, batch: int) -> DataFrame:
