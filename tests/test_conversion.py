@@ -16,6 +16,8 @@ from waymesh.config import Config
 from waymesh.conversion import convert, export
 from waymesh.functions.grid import Grid
 from waymesh.functions.xml import XmlStyle
+from waymesh.operators.connectivity import islands
+from waymesh.operators.network import Network
 from waymesh.operators.topology import connect
 from waymesh.operators.validation import broken_keys, rejected_ways, require_unique_keys
 from waymesh.operators.ways import judge_ways
@@ -203,6 +205,13 @@ def test_extra_columns_map_tags_and_another_layer_key_are_accepted(spark):
     ]
 
 
+def test_a_lazy_topology_takes_point_tags_and_feeds_the_network_operators(store):
+    topology = connect(store.load("input_ways"), store.load("input_points"))
+    tagged = topology.nodes.where("tags IS NOT NULL").select("node_id", "tags")
+    assert_same_rows(tagged, [(A, "{}"), (B, '{"name":"X & Y"}'), (C, '{"ref":"a"}')])
+    assert_same_rows(islands(Network(topology)).where("NOT is_main").select("node_id"), [(F,), (G,), (H,)])
+
+
 def test_a_way_without_an_id_is_refused(spark):
     ways = spark.sql("SELECT bigint(NULL) AS osm_id, 'u' AS arc_uuid, 'POINT(2 48)' AS geom, '{}' AS tags")
     assert connect(ways).links.isEmpty()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.ordering import rank_rows
-from waymesh.operators.points import tag_nodes
+from waymesh.operators.points import judge_points, tag_nodes
 from waymesh.operators.ways import judge_ways, way_links, with_lower_uuid
 from waymesh.sources import schemas
 from waymesh.sources.topology_tables import Topology
