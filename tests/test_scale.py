@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_job_is_right, assert_same_rows, settings
 from tests.odd_tables import odd_tables, pairs_text, write_tables
+from waymesh.functions.frames import estimated_bytes
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys, join_many_to_many, salted_join
 from waymesh.operators.topology import connect
@@ -35,15 +36,32 @@ def skewed(spark):
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, skewed, how):
     lookup = spark.range(0, 997, 2).selectExpr("id AS key", "id * 7 AS found")
     with settings(spark, NO_SHORTCUTS):
-        assert hot_keys(skewed, "key") == [0]
+        assert list(hot_keys(skewed, "key").listed.values()) == [[0]]
         joined = salted_join(skewed, lookup, "key", how=how)
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
         assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
-def test_a_key_may_be_hot_on_either_side(crowded):
+def test_a_hot_key_that_compresses_to_nothing_is_found(spark):
+    rows = stage(spark.range(5_000_000).selectExpr("0L AS key"))
+    assert estimated_bytes(rows) < 100_000
+    assert list(hot_keys(rows, "key").listed.values()) == [[0]]
+
+
+def test_any_number_of_hot_keys_is_spread(spark):
+    rows = stage(spark.range(61_000).selectExpr("if(id < 60000, id % 1500, id) AS key", "id"))
+    lookup = spark.range(0, 61_000, 2).selectExpr("id AS key", "id * 7 AS found")
+    with settings(spark, NO_SHORTCUTS | {HOT_KEY_ROWS: 10}):
+        joined = salted_join(rows, lookup, "key", how="left")
+        homes = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert homes.where("count > 1").count() == 1500
+        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize("hot_on_the_right", [1, 2])
+def test_a_key_may_be_hot_on_either_side(crowded, hot_on_the_right):
     left = crowded.range(60).selectExpr("if(id < 30, 1, id % 20) AS key", "id AS left_id")
-    right = crowded.range(60).selectExpr("if(id < 30, 2, id % 20) AS key", "id AS right_id")
+    right = crowded.range(60).selectExpr(f"if(id < 30, {hot_on_the_right}, id % 20) AS key", "id AS right_id")
     assert_same_rows(join_many_to_many(left, right, "key"), left.join(right, "key"))
 
 

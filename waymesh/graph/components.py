@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.graph.blocks import Graph, both_ways
-from waymesh.graph.local import Block
+from waymesh.graph.local import Block, lowest_connected
 from waymesh.operators.skew import salted_join
 from waymesh.sources.scratch import stage, stage_measured
 
@@ -46,17 +46,11 @@ def component_labels(graph: Graph, level: int = 0) -> DataFrame:
 
 
 def _local_roots(block: Block, level: int) -> pa.RecordBatch:
-    """Hook roots onto earlier ones and shorten the pointers, until no edge joins two trees."""
+    """Each node with the first of its component, in the pseudo-random order of the level."""
     mixed = (block.nodes.view(np.uint64) + np.uint64(level)) * _ODD_MULTIPLIER
     order = np.argsort((mixed ^ (mixed >> np.uint64(32))) * _ODD_MULTIPLIER)
     rank = np.argsort(order)
-    a, b, root = rank[block.src], rank[block.dst], np.arange(len(order))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while ((higher := root[root]) != root).any():
-            root = higher
-        a, b = root[a], root[b]
+    root = lowest_connected(len(order), rank[block.src], rank[block.dst])
     return pa.record_batch({"node": block.nodes[order], "root": block.nodes[order][root]})
 
 

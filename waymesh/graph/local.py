@@ -24,6 +24,21 @@ class Block(NamedTuple):
         return np.isin(self.nodes, rows["node"].to_numpy())
 
 
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each index below `size`, the lowest one that the edges between `a` and `b` connect it with.
+
+    Roots are hooked onto lower ones and the pointers are shortened, until no edge joins two trees.
+    """
+    root = np.arange(size)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((higher := root[root]) != root).any():
+            root = higher
+        a, b = root[a], root[b]
+    return root
+
+
 def grouped(size: int, owners: np.ndarray, *values: np.ndarray) -> list[list[tuple]]:
     """For each index below `size`, the tuples of `values` that it owns."""
     order = np.argsort(owners, kind="stable")

@@ -16,7 +16,7 @@ from waymesh.functions.frames import estimated_bytes, union_all
 from waymesh.functions.geodesy import FROM, TO, distance_m, located, z_order
 from waymesh.functions.tags import tag_text, tag_texts
 from waymesh.operators.ordering import scan_in_order
-from waymesh.operators.skew import hot_keys, salted_join
+from waymesh.operators.skew import HotKeys, hot_keys, salted_join
 from waymesh.session import hot_key_rows, shuffle_partitions
 from waymesh.sources.topology_tables import Topology
 
@@ -44,11 +44,11 @@ class Network:
         self.links = topology.links.select("way_id", "position", "node_id")
 
     @cached_property
-    def hot_nodes(self) -> list[int]:
+    def hot_nodes(self) -> HotKeys:
         return hot_keys(self.links, "node_id")
 
     @cached_property
-    def hot_ways(self) -> list[int]:
+    def hot_ways(self) -> HotKeys:
         return hot_keys(self.links, "way_id")
 
     def join_by_node(self, rows: DataFrame, lookup: DataFrame, on: str = "node_id", how: str = "inner") -> DataFrame:

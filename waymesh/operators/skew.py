@@ -4,17 +4,21 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 is usually an aggregate, so hot keys are salted explicitly.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import estimated_bytes
 from waymesh.session import hot_key_rows, shuffle_partitions
+from waymesh.sources.files import Files
+from waymesh.sources.scratch import stage
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 40
-_MOST_SALTED_KEYS = 1000
+_SALTS_PER_TASK = 4
+_KEYS_AS_LITERALS = 1000
 _SMALL_BYTES_PER_CORE = range(32 << 10, 4 << 20)
 
 
@@ -27,49 +31,102 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if estimated_bytes(table) // cores in _SMALL_BYTES_PER_CORE else table
 
 
-def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
-    """The heaviest values of `key` among those with more than about `limit` rows.
+@dataclass(frozen=True)
+class HotKeys:
+    """All hot values of a key, each with a number of salts that follows its size. False if there is none.
+
+    A few are `listed` by that number and become literals of the plan. More stay in a `table` of
+    `hot_key` and `hot_salts`, which is joined.
+    """
+
+    listed: dict[int, list] = field(default_factory=dict)
+    table: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return bool(self.listed) or self.table is not None
+
+    def with_salts(self, rows: DataFrame, key: Column, name: str = "salts") -> DataFrame:
+        """Add the number of salts for each row's `key`, which is 1 unless that is hot."""
+        if self.table is None:
+            known = (F.when(key.isin(values), salts) for salts, values in self.listed.items())
+            return rows.withColumn(name, F.coalesce(*known, F.lit(1)))
+        joined = rows.withColumn("hot_key", key).join(self.table, "hot_key", "left")
+        return joined.select(*rows.columns, F.coalesce("hot_salts", F.lit(1)).alias(name))
+
+
+def _is_small(rows: DataFrame, limit: int) -> bool:
+    """Whether `rows` cannot burden a task. Skewed columns compress best, so files are judged by their rows."""
+    if estimated_bytes(rows) >= limit * _BYTES_PER_ROW:
+        return False
+    paths = rows.inputFiles()
+    if not all(path.endswith(".parquet") for path in paths):
+        return False
+    return not paths or sum(map(Files(rows.sparkSession).parquet_rows, paths)) <= limit
+
+
+def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> HotKeys:
+    """The values of `key` with more than about `limit` rows.
 
     The answer comes from a sample and only shapes a plan, never a result. `rows` should be a table or
-    cheap to derive from one. A table too small to burden a single task is not read at all.
+    cheap to derive from one.
     """
     limit = limit or hot_key_rows(rows.sparkSession)
-    keys = rows.select(key)
-    if estimated_bytes(keys) < limit * _BYTES_PER_ROW:
-        return []
+    keys = rows.select(F.col(key).alias("hot_key"))
+    if _is_small(keys, limit):
+        return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counted = keys.sample(fraction, seed=1).dropna().groupBy(key).agg(F.count("*").alias("sampled"))
-    heaviest = counted.where(f"sampled > {limit * fraction}").orderBy(F.desc("sampled")).limit(_MOST_SALTED_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    tasks = f"least(pow(2, ceil(log2(count / {limit * fraction}D))), {shuffle_partitions(rows.sparkSession)})"
+    counted = keys.sample(fraction, seed=1).dropna().groupBy("hot_key").count().where(f"count > {limit * fraction}")
+    hot = counted.selectExpr("hot_key", f"int({_SALTS_PER_TASK} * {tasks}) AS hot_salts")
+    first = hot.orderBy("hot_salts").limit(_KEYS_AS_LITERALS + 1).collect()
+    if len(first) > _KEYS_AS_LITERALS:
+        return HotKeys(table=stage(hot))
+    listed = defaultdict(list)
+    for value, salts in first:
+        listed[salts].append(value)
+    return HotKeys(dict(listed))
+
+
+def _one_salt(rows: DataFrame, salts: str) -> Column:
+    """A salt that follows from the row alone, so that a repeated task gives it the same one."""
+    return F.pmod(F.hash(*(name for name, kind in rows.dtypes if "map<" not in kind)), salts)
+
+
+def _every_salt(salts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], hot: Sequence | None = None, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], hot: HotKeys | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Join so that `rows` with a hot key are spread over all partitions.
+    """Join so that `rows` with a hot key are spread over many partitions.
 
-    Their partners in `lookup` are repeated for each partition. `how` is `inner`, `left`, `left_semi` or
-    `left_anti`. Hot keys are looked for in `rows`, unless `hot` lists those of the first join column.
+    Their partners in `lookup` are repeated for each salt. `how` is `inner`, `left`, `left_semi` or
+    `left_anti`. Hot keys are looked for in `rows`, unless `hot` holds those of the first join column.
     """
     keys = [on] if isinstance(on, str) else on
     marker = F.xxhash64(*keys) if hot is None else F.col(keys[0])
     hot = hot_keys(rows.select(marker.alias("key")), "key") if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = F.when(marker.isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    spread = rows.withColumn("salt", F.pmod(F.hash(*hashable), salts))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = hot.with_salts(rows, marker).withColumn("salt", _one_salt(rows, "salts")).drop("salts")
+    repeated = hot.with_salts(lookup, marker).withColumn("salt", _every_salt("salts")).drop("salts")
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, limit: int | None = None) -> DataFrame:
-    """An inner join of two tables in which a key may be hot on either side."""
-    hot_left = hot_keys(left, key, limit)
-    hot_right = [value for value in hot_keys(right, key, limit) if value not in hot_left]
-    if not hot_right:
-        return salted_join(left, right, key, hot_left)
-    right_heavy = F.col(key).isin(hot_right)
-    return salted_join(left.where(~right_heavy), right.where(~right_heavy), key, hot_left).unionByName(
-        salted_join(right.where(right_heavy), left.where(right_heavy), key, hot_right)
-    )
+    """An inner join of two tables in which a key may be hot on either side, or on both.
+
+    The pairs of a hot key form a grid of the left rows' salts by the right rows' salts.
+    """
+    sides, salts = [left, right], []
+    for own, hot in enumerate([hot_keys(side, key, limit) for side in sides]):
+        if hot:
+            salts.append(f"salt_{own}")
+            sides = [
+                hot.with_salts(side, F.col(key))
+                .withColumn(salts[-1], _one_salt(side, "salts") if number == own else _every_salt("salts"))
+                .drop("salts")
+                for number, side in enumerate(sides)
+            ]
+    return sides[0].join(sides[1], [key, *salts]).drop(*salts)

@@ -5,7 +5,7 @@ one, such as a ferry or a line to a misplaced vertex, is first cut by coarse are
 cells only in areas where it has something to meet.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import with_computed
@@ -13,7 +13,7 @@ from waymesh.functions.geodesy import FROM, METRES_PER_DEGREE, TO
 from waymesh.functions.geometry import explode_strokes
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.proximity import crowd_size, join_on_cells
-from waymesh.operators.skew import hot_keys, salted_join
+from waymesh.operators.skew import HotKeys, hot_keys, salted_join
 from waymesh.operators.ways import linked
 from waymesh.sources.scratch import stage
 
@@ -100,14 +100,15 @@ def _crossing_shapes(shapes: DataFrame, grid: Grid) -> DataFrame:
     """The distinct pairs `a` and `b` of stroke shapes that cross, in both orders."""
     tips = {f"{end}_tip": F.xxhash64(grid.cell(f"{end}_lon"), grid.cell(f"{end}_lat")) for end in ("from", "to")}
     shapes = stage(shapes.distinct().withColumns(tips))
+    all_tips = shapes.selectExpr("explode(array(from_tip, to_tip)) AS tip")
+    hubs = hot_keys(all_tips, "tip", crowd_size(shapes.sparkSession))
+    shapes = _with_hub(shapes, hubs) if hubs else shapes
     # Long strokes can also meet each other where nothing else is; there an area serves as their cell.
     open_country = _along(shapes.where(_IS_LONG), "area").selectExpr(*shapes.columns, "xxhash64(0, area_x, area_y)")
     cells = _in_cells(shapes, _along(shapes.where(f"NOT {_IS_LONG}"), "area")).union(open_country)
     first, second = (cells.select("cell", F.struct(*shapes.columns).alias(name)) for name in ("a", "b"))
-
-    all_tips = shapes.selectExpr("explode(array(from_tip, to_tip)) AS tip")
-    if hubs := hot_keys(all_tips, "tip", crowd_size(shapes.sparkSession)):
-        first, second = _apart_by_hub(first, second, hubs)
+    if hubs:
+        first, second = _apart_by_hub(first, second)
 
     def straddles(line: str, other: str) -> str:
         return f"signum({_turn(line, f'{other}.from')}) * signum({_turn(line, f'{other}.to')}) < 0"
@@ -115,21 +116,23 @@ def _crossing_shapes(shapes: DataFrame, grid: Grid) -> DataFrame:
     crossing = f"""a.layer = b.layer AND a.from_tip < b.from_tip AND a.from_tip != b.to_tip
         AND a.to_tip NOT IN (b.from_tip, b.to_tip) AND {straddles('a', 'b')} AND {straddles('b', 'a')}"""
     pairs = join_on_cells(first, second).where(crossing).distinct().selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    return pairs.select(*(F.col(name).dropFields(*tips).alias(name) for name in ("a", "b")))
+    return pairs.select(*(F.col(name).dropFields(*tips, "hub").alias(name) for name in ("a", "b")))
 
 
-def _apart_by_hub(first: DataFrame, second: DataFrame, hubs: list[int]) -> tuple[DataFrame, DataFrame]:
-    """Subdivide cells so that the many strokes which end at one hub, and so cannot cross, never meet."""
+def _with_hub(shapes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add the first of a stroke's tips at which very many strokes end, if any, as `hub`."""
+    marked = hubs.with_salts(hubs.with_salts(shapes, F.col("from_tip"), "from_salts"), F.col("to_tip"), "to_salts")
+    hub = "CASE WHEN from_salts > 1 THEN from_tip WHEN to_salts > 1 THEN to_tip END AS hub"
+    return marked.selectExpr(*shapes.columns, hub)
 
-    def hub_of(side: str) -> Column:
-        own = (F.when(F.col(f"{side}.{tip}").isin(hubs), F.col(f"{side}.{tip}")) for tip in ("from_tip", "to_tip"))
-        return F.coalesce(*own)
 
-    parties = second.select("cell", hub_of("b").alias("party")).distinct()
-    visits = salted_join(first, parties, "cell").where(F.coalesce(F.col("party") != hub_of("a"), F.lit(True)))
+def _apart_by_hub(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Subdivide cells so that the many strokes which end at one hub, and so cannot cross, never meet."""
+    parties = second.selectExpr("cell", "b.hub AS party").distinct()
+    visits = salted_join(first, parties, "cell").where("coalesce(party != a.hub, true)")
     return (
-        visits.select(F.xxhash64("cell", "party").alias("cell"), "a"),
-        second.select(F.xxhash64("cell", hub_of("b")).alias("cell"), "b"),
+        visits.selectExpr("xxhash64(cell, party) AS cell", "a"),
+        second.selectExpr("xxhash64(cell, b.hub) AS cell", "b"),
     )
 
 

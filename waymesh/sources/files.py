@@ -1,5 +1,6 @@
 """Paths on whatever file system the cluster uses, through the session's Hadoop client."""
 
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -29,6 +30,11 @@ class Files:
     def _hadoop(self, name: str):
         return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
+    @cached_property
+    def _parquet_types(self) -> list:
+        names = "util.HadoopInputFile", "ParquetFileReader"
+        return [getattr(self._jvm, f"org.apache.parquet.hadoop.{name}") for name in names]
+
     def _resolve(self, path: str):
         resolved = self._path_type(path)
         return resolved.getFileSystem(self._conf), resolved
@@ -54,6 +60,15 @@ class Files:
         found = system.listStatus(resolved) if system.exists(resolved) else []
         return sorted(FileInfo(status.getPath().toString(), status.getLen()) for status in found)
 
+    def parquet_rows(self, path: str) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        source, opener = self._parquet_types
+        reader = opener.open(source.fromPath(self._path_type(path), self._conf))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def make_folder(self, folder: str) -> None:
         system, resolved = self._resolve(folder)
         system.mkdirs(resolved)
