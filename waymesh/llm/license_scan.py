@@ -5,8 +5,10 @@ in turn as a raw zstandard dictionary, templates are ranked by the bytes that th
 confirmed by comparing their wording with the block's, word for word.
 """
 
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from xxhash import xxh64_digest
 
 from waymesh.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
 from waymesh.llm.texts import map_texts
@@ -22,7 +25,9 @@ from waymesh.llm.texts import map_texts
 _FINDINGS = """licenses ARRAY<STRUCT<license: STRING, verdict: STRING, start: INT, end: INT, saving: DOUBLE,
     missing: ARRAY<STRING>, added: ARRAY<STRING>>>"""
 _WORD = re.compile(r"[0-9]++(?:\.[0-9]++)++|[^\W_]++")
-_LEVEL = 9
+_CODE_BYTES = 5
+# A match must be longer than one word.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": _CODE_BYTES + 1, "hash_log": 12, "chain_log": 12}
 # Passages have clause numbers and years. Only in a notice up to this long is a differing number a version.
 _NOTICE_WORDS = 60
 
@@ -53,9 +58,8 @@ class _Wording:
     def __init__(self, template: Template):
         self.license, self.words = template.license, [_spelling(word) for word in _WORD.findall(template.text)]
         content = _compressible(self.words)
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(_LEVEL, dictionary).compress
-        self._own_saving = max(len(zstandard.compress(content, _LEVEL)) - len(self._compress(content)), 1)
+        self._compress = _compressor(content)
+        self._own_saving = max(len(_compressor()(content)) - len(self._compress(content)), 1)
 
     def saving(self, content: bytes, plain_size: int) -> float:
         """The bytes that the template saves on some content, as a share of those that it saves on itself."""
@@ -83,16 +87,28 @@ class _Wording:
         return _Finding(self.license, verdict, start, end, round(saving, 4), missing, added)
 
 
+def _compressor(known: bytes = bytes(16)) -> Callable[[bytes], bytes]:
+    """Compresses with `known` as a raw dictionary. The default one helps with nothing, and gives the size to beat."""
+    dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+
+
 def _compressible(words: Sequence[str]) -> bytes:
-    """Words as bytes, padded because zstandard finds no match in the last eight."""
-    return f" {' '.join(words)} ".encode() + bytes(8)
+    """Words as codes of even length that look random, so that only shared phrases save bytes, not common letters.
+
+    The padding keeps the last words within reach of a match, and the whole worth compressing.
+    """
+    return b"".join(xxh64_digest(word.encode())[:_CODE_BYTES] for word in words) + bytes(32 + len(words))
 
 
 class _Scanner:
+    """Looks for templates of about one length, in blocks not much longer, where chance savings stay small."""
+
     def __init__(self, templates: Sequence[Template], cues: str, min_saving: float, min_coverage: float):
         self._wordings, self._cue = list(map(_Wording, templates)), re.compile(cues)
         self._min_saving, self._min_coverage = min_saving, min_coverage
-        self._compress = zstandard.ZstdCompressor(_LEVEL).compress
+        self._compress = _compressor()
         self._longest = self._reach = 1
         for wording in self._wordings:
             marks = [-1, *self._cue_places(wording.words), len(wording.words)]
@@ -120,7 +136,7 @@ class _Scanner:
         savings = ((wording.saving(content, plain_size), wording) for wording in self._wordings)
         return sorted((each for each in savings if each[0] >= self._min_saving), key=lambda each: -each[0])
 
-    def _findings(self, words: list[str]) -> Iterator[_Finding]:
+    def findings(self, words: list[str]) -> Iterator[_Finding]:
         """The best finding of each block, and then those of what is left on either side of it."""
         blocks = list(self._blocks(words))
         while blocks:
@@ -132,23 +148,25 @@ class _Scanner:
                 yield best._replace(start=start + best.start, end=start + best.end)
                 blocks += [(start, start + best.start), (start + best.end, end)]
 
-    def scan(self, text: str) -> list[tuple]:
-        """The findings of a text in order, with offsets in code points. Of overlapping ones the best stays."""
-        matches = list(_WORD.finditer(text))
-        findings = self._findings([_spelling(match[0]) for match in matches])
-        taken, kept = bytearray(len(matches)), []
-        for found in sorted(findings, key=_Finding.merit, reverse=True):
-            if not any(taken[found.start : found.end]):
-                taken[found.start : found.end] = b"\1" * (found.end - found.start)
-                kept.append(found._replace(start=matches[found.start].start(), end=matches[found.end - 1].end()))
-        return sorted(kept, key=lambda found: found.start)
+
+def _scan(text: str, scanners: Sequence[_Scanner]) -> list[_Finding]:
+    """The findings of a text in order, with offsets in code points. Of overlapping ones the best stays."""
+    matches = list(_WORD.finditer(text))
+    words = [_spelling(match[0]) for match in matches]
+    findings = (found for scanner in scanners for found in scanner.findings(words))
+    taken, kept = bytearray(len(words)), []
+    for found in sorted(findings, key=_Finding.merit, reverse=True):
+        if not any(taken[found.start : found.end]):
+            taken[found.start : found.end] = b"\1" * (found.end - found.start)
+            kept.append(found._replace(start=matches[found.start].start(), end=matches[found.end - 1].end()))
+    return sorted(kept, key=lambda found: found.start)
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     cues: str = CUES,
-    min_saving: float = 0.15,
+    min_saving: float = 0.25,
     min_coverage: float = 0.75,
 ) -> DataFrame:
     """Per row, `doc_id` and the `licenses` that its text states, in order.
@@ -163,13 +181,16 @@ def scan_licenses(
     Of templates that tie, the first listed wins. A null or empty text states none. Each row, repeated or not,
     gives one row, and other columns are ignored.
     """
+    by_length = defaultdict(list)
     for template in templates:
-        if not any(re.match(cues, _spelling(word)) for word in _WORD.findall(template.text)):
+        words = _WORD.findall(template.text)
+        if not any(re.match(cues, _spelling(word)) for word in words):
             raise ValueError(f"a template of {template.license} holds no cue, so it would never be found")
+        by_length[math.ceil(math.log(len(words), 4))].append(template)
 
     def kernel(texts: pa.Array) -> list[list]:
-        scanner = _Scanner(templates, cues, min_saving, min_coverage)
+        scanners = [_Scanner(group, cues, min_saving, min_coverage) for group in by_length.values()]
         has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
-        return [[scanner.scan(text.as_py()) if cued else [] for text, cued in zip(texts, has_cue)]]
+        return [[_scan(text.as_py(), scanners) if cued else [] for text, cued in zip(texts, has_cue)]]
 
     return map_texts(docs, kernel, _FINDINGS)
