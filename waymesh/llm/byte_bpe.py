@@ -1,17 +1,21 @@
 """Byte-level BPE with the tokenizers library, over slices of texts."""
 
 import json
+import re
 from itertools import chain, pairwise
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from waymesh.llm.chunks import ID, ChunkMemo, byte_pairs
 from waymesh.llm.texts import WHITESPACE, Packed
 
-_CHUNKS_PER_CALL = 256
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# Byte-level vocabularies spell the bytes that are invisible in Latin-1 with the characters from U+0100 on.
+_BYTE_LETTERS = {byte: 256 + rank for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 # The first bytes of the characters beyond ASCII that count as white space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -48,11 +52,16 @@ class ByteBpe:
         return self._memo.encode(packed, may_cut, self._tokenize, self._widths)
 
     def _tokenize(self, chunks: pa.Array) -> np.ndarray:
-        texts = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = ([texts[start : start + _CHUNKS_PER_CALL]] for start in range(0, len(texts), _CHUNKS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode(call, is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
-        return np.fromiter(chain.from_iterable(ids), ID)
+        """A plain word needs no splitting, so it goes straight to the tokenizer's model, which is twice as fast."""
+        raw, offsets = Packed.of(chunks)
+        spelt, merge, ids = raw.decode("latin-1").translate(_BYTE_LETTERS), self._tokenizer.model.tokenize, []
+        is_plain = pc.match_substring_regex(chunks.cast(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for (start, end), plain in zip(pairwise(offsets.tolist()), is_plain.tolist()):
+            if plain:
+                ids += [token.id for token in merge(spelt[start:end])]
+            else:
+                ids += self._tokenizer.encode(raw[start:end].decode(), add_special_tokens=False).ids
+        return np.array(ids, ID)
 
 
 def _splits_plainly(spec: dict) -> bool:
@@ -63,7 +72,7 @@ def _splits_plainly(spec: dict) -> bool:
         and spec["model"]["type"] == "BPE"
         and not any([spec["normalizer"], spec["truncation"], spec["padding"], spec["model"]["dropout"]])
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s|^\w+$", token["content"])
             for token in spec["added_tokens"]
         )
     )

@@ -9,7 +9,9 @@ from waymesh.functions.ragged import offsets_of
 
 # A rule is stored as three numbers, and each use of it saves one.
 _LEAST_USES = 4
-_LEAST_GAIN = 0.03
+_LEAST_GAIN = 0.05
+_SLOT_BITS = 19
+_MIXERS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 
 
 class Grammar(NamedTuple):
@@ -52,10 +54,9 @@ def compress(ids: np.ndarray) -> Grammar:
     sequence, terminals = ids.astype(np.int32), int(ids.max(initial=0)) + 1
     rules, length = np.zeros(0, np.int64), np.ones(terminals, np.int32)
     while len(sequence) > 1:
-        pairs = pa.array(sequence[:-1].astype(np.int64) << 32 | sequence[1:]).dictionary_encode()
+        places = _leading_places(sequence)
+        pairs = pa.array(sequence[places].astype(np.int64) << 32 | sequence[1:][places]).dictionary_encode()
         pair = pairs.indices.to_numpy().astype(np.intp)
-        places = _leading_places(pair)
-        pair = pair[places]
         is_rule = np.bincount(pair, minlength=len(pairs.dictionary)) >= _LEAST_USES
         replaced = np.flatnonzero(is_rule[pair])
         places = places[replaced]
@@ -70,11 +71,16 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(terminals, (rules >> 32).astype(np.int32), rules.astype(np.int32), length[terminals:], sequence)
 
 
-def _leading_places(pair: np.ndarray) -> np.ndarray:
-    """The places whose pair outranks the two that overlap it, by count and then by number; every other one of a run."""
-    counts = np.bincount(pair)
-    rank = (counts << 32 | np.arange(len(counts)))[pair]
-    leads = rank >= _LEAST_USES << 32
+def _leading_places(sequence: np.ndarray) -> np.ndarray:
+    """The places whose pair is frequent and outranks the two that overlap it; in a run, every other one.
+
+    Pairs are counted in hashed slots. A collision can upset their ranking, but never what a rule stands for.
+    """
+    symbols = sequence.view(np.uint32)
+    slots = (symbols[:-1] * _MIXERS[0] + symbols[1:] * _MIXERS[1] >> 32 - _SLOT_BITS).astype(np.intp)
+    counts = np.minimum(np.bincount(slots), (1 << 24) - 1).astype(np.uint32)
+    rank = counts.take(slots) << 8 | slots.astype(np.uint8)
+    leads = rank >= _LEAST_USES << 8
     leads[1:] &= rank[1:] >= rank[:-1]
     leads[:-1] &= rank[:-1] >= rank[1:]
     followers = np.flatnonzero(leads[1:] & leads[:-1]) + 1

@@ -1,6 +1,6 @@
 """A tokenised corpus as grammar-compressed files, from which any range of ids can be read.
 
-The folder holds two Parquet tables. `shards` has one row per megabyte or two of text: its documents, and the
+The folder holds two Parquet tables. `shards` has one row per million ids or so: its documents, and the
 rules, expansion lengths and sequence of its grammar. Each task writes one `run` of consecutive shards, and
 `manifest`, which is written last, says at which id of the corpus each run starts.
 """
@@ -14,14 +14,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymesh.functions.ragged import offsets_of
+from waymesh.functions.ragged import bounded_slices, offsets_of
 from waymesh.llm.byte_bpe import ByteBpe
 from waymesh.llm.chunks import ID
 from waymesh.llm.grammar import Grammar, compress
-from waymesh.llm.texts import SLICE_BYTES, Packed, broadcast, in_slices, whole_text
+from waymesh.llm.texts import Packed, broadcast, in_slices, whole_text
 from waymesh.operators.skew import hot_keys
 from waymesh.sources.scratch import stage
 
+_ENCODED_BYTES = 7 << 20
 _ARRAYS = ("left", "right", "lengths", "sequence")
 _SHARD = (
     "run INT, in_run BIGINT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, doc_lengths ARRAY<BIGINT>, terminals BIGINT, "
@@ -46,6 +47,18 @@ def _from_planes(planes: bytes) -> np.ndarray:
     return np.column_stack(np.frombuffer(planes, np.uint8).reshape(ID.itemsize, -1)).view(ID).ravel()
 
 
+def _shard(run: int, in_run: int, doc_ids: pa.Array, doc_lengths: np.ndarray, grammar: Grammar) -> pa.RecordBatch:
+    return pa.record_batch({
+        "run": pa.array([run], pa.int32()),
+        "in_run": [in_run],
+        "n_ids": [doc_lengths.sum()],
+        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+        "doc_lengths": [doc_lengths],
+        "terminals": [grammar.terminals],
+        **{name: [_to_planes(getattr(grammar, name))] for name in _ARRAYS},
+    })
+
+
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
     for batch in batches:
         for number in range(len(batch)):
@@ -63,7 +76,7 @@ class TokenFiles:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_bytes: int = SLICE_BYTES
+        cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_ids: int = 1 << 20
     ) -> "TokenFiles":
         """Encode every text, append `end_id`, and store the ids in ascending order of `doc_id` in a new folder.
 
@@ -74,21 +87,15 @@ class TokenFiles:
         tokenizer = broadcast(spark, ByteBpe(tokenizer_path))
 
         def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            written = 0
-            for batch in in_slices(batches, shard_bytes):
+            run, written = TaskContext.get().partitionId(), 0
+            for batch in in_slices(batches, _ENCODED_BYTES):
                 ids, offsets = tokenizer.value.encode(batch["text"])
-                ids = np.insert(ids, offsets[1:], end_id)
-                grammar = compress(ids)
-                yield pa.record_batch({
-                    "run": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                    "in_run": [written],
-                    "n_ids": [len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "doc_lengths": [np.diff(offsets) + 1],
-                    "terminals": [grammar.terminals],
-                    **{name: [_to_planes(getattr(grammar, name))] for name in _ARRAYS},
-                })
-                written += len(ids)
+                lengths = np.diff(offsets) + 1
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets_of(lengths)
+                for part in bounded_slices(lengths, shard_ids):
+                    own = ids[offsets[part.start] : offsets[part.stop]]
+                    yield _shard(run, written, batch["doc_id"][part], lengths[part], compress(own))
+                    written += len(own)
 
         shards = _in_id_order(docs).mapInArrow(to_shards, _SHARD)
         shards.write.options(**_WRITE_OPTIONS).parquet(f"{path}/shards")
