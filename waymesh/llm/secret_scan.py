@@ -82,7 +82,7 @@ def peak_entropy_sql(candidate: str, characters: CharacterClass) -> str:
     moves = f"""transform(codes, (code, at) -> named_struct(
         'enters', code, 'leaves', coalesce(get(codes, at - {window}), -1), 'is_full', at >= {window - 1}))"""
     weight = f"""state.weight + if(move.enters = move.leaves, 0,
-        {rise}[state.counts[move.enters]] - coalesce({rise}[get(state.counts, move.leaves) - 1], 0))"""
+        {rise}[state.counts[move.enters]] - if(move.leaves < 0, 0, {rise}[state.counts[move.leaves] - 1]))"""
     moved = """named_struct(
         'counts', transform(state.counts, (n, code) -> n + int(code = move.enters) - int(code = move.leaves)),
         'weight', weight,
