@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.graph.blocks import Graph, shrink
-from waymesh.graph.local import Block, Forest, depth_first, grouped, kernel_rows
+from waymesh.graph.local import Block, Forest, kernel_rows
 from waymesh.graph.trees import spanning_cuts
 
 
@@ -32,17 +32,19 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
     """Decide the local bridges that have no port behind them, keep the others, and contract all the rest."""
     block = Block.of(edges)
     size, is_port = len(block.nodes), block.marked(ports)
-    tails, heads = np.r_[block.src, block.dst], np.r_[block.dst, block.src]
-    forest = depth_first(size, tails, heads, np.argsort(~is_port, kind="stable").tolist())
-    arc, rank = np.array(forest.arc), np.argsort(forest.entered)
-    parent, entry = np.where(arc >= 0, tails[arc], -1), arc % len(edges)
-
-    # In a depth-first forest every edge joins a node to an ancestor, so +1 and -1 count those leaving a subtree.
-    downward = rank[tails] < rank[heads]
-    upward_edges = np.bincount(heads[downward], minlength=size) - np.bincount(tails[downward], minlength=size)
-    has_names = edges["node_a"].is_valid().to_numpy()
-    local_bridge = (parent >= 0) & has_names[entry] & (_subtree_sums(forest, parent, upward_edges) == 1)
-    hides_a_port = _subtree_sums(forest, parent, is_port) > 0
+    forest = Forest.of(block, is_port)
+    parent, entry = forest.parent, forest.edge
+
+    # The edge into a subtree is a bridge if no edge outside the forest leads from within it to beyond it.
+    ends = np.stack([block.src, block.dst])[:, ~forest.used]
+    reach = {}
+    for farthest in (np.minimum, np.maximum):
+        steps = forest.enters.copy()
+        farthest.at(steps, ends.ravel(), forest.enters[ends[::-1].ravel()])
+        reach[farthest] = forest.over_subtrees(steps, farthest)
+    is_closed = (reach[np.minimum] >= forest.enters) & (reach[np.maximum] <= forest.leaves)
+    local_bridge = (parent >= 0) & edges["node_a"].is_valid().to_numpy()[entry] & is_closed
+    hides_a_port = forest.over_subtrees(is_port) > 0
     decided, undecided = local_bridge & ~hides_a_port, local_bridge & hides_a_port
 
     # Every other node moves into its nearest ancestor that stays. A port lives on, so only its load moves.
@@ -68,7 +70,7 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
     nothing = np.zeros(size, np.int64)
     return pa.concat_tables(
         [
-            rows(decided, parent, _subtree_sums(forest, parent, merged + 1), is_named=True, is_decided=True),
+            rows(decided, parent, forest.over_subtrees(merged + 1), is_named=True, is_decided=True),
             rows(undecided, home[parent], nothing, is_named=True),
             rows(moved & is_port, home, nothing, is_named=False),
             rows(carried > 0, home, carried, is_named=False),
@@ -76,14 +78,6 @@ def _block_bridges(edges: pa.Table, ports: pa.Table) -> pa.Table:
     )
 
 
-def _subtree_sums(forest: Forest, parent: np.ndarray, values: np.ndarray) -> np.ndarray:
-    sums, parents = values.tolist(), parent.tolist()
-    for node in forest.left:
-        if parents[node] >= 0:
-            sums[parents[node]] += sums[node]
-    return np.array(sums)
-
-
 def dead_end_edges(graph: Graph) -> DataFrame:
     """The edges (`src` below `dst`, with `locality`) that go when leaves are removed until none is left."""
     decided, rest = shrink(
@@ -115,15 +109,13 @@ def _block_dead_ends(edges: pa.Table, ports: pa.Table) -> pa.Table:
 
 
 def _after_peeling(block: Block, pinned: np.ndarray) -> np.ndarray:
-    """Which edges remain when leaves that are not pinned are removed until none is left."""
-    tails, heads = np.r_[block.src, block.dst], np.r_[block.dst, block.src]
-    neighbours = grouped(len(block.nodes), tails, heads)
-    degree = (np.bincount(tails) + 2 * pinned).tolist()
-    leaves = [node for node, edges in enumerate(degree) if edges < 2]
-    for leaf in leaves:
-        for (neighbour,) in neighbours[leaf]:
-            degree[neighbour] -= 1
-            if degree[neighbour] == 1:
-                leaves.append(neighbour)
-    remains = np.array(degree) >= 2
-    return remains[block.src] & remains[block.dst]
+    """Which edges remain when leaves that are not pinned are removed until none is left.
+
+    Those outside a spanning forest close a cycle. One inside remains if such an edge or a pin lies on both sides.
+    """
+    forest, anchored = Forest.of(block, pinned), pinned.copy()
+    remains = ~forest.used
+    anchored[block.src[remains]] = anchored[block.dst[remains]] = True
+    below, children = forest.over_subtrees(anchored), forest.parent >= 0
+    remains[forest.edge[children]] = ((below > 0) & (below < below[forest.root]))[children]
+    return remains

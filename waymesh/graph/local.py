@@ -1,11 +1,12 @@
 """What the kernels share for working on one block's edges."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from waymesh.functions.ragged import run_starts
+
 
 class Block(NamedTuple):
     """A block's sorted node ids, and its edges as indexes into them."""
@@ -24,57 +25,84 @@ class Block(NamedTuple):
         return np.isin(self.nodes, rows["node"].to_numpy())
 
 
-def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each index below `size`, the lowest one that the edges between `a` and `b` connect it with.
+def _hooked(size: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index's lowest connected one, and which edges form a spanning forest.
 
-    Roots are hooked onto lower ones and the pointers are shortened, until no edge joins two trees.
+    Roots are hooked onto their lowest neighbours and the pointers are shortened, until no edge joins two trees.
     """
-    root = np.arange(size)
+    root, edge, in_forest = np.arange(size), np.arange(len(a)), np.zeros(len(a), bool)
     while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        a, b, edge = a[apart], b[apart], edge[apart]
+        high, low, hook = np.maximum(a, b), np.minimum(a, b), np.full(size, -1)
+        np.minimum.at(root, high, low)
+        taken = root[high] == low
+        hook[high[taken]] = edge[taken]
+        in_forest[hook[hook >= 0]] = True
         while ((higher := root[root]) != root).any():
             root = higher
         a, b = root[a], root[b]
-    return root
+    return root, in_forest
+
+
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each index below `size`, the lowest one that the edges between `a` and `b` connect it with."""
+    return _hooked(size, a, b)[0]
 
 
-def grouped(size: int, owners: np.ndarray, *values: np.ndarray) -> list[list[tuple]]:
-    """For each index below `size`, the tuples of `values` that it owns."""
-    order = np.argsort(owners, kind="stable")
-    rows = list(zip(*(column[order].tolist() for column in values)))
-    starts = np.searchsorted(owners[order], np.arange(size + 1)).tolist()
-    return [rows[start:end] for start, end in zip(starts, starts[1:])]
+def lowest_upstream(size: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each index, the lowest one from which arcs lead to it. Indexes in random order need few passes."""
+    lowest = np.arange(size)
+    while (improves := lowest[tails] < lowest[heads]).any():
+        np.minimum.at(lowest, heads[improves], lowest[tails[improves]])
+        lowest = lowest[lowest]
+    return lowest
 
 
 class Forest(NamedTuple):
-    """A depth-first search: the order in which nodes were entered and left, and each one's root and entry arc."""
-
-    entered: list[int]
-    left: list[int]
-    root: list[int]
-    arc: list[int]
-
-
-def depth_first(size: int, src: np.ndarray, dst: np.ndarray, roots: Iterable[int]) -> Forest:
-    onward = [iter(arcs) for arcs in grouped(size, src, dst, np.arange(len(src)))]
-    forest = Forest([], [], [-1] * size, [-1] * size)
-    for root in roots:
-        if forest.root[root] >= 0:
-            continue
-        forest.root[root] = root
-        forest.entered.append(root)
-        path = [root]
-        while path:
-            for node, arc in onward[path[-1]]:
-                if forest.root[node] < 0:
-                    forest.root[node], forest.arc[node] = root, arc
-                    forest.entered.append(node)
-                    path.append(node)
-                    break
-            else:
-                forest.left.append(path.pop())
-    return forest
+    """A spanning forest: per node its `root`, `parent` and the `edge` from that, or -1; and per edge if it is `used`.
+
+    A walk around each tree `enters` and `leaves` a node at steps between which lies exactly its subtree.
+    """
+
+    root: np.ndarray
+    parent: np.ndarray
+    edge: np.ndarray
+    used: np.ndarray
+    enters: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, preferred_roots: np.ndarray) -> "Forest":
+        """The walk is ranked by pointer doubling (Tarjan and Vishkin, 1985), so long chains cost no more passes."""
+        size, order = len(block.nodes), np.argsort(~preferred_roots, kind="stable")
+        rank = np.argsort(order)
+        lowest, used = _hooked(size, rank[block.src], rank[block.dst])
+        root, edges = order[lowest[rank]], np.flatnonzero(used)
+        tails = np.column_stack([block.src[edges], block.dst[edges]]).ravel()
+        twin, by_tail = np.arange(len(tails)) ^ 1, np.argsort(tails, kind="stable")
+        firsts = run_starts(tails[by_tail])
+
+        # After an arc comes the one that follows its twin around their node. The walk ends back at its root.
+        around, nodes = np.roll(by_tail, -1), tails[by_tail[firsts]]
+        around[np.roll(firsts, -1) - 1] = np.where(root[nodes] == nodes, -1, by_tail[firsts])
+        following, to_go = around[np.argsort(by_tail)][twin], np.ones(len(tails), np.int64)
+        while (going := following >= 0).any():
+            to_go, following = to_go + going * to_go[following], np.where(going, following[following], -1)
+
+        down = np.flatnonzero(to_go > to_go[twin])
+        child, (parent, edge) = tails[twin[down]], np.full((2, size), -1)
+        enters, leaves = np.full(size, -len(tails) - 1), np.zeros(size, np.int64)
+        parent[child], edge[child] = tails[down], edges[down // 2]
+        enters[child], leaves[child] = -to_go[down], -to_go[twin[down]]
+        return cls(root, parent, edge, used, enters, leaves)
+
+    def over_subtrees(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """Each node's value combined with all below it. Every pass hands values up twice as far as the last."""
+        totals, ancestor = values.astype(np.int64), self.parent
+        while (climbing := ancestor >= 0).any():
+            combine.at(totals, ancestor[climbing], totals[climbing])
+            ancestor = np.where(climbing, ancestor[ancestor], -1)
+        return totals
 
 
 def kernel_rows(edges: pa.Table, decided: bool, **columns: np.ndarray | pa.Array) -> pa.Table:

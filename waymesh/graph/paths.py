@@ -1,16 +1,18 @@
-"""Shortest routes: Dijkstra's algorithm inside blocks, and an exchange of labels at their ports."""
+"""Shortest routes: waves of label corrections inside blocks, and an exchange of labels at their ports."""
 
-import heapq
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
+from waymesh.functions.ragged import offsets_of, owners_of, ranges, run_starts
 from waymesh.graph.blocks import Blocks, Graph
-from waymesh.graph.local import Block, grouped
+from waymesh.graph.local import Block
 from waymesh.sources.scratch import RollingStage, stage
 
 _LABEL = pa.schema(
@@ -18,6 +20,11 @@ _LABEL = pa.schema(
 )
 _LABEL_DDL = "search BIGINT, node BIGINT, source BIGINT, distance DOUBLE, parent BIGINT"
 
+# Within a block, a label belongs to a `cell`: the number of its search times the block's nodes, plus its node.
+_CELLS_AT_ONCE = 1 << 21
+# The parents of labels that a block received: ones that it has extended before, and news.
+_EXTENDED, _NEWS = -2, -1
+
 
 def shortest_routes(
     graph: Graph, seeds: DataFrame, *, limit: float = math.inf, tolerance: float = 0.0, targets: DataFrame | None = None
@@ -79,45 +86,80 @@ def _undominated(labels: DataFrame, tolerance: float) -> DataFrame:
     return kept.drop("least", "lowest")
 
 
+class _Offers(NamedTuple):
+    cell: np.ndarray
+    distance: np.ndarray
+    source: np.ndarray
+    parent: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Offers":
+        return _Offers(*(column[rows] for column in self))
+
+
+class _Labels:
+    """The undominated labels of each cell. A further layer is added whenever some cell needs one."""
+
+    def __init__(self, cells: int, tolerance: float):
+        self.tolerance = tolerance
+        self.distance, self.source, self.parent = np.full((1, cells), np.inf), *np.zeros((2, 1, cells), np.int64)
+
+    def worthwhile(self, cell: np.ndarray, distance: np.ndarray, source: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """Which offers no label beats. Between otherwise equal ones, the lower parent wins."""
+        held, held_source = self.distance[:, cell], self.source[:, cell]
+        wins_tie = (held == distance) & (held_source == source) & (self.parent[:, cell] > parent)
+        beaten = (held <= distance) & (held_source <= source) & ~wins_tie | (distance > held + self.tolerance)
+        return ~beaten.any(axis=0)
+
+    def accept(self, cell: np.ndarray, distance: np.ndarray, source: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """Store one worthwhile offer per cell in place of the labels it beats. Returns which are more than a tie."""
+        held, held_source = self.distance[:, cell], self.source[:, cell]
+        is_new = ~((held == distance) & (held_source == source)).any(axis=0)
+        vacant = (held >= distance) & (held_source >= source) | (held > distance + self.tolerance)
+        self.distance[:, cell] = np.where(vacant, np.inf, held)
+        layer = np.where(vacant.any(axis=0), vacant.argmax(axis=0), len(held))
+        if (layer == len(held)).any():
+            self.distance = np.pad(self.distance, ((0, 1), (0, 0)), constant_values=np.inf)
+            self.source, self.parent = (np.pad(values, ((0, 1), (0, 0))) for values in (self.source, self.parent))
+        self.distance[layer, cell], self.source[layer, cell], self.parent[layer, cell] = distance, source, parent
+        return is_new
+
+
+def _spread(block: Block, weights: np.ndarray, labels: _Labels, offers: _Offers, limit: float) -> None:
+    """Accept the best offer of every cell and offer its extensions to the neighbours, until no offer is worthwhile."""
+    size, by_tail = len(block.nodes), np.argsort(block.src, kind="stable")
+    degree = np.bincount(block.src, minlength=size)
+    first_arc, heads, weights = offsets_of(degree), block.dst[by_tail], weights[by_tail]
+    while len(wanted := np.flatnonzero(labels.worthwhile(*offers) & (offers.distance <= limit))):
+        wanted = wanted[np.lexsort(offers.take(wanted)[::-1])]
+        firsts = run_starts(offers.cell[wanted])
+        best, waiting = offers.take(wanted[firsts]), offers.take(np.delete(wanted, firsts))
+        tails = best.cell % size
+        fan_out = degree[tails] * (labels.accept(*best) & (best.parent != _EXTENDED))
+        arcs = ranges(first_arc[tails], fan_out)
+        cell, distance, source, parent = best._replace(parent=tails).take(owners_of(fan_out))
+        onward = cell - parent + heads[arcs], distance + weights[arcs], source, parent
+        offers = _Offers(*map(np.concatenate, zip(waiting, onward)))
+
+
 def _search_block(edges: pa.Table, received: pa.Table, limit: float, tolerance: float, inside: bool) -> pa.Table:
     """Extend the news among a block's port labels. Returns the labels found `inside` it, or else at its ports."""
-    block = Block.of(edges)
-    onward = grouped(len(block.nodes), block.src, block.dst, edges["weight"].to_numpy())
-    wanted = (block.marked(received) != inside).tolist()
-    labels = received.filter(received["search"].is_valid())
+    block, weights = Block.of(edges), edges["weight"].to_numpy()
+    size, wanted = len(block.nodes), block.marked(received) != inside
+    given = received.filter(received["search"].is_valid())
+    given = given.filter(pc.is_in(given["search"], given["search"].filter(given["is_news"]).combine_chunks()))
     search, source, distance, node, news = (
-        labels[name].to_numpy() for name in ("search", "source", "distance", "node", "is_news")
+        given[name].to_numpy() for name in ("search", "source", "distance", "node", "is_news")
     )
-
-    # On the heap a received label has no parent: -2 if the block has extended it before, else -1.
     searches, of_search = np.unique(search, return_inverse=True)
-    heaps = grouped(
-        len(searches), of_search, distance, source, np.where(news, -1, -2), np.searchsorted(block.nodes, node)
-    )
-    found = []
-    for index in np.unique(of_search[news]).tolist():
-        heap, least, lowest = heaps[index], {}, {}
-        heapq.heapify(heap)
-        while heap:
-            metres, origin, parent, at = heapq.heappop(heap)
-            if at in lowest and (origin >= lowest[at] or metres > least[at] + tolerance):
-                continue
-            least.setdefault(at, metres)
-            lowest[at] = origin
-            if parent >= 0 and wanted[at]:
-                found.append((index, at, origin, metres, parent))
-            if parent != -2:
-                for neighbour, weight in onward[at]:
-                    if metres + weight <= limit and (neighbour not in lowest or origin < lowest[neighbour]):
-                        heapq.heappush(heap, (metres + weight, origin, at, neighbour))
-
-    rows = np.array(found, [(field.name, field.type.to_pandas_dtype()) for field in _LABEL])
-    columns = [
-        searches[rows["search"]],
-        block.nodes[rows["node"]],
-        rows["source"],
-        rows["distance"],
-        block.nodes[rows["parent"]],
-    ]
-    found_in = np.full(len(rows), edges["block"][0].as_py(), np.int32)
-    return pa.table([*columns, found_in], [*_LABEL.names, "found_in"])
+    found, at_once = [_LABEL.empty_table()], max(_CELLS_AT_ONCE // size, 1)
+    for first in range(0, len(searches), at_once):
+        own, labels = of_search // at_once == first // at_once, _Labels(min(at_once, len(searches)) * size, tolerance)
+        cells = (of_search[own] - first) * size + np.searchsorted(block.nodes, node[own])
+        offers = _Offers(cells, distance[own], source[own], np.where(news[own], _NEWS, _EXTENDED))
+        _spread(block, weights, labels, offers, limit)
+        held = np.isfinite(labels.distance) & (labels.parent >= 0) & np.resize(wanted, labels.parent.shape)
+        number, at = np.divmod(np.nonzero(held)[1], size)
+        columns = searches[first + number], block.nodes[at], labels.source[held], labels.distance[held]
+        found.append(pa.table([*columns, block.nodes[labels.parent[held]]], schema=_LABEL))
+    rows = pa.concat_tables(found)
+    return rows.append_column("found_in", pa.array(np.full(len(rows), edges["block"][0].as_py(), np.int32)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all
 from waymesh.graph.blocks import Graph, nodes_of, shrink
 from waymesh.graph.components import component_labels
-from waymesh.graph.local import Block, depth_first, kernel_rows
+from waymesh.graph.local import Block, kernel_rows, lowest_connected, lowest_upstream
 from waymesh.graph.paths import shortest_routes
 from waymesh.operators.skew import salted_join
 from waymesh.session import run_together
@@ -71,17 +71,37 @@ def _split_by_pivots(graph: Graph, seed: int) -> tuple[DataFrame, Graph]:
     )
 
 
+def _leaders(size: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each index, one member of its strong component. This is `_split_by_pivots`, within one block."""
+    two_way = np.isin(tails * size + heads, heads * size + tails)
+    leader, chance = lowest_connected(size, tails[two_way], heads[two_way]), np.random.default_rng(0)
+    while (apart := leader[tails] != leader[heads]).any():
+        tails, heads = leader[tails[apart]], leader[heads[apart]]
+        order = chance.permutation(np.unique(np.r_[tails, heads]))
+        rank, pivot = np.zeros(size, np.int64), np.arange(size)
+        rank[order] = np.arange(len(order))
+        a, b = rank[tails], rank[heads]
+        upstream, downstream = lowest_upstream(len(order), a, b), lowest_upstream(len(order), b, a)
+        pivot[order] = np.where(upstream == downstream, order[upstream], order)
+        alike = (upstream[a] == upstream[b]) & (downstream[a] == downstream[b])
+        leader, tails, heads = pivot[leader], tails[alike], heads[alike]
+    return leader
+
+
 def _block_round_trips(edges: pa.Table, ports: pa.Table) -> pa.Table:
-    """Tie the block's own components by Kosaraju's method, and keep only what leads from a port to a port."""
+    """Tie the block's own components, and keep only what leads from a port to a port."""
     block = Block.of(edges)
     size, is_port = len(block.nodes), block.marked(ports)
-    ports_first = np.argsort(~is_port, kind="stable").tolist()
-    onward = depth_first(size, block.src, block.dst, ports_first)
-    leader = np.array(depth_first(size, block.dst, block.src, reversed(onward.left)).root)
-    to_a_port = np.array(depth_first(size, block.dst, block.src, np.flatnonzero(is_port).tolist()).root) >= 0
+    leader, has_port = _leaders(size, block.src, block.dst), np.zeros(size, bool)
+    has_port[leader[is_port]] = True
+    rank = np.argsort(np.lexsort([np.random.default_rng(0).random(size), ~has_port]))[leader]
+    from_a_port, to_a_port = (
+        lowest_upstream(size, rank[tails], rank[heads])[rank] < has_port.sum()
+        for tails, heads in ((block.src, block.dst), (block.dst, block.src))
+    )
 
     leaders, follows = block.nodes[leader], leader != np.arange(size)
-    between = (leader[block.src] != leader[block.dst]) & is_port[onward.root][block.src] & to_a_port[block.dst]
+    between = (leader[block.src] != leader[block.dst]) & from_a_port[block.src] & to_a_port[block.dst]
     arcs = np.unique(np.column_stack([leaders[block.src[between]], leaders[block.dst[between]]]), axis=0)
     port, its_leader = block.nodes[follows & is_port], leaders[follows & is_port]
     kept = kernel_rows(edges, False, src=np.r_[arcs[:, 0], port, its_leader], dst=np.r_[arcs[:, 1], its_leader, port])
