@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
+from waymesh.operators.proximity import crowd_size
 from waymesh.operators.skew import join_many_to_many, salted_join
 from waymesh.sources.scratch import stage
 
@@ -39,23 +40,22 @@ def neighbour_counts(links: DataFrame, hub_ways: int = 32) -> DataFrame:
 
 
 def _hub_neighbours(profiles: DataFrame) -> DataFrame:
-    """Per way, the `neighbours` at its hubs: all of the largest one's, and those at the others that lack it.
+    """Per way, the `neighbours` at its hubs, each counted at the largest hub that the two share.
 
-    Ways with the same hubs form a class, and only classes are compared.
+    At a hub, only the larger hubs of a way matter. Ways that agree in those form a party, and only parties are
+    compared, so the k-th largest hub has 2^(k-1) of them at most, however many ways it has.
     """
-    classes = stage(profiles.groupBy("hubs").agg(F.min("way_id").alias("class_id"), F.count("*").alias("members")))
-    lesser = classes.selectExpr(
-        "class_id", "hubs[0].node_id AS largest", "explode(slice(hubs.node_id, 2, size(hubs))) AS node_id"
+    calls = profiles.selectExpr("way_id", "hubs", "posexplode(hubs) AS (rank, hub)").selectExpr(
+        "way_id", "hub.node_id", "hub.size", "slice(hubs.node_id, 1, rank) AS larger"
     )
-    holders = classes.selectExpr(
-        "class_id AS other_id", "members", "hubs.node_id AS other_hubs", "explode(hubs.node_id) AS node_id"
+    parties = stage(calls.where("size(larger) > 0").groupBy("node_id", "larger").agg(F.count("*").alias("members")))
+    by_hub = parties.withColumn("hub", F.explode("larger")).withColumn("hub_pair", F.concat_ws(" ", "node_id", "hub"))
+    others = by_hub.selectExpr("hub_pair", "larger AS other_larger", "members")
+    meetings = join_many_to_many(by_hub.drop("members"), others, "hub_pair", crowd_size(profiles.sparkSession))
+    counted_before = (
+        meetings.where("array_intersect(larger, other_larger)[0] = hub")
+        .groupBy("node_id", "larger")
+        .agg(F.sum("members").alias("counted"))
     )
-    further = join_many_to_many(lesser, holders, "node_id").where("NOT array_contains(other_hubs, largest)")
-    extra = (
-        further.select("class_id", "other_id", "members")
-        .distinct()
-        .groupBy("class_id")
-        .agg(F.sum("members").alias("extra"))
-    )
-    counted = salted_join(profiles, extra.join(classes, "class_id"), "hubs", how="left")
-    return counted.selectExpr("way_id", "hubs[0].size - 1 + coalesce(extra, 0) AS neighbours")
+    hubs = salted_join(calls, counted_before, ["node_id", "larger"], how="left")
+    return hubs.groupBy("way_id").agg(F.expr("sum(size - coalesce(counted, 0)) - 1 AS neighbours"))
