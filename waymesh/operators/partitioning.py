@@ -1,29 +1,34 @@
 """Balanced regions with few edges between them.
 
 The network is coarsened to a fixed number of equally large cells, the cell graph is split, and the
-result is refined on the full network.
+result is refined on the full network, node by node, so borders are equally fine at any size.
 """
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import z_order
-from waymesh.graph.blocks import Graph, both_ways, nodes_of
+from waymesh.graph.blocks import Blocks, Graph, both_ways, nodes_of
 from waymesh.graph.components import component_labels, group_members
+from waymesh.graph.local import Block
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import latest_per_key, rank_rows, scan_in_order, slice_number
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.session import run_together
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import stage, stage_measured
 
 # The cell graph is a matrix of at most this many cells squared, whatever the size of the network.
 _MOST_CELLS = 2048
 _CELLS_PER_REGION = 64
 _DIRECTIONS = 24
+_SWEEPS = 4
+_STEPS_PER_SWEEP = 12
 
 
 def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
@@ -50,6 +55,7 @@ def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
     split = spark.createDataFrame(_split_cells(*summary, regions, capacity))
     nodes = nodes.join(F.broadcast(split), "cell").select("node_id", "region", "room")
     nodes = stage(_rehome_fragments(network, graph, nodes, largest=total // (4 * regions)))
+    nodes = stage(_refine_borders(network, graph, nodes, capacity))
 
     cut = network.with_ends(graph.edges, nodes, "region").where("src_region != dst_region")
     cut_edges = (
@@ -93,6 +99,47 @@ def _rehome_fragments(network: Network, graph: Graph, nodes: DataFrame, largest:
     return moved.selectExpr("node_id", "coalesce(dst_region, region) AS region")
 
 
+def _refine_borders(network: Network, graph: Graph, nodes: DataFrame, capacity: int) -> DataFrame:
+    """Move border nodes where that cuts no more edges, in all blocks side by side.
+
+    A block moves only nodes whose edges it has all of, and gets a part of each region's room that follows its
+    part of the region's border. So no move spoils another, and no region outgrows its `capacity`.
+    """
+    blocks = Blocks(graph._replace(edges=stage(network.with_ends(graph.edges, nodes, "region"))))
+    cut = blocks.edges.where("src_region != dst_region")
+    borders = cut.selectExpr("block", "explode(array(src_region, dst_region)) AS region").groupBy("block", "region")
+    loads = F.broadcast(nodes.groupBy("region").agg(F.count("*").alias("load")))
+    room = f"bigint(greatest({capacity} - load, 0) * (count / sum(count) OVER (PARTITION BY region))) AS room"
+    rooms, seen = stage_measured(
+        borders.count().join(loads, "region").selectExpr("block", "region", room), blocks=F.collect_set("block")
+    )
+    limits = union_all(blocks.members().where("is_port").select("block", "node"), rooms)
+    moves = stage(blocks.solve(_slide_borders, "node_id BIGINT, moved_to INT", limits, seen["blocks"]))
+    return nodes.join(moves, "node_id", "left").selectExpr("node_id", "coalesce(moved_to, region) AS region")
+
+
+def _slide_borders(edges: pa.Table, limits: pa.Table) -> pa.Table:
+    """Let each region in turn take neighbours at no cost. A border slides along streets until two of them meet."""
+    block, rooms = Block.of(edges), limits.filter(limits["room"].is_valid())
+    room = Counter(dict(zip(rooms["region"].to_pylist(), rooms["room"].to_pylist())))
+    is_free = ~block.marked(limits.filter(limits["node"].is_valid()))
+    tails, heads = np.r_[block.src, block.dst], np.r_[block.dst, block.src]
+    before = np.zeros(len(block.nodes), np.int32)
+    before[tails] = np.r_[edges["src_region"].to_numpy(), edges["dst_region"].to_numpy()]
+    region = before.copy()
+    for taker in sorted(room) * _SWEEPS:
+        for _ in range(_STEPS_PER_SWEEP):
+            pull = np.bincount(tails, region[heads] == taker)
+            gain = pull - np.bincount(tails, region[heads] == region[tails])
+            movers = np.flatnonzero(is_free & (region != taker) & (pull > 0) & (gain >= 0))
+            if not len(movers := movers[np.argsort(-gain[movers], kind="stable")][: room[taker]]):
+                break
+            room.update(dict(enumerate(np.bincount(region[movers]).tolist())))
+            room[taker] -= len(movers)
+            region[movers] = taker
+    return pa.table({"node_id": block.nodes[region != before], "moved_to": region[region != before]})
+
+
 def _split_cells(cells: pa.Table, contacts: pa.Table, regions: int, capacity: int) -> pa.Table:
     """Each `cell` with its `region` and the `room` left there: straight cuts across few edges, then greedy moves."""
     size, centres = cells["size"].to_numpy(), np.column_stack([cells["lon"], cells["lat"]])
