@@ -1,5 +1,7 @@
 """How far things are from each other through the network."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +74,19 @@ def hops_to_main_roads(network: Network) -> DataFrame:
     return network.ways.select("way_id").join(reached, "way_id", "left")
 
 
-def estimate_betweenness(network: Network, sources: int, seed: int) -> DataFrame:
+def sources_needed(error: float, confidence: float) -> int:
+    """The sample that estimates an edge's share of all routes to within `error`, by Hoeffding's inequality."""
+    return math.ceil(math.log(2 / (1 - confidence)) / (2 * error**2))
+
+
+def estimate_betweenness(network: Network, sources: int, seed: int, confidence: float) -> DataFrame:
     """Per piece between junctions, an unbiased estimate of the shortest routes between junctions that use it.
 
     Routes from a uniform sample of junctions to all others are counted and scaled up (Brandes and Pich,
     2007); with as many sources as junctions the count is exact. Of equally short routes one counts.
+
+    Each estimate is within `error_bound` of the truth with the given `confidence`, on any network. Its
+    `standard_error`, taken from the spread among the sources, is usually far smaller.
     """
     spark = network.ways.sparkSession
     edges = stage(pieces(network))
@@ -95,11 +105,14 @@ def estimate_betweenness(network: Network, sources: int, seed: int) -> DataFrame
     trees = stage(shortest_routes(weighted, stage(drawn.selectExpr("node AS search", "node", "node AS source"))))
     through = subtree_totals(trees.withColumn("routes", F.lit(1).cast("long")), routes="sum")
     per_arc = through.groupBy(F.col("parent").alias("src"), F.col("node").alias("dst")).agg(
-        F.sum("routes").alias("routes")
+        F.sum("routes").alias("routes"), F.expr("sum(CAST(routes AS DECIMAL(14)) * routes) AS squares")
     )
-    per_piece = (
-        per_arc.join(graph.edges, ["src", "dst"]).groupBy("way_id", "piece_no").agg(F.sum("routes").alias("routes"))
+    per_piece = per_arc.join(graph.edges, ["src", "dst"]).groupBy("way_id", "piece_no").agg(
+        F.sum("routes").alias("routes"), F.expr("double(sum(squares)) AS squares")
     )
+    scale = max(junction_count / sources, 1.0)
+    share_error = math.sqrt(math.log(2 / (1 - confidence)) / (2 * sources)) if scale > 1 else 0.0
+    variance = f"greatest(squares - pow(routes, 2) / {sources}, 0) / {max(sources - 1, 1)}"
     return edges.join(per_piece, ["way_id", "piece_no"], "left").selectExpr(
         "way_id",
         "piece_no",
@@ -107,5 +120,7 @@ def estimate_betweenness(network: Network, sources: int, seed: int) -> DataFrame
         "to_node",
         "length_m",
         "coalesce(routes, 0) AS sampled_routes",
-        f"coalesce(routes, 0) * {max(junction_count / sources, 1.0)}D AS betweenness",
+        f"sqrt({variance} * {junction_count * (scale - 1)}D) AS standard_error",
+        f"{share_error * junction_count * (junction_count - 1)}D AS error_bound",
+        f"coalesce(routes, 0) * {scale}D AS betweenness",
     )

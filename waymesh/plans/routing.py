@@ -55,6 +55,18 @@ def hops_from_main_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.hops_to_main_roads(Network(stored_topology(spark, data_dir)))
 
 
-def approx_edge_betweenness(spark: SparkSession, data_dir: str, sources: int = 32, seed: int = 1) -> DataFrame:
-    """Which routing edges carry the most shortest routes, and so where a data error would do most harm."""
-    return reach.estimate_betweenness(Network(stored_topology(spark, data_dir)), sources, seed)
+def approx_edge_betweenness(
+    spark: SparkSession,
+    data_dir: str,
+    sources: int | None = None,
+    seed: int = 1,
+    error: float = 0.1,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Which routing edges carry the most shortest routes, and so where a data error would do most harm.
+
+    Unless their number is given, enough `sources` are drawn to get an edge's share of all routes right to within
+    `error`, with the given `confidence`.
+    """
+    sources = sources or reach.sources_needed(error, confidence)
+    return reach.estimate_betweenness(Network(stored_topology(spark, data_dir)), sources, seed, confidence)
