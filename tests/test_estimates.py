@@ -1,5 +1,6 @@
 """Jobs whose result is open, against the bounds that they promise."""
 
+import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -77,6 +78,15 @@ def test_betweenness_is_exact_with_all_sources_and_close_with_some(spark, small)
     assert correlation([row[-1] for row in sampled], [exact[row[:2]] for row in sampled]) > 0.9
 
 
+def test_betweenness_keeps_the_error_that_it_states(spark, medium):
+    exact = graphs.route_counts(list(stored.routing_edges(Tables(medium))))
+    result = routing.approx_edge_betweenness(spark, medium).collect()
+    errors = [abs(row.betweenness - exact[row.way_id, row.piece_no]) for row in result]
+    assert all(0 < row.error_bound >= error for row, error in zip(result, errors))
+    busiest = sorted(zip(result, errors), key=lambda pair: -pair[0].betweenness)[:100]
+    assert fmean(error <= 3 * row.standard_error for row, error in busiest) > 0.9
+
+
 def test_regions_are_balanced_and_cut_far_fewer_edges_than_strips(spark, medium):
     tables, result = Tables(medium), rows_of(connectivity.partition_network(spark, medium))
     region = {row[0]: row[1] for row in result}
@@ -195,6 +205,32 @@ def test_a_planted_oddity_ranks_first(spark, small, tmp_path):
     assert scores[0][0] == planted
 
 
+def tagged_ways(folder, tags):
+    return write_tables(folder, stored_ways=[(way, None, None, json.dumps(own)) for way, own in enumerate(tags)])
+
+
+def test_every_class_can_be_predicted_however_many_there_are(spark, tmp_path):
+    folder = tagged_ways(tmp_path, ({"highway": f"class {way % 101}", "hint": way % 101} for way in range(1010)))
+    predictions = models.predict_highway_class(spark, folder).collect()
+    assert len(predictions) == 1010 and all(row.predicted == row.actual for row in predictions)
+
+
+def test_speeds_are_learnt_from_very_many_rare_values(spark, tmp_path):
+    refs = [way % 1201 for way in range(3603)]
+    folder = tagged_ways(tmp_path, ({"ref": ref, "lit": ref % 2, "maxspeed": 10 + ref * 37 % 121} for ref in refs))
+    tested = models.impute_maxspeed(spark, folder).where("split = 'test'").collect()
+    assert fmean(abs(row.predicted - row.actual) for row in tested) < 1
+
+
+def test_any_rare_key_and_any_missing_usual_key_stand_out(spark, tmp_path):
+    usual = {"highway": "residential", "surface": "asphalt"}
+    odd = [usual | {"bridge": "yes"}, usual | {"tunnel": "yes"}, usual | {"topo:layer": 99}, {"highway": "residential"}]
+    named = (own | {"name": f"Street {way}"} for way, own in enumerate([*odd, *[usual] * 495]))
+    scores = models.way_anomaly_scores(spark, tagged_ways(tmp_path, named)).where("score > 0")
+    reasons = ["bridge=yes", "tunnel=yes", "topo:layer=99", "no surface"]
+    assert_same_rows(scores.select("way_id", "reason"), enumerate(reasons))
+
+
 def test_open_jobs_accept_empty_tables(spark, empty):
     jobs = (
         building.repair_connectivity,

@@ -1,45 +1,64 @@
 """How unusual each way is for its road class."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymesh.functions.frames import with_computed
-from waymesh.functions.tags import tag_texts
+from waymesh.functions.frames import union_all, with_computed
+from waymesh.functions.tags import exported_tags
 from waymesh.learning.features import course_traits
 from waymesh.operators.network import Network
 from waymesh.operators.skew import salted_join
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import stage, stage_together
 
-_COMPARED_TAGS = ("lanes", "maxspeed", "surface", "lit", "oneway", "width")
 _CONNECTION_TRAITS = ("junctions", "loose_ends")
+_TRAIT = ["highway", "family", "trait"]
+
+
+def _surprise(usual: str, seen: str) -> Column:
+    """The logarithm of how much rarer something is than usual, as a decimal, whose sums ignore their order."""
+    return F.expr(f"CAST(ln(greatest(({usual}) / ({seen}), 1)) AS DECIMAL(8, 4))")
 
 
 def anomaly_scores(network: Network) -> DataFrame:
     """Every stored way with a histogram-based outlier `score` and the trait that is the main `reason` for it.
 
-    A trait's surprise is the logarithm of how much rarer its value is within the class than the class's
-    most common value (Goldstein and Dengel, 2012). The score adds up the surprises of the set tags, of the
-    shape and of the connections. One flaw upsets many traits of shape or connection at once, so of each of
-    these two only the greatest counts. A wholly typical way scores 0.
+    A value surprises by how much rarer it is within the class than the value of a typical way (Goldstein and
+    Dengel, 2012), so a name, which few ways share anyway, hardly does. Every tag key counts, with fractions
+    rounded. So does having a key that the class seldom has, or lacking one that it mostly has.
+
+    The score adds up the surprises of the tags, of the shape and of the connections. One flaw upsets many traits
+    of shape or connection at once, so of each of these two only the greatest counts. A typical way scores 0.
     """
-    values = {key: f"tag.{key}" for key in _COMPARED_TAGS}
-    values["width"] = "coalesce(string(round(try_cast(tag.width AS DOUBLE))), tag.width)"
-    tag_traits = ", ".join(f"'{key}', {value}" for key, value in values.items())
-    texts = tag_texts(**{key: key for key in ("highway", *_COMPARED_TAGS)})
-    observed = with_computed(course_traits(network), tag=texts).selectExpr(
-        "way_id",
-        "coalesce(tag.highway, '') AS highway",
-        f"explode(map_concat(traits, map({tag_traits}))) AS (trait, value)",
+    whole_number = r"if(tag.value RLIKE r'^\d+\.\d+$', format_number(double(tag.value), '0'), tag.value)"
+    course = f"""transform(map_entries(traits), trait -> named_struct(
+        'family', if(trait.key IN {_CONNECTION_TRAITS}, 'connections', 'shape'), 'trait', trait.key,
+        'value', trait.value))"""
+    tags = f"""transform(filter(tag_list, tag -> tag.key != 'highway'),
+        tag -> named_struct('family', 'tags', 'trait', tag.key, 'value', {whole_number}))"""
+    highway = "coalesce(get(filter(tag_list, tag -> tag.key = 'highway'), 0).value, '') AS highway"
+    described = with_computed(course_traits(network), tag_list=exported_tags())
+    ways = stage(described.selectExpr("way_id", highway, "tag_list.key AS keys", f"concat({course}, {tags}) AS seen"))
+    observed = ways.selectExpr("way_id", "highway", "inline(seen)")
+
+    counts = stage(observed.groupBy(*_TRAIT, "value").agg(F.count("*").alias("ways")))
+    typical = "sum(CAST(ways AS DECIMAL(18)) * ways) / sum(ways) AS typical"
+    traits = stage(counts.groupBy(*_TRAIT).agg(F.sum("ways").alias("having"), F.expr(typical)))
+    traits = salted_join(traits, traits.groupBy("highway").agg(F.max("having").alias("in_class")), "highway")
+    surprise = _surprise("typical", "ways") + _surprise("in_class - having", "having")
+    absent = F.struct("trait", _surprise("having", "in_class - having").alias("surprise"))
+    surprises, usual_keys = stage_together(
+        salted_join(counts, traits, _TRAIT).select(*_TRAIT, "value", surprise.alias("surprise")),
+        traits.where("2 * having > in_class AND having < in_class")
+        .groupBy("highway")
+        .agg(F.collect_list(absent).alias("usual")),
+    )
+    lacking = salted_join(ways.drop("seen"), usual_keys, "highway").selectExpr(
+        "way_id", "highway", "'tags' AS family", "inline(filter(usual, key -> NOT array_contains(keys, key.trait)))"
+    )
+    judged = union_all(salted_join(observed, surprises, [*_TRAIT, "value"]), lacking)
+    score = """double(sum(if(family = 'tags', surprise, 0))
+        + max(if(family = 'connections', surprise, 0)) + max(if(family = 'shape', surprise, 0))) AS score"""
+    reason = "if(surprise > 0, coalesce(concat(trait, '=', value), concat('no ', trait)), NULL)"
+    return judged.groupBy("way_id", "highway").agg(
+        F.expr(score), F.expr(f"max_by({reason}, struct(surprise, trait, family)) AS reason")
     )
-    observed = stage(observed.where("value IS NOT NULL"))
-
-    counts = stage(observed.groupBy("highway", "trait", "value").agg(F.count("*").alias("ways")))
-    usual = counts.groupBy("highway", "trait").agg(F.max("ways").alias("usual_ways"))
-    surprise = F.expr("CAST(ln(usual_ways / ways) AS DECIMAL(8, 4))")
-    surprises = stage(salted_join(counts, usual, ["highway", "trait"]).withColumn("surprise", surprise))
-    score = f"""double(sum(if(trait IN {_COMPARED_TAGS}, surprise, 0))
-        + max(if(trait IN {_CONNECTION_TRAITS}, surprise, 0))
-        + max(if(trait IN {_COMPARED_TAGS + _CONNECTION_TRAITS}, 0, surprise))) AS score"""
-    reason = "max_by(if(surprise > 0, concat(trait, '=', value), NULL), struct(surprise, trait)) AS reason"
-    judged = salted_join(observed, surprises, ["highway", "trait", "value"])
-    return judged.groupBy("way_id", "highway").agg(F.expr(score), F.expr(reason))

@@ -4,8 +4,6 @@ Every model here is fitted from whole-number counts of such traits. Sums of whol
 on their order, so the same input gives the same model however it is partitioned.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,22 +56,15 @@ def course_traits(network: Network) -> DataFrame:
 
 
 def as_tokens(traits: str) -> Column:
-    """A map of traits as an array of `name:value`."""
-    return F.expr(f"transform(map_entries({traits}), trait -> concat(trait.key, ':', trait.value))")
+    """A map of traits as an array of `#name=value`, like a tag."""
+    return F.expr(f"transform(map_entries({traits}), trait -> concat('#', trait.key, '=', trait.value))")
 
 
-def most_common(values: DataFrame, most: int, least_rows: int = 1) -> list[str]:
-    """The `most` common values of a one-column table. This bounds a model's size; every row is still scored."""
-    counted = values.toDF("value").groupBy("value").count().where(f"count >= {least_rows}")
-    return [row.value for row in counted.orderBy(F.desc("count"), "value").limit(most).collect()]
+def token_rows(ways: DataFrame, *keep: str) -> DataFrame:
+    """One row per way and `token`. Every way also has the blank token, so a model always knows one of them."""
+    return ways.selectExpr(*keep, "explode(array_union(tokens, array(''))) AS token")
 
 
-def token_encoder(train: DataFrame, most: int, least_rows: int) -> CountVectorizerModel:
-    """Turns `tokens` into 0/1 `features` over those that are common in training."""
-    vocabulary = most_common(train.select(F.explode("tokens")), most, least_rows) or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-
-
-def saved_and_loaded(model: PipelineModel, path: str) -> PipelineModel:
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+def saved_and_loaded(model: DataFrame, path: str) -> DataFrame:
+    model.write.parquet(path, mode="overwrite")
+    return model.sparkSession.read.schema(model.schema).parquet(path)

@@ -1,46 +1,56 @@
 """Road classes learnt from shape, connections and other tags."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.tags import tag_items, tag_text
-from waymesh.learning.features import as_tokens, course_traits, most_common, saved_and_loaded, token_encoder, with_split
+from waymesh.learning.features import as_tokens, course_traits, saved_and_loaded, token_rows, with_split
 from waymesh.operators.network import Network
-from waymesh.session import run_together
-from waymesh.sources.scratch import stage
+from waymesh.operators.skew import salted_join
+from waymesh.sources.scratch import stage, stage_measured
 
-_MOST_CLASSES = 64
-_MOST_TOKENS = 1024
+# Each class is smoothed by this many imagined ways that have every token as often as all ways do.
+_IMAGINED_WAYS = 2
+# Logarithms are added up as whole numbers of this many per unit.
+_FIXED_POINT = 1_000_000
+
+
+def _naive_bayes(train: DataFrame, size: int) -> DataFrame:
+    """Per `token`, the `classes` that it was seen with: their log `weight`, and their `cost` for any known token.
+
+    The blank token, which every way has, lists all classes and carries their priors.
+    """
+    counts = stage(token_rows(train, "actual").groupBy("token", "actual").agg(F.count("*").alias("together")))
+    classes = counts.where("token = ''").selectExpr("actual", "together AS in_class")
+    tokens = counts.groupBy("token").agg(F.sum("together").alias("with_token"))
+    weight = f"ln(1 + together * {size}D / ({_IMAGINED_WAYS} * with_token)) + if(token = '', ln(in_class), 0)"
+    entry = f"""named_struct('class', actual, 'weight', bigint({_FIXED_POINT} * ({weight})),
+        'cost', bigint({_FIXED_POINT} * ln(in_class + {_IMAGINED_WAYS})))"""
+    joined = salted_join(salted_join(counts, classes, "actual"), tokens, "token")
+    return joined.groupBy("token").agg(F.expr(f"collect_list({entry}) AS classes"))
 
 
 def predict_classes(network: Network, model_path: str) -> DataFrame:
-    """Fit naive Bayes to the train ways, save it, and give every way the saved model's class and confidence."""
+    """Fit naive Bayes to the train ways, save it, and give every way the saved model's class and confidence.
+
+    The model is a table of counts that is joined, so it keeps every class and every token.
+    """
     described = course_traits(network).select(
         "way_id",
         F.nullif(tag_text("highway"), F.lit("")).alias("actual"),
         F.concat(as_tokens("traits"), tag_items(without=("highway",))).alias("tokens"),
     )
-    ways = with_split(stage(described))
-    train = ways.where("split = 'train'")
-    classes, encoder = run_together(
-        ways.sparkSession,
-        lambda: most_common(train.select("actual"), _MOST_CLASSES),
-        lambda: token_encoder(train, _MOST_TOKENS, least_rows=2),
+    ways, seen = stage_measured(with_split(described), train=F.expr("count_if(split = 'train')"))
+    model = saved_and_loaded(_naive_bayes(ways.where("split = 'train'"), seen["train"]), model_path)
+    known = salted_join(token_rows(ways, "way_id"), model, "token")
+    votes = known.selectExpr("*", "count(*) OVER (PARTITION BY way_id) AS known").selectExpr(
+        "way_id", "known", "inline(classes)"
     )
-    if not classes:
-        return ways.selectExpr("way_id", "split", "actual", "string(NULL) AS predicted", "double(NULL) AS confidence")
-
-    labelled = train.withColumn("label", F.array_position(F.lit(classes), F.col("actual")) - 1).where("label >= 0")
-    stages = [
-        encoder, NaiveBayes(smoothing=0.5), IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    ]
-    scored = saved_and_loaded(Pipeline(stages=stages).fit(labelled), model_path).transform(ways)
-    return scored.select(
-        "way_id", "split", "actual", "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    scores = votes.groupBy("way_id", "class").agg(F.expr("sum(weight) - max(known * cost) AS score"))
+    ranked = scores.groupBy("way_id").agg(F.expr("sort_array(collect_list(struct(score, class)), false) AS ranked"))
+    odds = f"aggregate(ranked, 0D, (sum, each) -> sum + exp((each.score - ranked[0].score) / {_FIXED_POINT}))"
+    return ways.join(ranked, "way_id", "left").selectExpr(
+        "way_id", "split", "actual", "get(ranked, 0).class AS predicted", f"1 / {odds} AS confidence"
     )
 
 

@@ -1,23 +1,43 @@
 """Speed limits learnt from geometry and other tags."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import with_computed
 from waymesh.functions.geometry import shape_length_m, with_shape
 from waymesh.functions.tags import tag_items, tag_text
-from waymesh.learning.features import as_tokens, magnitude, saved_and_loaded, token_encoder, with_split
-from waymesh.operators.skew import spread_if_small
-from waymesh.sources.scratch import stage_measured
+from waymesh.learning.features import as_tokens, magnitude, saved_and_loaded, token_rows, with_split
+from waymesh.operators.skew import salted_join, spread_if_small
+from waymesh.sources.scratch import stage, stage_measured
 
-_MOST_TOKENS = 256
+# A variance is drawn towards that of the level above as if by this many further ways.
+_IMAGINED_WAYS = 4
+# Tokens tell much the same, so the most reliable one should outweigh the others by more than its precision.
+_SHARPNESS = 4
+
+
+def _token_means(train: DataFrame) -> DataFrame:
+    """Per `token`, the `mean` speed of its ways, and a `weight` that grows as that mean predicts them better.
+
+    A rare token is trusted as far as the other values of its key have earned.
+    """
+    sums = token_rows(train, "actual").groupBy("token").agg(
+        F.count("*").alias("ways"), F.sum("actual").alias("total"), F.expr("sum(actual * actual) AS squares")
+    )
+    scatter = "bigint(round(squares - total / ways * total)) AS scatter"
+    tokens, seen = stage_measured(
+        sums.selectExpr("token", "substring_index(token, '=', 1) AS key", "ways", "total / ways AS mean", scatter),
+        variance=F.expr("greatest(max(if(token = '', scatter / ways, 0)), 1)"),
+    )
+    overall = f"{seen['variance']}D"
+    pooled = f"(sum(scatter) + {_IMAGINED_WAYS} * {overall}) / (sum(ways - 1) + {_IMAGINED_WAYS}) AS key_variance"
+    error = f"(scatter + {_IMAGINED_WAYS} * key_variance) / (ways - 1 + {_IMAGINED_WAYS}) * (1 + 1 / ways)"
+    weight = f"pow({overall} / ({error} + {overall} / 1000), {_SHARPNESS}) AS weight"
+    return salted_join(tokens, tokens.groupBy("key").agg(F.expr(pooled)), "key").selectExpr("token", "mean", weight)
 
 
 def estimate_speeds(ways: DataFrame, model_path: str) -> DataFrame:
-    """Fit a ridge regression to the train ways, save it, and give every way the saved model's speed.
+    """Save the mean speed of every token of the train ways, and give every way a weighted mean over its tokens.
 
     Only a plain number of one to three digits is a label. Estimates stay within the labels seen in training.
     """
@@ -33,19 +53,11 @@ def estimate_speeds(ways: DataFrame, model_path: str) -> DataFrame:
     if seen["low"] is None:
         return rows.selectExpr("way_id", "split", "actual", "double(NULL) AS predicted")
 
-    train = rows.where("split = 'train'")
-    stages = [
-        token_encoder(train, _MOST_TOKENS, least_rows=5),
-        LinearRegression(labelCol="actual", solver="normal", regParam=0.1),
-        SQLTransformer(
-            statement=f"SELECT *, least(greatest(prediction, {seen['low']}), {seen['high']}) AS predicted FROM __THIS__"
-        ),
-    ]
-    return (
-        saved_and_loaded(Pipeline(stages=stages).fit(train), model_path)
-        .transform(rows)
-        .select("way_id", "split", "actual", "predicted")
-    )
+    model = saved_and_loaded(_token_means(rows.where("split = 'train'")), model_path)
+    weighted, weights = (f"sum(CAST({term} AS DECIMAL(26, 8)))" for term in ("weight * mean", "weight"))
+    predicted = f"least(greatest(double({weighted}) / double({weights}), {seen['low']}), {seen['high']}) AS predicted"
+    known = salted_join(token_rows(rows, "way_id", "split", "actual"), model, "token")
+    return known.groupBy("way_id", "split", "actual").agg(F.expr(predicted))
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:
