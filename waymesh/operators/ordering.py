@@ -33,6 +33,22 @@ def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFra
     return number_runs(stage(marked), name)
 
 
+def unused_ids(ids: DataFrame, count: int) -> int:
+    """The first of `count` consecutive 64-bit ids that a one-column table lacks: above all its ids, if they fit there.
+
+    Only the lowest and highest id of each of 65,536 equal ranges is collected.
+    """
+    ranges = ids.toDF("id").dropna().groupBy(F.shiftright("id", 48)).agg(F.min("id"), F.max("id")).collect()
+    ceiling = 2**63
+    for _, lowest, highest in sorted(ranges, reverse=True) or [(0, 0, 0)]:
+        if highest + max(count, 1) < ceiling:
+            return highest + 1
+        ceiling = lowest
+    if ceiling - count <= -(2**63):
+        raise ValueError(f"no {count} consecutive ids are left")
+    return ceiling - count
+
+
 def slice_number(rank: str, total: int, slices: int) -> str:
     """SQL for the slice from 0 that a rank falls in, when `total` rows are cut into near-equal slices."""
     return f"int(({rank} * {slices} - 1) div {max(total, 1)}L)"

@@ -1,6 +1,7 @@
 """Mending raw lines so that they connect where they were meant to.
 
-Only linked lines take part. Areas and points keep their shape, and layer 0 collapses to one node anyway.
+Linked lines are extended and relieved of doubled stretches. Areas, collections and ways on layer 0, which
+collapses to one node anyway, keep their shape and only gain a vertex where they are crossed.
 """
 
 import json
@@ -16,9 +17,9 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.sql import quoted
 from waymesh.functions.tags import merge_tags
 from waymesh.functions.wkt import line_wkt
-from waymesh.operators.ordering import rank_rows, scan_in_order
+from waymesh.operators.ordering import rank_rows, scan_in_order, unused_ids
 from waymesh.operators.proximity import nearest
-from waymesh.operators.skew import hot_keys, salted_join
+from waymesh.operators.skew import HotKeys, hot_keys, salted_join
 from waymesh.operators.strokes import STROKE_ENDS, find_crossings, strokes_near
 from waymesh.operators.ways import linked, way_links
 from waymesh.session import run_together
@@ -26,6 +27,8 @@ from waymesh.sources import schemas
 from waymesh.sources.scratch import stage, stage_together
 
 _LAYERS = ("way_layer", "start_layer")
+_IS_LINE = "kind IN ('LINESTRING', 'MULTILINESTRING') AND way_layer != 0"
+_OFFSET = "hypot(lon - from_lon, lat - from_lat) AS offset"
 _REPAIRS = ("extended_ends", "added_vertices", "removed_strokes")
 
 
@@ -40,23 +43,49 @@ def repair(ways: DataFrame, judged: DataFrame, reach_m: float, grid: Grid = DEFA
     """Extend near misses, give crossings a vertex, and leave each doubled stretch to the lowest way that draws it.
 
     `judged` is the staged judgement of the text ways `ways`. A way that loses a stretch in its middle
-    falls into pieces; the first keeps the id and the others get new ones above all existing ids.
+    falls into pieces; the first keeps the id and the UUID, and the others get unused ids and derived UUIDs.
     """
-    lines = linked(judged).where("kind IN ('LINESTRING', 'MULTILINESTRING') AND way_layer != 0")
+    lines = linked(judged).where(_IS_LINE)
     landings, crossings = run_together(
-        ways.sparkSession, lambda: stage(_landings(judged, lines, reach_m, grid)), lambda: find_crossings(lines, grid)
+        ways.sparkSession, lambda: stage(_landings(judged, lines, reach_m, grid)), lambda: find_crossings(judged, grid)
     )
-    strokes = stage(_without_doubles(stage(_mended_vertices(lines, landings, crossings)), grid))
+    both_strokes = "stack(2, way_a, position_a, way_b, position_b) AS (way_id, position)"
+    crossed = stage(crossings.selectExpr(both_strokes, *HERE))
+    vertices, noded = stage_together(
+        _mended_vertices(lines, landings, crossed), _noded_shapes(linked(judged).where(f"NOT ({_IS_LINE})"), crossed)
+    )
+    hot = hot_keys(vertices, "way_id")
+    strokes = stage(_without_doubles(vertices, hot, grid))
     repairs = strokes.groupBy("way_id").agg(
         F.expr("int(count_if(origin = 'extension')) AS extended_ends"),
         F.expr("int(count_if(origin = 'insertion')) AS added_vertices"),
         F.expr("int(count_if(is_double)) AS removed_strokes"),
     )
+    repairs = union_all(repairs, noded.select("way_id", "added_vertices")).fillna(0)
     repairs = stage(repairs.where(" OR ".join(f"{name} > 0" for name in _REPAIRS)))
 
     unchanged = salted_join(ways, repairs.selectExpr("way_id AS osm_id"), "osm_id", how="left_anti")
-    redrawn = _redrawn(strokes.join(repairs, "way_id", "left_semi"), judged, grid)
-    return Repaired(unchanged.withColumn("source_id", F.col("osm_id")).unionByName(redrawn), repairs)
+    whole = unchanged.unionByName(noded.withColumnRenamed("way_id", "osm_id").select(*schemas.WAYS))
+    redrawn = _redrawn(salted_join(strokes, repairs, "way_id", hot, "left_semi"), judged, hot, grid)
+    return Repaired(whole.withColumn("source_id", F.col("osm_id")).unionByName(redrawn), repairs)
+
+
+def _noded_shapes(shapes: DataFrame, crossed: DataFrame) -> DataFrame:
+    """The crossed shapes with their `added_vertices` written into the text, each with the Z and M before it."""
+    points = salted_join(crossed.distinct(), explode_strokes(shapes, "way_id"), ["way_id", "position"])
+    per_stroke = points.groupBy("way_id", "position").agg(
+        F.expr(f"sort_array(collect_list(struct({_OFFSET}, lon, lat))) AS points")
+    )
+    per_way = per_stroke.groupBy("way_id").agg(
+        F.expr("map_from_entries(collect_list(struct(position, points))) AS inserts"),
+        F.expr("int(sum(size(points))) AS added_vertices"),
+    )
+    vertex = quoted(r"(?<=[(,])\s*+[-+.\d][^,()]*+")
+    written = r"concat(', ', point.lon, ' ', point.lat, regexp_replace(old, r'^\s*\S+\s+\S+', ''))"
+    grown = f"""transform(regexp_extract_all(geom, {vertex}, 0),
+        (old, index) -> concat_ws('', old, transform(try_element_at(inserts, index + 1), point -> {written})))"""
+    geom = f"concat_ws('', zip_with(split(geom, {vertex}), {grown}, (between, own) -> concat_ws('', between, own)))"
+    return shapes.join(per_way, "way_id").selectExpr("way_id", "arc_uuid", f"{geom} AS geom", "tags", "added_vertices")
 
 
 def _landings(judged: DataFrame, lines: DataFrame, reach_m: float, grid: Grid) -> DataFrame:
@@ -96,7 +125,7 @@ def _landings(judged: DataFrame, lines: DataFrame, reach_m: float, grid: Grid) -
     return chosen.selectExpr("way_id", "at_start", "way_layer", *STROKE_ENDS, *target, f"{is_new} AS is_new")
 
 
-def _mended_vertices(lines: DataFrame, landings: DataFrame, crossings: DataFrame) -> DataFrame:
+def _mended_vertices(lines: DataFrame, landings: DataFrame, crossed: DataFrame) -> DataFrame:
     """All vertices of all lines, old and new, in order of `position` and then of the `offset` along that stroke.
 
     A new vertex goes into every stroke with the same ends, so that doubled strokes stay equal.
@@ -104,25 +133,24 @@ def _mended_vertices(lines: DataFrame, landings: DataFrame, crossings: DataFrame
     stroke = "sort_array(array(array(from_lon, from_lat), array(to_lon, to_lat))) AS stroke"
     strokes = explode_strokes(lines, "way_id", "way_layer").selectExpr("*", stroke)
     landed = landings.where("is_new").selectExpr("way_layer", stroke, *HERE)
-    crossed = crossings.selectExpr("stack(2, way_a, position_a, way_b, position_b) AS (way_id, position)", *HERE)
     inserted = union_all(
         salted_join(strokes, landed, ["way_layer", "stroke"]), strokes.join(crossed, ["way_id", "position"])
     )
-    offset = "hypot(lon - from_lon, lat - from_lat) AS offset"
     added = union_all(
-        inserted.selectExpr("way_id", "position", offset, *HERE, "'insertion' AS origin").distinct(),
+        inserted.selectExpr("way_id", "position", _OFFSET, *HERE, "'insertion' AS origin").distinct(),
         landings.selectExpr("way_id", f"if(at_start, 0, {2**31 - 1}) AS position", *HERE, "'extension' AS origin"),
     )
     drawn = explode_vertices(lines, "way_id", *_LAYERS)
     drawn = drawn.selectExpr(
         "way_id", *_LAYERS, "position", *HERE, "'drawn' AS origin", "step = 1 AND part > 1 AS starts_part"
     )
-    return union_all(drawn, added.join(lines.select("way_id", *_LAYERS), "way_id"))
+    layered = salted_join(added, lines.select("way_id", *_LAYERS), "way_id", hot_keys(crossed, "way_id"))
+    return union_all(drawn, layered)
 
 
-def _without_doubles(vertices: DataFrame, grid: Grid) -> DataFrame:
+def _without_doubles(vertices: DataFrame, hot: HotKeys, grid: Grid) -> DataFrame:
     """The vertices by `number`, each saying whether the stroke that leads to it `is_double` of an earlier one."""
-    order, split = ["position", "offset", *HERE], bool(hot_keys(vertices, "way_id"))
+    order, split = ["position", "offset", *HERE], bool(hot)
     previous = {"from_lon": "lon", "from_lat": "lat"}
     numbered = scan_in_order(vertices, "way_id", order, split=split, running={"number": "1"}, previous=previous)
     ends = F.array(grid.node_id(FROM, "if(number = 2, start_layer, way_layer)"), grid.node_id(HERE, "way_layer"))
@@ -141,10 +169,10 @@ def _without_doubles(vertices: DataFrame, grid: Grid) -> DataFrame:
     return marked.selectExpr("way_id", "number", *HERE, "origin", "starts_part", "edge IS NOT NULL AS moves", is_double)
 
 
-def _redrawn(strokes: DataFrame, judged: DataFrame, grid: Grid) -> DataFrame:
+def _redrawn(strokes: DataFrame, judged: DataFrame, hot: HotKeys, grid: Grid) -> DataFrame:
     """One raw row per unbroken piece of each changed way that still joins two nodes."""
     breaks = "int(is_double OR starts_part IS TRUE)"
-    cut = scan_in_order(strokes, "way_id", ["number"], split=False, running={"piece": breaks})
+    cut = scan_in_order(strokes, "way_id", ["number"], split=bool(hot), running={"piece": breaks})
     pieces = cut.groupBy("way_id", "piece").agg(
         F.expr("sort_array(collect_list(struct(number, lon, lat))) AS line"),
         F.expr("any(moves AND NOT is_double) AS is_needed"),
@@ -158,9 +186,12 @@ def _redrawn(strokes: DataFrame, judged: DataFrame, grid: Grid) -> DataFrame:
         rows.select("way_id", "piece", "is_first", "arc_uuid", line_wkt("line").alias("geom"), tags.alias("tags"))
     )
 
-    later, _ = rank_rows(rows.where("NOT is_first"), ["way_id", "piece"], "rank")
-    highest = judged.agg(F.max("way_id")).first()[0] or 0
-    renamed = union_all(rows.where("is_first"), later).withColumn(
-        "osm_id", F.expr(f"coalesce({highest}L + rank, way_id)")
+    later, count = rank_rows(rows.where("NOT is_first"), ["way_id", "piece"], "rank")
+    digest = "md5(concat_ws('/', arc_uuid, way_id, piece))"
+    derived = f"regexp_replace({digest}, '(.{{8}})(.{{4}}).(...).(...)(.+)', '$1-$2-3$3-8$4-$5')"
+    first_id = unused_ids(judged.select("way_id"), count)
+    renamed = union_all(
+        rows.where("is_first").withColumn("osm_id", F.col("way_id")),
+        later.withColumns({"osm_id": F.expr(f"{first_id}L + (rank - 1)"), "arc_uuid": F.expr(derived)}),
     )
     return renamed.selectExpr(*schemas.WAYS, "way_id AS source_id")

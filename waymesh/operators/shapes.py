@@ -124,7 +124,11 @@ def drift(network: Network) -> DataFrame:
         "way_id", "vertices", shape_length_m().alias("geom_length_m")
     )
     gaps_m = F.arrow_udf(_nearest_gaps, "ARRAY<DOUBLE>")
-    compared = delivered.join(courses, "way_id", "left").select(
+    meeting = ["way_id"]
+    if network.hot_ways:
+        courses, meeting = stage(courses), ["way_id", "chunk"]
+        delivered = delivered.join(courses.select(*meeting), "way_id", "left").repartition(*meeting)
+    compared = delivered.join(courses, meeting, "left").select(
         "way_id",
         F.size("vertices").alias("vertex_count"),
         "geom_length_m",
