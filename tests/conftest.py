@@ -4,6 +4,7 @@ import pytest
 
 from tests.odd_tables import odd_tables, write_tables
 from waymesh.session import BLOCK_EDGES, HOT_KEY_ROWS, session_builder
+from waymesh.sources.change_table import BUCKET_ROWS
 from waymesh.sources.single_file import DIRECT_COPY_BYTES
 
 
@@ -22,6 +23,7 @@ def crowded(spark):
     for key, value in {
         HOT_KEY_ROWS: 3,
         BLOCK_EDGES: 120,
+        BUCKET_ROWS: 300,
         DIRECT_COPY_BYTES: 0,
         "spark.sql.shuffle.partitions": 3,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

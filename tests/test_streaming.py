@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import feeds, terms
 from tests.brute_force.tables import Tables, row_links
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, settings
 from waymesh.session import run_together
-from waymesh.sources.change_table import ChangeTable
+from waymesh.sources.change_table import BUCKET_ROWS, ChangeTable
 from waymesh.sources.dataset import read_table
 from waymesh.streaming.monitoring import Activity, Changesets, Conflicts
 from waymesh.streaming.topology import EditLinks, LiveTopology, NodeTags
@@ -126,3 +126,32 @@ def test_a_change_table_replaces_groups_skips_repeats_and_compacts(spark, tmp_pa
     assert_same_rows(table.read(), [(2, "f"), (2, "g"), (3, "i"), (4, "h")])
     with pytest.raises(FileExistsError):
         table.create(rows("(9, 'z')"))
+
+
+def test_an_append_table_compacts_into_buckets_and_still_takes_late_rows(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), {"slot": "BIGINT"}, compact_after=2, found_by=["slot"])
+    with settings(spark, {BUCKET_ROWS: 10}):
+        for batch, (start, end) in enumerate([(0, 50), (50, 100), (7, 8)], 1):
+            table.commit(batch, spark.range(start, end).toDF("slot"))
+    found = table.read(matching=spark.sql("SELECT 7 AS slot"))
+    assert sum("/base-" in path for path in found.inputFiles()) == 1
+    assert rows_of(found) == [(7,), (7,)] and table.read().count() == 101
+
+
+def test_an_edit_of_one_way_opens_a_small_share_of_the_files(spark, small, tmp_path, monkeypatch):
+    tables, live, opened, scan = Tables(small), LiveTopology(spark, str(tmp_path)), set(), ChangeTable._scan
+    with settings(spark, {BUCKET_ROWS: 20}):
+        live.load(read_table(spark, small, "input_ways"))
+    edit = next(edit for edit in tables.way_edits if edit.op == "update" and edit.osm_id in tables.built.by_way)
+
+    def watched_scan(table, paths, schema):
+        opened.update((rows := scan(table, paths, schema)).inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ChangeTable, "_scan", watched_scan)
+        live.apply(read_table(spark, small, "way_edits").where(f"edit_id = {edit.edit_id}"), 1)
+    assert 0 < len(opened) < 0.2 * len(list(tmp_path.glob("*/base-*/**/*.parquet")))
+    fresh = feeds.rebuilt(tables.input_ways, [edit])
+    link_counts = [(node, len(links)) for node, links in fresh.by_node.items()]
+    assert_same_rows(live.nodes.read().select("node_id", "link_count"), link_counts)

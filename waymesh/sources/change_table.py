@@ -1,15 +1,17 @@
 """Upserts into plain Parquet, at the cost of the batch and not of the table."""
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, ddl
 
+BUCKET_ROWS = "spark.waymesh.bucketRows"
 _COMMITTED = re.compile(r"(base|change)-(\d+)\.committed")
 
 
@@ -22,13 +24,22 @@ class ChangeTable:
 
     After `compact_after` batches the table is folded into a new base. Older folders are left for readers
     that still use them, and may be expired from outside.
+
+    A base is cut into buckets of even size by the columns that rows are `found_by`. A lookup on those opens only
+    the buckets that it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: Schema, key: Sequence[str] = (), compact_after: int = 64
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: Schema,
+        key: Sequence[str] = (),
+        compact_after: int = 64,
+        found_by: Sequence[str] = (),
     ):
         self.spark, self.folder, self.schema, self.key = spark, folder, schema, list(key)
-        self.compact_after = compact_after
+        self.compact_after, self.found_by = compact_after, list(found_by)
         self._files = Files(spark)
 
     def _path(self, kind: str, batch: int) -> str:
@@ -41,12 +52,31 @@ class ChangeTable:
         base = [batch for kind, batch in committed if kind == "base"][-1:]
         return base, [batch for kind, batch in committed if kind == "change" and batch > max(base, default=-1)]
 
-    def _scan(self, kind: str, batches: list[int], schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(*(self._path(kind, batch) for batch in batches))
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._path(kind, batch), mode="overwrite")
-        self._files.write_text(f"{self._path(kind, batch)}.committed", "")
+    def _scan(self, paths: list[str], schema: Schema) -> DataFrame:
+        return self.spark.read.schema(ddl(schema)).parquet(*paths).select(*schema)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.found_by), buckets).alias("bucket")
+
+    def _base_paths(self, batch: int, matching: DataFrame | None) -> list[str]:
+        """The folders of a base that can hold rows which match."""
+        path = self._path("base", batch)
+        can_prune = matching is not None and set(self.found_by) <= set(matching.columns)
+        buckets = int(self._files.read_text(f"{path}/_buckets")) if can_prune else 1
+        if buckets == 1:
+            return [path]
+        wanted = self._typed(matching, self.found_by).select(self._bucket(buckets)).distinct().collect()
+        return list(filter(self._files.exists, (f"{path}/bucket={row.bucket}" for row in wanted)))
+
+    def _write_base(self, batch: int, rows: DataFrame) -> None:
+        path, bucket_rows = self._path("base", batch), int(self.spark.conf.get(BUCKET_ROWS, "500000"))
+        buckets = max(math.ceil(rows.count() / bucket_rows), 1) if self.found_by else 1
+        if buckets > 1:
+            rows = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=["bucket"] if buckets > 1 else None)
+        self._files.write_text(f"{path}/_buckets", str(buckets))
+        self._files.write_text(f"{path}.committed", "")
 
     def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {self.schema[name]}) AS {name}" for name in columns))
@@ -69,10 +99,11 @@ class ChangeTable:
             return rows.select(*self.schema)
 
         base, batches = self._versions(before)
-        rows = self._scan("base", base, self.schema)
+        rows = self._scan([path for batch in base for path in self._base_paths(batch, matching)], self.schema)
+        paths = [self._path("change", batch) for batch in batches]
         if not self.key or not batches:
-            return wanted(rows.union(self._scan("change", batches, self.schema)) if batches else rows)
-        changes = self._scan("change", batches, self.schema | {"batch": "BIGINT", "is_removal": "BOOLEAN"})
+            return wanted(rows.union(self._scan(paths, self.schema)) if batches else rows)
+        changes = self._scan(paths, self.schema | {"batch": "BIGINT", "is_removal": "BOOLEAN"})
         latest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
         live = changes if len(batches) == 1 else changes.join(latest, latest.columns, "left_semi")
         kept = salted_join(wanted(rows), latest, self.key, hot_keys(rows, self.key[0]), "left_anti")
@@ -82,7 +113,7 @@ class ChangeTable:
         """Store the first content, as batch 0 of a table that has none yet."""
         if self.last_batch is not None:
             raise FileExistsError(f"{self.folder} already holds a table")
-        self._write("base", 0, self._typed(rows, self.schema))
+        self._write_base(0, self._typed(rows, self.schema))
 
     def commit(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store a batch. Keys in `removed` lose their earlier rows even if `rows` has none for them."""
@@ -92,6 +123,8 @@ class ChangeTable:
         change = self._typed(rows, self.schema).withColumn("is_removal", F.lit(False))
         if removed is not None:
             change = change.unionByName(self._typed(removed, self.key).withColumn("is_removal", F.lit(True)), True)
-        self._write("change", batch, change.withColumn("batch", F.lit(batch).cast("long")))
-        if self.key and len(batches) + 1 >= self.compact_after:
-            self._write("base", batch, self.read())
+        path = self._path("change", batch)
+        change.withColumn("batch", F.lit(batch).cast("long")).write.parquet(path, mode="overwrite")
+        self._files.write_text(f"{path}.committed", "")
+        if len(batches) + 1 >= self.compact_after:
+            self._write_base(batch, self.read())

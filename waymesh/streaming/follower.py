@@ -1,6 +1,7 @@
 """What all streaming jobs share: exactly-once batches, and replaying a stored feed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,14 @@ class Follower(ABC):
     keeps the edit ids in Spark's state store and sees each edit once.
     """
 
-    output_mode = "append"
     minds_repeats = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder, self.checkpoint = spark, folder, f"{folder}/checkpoint"
         self._tables: list[ChangeTable] = []
 
-    def table(self, name: str, schema: Schema, *key: str) -> ChangeTable:
-        self._tables.append(ChangeTable(self.spark, f"{self.folder}/{name}", schema, key))
+    def table(self, name: str, schema: Schema, *key: str, found_by: Sequence[str] = ()) -> ChangeTable:
+        self._tables.append(ChangeTable(self.spark, f"{self.folder}/{name}", schema, key, found_by=found_by))
         return self._tables[-1]
 
     def prepare(self, edits: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ class Follower(ABC):
         elif self.minds_repeats:
             edits = edits.dropDuplicates(["edit_id"])
         writer = self.prepare(edits).writeStream.foreachBatch(lambda rows, epoch: self.apply(rows, epoch + 1))
-        writer = writer.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -25,35 +25,37 @@ def _slot(timestamp: str, seconds: int) -> str:
 class Activity(Follower):
     """The table `activity`: per UTC hour and map tile, the edits, ways, deletions, latecomers and faults."""
 
-    output_mode = "update"
     _COUNTS = ("edit_count", "way_count", "delete_count", "late_count", "faulty_count")
 
     def __init__(self, spark: SparkSession, folder: str, late_seconds: int = 600, grid: Grid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.late_seconds, self.grid = late_seconds, grid
-        schema = {"hour_start": "TIMESTAMP_LTZ", "tile": "STRING"} | dict.fromkeys(self._COUNTS, "BIGINT")
-        self.per_way = self.table("activity_per_way", schema | {"osm_id": "BIGINT"}, "hour_start", "tile", "osm_id")
-        self.activity = self.table("activity", schema, "hour_start", "tile")
+        cell, counts = {"hour_start": "TIMESTAMP_LTZ", "tile": "STRING"}, dict.fromkeys(self._COUNTS, "BIGINT")
+        self.counted_ways = self.table("counted_ways", cell | {"osm_id": "BIGINT"}, found_by=["hour_start"])
+        self.activity = self.table("activity", cell | counts, *cell, found_by=["hour_start"])
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        """Streams have no exact distinct count, so the state is kept per way and each way counts as one."""
-        tile = F.coalesce(self.grid.tile_name(place("get(vertices, 0).")), F.lit("none")).alias("tile")
-        hour = F.expr(f"timestamp_seconds({_slot('edited_at', 3600)} * 3600) AS hour_start")
-        delay = "unix_micros(received_at) - unix_micros(edited_at)"
-        return judge_rows(edits, self.grid).groupBy(hour, tile, "osm_id").agg(
-            F.count("*").alias("edit_count"),
-            F.lit(1).alias("way_count"),
-            F.expr(f"count_if({IS_DELETE}) AS delete_count"),
-            F.expr(f"count_if({delay} > {self.late_seconds * _MICROS}) AS late_count"),
-            F.expr(f"count_if(NOT {IS_DELETE} AND fault IS NOT NULL) AS faulty_count"),
+        tile = F.coalesce(self.grid.tile_name(place("get(vertices, 0).")), F.lit("none"))
+        return judge_rows(edits, self.grid).withColumn("tile", tile).selectExpr(
+            f"timestamp_seconds({_slot('edited_at', 3600)} * 3600) AS hour_start",
+            "tile",
+            "osm_id",
+            "1 AS edit_count",
+            f"int({IS_DELETE}) AS delete_count",
+            f"int(unix_micros(received_at) - unix_micros(edited_at) > {self.late_seconds * _MICROS}) AS late_count",
+            f"int(NOT {IS_DELETE} AND fault IS NOT NULL) AS faulty_count",
         )
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
-        cell = self.activity.key
-        touched = self.per_way.read(before=batch, matching=rows.select(*cell))
-        ways = touched.join(rows, self.per_way.key, "left_anti").unionByName(rows)
-        totals = ways.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-        run_together(self.spark, lambda: self.per_way.commit(batch, rows), lambda: self.activity.commit(batch, totals))
+        """Add the batch to the stored totals, so the stream itself keeps no aggregate."""
+        cell, ways = self.activity.key, rows.select(*self.counted_ways.schema)
+        new_ways = ways.distinct().join(self.counted_ways.read(before=batch, matching=ways), ways.columns, "left_anti")
+        earlier = self.activity.read(before=batch, matching=rows.select(*cell))
+        parts = union_all(earlier, rows, new_ways.withColumn("way_count", F.lit(1)))
+        totals = parts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        run_together(
+            self.spark, lambda: self.counted_ways.commit(batch, new_ways), lambda: self.activity.commit(batch, totals)
+        )
 
 
 class Changesets(Follower):
@@ -71,8 +73,10 @@ class Changesets(Follower):
         self.gap_seconds = gap_seconds
         span = {"editor": "STRING", "opened_at": "TIMESTAMP_LTZ", "closed_at": "TIMESTAMP_LTZ", "edit_count": "BIGINT"}
         box = dict.fromkeys(self._BOX, "DOUBLE")
-        self.fragments = self.table("fragments", span | box | {"slot": "BIGINT", "osm_id": "BIGINT"})
-        self.changesets = self.table("changesets", span | {"way_count": "BIGINT"} | box, "editor", "opened_at")
+        self.fragments = self.table("fragments", span | box | {"slot": "BIGINT", "osm_id": "BIGINT"}, found_by=["slot"])
+        self.changesets = self.table(
+            "changesets", span | {"way_count": "BIGINT"} | box, "editor", "opened_at", found_by=["editor"]
+        )
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         return with_shape(edits.where("editor IS NOT NULL")).selectExpr(
@@ -116,7 +120,8 @@ class Changesets(Follower):
         )
         first, last = _slot("opened_at", self.gap_seconds), _slot("closed_at", self.gap_seconds)
         slots = spans.selectExpr("editor", "changeset", f"explode(sequence({first}, {last})) AS slot").distinct()
-        fragments = salted_join(self.fragments.read(before=batch + 1), slots, ["editor", "slot"])
+        reached = self.fragments.read(before=batch + 1, matching=slots.select("slot"))
+        fragments = salted_join(reached, slots, ["editor", "slot"])
         self.changesets.commit(batch, self._merged(fragments, "editor", "changeset"), removed=spans.where("NOT is_new"))
 
 
@@ -131,7 +136,8 @@ class Conflicts(Follower):
         super().__init__(spark, folder)
         self.window_seconds = window_seconds
         edit = "STRUCT<micros: BIGINT, edit_id: BIGINT, is_delete: BOOLEAN>"
-        self.seen = self.table("seen", {"osm_id": "BIGINT", "slot": "BIGINT", "editor": "STRING", "edit": edit})
+        seen = {"osm_id": "BIGINT", "slot": "BIGINT", "editor": "STRING", "edit": edit}
+        self.seen = self.table("seen", seen, found_by=["slot"])
         ids = dict.fromkeys(("first_edit_id", "second_edit_id", "osm_id"), "BIGINT")
         self.conflicts = self.table("conflicts", ids | {"gap_seconds": "INT", "with_delete": "BOOLEAN"})
 
@@ -141,13 +147,12 @@ class Conflicts(Follower):
         return named.selectExpr("osm_id", f"{_slot('edited_at', self.window_seconds)} AS slot", "editor", edit)
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
-        seen = self.seen.read(before=batch)
-        hot = hot_keys(seen.unionByName(rows), "osm_id")
         new = rows.selectExpr(
             "osm_id", "explode(sequence(slot - 1, slot + 1)) AS slot", "editor AS own_editor", "edit AS own"
         )
-        nearby = salted_join(seen, new.select("osm_id", "slot").distinct(), ["osm_id", "slot"], hot, "left_semi")
+        nearby = stage(self.seen.read(before=batch, matching=new.select("osm_id", "slot")))
         others = union_all(nearby.withColumn("is_old", F.lit(True)), rows)
+        hot = hot_keys(others, "osm_id")
 
         rivals = salted_join(new, others.select("osm_id", "slot", "editor").distinct(), ["osm_id", "slot"], hot)
         pairs = salted_join(rivals.where("editor != own_editor"), others, ["osm_id", "slot", "editor"], hot)

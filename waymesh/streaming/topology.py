@@ -8,8 +8,8 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import tag_entries
 from waymesh.operators.edits import EDIT_ORDER, IS_DELETE, aim_point_edits, judge_edits, last_edits
 from waymesh.operators.ordering import latest_per_key
-from waymesh.operators.points import judge_points, tags_by_key
-from waymesh.operators.topology import node_usage, sound_ways
+from waymesh.operators.points import judge_points, keyed_points, tags_by_key
+from waymesh.operators.topology import LINK_PRECEDENCE, node_visits, place_nodes, sound_ways
 from waymesh.operators.validation import rejected_ways
 from waymesh.operators.ways import judge_ways, way_links
 from waymesh.session import run_together
@@ -20,12 +20,28 @@ from waymesh.streaming.follower import Follower
 
 _STAMP = {name: schemas.WAY_EDITS[name] for name in EDIT_ORDER}
 _REASON = {"reason": "STRING"}
+_USAGE = {"link_count": "BIGINT", "way_count": "BIGINT"}
+_FIRST_LINK = {"way_id": "BIGINT", "position": "INT", "lon": "DOUBLE", "lat": "DOUBLE"}
+_SHARE = {"node_id": "BIGINT", "share": "INT"}
+_SHARES_PER_NODE = 1 << 16
 
 
 def _refused(judged: DataFrame) -> DataFrame:
     return judged.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
 
 
+def _visits(links: DataFrame) -> DataFrame:
+    """One row per way and node, with the `share` of the node's ways that the way belongs to."""
+    return node_visits(links).withColumn("share", F.pmod(F.hash("way_id"), _SHARES_PER_NODE))
+
+
+def _share_totals(visits: DataFrame) -> DataFrame:
+    totals = visits.groupBy(*_SHARE).agg(
+        F.expr(f"min({LINK_PRECEDENCE}) AS first"), F.sum("visits").alias("link_count"), F.count("*").alias("way_count")
+    )
+    return totals.select(*_SHARE, "first.*", *_USAGE)
+
+
 class EditLinks(Follower):
     """Appends the `links` of every sound edit, superseded or not, and puts faulty edits in `quarantine`."""
 
@@ -54,6 +70,7 @@ class LiveTopology(Follower):
 
     The way table remembers the last edit even of a deleted or faulty way, so an older edit that arrives
     later changes nothing, and neither does a repeated one. Only nodes that gain or lose a link are rewritten.
+    A node's ways are totalled in shares, so even on node 0 an edit regroups only its own share and those totals.
     """
 
     minds_repeats = False
@@ -61,12 +78,13 @@ class LiveTopology(Follower):
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        self.ways = self.table("ways", schemas.TOPOLOGY_WAYS | _STAMP | {"is_live": "BOOLEAN"}, "way_id")
-        self.links = self.table("links", schemas.TOPOLOGY_LINKS, "way_id")
-        self.nodes = self.table(
-            "nodes", schemas.TOPOLOGY_NODES | {"link_count": "BIGINT", "way_count": "BIGINT"}, "node_id"
-        )
-        self.point_tags = self.table("point_tags", {"node_id": "BIGINT", "tags": "STRING"})
+        stamped_way = schemas.TOPOLOGY_WAYS | _STAMP | {"is_live": "BOOLEAN"}
+        self.ways = self.table("ways", stamped_way, "way_id", found_by=["way_id"])
+        self.links = self.table("links", schemas.TOPOLOGY_LINKS, "way_id", found_by=["way_id"])
+        self.visits = self.table("visits", _SHARE | _FIRST_LINK | {"visits": "BIGINT"}, "way_id", found_by=[*_SHARE])
+        self.shares = self.table("shares", _SHARE | _FIRST_LINK | _USAGE, *_SHARE, found_by=["node_id"])
+        self.nodes = self.table("nodes", schemas.TOPOLOGY_NODES | _USAGE, "node_id")
+        self.point_tags = self.table("point_tags", {"node_id": "BIGINT", "tags": "STRING"}, found_by=["node_id"])
         self.rejects = self.table("rejects", schemas.WAYS | _REASON | {"copies": "BIGINT"})
         self.quarantine = self.table("quarantine", schemas.WAY_EDITS | _REASON, "edit_id")
 
@@ -77,8 +95,9 @@ class LiveTopology(Follower):
         ways = self.ways.read(before).where("is_live").select(*schemas.TOPOLOGY_WAYS)
         return Topology(ways, self.nodes.read(before).select(*schemas.TOPOLOGY_NODES), self.links.read(before))
 
-    def _tagged_nodes(self, links: DataFrame, node_ids: DataFrame | None = None) -> DataFrame:
-        return node_usage(links).join(self.point_tags.read(matching=node_ids), "node_id", "left")
+    def _tagged_nodes(self, shares: DataFrame, node_ids: DataFrame | None = None) -> DataFrame:
+        nodes = place_nodes(shares, **{name: F.sum(name) for name in _USAGE})
+        return nodes.join(self.point_tags.read(matching=node_ids), "node_id", "left")
 
     def load(self, ways: DataFrame, points: DataFrame | None = None) -> None:
         """Start from the topology of raw tables instead of from nothing."""
@@ -87,11 +106,14 @@ class LiveTopology(Follower):
         with temporary_stages(self.spark) as stage:
             judged = stage(judge_ways(ways, self.grid))
             links = way_links(judged, self.grid)
+            visits = stage(_visits(links))
             run_together(
                 self.spark,
                 lambda: self.ways.create(sound_ways(judged, "NULL AS edited_at", "NULL AS edit_id", "true AS is_live")),
                 lambda: self.links.create(links),
-                lambda: self.nodes.create(self._tagged_nodes(links)),
+                lambda: self.visits.create(visits),
+                lambda: self.shares.create(_share_totals(visits)),
+                lambda: self.nodes.create(self._tagged_nodes(_share_totals(visits))),
                 lambda: self.rejects.create(rejected_ways(ways, judged, keep=stage)),
             )
 
@@ -104,10 +126,18 @@ class LiveTopology(Follower):
 
     def _update_nodes(self, way_ids: DataFrame, new_links: DataFrame, batch: int, stage: Stage) -> None:
         """Place again every node that the replaced ways used before or use now."""
-        retracted = self.links.read(before=batch, matching=way_ids)
-        touched = stage(retracted.unionByName(new_links).select("node_id").distinct())
-        staying = self.links.read(before=batch, matching=touched).join(way_ids, "way_id", "left_anti")
-        self.nodes.commit(batch, self._tagged_nodes(staying.unionByName(new_links), touched), removed=touched)
+        retracted, new_visits = self.links.read(before=batch, matching=way_ids), _visits(new_links)
+        touched = stage(_visits(retracted.unionByName(new_links)).select(*_SHARE).distinct())
+        staying = self.visits.read(before=batch, matching=touched).join(way_ids, "way_id", "left_anti")
+        redone, node_ids = stage(_share_totals(staying.unionByName(new_visits))), touched.select("node_id")
+        others = self.shares.read(before=batch, matching=node_ids).join(touched, [*_SHARE], "left_anti")
+        nodes = self._tagged_nodes(others.unionByName(redone), node_ids)
+        run_together(
+            self.spark,
+            lambda: self.visits.commit(batch, new_visits, removed=way_ids),
+            lambda: self.shares.commit(batch, redone, removed=touched),
+            lambda: self.nodes.commit(batch, nodes, removed=node_ids.distinct()),
+        )
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         winners, judged = run_together(
@@ -132,27 +162,30 @@ class NodeTags(Follower):
     """The `tags` of stored nodes that point edits hit, one row per key, and the `misses` that hit none.
 
     Each key remembers the edit that last held it, also when that edit unset it, so arrival order and
-    repeats do not matter.
+    repeats do not matter. The first batch copies the `nodes` into buckets, so later ones read only those they hit.
     """
 
     minds_repeats = False
 
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame, grid: Grid = DEFAULT_GRID):
         super().__init__(spark, folder)
-        self.nodes, self.grid = nodes, grid
-        self.tags = self.table(
-            "tags", {"node_id": "BIGINT", "tag_key": "STRING", "tag_value": "STRING"} | _STAMP, "node_id", "tag_key"
-        )
+        self._given_nodes, self.grid = nodes, grid
+        self.nodes = self.table("nodes", {"node_id": "BIGINT", "tags": "STRING"}, found_by=["node_id"])
+        tag = {"node_id": "BIGINT", "tag_key": "STRING", "tag_value": "STRING"}
+        self.tags = self.table("tags", tag | _STAMP, "node_id", "tag_key", found_by=["node_id"])
         self.misses = self.table("misses", schemas.POINT_EDITS | _REASON, "edit_id")
 
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
-        aimed = aim_point_edits(rows, self.nodes, self.grid, stage)
+        if self.nodes.last_batch is None:
+            self.nodes.create(self._given_nodes)
+        nodes = stage(self.nodes.read(matching=keyed_points(rows, self.grid).selectExpr("point_key AS node_id")))
+        aimed = aim_point_edits(rows, nodes, self.grid, stage)
         hits = aimed.where("reason IS NULL")
         hit_nodes, tag = hits.select("node_id").distinct(), F.inline(tag_entries()).alias("tag_key", "tag_value")
         candidates = union_all(
             hits.select("node_id", tag, *EDIT_ORDER),
             self.tags.read(before=batch, matching=hit_nodes),
-            self.nodes.join(hit_nodes, "node_id", "left_semi").select("node_id", tag),
+            nodes.join(hit_nodes, "node_id", "left_semi").select("node_id", tag),
         )
         run_together(
             self.spark,
