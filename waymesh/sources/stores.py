@@ -47,11 +47,14 @@ class TableStore(ABC):
         for name in names:
             self.load(name).createOrReplaceTempView(name)
 
+    def query(self, text: str) -> DataFrame:
+        return self.spark.sql(text)
+
     def fetch(self, table: str | None = None, query: str | None = None, limit: int | None = None) -> DataFrame:
         """A table, or the result of query text over exposed tables, with at most `limit` rows."""
         if (table is None) == (query is None):
             raise ValueError("give either a table name or query text")
-        rows = self.spark.sql(query) if table is None else self.load(table)
+        rows = self.query(query) if table is None else self.load(table)
         return rows if limit is None else rows.limit(limit)
 
 
