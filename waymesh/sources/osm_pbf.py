@@ -74,13 +74,14 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             fitting = np.searchsorted(np.cumsum(batch["bytes"].to_numpy()), _BLOCK_BYTES) + 1
             size = min(_BLOCK_ELEMENTS, fitting, np.searchsorted(sections, sections[0], "right"))
             rows, batch = batch.slice(0, size), batch.slice(size)
-            block = _framed(b"OSMHeader", _header(rows)) if sections[0] == HEADER else _framed(b"OSMData", _data(rows))
+            block_type, content = (b"OSMHeader", _header(rows)) if sections[0] == HEADER else (b"OSMData", _data(rows))
+            if len(content) > 4 * _BLOCK_BYTES:
+                raise ValueError(f"element {rows['id'][-1]} exceeds the 32 MB that a PBF block may hold")
+            block = _framed(block_type, content)
             yield pa.record_batch({"block": [block.removesuffix(_BLOCK_END.encode())]})
 
 
 def _framed(block_type: bytes, content: bytes) -> bytes:
-    if len(content) > 4 * _BLOCK_BYTES:
-        raise ValueError("an element is too large for a PBF block")
     blob = pb.single(pb.nested(3, zlib.compress(content)), pb.number(2, [len(content)]))
     blob = blob[:-1] + bytes([blob[-1] | 0x80, 0])  # A varint may be padded with a zero byte.
     header = pb.single(pb.nested(1, block_type), pb.number(3, [len(blob)]))

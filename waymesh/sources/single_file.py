@@ -4,7 +4,6 @@ Tasks write their ranges of a sorted DataFrame as part files beside the target.
 in order, and only the finished file is moved to the target.
 """
 
-import logging
 import re
 import shutil
 from collections.abc import Iterator
@@ -13,17 +12,29 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from waymesh.sources.files import FileInfo, WorkFolder
-
-log = logging.getLogger(__name__)
+from waymesh.sources.files import FileInfo, Files, WorkFolder
 
 DIRECT_COPY_BYTES = "spark.waymesh.directCopyBytes"
+SERIAL_COPY = "spark.waymesh.serialCopy"
 _MOUNTED = "file:"
 
 
+class NoParallelJoin(RuntimeError):
+    """The target's file system cannot make one file of many parts unless one process copies every byte."""
+
+
+def require_joinable(spark: SparkSession, path: str) -> None:
+    """Refuse, before any work is done, a file that would have to pass through this process without being asked to."""
+    files = Files(spark)
+    asked = spark.conf.get(SERIAL_COPY, "false").lower() == "true"
+    if not (asked or files.qualified(path).startswith(_MOUNTED) or files.can_splice(path)):
+        raise NoParallelJoin(f"{path} cannot be joined in parallel: write parts, or set {SERIAL_COPY} to true")
+
+
 def write_single_file(lines: DataFrame, path: str, terminator: str = "\n") -> None:
     """Replace the file at `path` by the one text column of the sorted `lines`, each ended by `terminator`."""
     spark = lines.sparkSession
+    require_joinable(spark, path)
     folder, _, name = path.rpartition("/")
     with WorkFolder(spark, folder if "/" in path else ".", f"{name}.unfinished") as work:
         lines.write.text(work.path, compression="none", lineSep=terminator)
@@ -33,6 +44,7 @@ def write_single_file(lines: DataFrame, path: str, terminator: str = "\n") -> No
 def write_file_per_key(lines: DataFrame, key: str, folder: str, name_format: str) -> list[str]:
     """Write one file per value of the integer column `key`, by which `lines` is sorted first. Returns the paths."""
     spark = lines.sparkSession
+    require_joinable(spark, folder)
     with WorkFolder(spark, folder, "unfinished") as work:
         lines.write.partitionBy(key).text(work.path, compression="none")
         part_folders = {
@@ -54,7 +66,7 @@ def _publish(spark: SparkSession, work: WorkFolder, part_folders: dict[str, str]
     """Join the parts of each target by the cheapest means that its file system offers.
 
     On a shared mount, executors copy their parts into place side by side. HDFS splices blocks. Object
-    stores offer neither, so there the parts are streamed together, as small outputs are everywhere.
+    stores offer neither, so there the parts are streamed together on request, as small outputs are on a mount.
     """
     parts = {target: _parts_in_order(work, folder) for target, folder in part_folders.items()}
     total_bytes = sum(part.size for own in parts.values() for part in own)
@@ -73,8 +85,6 @@ def _publish(spark: SparkSession, work: WorkFolder, part_folders: dict[str, str]
             work.splice(first, others)
             finished[target] = first
         else:
-            if large:
-                log.warning("%s cannot be joined in parallel on its file system; consider writing parts", target)
             work.stream_together(paths, joined)
     if copies:
         tasks = spark.createDataFrame(pa.Table.from_pylist(copies)).mapInArrow(_copy_into_place, "part STRING")
