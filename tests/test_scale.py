@@ -12,6 +12,7 @@ from waymesh.functions.frames import estimated_bytes
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys, join_many_to_many, salted_join
 from waymesh.operators.topology import connect
+from waymesh.operators.ways import distinct_ways
 from waymesh.plans import connectivity, input_quality, network_quality
 from waymesh.session import HOT_KEY_ROWS, run_together
 from waymesh.sources.dataset import read_table
@@ -82,6 +83,17 @@ def test_text_geometries_are_decoded_once_in_the_jvm_and_shuffled_twice(spark, s
     assert (plan.count("Exchange "), plan.count("from_json("), plan.count("forall(")) == (2, 1, 1)
 
 
+def test_raw_ways_are_shuffled_as_they_are_unless_their_id_is_hot(spark, small):
+    below_the_shuffle = plan_of(distinct_ways(read_table(spark, small, "input_ways"))).split("Exchange ")[1]
+    assert "Aggregate" not in below_the_shuffle
+    osm_id = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END AS osm_id"
+    ways = spark.range(30_000).selectExpr(osm_id, "'u' AS arc_uuid", "'g' AS geom", "'' AS tags")
+    with settings(spark, {HOT_KEY_ROWS: 1000}):
+        repeated = distinct_ways(ways.union(ways.where("osm_id = 5").replace("g", "h"))).where("copies > 1")
+    expected = [(1, 10_000, False), (None, 10_000, False), (5, 2, True)]
+    assert_same_rows(repeated.select("way_id", "copies", "clash"), expected)
+
+
 def test_network_jobs_read_only_the_columns_they_need(spark, small):
     plan = plan_of(network_quality.node_degrees(spark, small))
     assert "geom" not in plan and "arc_uuid" not in plan

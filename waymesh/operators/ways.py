@@ -9,20 +9,28 @@ from waymesh.functions.geometry import explode_vertices, with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.sql import ascii_lower
 from waymesh.functions.tags import tag_digits
-from waymesh.operators.skew import join_many_to_many
+from waymesh.operators.skew import hot_keys, join_many_to_many
 from waymesh.sources.scratch import stage
 
 
 def distinct_ways(ways: DataFrame) -> DataFrame:
     """One row per `osm_id`, as `way_id`, with the number of `copies` and whether they `clash` by differing.
 
-    Rows are all equal if the least equals the greatest, so even a very common id is reduced before the
-    shuffle. The result is partitioned by way, which later steps per way reuse.
+    Rows are all equal if the least equals the greatest. A partial aggregate holds both, so it would send every
+    way twice. Only hot ids are therefore reduced before the shuffle, and all other rows are sent as they are.
     """
-    content = F.struct("arc_uuid", "geom", "tags")
-    extremes = ways.groupBy(F.col("osm_id").alias("way_id")).agg(
-        F.min(content).alias("least"), F.max(content).alias("greatest"), F.count("*").alias("copies")
-    )
+
+    def extremes_of(rows: DataFrame) -> DataFrame:
+        content = F.struct("arc_uuid", "geom", "tags")
+        return rows.groupBy("way_id").agg(
+            F.min(content).alias("least"), F.max(content).alias("greatest"), F.count("*").alias("copies")
+        )
+
+    rows = ways.selectExpr("osm_id AS way_id", "arc_uuid", "geom", "tags")
+    hot = hot_keys(rows.selectExpr("xxhash64(way_id) AS id"), "id")
+    marked = hot.with_salts(rows, F.xxhash64("way_id"))
+    extremes = extremes_of(marked.where("salts = 1").repartition("way_id"))
+    extremes = extremes.union(extremes_of(marked.where("salts > 1"))) if hot else extremes
     return extremes.selectExpr("way_id", "least.*", "copies", "least != greatest AS clash")
 
 
