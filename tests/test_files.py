@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -17,11 +18,12 @@ from waymesh.operators.document import page, page_of_refs
 from waymesh.operators.network import Network
 from waymesh.plans import building, editing, exporting
 from waymesh.sources import schemas
-from waymesh.sources.database import DatabaseStore
+from waymesh.sources.database import DatabaseStore, Derby, PostGis, range_conditions
 from waymesh.sources.dataset import STORED, read_table, stored_topology
 from waymesh.sources.dumps import read_dump, write_dump
+from waymesh.sources.files import Files
 from waymesh.sources.osm_xml import read_checked_osm_xml, read_osm_xml
-from waymesh.sources.single_file import write_single_file
+from waymesh.sources.single_file import DIRECT_COPY_BYTES, SERIAL_COPY, NoParallelJoin, write_single_file
 from waymesh.sources.stores import FolderStore
 
 
@@ -76,30 +78,58 @@ def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path
     assert [path.name for path in tmp_path.iterdir() if path.is_file()] == ["out.txt"]
 
 
-def test_each_zone_file_is_ordered_tagged_and_self_contained(crowded, odd, tmp_path):
+@pytest.mark.parametrize("system", ["shared mount", "splicing store", "plain store"])
+def test_parts_are_streamed_through_one_process_only_on_request(spark, tmp_path, monkeypatch, system):
+    def splice(files, first, others):
+        parts = [Path(path.replace("viewfs://store/out", str(tmp_path))) for path in (first, *others)]
+        parts[0].write_bytes(b"".join(part.read_bytes() for part in parts))
+
+    lines = spark.range(0, 100, 1, 4).selectExpr("string(id)")
+    path = f"{tmp_path if system == 'shared mount' else 'viewfs://store/out'}/out.txt"
+    store = {"fs.viewfs.mounttable.store.link./out": f"file://{tmp_path}", "fs.viewfs.impl.disable.cache": True}
+    with settings(spark, store | {DIRECT_COPY_BYTES: 0, SERIAL_COPY: False}):
+        monkeypatch.setattr(Files, "can_splice", lambda files, path: system == "splicing store")
+        monkeypatch.setattr(Files, "splice", splice)
+        if system == "plain store":
+            with pytest.raises(NoParallelJoin):
+                write_single_file(lines, path)
+            assert not list(tmp_path.iterdir())
+            spark.conf.set(SERIAL_COPY, True)
+        else:
+            monkeypatch.delattr(Files, "stream_together")
+        write_single_file(lines, path)
+    assert (tmp_path / "out.txt").read_text() == "".join(f"{number}\n" for number in range(100))
+
+
+def test_each_zone_file_is_ordered_tagged_and_self_contained(crowded, odd, empty, tmp_path):
     exporting.zone_extracts(crowded, odd, str(tmp_path))
+    (folder,) = tmp_path.glob("extracts-*")
     tables = Tables(odd)
     zones = terms.group(stored.zone_extracts(tables), lambda row: row[0])
-    assert {path.name for path in tmp_path.glob("[!.]*")} == {f"zone-{zone}.osm" for zone in zones}
+    assert {path.name for path in folder.glob("[!.]*")} == {f"zone-{zone}.osm" for zone in zones}
     for zone, members in zones.items():
         nodes = {id_: (tables.places[id_], tables.places[id_].tags) for _, kind, id_, _ in members if kind == "node"}
         ways = {id_: (tables.courses[id_], tables.ways[id_].tags) for _, kind, id_, _ in members if kind == "way"}
-        assert parsed_file(tmp_path / f"zone-{zone}.osm")[1] == raw.listing(nodes, ways)
+        assert parsed_file(folder / f"zone-{zone}.osm")[1] == raw.listing(nodes, ways)
 
+    manifest = FolderStore(crowded, tmp_path).load("zone_manifest").select("zone_id", "path")
+    assert_same_rows(manifest, [(zone, f"file:{folder}/zone-{zone}.osm") for zone in zones])
+    assert exporting.zone_extracts(crowded, empty, str(tmp_path)).isEmpty()
+    assert FolderStore(crowded, tmp_path).load("zone_manifest").isEmpty()
 
-def test_a_tile_can_be_read_alone_and_replaces_an_earlier_publication(spark, small, odd, tmp_path):
+
+def test_a_tile_can_be_read_alone_and_replaces_an_earlier_publication(spark, crowded, small, odd, tmp_path):
     exporting.tile_export(spark, small, str(tmp_path))
-    manifest = exporting.tile_export(spark, odd, str(tmp_path)).collect()
+    manifest = exporting.tile_export(crowded, odd, str(tmp_path)).collect()
     assert len(list(tmp_path.glob("tiles.parquet/tile_x=*/tile_y=*"))) == len(manifest)
     for tile in manifest:
         elements = spark.read.parquet(f"{tmp_path}/tiles.parquet/tile_x={tile.tile_x}/tile_y={tile.tile_y}").collect()
         nodes = {element.id for element in elements if element.kind == "node"}
         assert len(nodes) == tile.home_nodes + tile.guest_nodes
-        assert all(
-            nodes.issuperset(way.refs) and way.refs == Tables(odd).courses[way.id]
-            for way in elements
-            if way.kind == "way"
-        )
+        refs = sorted((row.id, row.step, row.ref) for row in elements if row.kind == "ref")
+        ways = sorted(row.id for row in elements if row.kind == "way")
+        assert refs == [(way, *step) for way in ways for step in enumerate(Tables(odd).courses[way], 1)]
+        assert nodes >= {ref for *_, ref in refs}
 
 
 def fields(message):
@@ -192,3 +222,35 @@ def test_a_conversion_can_stay_inside_a_database(spark, odd, tmp_path):
     assert_same_rows(building.convert_within(store), raw.convert_to_osm_xml(Tables(odd)))
     assert store.note("topo_ways_status") == "complete"
     assert store.load("topo_links").count() == len(Tables(odd).built.links)
+    assert rows_of(store.fetch(query="SELECT ibmreqd FROM sysibm.sysdummy1")) == [("Y",)]
+
+
+def test_a_written_table_gets_the_dialects_own_types(spark, tmp_path):
+    class Widening(Derby):
+        def typing_statement(self, name, columns):
+            return f'ALTER TABLE {name} ADD "node" INT DEFAULT 7'
+
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    store = DatabaseStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", dialect=Widening())
+    ids = [None, -(2**62), 1, 1, 2, 2**62]
+    stored = store.replace("nodes", spark.createDataFrame([(id_,) for id_ in ids], "node_id BIGINT"))
+    assert_same_rows(stored, [(id_, 7) for id_ in ids])
+
+
+def test_the_postgis_statements():
+    dialect = PostGis()
+    key, cuts = dialect.ranges("roads", ["geom", "tags"], 3, ask=lambda query: 900)
+    assert key == "ctid" and range_conditions(cuts)[:3] == [
+        "row_key < '(300,0)'::tid",
+        "row_key >= '(300,0)'::tid AND row_key < '(600,0)'::tid",
+        "row_key >= '(600,0)'::tid",
+    ]
+    assert dialect.ranges("a_view", ["geom", "tags"], 3, ask=lambda query: 0) is None
+    assert dialect.table_test("it's") == "SELECT 1 AS found WHERE to_regclass('it''s') IS NOT NULL"
+    assert list(map(dialect.reader, ["geom", "osm_id"])) == ['ST_AsEWKB("geom"::geometry)', '"osm_id"']
+    assert dialect.typing_statement("ways", list(schemas.TOPOLOGY_WAYS)) == (
+        'ALTER TABLE ways ALTER "arc_uuid" TYPE uuid USING "arc_uuid"::uuid, '
+        'ALTER "geom" TYPE geometry USING "geom"::geometry, ALTER "tags" TYPE jsonb USING "tags"::jsonb'
+    )
+    assert 'ST_Point("lon", "lat")' in dialect.typing_statement("nodes", list(schemas.TOPOLOGY_NODES))
+    assert dialect.typing_statement("rejects", [*schemas.WAYS, "reason"]) is None

@@ -24,11 +24,8 @@ class Extracts(NamedTuple):
     ways: DataFrame
 
 
-def cut_extracts(network: Network, covered: DataFrame, area: Sequence[str]) -> Extracts:
-    """Complete the nodes that each area covers with every way through them and all nodes of those ways.
-
-    `covered` has one row per `area` key and `node_id`. A way's refs are its course, so they all resolve.
-    """
+def _members(network: Network, covered: DataFrame, area: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per area its nodes and its way ids, each saying whether it is `inside`; and the entries of all courses."""
     covered = covered.select(*area, "node_id")
     covered, entries = stage_together(covered, network.entries())
     touched = network.join_by_node(entries.select("way_id", "position", "node_id"), covered)
@@ -42,21 +39,31 @@ def cut_extracts(network: Network, covered: DataFrame, area: Sequence[str]) -> E
 
     sizes = entries.groupBy("way_id").agg(F.count("*").alias("entries"))
     ways = touched.join(sizes, "way_id").selectExpr(*area, "way_id", "covered_entries = entries AS inside")
-    return Extracts(network.join_by_node(nodes, network.places()), network.join_by_way(network.assemble(entries), ways))
+    return network.join_by_node(nodes, network.places()), ways, entries
 
 
-def cut_tiles(network: Network, grid: Grid = DEFAULT_GRID) -> Extracts:
-    """One extract per map tile. A node is `inside` its home tile and a guest in the others."""
-    homes = network.places().select(grid.tile("lon").alias("tile_x"), grid.tile("lat").alias("tile_y"), "node_id")
-    return cut_extracts(network, homes, TILE)
+def cut_extracts(network: Network, covered: DataFrame, area: Sequence[str]) -> Extracts:
+    """Complete the nodes that each area covers with every way through them and all nodes of those ways.
+
+    `covered` has one row per `area` key and `node_id`. A way's refs are its course, so they all resolve.
+    """
+    nodes, ways, entries = _members(network, covered, area)
+    return Extracts(nodes, network.join_by_way(network.assemble(entries), ways))
 
 
-def tile_elements(tiles: Extracts) -> DataFrame:
-    """The nodes and ways of all tiles in one table, told apart by `kind`."""
+def tile_elements(network: Network, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """One extract per map tile, as rows of three kinds. A `node` is `inside` its home tile and a guest in others.
+
+    A `way` has its tags, and one `ref` row with its id for each `step` of its course, however long that is.
+    """
+    homes = network.places().select(grid.tile("lon").alias("tile_x"), grid.tile("lat").alias("tile_y"), "node_id")
+    nodes, ways, entries = _members(network, homes, TILE)
+    steps = network.along_ways(entries, "position", "node_id", running={"step": "1"})
     return union_all(
-        tiles.nodes.selectExpr("'node' AS kind", "node_id AS id", "inside", "lon", "lat", "tags", *TILE),
-        tiles.ways.selectExpr("'way' AS kind", "way_id AS id", "inside", "chunk", "refs", "tags", *TILE),
-    ).select("kind", "id", "inside", "lon", "lat", "chunk", "refs", "tags", *TILE)
+        nodes.selectExpr("'node' AS kind", "node_id AS id", "inside", "lon", "lat", "tags", *TILE),
+        ways.join(network.ways, "way_id").selectExpr("'way' AS kind", "way_id AS id", "inside", "tags", *TILE),
+        network.join_by_way(steps, ways).selectExpr("'ref' AS kind", "way_id AS id", "step", "node_id AS ref", *TILE),
+    ).select("kind", "id", "inside", "lon", "lat", "tags", "step", "ref", *TILE)
 
 
 def tile_manifest(elements: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def tile_manifest(elements: DataFrame) -> DataFrame:
     return elements.groupBy(*TILE).agg(
         F.expr("count_if(kind = 'node' AND inside) AS home_nodes"),
         F.expr("count_if(kind = 'node' AND NOT inside) AS guest_nodes"),
-        F.expr("count_if(kind = 'way' AND chunk = 0) AS way_count"),
+        F.expr("count_if(kind = 'way') AS way_count"),
         *box,
     )
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import set_tags, tag_entries
 from waymesh.functions.xml import XmlStyle
 from waymesh.operators import edits
@@ -20,39 +21,46 @@ from waymesh.streaming.topology import LiveTopology
 log = logging.getLogger(__name__)
 
 
+def _create_if_absent(table: ChangeTable, rows: DataFrame) -> None:
+    if table.last_batch is None:
+        table.create(rows)
+
+
 def apply_way_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a copy of the raw ways, merge each way's last edit into it, and return the merged table."""
+    """Merge each way's last edit into a stored copy of the raw ways, which the first run makes, and return it."""
     table = ChangeTable(
         spark, f"{output_folder(spark, output_dir)}/ways", schemas.WAYS | {"last_edit_id": "BIGINT"}, ["osm_id"]
     )
+    unedited = read_table(spark, data_dir, "input_ways").distinct().withColumn("last_edit_id", F.lit(None))
     last, _ = run_together(
         spark,
         lambda: stage(edits.last_edits(read_table(spark, data_dir, "way_edits"))),
-        lambda: table.create(
-            read_table(spark, data_dir, "input_ways").distinct().withColumn("last_edit_id", F.lit(None))
-        ),
+        lambda: _create_if_absent(table, unedited),
     )
     upserts = last.where(f"NOT {edits.IS_DELETE}").withColumnRenamed("edit_id", "last_edit_id")
-    table.commit(1, upserts, removed=last.where(edits.IS_DELETE))
+    table.commit(table.last_batch + 1, upserts, removed=last.where(edits.IS_DELETE))
     return table.read()
 
 
-def retag_stored_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retag_stored_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Merge each node's last point edit into a stored copy of the nodes, and write the `missed_edits`.
 
-    Returns every set tag of the updated table, with whether it came from a point or was stored before.
+    The first run makes the copy. Returns every set tag of the updated table, with whether it came from a point or
+    was stored before.
     """
     target, nodes = output_store(spark, output_dir), read_table(spark, data_dir, STORED.nodes)
     table = ChangeTable(spark, f"{target.folder}/nodes", schemas.TOPOLOGY_NODES, ["node_id"])
     aimed, _ = run_together(
         spark,
-        lambda: edits.aim_point_edits(read_table(spark, data_dir, "point_edits"), nodes),
-        lambda: table.create(nodes),
+        lambda: edits.aim_point_edits(read_table(spark, data_dir, "point_edits"), nodes, grid),
+        lambda: _create_if_absent(table, nodes),
     )
     applied = edits.last_edits(aimed.where("reason IS NULL").select("node_id", "tags", *edits.EDIT_ORDER), "node_id")
     _, missed = run_together(
         spark,
-        lambda: table.commit(1, edits.retag(table.read(), applied)),
+        lambda: table.commit(table.last_batch + 1, edits.retag(table.read(), applied)),
         lambda: target.replace("missed_edits", aimed.where("reason IS NOT NULL").distinct()).count(),
     )
     log.info("%d edits hit no node", missed)
@@ -66,10 +74,10 @@ def retag_stored_nodes(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def update_topology_incrementally(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
     """Store the topology and keep it current through batches of edits. Returns what became of every node."""
-    live = LiveTopology(spark, output_folder(spark, output_dir))
+    live = LiveTopology(spark, output_folder(spark, output_dir), grid)
     live.load(read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "input_points"))
     feed = read_table(spark, data_dir, "way_edits")
     arrival = edits.arrival_batch(feed, batches)
@@ -85,11 +93,12 @@ def update_topology_incrementally(
     )
 
 
-def osm_change_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def osm_change_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Write `changes.osc`, which turns the conversion of the raw ways into that of the edited ways, and list it."""
-    changes = stage(
-        edits.topology_changes(read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "way_edits"))
-    )
+    ways, feed = read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "way_edits")
+    changes = stage(edits.topology_changes(ways, feed, grid))
     write_single_file(change_document(changes, XmlStyle()), f"{output_folder(spark, output_dir)}/changes.osc")
     return changes.select("kind", "id", "action")
 

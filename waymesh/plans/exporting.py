@@ -18,10 +18,11 @@ from waymesh.operators.skew import spread_if_small
 from waymesh.operators.zones import covering_zones
 from waymesh.session import run_together
 from waymesh.sources.dataset import STORED, output_store, read_table, stored_topology
+from waymesh.sources.files import WorkFolder
 from waymesh.sources.osm_pbf import read_osm_pbf, write_osm_pbf
 from waymesh.sources.osm_xml import read_checked_osm_xml, read_osm_xml
 from waymesh.sources.scratch import output_folder, stage, stage_together
-from waymesh.sources.single_file import write_file_per_key
+from waymesh.sources.single_file import require_joinable, write_file_per_key
 from waymesh.sources.stores import FolderStore
 from waymesh.sources.topology_tables import DEFAULT_NAMES, write_topology
 
@@ -148,17 +149,22 @@ def renumber_nodes(spark: SparkSession, data_dir: str, output_dir: str | None =
 def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `zone-<id>.osm` for each district that covers a node, with ways kept whole. Returns what each holds.
 
-    Files of the same names are replaced; an earlier file of a district that now covers nothing is left alone.
+    Each run fills a new folder `extracts-<unique name>`, and then replaces the table `zone_manifest`, which gives
+    every current file's path. Earlier folders are left for those who still read them.
     """
     network = Network(stored_topology(spark, data_dir))
+    target = output_store(spark, output_dir)
+    folder = WorkFolder(spark, target.folder, "extracts").path
+    require_joinable(spark, folder)
     covered = covering_zones(
         spread_if_small(network.places().drop("tags")), read_table(spark, data_dir, "extract_zones")
     )
     cut = extracts.cut_extracts(network, covered, ["zone_id"])
     nodes, ways = stage_together(*cut)
     lines = document.osm_document(nodes, ways, XmlStyle(), key="zone_id").select("zone_id", "xml")
-    paths = write_file_per_key(lines, "zone_id", output_folder(spark, output_dir), "zone-{}.osm")
-    log.info("wrote %d extracts", len(paths))
+    log.info("wrote %d extracts", len(write_file_per_key(lines, "zone_id", folder, "zone-{}.osm")))
+    path = F.concat(F.lit(f"{folder}/zone-"), "zone_id", F.lit(".osm"))
+    target.replace("zone_manifest", nodes.groupBy("zone_id").agg(F.count("*").alias("nodes")).withColumn("path", path))
     return union_all(
         nodes.selectExpr("zone_id", "'node' AS kind", "node_id AS id", "inside"),
         ways.where("chunk = 0").selectExpr("zone_id", "'way' AS kind", "way_id AS id", "inside"),
@@ -168,7 +174,7 @@ def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def tile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table `tiles`, with one self-contained partition per map tile, and its `tile_manifest`."""
     target = output_store(spark, output_dir)
-    elements = extracts.tile_elements(extracts.cut_tiles(Network(stored_topology(spark, data_dir))))
+    elements = extracts.tile_elements(Network(stored_topology(spark, data_dir)))
     tiles = target.replace("tiles", elements.hint("rebalance", *extracts.TILE), partition_by=extracts.TILE)
     return target.replace("tile_manifest", extracts.tile_manifest(tiles))
 
