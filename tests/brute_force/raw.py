@@ -115,7 +115,7 @@ def join_vertices_to_ways(t):
 
 
 def fine_resolution_nodes(t):
-    built = Built(t.input_ways, t.input_points, resolution=7)
+    built = Built(t.input_ways, t.input_points, resolution=7, prime=10_000_019)
     return [(*row[:4], len(built.points.get(row[0], ()))) for row in node_usage(built)]
 
 

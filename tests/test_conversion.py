@@ -205,6 +205,14 @@ def test_extra_columns_map_tags_and_another_layer_key_are_accepted(spark):
     ]
 
 
+def test_a_job_takes_the_grid_of_a_config_and_its_own_options(spark, store, tmp_path):
+    config = tmp_path / "config.json"
+    config.write_text(building.TEXT_CONFIG.replace("{", '{"layer_key": "level", ', 1))
+    shared = ["-d", store.folder, "-o", str(tmp_path / "out"), "-c", str(config)]
+    assert run(spark, parser().parse_args(["job", "rejected_inputs", *shared])).startswith("1 rows")
+    assert run(spark, parser().parse_args(["job", "prime_sweep", "--primes", "[7, 11]", *shared])).startswith("2 rows")
+
+
 def test_a_lazy_topology_takes_point_tags_and_feeds_the_network_operators(store):
     topology = connect(store.load("input_ways"), store.load("input_points"))
     tagged = topology.nodes.where("tags IS NOT NULL").select("node_id", "tags")

@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from waymesh.config import Config
 from waymesh.conversion import convert, export
@@ -13,6 +14,7 @@ from waymesh.functions.xml import XmlStyle
 from waymesh.plans import all_jobs
 from waymesh.session import session_builder
 from waymesh.sources.database import DatabaseStore
+from waymesh.sources.single_file import SERIAL_COPY
 from waymesh.sources.stores import CatalogStore, FolderStore, TableStore
 from waymesh.sources.topology_tables import TopologyNames
 
@@ -28,6 +30,7 @@ def parser() -> argparse.ArgumentParser:
     shared.add_argument("-d", "--data", required=True, help="a folder of Parquet tables, a JDBC URL, or 'catalog'")
     shared.add_argument("-o", "--output", required=True, help="the OSM XML file to replace")
     shared.add_argument("--parts", action="store_true", help="write a new folder of ordered parts, not one file")
+    shared.add_argument("--serial-copy", action="store_true", help="let one process join the file on an object store")
     shared.add_argument("--user", default=XmlStyle.user, help="the user named on every element")
     shared.add_argument("--quotes", choices=["drop", "escape"], default=XmlStyle.quotes, help="double quotes in values")
 
@@ -47,20 +50,44 @@ def parser() -> argparse.ArgumentParser:
         running.add_argument(
             "-o", "--output", required=True, help="the folder for the result and whatever else it writes"
         )
+        parameters = inspect.signature(job).parameters
+        if "grid" in parameters:
+            running.add_argument("-c", "--config", type=Path, help="a conversion's config, whose grid is used")
+        for name, parameter in parameters.items():
+            if isinstance(parameter.default, int | float | tuple | str | None) and name != "output_dir":
+                running.add_argument(
+                    f"--{name.replace('_', '-')}",
+                    type=str if parameter.annotation in (str, str | None) else json.loads,
+                    default=parameter.default,
+                )
     return main_parser
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> str:
-    job, target = all_jobs()[name], FolderStore(spark, output_dir)
-    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = target.replace(f"{name}_result", job(spark, data_dir, **options))
-    return f"{result.count()} rows written to {target.path(f'{name}_result')}"
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    job, target, name = all_jobs()[arguments.job], FolderStore(spark, arguments.output), f"{arguments.job}_result"
+    given = vars(arguments) | {"output_dir": arguments.output}
+    if given.get("config"):
+        given["grid"] = Config.from_json(arguments.config.read_text()).grid
+    options = {option: given[option] for option in inspect.signature(job).parameters if option in given}
+    result = target.replace(name, job(spark, arguments.data, **options))
+    return f"{result.count()} rows written to {target.path(name)}"
+
+
+def _report_skips(spark: SparkSession, skipped_nodes: DataFrame, output: str) -> str:
+    """Store the id and reason of every skipped node beside the output, and name the first few."""
+    path = f"{output}.skipped.parquet"
+    skipped_nodes.write.parquet(path, mode="overwrite")
+    stored = spark.read.parquet(path)
+    first = "".join(f"\n  node {node_id}: {reason}" for node_id, reason in stored.orderBy("node_id").take(10))
+    return f"{stored.count()} unlocated nodes skipped, see {path}{first}"
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Carry out a parsed command and describe what it wrote."""
     if arguments.command == "job":
-        return _run_job(spark, arguments.job, arguments.data, arguments.output)
+        return _run_job(spark, arguments)
+    if arguments.serial_copy:
+        spark.conf.set(SERIAL_COPY, True)
     source = open_store(spark, arguments.data)
     options = {"style": XmlStyle(user=arguments.user, quotes=arguments.quotes), "single_file": not arguments.parts}
     if arguments.command == "convert":
@@ -71,7 +98,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     else:
         names = TopologyNames(arguments.ways, arguments.nodes, arguments.links)
         counts, skipped_nodes = export(source, names, arguments.output, **options)
-        left_out = f"{skipped_nodes.count()} unlocated nodes skipped"
+        left_out = _report_skips(spark, skipped_nodes, arguments.output)
     return f"{counts.nodes} nodes and {counts.ways} ways written to {arguments.output}; {left_out}"
 
 

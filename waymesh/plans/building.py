@@ -10,7 +10,7 @@ from waymesh.config import Config
 from waymesh.conversion import build, convert
 from waymesh.functions.frames import union_all
 from waymesh.functions.geometry import explode_vertices, vertex_path, with_shape
-from waymesh.functions.grid import Grid
+from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import joined_tags, set_tags
 from waymesh.operators.network import Network, comma_joined
 from waymesh.operators.points import keyed_points
@@ -54,6 +54,9 @@ BINARY_CONFIG = json.dumps(
     {"input_ways": "binary_ways", **_OUTPUT_TABLES, "coordinates_resolution": 5, "coordinates_prime": 180000017}
 )
 
+# Seven decimals, with the first prime above ten million, as a config requires.
+FINE_GRID = Grid(resolution=7, prime=10_000_019)
+
 
 def _converted(spark: SparkSession, config: str, data_dir: str, output_dir: str | None) -> DataFrame:
     target = output_store(spark, output_dir)
@@ -108,10 +111,12 @@ def convert_after_stop(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def build_topology(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_topology(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Store the way, node and link tables and check their keys. Returns each link with its node."""
     ways, points = read_table(spark, data_dir, "input_ways"), read_table(spark, data_dir, "input_points")
-    stored = build(ways, points, output_store(spark, output_dir), check_keys=True)
+    stored = build(ways, points, output_store(spark, output_dir), grid=grid, check_keys=True)
     nodes = stored.nodes.select(
         "node_id",
         F.col("lon").alias("node_lon"),
@@ -122,7 +127,9 @@ def build_topology(spark: SparkSession, data_dir: str, output_dir: str | None =
     return links.select("way_id", "position", "node_id", "arc_uuid", "lon", "lat", "node_lon", "node_lat", "node_tags")
 
 
-def build_from_dumps(spark: SparkSession, ways_csv: str, points_json: str, output_dir: str | None = None) -> DataFrame:
+def build_from_dumps(
+    spark: SparkSession, ways_csv: str, points_json: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Store the topology of a CSV dump of ways and a JSON-lines dump of points. Returns how each node is used."""
     ways, points = run_together(
         spark,
@@ -130,21 +137,23 @@ def build_from_dumps(spark: SparkSession, ways_csv: str, points_json: str, outpu
         lambda: read_dump(spark, points_json, "json", schemas.POINTS),
     )
     unreadable = [rejected_records(ways.unreadable, "way"), rejected_records(points.unreadable, "point")]
-    stored = build(ways.rows, points.rows, output_store(spark, output_dir), earlier_rejects=unreadable)
+    stored = build(ways.rows, points.rows, output_store(spark, output_dir), grid=grid, earlier_rejects=unreadable)
     tag_count = F.when(F.expr("tags IS NOT NULL"), F.size(set_tags())).alias("tag_count")
     usage = node_usage(stored.links).select("node_id", "link_count", "way_count")
     return stored.nodes.join(usage, "node_id").select("node_id", "lon", "lat", "link_count", "way_count", tag_count)
 
 
-def merge_two_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_two_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Store one topology of both suppliers' ways under new ids. Returns each node with its ways per supplier."""
     target = output_store(spark, output_dir)
     raw = {name: read_table(spark, data_dir, f"{name}_ways") for name in ("input", "binary")}
-    judged = dict(zip(raw, stage_together(*map(judge_ways, raw.values()))))
+    judged = dict(zip(raw, stage_together(*(judge_ways(ways, grid) for ways in raw.values()))))
     rejects = union_all(*(rejected_ways(raw[name], judged[name], name) for name in raw))
     stored, _ = run_together(
         spark,
-        lambda: write_topology(target, topology_of(renumber_sources(judged), keep=("source", "source_id"))),
+        lambda: write_topology(target, topology_of(renumber_sources(judged), grid=grid, keep=("source", "source_id"))),
         lambda: target.replace(DEFAULT_NAMES.rejects, rejects),
     )
     users = stored.links.select("node_id", "way_id", "source").distinct().groupBy("node_id")
@@ -153,27 +162,28 @@ def merge_two_sources(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def repair_connectivity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach_m: float = 1.0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach_m: float = 1.0, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
     """Write the table `repaired_ways` and store its topology.
 
     Returns one row per linked raw way: its repairs, its links before, and the ways and links it became.
     """
     ways, target = read_table(spark, data_dir, "input_ways"), output_store(spark, output_dir)
-    judged = stage(judge_ways(ways))
-    repaired = repair(ways, judged, reach_m)
+    judged = stage(judge_ways(ways, grid))
+    repaired = repair(ways, judged, reach_m, grid)
     mended = target.replace("repaired_ways", repaired.ways)
-    sizes = build(mended, None, target).links.groupBy(F.col("way_id").alias("osm_id")).count()
+    sizes = build(mended, None, target, grid=grid).links.groupBy(F.col("way_id").alias("osm_id")).count()
     became = mended.selectExpr("osm_id", "source_id AS way_id").distinct().join(sizes, "osm_id").groupBy("way_id")
     became = became.agg(F.expr("int(count(*)) AS ways_after"), F.expr("int(sum(count)) AS links_after"))
     before = linked(judged).selectExpr("way_id", "size(vertices) AS links_before")
     return repaired.repairs.join(before, "way_id", "right").join(became, "way_id", "left").fillna(0)
 
 
-def accepted_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_ways(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The rows that a conversion stores as ways, with the layers read from their tags and their number of links."""
     link_count = "if(arc_uuid IS NULL, 0, size(vertices)) AS link_count"
-    return sound_ways(judge_ways(read_table(spark, data_dir, "input_ways")), "way_layer", "start_layer", link_count)
+    judged = judge_ways(read_table(spark, data_dir, "input_ways"), grid)
+    return sound_ways(judged, "way_layer", "start_layer", link_count)
 
 
 def explode_way_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,14 +210,13 @@ def decode_binary_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def join_vertices_to_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_vertices_to_ways(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Links made from the separate vertex table, matched to ways by UUID."""
-    return link_by_uuid(read_table(spark, data_dir, "arc_vertices"), read_table(spark, data_dir, "input_ways"))
+    return link_by_uuid(read_table(spark, data_dir, "arc_vertices"), read_table(spark, data_dir, "input_ways"), grid)
 
 
-def fine_resolution_nodes(spark: SparkSession, data_dir: str, resolution: int = 7) -> DataFrame:
+def fine_resolution_nodes(spark: SparkSession, data_dir: str, grid: Grid = FINE_GRID) -> DataFrame:
     """The nodes on a grid finer than the id's unit, with their links and the distinct points that match them."""
-    grid = Grid(resolution)
     nodes = place_nodes(links_of(read_table(spark, data_dir, "input_ways"), grid), link_count=F.count("*"))
     points = keyed_points(read_table(spark, data_dir, "input_points").distinct(), grid)
     matches = points.groupBy(F.col("point_key").alias("node_id")).agg(F.count("*").alias("point_count"))

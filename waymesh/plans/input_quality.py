@@ -1,12 +1,13 @@
 """Jobs that examine raw ways and points before a conversion."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
-from waymesh.functions.grid import Grid
+from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators import matching, snapping, validation
 from waymesh.operators.points import explain_matches, judge_points, keyed_points
 from waymesh.operators.strokes import find_crossings
@@ -26,10 +27,13 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "input_points")
 
 
-def rejected_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Write every refused row whole to `quarantine`, and the totals to `intake_counts`. Returns the refused rows."""
     ways, points, target = _ways(spark, data_dir), _points(spark, data_dir), output_store(spark, output_dir)
-    verdicts, points = stage_together(judge_ways(ways).select("way_id", "copies", "fault"), judge_points(points))
+    verdicts = judge_ways(ways, grid).select("way_id", "copies", "fault")
+    verdicts, points = stage_together(verdicts, judge_points(points, grid))
     refused = union_all(validation.rejected_ways(ways, verdicts), validation.rejected_points(points))
     totals = validation.intake_counts({"way": verdicts, "point": points.withColumn("copies", F.lit(1))})
     quarantine, totals = run_together(
@@ -40,83 +44,94 @@ def rejected_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine.drop("arc_uuid")
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Repeated ids and links, and null or shared UUIDs, among the raw ways."""
-    return validation.raw_key_violations(_ways(spark, data_dir))
+    return validation.raw_key_violations(_ways(spark, data_dir), grid)
 
 
-def way_shared_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def way_shared_nodes(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """For each way, the nodes that it passes and how many of them it shares with another way."""
-    return snapping.shared_nodes(judge_ways(_ways(spark, data_dir)))
+    return snapping.shared_nodes(judge_ways(_ways(spark, data_dir), grid), grid)
 
 
-def node_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_id_collisions(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Node ids that wrongly merge different places or layers."""
-    return snapping.id_collisions(links_of(_ways(spark, data_dir)))
+    return snapping.id_collisions(links_of(_ways(spark, data_dir), grid))
 
 
-def resolution_sweep(spark: SparkSession, data_dir: str, resolutions: tuple[int, ...] = (3, 4, 5, 6)) -> DataFrame:
+def resolution_sweep(
+    spark: SparkSession, data_dir: str, resolutions: tuple[int, ...] = (3, 4, 5, 6), grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """Candidate resolutions compared by what they connect and collapse."""
-    grids = [Grid(resolution=resolution) for resolution in resolutions]
+    grids = [replace(grid, resolution=resolution) for resolution in resolutions]
     return snapping.compare_resolutions(_ways(spark, data_dir), _points(spark, data_dir), grids)
 
 
 def prime_sweep(
-    spark: SparkSession, data_dir: str, primes: tuple[int, ...] = (1000003, 8005121, 10000019, 180000017)
+    spark: SparkSession,
+    data_dir: str,
+    primes: tuple[int, ...] = (1000003, 8005121, 10000019, 180000017),
+    grid: Grid = DEFAULT_GRID,
 ) -> DataFrame:
     """Candidate id multipliers compared by the collisions and overflows that they cause."""
-    return snapping.compare_primes(_ways(spark, data_dir), [Grid(prime=prime) for prime in primes])
+    return snapping.compare_primes(_ways(spark, data_dir), [replace(grid, prime=prime) for prime in primes])
 
 
-def snap_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_displacement(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """How far a conversion moves the vertices of each way."""
-    return snapping.displacement(links_of(_ways(spark, data_dir)))
+    return snapping.displacement(links_of(_ways(spark, data_dir), grid))
 
 
-def layer_separations(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_separations(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Places where layers keep coincident ways apart, such as a bridge over a junction."""
-    return snapping.separated_cells(links_of(_ways(spark, data_dir)))
+    return snapping.separated_cells(links_of(_ways(spark, data_dir), grid))
 
 
-def layer_end_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_end_gaps(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Way ends that touch another way but stay unconnected because of layers."""
-    return snapping.unlanded_ends(judge_ways(_ways(spark, data_dir)))
+    return snapping.unlanded_ends(judge_ways(_ways(spark, data_dir), grid), grid)
 
 
-def approx_nodes_per_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_nodes_per_tile(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """An estimate of the nodes that a conversion will give, per map tile and overall."""
-    return snapping.estimate_nodes_per_tile(links_of(_ways(spark, data_dir)))
+    return snapping.estimate_nodes_per_tile(links_of(_ways(spark, data_dir), grid))
 
 
-def approx_hot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_nodes(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Node ids that swallow a thousandth or more of all vertices."""
-    return snapping.estimate_hot_nodes(links_of(_ways(spark, data_dir)))
+    return snapping.estimate_hot_nodes(links_of(_ways(spark, data_dir), grid))
 
 
-def point_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_match_report(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """For every point, whether its tags reach a node, and if not, why."""
-    return explain_matches(_points(spark, data_dir), links_of(_ways(spark, data_dir)))
+    return explain_matches(_points(spark, data_dir), links_of(_ways(spark, data_dir), grid), grid)
 
 
-def nearest_node_for_points(spark: SparkSession, data_dir: str, radius_m: float = 25.0) -> DataFrame:
+def nearest_node_for_points(
+    spark: SparkSession, data_dir: str, radius_m: float = 25.0, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """The nearest node for each point whose tags would be lost."""
-    return matching.nearest_nodes(keyed_points(_points(spark, data_dir)), links_of(_ways(spark, data_dir)), radius_m)
+    points = keyed_points(_points(spark, data_dir), grid)
+    return matching.nearest_nodes(points, links_of(_ways(spark, data_dir), grid), radius_m)
 
 
-def locate_points_on_ways(spark: SparkSession, data_dir: str, radius_m: float = 25.0) -> DataFrame:
+def locate_points_on_ways(
+    spark: SparkSession, data_dir: str, radius_m: float = 25.0, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """The nearest stretch of a way for each point, even between vertices."""
-    return matching.locate_on_ways(keyed_points(_points(spark, data_dir)), judge_ways(_ways(spark, data_dir)), radius_m)
+    points = keyed_points(_points(spark, data_dir), grid)
+    return matching.locate_on_ways(points, judge_ways(_ways(spark, data_dir), grid), radius_m)
 
 
-def unnoded_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unnoded_crossings(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Ways on one layer that cross without a common vertex, and so stay unconnected."""
-    return find_crossings(judge_ways(_ways(spark, data_dir)))
+    return find_crossings(judge_ways(_ways(spark, data_dir), grid), grid)
 
 
 def match_ways_between_sources(
-    spark: SparkSession, data_dir: str, radius_m: float = 5.0, least_ratio: float = 0.9
+    spark: SparkSession, data_dir: str, radius_m: float = 5.0, least_ratio: float = 0.9, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
     """For each way of the second supplier, the known way that it redraws."""
-    second, known = judge_ways(read_table(spark, data_dir, "binary_ways")), judge_ways(_ways(spark, data_dir))
+    second, known = (judge_ways(read_table(spark, data_dir, name), grid) for name in ("binary_ways", "input_ways"))
     matches = matching.match_redrawn(second, known, radius_m, least_ratio)
     return matches.withColumnsRenamed({"way_id": "binary_id", "known_id": "input_id"})

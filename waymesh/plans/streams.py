@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.sources.dataset import STORED, read_table
 from waymesh.sources.scratch import output_folder
 from waymesh.streaming.follower import replay
@@ -9,30 +10,38 @@ from waymesh.streaming.monitoring import Activity, Changesets, Conflicts
 from waymesh.streaming.topology import EditLinks, LiveTopology, NodeTags
 
 
-def stream_edit_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_edit_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """The links of every sound way edit, each appended exactly once."""
-    follower = EditLinks(spark, output_folder(spark, output_dir))
+    follower = EditLinks(spark, output_folder(spark, output_dir), grid=grid)
     replay(read_table(spark, data_dir, "way_edits"), follower)
     return follower.links.read()
 
 
-def stream_live_topology(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_topology(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """The nodes of a topology that starts empty and follows the way edits."""
-    follower = LiveTopology(spark, output_folder(spark, output_dir))
+    follower = LiveTopology(spark, output_folder(spark, output_dir), grid=grid)
     replay(read_table(spark, data_dir, "way_edits"), follower)
     return follower.nodes.read().drop("tags")
 
 
-def stream_node_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_node_tags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """The set tags of every node that a point edit hit, with the edit that each value came from."""
-    follower = NodeTags(spark, output_folder(spark, output_dir), read_table(spark, data_dir, STORED.nodes))
+    follower = NodeTags(spark, output_folder(spark, output_dir), read_table(spark, data_dir, STORED.nodes), grid)
     replay(read_table(spark, data_dir, "point_edits"), follower)
     return follower.tags.read().where("tag_value IS NOT NULL").drop("edited_at")
 
 
-def stream_edit_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_edit_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
     """The volume, lateness and faults of way edits per hour and map tile."""
-    follower = Activity(spark, output_folder(spark, output_dir))
+    follower = Activity(spark, output_folder(spark, output_dir), grid=grid)
     replay(read_table(spark, data_dir, "way_edits"), follower)
     return follower.activity.read()
 
