@@ -50,7 +50,7 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark, distance):
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
     first, second, third = (prose(seed, 300) for seed in range(3))
-    rows = [(4, first), (2, first), (2, first), (5, first), (5, second), (None, third), (None, third), (8, None), (9, "")]
+    rows = [(4, first), (2, first), (2, first), (5, first), (5, second), *[(None, third)] * 2, (8, None), (9, "")]
     docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id BIGINT, text STRING, id STRING")
     expected = [(2, first, "x"), (5, second, "x"), (None, third, "x"), (8, None, "x")]
     assert_same_rows(drop_near_duplicates(docs), expected)
@@ -83,7 +83,7 @@ def test_phrase_and_proximity_search_equal_a_scan(spark, tmp_path, slop):
 
 def test_a_quote_with_inserted_words_is_near_but_no_hit(spark):
     item = "one two three four five six seven eight nine ten"
-    docs = frame(spark, [f"So: {item}", item.replace("five", "five, or so,"), item.replace("five", "five or so I think")])
+    docs = frame(spark, [f"So: {item}", item.replace("five", "five, or so,"), item.replace("five", "five a b c")])
     found = find_contamination(docs, spark.createDataFrame([("q", item)], ["item_id", "text"]))
     assert_same_rows(found.drop("n_words", "passages"), [(0, 10, ["q"], []), (1, 0, [], ["q"]), (2, 0, [], [])])
 

@@ -88,7 +88,15 @@ def test_trees_tell_unseen_spam_urls_from_others(spark):
             return f"http://{name}{'-win' * chance.randrange(2)}.{ending}/?id={chance.getrandbits(40)}&to={name}"
         return f"https://www.{name}.{ending}/news/{chance.randrange(999)}{'?page=2' * chance.randrange(2)}"
 
-    labels = spark.createDataFrame([(url(number % 3 == 0), number % 3 == 0) for number in range(900)], ["url", "blocked"])
+    labels = spark.createDataFrame([(url(spam), spam) for spam in [True, False, False] * 300], ["url", "blocked"])
     unseen = spark.createDataFrame([(number, url(number % 2)) for number in range(200)], ["page_id", "url"])
     judged = judge_urls(unseen, [], fit_url_model(labels, trees=4, max_rows=400)).collect()
     assert np.mean([(row.verdict == "block") == row.page_id % 2 for row in judged]) > 0.97
+
+
+def test_weak_labels_leave_ordinary_hosts_allowed_where_no_rule_fits(spark):
+    sites = ["news", "wiki", "shop", "casino-night"]
+    urls = [f"https://{site}.example.org/{page}" for site in sites for page in range(50)]
+    judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), ["page_id", "url"]), jobs.URL_RULES)
+    expected = [(f"{site}.example.org", "block" if "casino" in site else "allow") for site in sites]
+    assert_same_rows(judged.select("host", "verdict").distinct(), expected)

@@ -121,7 +121,7 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the rule that fits its URL or else by trees learnt from the rules' verdicts."""
+    """Whether each page is allowed, by the rule that fits its URL or else by trees learnt from weak labels."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 

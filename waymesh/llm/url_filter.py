@@ -24,6 +24,14 @@ class UrlRule(NamedTuple):
     path: str
 
 
+# Words in host names that mark gambling, adult, pharmacy and advertising sites.
+ABUSE_WORDS = (
+    *("bet", "bets", "casino", "lottery", "poker", "slots"),
+    *("adult", "escort", "porn", "xxx"),
+    *("pills", "viagra"),
+    *("ads", "adserver", "spam"),
+)
+
 _LENGTH = "greatest(length(url), 1)"
 _SHARES = f"transform(array_distinct(split(url, '')), symbol -> 1 - length(replace(url, symbol)) / {_LENGTH})"
 _LEXICAL_FEATURES = {
@@ -40,10 +48,11 @@ _LEXICAL_FEATURES = {
     "entropy": f"aggregate({_SHARES}, 0D, (bits, share) -> bits - coalesce(share * log2(share), 0))",
     "parameters": "regexp_count(regexp_extract(url, '^[^?#]*+[?]([^#]*)'), '[^&]+')",
 }
-# What statistics are kept for: a host's last label, its last two, and the last with the path's first folder.
+# What statistics are kept for: a host's last one, two and three labels, and the last with the path's first folder.
 _SUFFIXES = {
     "top_level": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "subdomain": "substring_index(host, '.', -3)",
     "section": "concat(substring_index(host, '.', -1), substring_index(path, '/', 2))",
 }
 _PRIOR_URLS = 5
@@ -151,16 +160,22 @@ def fit_url_model(labels: DataFrame, trees: int = 12, depth: int = 4, max_rows:
     return UrlModel(suffixes, prior, learner.fit(training))
 
 
+def weak_labels(urls: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
+    """Labels for URLs that nobody has reviewed: `blocked` if a rule says so or the host has one of the words."""
+    is_abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(abuse_words)))
+    return urls.select("url", (F.col("verdict").eqNullSafe("block") | is_abusive).alias("blocked"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None) -> DataFrame:
     """Per row of `page_id` and `url`: `host`, `path`, the fitting `rule` or null, `verdict` and `block_score`.
 
     The verdict is the rule's, or else `block` if the model's score exceeds 0.5, so a tie is allowed. Without a
-    `model`, one is learnt from the verdicts that the rules give on these pages.
+    `model`, one is learnt from the `weak_labels` of these pages.
 
     A null URL is an empty one, which no rule fits. Each row, repeated or not, gives one row. Other columns are
     ignored; no rows give no rows.
     """
     urls = stage(with_rules(split_urls(pages), rules))
-    model = model or fit_url_model(urls.selectExpr("url", "verdict = 'block' AS blocked"))
+    model = model or fit_url_model(weak_labels(urls))
     verdict = "coalesce(verdict, if(block_score > 0.5, 'block', 'allow')) AS verdict"
     return model.score(urls).selectExpr("page_id", "host", "path", "rule", verdict, "block_score")
