@@ -7,7 +7,7 @@ from waymesh.functions.frames import with_computed
 from waymesh.functions.geodesy import FROM, HERE, TO, Place, distance_m
 from waymesh.functions.geometry import explode_strokes, explode_vertices, with_shape
 from waymesh.functions.tags import tag_text
-from waymesh.operators.skew import spread_if_small
+from waymesh.operators.skew import salted_join, spread_if_small
 from waymesh.sources.scratch import stage
 
 _BAND_DEGREES = 0.03125
@@ -91,10 +91,10 @@ def covering_zones(places: DataFrame, zones: DataFrame, at: Place = HERE) -> Dat
     """One row per place and `zone_id` that has it inside or on its border, holes left out.
 
     The strips are staged so that Spark knows their size: it broadcasts them while they are small, and
-    shuffles by band otherwise.
+    shuffles by band otherwise, with crowded bands spread.
     """
     keyed = places.selectExpr("*", f"{_band(at.lat)} AS band", f"{_column(at.lon)} AS band_column")
-    candidates = keyed.join(stage(_zone_strips(zones)), ["band", "band_column"])
+    candidates = salted_join(keyed, stage(_zone_strips(zones)), ["band", "band_column"])
     in_solid = f"exists(solid, gap -> {at.lon} > gap.west AND {at.lon} < gap.east)"
     covered = candidates.where(f"{at.lon} >= west AND {at.lon} <= east AND ({in_solid} OR {_covers_sql(at)})")
     return covered.select("zone_id", *places.columns)
