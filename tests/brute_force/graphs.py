@@ -202,13 +202,13 @@ def route_counts(pieces):
         arcs |= {
             arc: (length, (way, number)) for arc, permitted in (((a, b), forward), ((b, a), backward)) if permitted
         }
-    onward = {node: [b for a, b in arcs if a == node] for arc in arcs for node in arc}
+    onward = {node: [b for a, b in arcs if a == node] for node in {node for arc in arcs for node in arc}}
     counts = Counter()
     for source in onward:
         found = distances(source, onward, lambda a, b: arcs[a, b][0])
         parents = {b: a for a in found for b in onward[a] if found[a] + arcs[a, b][0] == found[b]}
-        for node in found:
-            while node != source:
-                counts[arcs[parents[node], node][1]] += 1
-                node = parents[node]
+        beyond = Counter()
+        for node in sorted(found.keys() - {source}, key=found.get, reverse=True):
+            counts[arcs[parents[node], node][1]] += 1 + beyond[node]
+            beyond[parents[node]] += 1 + beyond[node]
     return counts

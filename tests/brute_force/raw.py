@@ -310,3 +310,33 @@ def tag_key_profile(t):
             types = Counter(map(type, values))
             by_type = types[type(None)], types[str], types[int] + types[float], types[bool], types[list] + types[dict]
             yield source, key, len(values), *by_type, values.count(""), len(set(map(terms.text, values)) - {None})
+
+
+def preflight_ways(t):
+    def cell(link):
+        return terms.cell(link.lon, 5), terms.cell(link.lat, 5)
+
+    built = Built(t.input_ways, resolution=5, prime=1000003, layer_key="level")
+    found, by_cell = Counter((row.osm_id, fault) for row, fault in built.faults.items()), group(built.links, cell)
+    found.update((way, "unlinked") for way in built.sound if way not in built.by_way)
+    for way, links in built.by_way.items():
+        for before, link in zip([None, *links], links):
+            alone = built.users[link.node_id] == {way}
+            passed = any(other.way_id != way and other.layer != link.layer for other in by_cell[cell(link)])
+            found[way, "collision"] += len({(cell(other), other.layer) for other in built.by_node[link.node_id]}) > 1
+            found[way, "collapsed"] += before is not None and before.node_id == link.node_id
+            found[way, "layer_gap"] += link in (links[0], links[-1]) and alone and passed
+        found[way, "isolated"] = len(links) * all(built.users[link.node_id] == {way} for link in links)
+    return [(*key, n) for key, n in found.items() if n]
+
+
+def parts(t):
+    """Per part of each linked way: the way, the part's number, its refs, its relation's type and its role."""
+    for way, links in t.built.by_way.items():
+        geom = t.built.sound[way].geom
+        by_path = group(zip(shape(geom).vertices, links), lambda pair: pair[0].path[:-1])
+        polygons = [path[:-1] if path and path[:-1] in terms.polygon_paths(geom) else None for path in by_path]
+        kind = None if len(by_path) == 1 else "collection" if None in polygons else "multipolygon"
+        for index, pairs in enumerate(by_path.values()):
+            role = ("inner" if polygons[index] in polygons[:index] else "outer") if kind == "multipolygon" else None
+            yield way, index + 1, commas(link.node_id for _, link in pairs), kind, role

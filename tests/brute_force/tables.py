@@ -13,9 +13,9 @@ Link = namedtuple("Link", "way_id position node_id lon lat layer x y")
 Segment = namedtuple("Segment", "way a b forward backward")
 
 
-def row_links(row, **grid):
+def row_links(row, layer_key="topo:layer", **grid):
     """The fault and the links of one way row, judged alone."""
-    found, layers = terms.shape(row.geom), terms.layers(row.tags)
+    found, layers = terms.shape(row.geom), terms.layers(row.tags, layer_key)
     if found.status == "bad" or layers is None:
         return "bad_geometry" if found.status == "bad" else "bad_layer", []
     links = []

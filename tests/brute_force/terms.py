@@ -25,7 +25,7 @@ def is_located(lon, lat):
     return lon is not None and lat is not None and abs(lon) <= 180 and abs(lat) <= 90
 
 
-def _read_wkt(text):
+def _read_wkt(text, on_polygon=lambda path: None):
     tokens = re.findall(r"[(),;=]|[^\s(),;=]+", text.upper(), re.ASCII)[::-1]
     vertices, srid = [], None
 
@@ -45,6 +45,8 @@ def _read_wkt(text):
         if tokens[-1] == "EMPTY":
             return tokens.pop()
         expect("(")
+        if kind == "POLYGON":
+            on_polygon(path)
         for index in range(1, len(tokens) + 1):
             here = (*path, index)
             if kind in ("POINT", "LINESTRING"):
@@ -125,6 +127,11 @@ def shape(geom):
     return Shape("ok" if vertices else "empty", kind, srid, vertices)
 
 
+def polygon_paths(text):
+    _read_wkt(text, (paths := []).append)
+    return paths
+
+
 def strokes(geom):
     """(position, first vertex, second vertex) of each stroke."""
     vertices = shape(geom).vertices
@@ -211,10 +218,10 @@ def point_key(geom, **grid):
     return node_id(found.vertices[0], **grid) if found.kind == "POINT" and found.vertices else None
 
 
-def layers(tags):
+def layers(tags, key="topo:layer"):
     """(start layer, way layer), or None if either tag is no 32-bit integer."""
-    way = set_tags(tags).get("topo:layer", "1")
-    both = set_tags(tags).get("topo:layer:start", way), way
+    way = set_tags(tags).get(key, "1")
+    both = set_tags(tags).get(f"{key}:start", way), way
     if all(re.fullmatch(" *[-+]?[0-9]+ *", layer) and -(2**31) <= int(layer) < 2**31 for layer in both):
         return int(both[0]), int(both[1])
     return None

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.brute_force import stored, terms
+from tests.brute_force import raw, stored, terms
 from tests.brute_force.tables import Tables
-from tests.comparing import assert_job_is_right, assert_same_rows
-from waymesh.plans import editing, exporting, routing
+from tests.comparing import assert_job_is_right, assert_same_rows, parsed_file, rows_of
+from waymesh.operators.collapsed import split_nodes
+from waymesh.plans import building, editing, exporting, routing
 from waymesh.sources import schemas
 from waymesh.sources.stores import FolderStore
 
@@ -55,3 +56,49 @@ def test_each_version_of_a_way_holds_the_row_of_its_edit(spark, odd, tmp_path):
     edits = {edit.edit_id: edit for edit in Tables(odd).way_edits}
     versions = FolderStore(spark, tmp_path).load("way_history").select("edit_id", "arc_uuid", "geom", "tags").collect()
     assert versions and all(row[1:] == edits[row[0]][-3:] for row in versions if edits[row[0]].op != "delete")
+
+
+@pytest.mark.parametrize("session, tables", [("spark", "odd"), ("crowded", "small"), ("spark", "empty")])
+def test_parts_become_ways_of_relations_that_resolve_within_the_file(request, tmp_path, session, tables):
+    spark, folder = map(request.getfixturevalue, (session, tables))
+    result, tables = rows_of(building.multipart_relations(spark, folder, str(tmp_path))), Tables(folder)
+    assert_same_rows([row[:2] + row[3:] for row in result], raw.parts(tables))
+    given = {way.osm_id for way in tables.input_ways}
+    assert all(way_id not in given if kind else way_id == osm_id for osm_id, _, way_id, _, kind, _ in result)
+    assert FolderStore(spark, tmp_path).load("quarantine").count() == len(tables.built.faults)
+
+    kinds = ["node", "way", "relation"]
+    elements = [element for element in parsed_file(tmp_path / "parts.osm")[0] if element.tag in kinds]
+    order = [(kinds.index(element.tag), int(element.get("id"))) for element in elements]
+    assert order == sorted(set(order))
+    for (kind, id_), element in zip(order, elements):
+        assert all((kind - 1, int(child.get("ref"))) in order for child in element if child.tag != "tag")
+        tags = {tag.get("k"): tag.get("v") for tag in element.iter("tag")}
+        expected = dict(terms.after_export(tables.built.sound[id_].tags)) if kind and id_ in given else {}
+        assert tags == (expected | {"type": tags["type"]} if element.tag == "relation" else expected)
+
+
+@pytest.mark.parametrize("session, tables", [("spark", "odd"), ("crowded", "small"), ("spark", "empty")])
+def test_each_merged_place_gets_its_own_node_once(request, tmp_path, session, tables):
+    def cell(row):
+        return (terms.cell(row.lon), terms.cell(row.lat)) if row and terms.is_located(row.lon, row.lat) else None
+
+    spark, folder = map(request.getfixturevalue, (session, tables))
+    result, tables = rows_of(editing.split_collapsed_nodes(spark, folder, str(tmp_path))), Tables(folder)
+    by_node, new_id = terms.group(tables.stored_links, lambda link: link.node_id), {row[:3]: row[4] for row in result}
+    expected, new_nodes = [], []
+    for node_id, links in by_node.items():
+        node, cells = tables.nodes.get(node_id), set(map(cell, links)) - {None}
+        strays = cells - {cell(node)} if len(cells) > 1 else set()
+        for stray, own in terms.group(links, lambda link: cell(link) in strays and cell(link)).items():
+            at = min(own, key=lambda link: (link.way_id, link.position)) if stray else node
+            id_ = new_id[at.way_id, at.position, node_id] if stray else node_id
+            outcome = node_id, bool(stray), id_, at and at.lon, at and at.lat, len(own)
+            expected += [(link.way_id, link.position, *outcome) for link in own]
+            new_nodes += [(id_, at.lon, at.lat, None)] if stray else []
+    assert_same_rows(result, expected)
+    assert len({node[0] for node in new_nodes} - {*by_node, *tables.nodes}) == len(new_nodes)
+
+    nodes, links = (FolderStore(spark, tmp_path).load(name) for name in ("topo_nodes", "topo_links"))
+    assert_same_rows(nodes, [*tables.stored_nodes, *new_nodes])
+    assert split_nodes(nodes, links.drop("old_node_id"))[1].where("node_id != old_node_id").isEmpty()

@@ -51,7 +51,7 @@ def parser() -> argparse.ArgumentParser:
             "-o", "--output", required=True, help="the folder for the result and whatever else it writes"
         )
         parameters = inspect.signature(job).parameters
-        if "grid" in parameters:
+        if parameters.keys() & {"grid", "config"}:
             running.add_argument("-c", "--config", type=Path, help="a conversion's config, whose grid is used")
         for name, parameter in parameters.items():
             if isinstance(parameter.default, int | float | tuple | str | None) and name != "output_dir":
@@ -66,8 +66,9 @@ def parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> str:
     job, target, name = all_jobs()[arguments.job], FolderStore(spark, arguments.output), f"{arguments.job}_result"
     given = vars(arguments) | {"output_dir": arguments.output}
-    if given.get("config"):
-        given["grid"] = Config.from_json(arguments.config.read_text()).grid
+    if given.pop("config", None):
+        config = Config.from_json(arguments.config.read_text())
+        given |= {"config": config, "grid": config.grid}
     options = {option: given[option] for option in inspect.signature(job).parameters if option in given}
     result = target.replace(name, job(spark, arguments.data, **options))
     return f"{result.count()} rows written to {target.path(name)}"

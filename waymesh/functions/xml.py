@@ -99,6 +99,15 @@ def way_xml(style: XmlStyle, way_id: str = "id") -> Column:
         if(closes, concat(coalesce({_tag_lines(style)}, ''), '\n\t</way>'), ''))""")
 
 
+def relation_xml(style: XmlStyle) -> Column:
+    """The `<relation>` of a row with `id`, `tags` and `members`, which are ways with a `ref` and a plain `role`."""
+    member = r"""concat('\n\t\t<member type="way" ref="', string(member.ref), '" role="', member.role, '"/>')"""
+    return F.expr(rf"""concat(
+        '\t<relation id="', string(id), '" ', {quoted(style.metadata)}, '>',
+        array_join(transform(members, member -> {member}), ''), coalesce({_tag_lines(style)}, ''),
+        '\n\t</relation>')""")
+
+
 def bounds_xml() -> Column:
     """The `<bounds>` of a row with `min_lat`, `min_lon`, `max_lat` and `max_lon`, widened to six decimals."""
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import located_sql, unlocated
 from waymesh.functions.tags import exported_tags, set_tags
-from waymesh.functions.xml import XmlStyle, bounds_xml, escaped, node_xml, way_xml
+from waymesh.functions.xml import XmlStyle, bounds_xml, escaped, node_xml, relation_xml, way_xml
 from waymesh.operators.network import Network
 from waymesh.operators.ordering import rank_rows, scan_in_order, slice_number
 from waymesh.operators.skew import spread_if_small
 
-HEADER, NODES, WAYS, FOOTER = range(4)
+HEADER, NODES, WAYS, RELATIONS, FOOTER = range(5)
 
 
 class Bounds(NamedTuple):
@@ -44,9 +44,14 @@ def osm_elements(nodes: DataFrame, ways: DataFrame, keys: Sequence[str] = ()) ->
 
 
 def osm_document(
-    nodes: DataFrame, ways: DataFrame, style: XmlStyle, bounds: Bounds | None = None, key: str | None = None
+    nodes: DataFrame,
+    ways: DataFrame,
+    style: XmlStyle,
+    bounds: Bounds | None = None,
+    key: str | None = None,
+    relations: DataFrame | None = None,
 ) -> DataFrame:
-    """The `xml` of a document in file order: header, nodes, ways and footer, by `section`, `id` and `chunk`.
+    """The `xml` of a document in file order: header, nodes, ways, relations and footer, by `section`, `id` and `chunk`.
 
     `nodes` must be located and `ways` assembled. The header's bounds enclose the nodes unless given.
     With a `key` column in both tables there is one document per key, each with its own bounds. Text is
@@ -64,7 +69,11 @@ def osm_document(
 
     order = [*keys, "section", "id", "chunk"]
     xml = F.when(F.expr(f"section = {NODES}"), node_xml(style)).when(F.expr(f"section = {WAYS}"), way_xml(style))
-    in_order = union_all(header, osm_elements(nodes, ways, keys), footer)
+    body = [osm_elements(nodes, ways, keys)]
+    if relations is not None:
+        rendered = F.lit(RELATIONS).alias("section"), "id", relation_xml(style).alias("text")
+        body.append(relations.orderBy(*keys, "id").select(*keys, *rendered))
+    in_order = union_all(header, *body, footer)
     if key:
         # Spark does not know a union's order. A writer per key would sort by the key alone, and lose the rest.
         in_order = in_order.sortWithinPartitions(*order)

@@ -12,8 +12,11 @@ from waymesh.functions.frames import union_all
 from waymesh.functions.geometry import explode_vertices, vertex_path, with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import joined_tags, set_tags
+from waymesh.functions.xml import XmlStyle
+from waymesh.operators.document import osm_document
 from waymesh.operators.network import Network, comma_joined
 from waymesh.operators.points import keyed_points
+from waymesh.operators.relations import split_into_parts
 from waymesh.operators.repair import repair
 from waymesh.operators.skew import spread_if_small
 from waymesh.operators.topology import node_usage, place_nodes, renumber_sources, sound_ways, topology_of
@@ -24,7 +27,7 @@ from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
 from waymesh.sources.dumps import read_dump
-from waymesh.sources.osm_xml import read_osm_xml
+from waymesh.sources.osm_xml import read_members, read_osm_xml, write_osm_xml
 from waymesh.sources.scratch import output_folder, stage, stage_together
 from waymesh.sources.stores import FolderStore, TableStore
 from waymesh.sources.topology_tables import DEFAULT_NAMES, write_topology
@@ -179,6 +182,29 @@ def repair_connectivity(
     return repaired.repairs.join(before, "way_id", "right").join(became, "way_id", "left").fillna(0)
 
 
+def multipart_relations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
+    """Write `parts.osm`, where holes and multi-part geometries are relations of ways, and list the file's ways."""
+    ways, target = read_table(spark, data_dir, "input_ways"), output_store(spark, output_dir)
+    path, judged = f"{target.folder}/parts.osm", stage(judge_ways(ways, grid))
+    topology, relations = split_into_parts(judged, grid)
+    network = Network(topology)
+    document = osm_document(network.nodes, network.assemble(network.links), XmlStyle(), relations=relations)
+    run_together(
+        spark, lambda: write_osm_xml(document, path), lambda: target.replace("quarantine", rejected_ways(ways, judged))
+    )
+    written = read_osm_xml(spark, path).where("kind = 'way'").select("id", comma_joined("refs").alias("refs"))
+    return written.join(read_members(spark, path).withColumnRenamed("ref", "id"), "id", "left").selectExpr(
+        "coalesce(relation_id, id) AS osm_id",
+        "coalesce(member_no, 1) AS part_no",
+        "id AS way_id",
+        "refs",
+        "type AS relation_type",
+        "nullif(role, '') AS role",
+    )
+
+
 def accepted_ways(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The rows that a conversion stores as ways, with the layers read from their tags and their number of links."""
     link_count = "if(arc_uuid IS NULL, 0, size(vertices)) AS link_count"

@@ -1,6 +1,7 @@
-"""Jobs that apply stored feeds of edits in batches."""
+"""Jobs that change stored tables in batches, mostly by feeds of edits."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,16 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import set_tags, tag_entries
 from waymesh.functions.xml import XmlStyle
 from waymesh.operators import edits
+from waymesh.operators.collapsed import split_nodes
 from waymesh.operators.document import change_document
+from waymesh.operators.skew import salted_join
 from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.change_table import ChangeTable
 from waymesh.sources.dataset import STORED, output_store, read_table
 from waymesh.sources.scratch import output_folder, stage
 from waymesh.sources.single_file import write_single_file
+from waymesh.sources.topology_tables import DEFAULT_NAMES
 from waymesh.streaming.topology import LiveTopology
 
 log = logging.getLogger(__name__)
@@ -109,3 +113,22 @@ def way_version_history(spark: SparkSession, data_dir: str, output_dir: str | No
         "way_history", edits.versions(read_table(spark, data_dir, "way_edits"))
     )
     return history.drop("arc_uuid", "geom", "tags")
+
+
+def split_collapsed_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
+    """Write nodes and links in which each place that an id wrongly merged has its own node. Returns every link."""
+    split = split_nodes(read_table(spark, data_dir, STORED.nodes), read_table(spark, data_dir, STORED.links), grid)
+    target, tables = output_store(spark, output_dir), zip((DEFAULT_NAMES.nodes, DEFAULT_NAMES.links), split)
+    nodes, links = run_together(spark, *(partial(target.replace, name, rows) for name, rows in tables))
+    used = links.groupBy("node_id").count().join(nodes, "node_id", "left")
+    used = used.selectExpr("node_id", "lon AS node_lon", "lat AS node_lat", "count AS link_count")
+    return salted_join(links, used, "node_id").selectExpr(
+        "way_id",
+        "position",
+        "old_node_id AS node_id",
+        "node_id != old_node_id AS detached",
+        "node_id AS new_node_id",
+        *used.columns[1:],
+    )

@@ -6,18 +6,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.config import Config
 from waymesh.functions.frames import union_all
 from waymesh.functions.grid import DEFAULT_GRID, Grid
-from waymesh.operators import matching, snapping, validation
+from waymesh.operators import matching, preflight, snapping, validation
 from waymesh.operators.points import explain_matches, judge_points, keyed_points
 from waymesh.operators.strokes import find_crossings
 from waymesh.operators.ways import judge_ways, links_of
 from waymesh.session import run_together
+from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
 from waymesh.sources.scratch import stage_together
+from waymesh.sources.stores import FolderStore
 
 log = logging.getLogger(__name__)
 
+# A grid of about a metre, for ways whose tag `level` gives their layer.
+LEVELS_CONFIG = Config("input_ways", grid=Grid(resolution=5, prime=1_000_003, layer_key="level"))
+
 
 def _ways(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "input_ways")
@@ -44,6 +50,12 @@ def rejected_inputs(
     return quarantine.drop("arc_uuid")
 
 
+def preflight_ways(spark: SparkSession, data_dir: str, config: Config | str = LEVELS_CONFIG) -> DataFrame:
+    """What the conversion that a config describes would refuse, merge wrongly or leave unconnected, per way."""
+    config = Config.from_json(config) if isinstance(config, str) else config
+    return preflight.findings(FolderStore(spark, data_dir).read(config.ways_table, schemas.WAYS), config.grid)
+
+
 def key_violations(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Repeated ids and links, and null or shared UUIDs, among the raw ways."""
     return validation.raw_key_violations(_ways(spark, data_dir), grid)
