@@ -7,16 +7,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waymesh.functions.frames import estimated_bytes
 from waymesh.operators.edits import arrival_batch
-from waymesh.session import fewer_partitions
+from waymesh.session import run_together
 from waymesh.sources.change_table import ChangeTable
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema
 from waymesh.sources.scratch import Stage, scratch_folder, temporary_stages
 
-# Every state store commits a file per batch, so a small feed is given few.
-_FEED_BYTES_PER_STORE = 16 << 20
+_HOUR = "unix_seconds(edited_at) div 3600 AS hour"
 
 
 class Follower(ABC):
@@ -24,7 +22,7 @@ class Follower(ABC):
 
     No edit is ever too late, so there is no watermark on `edited_at`. Tables commit by batch number, so a
     batch that Spark repeats after a failure is neither lost nor doubled. A follower that `minds_repeats`
-    keeps the edit ids in Spark's state store and sees each edit once.
+    sees each edit once. The ids are kept in a table by their hour, so the stream has no state that could grow.
     """
 
     minds_repeats = True
@@ -32,13 +30,14 @@ class Follower(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder, self.checkpoint = spark, folder, f"{folder}/checkpoint"
         self._tables: list[ChangeTable] = []
+        self._edit_ids = self.table("edit_ids", {"hour": "BIGINT", "edit_id": "BIGINT"}, found_by=["hour"])
 
     def table(self, name: str, schema: Schema, *key: str, found_by: Sequence[str] = ()) -> ChangeTable:
         self._tables.append(ChangeTable(self.spark, f"{self.folder}/{name}", schema, key, found_by=found_by))
         return self._tables[-1]
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        """The part of the job that runs in the stream itself."""
+        """The part of the job that looks at each edit alone."""
         return edits
 
     @abstractmethod
@@ -50,19 +49,31 @@ class Follower(ABC):
         with temporary_stages(self.spark) as stage:
             self.update(stage(rows), batch, stage)
 
+    def _apply_unseen(self, edits: DataFrame, batch: int) -> None:
+        with temporary_stages(self.spark) as stage:
+            edits = stage(edits.dropDuplicates(["edit_id"]))
+            seen = self._edit_ids.read(before=batch, matching=edits.selectExpr(_HOUR, "edit_id"))
+            unseen = edits.join(seen, "edit_id", "left_anti")
+            run_together(
+                self.spark,
+                lambda: self.apply(self.prepare(unseen), batch),
+                lambda: self._edit_ids.commit(batch, unseen.selectExpr(_HOUR, "edit_id")),
+            )
+
     def start(self, edits: DataFrame, forget_after: str | None = None, **trigger: Any) -> StreamingQuery:
         """Follow a streaming DataFrame of edits, from wherever an earlier query on this folder stopped.
 
         If the source promises that no row comes more than some time out of `received_at` order, such as
-        "7 days", pass that as `forget_after` and the state stays bounded. Otherwise ids are kept for good.
+        "7 days", pass that as `forget_after`. Ids are then kept only that long, in Spark's state store.
         """
         if any(table.last_batch for table in self._tables) and not Files(self.spark).exists(self.checkpoint):
             raise RuntimeError(f"{self.folder} holds batches of another feed, whose numbers a new stream would reuse")
-        if self.minds_repeats and forget_after:
-            edits = edits.withWatermark("received_at", forget_after).dropDuplicates(["edit_id", "received_at"])
-        elif self.minds_repeats:
-            edits = edits.dropDuplicates(["edit_id"])
-        writer = self.prepare(edits).writeStream.foreachBatch(lambda rows, epoch: self.apply(rows, epoch + 1))
+        if self.minds_repeats and not forget_after:
+            writer = edits.writeStream.foreachBatch(lambda rows, epoch: self._apply_unseen(rows, epoch + 1))
+        else:
+            if self.minds_repeats:
+                edits = edits.withWatermark("received_at", forget_after).dropDuplicates(["edit_id", "received_at"])
+            writer = self.prepare(edits).writeStream.foreachBatch(lambda rows, epoch: self.apply(rows, epoch + 1))
         writer = writer.option("checkpointLocation", self.checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -78,11 +89,9 @@ def replay(feed: DataFrame, follower: Follower, deliveries: int = 3) -> None:
         due = [number for number in range(deliveries) if work.exists(f"{waiting}/delivery={number}")]
         work.make_folder(inbox)
         edits = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True).parquet(inbox)
-        state_stores = max(spark.sparkContext.defaultParallelism, estimated_bytes(feed) // _FEED_BYTES_PER_STORE)
         midway = (len(due) + 1) // 2
         for shift in filter(None, (due[:midway], due[midway:])):
-            with fewer_partitions(spark, state_stores):
-                query = follower.start(edits)
+            query = follower.start(edits)
             try:
                 for number in shift:
                     work.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
