@@ -1,5 +1,6 @@
 """What the exports leave on disk, read by independent parsers."""
 
+import csv
 import struct
 import zlib
 from pathlib import Path
@@ -204,6 +205,16 @@ def test_a_dump_loses_nothing(spark, tmp_path, dump_format):
     assert dump.unreadable.isEmpty()
 
 
+def test_one_csv_file_is_read_by_many_tasks_wherever_it_is_split(spark, tmp_path):
+    rows = [(number, "u", "line\n" * (number % 90) + "end", '{"a": "b\r\n"}') for number in range(0, 200, 7)]
+    with open(tmp_path / "ways.csv", "w", newline="") as file:
+        csv.writer(file).writerows([schemas.WAYS, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 401}):
+        assert_same_rows(read_dump(spark, str(tmp_path), "csv", schemas.WAYS).rows, rows)
+    with pytest.raises(ValueError, match="header"):
+        read_dump(spark, str(tmp_path), "csv", schemas.TOPOLOGY_WAYS)
+
+
 def test_a_build_from_dumps_equals_one_from_tables(spark, odd, tmp_path):
     write_dump(read_table(spark, odd, "input_ways"), str(tmp_path / "ways"), "csv")
     write_dump(read_table(spark, odd, "input_points"), str(tmp_path / "points"), "json")

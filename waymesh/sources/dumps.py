@@ -3,9 +3,11 @@
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waymesh.functions.frames import with_computed
 from waymesh.sources.schemas import Schema, ddl
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import stage, stage_measured
 
 DumpFormat = Literal["csv", "json"]
 
@@ -14,7 +16,7 @@ DumpFormat = Literal["csv", "json"]
 # the reader is given a marker that no database text can hold.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
-_READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": "\0null\0"}, "json": {}}
+_CSV_READING = {"escape": '"', "nullValue": "\0null\0"}
 
 
 class Dump(NamedTuple):
@@ -29,11 +31,44 @@ def write_dump(rows: DataFrame, folder: str, dump_format: DumpFormat) -> None:
     rows.write.format(dump_format).options(**_WRITE_OPTIONS[dump_format]).save(folder)
 
 
+def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The `text` of each record of CSV files, and whether it `is_header`.
+
+    Spark gives a file whose fields hold line breaks to a single task. But a line starts a record exactly if an
+    even number of quotes comes before it, so many tasks read lines, and running sums put them together.
+    A quote that is never closed makes one unreadable record of what follows it in its file.
+    """
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    place = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(*place, "value", quotes)
+    lines = stage(lines.toDF("file", "block", "line", "value", "quotes"))
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_file, in_block = "PARTITION BY file ORDER BY block", "PARTITION BY file, block ORDER BY line"
+    blocks = lines.groupBy("file", "block").agg(F.expr(f"sum(sum(quotes)) OVER ({in_file} {earlier}) AS before"))
+    is_start = f"(zeroifnull(before) + zeroifnull(sum(quotes) OVER ({in_block} {earlier}))) % 2 = 0 AS is_start"
+    start = f"max(if(is_start, struct(block, line), NULL)) OVER ({in_block}) AS start"
+    is_first = f"block = 0 AND row_number() OVER ({in_block}) = 1 AS is_first"
+    started = stage(lines.join(blocks, ["file", "block"]).selectExpr("*", is_start, is_first).selectExpr("*", start))
+    carried = started.groupBy("file", "block").agg(F.expr(f"max(max(start)) OVER ({in_file} {earlier}) AS carried"))
+    text = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
+    records = started.join(carried, ["file", "block"]).groupBy("file", F.coalesce("start", "carried"))
+    return records.agg(F.regexp_replace(text, r"\r\z", "").alias("text"), F.expr("any(is_first) AS is_header"))
+
+
 def read_dump(spark: SparkSession, folder: str, dump_format: DumpFormat, schema: Schema) -> Dump:
-    """Read a dump by its declared schema. A CSV field may hold line breaks, so each CSV file is one task.
+    """Read a dump by its declared schema, in parallel even if it is one file. A CSV header must name the columns.
 
     The records are staged, as Spark would otherwise judge them only by the columns that a job uses.
     """
-    reader = spark.read.format(dump_format).schema(f"{ddl(schema)}, record STRING")
-    records = stage(reader.options(columnNameOfCorruptRecord="record", **_READ_OPTIONS[dump_format]).load(folder))
+    columns, options = f"{ddl(schema)}, record STRING", {"columnNameOfCorruptRecord": "record"}
+    if dump_format == "json":
+        records = stage(spark.read.schema(columns).options(**options).json(folder))
+    else:
+        texts = _csv_records(spark, folder).where("text != ''")
+        is_alien = F.col("is_header") & (F.lower(F.translate("text", '"\ufeff', "")) != ",".join(schema))
+        parsed = with_computed(texts, row=F.from_csv("text", columns, options | _CSV_READING), is_alien=is_alien)
+        records, seen = stage_measured(parsed.select("row.*", "is_header", "is_alien"), alien=F.count_if("is_alien"))
+        if seen["alien"]:
+            raise ValueError(f"a header in {folder} is not {','.join(schema)}")
+        records = records.where("NOT is_header").select(*schema, "record")
     return Dump(records.where("record IS NULL").drop("record"), records.where("record IS NOT NULL").select("record"))
