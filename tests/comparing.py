@@ -1,7 +1,9 @@
 """Comparing results as bags of rows."""
 
 import math
+from configparser import ConfigParser
 from contextlib import contextmanager
+from pathlib import Path
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -35,6 +37,12 @@ def assert_same_rows(actual, expected):
     )
 
 
+def assert_columns_of(job_name, result):
+    expected = ConfigParser()
+    expected.read(Path(__file__).with_name("result_columns.ini"))
+    assert result.dtypes == [tuple(column.split()) for column in expected["columns"][job_name].split(",")]
+
+
 def brute_force(job):
     """The plain-Python version of a job, or None if its result is not fixed."""
     return next(

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.brute_force.tables import Tables
-from tests.comparing import assert_same_rows, brute_force, rows_of
+from tests.comparing import assert_columns_of, assert_same_rows, brute_force, rows_of
 from tests.odd_tables import SCHEMAS
 from waymesh.plans import all_jobs, sql
 
@@ -33,7 +33,9 @@ def result_of(request):
     selected = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
 
     def run(name, session, tables):
-        return rows_of(JOBS[name](fixtures[session], fixtures[tables]))
+        result = JOBS[name](fixtures[session], fixtures[tables])
+        assert_columns_of(name, result)
+        return rows_of(result)
 
     pool = ThreadPoolExecutor(4)
     futures = {
