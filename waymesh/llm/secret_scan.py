@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from string import ascii_letters, digits, hexdigits
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ class Form(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A run of `alphabet` is random if some `window` of its characters has at least `min_bits` of entropy each."""
+    """A run of `alphabet` is random if some `window` of it, 255 at most, has `min_bits` of entropy a character."""
 
     alphabet: str
     window: int
@@ -74,23 +75,30 @@ def peak_entropy_sql(candidate: str, characters: CharacterClass) -> str:
     """SQL for the highest Shannon entropy, in bits a character, among the windows of a candidate string.
 
     The entropy of a window of w characters is log w - sum(n log n) / w over its counts n. Each step changes two
-    counts by one, so the sum is corrected from a table of differences and never taken again.
+    counts by one, so the sum is corrected from a table of differences and never taken again. The counts are the
+    character codes of a string, which unlike an array can be changed in one place. A window starts out full of a
+    filler symbol that the candidate pushes out.
     """
-    window = characters.window
-    terms = [count * math.log2(count or 1) for count in range(window + 2)]
-    rise = f"array({', '.join(f'{after - before}D' for before, after in zip(terms, terms[1:]))})"
+    window, filler = characters.window, len(characters.alphabet) + 1
+    terms = [count * math.log2(count or 1) for count in range(window + 1)]
+    rise = f"array({', '.join(f'{after - before}D' for before, after in pairwise(terms))})"
+
+    def count(counts: str, code: str) -> str:
+        return f"ascii(substr({counts}, {code}, 1))"
+
+    def changed(counts: str, code: str, by: int) -> str:
+        return f"overlay({counts} PLACING char({count(counts, code)} + {by}) FROM {code} FOR 1)"
+
     moves = f"""transform(codes, (code, at) -> named_struct(
-        'enters', code, 'leaves', coalesce(get(codes, at - {window}), -1), 'is_full', at >= {window - 1}))"""
-    weight = f"""state.weight + if(move.enters = move.leaves, 0,
-        {rise}[state.counts[move.enters]] - if(move.leaves < 0, 0, {rise}[state.counts[move.leaves] - 1]))"""
-    moved = """named_struct(
-        'counts', transform(state.counts, (n, code) -> n + int(code = move.enters) - int(code = move.leaves)),
-        'weight', weight,
+        'enters', code, 'leaves', coalesce(get(codes, at - {window}), {filler}), 'is_full', at >= {window - 1}))"""
+    weight = f"state.weight + {rise}[{count('rest', 'move.enters')}] - {rise}[{count('rest', 'move.leaves')}]"
+    moved = f"""named_struct('counts', {changed('rest', 'move.enters', 1)}, 'weight', weight,
         'lightest', if(move.is_full, least(state.lightest, weight), state.lightest))"""
-    empty = f"""named_struct(
-        'counts', array_repeat(0, {len(characters.alphabet)}), 'weight', 0D, 'lightest', {terms[window]}D)"""
-    folded = f"aggregate({moves}, {empty}, (state, move) -> {let('weight', weight, moved)})"
-    codes = f"transform(split({candidate}, ''), symbol -> instr({quoted(characters.alphabet)}, symbol) - 1)"
+    step = let("rest", changed("state.counts", "move.leaves", -1), let("weight", weight, moved))
+    filled = f"""named_struct('counts', lpad(char({window}), {filler}, char(0)),
+        'weight', {terms[window]}D, 'lightest', {terms[window]}D)"""
+    folded = f"aggregate({moves}, {filled}, (state, move) -> {step})"
+    codes = f"transform(split({candidate}, ''), symbol -> instr({quoted(characters.alphabet)}, symbol))"
     return let("codes", codes, f"log2({window}) - {folded}.lightest / {window}")
 
 
