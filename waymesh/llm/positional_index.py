@@ -65,7 +65,7 @@ class PositionalIndex:
         """Where the `words` of phrases occur in order, with at most `slop` other words among them in all.
 
         A row has `segment`, `ordinal`, the phrase's `item_id`, the word offsets `start` and `end`, and whether the
-        match `is_exact`. Overlapping matches of one item and exactness may be merged. Phrases are sent to the
+        match `is_exact`. Touching matches of one item and exactness may be merged. Phrases are sent to the
         segments in blocks of about `block_bytes`, one block after another, so there may be any number of them.
         """
         phrases, measured = stage_measured(
@@ -173,7 +173,7 @@ def _occurrences(lists: _Lists, terms: np.ndarray, slop: int) -> Iterator[tuple[
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of intervals."""
     starts, ends = np.sort(starts), np.sort(ends)
-    opens = starts >= np.r_[0, ends[:-1]]
+    opens = starts > np.r_[0, ends[:-1]]
     return starts[opens], ends[np.roll(opens, -1)]
 
 
