@@ -16,7 +16,7 @@ from waymesh.operators.ways import distinct_ways
 from waymesh.plans import connectivity, input_quality, network_quality
 from waymesh.session import HOT_KEY_ROWS, run_together
 from waymesh.sources.dataset import read_table
-from waymesh.sources.scratch import scratch_folder, stage, temporary_stages
+from waymesh.sources.scratch import releasing_scratch, scratch_folder, stage, temporary_stages
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False, HOT_KEY_ROWS: 1000}
 
@@ -157,3 +157,10 @@ def test_temporary_tables_are_gone_after_their_block(spark):
     with temporary_stages(spark) as keep:
         (file, *_) = keep(spark.range(3)).inputFiles()
     assert not scratch_folder(spark, "probe").exists(file)
+
+
+def test_a_block_releases_its_own_staged_tables_and_no_others(spark):
+    earlier = stage(spark.range(3))
+    with releasing_scratch():
+        (own,) = run_together(spark, lambda: stage(earlier).inputFiles())
+    assert not scratch_folder(spark, "probe").exists(own[0]) and earlier.count() == 3

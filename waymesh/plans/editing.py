@@ -17,7 +17,7 @@ from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.change_table import ChangeTable
 from waymesh.sources.dataset import STORED, output_store, read_table
-from waymesh.sources.scratch import output_folder, stage
+from waymesh.sources.scratch import output_folder, releasing_scratch, stage
 from waymesh.sources.single_file import write_single_file
 from waymesh.sources.topology_tables import DEFAULT_NAMES
 from waymesh.streaming.topology import LiveTopology
@@ -30,6 +30,7 @@ def _create_if_absent(table: ChangeTable, rows: DataFrame) -> None:
         table.create(rows)
 
 
+@releasing_scratch()
 def apply_way_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each way's last edit into a stored copy of the raw ways, which the first run makes, and return it."""
     table = ChangeTable(
@@ -107,6 +108,7 @@ def osm_change_file(
     return changes.select("kind", "id", "action")
 
 
+@releasing_scratch()
 def way_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table `way_history`, which gives each way's row at any time. Returns it without those rows."""
     history = output_store(spark, output_dir).replace(

@@ -21,7 +21,7 @@ from waymesh.sources.dataset import STORED, output_store, read_table, stored_top
 from waymesh.sources.files import WorkFolder
 from waymesh.sources.osm_pbf import read_osm_pbf, write_osm_pbf
 from waymesh.sources.osm_xml import read_checked_osm_xml, read_osm_xml
-from waymesh.sources.scratch import output_folder, stage, stage_together
+from waymesh.sources.scratch import output_folder, releasing_scratch, stage, stage_together
 from waymesh.sources.single_file import require_joinable, write_file_per_key
 from waymesh.sources.stores import FolderStore
 from waymesh.sources.topology_tables import DEFAULT_NAMES, write_topology
@@ -48,6 +48,7 @@ def file_listing(elements: DataFrame) -> DataFrame:
     return elements.select("seq", "kind", "id", "lat", "lon", comma_joined("refs").alias("refs"), tags)
 
 
+@releasing_scratch()
 def _exported(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     target = output_store(spark, output_dir)
     path = f"{target.folder}/network.osm"
@@ -127,6 +128,7 @@ def query_stored_tables(
     return store.fetch(query=query, limit=limit)
 
 
+@releasing_scratch()
 def renumber_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write nodes and links under dense ids from 1, and the table `node_id_map`. Returns each link's two ids.
 
@@ -171,6 +173,7 @@ def zone_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+@releasing_scratch()
 def tile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table `tiles`, with one self-contained partition per map tile, and its `tile_manifest`."""
     target = output_store(spark, output_dir)

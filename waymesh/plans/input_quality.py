@@ -16,7 +16,7 @@ from waymesh.operators.ways import judge_ways, links_of
 from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
-from waymesh.sources.scratch import stage_together
+from waymesh.sources.scratch import releasing_scratch, stage_together
 from waymesh.sources.stores import FolderStore
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "input_points")
 
 
+@releasing_scratch()
 def rejected_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:

@@ -7,12 +7,13 @@ from waymesh.operators import reach, routing
 from waymesh.operators.network import Network, comma_joined, ordered_refs
 from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, stored_topology
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import releasing_scratch, stage
 from waymesh.sources.topology_tables import Topology, write_topology
 
 TWO_METRES_OF_LATITUDE = 0.00001799
 
 
+@releasing_scratch()
 def routing_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table `routing_edges`: ways split at their junctions, with lengths and directions."""
     edges = routing.pieces(Network(stored_topology(spark, data_dir))).drop("locality")

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A staged table cuts lineage, outlives any executor, and tells the planner its true size. Results are
-lazy and may read staged tables, so those stay until `clear_scratch` or the end of the process.
+lazy and may read staged tables, so those stay until `clear_scratch` or the end of the process, unless they
+were made within `releasing_scratch`.
 """
 
 import atexit
@@ -11,6 +12,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -28,6 +30,7 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _lock = threading.Lock()
 _made: list[WorkFolder] = []
+_keeper: ContextVar[list[WorkFolder]] = ContextVar("keeper", default=_made)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -46,7 +49,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
     folder = WorkFolder(spark, _shared_root(spark), label)
-    _made.append(folder)
+    _keeper.get().append(folder)
     return folder
 
 
@@ -63,6 +66,19 @@ def clear_scratch() -> None:
         _made.pop().remove()
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated job makes when it ends. Its result must not need them."""
+    made: list[WorkFolder] = []
+    outer = _keeper.set(made)
+    try:
+        yield
+    finally:
+        _keeper.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @atexit.register
 def _clear_at_exit() -> None:
     with suppress(Py4JError, ConnectionError):

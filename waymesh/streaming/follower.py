@@ -12,7 +12,7 @@ from waymesh.session import run_together
 from waymesh.sources.change_table import ChangeTable
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema
-from waymesh.sources.scratch import Stage, scratch_folder, temporary_stages
+from waymesh.sources.scratch import Stage, releasing_scratch, scratch_folder, temporary_stages
 
 _HOUR = "unix_seconds(edited_at) div 3600 AS hour"
 
@@ -44,11 +44,13 @@ class Follower(ABC):
     def update(self, rows: DataFrame, batch: int, stage: Stage) -> None:
         """Commit one batch of prepared rows. `stage` holds intermediate tables until the batch ends."""
 
+    @releasing_scratch()
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one batch of prepared rows. Numbers must rise, from 1."""
         with temporary_stages(self.spark) as stage:
             self.update(stage(rows), batch, stage)
 
+    @releasing_scratch()
     def _apply_unseen(self, edits: DataFrame, batch: int) -> None:
         with temporary_stages(self.spark) as stage:
             edits = stage(edits.dropDuplicates(["edit_id"]))
