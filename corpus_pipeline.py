@@ -15,7 +15,7 @@ from waymesh.llm.secret_scan import redacted, scan_secrets
 from waymesh.llm.sentence_pieces import encode_pieces
 from waymesh.llm.simhash import drop_near_duplicates
 from waymesh.operators.skew import salted_join, spread_if_small
-from waymesh.sources.scratch import stage
+from waymesh.sources.scratch import releasing_scratch, scratch_folder, stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,9 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each one's result is written as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for _, apply in filters:
-        docs = stage(apply(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet for the next stage to read. What a stage needed is removed once it is done.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        folder = scratch_folder(spark, name)
+        with releasing_scratch():
+            apply(spark, docs, sf_dir).write.parquet(folder.path)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(folder.path), folder
+    return docs
