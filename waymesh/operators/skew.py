@@ -17,6 +17,7 @@ from waymesh.sources.scratch import stage
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 40
+_TOLERATED_OVERLOAD = 4
 _SALTS_PER_TASK = 4
 _KEYS_AS_LITERALS = 1000
 _SMALL_BYTES_PER_CORE = range(32 << 10, 4 << 20)
@@ -55,13 +56,13 @@ class HotKeys:
 
 
 def _is_small(rows: DataFrame, limit: int) -> bool:
-    """Whether `rows` cannot burden a task. Skewed columns compress best, so files are judged by their rows."""
+    """Whether one task could take all of `rows`. Skewed columns compress best, so files are judged by their rows."""
     if estimated_bytes(rows) >= limit * _BYTES_PER_ROW:
         return False
     paths = rows.inputFiles()
     if not all(path.endswith(".parquet") for path in paths):
         return False
-    return not paths or sum(map(Files(rows.sparkSession).parquet_rows, paths)) <= limit
+    return not paths or sum(map(Files(rows.sparkSession).parquet_rows, paths)) <= _TOLERATED_OVERLOAD * limit
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> HotKeys:
