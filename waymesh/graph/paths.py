@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
-from waymesh.functions.ragged import offsets_of, owners_of, ranges, run_starts
+from waymesh.functions.ragged import offsets_of, owners_of, ranges
 from waymesh.graph.blocks import Blocks, Graph
 from waymesh.graph.local import Block
 from waymesh.sources.scratch import RollingStage, stage
@@ -22,6 +22,7 @@ _LABEL_DDL = "search BIGINT, node BIGINT, source BIGINT, distance DOUBLE, parent
 
 # Within a block, a label belongs to a `cell`: the number of its search times the block's nodes, plus its node.
 _CELLS_AT_ONCE = 1 << 21
+_STRIDE_ARCS = 16
 # The parents of labels that a block received: ones that it has extended before, and news.
 _EXTENDED, _NEWS = -2, -1
 
@@ -92,6 +93,10 @@ class _Offers(NamedTuple):
     source: np.ndarray
     parent: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list[tuple]) -> "_Offers":
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def take(self, rows: np.ndarray) -> "_Offers":
         return _Offers(*(column[rows] for column in self))
 
@@ -125,20 +130,31 @@ class _Labels:
 
 
 def _spread(block: Block, weights: np.ndarray, labels: _Labels, offers: _Offers, limit: float) -> None:
-    """Accept the best offer of every cell and offer its extensions to the neighbours, until no offer is worthwhile."""
+    """Accept one offer per cell and offer its extensions to the neighbours, until no offer is worthwhile.
+
+    Offers far beyond their search's nearest wait for the wave to reach them, as most would only be corrected again.
+    """
     size, by_tail = len(block.nodes), np.argsort(block.src, kind="stable")
     degree = np.bincount(block.src, minlength=size)
     first_arc, heads, weights = offsets_of(degree), block.dst[by_tail], weights[by_tail]
-    while len(wanted := np.flatnonzero(labels.worthwhile(*offers) & (offers.distance <= limit))):
-        wanted = wanted[np.lexsort(offers.take(wanted)[::-1])]
-        firsts = run_starts(offers.cell[wanted])
-        best, waiting = offers.take(wanted[firsts]), offers.take(np.delete(wanted, firsts))
-        tails = best.cell % size
-        fan_out = degree[tails] * (labels.accept(*best) & (best.parent != _EXTENDED))
-        arcs = ranges(first_arc[tails], fan_out)
-        cell, distance, source, parent = best._replace(parent=tails).take(owners_of(fan_out))
-        onward = cell - parent + heads[arcs], distance + weights[arcs], source, parent
-        offers = _Offers(*map(np.concatenate, zip(waiting, onward)))
+    turn, stride = np.zeros(labels.distance.shape[1], np.int64), _STRIDE_ARCS * weights.mean()
+    while len(offers.cell):
+        horizon, postponed = np.full(len(turn) // size, np.inf), []
+        np.minimum.at(horizon, offers.cell // size, offers.distance + stride)
+        while len(offers.cell):
+            wanted = np.flatnonzero(labels.worthwhile(*offers) & (offers.distance <= limit))
+            is_near = offers.distance[wanted] <= horizon[offers.cell[wanted] // size]
+            postponed.append(offers.take(wanted[~is_near]))
+            near = wanted[is_near]
+            turn[offers.cell[near]] = near
+            is_next = turn[offers.cell[near]] == near
+            taken, waiting = offers.take(near[is_next]), offers.take(near[~is_next])
+            tails = taken.cell % size
+            fan_out = degree[tails] * (labels.accept(*taken) & (taken.parent != _EXTENDED))
+            arcs = ranges(first_arc[tails], fan_out)
+            cell, distance, source, parent = taken._replace(parent=tails).take(owners_of(fan_out))
+            offers = _Offers.joined([waiting, (cell - parent + heads[arcs], distance + weights[arcs], source, parent)])
+        offers = _Offers.joined(postponed)
 
 
 def _search_block(edges: pa.Table, received: pa.Table, limit: float, tolerance: float, inside: bool) -> pa.Table:
