@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from waymesh.llm.text_statistics import STATISTICS, describe
 from waymesh.llm.texts import map_texts
 from waymesh.operators.skew import salted_join
-from waymesh.sources.scratch import stage, stage_measured
+from waymesh.sources.scratch import stage, stage_counted, stage_measured
 
+# Up to this many labelled ids pick out their texts in place. Beyond, all texts are described, so none is shuffled.
+_BROADCAST_IDS = 2_000_000
 # Keeps a statistic that hardly varies among the labelled rows from dominating distances.
 _SPREAD_FLOOR = 0.02
 _MOST_DEVIATIONS = 4
@@ -75,6 +77,9 @@ def fit_quality_model(
     document every text scores 0.5; with one class only, every text gets that class.
     """
     means = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    means, labelled = stage_counted(means)
+    if labelled <= _BROADCAST_IDS:
+        docs = docs.join(F.broadcast(means.select("doc_id")), "doc_id", "left_semi")
     described = stage(map_texts(docs, lambda texts: [list(describe(texts))], "statistics ARRAY<DOUBLE>"))
     each = {name: F.col("statistics")[index] for index, name in enumerate(STATISTICS)}
     examples, moments = stage_measured(
