@@ -95,7 +95,7 @@ def _compressor(known: bytes = bytes(16)) -> Callable[[bytes], bytes]:
 
 
 def _compressible(words: Sequence[str]) -> bytes:
-    """Words as codes of even length that look random, so that only shared phrases save bytes, not common letters.
+    """Words as codes of equal length that look random, so that only shared phrases save bytes, not common letters.
 
     The padding keeps the last words within reach of a match, and the whole worth compressing.
     """
@@ -174,7 +174,7 @@ def scan_licenses(
     The text around every word that starts like one of `cues` is a candidate block. A template is compared with it
     if it saves `min_saving` of what it saves on itself, and is confirmed if `min_coverage` of its words are there.
 
-    Each has its `license`, its `start` and `end` in code points, the compression `saving`, the words `missing`
+    A finding has its `license`, its `start` and `end` in code points, the compression `saving`, the words `missing`
     from the template and `added` to it, and a `verdict`: `exact`, `reworded`, or `altered` if a difference changes
     the meaning, so that the text resembles that license without granting it. Case and punctuation do not count.
 

@@ -136,8 +136,8 @@ def _calibration(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The isotonic curve over the score that each example would get from a fit without it.
 
-    Ridge regression gives those scores in closed form. They are counted on a fixed grid, so the driver gets a
-    few hundred rows.
+    Ridge regression gives those scores in closed form. They are counted on a fixed grid, so only a few
+    hundred rows are collected.
     """
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

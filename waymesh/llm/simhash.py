@@ -31,6 +31,8 @@ from waymesh.sources.scratch import stage, stage_counted, stage_measured
 MAX_DISTANCE = 3
 
 _SEED = 42
+# Unrelated fingerprints put about one in 2^20 into a bucket, and Golay keys sort those out. Only more is a crowd.
+_CROWDED_SHARE = 1 << 18
 _ROWS_PER_SHARD = 200_000
 _PAIRS_AT_ONCE = 1 << 20
 _SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
@@ -111,7 +113,8 @@ def _links(distinct: DataFrame, size: int, max_distance: int) -> DataFrame:
     spark = distinct.sparkSession
     anchors = ", ".join(f"xxhash64({number}, fingerprint & {exact}L)" for number, (exact, _) in enumerate(_CASES))
     anchored = distinct.selectExpr("fingerprint", f"posexplode(array({anchors})) AS (case_no, anchor)")
-    tiled = hot_keys(anchored, "anchor", crowd_size(spark)).with_salts(anchored, F.col("anchor"), "tiles")
+    crowded = crowd_size(spark) + size // _CROWDED_SHARE
+    tiled = hot_keys(anchored, "anchor", crowded).with_salts(anchored, F.col("anchor"), "tiles")
     paired = tiled.selectExpr("*", "pmod(hash(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
     bucket = "xxhash64(anchor, least(own, other), greatest(own, other))"
     shards = max(shuffle_partitions(spark), math.ceil(size * len(_CASES) / _ROWS_PER_SHARD))

@@ -161,7 +161,7 @@ def fit_url_model(labels: DataFrame, trees: int = 12, depth: int = 4, max_rows:
 
 
 def weak_labels(urls: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Labels for URLs that nobody has reviewed: `blocked` if a rule says so or the host has one of the words."""
+    """Labels for URLs that nobody has judged: `blocked` if a rule says so or the host has one of the words."""
     is_abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(abuse_words)))
     return urls.select("url", (F.col("verdict").eqNullSafe("block") | is_abusive).alias("blocked"))
 
