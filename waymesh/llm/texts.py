@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from waymesh.functions.ragged import bounded_slices, offsets_of
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 WHITESPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if chr(byte) not in ascii_letters + digits)
 CONTINUATION = bytes(range(0x80, 0xC0))
