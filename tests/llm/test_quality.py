@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import frame, pairs_of, prose, write_corpus
@@ -79,6 +80,18 @@ def test_policies_and_ablations_come_from_the_stored_bits(spark, tmp_path):
         quality_rules.write_ledger(docs, str(tmp_path / "other"), [quality_rules.SYMBOLS] * 2)
 
 
+def test_an_older_ledger_refuses_a_newer_policy_until_its_rules_are_added(spark, tmp_path):
+    docs = frame(spark, [prose(1, 200), None, *(spoil(prose(1, 200)) for spoil in SPOILERS)])
+    older = quality_rules.write_ledger(docs, str(tmp_path / "older"), quality_rules.BASE.rules)
+    for report in (quality_rules.apply_policy, quality_rules.ablations):
+        with pytest.raises(SparkRuntimeException, match="add_rules"):
+            report(older).collect()
+    whole = rows_of(quality_rules.write_ledger(docs, str(tmp_path / "whole")))
+    assert_same_rows(quality_rules.add_rules(older, quality_rules.RULES), whole)
+    redefined = quality_rules.TOO_SHORT._replace(fails_if="true")
+    assert_same_rows(quality_rules.add_rules(older, [redefined]), rows_of(older))
+
+
 def test_trees_tell_unseen_spam_urls_from_others(spark):
     chance = random.Random(1)
 

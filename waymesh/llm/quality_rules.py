@@ -99,26 +99,40 @@ def _measurements() -> str:
 
 
 def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Store each document's `doc_id`, measurements and `failure_bits` as a new Parquet table, and return it.
+    """Store each document's `doc_id`, measurements, `failure_bits` and `evaluated_bits` as a new table, and return it.
 
     Words are runs of anything but ASCII white space, and only lines with a word count as lines. A null or empty
     text measures zero throughout and is too short. Each row, repeated or not, gives one row, and other columns
     are ignored. A value exactly on a threshold passes.
     """
-    bits = [rule.bit for rule in rules]
-    if len(set(bits)) < len(bits) or not set(bits) <= set(range(63)):
-        raise ValueError("each rule needs a bit of its own from 0 to 62")
     texts = docs.select("doc_id", whole_text().alias("text"))
     measured = with_computed(texts, measured=F.expr(_measurements())).select("doc_id", "measured.*")
-    failures = " | ".join(["0L", *(f"if({rule.fails_if}, {1 << rule.bit}L, 0L)" for rule in rules)])
-    ledger = measured.selectExpr("*", f"{failures} AS failure_bits")
+    ledger = add_rules(measured.selectExpr("*", "0L AS failure_bits", "0L AS evaluated_bits"), rules)
     ledger.write.parquet(path)
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
+def add_rules(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Evaluate further rules on a ledger's measurements, without its texts. A bit that a row already has stays."""
+    bits = [rule.bit for rule in rules]
+    if len(set(bits)) < len(bits) or not set(bits) <= set(range(63)):
+        raise ValueError("each rule needs a bit of its own from 0 to 62")
+    failures = " | ".join(["0L", *(f"if({rule.fails_if}, {1 << rule.bit}L, 0L)" for rule in rules)])
+    return ledger.withColumns({
+        "failure_bits": F.expr(f"failure_bits | (({failures}) & ~evaluated_bits)"),
+        "evaluated_bits": F.expr(f"evaluated_bits | {mask_of(rules)}L"),
+    })
+
+
+def _failures_among(rules: Sequence[Rule]) -> Column:
+    """A row's failure bits of some rules. It is an error if one was never evaluated, as it would count as passed."""
+    mask, problem = f"{mask_of(rules)}L", "'the ledger lacks a rule of this policy; evaluate it with add_rules'"
+    return F.expr(f"if((evaluated_bits & {mask}) = {mask}, failure_bits & {mask}, raise_error({problem}))")
+
+
 def passes(policy: Policy) -> Column:
-    """Whether a ledger row fails none of a policy's rules."""
-    return F.col("failure_bits").bitwiseAND(mask_of(policy.rules)) == 0
+    """Whether a ledger row fails none of a policy's rules, all of which the ledger must have evaluated."""
+    return _failures_among(policy.rules) == 0
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -133,9 +147,10 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     """Per policy and rule: the documents that fail it, those that the policy keeps, and what dropping it would add.
 
     `always_with_bits` are the other rules that all of its failures fail too, any of which makes it redundant.
-    The ledger is first reduced to its distinct bit patterns.
+    The ledger is first reduced to its distinct bit patterns. An empty one gives no rows.
     """
-    patterns = ledger.groupBy("failure_bits").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
+    failures = _failures_among([rule for policy in policies for rule in policy.rules]).alias("failure_bits")
+    patterns = ledger.groupBy(failures).agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
     trials = ", ".join(
         f"({quoted(policy.version)}, {quoted(rule.name)}, {mask_of(policy.rules)}L, {1 << rule.bit}L)"
         for policy in policies
