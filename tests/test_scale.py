@@ -1,5 +1,6 @@
 """What keeps jobs fast on huge, skewed tables, and safe on a cluster."""
 
+import math
 import random
 from types import SimpleNamespace
 
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_job_is_right, assert_same_rows, settings
 from tests.odd_tables import odd_tables, pairs_text, write_tables
 from waymesh.functions.frames import estimated_bytes
+from waymesh.operators import routing as routing_operators
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys, join_many_to_many, salted_join
 from waymesh.operators.topology import connect
 from waymesh.operators.ways import distinct_ways
-from waymesh.plans import connectivity, input_quality, network_quality
-from waymesh.session import HOT_KEY_ROWS, run_together
+from waymesh.plans import connectivity, input_quality, network_quality, routing
+from waymesh.session import HOT_KEY_ROWS, block_edges, run_together
 from waymesh.sources.dataset import read_table
-from waymesh.sources.scratch import releasing_scratch, scratch_folder, stage, temporary_stages
+from waymesh.sources.scratch import GrowingStage, releasing_scratch, scratch_folder, stage, temporary_stages
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False, HOT_KEY_ROWS: 1000}
 
@@ -147,6 +149,37 @@ def test_ways_with_several_hubs_count_each_neighbour_once(crowded, tmp_path):
     assert_job_is_right(connectivity.way_neighbour_counts, crowded, write_tables(tmp_path, stored_links=links))
 
 
+def test_a_piece_too_long_for_a_task_is_thinned_as_if_it_were_whole(crowded, tmp_path, monkeypatch):
+    chance = random.Random(5)
+    turns = [2 * math.pi * step / 400 for step in range(400)]
+    shapes = [
+        [(turn / 100, math.sin(turn) / 100 + chance.gauss(0, 2e-5)) for turn in turns],
+        [(1 + turn / 100, chance.uniform(0, 1e-6)) for turn in turns],
+        [(2 + math.cos(turn) / 100, math.sin(turn) / 70 + chance.gauss(0, 1e-6)) for turn in turns],
+        [(3.0, 0.0), (3.1, 0.1), (3.2, 0.0)],
+    ]
+    nodes = [(1000 * way + at, *place) for way, shape in enumerate(shapes, 1) for at, place in enumerate(shape)]
+    links = [(node // 1000, node, node % 1000) for node, *_ in nodes] + [(3, 3000, 400), (4, 1130, 3)]
+    folder = write_tables(tmp_path, stored_nodes=nodes, stored_ways=[(way,) for way in range(1, 5)], stored_links=links)
+    thin, most_points = routing_operators._douglas_peucker, block_edges(crowded) + 1
+
+    def thin_short_lines(lines, tolerance):
+        assert max(lines.value_lengths().to_pylist()) <= most_points
+        return thin(lines, tolerance)
+
+    monkeypatch.setattr(routing_operators, "_douglas_peucker", thin_short_lines)
+    assert_job_is_right(routing.simplify_ways, crowded, folder)
+
+
+def test_a_growing_table_keeps_all_rows_and_leaves_its_large_part_alone(spark):
+    state = GrowingStage(most_parts=2)
+    first, _ = state.append(spark.range(100, numPartitions=1))
+    for number in range(100, 104):
+        rows, measured = state.append(spark.range(number, number + 1, numPartitions=1), newest=F.min("id"))
+    assert_same_rows(rows, [(number,) for number in range(104)])
+    assert measured["newest"] == 103 and len(rows.inputFiles()) == 2 and first.inputFiles()[0] in rows.inputFiles()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Shortest routes: waves of label corrections inside blocks, and an exchange of labels at their ports."""
 
 import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from waymesh.functions.frames import union_all
 from waymesh.functions.ragged import offsets_of, owners_of, ranges
 from waymesh.graph.blocks import Blocks, Graph
 from waymesh.graph.local import Block
-from waymesh.sources.scratch import RollingStage, stage
+from waymesh.sources.scratch import GrowingStage, stage
 
 _LABEL = pa.schema(
     {"search": pa.int64(), "node": pa.int64(), "source": pa.int64(), "distance": pa.float64(), "parent": pa.int64()}
@@ -37,8 +38,8 @@ def shortest_routes(
     it was `found_in`. Per search a node has the label of its nearest source, and of each lower source that is
     within `tolerance` of it. With `targets`, only those nodes are labelled.
 
-    Labels are exchanged as often as a shortest route changes blocks, not once per edge, and only blocks
-    that got a better label run again.
+    Labels are exchanged as often as a shortest route changes blocks, not once per edge. Only blocks that got
+    a better label run again, only their labels are shuffled, and only the better labels are written.
     """
     blocks = Blocks(graph)
     named = seeds.select("node") if targets is None else seeds.select("node").union(targets.select("node"))
@@ -51,7 +52,7 @@ def shortest_routes(
 
         return blocks.solve(kernel, f"{_LABEL_DDL}, found_in INT", union_all(inbox, ports), only)
 
-    candidates = seeds.selectExpr(
+    offers = seeds.selectExpr(
         "bigint(search)",
         "node",
         "bigint(source)",
@@ -60,22 +61,23 @@ def shortest_routes(
         "-1 AS found_in",
         "boolean(NULL) AS is_known",
     )
-    state = RollingStage()
-    while True:
-        delivered = _undominated(candidates, tolerance).join(ports, "node")
-        inbox, measured = state.advance(
-            delivered.withColumn("is_news", F.expr("is_known IS NULL AND found_in != block")).drop("is_known"),
-            active=F.expr("collect_set(if(is_news, block, NULL))"),
+    # A label that is beaten later stays among those delivered, where it can only beat what its successor beats too.
+    state = GrowingStage()
+    for exchange in count():
+        accepted = _undominated(offers, tolerance).where("is_known IS NULL").withColumn("is_known", F.lit(True))
+        delivered, measured = state.append(
+            accepted.join(ports, "node").withColumn("exchange", F.lit(exchange)),
+            active=F.expr("collect_set(if(found_in != block, block, NULL))"),
         )
-        known = inbox.where("is_first").select(*_LABEL.names, "found_in")
-        if not measured["active"]:
+        if not (active := measured["active"]):
             break
-        candidates = union_all(
-            known.withColumn("is_known", F.lit(True)), search(inbox, inside=False, only=measured["active"])
-        )
+        is_news = F.expr(f"exchange = {exchange} AND found_in != block")
+        inbox = delivered.where(F.col("block").isin(active)).withColumn("is_news", is_news)
+        offers = union_all(inbox.select(*accepted.columns), search(inbox, inside=False, only=active))
+    known = _undominated(delivered.where("is_first"), tolerance).select(*_LABEL.names, "found_in")
     if targets is not None:
         return known.join(targets, "node", "left_semi")
-    return known.unionByName(search(inbox.withColumn("is_news", F.lit(True)), inside=True))
+    return known.unionByName(search(delivered.withColumn("is_news", F.lit(True)), inside=True))
 
 
 def _undominated(labels: DataFrame, tolerance: float) -> DataFrame:

@@ -5,12 +5,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import FROM, TO, bearing
 from waymesh.functions.tags import set_tags
 from waymesh.operators.network import Network, with_locality
 from waymesh.operators.proximity import crowd_size
 from waymesh.operators.skew import hot_keys, salted_join
-from waymesh.sources.scratch import stage
+from waymesh.session import block_edges
+from waymesh.sources.scratch import stage, stage_counted
+
+_SPAN = ("piece_no", "span")
 
 
 def _in_pieces(network: Network, stops: DataFrame, pinned: DataFrame | None = None) -> DataFrame:
@@ -68,13 +72,16 @@ def simplify(network: Network, tolerance_degrees: float) -> DataFrame:
     """The stops that Douglas-Peucker keeps: links with new positions, and their way's `size_before`.
 
     Ends, junctions and tagged nodes always stay, so ways connect as they did. Each piece between two of
-    them is thinned alone.
+    them is thinned alone, and one that is too long for a task is first cut where the method would cut it.
     """
     tagged = network.places().where("tags IS NOT NULL").where(F.size(set_tags()) > 0).select("node_id")
     stop = "named_struct('step', step, 'node_id', to_node, 'lon', to_lon, 'lat', to_lat)"
     start = "named_struct('step', NULL, 'node_id', from_node, 'lon', from_lon, 'lat', from_lat)"
-    line = f"array_prepend(sort_array(collect_list({stop})), min_by({start}, step))"
-    lines = _in_pieces(network, network.stops(), tagged).groupBy("way_id", "piece_no").agg(
+    line = f"array_prepend(sort_array(collect_list(if(is_dropped, NULL, {stop}))), min_by({start}, step))"
+    stops = _in_pieces(network, network.stops(), tagged).selectExpr("*", "0L AS span", "false AS is_dropped")
+    if network.hot_ways:
+        stops = _cut_long_spans(network, stops, tolerance_degrees)
+    lines = stops.groupBy("way_id", *_SPAN).agg(
         F.expr(f"filter({line}, point -> point.node_id IS NOT NULL) AS line"),
         F.count("*").alias("stops"),
     )
@@ -91,6 +98,41 @@ def simplify(network: Network, tolerance_degrees: float) -> DataFrame:
     return numbered.selectExpr("way_id", "int(position)", "node_id", "lon", "lat", "int(size_before)")
 
 
+def _cut_long_spans(network: Network, stops: DataFrame, tolerance: float) -> DataFrame:
+    """Take the first levels of Douglas-Peucker by aggregation, until every span's remaining stops fit a task.
+
+    The stops after a span's farthest one get its step as their `span`. If it is within the tolerance, all inner
+    stops are marked `is_dropped` instead.
+    """
+    first = "named_struct('lon', coalesce(from_lon, to_lon), 'lat', coalesce(from_lat, to_lat))"
+    last = "named_struct('step', step, 'lon', to_lon, 'lat', to_lat)"
+    is_inner = "from_node IS NOT NULL AND step < last.step"
+    x, y, dx, dy = "(to_lon - first.lon)", "(to_lat - first.lat)", "(last.lon - first.lon)", "(last.lat - first.lat)"
+    along = f"least(greatest(try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy}), 0), 1)"
+    offside = f"named_struct('gap', hypot({x} - {along} * {dx}, {y} - {along} * {dy}), 'earliness', -step)"
+    settled, most_stops = [], max(block_edges(stops.sparkSession), 2)
+    while True:
+        stops = stage(stops)
+        spans = stops.groupBy("way_id", *_SPAN).agg(
+            F.expr(f"min_by({first}, step) AS first"),
+            F.expr(f"max({last}) AS last"),
+            F.expr("count_if(NOT is_dropped) AS size"),
+        )
+        spans, count = stage_counted(spans.where(F.col("size") > most_stops))
+        if not count:
+            return union_all(*settled, stops)
+        settled.append(network.join_by_way(stops, spans, "left_anti", _SPAN))
+        long = network.join_by_way(stops, spans, also_on=_SPAN)
+        farthest = stage(long.where(is_inner).groupBy("way_id", *_SPAN).agg(F.expr(f"max({offside}) AS farthest")))
+        is_cut = f"farthest.gap > {tolerance}D"
+        stops = (
+            network.join_by_way(long, farthest, also_on=_SPAN)
+            .withColumn("span", F.expr(f"if({is_cut} AND step > -farthest.earliness, -farthest.earliness, span)"))
+            .withColumn("is_dropped", F.expr(f"NOT {is_cut} AND {is_inner}"))
+            .select(*stops.columns)
+        )
+
+
 def _douglas_peucker(lines: pa.Array, tolerance: float) -> pa.Array:
     """Thin all lines of a batch together, one level of the recursion at a time."""
     points = lines.flatten()

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -107,21 +107,59 @@ def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _written(spark, rows, f"{folder.path}/{uuid4().hex}")
 
 
+class _Staged(NamedTuple):
+    table: DataFrame
+    measured: dict[str, Any]
+    folder: WorkFolder
+
+    @classmethod
+    def of(cls, rows: DataFrame, **measures: Column) -> "_Staged":
+        spark, observation = rows.sparkSession, Observation()
+        folder = scratch_folder(spark, "stage")
+        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        return cls(_written(spark, observed, folder.path), observation.get, folder)
+
+
+def _one_scan(parts: list[_Staged]) -> DataFrame:
+    first = parts[0].table
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
+
+
 class RollingStage:
     """The state of a loop: staging its next version removes the one before."""
 
     def __init__(self) -> None:
-        self._folder: WorkFolder | None = None
+        self._version: _Staged | None = None
 
     def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Stage `rows`, and take aggregates over them in the same pass."""
-        spark, observation = rows.sparkSession, Observation()
-        earlier, self._folder = self._folder, scratch_folder(spark, "stage")
-        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        staged = _written(spark, observed, self._folder.path)
+        earlier, self._version = self._version, _Staged.of(rows, **measures)
         if earlier:
-            earlier.remove()
-        return staged, observation.get
+            earlier.folder.remove()
+        return self._version.table, self._version.measured
+
+
+class GrowingStage:
+    """The rows that a loop has added so far, as a few tables. Only the smallest of them are ever rewritten."""
+
+    def __init__(self, most_parts: int = 8) -> None:
+        self._most_parts = most_parts
+        self._parts: list[_Staged] = []
+
+    def append(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Add `rows`. Returns all rows so far, in place of those returned before, and aggregates over the new ones."""
+        added = self._add(rows, **measures)
+        if len(self._parts) > self._most_parts:
+            by_size = sorted(self._parts, key=lambda part: -part.measured["rows_written"])
+            self._parts, small = by_size[: self._most_parts // 2], by_size[self._most_parts // 2 :]
+            self._add(_one_scan(small).hint("rebalance"))
+            for part in small:
+                part.folder.remove()
+        return _one_scan(self._parts), added.measured
+
+    def _add(self, rows: DataFrame, **measures: Column) -> _Staged:
+        self._parts.append(_Staged.of(rows, rows_written=F.count("*"), **measures))
+        return self._parts[-1]
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
