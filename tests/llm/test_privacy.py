@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.samples import frame
+from waymesh.llm import sanitisation
 from waymesh.llm.identifiers import DETECTORS, find_mentions, named_entities
 from waymesh.llm.sanitisation import Protection, sanitise
 from waymesh.llm.secret_scan import CHARACTER_CLASSES, peak_entropy_sql, redacted, scan_secrets
@@ -15,7 +16,9 @@ from waymesh.llm.secret_scan import CHARACTER_CLASSES, peak_entropy_sql, redacte
 KEY = "Zx8Qw3Lm9Kp2Rt7Vb5Nc1HdF"
 
 
-def test_terms_that_disclose_an_entity_are_generalised_or_removed(crowded):
+@pytest.mark.parametrize("sieve_words", [sanitisation._SIEVE_WORDS, 1], ids=["sparse sieve", "crowded sieve"])
+def test_terms_that_disclose_an_entity_are_generalised_or_removed(crowded, monkeypatch, sieve_words):
+    monkeypatch.setattr(sanitisation, "_SIEVE_WORDS", sieve_words)
     clean = [f"call the quiet desk about case {number}" for number in range(60)]
     telling = [f"😀 Call Quillon Xyzzy about case {number}: +1 (555) 010-9999" for number in range(3)]
     copies = ["Zanzibar desk: kim@example.org"] * 5

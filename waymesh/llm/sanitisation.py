@@ -25,12 +25,14 @@ from waymesh.functions.ragged import owners_of, run_starts
 from waymesh.llm.identifiers import DETECTORS, Detector, Mention, find_mentions
 from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, in_slices, map_texts, whole_text
 from waymesh.operators.skew import salted_join
-from waymesh.sources.scratch import stage, stage_together
+from waymesh.sources.scratch import stage
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 _WORD = re.compile(f"[^{re.escape(ASCII_NON_ALPHANUMERIC.decode())}]+")
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _COUNTED_BYTES = 4 << 20
+# The 64-bit words of the bitmap, and so the most rows that are ever broadcast.
+_SIEVE_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -68,15 +70,14 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     tested = map_texts(rows, partial(_has_mentions, protection), "is_exposed BOOLEAN", rows.columns)
     exposed = stage(tested.where("is_exposed").select(*rows.columns, F.xxhash64("text").alias("text_key")))
     entities = "contexts ARRAY<STRUCT<entity: STRING, terms: ARRAY<STRING>>>"
-    contexts, frequencies = stage_together(
+    contexts = stage(
         map_texts(exposed, partial(_contexts, protection), entities, ["text_key"])
         .selectExpr("text_key", "inline(contexts)")
         .groupBy("text_key", "entity")
-        .agg(F.first("terms").alias("terms"), F.count("*").alias("copies")),
-        _document_frequencies(rows, protection),
+        .agg(F.first("terms").alias("terms"), F.count("*").alias("copies"))
     )
     beside = contexts.selectExpr("text_key", "entity", "copies", "explode(terms) AS term")
-    risky = stage(_risky_terms(beside, contexts, frequencies, rows.count(), protection))
+    risky = stage(_risky_terms(rows, beside, contexts, protection))
     per_text = salted_join(beside, risky, ["entity", "term"], how="left_semi").groupBy("text_key")
     flagged = salted_join(exposed, stage(per_text.agg(F.collect_set("term").alias("risky"))), "text_key", how="left")
     rewritten = map_texts(
@@ -86,22 +87,21 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     return rewritten.union(untouched)
 
 
-def _risky_terms(
-    beside: DataFrame, contexts: DataFrame, frequencies: DataFrame, documents: int, protection: Protection
-) -> DataFrame:
+def _risky_terms(rows: DataFrame, beside: DataFrame, contexts: DataFrame, protection: Protection) -> DataFrame:
     """The pairs of an `entity` and a `term` that discloses too much of it."""
     pairs = beside.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
     pairs = stage(pairs.where(F.col("texts") >= protection.min_texts))
     entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    frequencies = _document_frequencies(rows, pairs.select("term"), protection)
     counted = salted_join(stage(salted_join(pairs, entities, "entity")), frequencies, "term")
-    information = F.log(F.lit(documents) / F.col("with_entity"))
+    information = F.log(F.lit(rows.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     disclosure = F.try_divide(mutual_information, information)
     return counted.where(disclosure > protection.max_disclosure).select("entity", "term")
 
 
-def _document_frequencies(rows: DataFrame, protection: Protection) -> DataFrame:
-    """Every `term` of the corpus and every general form, and the number of documents `with_term`."""
+def _document_frequencies(rows: DataFrame, wanted: DataFrame, protection: Protection) -> DataFrame:
+    """At least each wanted `term` or general form, and the exact number of documents `with_term` in the corpus."""
 
     def distinct(values: np.ndarray) -> np.ndarray:
         values = np.sort(values)
@@ -119,7 +119,14 @@ def _document_frequencies(rows: DataFrame, protection: Protection) -> DataFrame:
             yield pa.record_batch({"term": forms.dictionary, "documents": counts})
 
     counted = rows.select("text").mapInArrow(count, "term STRING, documents BIGINT")
-    return counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    return _sieved(counted, wanted).groupBy("term").agg(F.sum("documents").alias("with_term"))
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of each wanted `term`, and of those that share its bit in a bitmap of fixed size, without a shuffle."""
+    word, bit = F.expr(f"pmod(shiftright(xxhash64(term), 6), {_SIEVE_WORDS}) AS word"), "int(xxhash64(term) & 63)"
+    sieve = stage(wanted.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits")))
+    return rows.select("*", word).join(F.broadcast(sieve), "word").where(f"getbit(bits, {bit}) = 1")
 
 
 def _mentions(texts: pa.Array, detectors: Sequence[Detector]) -> Iterator[list[Mention]]:
