@@ -45,6 +45,24 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, threshold, s
     assert first.sanitised == f"0 has [ILLNESS], takes {shown}"
 
 
+def test_a_name_is_hidden_however_far_it_is_from_the_mention(crowded):
+    body = "the quiet desk wrote back " * 100
+    far = [f"Quillon {body} case {number} +1 (555) 010-9999" for number in range(7)]
+    near = [f"{body} case {number} Quillon +1 (555) 010-9999" for number in range(7, 10)]
+    clean = [f"{body} case {number}" for number in range(90)]
+    result = dict(sanitise(frame(crowded, [*far, *near, *clean])).select("doc_id", "sanitised").collect())
+    hidden = [text.replace("Quillon", "qui*").replace("+1 (555) 010-9999", "[PHONE]") for text in far + near]
+    assert [result[doc_id] for doc_id in range(100)] == [*hidden, *clean]
+
+
+def test_a_name_is_hidden_even_if_a_mention_repeats_or_touches_it(spark):
+    texts = [f"case {number} {'Quillon' * (number < 3)} quillon@example.org" for number in range(9)]
+    texts += [f"case {number} Quibble4111111111111111" for number in range(3)]
+    texts += [f"quiet case {number}" for number in range(90)]
+    result = dict(sanitise(frame(spark, texts)).select("doc_id", "sanitised").collect())
+    assert (result[0], result[9]) == ("case 0 qui* [EMAIL]", "case 0 qui*[CARD]")
+
+
 def test_long_runs_without_an_identifier_take_linear_time():
     assert not find_mentions(" ".join(["a" * 10**6 + "@", "7" * 10**6 + ".1.1.1", "+1" + "(" * 10**6]), DETECTORS)
 

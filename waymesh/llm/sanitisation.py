@@ -7,9 +7,7 @@ if the two are independent (Sanchez and Batet, "C-sanitized", 2016). Probabiliti
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import compress
@@ -24,8 +22,8 @@ from pyspark.sql import functions as F
 from waymesh.functions.ragged import owners_of, run_starts
 from waymesh.llm.identifiers import DETECTORS, Detector, Mention, find_mentions
 from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, in_slices, map_texts, whole_text
-from waymesh.operators.skew import salted_join
-from waymesh.sources.scratch import stage
+from waymesh.operators.skew import join_many_to_many, salted_join
+from waymesh.sources.scratch import stage, stage_measured
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 _WORD = re.compile(f"[^{re.escape(ASCII_NON_ALPHANUMERIC.decode())}]+")
@@ -39,7 +37,7 @@ _SIEVE_WORDS = 1 << 20
 class Protection:
     """What is protected, and how strictly.
 
-    A term occurs with an entity if it is among the `context_words` on either side of a mention. It is risky if
+    A term occurs with an entity if one text holds both, however far apart they are. It is risky if
     its disclosure exceeds `max_disclosure` and at least `min_texts` different texts bear that out, so that
     neither a word seen once nor copies of one text count as evidence. A term is generalised to its entry in
     `broader`, or else to its first `stem_length` characters and a star.
@@ -48,7 +46,6 @@ class Protection:
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     min_texts: int = 3
-    context_words: int = 25
     stem_length: int = 3
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -69,15 +66,16 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     rows = docs.select("doc_id", whole_text().alias("text"))
     tested = map_texts(rows, partial(_has_mentions, protection), "is_exposed BOOLEAN", rows.columns)
     exposed = stage(tested.where("is_exposed").select(*rows.columns, F.xxhash64("text").alias("text_key")))
-    entities = "contexts ARRAY<STRUCT<entity: STRING, terms: ARRAY<STRING>>>"
-    contexts = stage(
-        map_texts(exposed, partial(_contexts, protection), entities, ["text_key"])
-        .selectExpr("text_key", "inline(contexts)")
-        .groupBy("text_key", "entity")
-        .agg(F.first("terms").alias("terms"), F.count("*").alias("copies"))
+    lists = ("entities", "terms", "fragments", "covered")
+    listed = ", ".join(f"{name} ARRAY<STRING>" for name in lists)
+    contents = stage(
+        map_texts(exposed, partial(_contents, protection), listed, ["text_key"])
+        .groupBy("text_key")
+        .agg(*(F.first(name).alias(name) for name in lists), F.count("*").alias("copies"))
     )
-    beside = contexts.selectExpr("text_key", "entity", "copies", "explode(terms) AS term")
-    risky = stage(_risky_terms(rows, beside, contexts, protection))
+    documents = rows.count()
+    beside = stage(_candidates(rows, contents, documents, protection))
+    risky = stage(_risky_terms(beside, documents, protection))
     per_text = salted_join(beside, risky, ["entity", "term"], how="left_semi").groupBy("text_key")
     flagged = salted_join(exposed, stage(per_text.agg(F.collect_set("term").alias("risky"))), "text_key", how="left")
     rewritten = map_texts(
@@ -87,21 +85,52 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     return rewritten.union(untouched)
 
 
-def _risky_terms(rows: DataFrame, beside: DataFrame, contexts: DataFrame, protection: Protection) -> DataFrame:
+def _candidates(rows: DataFrame, contents: DataFrame, documents: int, protection: Protection) -> DataFrame:
+    """Per text, each `entity` and `term` that may be a risky pair, and the documents `with_entity` and `with_term`.
+
+    A pair is in no more documents than its entity. So among N documents, a term can only be risky if it is in fewer
+    than with_entity * (N / with_entity) ^ (1 - max_disclosure), and leaving out the others changes no result.
+    """
+    reach = F.ceil(F.col("with_entity") * F.pow(documents / F.col("with_entity"), 1 - protection.max_disclosure))
+    entities, measured = stage_measured(_counted_entities(contents).withColumn("reach", reach), widest=F.max("reach"))
+    held = contents.selectExpr("text_key", "copies", "explode(terms) AS term")
+    # The corpus is counted without looking for mentions, and then corrected to the words outside them.
+    counts = (
+        _document_counts(rows, held, protection)
+        .union(contents.selectExpr("explode(fragments)", "copies"))
+        .union(contents.selectExpr("explode(covered)", "-copies"))
+    )
+    frequencies = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    rare = stage(frequencies.where(F.col("with_term").between(1, measured["widest"] or 0)))
+    terms = stage(salted_join(stage(_sieved(held, rare)), rare, "term"))
+    return join_many_to_many(entities, terms, "text_key").where("with_term <= reach").drop("reach")
+
+
+def _counted_entities(contents: DataFrame) -> DataFrame:
+    """Per text, each `entity` and the number of documents `with_entity`.
+
+    Entities that occur in the very same texts have the same risky terms, so one stands for them all. A directory
+    thus pairs its names with one entity, and not with each of its addresses.
+    """
+    mentioned = contents.selectExpr("text_key", "copies", "explode(entities) AS entity")
+    counted = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.bit_xor("text_key").alias("keys"))
+    standing = stage(counted.groupBy("with_entity", "keys").agg(F.min("entity").alias("entity")).drop("keys"))
+    return salted_join(mentioned.drop("copies"), standing, "entity")
+
+
+def _risky_terms(beside: DataFrame, documents: int, protection: Protection) -> DataFrame:
     """The pairs of an `entity` and a `term` that discloses too much of it."""
-    pairs = beside.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    pairs = stage(pairs.where(F.col("texts") >= protection.min_texts))
-    entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    frequencies = _document_frequencies(rows, pairs.select("term"), protection)
-    counted = salted_join(stage(salted_join(pairs, entities, "entity")), frequencies, "term")
-    information = F.log(F.lit(rows.count()) / F.col("with_entity"))
+    pairs = beside.groupBy("entity", "term", "with_entity", "with_term")
+    counted = pairs.agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+    counted = counted.where(F.col("texts") >= protection.min_texts)
+    information = F.log(documents / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     disclosure = F.try_divide(mutual_information, information)
     return counted.where(disclosure > protection.max_disclosure).select("entity", "term")
 
 
-def _document_frequencies(rows: DataFrame, wanted: DataFrame, protection: Protection) -> DataFrame:
-    """At least each wanted `term` or general form, and the exact number of documents `with_term` in the corpus."""
+def _document_counts(rows: DataFrame, wanted: DataFrame, protection: Protection) -> DataFrame:
+    """At least each wanted `term` or general form, and per slice of the corpus the number of `documents` with it."""
 
     def distinct(values: np.ndarray) -> np.ndarray:
         values = np.sort(values)
@@ -119,14 +148,14 @@ def _document_frequencies(rows: DataFrame, wanted: DataFrame, protection: Protec
             yield pa.record_batch({"term": forms.dictionary, "documents": counts})
 
     counted = rows.select("text").mapInArrow(count, "term STRING, documents BIGINT")
-    return _sieved(counted, wanted).groupBy("term").agg(F.sum("documents").alias("with_term"))
+    return _sieved(counted, wanted)
 
 
 def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of each wanted `term`, and of those that share its bit in a bitmap of fixed size, without a shuffle."""
     word, bit = F.expr(f"pmod(shiftright(xxhash64(term), 6), {_SIEVE_WORDS}) AS word"), "int(xxhash64(term) & 63)"
     sieve = stage(wanted.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits")))
-    return rows.select("*", word).join(F.broadcast(sieve), "word").where(f"getbit(bits, {bit}) = 1")
+    return rows.select("*", word).join(F.broadcast(sieve), "word").where(f"getbit(bits, {bit}) = 1").select(rows.columns)
 
 
 def _mentions(texts: pa.Array, detectors: Sequence[Detector]) -> Iterator[list[Mention]]:
@@ -149,17 +178,19 @@ def _words_between(text: str, mentions: list[Mention]) -> Iterator[re.Match]:
     yield from _WORD.finditer(lowered, reached)
 
 
-def _contexts(protection: Protection, texts: pa.Array) -> list[list]:
-    """Per text, each entity with the terms around its mentions and their general forms."""
+def _contents(protection: Protection, texts: pa.Array) -> list[tuple]:
+    """Per text, its entities, its terms outside mentions, and the terms that cutting those out makes and loses."""
+
+    def with_general_forms(words: Iterable[str]) -> set[str]:
+        return {form for word in set(words) for form in (word, protection.generalised(word))}
+
     found = []
     for text, mentions in zip(texts.to_pylist(), _mentions(texts, protection.detectors)):
-        words, nearby = list(_words_between(text, mentions)), defaultdict(set)
-        for mention in mentions:
-            at = bisect_left(words, mention.start, key=re.Match.start)
-            around = words[max(at - protection.context_words, 0) : at + protection.context_words]
-            nearby[mention.entity].update(*((word[0], protection.generalised(word[0])) for word in around))
-        found.append([(entity, sorted(terms)) for entity, terms in nearby.items()])
-    return [found]
+        uncut = with_general_forms(_WORD.findall(text.translate(_LOWER)))
+        terms = with_general_forms(word[0] for word in _words_between(text, mentions))
+        entities = {mention.entity for mention in mentions}
+        found.append([sorted(values) for values in (entities, terms, terms - uncut, uncut - terms)])
+    return list(zip(*found))
 
 
 def _rewrite(text: str, mentions: list[Mention], risky: set[str], protection: Protection) -> tuple[list, str]:
