@@ -1,6 +1,7 @@
 """Sanitisation and the secret scan. All names, numbers and credentials here are made up."""
 
 import random
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(crowded, monke
     result = sorted(rows_of(sanitise(frame(crowded, texts))), key=lambda row: row[0])
     assert [text for *_, text in result] == [
         *(f"😀 Call qui*  about case {number}: [PHONE]" for number in range(3)),
-        *["Zanzibar desk: [EMAIL]"] * 5,
+        *[" desk: [EMAIL]"] * 5,
         *texts[8:],
     ]
     spans = [(span["kind"], texts[0][span["start"] : span["end"]]) for span in result[0][1]]
@@ -63,6 +64,25 @@ def test_a_name_is_hidden_even_if_a_mention_repeats_or_touches_it(spark):
     assert (result[0], result[9]) == ("case 0 qui* [EMAIL]", "case 0 qui*[CARD]")
 
 
+def test_entities_in_one_or_two_texts_are_protected(spark):
+    cases = {
+        "call Quillon at kim@example.org": "call qui* at [EMAIL]",
+        "the Quillon desk at kim@example.org": "the qui* desk at [EMAIL]",
+        "call Quibble at lee@example.org": "call qui* at [EMAIL]",
+        "".join(f"Qui{number}x at n{number}@example.org\n" for number in range(5000)): "qui* at [EMAIL]\n" * 5000,
+    }
+    docs = frame(spark, [*cases, *["call at the quiet desk"] * 96])
+    result = dict(sanitise(docs).select("doc_id", "sanitised").collect())
+    assert [result[doc_id] for doc_id in range(len(cases))] == list(cases.values())
+
+
+@pytest.mark.parametrize("counts", [(64, 4, 1, 1), (64, 4, 8, 4), (10_000, 10, 12, 3), (10, 9, 8, 1)])
+def test_the_chance_of_sharing_equals_counting_the_ways(counts):
+    documents, entity, term, both = counts
+    ways = sum(comb(entity, shared) * comb(documents - entity, term - shared) for shared in range(both, term + 1))
+    assert sanitisation._chance_of_sharing(*counts) == pytest.approx(ways / comb(documents, term))
+
+
 def test_long_runs_without_an_identifier_take_linear_time():
     assert not find_mentions(" ".join(["a" * 10**6 + "@", "7" * 10**6 + ".1.1.1", "+1" + "(" * 10**6]), DETECTORS)
 

@@ -6,10 +6,11 @@ IC(c) = -log p(c). Their ratio is the term's *disclosure*: 1 if the term occurs
 if the two are independent (Sanchez and Batet, "C-sanitized", 2016). Probabilities are shares of all documents.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from itertools import compress
 from string import ascii_lowercase, ascii_uppercase
 
@@ -37,15 +38,16 @@ _SIEVE_WORDS = 1 << 20
 class Protection:
     """What is protected, and how strictly.
 
-    A term occurs with an entity if one text holds both, however far apart they are. It is risky if
-    its disclosure exceeds `max_disclosure` and at least `min_texts` different texts bear that out, so that
-    neither a word seen once nor copies of one text count as evidence. A term is generalised to its entry in
-    `broader`, or else to its first `stem_length` characters and a star.
+    A term occurs with an entity if one text holds both, however far apart they are. It is risky if its disclosure
+    exceeds `max_disclosure` and the chance of sharing so many documents by accident is `significance` at most, by
+    Fisher's exact test. One document is evidence enough if both are rare. Each pair is tested by itself, which errs
+    towards hiding. A term is generalised to its entry in `broader`, or else to its first `stem_length` characters
+    and a star.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    significance: float = 0.05
     stem_length: int = 3
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -120,13 +122,30 @@ def _counted_entities(contents: DataFrame) -> DataFrame:
 
 def _risky_terms(beside: DataFrame, documents: int, protection: Protection) -> DataFrame:
     """The pairs of an `entity` and a `term` that discloses too much of it."""
-    pairs = beside.groupBy("entity", "term", "with_entity", "with_term")
-    counted = pairs.agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    counted = counted.where(F.col("texts") >= protection.min_texts)
+
+    def significant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = (batch[name].to_pylist() for name in ("with_entity", "with_term", "with_both"))
+            chances = np.fromiter(map(cache(partial(_chance_of_sharing, documents)), *counts), float)
+            yield batch.filter(chances <= protection.significance).select(["entity", "term"])
+
+    counted = beside.groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("with_both"))
     information = F.log(documents / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     disclosure = F.try_divide(mutual_information, information)
-    return counted.where(disclosure > protection.max_disclosure).select("entity", "term")
+    return counted.where(disclosure > protection.max_disclosure).mapInArrow(significant, "entity STRING, term STRING")
+
+
+def _chance_of_sharing(documents: int, with_entity: int, with_term: int, with_both: int) -> float:
+    """The probability that an independent entity and term share `with_both` documents or more."""
+
+    def log_choose(total: int, chosen: int) -> float:
+        return math.lgamma(total + 1) - math.lgamma(chosen + 1) - math.lgamma(total - chosen + 1)
+
+    others, all_ways = documents - with_entity, log_choose(documents, with_term)
+    overlaps = range(max(with_both, with_term - others), min(with_entity, with_term) + 1)
+    ways = (log_choose(with_entity, shared) + log_choose(others, with_term - shared) for shared in overlaps)
+    return min(1.0, sum(math.exp(some - all_ways) for some in ways))
 
 
 def _document_counts(rows: DataFrame, wanted: DataFrame, protection: Protection) -> DataFrame:
