@@ -1,7 +1,10 @@
 """Sanitisation and the secret scan. All names, numbers and credentials here are made up."""
 
 import random
+from collections import Counter
+from itertools import product
 from math import comb
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +118,18 @@ def test_random_strings_are_found_unless_the_allow_list_knows_them(spark):
     assert found(allow_list=()) >= {*secret, *allowed[1:]}
 
 
+def test_random_base32_and_base36_keys_are_found_at_every_length(spark):
+    """Of the shortest keys, 1% are too repetitive for the threshold and up to 2% have no digit, so pass as words."""
+    chance = random.Random(5)
+    kinds = list(product((ascii_lowercase, ascii_uppercase), ("234567", digits), (20, 24, 32, 40)))
+    # The keys are made up for the test.
+    keys = ["".join(chance.choices(letters + more, k=size)) for letters, more, size in kinds for _ in range(1000)]
+    hidden = scan_secrets(frame(spark, keys), keep=["doc_id", "text"]).select("doc_id", redacted()).collect()
+    found = Counter(kinds[doc_id // 1000] for doc_id, text in hidden if text == "[SECRET]")
+    for kind in kinds:
+        assert found[kind] >= (960 if kind[-1] == 20 else 980), kind
+
+
 def test_overlapping_secrets_are_redacted_as_one(spark):
     cases = {
         None: None,

@@ -2,9 +2,10 @@
 
 import math
 import re
-from collections.abc import Sequence
-from itertools import pairwise
-from string import ascii_letters, digits, hexdigits
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,18 +32,44 @@ class CharacterClass(NamedTuple):
     window: int
     min_bits: float
 
+    @classmethod
+    def of(cls, alphabet: str, window: int = 20, missed: float = 0.01) -> "CharacterClass":
+        """The class with the highest threshold that no more than a share `missed` of all windows stay below."""
+        windows = Counter()
+        for counts in _partitions(window, window):
+            bits = math.log2(window) - sum(count * math.log2(count) for count in counts) / window
+            alike = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+            windows[round(bits, 9)] += math.perm(len(alphabet), len(counts)) * math.factorial(window) // alike
+        levels, allowed = sorted(windows), missed * windows.total()
+        up_to = accumulate(windows[bits] for bits in levels)
+        return cls(alphabet, window, next(bits for bits, some in zip(levels, up_to) if some > allowed))
+
     @property
     def pattern(self) -> str:
         return f"[{re.escape(self.alphabet)}]{{{self.window},}}+"
 
 
+def _partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+    """Each way to write `total` as a descending sum of numbers up to `largest`."""
+    if total == 0:
+        yield ()
+    for first in range(1, min(total, largest) + 1):
+        yield from ((first, *rest) for rest in _partitions(total - first, first))
+
+
 FORMS = (
     Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Form("access", "AKIA[A-Z0-9]{14,}"),
     Form("hex", "[0-9a-f]{16,}"),
 )
-# From narrow to wide. Random windows have about 3.35 and 4.05 bits a character; words seldom reach 3.6.
-CHARACTER_CLASSES = (CharacterClass(hexdigits, 20, 3.0), CharacterClass(f"{ascii_letters}{digits}+/_-", 20, 3.75))
+# From narrow to wide: hexadecimal, base32 and base36 in either case, base64. Random windows of the first and the
+# last have about 3.35 and 4.05 bits a character; words seldom reach 3.6.
+CHARACTER_CLASSES = (
+    CharacterClass(hexdigits, 20, 3.0),
+    *(CharacterClass.of(f"{letters}234567") for letters in (ascii_uppercase, ascii_lowercase)),
+    *(CharacterClass.of(f"{letters}{digits}") for letters in (ascii_uppercase, ascii_lowercase)),
+    CharacterClass(f"{ascii_letters}{digits}+/_-", 20, 3.75),
+)
 # What looks random but is no secret: numbers, words and paths, constants, UUIDs, integrity hashes, examples.
 ALLOW_LIST = (
     "^[0-9]++$",
