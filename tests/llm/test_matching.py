@@ -14,7 +14,7 @@ from waymesh.llm.decontamination import find_contamination
 from waymesh.llm.license_scan import scan_licenses
 from waymesh.llm.license_templates import TEMPLATES, Template
 from waymesh.llm.positional_index import PositionalIndex
-from waymesh.llm.simhash import drop_near_duplicates, fingerprint_components
+from waymesh.llm.simhash import drop_near_duplicates, fingerprint_components, fingerprints
 from waymesh.session import HOT_KEY_ROWS
 
 
@@ -56,6 +56,17 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
     assert_same_rows(drop_near_duplicates(docs), expected)
 
 
+def test_unrelated_texts_stay_even_if_they_share_an_id_or_have_none(spark):
+    texts = [prose(seed, 300) for seed in range(4)]
+    variants = [texts[0], *(f"{texts[0]} more{number}" for number in range(20))]
+    prints = dict(fingerprints(frame(spark, variants), keep=["text"]).collect())
+    near = [text for text in variants if 0 < ((prints[text] ^ prints[texts[0]]) % 2**64).bit_count() <= 3]
+    expected = list(zip([None, None, 7, 7], texts))
+    docs = spark.createDataFrame([*expected * 2, *((None, text) for text in near)], "doc_id BIGINT, text STRING")
+    assert near
+    assert_same_rows(drop_near_duplicates(docs), expected)
+
+
 def covered_words(words, phrase, slop):
     """(position, is exact) for each word inside an occurrence of the phrase with up to `slop` insertions."""
     for start in (at for at, word in enumerate(words) if word == phrase[0]):

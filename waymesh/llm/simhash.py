@@ -129,6 +129,12 @@ def _links(distinct: DataFrame, size: int, max_distance: int) -> DataFrame:
 
 def fingerprint_components(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add to a table of `doc_id` and `fingerprint` the `component_id`: the smallest id that links lead to."""
+    components = _components(prints, max_distance).drop("label")
+    return salted_join(prints, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct `fingerprint`, its `component_id` and a `label` that no other component has, even if ids repeat."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the search is exact for distances from 0 to {MAX_DISTANCE} only")
     distinct, size = stage_counted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -138,8 +144,8 @@ def fingerprint_components(prints: DataFrame, max_distance: int = MAX_DISTANCE)
     firsts = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
     linked = salted_join(members.select("fingerprint", "label"), firsts, "label")
     components = distinct.join(linked, "fingerprint", "left")
-    components = stage(components.selectExpr("fingerprint", "coalesce(component_id, first_id) AS component_id"))
-    return salted_join(prints, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    label, first_id = "coalesce(label, fingerprint) AS label", "coalesce(component_id, first_id) AS component_id"
+    return stage(components.selectExpr("fingerprint", label, first_id))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -153,12 +159,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Exactly one row for each `component_id` of `near_duplicates`, with all its columns: the one with that id.
+    """Exactly one row of each group of near copies, with all its columns: the one with the smallest id.
 
-    Rows that share an id, null included, are told apart by their fingerprints. If several of them lead a
-    component, the one whose text sorts first stays, so the ids of the result are unique.
+    Rows that share an id, null included, are told apart by their fingerprints, so unrelated texts all stay and ids
+    may repeat in the result. Of the rows of one group that tie in their id, the one whose text sorts first stays.
     """
-    grouped = stage(near_duplicates(docs, shingle_words, max_distance).withColumn("id", F.struct("doc_id")))
+    prints = stage(fingerprints(docs, shingle_words))
+    labelled = salted_join(prints, _components(prints, max_distance), "fingerprint")
+    grouped = stage(labelled.withColumn("id", F.struct("doc_id")))
     leads = "doc_id <=> component_id"
     ids = grouped.groupBy("id").agg(F.count("*").alias("rows"), F.expr(f"any({leads}) AS leads"))
     unsure, measured = stage_measured(ids.where("rows > 1 OR NOT leads"), shared=F.expr("count_if(leads)"))
@@ -168,6 +176,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         return kept
     sharing = stage(salted_join(keyed, unsure.where("leads").select("id"), "id", how="left_semi"))
     rivals = stage(fingerprints(sharing.select("*", "doc.text"), shingle_words, sharing.columns))
-    leading = grouped.where(leads).select("id", "fingerprint").distinct()
-    rivals = salted_join(rivals, leading, ["id", "fingerprint"], how="left_semi")
-    return kept.union(rivals.groupBy("id").agg(F.expr("min_by(doc, struct(doc.text)) AS doc")).select("doc.*"))
+    leading = grouped.where(leads).select("id", "fingerprint", "label").distinct()
+    rivals = salted_join(rivals, leading, ["id", "fingerprint"])
+    return kept.union(rivals.groupBy("label").agg(F.expr("min_by(doc, struct(doc.text)) AS doc")).select("doc.*"))
