@@ -1,5 +1,6 @@
 """Tokenisers against their libraries, and token files against what was put in."""
 
+from collections import Counter
 from importlib.resources import files
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
@@ -52,6 +53,23 @@ def test_repeats_become_nested_rules():
     assert len(grammar.sequence) + len(grammar.left) < 150 and grammar.lengths.max() > 1000
 
 
+def test_copies_are_folded_even_if_they_are_a_small_share_of_the_ids():
+    unique, passage = np.arange(1000, 101_000), np.arange(500)
+    ids = np.concatenate([np.r_[part, passage] for part in np.split(unique, 4)])
+    grammar = compress(ids)
+    assert len(grammar.sequence) == len(unique) + 4 and np.array_equal(grammar.expand(), ids)
+
+
+@pytest.mark.parametrize("symbols", [2, 30, 300])
+def test_no_pair_is_left_that_would_pay_for_a_rule(symbols):
+    ids = np.random.default_rng(symbols).integers(symbols, size=50_000)
+    grammar, uses, last = compress(ids), Counter(), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if last.get(pair) != place - 1:
+            uses[pair], last[pair] = uses[pair] + 1, place
+    assert max(uses.values()) < 4 and np.array_equal(grammar.expand(), ids)
+
+
 def test_token_files_give_any_range_of_the_corpus(crowded, tmp_path):
     rows = [*ROWS, *[(5000, "the very same row")] * 40]
     docs = crowded.createDataFrame([(None, "first"), *rows], "doc_id BIGINT, text STRING")

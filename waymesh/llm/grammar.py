@@ -9,9 +9,7 @@ from waymesh.functions.ragged import offsets_of
 
 # A rule is stored as three numbers, and each use of it saves one.
 _LEAST_USES = 4
-_LEAST_GAIN = 0.05
-_SLOT_BITS = 19
-_MIXERS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
+_MIXER = np.uint32(0x9E3779B1)
 
 
 class Grammar(NamedTuple):
@@ -46,44 +44,51 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, pass after pass, until a pass gains little.
+    """Replace frequent pairs by new symbols, pass after pass, until no pair is frequent enough to pay for a rule.
 
     Re-Pair takes the most frequent pair first, so an occurrence gives way only to an overlapping one of a more
-    frequent pair. A pass therefore replaces at once all occurrences that outrank both their neighbours.
+    frequent pair. A pass therefore replaces at once all occurrences that outrank both their neighbours. A pair of
+    old symbols never gets more frequent, so a pass counts only the places that were frequent or have changed.
     """
-    sequence, terminals = ids.astype(np.int32), int(ids.max(initial=0)) + 1
+    end, terminals = len(ids), int(ids.max(initial=0)) + 1
+    sequence, stays = ids.astype(np.int32), np.ones(end, bool)
+    before, after = np.arange(-1, end, dtype=np.int32), np.arange(1, end + 1, dtype=np.int32)
     rules, length = np.zeros(0, np.int64), np.ones(terminals, np.int32)
-    while len(sequence) > 1:
-        places = _leading_places(sequence)
-        pairs = pa.array(sequence[places].astype(np.int64) << 32 | sequence[1:][places]).dictionary_encode()
+    places = np.arange(end - 1)
+    while len(places):
+        seconds = after.take(places).astype(np.intp)
+        pairs = pa.array(sequence.take(places).astype(np.int64) << 32 | sequence.take(seconds)).dictionary_encode()
         pair = pairs.indices.to_numpy().astype(np.intp)
-        is_rule = np.bincount(pair, minlength=len(pairs.dictionary)) >= _LEAST_USES
-        replaced = np.flatnonzero(is_rule[pair])
-        places = places[replaced]
-        sequence[places] = (len(length) - 1 + np.cumsum(is_rule))[pair[replaced]]
-        stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        sequence = sequence[np.flatnonzero(stays)]
+        is_open, leading = _ranked(pair, seconds[:-1] == places[1:])
+        is_rule = np.bincount(pair[leading], minlength=len(pairs.dictionary)) >= _LEAST_USES
+        replaced = leading.compress(is_rule[pair[leading]])
+        heads, tails = places[replaced], seconds[replaced]
+        sequence[heads], stays[tails] = (len(length) - 1 + np.cumsum(is_rule))[pair[replaced]], False
+        after[heads] = following = after[tails]
+        before[following] = heads
         new = pairs.dictionary.to_numpy()[is_rule]
         rules, length = np.r_[rules, new], np.r_[length, length[new >> 32] + length[new & 0xFFFFFFFF]]
-        if len(places) <= _LEAST_GAIN * len(sequence):
-            break
-    return Grammar(terminals, (rules >> 32).astype(np.int32), rules.astype(np.int32), length[terminals:], sequence)
+        places = np.sort(np.r_[places.compress(is_open & stays[places]), before[heads]], kind="stable")
+        places = places.compress((np.diff(places, prepend=-1) > 0) & (after[places] < end))
+    left, right = (rules >> 32).astype(np.int32), rules.astype(np.int32)
+    return Grammar(terminals, left, right, length[terminals:], sequence.compress(stays))
 
 
-def _leading_places(sequence: np.ndarray) -> np.ndarray:
-    """The places whose pair is frequent and outranks the two that overlap it; in a run, every other one.
+def _ranked(pair: np.ndarray, overlaps_next: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each occurrence is of a frequent `pair`, and the indexes of those that outrank the two overlapping them.
 
-    Pairs are counted in hashed slots. A collision can upset their ranking, but never what a rule stands for.
+    In a run of one symbol, every other occurrence counts. No two pairs tie, so the first in rank always gets a rule.
     """
-    symbols = sequence.view(np.uint32)
-    slots = (symbols[:-1] * _MIXERS[0] + symbols[1:] * _MIXERS[1] >> 32 - _SLOT_BITS).astype(np.intp)
-    counts = np.minimum(np.bincount(slots), (1 << 24) - 1).astype(np.uint32)
-    rank = counts.take(slots) << 8 | slots.astype(np.uint8)
-    leads = rank >= _LEAST_USES << 8
-    leads[1:] &= rank[1:] >= rank[:-1]
-    leads[:-1] &= rank[:-1] >= rank[1:]
-    followers = np.flatnonzero(leads[1:] & leads[:-1]) + 1
+    followers = np.flatnonzero(overlaps_next & (pair[1:] == pair[:-1])) + 1
     run_start = np.maximum.accumulate(np.where(np.diff(followers, prepend=-1) > 1, followers, 0))
-    leads[followers[(followers - run_start) % 2 == 0]] = False
-    return np.flatnonzero(leads)
+    skipped = followers[(followers - run_start) % 2 == 0]
+    counts = np.bincount(pair)
+    np.subtract.at(counts, pair[skipped], 1)
+    ranks = counts << 32 | np.arange(len(counts), dtype=np.uint32) * _MIXER
+    rank = np.where(counts >= _LEAST_USES, ranks, 0).take(pair)
+    is_frequent = rank > 0
+    rank[skipped] = 0
+    leads = rank > 0
+    leads[1:] &= ~overlaps_next | (rank[1:] > rank[:-1])
+    leads[:-1] &= ~overlaps_next | (rank[:-1] > rank[1:])
+    return is_frequent, np.flatnonzero(leads)
