@@ -2,10 +2,12 @@
 
 import hashlib
 import math
+import operator
 import re
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import sentencepiece
 import xxhash
@@ -162,3 +164,70 @@ def piece_round_trips(rows):
         ids = processor.encode(text or "", add_eos=True)
         digests = sha256(" ".join(map(str, ids))), sha256(processor.decode(ids))
         yield doc_id, len(ids), *digests, len((text or "").encode())
+
+
+def source_divergence(rows, min_documents=3, top_terms=200):
+    """`rows` are texts with their language and source."""
+    counts, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        counts[lang or ""][source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+
+    def shares(count, kept):
+        total = sum(count[term] + 1 for term in kept)
+        return {term: 1 + 10**9 * (count[term] + 1) // total for term in kept}
+
+    for lang, sources in counts.items():
+        kept = [term for term, documents in holders[lang].items() if documents >= min_documents]
+        usual = shares(sum(sources.values(), Counter()), kept)
+        own = {source: shares(count, kept) for source, count in sources.items()}
+        for source, p in own.items():
+            pairs = {item: sum((p[t] - q[t]) ** 2 // q[t] for t in kept) for item, q in own.items() if item != source}
+            terms = {t: (p[t] - usual[t]) ** 2 // usual[t] for t in kept if sources[source][t] and p[t] > usual[t]}
+            for part, values, most in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
+                yield from ((lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1))
+
+
+def deduplicated_lines(rows, min_documents, keep_first, min_length=1):
+    """Per row, its id, its numbers of lines and of dropped lines, and the text that stays."""
+
+    def key(line):
+        return line.encode().strip(b" \t\n\v\f\r").lower().decode()
+
+    places = defaultdict(list)
+    for doc_id, text in sorted({(doc_id, text or "") for doc_id, text in rows}, key=lambda row: row[0] or 0):
+        for position, line in enumerate(text.split("\n")):
+            places[key(line)].append((doc_id, text, position))
+    dropped = {
+        place
+        for line, found in places.items()
+        if len(line) >= min_length and len({place[:2] for place in found}) >= min_documents
+        for place in found[keep_first:]
+    }
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for position, line in enumerate(lines) if (doc_id, text or "", position) not in dropped]
+        yield doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)
+
+
+def periodic_runs(words, min_length=6, min_repeats=4):
+    """The start, length and period of each run, found by trying every period, and the words that stay."""
+    found = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = bytes(map(operator.eq, words, words[period:]))
+        for stretch in re.finditer(b"\1+", agrees):
+            length = len(stretch[0]) + period
+            if length >= max(min_length, min_repeats * period):
+                found.setdefault((stretch.start(), length), period)
+    runs = sorted(((*place, period) for place, period in found.items()), key=lambda run: (run[0], run[2]))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_summary(words):
+    runs, collapsed = periodic_runs(words)
+    best = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
+    described = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return len(runs), *described, sha256("".join("{},{},{}\n".format(*run) for run in runs)), sha256(collapsed)

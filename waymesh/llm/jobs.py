@@ -1,6 +1,7 @@
 """Ready-made reports on a folder with the Parquet tables `documents`, `labels`, `benchmark` and `pages`.
 
-Each gives one row per input row. Long results, such as ids, appear as digests by which runs can be compared.
+All but the audit of sources give one row per input row. Long results, such as ids, appear as digests by which runs
+can be compared.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from waymesh.llm import quality_rules
 from waymesh.llm.chunks import tokenizer_file
 from waymesh.llm.decontamination import find_contamination
+from waymesh.llm.divergence import audit_sources
 from waymesh.llm.identifiers import DETECTORS
 from waymesh.llm.license_scan import scan_licenses
+from waymesh.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from waymesh.llm.periodic_runs import find_runs
 from waymesh.llm.quality_model import QualityModel, fit_quality_model
 from waymesh.llm.sanitisation import sanitise
 from waymesh.llm.secret_scan import FORMS, scan_secrets
@@ -158,3 +162,33 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     digested = with_piece_digests(encode_pieces(_documents(spark, data_dir), model_path, round_trip=True))
     spanned = F.expr("bigint(element_at(offsets, -1) - offsets[0])")
     return digested.withColumn("source_bytes", spanned).drop("ids", "offsets")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its divergence from each other source (`pair`) and its 200 most telling `term`s."""
+    pairs, terms = audit_sources(_documents(spark, data_dir), min_documents=3, top_terms=200)
+    parts = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
+    return parts.select("lang", "source", "part", "item", "value", "rank")
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines are dropped for being in ten documents or more, and a digest of the rest."""
+    bitmaps = keep_bitmaps(_documents(spark, data_dir), min_documents=10, keep_first=False)
+    cleaned = apply_bitmaps(read_corpus_table(spark, data_dir, "documents"), bitmaps)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one with the most periods, and digests of all and of the rest."""
+    most_periods = """aggregate(runs, get(runs, 0), (best, run) ->
+        if(run.length * best.period > best.length * run.period, run, best))"""
+    listed = r"array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    found = find_runs(docs, min_length=6, min_repeats=4).withColumn("best", F.expr(most_periods))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

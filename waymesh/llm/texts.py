@@ -81,6 +81,11 @@ class Words(NamedTuple):
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.cast(pa.string())
 
 
+def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive `values` as lists of the given `sizes`."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
 class _ByValue(NamedTuple):
     value: object
 
