@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from waymesh.functions import tags, xml
 from waymesh.functions.geometry import with_shape
 from waymesh.functions.grid import Grid
 from waymesh.functions.sql import quoted
+from waymesh.functions.wkb import point_ewkb
 
 
 def evaluate(spark, expression, **columns):
@@ -82,6 +84,38 @@ def test_binary_geometries_decode_like_a_recursive_parser(spark):
     assert decoded(spark, geoms) == [terms.shape(geom) for geom in geoms]
 
 
+def test_hexadecimal_text_decodes_like_its_bytes_beside_wkt_in_one_column(spark):
+    town = Town(5, 0.0, 47.6, 7)
+    binary = [geom for _ in range(300) if (geom := town.binary_geom(town.street()))]
+    spelt = [form for geom in binary for form in (geom.hex(), geom.hex().upper(), f"\\x{geom.hex()}")]
+    point = wkb(1, (1, 2)).hex()
+    others = [None, "", "POINT(1 2)", "01", "0", point[:-1], f"{point}0", f"{point} ", point.replace("f", "g")]
+    expected = [*(terms.shape(geom) for geom in binary for _ in range(3)), *map(terms.shape, others)]
+    assert decoded(spark, spelt + others) == expected
+
+
+def test_every_double_survives_the_binary_form_bit_for_bit(spark):
+    chance = random.Random(2)
+    values = [0.0, -0.0, 5e-324, -2.2250738585072014e-308, 90.0]
+    values += [chance.uniform(-90, 90) * 10.0 ** -chance.choice([0, 0, 5, 300, 315]) for _ in range(3000)]
+    points = evaluate(spark, point_ewkb("lon", "lat"), lon=[*values, None], lat=[*values[::-1], 1.0])
+    assert points == [*(struct.pack("<BIIdd", 1, 0x20000001, 4326, *pair) for pair in zip(values, values[::-1])), None]
+    for geoms in (points, [wkb(2, list(zip(values, values)), ">")]):
+        read = [lon for shape in decoded(spark, geoms) for _, lon, _ in shape.vertices]
+        assert list(map(float.hex, read)) == list(map(float.hex, values))
+
+
+def test_large_binary_geometries_are_read_whole_and_scrambled_ones_never_raise(spark):
+    chance, line = random.Random(3), [(step / 1000, 47) for step in range(100_000)]
+    many = wkb(4, [wkb(1, pair) for pair in line[:5000]])
+    assert [len(shape.vertices) for shape in decoded(spark, [wkb(2, line), many])] == [100_000, 5000]
+    nested = wkb(7, [wkb(5, [wkb(2, line[:2])]), wkb(3, [line[:3]], ">"), wkb(7, [])])
+    scrambled = [nested[:at] + chance.randbytes(1) + nested[at + 1 :] for at in range(len(nested)) for _ in range(9)]
+    misplaced = [wkb(4, [wkb(2, line[:2])]), wkb(6, [wkb(1, (1, 2))]), nested + nested, wkb(1, (1, 2)) + b"\0"]
+    statuses = [shape.status for shape in decoded(spark, misplaced + scrambled)]
+    assert statuses[:4] == ["bad"] * 4 and statuses[4:] == [terms.shape(geom).status for geom in scrambled]
+
+
 def test_tags_are_read_like_strict_json(spark):
     town = Town(5, 0.0, 47.6, 7)
     whole = [text for _ in range(300) if (text := town.tags()) and "0.0001" not in text]

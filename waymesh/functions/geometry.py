@@ -14,15 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from waymesh.functions.frames import with_computed
-from waymesh.functions.geodesy import distance_sql, place
-from waymesh.functions.wkb import decode_wkb
-from waymesh.functions.wkt import decode_wkt
+from waymesh.functions.geodesy import distance_sql, located_sql, place
+from waymesh.functions.sql import let
+from waymesh.functions.wkb import hex_bytes_sql, is_hex_wkb_sql, wkb_sql
+from waymesh.functions.wkt import wkt_sql
 
 
 def with_shape(rows: DataFrame, geom: str = "geom") -> DataFrame:
-    """Add the fields of the shape of a text or binary geometry column."""
-    decode = decode_wkb if isinstance(rows.schema[geom].dataType, BinaryType) else decode_wkt
-    return with_computed(rows, shape=decode(geom)).select(*rows.columns, "shape.*")
+    """Add the fields of a geometry column's shape. It holds WKB, or text that is WKT or hexadecimal WKB row by row.
+
+    Decoding stays in the JVM, and a bad geometry never raises.
+    """
+    if isinstance(rows.schema[geom].dataType, BinaryType):
+        decoded = wkb_sql(geom)
+    else:
+        decoded = f"if({is_hex_wkb_sql(geom)}, {wkb_sql(hex_bytes_sql(geom))}, {wkt_sql(geom)})"
+    shape = f"""
+        CASE WHEN found.paths IS NOT NULL AND forall(found.vertices, pair -> {located_sql(place('pair.'))})
+        THEN named_struct('status', if(size(found.vertices) > 0, 'ok', 'empty'),
+            'kind', found.kind, 'srid', found.srid, 'paths', found.paths, 'vertices', found.vertices)
+        ELSE named_struct('status', if({geom} IS NULL, 'null', 'bad'),
+            'kind', NULL, 'srid', NULL, 'paths', array(), 'vertices', array()) END"""
+    return with_computed(rows, shape=F.expr(let("found", decoded, shape))).select(*rows.columns, "shape.*")
 
 
 def explode_vertices(shapes: DataFrame, *keep: str) -> DataFrame:

@@ -1,142 +1,125 @@
-"""Well-known binary, decoded in Arrow batches.
+"""Well-known binary, decoded with built-in expressions, and points encoded in it.
 
-Spark has no expression that reads a double from bytes. Python walks only the headers; the coordinates
-of a whole batch are then gathered by NumPy.
+A fold walks a geometry's headers with a stack of the collections and polygons that are open, and notes where each
+part's coordinates lie. Numbers are read through their hexadecimal digits, little-endian ones from a mirrored copy of
+the bytes, and a double is put together exactly from its sign, exponent and mantissa.
 """
 
-import struct
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHAPE = """STRUCT<status: STRING, kind: STRING, srid: INT, paths: ARRAY<ARRAY<INT>>,
-    vertices: ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE, part: INT, step: INT>>>"""
-
-# Geometry type codes, and the flags of the extended dialect. ISO codes add 1000 for Z and 2000 for M.
-_KINDS = {
-    1: "POINT",
-    2: "LINESTRING",
-    3: "POLYGON",
-    4: "MULTIPOINT",
-    5: "MULTILINESTRING",
-    6: "MULTIPOLYGON",
-    7: "GEOMETRYCOLLECTION",
-}
-_HAS_Z, _HAS_M, _HAS_SRID = 0x80000000, 0x40000000, 0x20000000
-_ISO_EXTRA_VALUES = {0: 0, 1: 1, 2: 1, 3: 2}
-_BYTE_ORDERS = {0: ">", 1: "<"}
-
-
-class _Part(NamedTuple):
-    """Where the vertices of one point, line or ring lie in a geometry's bytes."""
-
-    path: tuple[int, ...]
-    start: int
-    size: int
-    stride: int
-    big_endian: bool
-
-
-def _walk(data: bytes, at: int, path: tuple[int, ...], parts: list[_Part]) -> tuple[str, int | None, int]:
-    """Add the parts of the geometry at byte `at`. Returns its kind, its SRID and where it ends."""
-    order = _BYTE_ORDERS[data[at]]
-    at += 1
-
-    def take(code: str) -> int:
-        nonlocal at
-        at += 4
-        return struct.unpack_from(order + code, data, at - 4)[0]
-
-    def take_part(part_path: tuple[int, ...], size: int) -> None:
-        nonlocal at
-        if size:
-            parts.append(_Part(part_path, at, size, stride, order == ">"))
-        at += size * stride
-
-    flags = take("I")
-    iso, code = divmod(flags & ~(_HAS_Z | _HAS_M | _HAS_SRID), 1000)
-    kind = _KINDS[code]
-    stride = 16 + 8 * max(_ISO_EXTRA_VALUES[iso], bool(flags & _HAS_Z) + bool(flags & _HAS_M))
-    srid = take("i") if flags & _HAS_SRID else None
-    if kind == "POINT":
-        if all(value != value for value in struct.unpack_from(order + "dd", data, at)):
-            at += stride  # An empty point is written as NaN NaN.
-        else:
-            take_part(path, 1)
-    elif kind == "LINESTRING":
-        take_part(path, take("I"))
-    elif kind == "POLYGON":
-        for ring in range(1, take("I") + 1):
-            take_part((*path, ring), take("I"))
-    else:
-        for member in range(1, take("I") + 1):
-            member_kind, _, at = _walk(data, at, (*path, member), parts)
-            if kind not in ("GEOMETRYCOLLECTION", "MULTI" + member_kind):
-                raise ValueError(f"{member_kind} inside {kind}")
-    return kind, srid, at
-
-
-def _outline(data: bytes) -> tuple[str | None, int | None, list[_Part]]:
-    """Kind, SRID and parts; no kind unless the bytes are exactly one geometry."""
-    parts: list[_Part] = []
-    try:
-        kind, srid, end = _walk(data, 0, (), parts)
-    except (LookupError, ValueError, RecursionError, struct.error):
-        return None, None, []
-    return (kind, srid, parts) if end == len(data) else (None, None, [])
-
-
-def _read_doubles(data: bytes, starts: np.ndarray, big_endian: np.ndarray) -> np.ndarray:
-    at_every_byte = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
-    bits = at_every_byte[starts]
-    return np.where(big_endian, bits.byteswap(), bits).view("<f8")
-
-
-def _lists(values: pa.Array, rows: np.ndarray, kept_rows: np.ndarray) -> pa.Array:
-    """One list per row, from values sorted by row. Rows that are not kept get an empty list."""
-    kept = kept_rows[rows]
-    offsets = np.searchsorted(rows[kept], np.arange(len(kept_rows) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.filter(kept))
-
-
-def _decode_batch(geoms: pa.Array) -> pa.Array:
-    blobs = [blob or b"" for blob in geoms.to_pylist()]
-    kinds, srids, paths, layout, base = [], [], [], [], 0
-    for row, blob in enumerate(blobs):
-        kind, srid, parts = _outline(blob)
-        kinds.append(kind)
-        srids.append(srid)
-        for number, part in enumerate(parts, 1):
-            paths.append(part.path)
-            layout.append((row, number, base + part.start, part.size, part.stride, part.big_endian))
-        base += len(blob)
-
-    rows, numbers, starts, sizes, strides, big_endian = np.array(layout, np.int64).reshape(-1, 6).T
-    part_of = np.repeat(np.arange(len(rows)), sizes)
-    index = np.arange(len(part_of)) - (np.cumsum(sizes) - sizes)[part_of]
-    data, at = b"".join(blobs), starts[part_of] + index * strides[part_of]
-    lon, lat = (_read_doubles(data, at + shift, big_endian[part_of]) for shift in (0, 8))
-
-    usable = np.array([kind is not None for kind in kinds], bool)
-    usable[rows[part_of[~((np.abs(lon) <= 180) & (np.abs(lat) <= 90))]]] = False
-    missing = geoms.is_null().to_numpy(zero_copy_only=False)
-    empty = np.bincount(rows, minlength=len(blobs)) == 0
-    vertices = pa.StructArray.from_arrays(
-        [lon, lat, numbers[part_of].astype(np.int32), (index + 1).astype(np.int32)], ["lon", "lat", "part", "step"]
-    )
-    fields = {
-        "status": pa.array(np.select([missing, ~usable, empty], ["null", "bad", "empty"], "ok"), pa.string()),
-        "kind": pa.array(kinds, pa.string(), mask=~usable),
-        "srid": pa.array(srids, pa.int32(), mask=~usable),
-        "paths": _lists(pa.array(paths, pa.list_(pa.int32())), rows, usable),
-        "vertices": _lists(vertices, rows[part_of], usable),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def decode_wkb(geom: str) -> Column:
-    """The shape (see `waymesh.functions.geometry`) of a WKB or EWKB column. Bad bytes never raise."""
-    return F.arrow_udf(_decode_batch, SHAPE)(geom)
+from waymesh.functions.sql import let, quoted
+
+# Geometry kinds by type code from 1, and the extended dialect's flag for an SRID. The two bits above it stand for
+# Z and M; ISO codes add 1000 for Z and 2000 for M instead.
+_KINDS = "POINT", "LINESTRING", "POLYGON", "MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON", "GEOMETRYCOLLECTION"
+_POINT, _LINE, _POLYGON, _COLLECTION = 1, 2, 3, 7
+_SRID_BIT = 29
+_WGS84 = 4326
+_LITTLE_ENDIAN_POINT = np.dtype([("order", "u1"), ("type", "<u4"), ("srid", "<i4"), ("lon", "<f8"), ("lat", "<f8")])
+
+_LEVEL = "STRUCT<code: BIGINT, type: BIGINT, byte_order: BINARY, size: BIGINT, number: INT>"
+_PART = "STRUCT<path: ARRAY<INT>, code: BIGINT, byte_order: BINARY, start: BIGINT, size: BIGINT, stride: BIGINT>"
+
+
+def is_hex_wkb_sql(text: str) -> str:
+    r"""SQL for whether text is WKB in hexadecimal, bare as PostGIS writes it or after the `\x` of a byte string."""
+    return f"substr({text}, 1, 1) IN ('0', '\\\\') AND {text} RLIKE {quoted(r'^(?:\\x)?0[01](?:\p{XDigit}{2})++\z')}"
+
+
+def hex_bytes_sql(text: str) -> str:
+    return f"unhex(substring_index({text}, 'x', -1))"
+
+
+def one_spelling(geom: str) -> Column:
+    """A text geometry with hexadecimal WKB bare and in upper case, so that equal bytes are equal text."""
+    return F.expr(f"if({is_hex_wkb_sql(geom)}, hex({hex_bytes_sql(geom)}), {geom})")
+
+
+def _number(at: str, size: int, byte_order: str) -> str:
+    """The integer of `size` bytes at an offset, or null under a byte order that does not exist."""
+    digits = f"""CASE {byte_order} WHEN X'01' THEN substring(wkb.mirrored, int(-{size} - ({at})), {size})
+                                   WHEN X'00' THEN substring(wkb.bytes, int({at} + 1), {size}) END"""
+    return f"bigint(conv(hex({digits}), 16, -10))"
+
+
+def _double(bits: str) -> str:
+    exponent = f"(shiftright({bits}, 52) & 2047)"
+    size = f"(({bits} & {2**52 - 1}) + least({exponent}, 1) * {2**52}) * pow(2, greatest({exponent}, 1) - 1075)"
+    return f"if(({bits} & {2**63 - 1}) > {2047 << 52}, double('NaN'), if({bits} < 0, -1, 1) * ({size}))"
+
+
+def _type_digits(type_word: str) -> str:
+    return f"({type_word} & {2**_SRID_BIT - 1})"
+
+
+def _step() -> str:
+    """The `walk` after its next member or ring. Its offset turns null at anything that may not stand there."""
+    parent, digits = "try_element_at(open, -1)", _type_digits("type")
+    is_ring, code = f"{parent}.code = {_POLYGON}", f"{digits} % 1000"
+    byte_order = f"if({is_ring}, {parent}.byte_order, substring(wkb.bytes, int(walk.at) + 1, 1))"
+    # A ring has no header. It is read as a line with its polygon's dimensions.
+    type_word = f"if({is_ring}, {parent}.type - 1, {_number('walk.at + 1', 4, byte_order)})"
+    header = f"""named_struct('code', {code}, 'type', type, 'byte_order', {byte_order},
+        'start', walk.at + if({is_ring}, 0, 5 + 4 * getbit(type, {_SRID_BIT})) + if({code} = {_POINT}, 0, 4),
+        'stride', 16 + 8 * greatest(({digits} div 1000 + 1) div 2, bit_count(shiftright(type, {_SRID_BIT + 1}))),
+        'fits', {digits} < 4000 AND {code} BETWEEN {_POINT} AND {_COLLECTION}
+            AND {parent}.code IN ({_POLYGON}, {_COLLECTION}, {code} + 3),
+        'open', transform(open, (level, depth) -> struct(level.code, level.type, level.byte_order, level.size,
+            level.number + int(depth = size(open) - 1) AS number)))"""
+    advanced = f"""named_struct(
+        'at', CASE WHEN item.fits THEN item.start + if(item.code > {_LINE}, 0, size * item.stride) END,
+        'open', if(item.code <= {_LINE}, item.open,
+            array_append(item.open, struct(item.code, item.type, item.byte_order, size, 0 AS number))),
+        'parts', if(item.code > {_LINE} OR size = 0, walk.parts, array_append(walk.parts, struct(
+            slice(item.open.number, 2, size(item.open)) AS path,
+            item.code, item.byte_order, item.start, size, item.stride))))"""
+    depth = "array_max(transform(walk.open, (level, depth) -> if(level.number < level.size, depth + 1, 0)))"
+    item = let("open", f"slice(walk.open, 1, {depth})", let("type", type_word, header))
+    size = f"if(item.code = {_POINT}, 1, {_number('item.start - 4', 4, 'item.byte_order')})"
+    return f"if(walk.at < length(wkb.bytes), {let('item', item, let('size', size, advanced))}, walk)"
+
+
+def wkb_sql(geom: str) -> str:
+    """SQL for the `kind`, `srid`, `paths` and `vertices` of WKB or EWKB. Paths are null unless it is one geometry."""
+    byte_order, code = "substring(wkb.bytes, 1, 1)", f"int({_type_digits('outer_type')} % 1000)"
+    start = f"""named_struct('at', 0L, 'open', array(CAST(struct({_COLLECTION}, 0, X'', 1, 0) AS {_LEVEL})),
+        'parts', CAST(array() AS ARRAY<{_PART}>))"""
+    # No member or ring is shorter than four bytes, and a point or line by itself takes a single step.
+    steps = f"sequence(0, if({code} > {_LINE}, length(wkb.bytes) div 4, 0))"
+    parts = f"""aggregate({steps}, {start}, (walk, _) -> {_step()},
+        walk -> if(walk.at = length(wkb.bytes) AND walk.open.number = walk.open.size, walk.parts, NULL))"""
+    bits = _number("part.start + part.stride * (at div 2) + 8 * (at % 2)", 8, "part.byte_order")
+    values = f"transform(transform(sequence(0, 2 * part.size - 1), at -> {bits}), bits -> {_double('bits')})"
+    # An empty point is written as NaN NaN.
+    filled = f"""filter(transform({parts}, part -> struct(part.path, part.code, {values} AS values)),
+        part -> NOT (part.code = {_POINT} AND isnan(part.values[0]) AND isnan(part.values[1])))"""
+    vertex = """named_struct('lon', part.values[2 * step - 2], 'lat', part.values[2 * step - 1],
+        'part', index + 1, 'step', step)"""
+    srid = f"int(shiftright(shiftleft({_number('5', 4, byte_order)}, 32), 32))"
+    outline = f"""named_struct(
+        'kind', get(array{_KINDS}, {code} - 1),
+        'srid', if(getbit(outer_type, {_SRID_BIT}) = 1, {srid}, NULL),
+        'paths', parts.path,
+        'vertices', flatten(transform(parts, (part, index) ->
+            transform(sequence(1, int(size(part.values) / 2)), step -> {vertex}))))"""
+    mirrored = "encode(reverse(decode(bytes, 'ISO-8859-1')), 'ISO-8859-1')"
+    both_ways = let("bytes", geom, f"named_struct('bytes', bytes, 'mirrored', {mirrored})")
+    return let("wkb", both_ways, let("outer_type", _number("1", 4, byte_order), let("parts", filled, outline)))
+
+
+def point_ewkb(lon: str, lat: str) -> Column:
+    """A place as a little-endian, two-dimensional EWKB point in WGS84; null if a coordinate is.
+
+    Spark has no expression for the bits of a double, so NumPy lays out the points of a batch.
+    """
+
+    def encode(lons: pa.Array, lats: pa.Array) -> pa.Array:
+        points = np.full(len(lons), np.array((1, _POINT | 1 << _SRID_BIT, _WGS84, 0, 0), _LITTLE_ENDIAN_POINT))
+        points["lon"], points["lat"] = (values.to_numpy(zero_copy_only=False) for values in (lons, lats))
+        packed = pa.Array.from_buffers(pa.binary(points.itemsize), len(points), [None, pa.py_buffer(points.tobytes())])
+        return packed.cast(pa.binary())
+
+    return F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), F.arrow_udf(encode, "BINARY")(lon, lat))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waymesh.functions.geodesy import located_sql, place
 from waymesh.functions.sql import ascii_upper, let, quoted
 
 
@@ -84,8 +83,8 @@ def _outline(geom: str) -> str:
         ELSE {let('wkt', _canonical(geom), any_form)} END"""
 
 
-def decode_wkt(geom: str) -> Column:
-    """The shape (see `waymesh.functions.geometry`) of a WKT or EWKT column. Bad text never raises."""
+def wkt_sql(geom: str) -> str:
+    """SQL for the `kind`, `srid`, `paths` and `vertices` of WKT or EWKT. Paths are null unless it is one geometry."""
     vertices = """
         flatten(transform(outline.parts, (pairs, part_index) ->
             transform(split(pairs, ','), (pair, pair_index) -> named_struct(
@@ -95,13 +94,8 @@ def decode_wkt(geom: str) -> Column:
                 'step', pair_index + 1))))"""
     prefix = f"substring_index({geom}, ';', 1)"
     srid = f"if(contains({geom}, ';'), try_cast(substring_index({prefix}, '=', -1) AS INT), NULL)"
-    shape = f"""
-        CASE WHEN outline.paths IS NOT NULL AND forall(found, pair -> {located_sql(place('pair.'))})
-        THEN named_struct('status', if(size(found) > 0, 'ok', 'empty'),
-            'kind', outline.kind, 'srid', {srid}, 'paths', outline.paths, 'vertices', found)
-        ELSE named_struct('status', if({geom} IS NULL, 'null', 'bad'),
-            'kind', NULL, 'srid', NULL, 'paths', array(), 'vertices', array()) END"""
-    return F.expr(let("outline", _outline(geom), let("found", vertices, shape)))
+    decoded = f"named_struct('kind', outline.kind, 'srid', {srid}, 'paths', outline.paths, 'vertices', {vertices})"
+    return let("outline", _outline(geom), decoded)
 
 
 def line_wkt(places: str) -> Column:

@@ -9,6 +9,7 @@ from waymesh.functions.geometry import explode_vertices, with_shape
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.sql import ascii_lower
 from waymesh.functions.tags import tag_digits
+from waymesh.functions.wkb import one_spelling
 from waymesh.operators.skew import hot_keys, join_many_to_many
 from waymesh.sources.scratch import stage
 
@@ -27,6 +28,8 @@ def distinct_ways(ways: DataFrame) -> DataFrame:
         )
 
     rows = ways.selectExpr("osm_id AS way_id", "arc_uuid", "geom", "tags")
+    if dict(rows.dtypes)["geom"] == "string":
+        rows = rows.withColumn("geom", one_spelling("geom"))
     hot = hot_keys(rows.selectExpr("xxhash64(way_id) AS id"), "id")
     marked = hot.with_salts(rows, F.xxhash64("way_id"))
     extremes = extremes_of(marked.where("salts = 1").repartition("way_id"))
