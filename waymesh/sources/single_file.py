@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from waymesh.sources.files import FileInfo, Files, WorkFolder
+from waymesh.sources.object_store import join_objects, object_store_of
 
 DIRECT_COPY_BYTES = "spark.waymesh.directCopyBytes"
 SERIAL_COPY = "spark.waymesh.serialCopy"
@@ -27,8 +28,10 @@ def require_joinable(spark: SparkSession, path: str) -> None:
     """Refuse, before any work is done, a file that would have to pass through this process without being asked to."""
     files = Files(spark)
     asked = spark.conf.get(SERIAL_COPY, "false").lower() == "true"
-    if not (asked or files.qualified(path).startswith(_MOUNTED) or files.can_splice(path)):
-        raise NoParallelJoin(f"{path} cannot be joined in parallel: write parts, or set {SERIAL_COPY} to true")
+    qualified = files.qualified(path)
+    if not (asked or qualified.startswith(_MOUNTED) or object_store_of(qualified) or files.can_splice(path)):
+        remedies = f"register its object store, write parts, or set {SERIAL_COPY} to true"
+        raise NoParallelJoin(f"{path} cannot be joined in parallel: {remedies}")
 
 
 def write_single_file(lines: DataFrame, path: str, terminator: str = "\n") -> None:
@@ -65,10 +68,13 @@ def _parts_in_order(work: WorkFolder, folder: str) -> list[FileInfo]:
 def _publish(spark: SparkSession, work: WorkFolder, part_folders: dict[str, str]) -> None:
     """Join the parts of each target by the cheapest means that its file system offers.
 
-    On a shared mount, executors copy their parts into place side by side. HDFS splices blocks. Object
-    stores offer neither, so there the parts are streamed together on request, as small outputs are on a mount.
+    On a shared mount, executors copy their parts into place side by side. HDFS splices blocks, and an object store
+    takes a multipart upload. Anywhere else the parts are streamed together on request, as small outputs are on a mount.
     """
     parts = {target: _parts_in_order(work, folder) for target, folder in part_folders.items()}
+    if store := object_store_of(work.path):
+        join_objects(spark, store, {work.qualified(target): own for target, own in parts.items()})
+        return
     total_bytes = sum(part.size for own in parts.values() for part in own)
     large = total_bytes > int(spark.conf.get(DIRECT_COPY_BYTES, str(64 << 20)))
     finished, copies = {}, []
