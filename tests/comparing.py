@@ -43,6 +43,10 @@ def assert_columns_of(job_name, result):
     assert result.dtypes == [tuple(column.split()) for column in expected["columns"][job_name].split(",")]
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def brute_force(job):
     """The plain-Python version of a job, or None if its result is not fixed."""
     return next(

@@ -17,6 +17,7 @@ from waymesh.conversion import convert, export
 from waymesh.functions.grid import Grid
 from waymesh.functions.xml import XmlStyle
 from waymesh.operators.connectivity import islands
+from waymesh.operators.document import Bounds
 from waymesh.operators.network import Network
 from waymesh.operators.topology import connect
 from waymesh.operators.validation import broken_keys, rejected_ways, require_unique_keys
@@ -134,6 +135,31 @@ def test_a_stopped_run_keeps_the_old_file_and_a_restart_ends_cleanly(store, tmp_
     assert path.read_text() == EXPECTED_FILE
 
 
+def test_a_run_resumes_after_its_tables_unless_anything_behind_them_changed(spark, store, tmp_path):
+    def rebuilds(config=CONFIG, **options):
+        convert(config, store, str(path), style=STYLE, progress=(steps := []).append, **options)
+        return steps != [str(path)]
+
+    def stop_in_the_export(step):
+        if step == str(path):
+            raise InterruptedError(step)
+
+    path = tmp_path / "out.osm"
+    with pytest.raises(InterruptedError):
+        convert(CONFIG, store, str(path), progress=stop_in_the_export)
+    assert not rebuilds() and path.read_text() == EXPECTED_FILE
+    assert not rebuilds(replace(CONFIG, bounds=Bounds(1, 2, 3, 4))) and 'minlat="1.000000"' in path.read_text()
+    assert rebuilds(resume=False)
+
+    store.replace(DEFAULT_NAMES.nodes, spark.createDataFrame([], schemas.ddl(schemas.TOPOLOGY_NODES)))
+    assert rebuilds() and path.read_text() == EXPECTED_FILE
+    store.write_note(DEFAULT_NAMES.origin, '{"cut short')
+    assert rebuilds()
+    write_tables(tmp_path, input_ways=WAYS, input_points=[(POINTS[0][0], '{"name":"Z & Y"}'), *POINTS[1:]])
+    assert rebuilds() and path.read_text() == EXPECTED_FILE.replace("X &", "Z &")
+    assert rebuilds(replace(CONFIG, grid=Grid(layer_key="level")))
+
+
 def test_tables_can_live_in_the_catalog(spark, store, tmp_path):
     spark.sql(f"CREATE DATABASE converted LOCATION '{tmp_path}/converted'")
     names, catalog = TopologyNames("converted.ways", "converted.nodes", "converted.links"), CatalogStore(spark)

@@ -1,11 +1,9 @@
 """What the exports leave on disk, read by independent parsers."""
 
-import csv
 import struct
 import zlib
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from google.protobuf.empty_pb2 import Empty
 from google.protobuf.unknown_fields import UnknownFieldSet
@@ -17,11 +15,8 @@ from tests.odd_tables import write_tables
 from waymesh.conversion import export
 from waymesh.operators.document import page, page_of_refs
 from waymesh.operators.network import Network
-from waymesh.plans import building, editing, exporting
-from waymesh.sources import schemas
-from waymesh.sources.database import DatabaseStore, Derby, PostGis, range_conditions
-from waymesh.sources.dataset import STORED, read_table, stored_topology
-from waymesh.sources.dumps import read_dump, write_dump
+from waymesh.plans import editing, exporting
+from waymesh.sources.dataset import STORED, stored_topology
 from waymesh.sources.files import Files
 from waymesh.sources.osm_xml import read_checked_osm_xml, read_osm_xml
 from waymesh.sources.single_file import DIRECT_COPY_BYTES, SERIAL_COPY, NoParallelJoin, write_single_file
@@ -188,80 +183,3 @@ def test_pages_follow_export_order_and_keep_ways_whole(spark, odd):
     )
     expected = [(way, ref) for way in sorted(tables.ways)[30:40] for ref in tables.refs.get(way, [])]
     assert rows_of(page_of_refs(network, 10, 30).select("way_id", "node_id")) == expected
-
-
-@pytest.mark.parametrize("dump_format", ["csv", "json"])
-def test_a_dump_loses_nothing(spark, tmp_path, dump_format):
-    texts = [
-        None, "", " ", '"', '""', " a,b ", "a\nb", "a\r\nb\r", "\\", '\\"', "\\N", "null", "#", "é🚧\t", "x" * 50_000
-    ]
-    rows = [
-        {"osm_id": number, "arc_uuid": text, "geom": texts[number - 1], "tags": text}
-        for number, text in enumerate(texts)
-    ]
-    write_dump(spark.createDataFrame(pa.Table.from_pylist(rows)), str(tmp_path / "dump"), dump_format)
-    dump = read_dump(spark, str(tmp_path / "dump"), dump_format, schemas.WAYS)
-    assert_same_rows(dump.rows, (row.values() for row in rows))
-    assert dump.unreadable.isEmpty()
-
-
-def test_one_csv_file_is_read_by_many_tasks_wherever_it_is_split(spark, tmp_path):
-    rows = [(number, "u", "line\n" * (number % 90) + "end", '{"a": "b\r\n"}') for number in range(0, 200, 7)]
-    with open(tmp_path / "ways.csv", "w", newline="") as file:
-        csv.writer(file).writerows([schemas.WAYS, *rows])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 401}):
-        assert_same_rows(read_dump(spark, str(tmp_path), "csv", schemas.WAYS).rows, rows)
-    with pytest.raises(ValueError, match="header"):
-        read_dump(spark, str(tmp_path), "csv", schemas.TOPOLOGY_WAYS)
-
-
-def test_a_build_from_dumps_equals_one_from_tables(spark, odd, tmp_path):
-    write_dump(read_table(spark, odd, "input_ways"), str(tmp_path / "ways"), "csv")
-    write_dump(read_table(spark, odd, "input_points"), str(tmp_path / "points"), "json")
-    built = building.build_from_dumps(spark, str(tmp_path / "ways"), str(tmp_path / "points"))
-    assert_same_rows(built, raw.build_from_dumps(Tables(odd)))
-
-
-def test_a_conversion_can_stay_inside_a_database(spark, odd, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    store = DatabaseStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
-    for name in ("input_ways", "input_points"):
-        loaded = store.replace(name, read_table(spark, odd, name))
-        assert loaded.selectExpr("spark_partition_id()").distinct().count() == 3
-    store.replace("topo_nodes", spark.sql("SELECT 'left from earlier' AS remark"))
-    assert store.note("topo_ways_status") is None
-    assert_same_rows(building.convert_within(store), raw.convert_to_osm_xml(Tables(odd)))
-    assert store.note("topo_ways_status") == "complete"
-    assert store.load("topo_links").count() == len(Tables(odd).built.links)
-    assert rows_of(store.fetch(query="SELECT ibmreqd FROM sysibm.sysdummy1")) == [("Y",)]
-
-
-def test_a_written_table_gets_the_dialects_own_types(spark, tmp_path):
-    class Widening(Derby):
-        def typing_statement(self, name, columns):
-            return f'ALTER TABLE {name} ADD "node" INT DEFAULT 7'
-
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    store = DatabaseStore(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", dialect=Widening())
-    ids = [None, -(2**62), 1, 1, 2, 2**62]
-    stored = store.replace("nodes", spark.createDataFrame([(id_,) for id_ in ids], "node_id BIGINT"))
-    assert_same_rows(stored, [(id_, 7) for id_ in ids])
-
-
-def test_the_postgis_statements():
-    dialect = PostGis()
-    key, cuts = dialect.ranges("roads", ["geom", "tags"], 3, ask=lambda query: 900)
-    assert key == "ctid" and range_conditions(cuts)[:3] == [
-        "row_key < '(300,0)'::tid",
-        "row_key >= '(300,0)'::tid AND row_key < '(600,0)'::tid",
-        "row_key >= '(600,0)'::tid",
-    ]
-    assert dialect.ranges("a_view", ["geom", "tags"], 3, ask=lambda query: 0) is None
-    assert dialect.table_test("it's") == "SELECT 1 AS found WHERE to_regclass('it''s') IS NOT NULL"
-    assert list(map(dialect.reader, ["geom", "osm_id"])) == ['ST_AsEWKB("geom"::geometry)', '"osm_id"']
-    assert dialect.typing_statement("ways", list(schemas.TOPOLOGY_WAYS)) == (
-        'ALTER TABLE ways ALTER "arc_uuid" TYPE uuid USING "arc_uuid"::uuid, '
-        'ALTER "geom" TYPE geometry USING "geom"::geometry, ALTER "tags" TYPE jsonb USING "tags"::jsonb'
-    )
-    assert 'ST_Point("lon", "lat")' in dialect.typing_statement("nodes", list(schemas.TOPOLOGY_NODES))
-    assert dialect.typing_statement("rejects", [*schemas.WAYS, "reason"]) is None

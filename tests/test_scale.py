@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_job_is_right, assert_same_rows, settings
+from tests.comparing import assert_job_is_right, assert_same_rows, plan_of, settings
 from tests.odd_tables import odd_tables, pairs_text, write_tables
 from waymesh.functions.frames import estimated_bytes
 from waymesh.operators import routing as routing_operators
@@ -23,10 +23,6 @@ from waymesh.sources.scratch import GrowingStage, releasing_scratch, scratch_fol
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False, HOT_KEY_ROWS: 1000}
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows have key 0."""

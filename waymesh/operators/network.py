@@ -18,7 +18,7 @@ from waymesh.functions.tags import tag_text, tag_texts
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import HotKeys, hot_keys, salted_join
 from waymesh.session import hot_key_rows, shuffle_partitions
-from waymesh.sources.topology_tables import Topology
+from waymesh.sources.topology_tables import BucketedTopology, Topology
 
 # Rendering ways is slow for their bytes, so their ranges are kept smaller than Spark would make them.
 _LEAST_RANGE_BYTES = 256 << 10
@@ -42,6 +42,7 @@ class Network:
     def __init__(self, topology: Topology):
         self.ways, self.nodes = topology.ways, topology.nodes
         self.links = topology.links.select("way_id", "position", "node_id")
+        self._layout = topology.layout if isinstance(topology, BucketedTopology) else None
 
     @cached_property
     def hot_nodes(self) -> HotKeys:
@@ -89,13 +90,16 @@ class Network:
             "coalesce(tag.oneway NOT IN ('yes', 'True'), true) AS backward",
         )
 
+    def _links_with(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
+        return self._layout.join(nodes, how) if self._layout else self.join_by_node(self.links, nodes, how=how)
+
     def resolved_links(self) -> DataFrame:
         """The links whose node is stored, located or not. Their way may be missing."""
-        return self.join_by_node(self.links, self.nodes.select("node_id"), how="left_semi")
+        return self._links_with(self.nodes.select("node_id"), "left_semi")
 
     def placed_links(self) -> DataFrame:
         """The links whose node is located, with the node's `lon` and `lat`. Their way may be missing."""
-        return self.join_by_node(self.links, self.places().drop("tags"))
+        return self._links_with(self.places().drop("tags"))
 
     def of_stored_ways(self, rows: DataFrame) -> DataFrame:
         return self.join_by_way(rows, self.ways.select("way_id"), "left_semi")

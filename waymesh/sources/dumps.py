@@ -1,74 +1,131 @@
-"""Database dumps as CSV and JSON-lines files."""
+"""Database dumps as files: the text format of COPY, CSV and JSON lines."""
 
-from typing import Literal, NamedTuple
+from collections.abc import Collection, Sequence
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.copy_text import END_OF_DATA, copy_fields, copy_line
 from waymesh.functions.frames import with_computed
-from waymesh.sources.schemas import Schema, ddl
-from waymesh.sources.scratch import stage, stage_measured
+from waymesh.functions.wkb import is_hex_wkb_sql, point_ewkb
+from waymesh.sources.csv_records import csv_records
+from waymesh.sources.dialects import PostGis
+from waymesh.sources.files import Files
+from waymesh.sources.schemas import Schema, conform, ddl, from_ddl
+from waymesh.sources.scratch import stage
+from waymesh.sources.stores import FolderStore, Scan
 
-DumpFormat = Literal["csv", "json"]
+DumpFormat = Literal["copy", "csv", "json"]
 
 # RFC 4180 quoting with the database convention for missing values: null is a bare empty field and
 # empty text is a quoted one. Spark tells them apart only if its own marker for null is neither, so
 # the reader is given a marker that no database text can hold.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
-_CSV_READING = {"escape": '"', "nullValue": "\0null\0"}
+_KEEP_UNREADABLE = {"columnNameOfCorruptRecord": "_record"}
+_CSV_READING = {"escape": '"', "nullValue": "\0null\0"} | _KEEP_UNREADABLE
+
+# The tests that a value must pass for PostGIS to be sure to take it as its column's own type.
+_LOADS_NATIVELY = {
+    "arc_uuid": "arc_uuid RLIKE '(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$'",
+    "geom": is_hex_wkb_sql("geom"),
+    "tags": r"try_parse_json(tags) IS NOT NULL AND NOT contains(tags, r'\u0000')",
+}
+
+
+def write_dump(rows: DataFrame, folder: str, dump_format: DumpFormat, mode: str = "error") -> None:
+    """Dump a table into a new folder, losing nothing. Bytes become hexadecimal text."""
+    rows = _bytes_as_text(rows)
+    if dump_format == "copy":
+        rows.select(copy_line(rows)).write.mode(mode).text(folder)
+    else:
+        rows.write.mode(mode).format(dump_format).options(**_WRITE_OPTIONS[dump_format]).save(folder)
+
+
+def read_dump(spark: SparkSession, path: str, dump_format: DumpFormat, schema: Schema) -> Scan:
+    """Read a file or a folder of files by their declared schema, in parallel. A CSV header must name the columns.
 
+    A record that cannot be read costs no other. The records are staged, so that they are parsed once and judged by
+    all their columns, not just by those that a job uses.
+    """
+    if dump_format == "copy":
+        records = stage(_copy_rows(spark, path, schema))
+    elif dump_format == "csv":
+        records = _csv_rows(spark, path, schema)
+    else:
+        records = stage(spark.read.schema(f"{ddl(schema)}, _record STRING").options(**_KEEP_UNREADABLE).json(path))
+    return Scan(records.where("_record IS NULL").select(*schema), records.selectExpr("_record AS record").dropna())
 
-class Dump(NamedTuple):
-    """The rows of a dump, and each `record` that could not be read as one."""
 
-    rows: DataFrame
-    unreadable: DataFrame
+def _bytes_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.hex(name) for name, kind in rows.dtypes if kind == "binary"})
 
 
-def write_dump(rows: DataFrame, folder: str, dump_format: DumpFormat) -> None:
-    """Dump a table into a new folder, losing nothing."""
-    rows.write.format(dump_format).options(**_WRITE_OPTIONS[dump_format]).save(folder)
+def _copy_rows(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Each line's columns and, if it has too few or too many fields or one does not fit its type, its `_record`."""
+    lines = spark.read.text(path).where(F.col("value") != END_OF_DATA)
+    values = {name: f"try_cast(get(fields, {at}) AS {kind})" for at, (name, kind) in enumerate(schema.items())}
+    fitting = (f"(get(fields, {at}) IS NULL OR {value} IS NOT NULL)" for at, value in enumerate(values.values()))
+    is_sound = " AND ".join([f"size(fields) = {len(schema)}", "is_valid_utf8(concat_ws(' ', fields))", *fitting])
+    return with_computed(lines, fields=copy_fields("value")).selectExpr(
+        *(f"{value} AS {name}" for name, value in values.items()),
+        f"if({is_sound}, NULL, make_valid_utf8(value)) AS _record",
+    )
 
 
-def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The `text` of each record of CSV files, and whether it `is_header`.
+def _csv_rows(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Each record's columns, or else its `_record`. Blank lines are skipped, as are the headers of joined files."""
+    header = ",".join(schema)
+    is_header = (F.octet_length("text") < 4 * len(header)) & (F.lower(F.translate("text", '"\ufeff', "")) == header)
+    row = F.from_csv(F.expr("if(is_sound, text, NULL)"), f"{ddl(schema)}, _record STRING", _CSV_READING)
+    parsed = with_computed(csv_records(spark, path, len(schema)).where("text != ''"), row=row, is_header=is_header)
+    unreadable = "if(is_sound, row._record, text) AS _record"
+    records = stage(parsed.selectExpr("row", unreadable, "is_header", "file", "place"))
+    if not records.groupBy("file").agg(F.expr("min_by(is_header, place) AS is_named")).where("NOT is_named").isEmpty():
+        raise ValueError(f"a header in {path} is not {header}")
+    return records.where("NOT is_header").select(*(f"row.{name}" for name in schema), "_record")
 
-    Spark gives a file whose fields hold line breaks to a single task. But a line starts a record exactly if an
-    even number of quotes comes before it, so many tasks read lines, and running sums put them together.
-    A quote that is never closed makes one unreadable record of what follows it in its file.
-    """
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    place = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(*place, "value", quotes)
-    lines = stage(lines.toDF("file", "block", "line", "value", "quotes"))
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_file, in_block = "PARTITION BY file ORDER BY block", "PARTITION BY file, block ORDER BY line"
-    blocks = lines.groupBy("file", "block").agg(F.expr(f"sum(sum(quotes)) OVER ({in_file} {earlier}) AS before"))
-    is_start = f"(zeroifnull(before) + zeroifnull(sum(quotes) OVER ({in_block} {earlier}))) % 2 = 0 AS is_start"
-    start = f"max(if(is_start, struct(block, line), NULL)) OVER ({in_block}) AS start"
-    is_first = f"block = 0 AND row_number() OVER ({in_block}) = 1 AS is_first"
-    started = stage(lines.join(blocks, ["file", "block"]).selectExpr("*", is_start, is_first).selectExpr("*", start))
-    carried = started.groupBy("file", "block").agg(F.expr(f"max(max(start)) OVER ({in_file} {earlier}) AS carried"))
-    text = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
-    records = started.join(carried, ["file", "block"]).groupBy("file", F.coalesce("start", "carried"))
-    return records.agg(F.regexp_replace(text, r"\r\z", "").alias("text"), F.expr("any(is_first) AS is_header"))
-
-
-def read_dump(spark: SparkSession, folder: str, dump_format: DumpFormat, schema: Schema) -> Dump:
-    """Read a dump by its declared schema, in parallel even if it is one file. A CSV header must name the columns.
-
-    The records are staged, as Spark would otherwise judge them only by the columns that a job uses.
+
+class DumpStore(FolderStore):
+    """Tables as dumps, for converting without a connection to the database.
+
+    A table is the file or folder `<name>.copy`, `<name>.csv` or `<name>.json`. Its columns are those that the note
+    `<name>_columns.txt` declares, or else those that the reader asks for, in that order.
+
+    Tables are written in COPY's format. One with `lon` and `lat` also gets them as the point `node`, and each gets
+    the psql script `_load.sql`, which replaces the table in a database by the files beside it.
     """
-    columns, options = f"{ddl(schema)}, record STRING", {"columnNameOfCorruptRecord": "record"}
-    if dump_format == "json":
-        records = stage(spark.read.schema(columns).options(**options).json(folder))
-    else:
-        texts = _csv_records(spark, folder).where("text != ''")
-        is_alien = F.col("is_header") & (F.lower(F.translate("text", '"\ufeff', "")) != ",".join(schema))
-        parsed = with_computed(texts, row=F.from_csv("text", columns, options | _CSV_READING), is_alien=is_alien)
-        records, seen = stage_measured(parsed.select("row.*", "is_header", "is_alien"), alien=F.count_if("is_alien"))
-        if seen["alien"]:
-            raise ValueError(f"a header in {folder} is not {','.join(schema)}")
-        records = records.where("NOT is_header").select(*schema, "record")
-    return Dump(records.where("record IS NULL").drop("record"), records.where("record IS NOT NULL").select("record"))
+
+    def path(self, name: str) -> str:
+        paths = [f"{self.folder}/{name}.{dump_format}" for dump_format in get_args(DumpFormat)]
+        return next(filter(Files(self.spark).exists, paths), paths[0])
+
+    def _columns(self, name: str) -> Schema | None:
+        declared = self.note(f"{name}_columns")
+        return from_ddl(declared) if declared else None
+
+    def scan(self, name: str, schema: Schema, optional: Collection[str] = ()) -> Scan:
+        path = self.path(name)
+        rows, unreadable = read_dump(self.spark, path, path.rpartition(".")[2], self._columns(name) or schema)
+        return Scan(conform(rows, schema, name, optional), unreadable)
+
+    def load(self, name: str) -> DataFrame:
+        if (columns := self._columns(name)) is None:
+            raise ValueError(f"a dump does not tell its types: declare them in {name}_columns.txt, or use read")
+        return self.read(name, columns)
+
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        if {"lon", "lat"} <= set(rows.columns):
+            rows = rows.withColumn("node", point_ewkb("lon", "lat"))
+        rows, path, misfits = _bytes_as_text(rows), f"{self.folder}/{name}.copy", Observation()
+        tests = {column: F.expr(_LOADS_NATIVELY.get(column, "true")) for column in rows.columns}
+        counts = (F.count_if(F.col(column).isNotNull() & ~test).alias(column) for column, test in tests.items())
+        write_dump(rows.observe(misfits, *counts), path, "copy", mode="overwrite")
+
+        files, columns = Files(self.spark), {column: kind.upper() for column, kind in rows.dtypes}
+        plain = [column for column, count in misfits.get.items() if count]
+        parts = [child.name for child in files.children(path) if child.name.startswith("part-")]
+        files.write_text(f"{path}/_load.sql", PostGis().load_script(name, columns, plain, key, parts))
+        self.write_note(f"{name}_columns", ddl(columns))
+        return _copy_rows(self.spark, path, columns).select(*columns)

@@ -35,6 +35,10 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
+def from_ddl(text: str) -> Schema:
+    return {column.name: column.dataType.simpleString().upper() for column in StructType.fromDDL(text)}
+
+
 def conform(rows: DataFrame, schema: Schema, table: str = "the table", optional: Collection[str] = ()) -> DataFrame:
     """Keep the schema's columns with its types. A missing one is an error, or null if it is `optional`.
 

@@ -1,14 +1,47 @@
 """Places that hold tables by name: a folder of Parquet tables or the session's catalog."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
+from waymesh.sources.buckets import BucketedLinks, bucketed_writer
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, conform
 
+COMPLETE = "complete"
+
+
+class Scan(NamedTuple):
+    """The rows of a table and, if it is stored as text, each `record` that could not be read as one."""
+
+    rows: DataFrame
+    unreadable: DataFrame | None = None
+
+
+class Replacement:
+    """Tables that are replaced together. `tables` has each as stored, by name."""
+
+    def __init__(self, write: Callable[[str, DataFrame, Sequence[str]], DataFrame]):
+        self._write = write
+        self.tables: dict[str, DataFrame] = {}
+
+    def write(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        self.tables[name] = self._write(name, rows, key)
+
+
+def _digest(*tables: DataFrame) -> str:
+    """Text that changes with the rows of any table, but not with their order."""
+    hashes = (
+        rows.select(F.xxhash64(F.lit(number), F.to_json(F.struct("*"))).cast("decimal(28)").alias("hash"))
+        for number, rows in enumerate(tables)
+    )
+    return "{} {}".format(*union_all(*hashes).agg(F.count("*"), F.sum("hash")).collect()[0])
+
 
 class TableStore(ABC):
     """Named tables that can be read and replaced, and short named notes beside them."""
@@ -21,40 +54,83 @@ class TableStore(ABC):
         """A table with all its columns."""
 
     @abstractmethod
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content and return the table as stored."""
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the table's whole content and return the table as stored.
+
+        The columns in `key` tell rows apart. A store may index the table or lay it out by them.
+        """
 
     @abstractmethod
     def exists(self, name: str) -> bool:
         """Whether the store has such a table."""
 
-    def read(self, name: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
+    def scan(self, name: str, schema: Schema, optional: Collection[str] = ()) -> Scan:
         """The schema's columns of a table. Extra columns are ignored; missing ones must be `optional`."""
-        return conform(self.load(name), schema, name, optional)
+        return Scan(conform(self.load(name), schema, name, optional))
+
+    def read(self, name: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
+        """Like `scan`, for a caller that has no place for unreadable records. They are an error."""
+        rows, unreadable = self.scan(name, schema, optional)
+        if unreadable is not None and (example := unreadable.first()):
+            raise ValueError(f"{name} has records that cannot be read, such as {example.record[:200]!r}")
+        return rows
+
+    def bucketed_links(self, name: str) -> BucketedLinks | None:
+        """A link table's layout, if that lets it meet the nodes without a shuffle."""
+        return None
+
+    def version(self, *names: str) -> str:
+        """Text that stays the same as long as the tables do."""
+        return _digest(*map(self.load, names))
+
+    @contextmanager
+    def snapshot(self) -> Iterator[Self]:
+        """The store as of one moment, for tables that must fit together, if it is of a kind that can hold one."""
+        yield self
+
+    @contextmanager
+    def replacing(self, status: str) -> Iterator[Replacement]:
+        """Replace tables together. The note `status` says `COMPLETE` unless they may be a mix, even after a crash."""
+        self.write_note(status, "being replaced")
+        try:
+            yield Replacement(self.replace)
+        except Exception as failure:
+            self.write_note(status, f"failed with {type(failure).__name__}")
+            raise
+        self.write_note(status, COMPLETE)
 
     def note(self, name: str) -> str | None:
         """The text of a note, or None if it was never written."""
         if not self.exists(name):
             return None
-        row = self.load(name).first()
+        row = self.fetch(table=name, limit=1).first()
         return row[0] if row else ""
 
     def write_note(self, name: str, text: str) -> None:
-        self.replace(name, self.spark.range(0, 1, 1, 1).select(F.lit(text).alias("note")))
+        self.replace(name, self._note_row(text))
+
+    def _note_row(self, text: str) -> DataFrame:
+        return self.spark.range(0, 1, 1, 1).select(F.lit(text).alias("note"))
 
     def expose(self, *names: str) -> None:
         """Make tables reachable by name in query text."""
         for name in names:
             self.load(name).createOrReplaceTempView(name)
 
-    def query(self, text: str) -> DataFrame:
-        return self.spark.sql(text)
+    def fetch(
+        self, table: str | None = None, query: str | None = None, limit: int | None = None, split_by: str | None = None
+    ) -> DataFrame:
+        """A table, or the result of query text over exposed tables, with at most `limit` rows.
 
-    def fetch(self, table: str | None = None, query: str | None = None, limit: int | None = None) -> DataFrame:
-        """A table, or the result of query text over exposed tables, with at most `limit` rows."""
+        A database's result comes through one connection unless `split_by` names one of its columns. The query then
+        runs once per range of that column, so it must give the same rows each time, and their order is lost.
+        """
         if (table is None) == (query is None):
             raise ValueError("give either a table name or query text")
-        rows = self.query(query) if table is None else self.load(table)
+        return self._fetch(table, query, limit, split_by)
+
+    def _fetch(self, table: str | None, query: str | None, limit: int | None, split_by: str | None) -> DataFrame:
+        rows = self.spark.sql(query) if table is None else self.load(table)
         return rows if limit is None else rows.limit(limit)
 
 
@@ -71,7 +147,9 @@ class FolderStore(TableStore):
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), *, partition_by: list[str] | None = None
+    ) -> DataFrame:
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
@@ -79,6 +157,11 @@ class FolderStore(TableStore):
     def exists(self, name: str) -> bool:
         return Files(self.spark).exists(self.path(name))
 
+    def version(self, *names: str) -> str:
+        """It follows from the paths, sizes and times of the files, none of which is opened."""
+        files = self.spark.read.load(list(map(self.path, names)), "binaryFile", recursiveFileLookup=True)
+        return _digest(files.select("path", "length", F.unix_micros("modificationTime")))
+
     def note(self, name: str) -> str | None:
         files, path = Files(self.spark), f"{self.folder}/{name}.txt"
         return files.read_text(path) if files.exists(path) else None
@@ -88,14 +171,28 @@ class FolderStore(TableStore):
 
 
 class CatalogStore(TableStore):
-    """Tables of the session's catalog. Names may be qualified by a database."""
+    """Tables of the session's catalog. Names may be qualified by a database.
+
+    With `buckets`, nodes and links are stored in that many buckets by node, so that no later job shuffles them to
+    join the two. With a `folder`, tables are external and keep their files in `<folder>/<name>.parquet`.
+    """
+
+    def __init__(self, spark: SparkSession, buckets: int | None = None, folder: str | None = None):
+        super().__init__(spark)
+        self.buckets, self.folder = buckets, folder
 
     def load(self, name: str) -> DataFrame:
         return self.spark.table(name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.saveAsTable(name, mode="overwrite")
-        return self.load(name)
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        writer = bucketed_writer(rows, key, self.buckets) if self.buckets and "node_id" in key else rows.write
+        if self.folder:
+            writer = writer.option("path", Files(self.spark).qualified(f"{self.folder}/{name}.parquet"))
+        writer.option("partitionOverwriteMode", "static").saveAsTable(name, mode="overwrite")
+        return self.load(name).select(rows.columns)
+
+    def bucketed_links(self, name: str) -> BucketedLinks | None:
+        return BucketedLinks.of(self.load(name))
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name)

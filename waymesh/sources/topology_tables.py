@@ -1,7 +1,5 @@
 """The three tables of a topology, and how they are kept consistent in a store."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +7,8 @@ from pyspark.sql import DataFrame
 
 from waymesh.session import run_together
 from waymesh.sources import schemas
-from waymesh.sources.stores import TableStore
-
-COMPLETE = "complete"
+from waymesh.sources.buckets import BucketedLinks
+from waymesh.sources.stores import COMPLETE, Replacement, TableStore
 
 
 class IncompleteTopology(RuntimeError):
@@ -27,6 +24,13 @@ class Topology:
     links: DataFrame
 
 
+@dataclass(frozen=True)
+class BucketedTopology(Topology):
+    """A stored topology whose links lie in the buckets of their nodes."""
+
+    layout: BucketedLinks
+
+
 @dataclass(frozen=True)
 class TopologyNames:
     ways: str = "topo_ways"
@@ -43,43 +47,44 @@ class TopologyNames:
         """The note that says whether all three tables come from one finished run."""
         return f"{self.ways}_status"
 
+    @property
+    def origin(self) -> str:
+        """The note that says which inputs and settings the tables were built from."""
+        return f"{self.ways}_origin"
 
-DEFAULT_NAMES = TopologyNames()
+    def keyed(self, topology: Topology) -> list[tuple[str, DataFrame, tuple[str, ...]]]:
+        """The name, the rows and the key of each table."""
+        return [
+            (self.ways, topology.ways, ("way_id",)),
+            (self.nodes, topology.nodes, ("node_id",)),
+            (self.links, topology.links, ("way_id", "node_id", "position")),
+        ]
 
+    def written_by(self, replacement: Replacement) -> Topology:
+        return Topology(*(replacement.tables[name] for name in (self.ways, self.nodes, self.links)))
 
-@contextmanager
-def replacing(store: TableStore, names: TopologyNames) -> Iterator[None]:
-    """Mark the tables as unusable until the block has replaced them all. The mark survives a crash."""
-    store.write_note(names.status, "being replaced")
-    try:
-        yield
-    except Exception as failure:
-        store.write_note(names.status, f"failed with {type(failure).__name__}")
-        raise
-    store.write_note(names.status, COMPLETE)
+
+DEFAULT_NAMES = TopologyNames()
 
 
 def write_topology(store: TableStore, topology: Topology, names: TopologyNames = DEFAULT_NAMES) -> Topology:
-    """Replace the three tables and return them as stored."""
-    with replacing(store, names):
-        stored = run_together(
-            store.spark,
-            partial(store.replace, names.ways, topology.ways),
-            partial(store.replace, names.nodes, topology.nodes),
-            partial(store.replace, names.links, topology.links),
-        )
-    return Topology(*stored)
+    """Replace the three tables together and return them as stored."""
+    with store.replacing(names.status) as replacement:
+        run_together(store.spark, *(partial(replacement.write, *table) for table in names.keyed(topology)))
+    return names.written_by(replacement)
 
 
 def read_topology(store: TableStore, names: TopologyNames = DEFAULT_NAMES) -> Topology:
-    """Read three topology tables, whoever built them, unless they may be a mix of two runs."""
-    status = store.note(names.status)
-    if status not in (None, COMPLETE):
-        raise IncompleteTopology(f"{names.ways}, {names.nodes} and {names.links} cannot be used: {status}")
-    tables = run_together(
-        store.spark,
-        partial(store.read, names.ways, schemas.TOPOLOGY_WAYS, optional=("arc_uuid", "geom")),
-        partial(store.read, names.nodes, schemas.TOPOLOGY_NODES),
-        partial(store.read, names.links, schemas.TOPOLOGY_LINKS, optional=("arc_uuid", "lon", "lat")),
-    )
-    return Topology(*tables)
+    """Read three topology tables as of one moment, whoever built them, unless they may be a mix of two runs."""
+    with store.snapshot() as frozen:
+        status = frozen.note(names.status)
+        if status not in (None, COMPLETE):
+            raise IncompleteTopology(f"{names.ways}, {names.nodes} and {names.links} cannot be used: {status}")
+        tables = run_together(
+            store.spark,
+            partial(frozen.read, names.ways, schemas.TOPOLOGY_WAYS, optional=("arc_uuid", "geom")),
+            partial(frozen.read, names.nodes, schemas.TOPOLOGY_NODES),
+            partial(frozen.read, names.links, schemas.TOPOLOGY_LINKS, optional=("arc_uuid", "lon", "lat")),
+        )
+    layout = store.bucketed_links(names.links)
+    return BucketedTopology(*tables, layout) if layout else Topology(*tables)
