@@ -1,6 +1,7 @@
 """Jobs on raw ways and points."""
 
 import math
+import struct
 from collections import Counter
 from fractions import Fraction
 
@@ -340,3 +341,17 @@ def parts(t):
         for index, pairs in enumerate(by_path.values()):
             role = ("inner" if polygons[index] in polygons[:index] else "outer") if kind == "multipolygon" else None
             yield way, index + 1, commas(link.node_id for _, link in pairs), kind, role
+
+
+def resume_conversion(t):
+    return [(kind, id_, refs, 0) for _, kind, id_, _, _, refs, _ in convert_to_osm_xml(t)]
+
+
+def convert_dumps(built):
+    def point(at):
+        return struct.pack("<BIIdd", 1, 0x20000001, 4326, at.lon, at.lat).hex().upper()
+
+    for link in built.links:
+        tags, uuid = built.node_tags(link.node_id), built.sound[link.way_id].arc_uuid.lower()
+        described = tags and terms.joined(sorted(terms.set_tags(tags).items()))
+        yield *link[:3], uuid, point(link), point(built.nodes[link.node_id]), described

@@ -30,6 +30,25 @@ def export_osm_xml(t):
     return listing(*_elements(t))
 
 
+def export_from_buckets(t):
+    return [(kind, id_, refs) for _, kind, id_, _, _, refs, _ in export_osm_xml(t)]
+
+
+def import_osm_xml(t):
+    def described(tags):
+        kept = dict(terms.after_export(tags)).items()
+        return terms.joined(sorted(kept, key=lambda tag: (len(tag[0].encode()), tag[0].encode())))
+
+    pairs = {id_: f"{terms.ten_decimals(node.lon)} {terms.ten_decimals(node.lat)}" for id_, node in t.places.items()}
+    for id_, node in t.places.items():
+        if terms.after_export(node.tags):
+            yield "node", id_, f"POINT({pairs[id_]})", 0, described(node.tags)
+    for way, refs in t.refs.items():
+        course = [pairs[ref] for ref in refs if ref in pairs]
+        geom = f"{'LINESTRING' if len(course) > 1 else 'POINT'}({','.join(course)})" if course else None
+        yield "way", way, geom, len(refs) - len(course), described(t.ways[way].tags)
+
+
 def export_osm_pbf(t):
     return listing(
         *_elements(t), lambda tags: terms.joined(terms.exported(tags)), lambda degrees: round(degrees * 1e7) / 1e7

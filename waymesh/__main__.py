@@ -1,4 +1,4 @@
-"""Convert geometries, export a topology or run a ready-made job."""
+"""Convert geometries, export a topology, import a file, query tables or run a ready-made job."""
 
 import argparse
 import inspect
@@ -14,23 +14,30 @@ from waymesh.functions.xml import XmlStyle
 from waymesh.plans import all_jobs
 from waymesh.session import session_builder
 from waymesh.sources.database import DatabaseStore
+from waymesh.sources.dumps import DumpStore
+from waymesh.sources.osm_import import import_osm
 from waymesh.sources.single_file import SERIAL_COPY
 from waymesh.sources.stores import CatalogStore, FolderStore, TableStore
 from waymesh.sources.topology_tables import TopologyNames
 
+_LOCATIONS = "a folder of Parquet tables, 'dumps:' and a folder of dumps, a JDBC URL, or 'catalog'"
 
-def open_store(spark: SparkSession, location: str) -> TableStore:
+
+def open_store(spark: SparkSession, location: str, buckets: int | None = None) -> TableStore:
     if location.startswith("jdbc:"):
         return DatabaseStore(spark, location)
-    return CatalogStore(spark) if location == "catalog" else FolderStore(spark, location)
+    if location.startswith("dumps:"):
+        return DumpStore(spark, location.removeprefix("dumps:"))
+    return CatalogStore(spark, buckets) if location == "catalog" else FolderStore(spark, location)
 
 
 def parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("-d", "--data", required=True, help="a folder of Parquet tables, a JDBC URL, or 'catalog'")
+    located = argparse.ArgumentParser(add_help=False)
+    located.add_argument("-d", "--data", required=True, help=_LOCATIONS)
+    shared = argparse.ArgumentParser(add_help=False, parents=[located])
     shared.add_argument("-o", "--output", required=True, help="the OSM XML file to replace")
     shared.add_argument("--parts", action="store_true", help="write a new folder of ordered parts, not one file")
-    shared.add_argument("--serial-copy", action="store_true", help="let one process join the file on an object store")
+    shared.add_argument("--serial-copy", action="store_true", help="let one process join the file if nothing else can")
     shared.add_argument("--user", default=XmlStyle.user, help="the user named on every element")
     shared.add_argument("--quotes", choices=["drop", "escape"], default=XmlStyle.quotes, help="double quotes in values")
 
@@ -39,9 +46,23 @@ def parser() -> argparse.ArgumentParser:
     converting = commands.add_parser("convert", parents=[shared], help="build the topology tables and export them")
     converting.add_argument("-c", "--config", required=True, type=Path, help="the JSON config")
     converting.add_argument("-t", "--target", help="where the topology tables go, if not beside the inputs")
+    converting.add_argument("--buckets", type=int, help="store the catalog's nodes and links in this many buckets")
+    converting.add_argument("--rebuild", action="store_true", help="build the tables even if they are up to date")
     exporting = commands.add_parser("export", parents=[shared], help="export three stored topology tables")
     for table in ("nodes", "ways", "links"):
         exporting.add_argument(table, help=f"the table of {table}")
+    importing = commands.add_parser("import", parents=[located], help="turn an OSM XML file into raw tables")
+    importing.add_argument("file", help="any OSM XML 0.6 file")
+    for table in ("ways", "points"):
+        importing.add_argument(table, help=f"the table of {table} to replace")
+    querying = commands.add_parser("query", parents=[located], help="store a table or a query's result as Parquet")
+    querying.add_argument("-o", "--output", required=True, help="a new folder for the rows")
+    source = querying.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="a table's name")
+    source.add_argument("--sql", help="query text, which a database runs itself")
+    querying.add_argument("--using", nargs="*", default=[], help="the tables of a folder that the query text names")
+    querying.add_argument("--limit", type=int, help="the most rows to take")
+    querying.add_argument("--split-by", help="a column by whose ranges several connections read a database's result")
     jobs = commands.add_parser("job", help="run a ready-made job; 'job --help' describes them all")
     jobs = jobs.add_subparsers(dest="job", metavar="NAME", required=True)
     for name, job in all_jobs().items():
@@ -87,14 +108,22 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Carry out a parsed command and describe what it wrote."""
     if arguments.command == "job":
         return _run_job(spark, arguments)
+    source = open_store(spark, arguments.data)
+    if arguments.command == "import":
+        counts = import_osm(arguments.file, source, arguments.ways, arguments.points)
+        return "{} ways and {} points imported; {} refs missing, {} relations skipped".format(*counts)
+    if arguments.command == "query":
+        source.expose(*arguments.using)
+        rows = source.fetch(arguments.table, arguments.sql, arguments.limit, arguments.split_by)
+        rows.write.parquet(arguments.output)
+        return f"{spark.read.parquet(arguments.output).count()} rows written to {arguments.output}"
     if arguments.serial_copy:
         spark.conf.set(SERIAL_COPY, True)
-    source = open_store(spark, arguments.data)
     options = {"style": XmlStyle(user=arguments.user, quotes=arguments.quotes), "single_file": not arguments.parts}
     if arguments.command == "convert":
         config = Config.from_json(arguments.config.read_text())
-        target = open_store(spark, arguments.target or arguments.data)
-        counts = convert(config, source, arguments.output, target=target, **options)
+        target = open_store(spark, arguments.target or arguments.data, arguments.buckets)
+        counts = convert(config, source, arguments.output, target=target, resume=not arguments.rebuild, **options)
         left_out = f"{target.load(config.outputs.rejects).count()} rows refused, see {config.outputs.rejects}"
     else:
         names = TopologyNames(arguments.ways, arguments.nodes, arguments.links)

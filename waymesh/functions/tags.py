@@ -93,8 +93,11 @@ def tag_items(tags: str = "tags", without: tuple[str, ...] = ()) -> Column:
 
 def exported_tags_sql(tags: str) -> str:
     """The tags with non-empty text in export order, shorter keys first; null if `tags` is no object."""
-    filled = f"filter({entries_sql(tags)}, tag -> tag.value != '')"
-    return f"sort_array(transform({filled}, tag -> named_struct('width', octet_length(tag.key), 'tag', tag))).tag"
+    return in_export_order(f"filter({entries_sql(tags)}, tag -> tag.value != '')")
+
+
+def in_export_order(entries: str) -> str:
+    return f"sort_array(transform({entries}, tag -> named_struct('width', octet_length(tag.key), 'tag', tag))).tag"
 
 
 def exported_tags(tags: str = "tags") -> Column:

@@ -2,8 +2,9 @@
 
 import json
 import logging
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.config import Config
@@ -18,7 +19,7 @@ from waymesh.operators.network import Network, comma_joined
 from waymesh.operators.points import keyed_points
 from waymesh.operators.relations import split_into_parts
 from waymesh.operators.repair import repair
-from waymesh.operators.skew import spread_if_small
+from waymesh.operators.skew import salted_join, spread_if_small
 from waymesh.operators.topology import node_usage, place_nodes, renumber_sources, sound_ways, topology_of
 from waymesh.operators.validation import rejected_records, rejected_ways
 from waymesh.operators.ways import judge_ways, link_by_uuid, linked, links_of
@@ -26,7 +27,7 @@ from waymesh.plans.exporting import file_listing
 from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
-from waymesh.sources.dumps import read_dump
+from waymesh.sources.dumps import DumpStore, read_dump
 from waymesh.sources.osm_xml import read_members, read_osm_xml, write_osm_xml
 from waymesh.sources.scratch import output_folder, stage, stage_together
 from waymesh.sources.stores import FolderStore, TableStore
@@ -87,6 +88,26 @@ def convert_within(store: TableStore, output_dir: str | None = None) -> DataFram
     return file_listing(read_osm_xml(store.spark, path))
 
 
+def convert_dumps(
+    spark: SparkSession, dump_dir: str, config: Config, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Convert a folder of dumps to dumps of the three tables and a file, by default `network.osm` beside those.
+
+    Returns what the dumps hold: each link and its node, both as the hexadecimal points that PostGIS loads.
+    """
+    target, names = DumpStore(spark, output_folder(spark, output_dir)), config.outputs
+    convert(config, DumpStore(spark, dump_dir), path or f"{target.folder}/network.osm", target=target)
+    links, nodes = run_together(spark, lambda: target.load(names.links), lambda: target.load(names.nodes))
+    nodes = nodes.select("node_id", F.col("node").alias("node_hex"), _described_tags().alias("node_tags"))
+    return salted_join(links, nodes, "node_id").selectExpr(
+        "way_id", "position", "node_id", "arc_uuid", "node AS vertex_hex", "node_hex", "node_tags"
+    )
+
+
+def _described_tags() -> Column:
+    return F.when(F.expr("tags IS NOT NULL"), joined_tags(set_tags()))
+
+
 class PlannedStop(Exception):
     """Ends the interrupted run of a recovery drill."""
 
@@ -114,6 +135,25 @@ def convert_after_stop(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def resume_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A recovery drill: stop a conversion when its tables are finished, and let a second run take it from there.
+
+    Returns the elements of the file with their refs, and how many tables the second run had to write again.
+    """
+    source, target = FolderStore(spark, data_dir), output_store(spark, output_dir)
+    path, steps = f"{target.folder}/network.osm", []
+
+    def stop_before_file(step: str) -> None:
+        if step == path:
+            raise PlannedStop(step)
+
+    with suppress(PlannedStop):
+        convert(TEXT_CONFIG, source, path, target=target, progress=stop_before_file)
+    convert(TEXT_CONFIG, source, path, target=target, progress=steps.append)
+    rebuilt = F.lit(len(steps) - 1).alias("tables_rebuilt")
+    return read_osm_xml(spark, path).select("kind", "id", comma_joined("refs").alias("refs"), rebuilt)
+
+
 def build_topology(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
@@ -124,7 +164,7 @@ def build_topology(
         "node_id",
         F.col("lon").alias("node_lon"),
         F.col("lat").alias("node_lat"),
-        F.when(F.expr("tags IS NOT NULL"), joined_tags(set_tags())).alias("node_tags"),
+        _described_tags().alias("node_tags"),
     )
     links = Network(stored).join_by_node(stored.links, nodes)
     return links.select("way_id", "position", "node_id", "arc_uuid", "lon", "lat", "node_lon", "node_lat", "node_tags")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +10,23 @@ from pyspark.sql import functions as F
 from waymesh.conversion import export
 from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import located
-from waymesh.functions.tags import joined_tags
+from waymesh.functions.tags import entries_sql, in_export_order, joined_tags
 from waymesh.functions.xml import XmlStyle, node_xml, way_xml
 from waymesh.operators import document, extracts
 from waymesh.operators.network import Network, comma_joined, ordered_refs
 from waymesh.operators.ordering import rank_rows
 from waymesh.operators.skew import spread_if_small
 from waymesh.operators.zones import covering_zones
-from waymesh.session import run_together
+from waymesh.session import run_together, shuffle_partitions
 from waymesh.sources.dataset import STORED, output_store, read_table, stored_topology
 from waymesh.sources.files import WorkFolder
+from waymesh.sources.osm_import import import_osm
 from waymesh.sources.osm_pbf import read_osm_pbf, write_osm_pbf
 from waymesh.sources.osm_xml import read_checked_osm_xml, read_osm_xml
 from waymesh.sources.scratch import output_folder, releasing_scratch, stage, stage_together
 from waymesh.sources.single_file import require_joinable, write_file_per_key
-from waymesh.sources.stores import FolderStore
-from waymesh.sources.topology_tables import DEFAULT_NAMES, write_topology
+from waymesh.sources.stores import CatalogStore, FolderStore
+from waymesh.sources.topology_tables import DEFAULT_NAMES, TopologyNames, write_topology
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,38 @@ def verify_osm_xml(spark: SparkSession, data_dir: str, output_dir: str | None =
     return document.reconcile(Network(stored_topology(spark, data_dir)), written)
 
 
+def export_from_buckets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Copy the topology into new catalog tables bucketed by node, export from those, and list the file's refs.
+
+    Links and nodes of such tables meet without a shuffle, in this export and in every later job on them.
+    """
+    folder, prefix = output_folder(spark, output_dir), f"topology_{uuid4().hex[:8]}"
+    store = CatalogStore(spark, buckets or shuffle_partitions(spark), folder)
+    names, path = TopologyNames(f"{prefix}_ways", f"{prefix}_nodes", f"{prefix}_links"), f"{folder}/network.osm"
+    write_topology(store, stored_topology(spark, data_dir), names)
+    log.info("the bucketed tables are %s", names)
+    export(store, names, path)
+    return read_osm_xml(spark, path).select("kind", "id", comma_joined("refs").alias("refs"))
+
+
+def import_osm_xml(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Turn an OSM XML file into the tables `input_ways` and `input_points`, ready to convert again, and list both.
+
+    Without a `path` the stored topology is exported first, which shows what a round trip keeps of it.
+    """
+    target = output_store(spark, output_dir)
+    import_osm(path or _exported(spark, data_dir, target.folder), target, "input_ways", "input_points")
+    tags = joined_tags(F.expr(in_export_order(entries_sql("tags"))))
+    return union_all(
+        target.load("input_ways").selectExpr("'way' AS kind", "osm_id AS id", "geom", "missing_refs", "tags"),
+        target.load("input_points").selectExpr("'node' AS kind", "node_id AS id", "geom", "0 AS missing_refs", "tags"),
+    ).withColumn("tags", tags)
+
+
 def export_osm_pbf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `network.osm.pbf` and list the elements decoded from it. Tag texts need no escaping there."""
     network = Network(stored_topology(spark, data_dir))

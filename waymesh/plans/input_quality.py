@@ -16,6 +16,7 @@ from waymesh.operators.ways import judge_ways, links_of
 from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
+from waymesh.sources.dumps import DumpFormat, read_dump
 from waymesh.sources.scratch import releasing_scratch, stage_together
 from waymesh.sources.stores import FolderStore
 
@@ -148,3 +149,8 @@ def match_ways_between_sources(
     second, known = (judge_ways(read_table(spark, data_dir, name), grid) for name in ("binary_ways", "input_ways"))
     matches = matching.match_redrawn(second, known, radius_m, least_ratio)
     return matches.withColumnsRenamed({"way_id": "binary_id", "known_id": "input_id"})
+
+
+def dump_report(spark: SparkSession, path: str, dump_format: DumpFormat) -> DataFrame:
+    """What a dump of ways holds, before it is converted: each row, and each `record` that cannot be read as one."""
+    return union_all(*read_dump(spark, path, dump_format, schemas.WAYS))
