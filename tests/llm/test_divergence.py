@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.samples import TEXTS, pairs_of, prose
 from waymesh.llm import divergence, jobs, sql, vocabulary
 from waymesh.llm.divergence import Tiling, audit_sources
-from waymesh.llm.vocabulary import frequent_terms, tally_terms
+from waymesh.llm.vocabulary import frequent_terms
 
 COLUMNS = "text STRING, lang STRING, source STRING"
 
@@ -49,16 +49,16 @@ def test_odd_groups_and_ties_give_the_same_in_small_tiles(crowded):
 def test_prefixes_count_each_document_once_and_rare_ones_are_not_extended(spark, monkeypatch):
     def watched(counted, **measures):
         staged, measured = stage_measured(counted, **measures)
-        levels.append({bytes(term): documents for _, term, documents, _ in rows_of(staged)})
+        levels.append(dict(rows_of(staged.select("term", "documents"))))
         return staged, measured
 
     levels, stage_measured = [], vocabulary.stage_measured
     monkeypatch.setattr(vocabulary, "stage_measured", watched)
-    texts = [f"abcd abcdé abcdefg{end} abcdefgé{end} {end * 5000} wxyz{end}a wxyz{end}b wxyz{end}c" for end in "pqr"]
+    stem = "abcdefghijklmno"
+    texts = [f"abcd abcdé {stem}{end} {stem}é{end} {end * 5000} wxyz{end}a wxyz{end}b wxyz{end}c" for end in "pqr"]
     docs = spark.createDataFrame([(text, "en", "web") for text in texts], COLUMNS)
-    kept = frequent_terms(tally_terms(docs), 3)
-    assert_same_rows(kept, [("en", b"abcd", 3, 3), ("en", "abcdé".encode(), 3, 3)])
-    for (earlier, width), survivors in zip(pairwise([0, 4, 8, 16]), levels, strict=True):
+    assert_same_rows(frequent_terms(docs, 3).select("term", "count"), [(b"abcd", 3), ("abcdé".encode(), 3)])
+    for (earlier, width), survivors in zip(pairwise([0, 4, 16, 64]), levels, strict=True):
         prefixes = ({term[:width] for term in text.encode().split() if len(term) >= earlier} for text in texts)
         holders = Counter(chain.from_iterable(prefixes))
         assert survivors == {prefix: documents for prefix, documents in holders.items() if documents >= 3}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
 from waymesh.llm.texts import whole_text
-from waymesh.llm.vocabulary import frequent_terms, tally_terms
+from waymesh.llm.vocabulary import frequent_terms
 from waymesh.operators.skew import salted_join
 from waymesh.sources.scratch import stage
 
@@ -54,12 +54,8 @@ def audit_sources(
     0 if the language keeps no term. Every row is a document, so a repeated row counts again. Other columns are
     ignored; no rows give no rows. A worker needs about 40 times the bytes of its longest text, or of 4 MB.
     """
-    tallies = tally_terms(docs)
-    vocabulary = frequent_terms(tallies, min_documents).drop("documents")
-    kept = salted_join(tallies.select("lang", "term", "uses"), vocabulary, ["lang", "term"])
-    uses = kept.select("lang", "term", "occurrences", F.inline("uses"))
-    counts = stage(uses.groupBy(*_GROUP, "term", "occurrences").agg(F.sum("count").alias("count")))
-    groups = _groups(docs, counts, vocabulary)
+    counts = frequent_terms(docs, min_documents)
+    groups = _groups(docs, counts)
     shares = salted_join(counts, groups, _GROUP).withColumn("p", F.expr(_share("count", "group_total")))
 
     overused = shares.withColumn("q", F.expr(_share("occurrences", "lang_total"))).where("p > q")
@@ -68,21 +64,22 @@ def audit_sources(
 
 
 def _share(count: str, total: str) -> str:
-    """SQL for a share. The product exceeds 64 bits from ten billion occurrences on, hence the decimal."""
-    return f"1 + CAST({count} + 1 AS DECIMAL(19)) * {_SCALE} div greatest({total} + n_terms, 1)"
+    """SQL for a share. From nine billion occurrences on, the product needs a decimal, which is far slower."""
+    scaled = f"try_multiply({count} + 1L, {_SCALE})", f"CAST({count} + 1 AS DECIMAL(19)) * {_SCALE}"
+    return f"1 + coalesce({', '.join(f'{product} div greatest({total} + n_terms, 1)' for product in scaled)})"
 
 
 def _ranked(items: DataFrame) -> DataFrame:
     return items.withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item")))
 
 
-def _groups(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Every group with its `group_total` of occurrences, and its language's `lang_total`, `n_terms` and `n_sources`."""
     occurring = docs.select(*(whole_text(name).alias(name) for name in _GROUP))
-    totals = union_all(occurring, counts).groupBy(*_GROUP).agg(F.expr("zeroifnull(sum(count)) AS group_total"))
-    totals = stage(totals)
-    sizes = "zeroifnull(sum(occurrences)) AS lang_total", "count(term) AS n_terms", "count(source) AS n_sources"
-    return stage(salted_join(totals, union_all(totals, vocabulary).groupBy("lang").agg(*map(F.expr, sizes)), "lang"))
+    sums = "zeroifnull(sum(count)) AS group_total", "count_if(is_first_source) AS first_terms"
+    totals = stage(union_all(occurring, counts).groupBy(*_GROUP).agg(*map(F.expr, sums)))
+    sizes = "sum(group_total) AS lang_total", "sum(first_terms) AS n_terms", "count(*) AS n_sources"
+    return stage(salted_join(totals, totals.groupBy("lang").agg(*map(F.expr, sizes)), "lang"))
 
 
 def _pair_sums(shares: DataFrame, groups: DataFrame, tiling: Tiling) -> DataFrame:

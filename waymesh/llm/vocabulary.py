@@ -1,98 +1,112 @@
 """The terms that enough documents of a language hold, found by refining their byte prefixes.
 
-No term is in more documents than any of its prefixes. So prefixes are counted level by level, each twice as long as
-the last, and only those that reach the threshold are extended. A rare term, however long, is given up at its first
-rare prefix. Terms are runs of ASCII letters and of anything beyond ASCII, with A to Z lower-cased.
+No term is in more documents than any of its prefixes. So prefixes are counted level by level, at 4, 16, 64, ... bytes,
+and only those that reach the threshold are extended. A prefix shorter than its level's width is a whole term. A rare
+term, however long, is given up at its first rare prefix, and the rest of it is never shuffled.
+
+Terms are runs of ASCII letters and of anything beyond ASCII, with A to Z lower-cased.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
-from waymesh.functions.ragged import offsets_of, owners_of, run_starts
-from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, in_slices, lists_of, whole_text
+from waymesh.functions.ragged import owners_of, run_starts
+from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, in_slices, whole_text
 from waymesh.operators.skew import salted_join
 from waymesh.sources.scratch import stage, stage_measured
 
 _SEPARATORS = ASCII_NON_ALPHANUMERIC + b"0123456789"
-_FIRST_WIDTH = 4
-_TALLIED_BYTES = 4 << 20
-_TALLY = """lang STRING, term BINARY, occurrences BIGINT, openings ARRAY<BIGINT>,
-    uses ARRAY<STRUCT<source: STRING, count: BIGINT>>"""
+_SLICE_BYTES = 4 << 20
+_SLICES_PER_TALLY = 6
+_ROWS_PER_BATCH = 50_000
+_TALLY = "level BIGINT, lang STRING, source STRING, term BINARY, documents BIGINT, count BIGINT"
 
 
-def tally_terms(docs: DataFrame) -> DataFrame:
-    """One stored row per `lang` and `term` of each slice of the corpus, which is read once and not shuffled.
+def _width(level: int) -> int:
+    return 4 ** (level + 1)
 
-    A row has the term's `occurrences`, and their `count` per `source` as `uses`. For each level, `openings` counts
-    the documents in which no earlier term has the same prefix. Summed over a prefix's terms, that is its number of
-    distinct documents.
-    """
-    rows = docs.select(*(whole_text(name).alias(name) for name in ("text", "lang", "source")))
-    return stage(rows.mapInArrow(lambda batches: map(_tally, in_slices(batches, _TALLIED_BYTES)), _TALLY))
 
+def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
+    """The `count` per `lang` and `source` of each `term` that `min_documents` or more of the language's rows hold.
 
-def frequent_terms(tallies: DataFrame, min_documents: int) -> DataFrame:
-    """Each `lang` and `term` with at least `min_documents` documents, and its `documents` and `occurrences`."""
-    finished, parents = [], None
+    A row also has the term's `documents` and `occurrences` in the whole language, and one row of each term
+    `is_first_source`. The texts are read once. Their tallies are summed within each task, so the commonest term has no
+    more rows to shuffle than any other that all tasks see.
+    """
+    rows = docs.select(*(whole_text(name).alias(name) for name in ("text", "lang", "source")))
+    tallies, finished, parents = stage(rows.mapInArrow(_tallies, _TALLY)), [], None
+    all_sources = Window.partitionBy("term", "lang")
     for level in count():
-        width = _FIRST_WIDTH << level
-        prefixes = tallies.where(f"size(openings) > {level}").selectExpr(
-            "lang", f"substring(term, 1, {width}) AS term", f"openings[{level}] AS documents", "occurrences"
-        )
+        prefixes = tallies.where(F.col("level") == level)
         if parents is not None:
-            children = prefixes.withColumn("parent", F.substring("term", 1, width // 2))
-            prefixes = salted_join(children, parents, ["lang", "parent"], how="left_semi")
-        totals = (F.sum(name).alias(name) for name in ("documents", "occurrences"))
-        counted = prefixes.groupBy("lang", "term").agg(*totals).where(F.col("documents") >= min_documents)
-        may_go_on = F.length("term") == width
-        survivors, measured = stage_measured(counted, unfinished=F.count_if(may_go_on))
+            children = prefixes.withColumn("parent", F.substring("term", 1, _width(level - 1)))
+            prefixes = salted_join(children, parents, ["parent", "lang"], how="left_semi")
+        counted = prefixes.repartition("term", "lang").groupBy("term", "lang", "source").agg(
+            F.sum("count").alias("count"),
+            F.sum(F.sum("documents")).over(all_sources).alias("documents"),
+            F.sum(F.sum("count")).over(all_sources).alias("occurrences"),
+            (F.min("source").over(all_sources) == F.col("source")).alias("is_first_source"),
+        )
+        may_go_on, is_frequent = F.length("term") == _width(level), F.col("documents") >= min_documents
+        survivors, measured = stage_measured(counted.where(is_frequent), unfinished=F.count_if(may_go_on))
         finished.append(survivors.where(~may_go_on))
         if not measured["unfinished"]:
             return union_all(*finished)
-        parents = survivors.where(may_go_on).selectExpr("lang", "term AS parent")
+        parents = stage(survivors.where(may_go_on).selectExpr("term AS parent", "lang"))
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A document lies in one slice, so the slices' numbers of distinct documents add up exactly."""
+    for slices in batched(in_slices(batches, _SLICE_BYTES), _SLICES_PER_TALLY):
+        by_level = defaultdict(list)
+        for level, prefixes in (tally for texts in slices for tally in enumerate(_prefix_tallies(texts))):
+            by_level[level].append(prefixes)
+        for level, tables in by_level.items():
+            grouped = pa.concat_tables(tables).group_by(["lang", "source", "term"], use_threads=False)
+            summed = grouped.aggregate([("documents", "sum"), ("count", "sum")]).rename_columns(tables[0].column_names)
+            yield from summed.add_column(0, "level", pa.repeat(level, len(summed))).to_batches(_ROWS_PER_BATCH)
 
 
-def _tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(Packed.of(batch["text"]).ascii_lower(), _SEPARATORS)
+def _prefix_tallies(texts: pa.RecordBatch) -> Iterator[pa.Table]:
+    """Per level, the distinct `documents` and the `count` of each prefix. Only a whole term is told by `source`."""
+    words = Words.of(Packed.of(texts["text"]).ascii_lower(), _SEPARATORS)
     numbers, terms = words.numbered()
     by_bytes = pc.sort_indices(terms).to_numpy()
     terms, ranks = terms.take(by_bytes).cast(pa.binary()), np.argsort(by_bytes)
+    # In this order, a document's terms with one prefix are neighbours at every level.
     held, counts = np.unique(owners_of(words.counts) << 32 | ranks[numbers], return_counts=True)
-    document, term = np.divmod(held, 1 << 32)
-
-    langs, sources = (batch[name].dictionary_encode() for name in ("lang", "source"))
-    rows, row = np.unique(langs.indices.to_numpy().astype(np.int64)[document] << 32 | term, return_inverse=True)
-    uses, use = np.unique(row << 32 | sources.indices.to_numpy()[document], return_inverse=True)
-    (row_lang, row_term), (use_row, use_source) = np.divmod(rows, 1 << 32), np.divmod(uses, 1 << 32)
-
-    # A term takes part in every level up to the first whose prefixes are longer than it is.
-    levels = 1 + np.frexp(pc.binary_length(terms).to_numpy() // _FIRST_WIDTH)[1]
-    first_slot = offsets_of(levels[row_term])
-    slots = [first_slot[row[opens]] + level for level, opens in enumerate(_openings(document, term, terms, levels))]
-    per_source = [sources.dictionary.take(use_source), np.bincount(use, counts).astype(np.int64)]
-    return pa.record_batch(
-        {
-            "lang": langs.dictionary.take(row_lang),
-            "term": terms.take(row_term),
-            "occurrences": np.bincount(row, counts).astype(np.int64),
-            "openings": lists_of(np.bincount(np.concatenate(slots), minlength=first_slot[-1]), levels[row_term]),
-            "uses": lists_of(pa.StructArray.from_arrays(per_source, ["source", "count"]), np.bincount(use_row)),
-        }
-    )
-
-
-def _openings(document: np.ndarray, term: np.ndarray, terms: pa.Array, levels: np.ndarray) -> Iterator[np.ndarray]:
-    """Per level, which of the sorted (document, term) pairs is the first of its document with its prefix."""
-    pairs, prefix_of = np.arange(len(term)), np.zeros(len(terms), np.int64)
-    for level in range(levels.max(initial=1)):
-        pairs, taking_part = pairs[levels[term[pairs]] > level], levels > level
-        prefixes = pc.binary_slice(terms.filter(taking_part), 0, _FIRST_WIDTH << level)
-        prefix_of[taking_part] = prefixes.dictionary_encode().indices.to_numpy()
-        yield pairs[run_starts(document[pairs] << 32 | prefix_of[term[pairs]])]
+    (document, term), sizes = np.divmod(held, 1 << 32), pc.binary_length(terms).to_numpy()
+
+    lang, source = (texts[name].dictionary_encode().indices.to_numpy().astype(np.int64) for name in ("lang", "source"))
+    first_of_lang, first_of_group = map(_first_equal, (lang, lang << 32 | source))
+    for width in map(_width, count()):
+        if not len(term):
+            return
+        prefixes = pc.binary_slice(terms, 0, width).dictionary_encode()
+        prefix, is_whole = prefixes.indices.to_numpy()[term], sizes[term] < width
+        opens = run_starts(document << 32 | prefix)
+        stands_for = np.where(is_whole, first_of_group[document], first_of_lang[document])
+        rows, row, documents = np.unique((stands_for << 32 | prefix)[opens], return_inverse=True, return_counts=True)
+        example, tallied = rows >> 32, prefixes.dictionary.take(rows & 0xFFFFFFFF)
+        yield pa.table({
+            "lang": texts["lang"].take(example),
+            "source": texts["source"].take(pa.array(example, mask=pc.binary_length(tallied).to_numpy() == width)),
+            "term": tallied,
+            "documents": documents,
+            "count": np.bincount(row, np.add.reduceat(counts, opens)).astype(np.int64),
+        })
+        document, term, counts = document[~is_whole], term[~is_whole], counts[~is_whole]
+
+
+def _first_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the first that equals it."""
+    _, first, number = np.unique(values, return_index=True, return_inverse=True)
+    return first[number]
