@@ -2,15 +2,19 @@
 
 import math
 import random
+from itertools import pairwise
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_job_is_right, assert_same_rows, plan_of, settings
 from tests.odd_tables import odd_tables, pairs_text, write_tables
 from waymesh.functions.frames import estimated_bytes
+from waymesh.operators import partitioning
 from waymesh.operators import routing as routing_operators
+from waymesh.operators.neighbours import neighbour_counts
 from waymesh.operators.ordering import scan_in_order
 from waymesh.operators.skew import hot_keys, join_many_to_many, salted_join
 from waymesh.operators.topology import connect
@@ -145,6 +149,28 @@ def test_ways_with_several_hubs_count_each_neighbour_once(crowded, tmp_path):
     assert_job_is_right(connectivity.way_neighbour_counts, crowded, write_tables(tmp_path, stored_links=links))
 
 
+@pytest.mark.parametrize("nodes, ways_per_node", [(5000, 40), (1000, 36)], ids=["the same ways", "ever other ways"])
+def test_long_ways_side_by_side_are_counted_without_comparing_their_nodes(spark, nodes, ways_per_node):
+    chance = random.Random(7)
+    links = [(way, node) for node in range(1, nodes + 1) for way in chance.sample(range(40), ways_per_node)]
+    links += [(way, 0) for way in range(30, 2030)]
+    counts = neighbour_counts(spark.createDataFrame(links, "way_id BIGINT, node_id BIGINT"))
+    expected = [(way, 39 if way < 30 else 2029, int(way == 0)) for way in range(40)]
+    assert_same_rows(counts, expected + [(way, 1999, 30) for way in range(40, 2030)])
+
+
+def test_a_border_slides_however_far_the_next_junction_is():
+    """Three streets of 200 nodes join two junctions. The one at their end is in region 1, with a long road behind."""
+    streets = [[0, *range(1000 * street, 1000 * street + 200), 9000] for street in (1, 2, 3)]
+    edges = [edge for street in [*streets, range(9000, 9900)] for edge in pairwise(street)]
+    ends = dict(zip(("src", "dst"), zip(*edges)))
+    regions = {f"{end}_region": [int(node >= 9000 or node % 1000 >= 50) for node in own] for end, own in ends.items()}
+    limits = pa.table({"node": [0, None], "region": [None, 0], "room": [None, 600]})
+    moves = partitioning._slide_borders(pa.table(ends | regions), limits)
+    taken = moves["node_id"].to_pylist()
+    assert taken[:451] == [*(node for street in streets for node in street[51:-1]), 9000] and len(taken) <= 600
+
+
 def test_a_piece_too_long_for_a_task_is_thinned_as_if_it_were_whole(crowded, tmp_path, monkeypatch):
     chance = random.Random(5)
     turns = [2 * math.pi * step / 400 for step in range(400)]

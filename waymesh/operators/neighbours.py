@@ -12,16 +12,18 @@ from waymesh.sources.scratch import stage
 def neighbour_counts(links: DataFrame, hub_ways: int = 32) -> DataFrame:
     """Per way id of `links`, the exact number of other ways that share a node with it, and the lowest of them.
 
-    Ways are paired only at nodes with at most `hub_ways` ways. The ways of larger nodes, the hubs, are
-    counted from sizes, and a pair that also shares a hub is left to that count.
+    Ways are paired only at nodes with few ways. Those of the other nodes, the hubs, are counted from sizes, and a
+    pair that also shares a hub is left to that count. No node with `hub_ways` ways or fewer is a hub.
     """
     uses = stage(links.select("way_id", "node_id").distinct())
     nodes = uses.groupBy("node_id").agg(F.count("*").alias("size"), F.min("way_id").alias("lowest")).where("size > 1")
     shared = stage(salted_join(uses, nodes, "node_id"))
+    large = _large_nodes(shared.where(f"size > {hub_ways}"))
     largest_first = F.expr("sort_array(collect_list(struct(size, node_id)), false) AS hubs")
-    profiles = stage(shared.where(f"size > {hub_ways}").groupBy("way_id").agg(largest_first))
+    profiles = stage(large.where("is_hub").groupBy("way_id").agg(largest_first))
 
-    visitors = salted_join(shared.where(f"size <= {hub_ways}"), profiles, "way_id", how="left")
+    paired = union_all(shared.where(f"size <= {hub_ways}"), large.where("NOT is_hub"))
+    visitors = salted_join(paired.select("way_id", "node_id"), profiles, "way_id", how="left")
     meetings = visitors.groupBy("node_id").agg(
         F.expr("collect_list(named_struct('way_id', way_id, 'hubs', hubs.node_id)) AS ways")
     )
@@ -39,23 +41,33 @@ def neighbour_counts(links: DataFrame, hub_ways: int = 32) -> DataFrame:
     )
 
 
+def _large_nodes(uses: DataFrame) -> DataFrame:
+    """The uses of large nodes, and whether each node `is_hub`. Of nodes with the very same ways, one stands for all.
+
+    Pairing costs a way as much as the node has ways, and counting as much as the way has hubs. So a node is a hub
+    only if it has more ways than those have large nodes on average.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), "way_id")).alias(half) for half in ("high", "low"))
+    twins = uses.groupBy("node_id", "size").agg(*digests).groupBy("size", "high", "low")
+    uses = stage(salted_join(uses, twins.agg(F.min("node_id").alias("node_id")), "node_id", how="left_semi"))
+    loads = salted_join(uses, uses.groupBy("way_id").count(), "way_id").groupBy("node_id")
+    return stage(salted_join(uses, loads.agg(F.expr("count(*) > avg(count) AS is_hub")), "node_id"))
+
+
 def _hub_neighbours(profiles: DataFrame) -> DataFrame:
     """Per way, the `neighbours` at its hubs, each counted at the largest hub that the two share.
 
     At a hub, only the larger hubs of a way matter. Ways that agree in those form a party, and only parties are
     compared, so the k-th largest hub has 2^(k-1) of them at most, however many ways it has.
     """
-    calls = profiles.selectExpr("way_id", "hubs", "posexplode(hubs) AS (rank, hub)").selectExpr(
-        "way_id", "hub.node_id", "hub.size", "slice(hubs.node_id, 1, rank) AS larger"
+    calls = profiles.selectExpr("way_id", "hubs.node_id AS ids", "posexplode(hubs) AS (rank, hub)").selectExpr(
+        "way_id", "hub.*", "slice(ids, 1, rank) AS larger", "unhex(md5(string(slice(ids, 1, rank + 1)))) AS party"
     )
-    parties = stage(calls.where("size(larger) > 0").groupBy("node_id", "larger").agg(F.count("*").alias("members")))
-    by_hub = parties.withColumn("hub", F.explode("larger")).withColumn("hub_pair", F.concat_ws(" ", "node_id", "hub"))
-    others = by_hub.selectExpr("hub_pair", "larger AS other_larger", "members")
+    parties = calls.where("size(larger) > 0").groupBy("party", "node_id", "larger").agg(F.count("*").alias("members"))
+    by_hub = stage(parties).select("party", "members", "node_id", F.explode("larger").alias("hub"))
+    by_hub = by_hub.select("party", "members", F.concat_ws(" ", "node_id", "hub").alias("hub_pair"))
+    others = by_hub.withColumnRenamed("party", "other")
     meetings = join_many_to_many(by_hub.drop("members"), others, "hub_pair", crowd_size(profiles.sparkSession))
-    counted_before = (
-        meetings.where("array_intersect(larger, other_larger)[0] = hub")
-        .groupBy("node_id", "larger")
-        .agg(F.sum("members").alias("counted"))
-    )
-    hubs = salted_join(calls, counted_before, ["node_id", "larger"], how="left")
+    counted_before = meetings.drop("hub_pair").distinct().groupBy("party").agg(F.sum("members").alias("counted"))
+    hubs = salted_join(calls.drop("larger"), counted_before, "party", how="left")
     return hubs.groupBy("way_id").agg(F.expr("sum(size - coalesce(counted, 0)) - 1 AS neighbours"))

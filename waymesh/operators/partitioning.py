@@ -5,7 +5,6 @@ result is refined on the full network, node by node, so borders are equally fine
 """
 
 import math
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
 from waymesh.functions.geodesy import z_order
+from waymesh.functions.ragged import offsets_of, owners_of, ranges
 from waymesh.graph.blocks import Blocks, Graph, both_ways, nodes_of
 from waymesh.graph.components import component_labels, group_members
 from waymesh.graph.local import Block
@@ -27,8 +27,6 @@ from waymesh.sources.scratch import stage, stage_measured
 _MOST_CELLS = 2048
 _CELLS_PER_REGION = 64
 _DIRECTIONS = 24
-_SWEEPS = 4
-_STEPS_PER_SWEEP = 12
 
 
 def balanced_regions(network: Network, regions: int, slack: float) -> DataFrame:
@@ -119,24 +117,39 @@ def _refine_borders(network: Network, graph: Graph, nodes: DataFrame, capacity:
 
 
 def _slide_borders(edges: pa.Table, limits: pa.Table) -> pa.Table:
-    """Let each region in turn take neighbours at no cost. A border slides along streets until two of them meet."""
+    """Let each region in turn take neighbours at no cost, until a whole round of turns lowers the cut no more.
+
+    A border slides along streets, however long, until two of them meet.
+    """
     block, rooms = Block.of(edges), limits.filter(limits["room"].is_valid())
-    room = Counter(dict(zip(rooms["region"].to_pylist(), rooms["room"].to_pylist())))
+    room = np.zeros(_MOST_CELLS, np.int64)
+    room[rooms["region"].to_numpy()] = rooms["room"].to_numpy()
     is_free = ~block.marked(limits.filter(limits["node"].is_valid()))
     tails, heads = np.r_[block.src, block.dst], np.r_[block.dst, block.src]
     before = np.zeros(len(block.nodes), np.int32)
     before[tails] = np.r_[edges["src_region"].to_numpy(), edges["dst_region"].to_numpy()]
-    region = before.copy()
-    for taker in sorted(room) * _SWEEPS:
-        for _ in range(_STEPS_PER_SWEEP):
-            pull = np.bincount(tails, region[heads] == taker)
-            gain = pull - np.bincount(tails, region[heads] == region[tails])
-            movers = np.flatnonzero(is_free & (region != taker) & (pull > 0) & (gain >= 0))
-            if not len(movers := movers[np.argsort(-gain[movers], kind="stable")][: room[taker]]):
-                break
-            room.update(dict(enumerate(np.bincount(region[movers]).tolist())))
-            room[taker] -= len(movers)
-            region[movers] = taker
+    region, degree, by_tail = before.copy(), np.bincount(tails), heads[np.argsort(tails)]
+    first_neighbour = offsets_of(degree)
+
+    def neighbours(nodes: np.ndarray) -> np.ndarray:
+        return by_tail[ranges(first_neighbour[nodes], degree[nodes])]
+
+    def lowers_cut(taker: int) -> bool:
+        front, has_gained = heads[region[tails] == taker], False
+        while len(front):
+            front = np.unique(front[is_free[front] & (region[front] != taker)])
+            owner, beside = owners_of(degree[front]), region[neighbours(front)]
+            gain = np.bincount(owner, beside == taker) - np.bincount(owner, beside == region[front][owner])
+            chosen = np.argsort(-gain, kind="stable")[: min(room[taker], np.count_nonzero(gain >= 0))]
+            movers = front[chosen]
+            np.add.at(room, region[movers], 1)
+            room[taker], region[movers], front = room[taker] - len(movers), taker, neighbours(movers)
+            # Two neighbours that move together save the edge between them, which neither has counted.
+            has_gained |= gain[chosen].any() or np.isin(front, movers).any()
+        return has_gained
+
+    while sum(map(lowers_cut, sorted(rooms["region"].to_pylist()))):
+        pass
     return pa.table({"node_id": block.nodes[region != before], "moved_to": region[region != before]})
 
 
