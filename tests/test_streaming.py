@@ -10,6 +10,7 @@ from tests.brute_force import feeds, terms
 from tests.brute_force.tables import Tables, row_links
 from tests.comparing import assert_same_rows, rows_of, settings
 from waymesh.session import run_together
+from waymesh.sources import change_table
 from waymesh.sources.change_table import BUCKET_ROWS, ChangeTable
 from waymesh.sources.dataset import read_table
 from waymesh.streaming.monitoring import Activity, Changesets, Conflicts
@@ -155,3 +156,23 @@ def test_an_edit_of_one_way_opens_a_small_share_of_the_files(spark, small, tmp_p
     fresh = feeds.rebuilt(tables.input_ways, [edit])
     link_counts = [(node, len(links)) for node, links in fresh.by_node.items()]
     assert_same_rows(live.nodes.read().select("node_id", "link_count"), link_counts)
+
+
+def rows_read_by(result):
+    """The rows that the file scans of a collected result have delivered."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scan for scan in map(leaves.apply, range(leaves.size())) if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_scattered_keys_read_a_small_share_of_a_large_table(spark, tmp_path, monkeypatch):
+    size, step = 3_000_000, 6007
+    table = ChangeTable(spark, str(tmp_path), {"key": "BIGINT", "value": "BIGINT"}, ["key"], found_by=["key"])
+    table.create(spark.range(size).selectExpr("id AS key", "3 * id AS value"))
+    keys, expected = spark.range(0, size, step).toDF("key"), [(key, 3 * key) for key in range(0, size, step)]
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read(matching=keys)
+        assert_same_rows(found.collect(), expected)
+    assert len(expected) == 500 and 0 < rows_read_by(found) < 0.1 * size
+    monkeypatch.setattr(change_table, "_MOST_PUSHED_SLOTS", 2)
+    assert_same_rows(table.read(matching=keys.where(f"key < {3 * step}")), expected[:3])

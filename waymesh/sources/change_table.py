@@ -13,6 +13,10 @@ from waymesh.sources.schemas import Schema, ddl
 
 BUCKET_ROWS = "spark.waymesh.bucketRows"
 _COMMITTED = re.compile(r"(base|change)-(\d+)\.committed")
+_SLOTS_PER_BUCKET = 1 << 14
+_ROW_GROUP_ROWS = 512
+# A lookup with more slots than this reads its buckets whole.
+_MOST_PUSHED_SLOTS = 100_000
 
 
 class ChangeTable:
@@ -25,8 +29,9 @@ class ChangeTable:
     After `compact_after` batches the table is folded into a new base. Older folders are left for readers
     that still use them, and may be expired from outside.
 
-    A base is cut into buckets of even size by the columns that rows are `found_by`. A lookup on those opens only
-    the buckets that it needs.
+    A large base is cut into slots of a few rows, by a hash of the columns that rows are `found_by`. Slots lie in order
+    in small row groups, in buckets of even size. A lookup on those columns opens only the buckets of its slots, and
+    Parquet reads only the row groups whose dictionary has one of them.
     """
 
     def __init__(
@@ -55,27 +60,40 @@ class ChangeTable:
     def _scan(self, paths: list[str], schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(*paths).select(*schema)
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.found_by), buckets).alias("bucket")
+    def _slot(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.found_by), buckets * _SLOTS_PER_BUCKET).alias("base_slot")
 
-    def _base_paths(self, batch: int, matching: DataFrame | None) -> list[str]:
-        """The folders of a base that can hold rows which match."""
+    def _base(self, batch: int, matching: DataFrame | None) -> DataFrame:
+        """The part of a base that can hold rows which match."""
         path = self._path("base", batch)
         can_prune = matching is not None and set(self.found_by) <= set(matching.columns)
         buckets = int(self._files.read_text(f"{path}/_buckets")) if can_prune else 1
         if buckets == 1:
-            return [path]
-        wanted = self._typed(matching, self.found_by).select(self._bucket(buckets)).distinct().collect()
-        return list(filter(self._files.exists, (f"{path}/bucket={row.bucket}" for row in wanted)))
+            return self._scan([path], self.schema)
+        wanted = self._typed(matching, self.found_by).select(self._slot(buckets)).distinct()
+        slots = [slot for (slot,) in wanted.orderBy("base_slot").limit(_MOST_PUSHED_SLOTS + 1).collect()]
+        if len(slots) > _MOST_PUSHED_SLOTS:
+            slots, opened = [], {row[0] for row in wanted.selectExpr(f"base_slot % {buckets}").distinct().collect()}
+        else:
+            opened = {slot % buckets for slot in slots}
+        folders = {f"bucket={bucket}" for bucket in opened}
+        paths = [child.path for child in self._files.children(path) if child.name in folders]
+        if not slots or not self._files.exists(f"{path}/_slotted"):
+            return self._scan(paths, self.schema)
+        rows = self._scan(paths, self.schema | {"base_slot": "BIGINT"})
+        return rows.where(f"base_slot IN ({', '.join(map(str, slots))})").drop("base_slot")
 
     def _write_base(self, batch: int, rows: DataFrame) -> None:
         path, bucket_rows = self._path("base", batch), int(self.spark.conf.get(BUCKET_ROWS, "500000"))
-        buckets = max(math.ceil(rows.count() / bucket_rows), 1) if self.found_by else 1
+        buckets, writer = max(math.ceil(rows.count() / bucket_rows), 1) if self.found_by else 1, rows.write
         if buckets > 1:
-            rows = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=["bucket"] if buckets > 1 else None)
+            placed = rows.select("*", self._slot(buckets)).withColumn("bucket", F.col("base_slot") % buckets)
+            writer = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "base_slot").write
+            writer = writer.partitionBy("bucket").option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
         self._files.write_text(f"{path}/_buckets", str(buckets))
+        if buckets > 1:
+            self._files.write_text(f"{path}/_slotted", "")
         self._files.write_text(f"{path}.committed", "")
 
     def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,7 +117,7 @@ class ChangeTable:
             return rows.select(*self.schema)
 
         base, batches = self._versions(before)
-        rows = self._scan([path for batch in base for path in self._base_paths(batch, matching)], self.schema)
+        rows = self._base(base[0], matching) if base else self._scan([], self.schema)
         paths = [self._path("change", batch) for batch in batches]
         if not self.key or not batches:
             return wanted(rows.union(self._scan(paths, self.schema)) if batches else rows)
