@@ -18,6 +18,7 @@ from waymesh.plans.input_quality import dump_report
 from waymesh.sources import schemas
 from waymesh.sources.csv_records import csv_records
 from waymesh.sources.dataset import read_table
+from waymesh.sources.dump_script import DumpScript
 from waymesh.sources.dumps import DumpStore, read_dump, write_dump
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -189,3 +190,43 @@ def test_the_command_line_turns_dumps_into_dumps_that_psql_can_load(spark, tmp_p
     ]
     declared = '("way_id" bigint, "arc_uuid" uuid, "geom" geometry, "tags" text)'
     assert declared in (tmp_path / "topo_ways.copy" / "_load.sql").read_text()
+
+
+SCRIPT = """-- PostgreSQL database dump
+CREATE TABLE public.input_ways (tags jsonb, osm_id integer NOT NULL, "Seen, by" text, arc_uuid uuid, geom geometry);
+
+COPY public.remarks (remark) FROM stdin;
+COPY public.input_ways (osm_id) FROM stdin;
+\\.
+
+COPY public.input_ways (tags, osm_id, "Seen, by", arc_uuid, geom) FROM stdin;
+{ways}
+{{}}\tx\t\\N\tu\t\\N
+\\.
+
+COPY archive.remarks (remark) FROM stdin;
+\\.
+COPY "My maps".input_points (geom, tags) FROM stdin;
+0101000020E610000000000000000000400000000000004840\t{{"a": "b"}}
+\\.
+"""
+
+
+def test_a_whole_pg_dump_script_is_converted_by_many_tasks(spark, tmp_path):
+    ways = [(way, "u", f"LINESTRING(2 48,3 {way})", None) for way in range(40)]
+    text = SCRIPT.format(ways="\n".join(f"\\N\t{way}\tme\t{uuid}\t{geom}" for way, uuid, geom, _ in ways))
+    (path := tmp_path / "roads.sql").write_text(text)
+    (tmp_path / "config.json").write_text(building.TEXT_CONFIG)
+    script, targets = DumpScript(spark, str(path)), ["-t", str(tmp_path), "-o", str(tmp_path / "out.osm")]
+    with in_splits_of(spark, 97):
+        told = run(spark, parser().parse_args(["convert", "-c", f"{tmp_path}/config.json", "-d", str(path), *targets]))
+        assert_same_rows(script.scan("INPUT_WAYS", schemas.WAYS).rows, ways)
+    assert told.startswith("41 nodes and 40 ways") and "; 1 rows refused" in told
+    assert parsed_file(tmp_path / "out.osm")[1][0][3:] == ("48", "2", None, "a=b")
+    assert rows_of(script.load("public.remarks")) == [("COPY public.input_ways (osm_id) FROM stdin;",)]
+    assert script.exists('"My maps".input_points') and not script.exists("public.input_points")
+    with pytest.raises(ValueError, match="2 tables named"):
+        script.load("remarks")
+    path.write_text(text.removesuffix("\\.\n"))
+    with pytest.raises(ValueError, match="cut short"):
+        script.load("input_points")

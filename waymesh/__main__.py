@@ -14,13 +14,14 @@ from waymesh.functions.xml import XmlStyle
 from waymesh.plans import all_jobs
 from waymesh.session import session_builder
 from waymesh.sources.database import DatabaseStore
+from waymesh.sources.dump_script import DumpScript
 from waymesh.sources.dumps import DumpStore
 from waymesh.sources.osm_import import import_osm
 from waymesh.sources.single_file import SERIAL_COPY
 from waymesh.sources.stores import CatalogStore, FolderStore, TableStore
 from waymesh.sources.topology_tables import TopologyNames
 
-_LOCATIONS = "a folder of Parquet tables, 'dumps:' and a folder of dumps, a JDBC URL, or 'catalog'"
+_LOCATIONS = "a folder of Parquet tables, 'dumps:' and a folder of dumps, a pg_dump .sql, a JDBC URL, or 'catalog'"
 
 
 def open_store(spark: SparkSession, location: str, buckets: int | None = None) -> TableStore:
@@ -28,6 +29,8 @@ def open_store(spark: SparkSession, location: str, buckets: int | None = None) -
         return DatabaseStore(spark, location)
     if location.startswith("dumps:"):
         return DumpStore(spark, location.removeprefix("dumps:"))
+    if location.endswith(".sql"):
+        return DumpScript(spark, location)
     return CatalogStore(spark, buckets) if location == "catalog" else FolderStore(spark, location)
 
 

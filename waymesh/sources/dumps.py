@@ -50,26 +50,30 @@ def read_dump(spark: SparkSession, path: str, dump_format: DumpFormat, schema: S
     all their columns, not just by those that a job uses.
     """
     if dump_format == "copy":
-        records = stage(_copy_rows(spark, path, schema))
+        records = stage(copy_rows(spark.read.text(path), schema))
     elif dump_format == "csv":
         records = _csv_rows(spark, path, schema)
     else:
         records = stage(spark.read.schema(f"{ddl(schema)}, _record STRING").options(**_KEEP_UNREADABLE).json(path))
-    return Scan(records.where("_record IS NULL").select(*schema), records.selectExpr("_record AS record").dropna())
+    return split_unreadable(records)
+
+
+def split_unreadable(records: DataFrame) -> Scan:
+    return Scan(records.where("_record IS NULL").drop("_record"), records.selectExpr("_record AS record").dropna())
 
 
 def _bytes_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.hex(name) for name, kind in rows.dtypes if kind == "binary"})
 
 
-def _copy_rows(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def copy_rows(lines: DataFrame, schema: Schema) -> DataFrame:
     """Each line's columns and, if it has too few or too many fields or one does not fit its type, its `_record`."""
-    lines = spark.read.text(path).where(F.col("value") != END_OF_DATA)
+    lines = lines.where(F.col("value") != END_OF_DATA)
     values = {name: f"try_cast(get(fields, {at}) AS {kind})" for at, (name, kind) in enumerate(schema.items())}
     fitting = (f"(get(fields, {at}) IS NULL OR {value} IS NOT NULL)" for at, value in enumerate(values.values()))
     is_sound = " AND ".join([f"size(fields) = {len(schema)}", "is_valid_utf8(concat_ws(' ', fields))", *fitting])
     return with_computed(lines, fields=copy_fields("value")).selectExpr(
-        *(f"{value} AS {name}" for name, value in values.items()),
+        *(f"{value} AS `{name}`" for name, value in values.items()),
         f"if({is_sound}, NULL, make_valid_utf8(value)) AS _record",
     )
 
@@ -128,4 +132,4 @@ class DumpStore(FolderStore):
         parts = [child.name for child in files.children(path) if child.name.startswith("part-")]
         files.write_text(f"{path}/_load.sql", PostGis().load_script(name, columns, plain, key, parts))
         self.write_note(f"{name}_columns", ddl(columns))
-        return _copy_rows(self.spark, path, columns).select(*columns)
+        return copy_rows(self.spark.read.text(path), columns).select(*columns)

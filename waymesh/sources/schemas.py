@@ -31,6 +31,10 @@ POINT_EDITS: Schema = _EDIT | POINTS
 _OTHER_NAMES = {"osrm_way_id": "way_id", "osrm_node_id": "node_id", "abscisse": "lon", "ordonnee": "lat"}
 
 
+def standard_name(column: str) -> str:
+    return _OTHER_NAMES.get(column.lower(), column.lower())
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 

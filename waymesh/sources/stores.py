@@ -22,6 +22,12 @@ class Scan(NamedTuple):
     rows: DataFrame
     unreadable: DataFrame | None = None
 
+    def whole(self, table: str) -> DataFrame:
+        """The rows, for a caller that has no place for unreadable records. Those are an error."""
+        if self.unreadable is not None and (example := self.unreadable.first()):
+            raise ValueError(f"{table} has records that cannot be read, such as {example.record[:200]!r}")
+        return self.rows
+
 
 class Replacement:
     """Tables that are replaced together. `tables` has each as stored, by name."""
@@ -43,6 +49,12 @@ def _digest(*tables: DataFrame) -> str:
     return "{} {}".format(*union_all(*hashes).agg(F.count("*"), F.sum("hash")).collect()[0])
 
 
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """Text that follows from the names, sizes and times of all files under some paths. None of them is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return _digest(files.select("path", "length", F.unix_micros("modificationTime")))
+
+
 class TableStore(ABC):
     """Named tables that can be read and replaced, and short named notes beside them."""
 
@@ -69,11 +81,8 @@ class TableStore(ABC):
         return Scan(conform(self.load(name), schema, name, optional))
 
     def read(self, name: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
-        """Like `scan`, for a caller that has no place for unreadable records. They are an error."""
-        rows, unreadable = self.scan(name, schema, optional)
-        if unreadable is not None and (example := unreadable.first()):
-            raise ValueError(f"{name} has records that cannot be read, such as {example.record[:200]!r}")
-        return rows
+        """The rows of a `scan` that must not have unreadable records."""
+        return self.scan(name, schema, optional).whole(name)
 
     def bucketed_links(self, name: str) -> BucketedLinks | None:
         """A link table's layout, if that lets it meet the nodes without a shuffle."""
@@ -158,9 +167,7 @@ class FolderStore(TableStore):
         return Files(self.spark).exists(self.path(name))
 
     def version(self, *names: str) -> str:
-        """It follows from the paths, sizes and times of the files, none of which is opened."""
-        files = self.spark.read.load(list(map(self.path, names)), "binaryFile", recursiveFileLookup=True)
-        return _digest(files.select("path", "length", F.unix_micros("modificationTime")))
+        return files_version(self.spark, list(map(self.path, names)))
 
     def note(self, name: str) -> str | None:
         files, path = Files(self.spark), f"{self.folder}/{name}.txt"
