@@ -52,7 +52,7 @@ def audit_sources(
 
     A null `text`, `lang` or `source` is the empty string. A group without terms still has its pairs, whose value is
     0 if the language keeps no term. Every row is a document, so a repeated row counts again. Other columns are
-    ignored; no rows give no rows. A worker needs about 40 times the bytes of its longest text, or of 4 MB.
+    ignored; no rows give no rows. A worker needs about 150 MB, and 15 times the bytes of its longest text.
     """
     counts = frequent_terms(docs, min_documents)
     groups = _groups(docs, counts)

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all
 from waymesh.functions.ragged import owners_of, run_starts
 from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, in_slices, whole_text
-from waymesh.operators.skew import salted_join
 from waymesh.sources.scratch import stage, stage_measured
 
 _SEPARATORS = ASCII_NON_ALPHANUMERIC + b"0123456789"
-_SLICE_BYTES = 4 << 20
-_SLICES_PER_TALLY = 6
+_SLICE_BYTES = 2 << 20
+_SLICES_PER_TALLY = 5
 _ROWS_PER_BATCH = 50_000
 _TALLY = "level BIGINT, lang STRING, source STRING, term BINARY, documents BIGINT, count BIGINT"
 
@@ -48,7 +47,8 @@ def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
         prefixes = tallies.where(F.col("level") == level)
         if parents is not None:
             children = prefixes.withColumn("parent", F.substring("term", 1, _width(level - 1)))
-            prefixes = salted_join(children, parents, ["parent", "lang"], how="left_semi")
+            # Both sides are stored tables, so adaptive execution splits a prefix that many terms share.
+            prefixes = children.join(parents, ["parent", "lang"], "left_semi")
         counted = prefixes.repartition("term", "lang").groupBy("term", "lang", "source").agg(
             F.sum("count").alias("count"),
             F.sum(F.sum("documents")).over(all_sources).alias("documents"),
