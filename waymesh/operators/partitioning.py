@@ -117,7 +117,7 @@ def _refine_borders(network: Network, graph: Graph, nodes: DataFrame, capacity:
 
 
 def _slide_borders(edges: pa.Table, limits: pa.Table) -> pa.Table:
-    """Let each region in turn take neighbours at no cost, until a whole round of turns lowers the cut no more.
+    """Let each region in turn take neighbours at no cost, until a whole sweep over them lowers the cut no more.
 
     A border slides along streets, however long, until two of them meet.
     """

@@ -88,17 +88,17 @@ def export_from_buckets(
 def import_osm_xml(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """Turn an OSM XML file into the tables `input_ways` and `input_points`, ready to convert again, and list both.
+    """Turn an OSM XML file into the raw tables `imported_ways` and `imported_points`, and list both.
 
     Without a `path` the stored topology is exported first, which shows what a round trip keeps of it.
     """
-    target = output_store(spark, output_dir)
-    import_osm(path or _exported(spark, data_dir, target.folder), target, "input_ways", "input_points")
-    tags = joined_tags(F.expr(in_export_order(entries_sql("tags"))))
+    target, names = output_store(spark, output_dir), ("imported_ways", "imported_points")
+    import_osm(path or _exported(spark, data_dir, target.folder), target, *names)
+    ways, points = map(target.load, names)
     return union_all(
-        target.load("input_ways").selectExpr("'way' AS kind", "osm_id AS id", "geom", "missing_refs", "tags"),
-        target.load("input_points").selectExpr("'node' AS kind", "node_id AS id", "geom", "0 AS missing_refs", "tags"),
-    ).withColumn("tags", tags)
+        ways.selectExpr("'way' AS kind", "osm_id AS id", "geom", "missing_refs", "tags"),
+        points.selectExpr("'node' AS kind", "node_id AS id", "geom", "0 AS missing_refs", "tags"),
+    ).withColumn("tags", joined_tags(F.expr(in_export_order(entries_sql("tags")))))
 
 
 def export_osm_pbf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

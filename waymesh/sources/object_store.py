@@ -1,4 +1,4 @@
-"""Joining part files into one object by a multipart upload, with no byte passing through the driver.
+"""Joining part files into one object by a multipart upload, with no byte passing through this process.
 
 The store itself copies every range that is large enough to be a part of the upload. Smaller neighbours, such as a
 document's header, are read and sent up together by an executor. The object appears only when the upload completes.
