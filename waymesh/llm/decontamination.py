@@ -29,7 +29,7 @@ def find_contamination(
 
     A null text has no words, on either side. An item with a null id hits words but is not listed, and a repeated
     id is listed once. Each document row, repeated or not, gives one row. Other columns are ignored, and an empty
-    benchmark hits nothing.
+    benchmark hits nothing. A worker needs about 15 times the bytes of its longest text, or of 4 MB.
     """
     if isinstance(corpus, DataFrame):
         corpus = PositionalIndex.build(corpus, scratch_folder(corpus.sparkSession, "index").path)

@@ -1,11 +1,13 @@
 """A positional inverted index as a Parquet table, and phrase search in it.
 
 The corpus is cut into segments of a few megabytes, and the table has one row per segment and term. So building
-it shuffles nothing, and the commonest word's postings are spread as evenly as the corpus itself.
+it shuffles nothing, and the commonest word's postings are spread as evenly as the corpus itself. A segment's rows
+lie together, so it is searched by the task that reads it, and only one that a file split cuts in two is shuffled.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from waymesh.functions.frames import union_all
 from waymesh.functions.ragged import bounded_slices, offsets_of, ranges, run_starts
@@ -21,10 +25,12 @@ from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, broadcast,
 from waymesh.sources.scratch import stage, stage_measured
 
 SEGMENT_BYTES = 4 << 20
-PHRASE_BLOCK_BYTES = 16 << 20
+PHRASE_BLOCK_BYTES = 256 << 20
 
-# This term takes one position before each document. Its row also lists the segment's documents.
+# This term takes one position before each document. Its row opens the segment and lists its documents.
 _BORDER = ""
+# This term has no positions. Its row closes the segment.
+_CLOSING = " "
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CANDIDATES_AT_ONCE = 1 << 19
 _NOWHERE = 1 << 31
@@ -66,7 +72,8 @@ class PositionalIndex:
 
         A row has `segment`, `ordinal`, the phrase's `item_id`, the word offsets `start` and `end`, and whether the
         match `is_exact`. Touching matches of one item and exactness may be merged. Phrases are sent to the
-        segments in blocks of about `block_bytes`, one block after another, so there may be any number of them.
+        segments in blocks of about `block_bytes`, and each block is one pass over the index. The default holds some
+        two million phrases of ten words, which take a third of that in a worker.
         """
         phrases, measured = stage_measured(
             phrases.select("item_id", "words").where("size(words) > 0").distinct(),
@@ -84,13 +91,36 @@ class PositionalIndex:
         def search_segment(postings: pa.Table) -> pa.Table:
             return _search_segment(postings, shared.value, slop)
 
-        needed = self.postings.join(F.broadcast(numbers), "term").select("segment", "number", "gaps")
+        def search_whole_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for postings in _by_segment_and_split(batches):
+                is_whole = (postings["number"][0].as_py(), postings["number"][-1].as_py()) == (0, 1)
+                rows = search_segment(postings) if is_whole else postings.drop_columns("split")
+                yield from pa.concat_tables([either.empty_table(), rows], promote_options="permissive").to_batches()
+
+        stored = self.postings.select("segment", "term", "gaps", F.col("_metadata.file_block_start").alias("split"))
+        needed = stored.join(F.broadcast(numbers), "term").drop("term")
         found = f"segment BIGINT, ordinal INT, item_id {block.dtypes[0][1]}, start BIGINT, end BIGINT, is_exact BOOLEAN"
-        matches = stage(needed.groupBy("segment").applyInArrow(search_segment, found))
+        found_or_left = StructType.fromDDL(f"{found}, number BIGINT, gaps BINARY")
+        either = to_arrow_schema(found_or_left)
+        rows, measured = stage_measured(needed.mapInArrow(search_whole_segments, found_or_left), left=F.count("number"))
+        matches = rows.where("number IS NULL").drop("number", "gaps")
+        if measured["left"]:
+            cut = rows.where("number IS NOT NULL").select("segment", "number", "gaps")
+            matches = matches.union(stage(cut.groupBy("segment").applyInArrow(search_segment, found)))
         shared.unpersist()
         return matches
 
 
+def _by_segment_and_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.union1d(*(run_starts(batch[name].to_numpy()) for name in ("segment", "split")))
+        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    every_piece = (piece for batch in batches for piece in pieces(batch))
+    for _, own in groupby(every_piece, lambda piece: (piece["segment"][0], piece["split"][0])):
+        yield pa.Table.from_batches(own)
+
+
 def _segment_postings(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row per term, with the `gaps` between its positions as little-endian 32-bit numbers."""
     words = Words.of(Packed.of(docs["text"]).ascii_lower(), ASCII_NON_ALPHANUMERIC)
@@ -102,10 +132,10 @@ def _segment_postings(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     gaps[firsts] = positions[firsts]
     listed = pa.StructArray.from_arrays([docs["doc_id"], pa.array(words.counts)], ["doc_id", "n_words"])
     return pa.record_batch({
-        "segment": np.full(len(firsts), segment),
-        "term": pa.concat_arrays([pa.array([_BORDER]), terms]),
-        "gaps": Packed(gaps.tobytes(), 4 * np.r_[firsts, len(keys)]).array().cast(pa.binary()),
-        "documents": pa.ListArray.from_arrays(np.r_[0, np.full(len(firsts), len(listed))], listed),
+        "segment": np.full(len(firsts) + 1, segment),
+        "term": pa.concat_arrays([pa.array([_BORDER]), terms, pa.array([_CLOSING])]),
+        "gaps": Packed(gaps.tobytes(), 4 * np.r_[firsts, len(keys), len(keys)]).array().cast(pa.binary()),
+        "documents": pa.ListArray.from_arrays(np.r_[0, np.full(len(firsts) + 1, len(listed))], listed),
     })
 
 
@@ -118,15 +148,25 @@ class _Phrases(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table) -> tuple["_Phrases", pa.Array]:
-        """The phrases, and the terms by number. The border is term 0."""
+        """The phrases, and the terms by number. The border is term 0, and the closing term 1."""
         words = rows["words"].combine_chunks()
         lengths = words.value_lengths().to_numpy()
-        encoded = pa.concat_arrays([pa.array([_BORDER]), words.flatten().cast(pa.string())]).dictionary_encode()
-        terms = np.full((len(lengths), lengths.max(initial=1)), -1)
-        terms[np.arange(terms.shape[1]) < lengths[:, None]] = encoded.indices.to_numpy()[1:]
+        marks = pa.array([_BORDER, _CLOSING])
+        encoded = pa.concat_arrays([marks, words.flatten().cast(pa.string())]).dictionary_encode()
+        terms = np.full((len(lengths), lengths.max(initial=1)), -1, np.int32)
+        terms[np.arange(terms.shape[1]) < lengths[:, None]] = encoded.indices.to_numpy()[len(marks) :]
         items = rows["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
         return cls(terms, items.indices.to_numpy().astype(np.int64), items.dictionary), encoded.dictionary
 
+    def made_of(self, numbers: np.ndarray) -> "_Phrases":
+        """The phrases that have no term but those of `numbers`."""
+        is_present = np.zeros(numbers.max() + 3, bool)
+        is_present[numbers] = is_present[-1] = True
+        rows = np.arange(len(self.terms))
+        for column in self.terms.T:
+            rows = rows[is_present[np.minimum(column[rows], len(is_present) - 2)]]
+        return self._replace(terms=self.terms[rows].astype(np.int64), item=self.item[rows])
+
 
 class _Lists(NamedTuple):
     """A segment's posting lists as one sorted array, each key a term's number above a position."""
@@ -178,6 +218,7 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _search_segment(postings: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
+    phrases = phrases.made_of(postings["number"].to_numpy())
     lists, lengths = _Lists.of(postings), (phrases.terms >= 0).sum(axis=1)
     starts = ends = np.zeros(0, np.int64)
     for phrase, start, end in _occurrences(lists, phrases.terms, slop):
