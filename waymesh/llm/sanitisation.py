@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.ragged import owners_of, run_starts
 from waymesh.llm.identifiers import DETECTORS, Detector, Mention, find_mentions
 from waymesh.llm.texts import ASCII_NON_ALPHANUMERIC, Packed, Words, in_slices, map_texts, whole_text
 from waymesh.operators.skew import join_many_to_many, salted_join
-from waymesh.sources.scratch import stage, stage_measured
+from waymesh.sources.scratch import stage, stage_counted, stage_measured
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 _WORD = re.compile(f"[^{re.escape(ASCII_NON_ALPHANUMERIC.decode())}]+")
@@ -32,6 +33,8 @@ _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _COUNTED_BYTES = 4 << 20
 # The 64-bit words of the bitmap, and so the most rows that are ever broadcast.
 _SIEVE_WORDS = 1 << 20
+# A text with more entities than this is a directory, whose terms are not paired with each of them.
+_DIRECTORY_ENTITIES = 8
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,8 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     `removed` if the general form is risky as well. Documents that mention nothing stay as they are.
 
     A null text is empty. Repeated rows each get their row and each count in the probabilities. Spans that tie
-    in their start follow the order of the detectors. Other columns are ignored; no rows give no rows.
+    in their start follow the order of the detectors. Other columns are ignored; no rows give no rows. A worker needs
+    about 20 times the bytes of its longest text, or of 4 MB.
     """
     rows = docs.select("doc_id", whole_text().alias("text"))
     tested = map_texts(rows, partial(_has_mentions, protection), "is_exposed BOOLEAN", rows.columns)
@@ -105,9 +109,38 @@ def _candidates(rows: DataFrame, contents: DataFrame, documents: int, protection
     frequencies = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     rare = stage(frequencies.where(F.col("with_term").between(1, measured["widest"] or 0)))
     terms = stage(salted_join(stage(_sieved(held, rare)), rare, "term"))
+    sizes = entities.groupBy("text_key").count()
+    directories, found = stage_counted(sizes.where(F.col("count") > _DIRECTORY_ENTITIES).select("text_key"))
+    return _pairs_around(directories, entities, terms) if found else _pairs(entities, terms)
+
+
+def _pairs(entities: DataFrame, terms: DataFrame) -> DataFrame:
     return join_many_to_many(entities, terms, "text_key").where("with_term <= reach").drop("reach")
 
 
+def _pairs_around(directories: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pairs that mark the same terms as all pairs would, without the product of a directory's entities and terms.
+
+    A pair that meets in an ordinary text is looked up in its term's directories. Any other pair meets in directories
+    alone, and there a term tells the more, and the more surely, the rarer the entity is. So of the entities with
+    the same directories the rarest stands for all, under a name of its own that is counted in those texts only.
+    """
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [stage(salted_join(rows, directories, "text_key", how=how)) for how in ("left_anti", "left_semi")]
+
+    (plain_entities, listed_entities), (plain_terms, listed_terms) = split(entities), split(terms)
+    plain = stage(_pairs(plain_entities, plain_terms))
+    asked = join_many_to_many(stage(plain.select("entity", "term").distinct()), listed_terms, "term")
+    looked_up = salted_join(stage(asked), listed_entities.drop("reach"), ["text_key", "entity"])
+
+    listings = listed_entities.groupBy("entity", "with_entity").agg(F.bit_xor("text_key").alias("keys"))
+    rarest = listings.groupBy("keys").agg(F.expr("min(struct(with_entity, entity)).entity AS entity"))
+    standing = salted_join(listed_entities, rarest, "entity", how="left_semi")
+    standing = stage(standing.withColumn("entity", F.concat(F.lit("\0"), "entity")))
+    return union_all(plain, looked_up, _pairs(standing, listed_terms))
+
+
 def _counted_entities(contents: DataFrame) -> DataFrame:
     """Per text, each `entity` and the number of documents `with_entity`.
 
@@ -174,7 +207,8 @@ def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of each wanted `term`, and of those that share its bit in a bitmap of fixed size, without a shuffle."""
     word, bit = F.expr(f"pmod(shiftright(xxhash64(term), 6), {_SIEVE_WORDS}) AS word"), "int(xxhash64(term) & 63)"
     sieve = stage(wanted.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits")))
-    return rows.select("*", word).join(F.broadcast(sieve), "word").where(f"getbit(bits, {bit}) = 1").select(rows.columns)
+    with_bits = rows.select("*", word).join(F.broadcast(sieve), "word")
+    return with_bits.where(f"getbit(bits, {bit}) = 1").select(rows.columns)
 
 
 def _mentions(texts: pa.Array, detectors: Sequence[Detector]) -> Iterator[list[Mention]]:
