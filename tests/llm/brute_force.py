@@ -231,3 +231,39 @@ def run_summary(words):
     best = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
     described = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
     return len(runs), *described, sha256("".join("{},{},{}\n".format(*run) for run in runs)), sha256(collapsed)
+
+
+def sanitised_spans(texts, max_disclosure=0.9, significance=0.05):
+    """Each text's e-mail addresses and the words that disclose one of them, from every pair of the two."""
+
+    def is_risky(entity, term):
+        total, own, other, both = map(len, (texts, holders[entity], holders[term], holders[entity] & holders[term]))
+        if own == total or math.log(both * total / (own * other)) / math.log(total / own) <= max_disclosure:
+            return False
+        ways = sum(math.comb(own, shared) * math.comb(total - own, other - shared) for shared in range(both, other + 1))
+        return ways / math.comb(total, other) <= significance
+
+    holders, contents = defaultdict(set), []
+    for number, text in enumerate(map(lower, texts)):
+        mentions = list(re.finditer(PERSONAL["email"][0], text))
+        words = list(re.finditer("[a-z0-9]+", re.sub(PERSONAL["email"][0], lambda found: " " * len(found[0]), text)))
+        for name in [*(found[0] for found in mentions + words), *(f"{word[0][:3]}*" for word in words)]:
+            holders[name].add(number)
+        contents.append((mentions, words))
+    for mentions, words in contents:
+        spans = [("email", *mention.span()) for mention in mentions]
+        for word in words:
+            risky = [any(is_risky(found[0], form) for found in mentions) for form in (word[0], f"{word[0][:3]}*")]
+            spans += [("removed" if risky[1] else "generalised", *word.span())] * risky[0]
+        yield sorted(spans, key=lambda span: span[1])
+
+
+def entropy_spans(text, classes, allow_list):
+    for number, (alphabet, window, min_bits) in enumerate(classes):
+        for run in re.finditer(f"[{re.escape(alphabet)}]{{{window},}}", text):
+            pieces = [run[0]]
+            for pattern in allow_list:
+                pieces = [rest for piece in pieces for rest in re.split(pattern, piece)]
+            bits = max((round(peak_entropy(piece, window), 9) for piece in pieces if len(piece) >= window), default=0)
+            if bits >= min_bits and not any(set(run[0]) <= set(narrower.alphabet) for narrower in classes[:number]):
+                yield run.span()

@@ -9,13 +9,13 @@ from string import ascii_lowercase, ascii_uppercase, digits
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import frame
 from waymesh.llm import sanitisation
 from waymesh.llm.identifiers import DETECTORS, find_mentions, named_entities
 from waymesh.llm.sanitisation import Protection, sanitise
-from waymesh.llm.secret_scan import CHARACTER_CLASSES, peak_entropy_sql, redacted, scan_secrets
+from waymesh.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy_sql, redacted, scan_secrets
 
 KEY = "Zx8Qw3Lm9Kp2Rt7Vb5Nc1HdF"
 
@@ -79,6 +79,37 @@ def test_entities_in_one_or_two_texts_are_protected(spark):
     assert [result[doc_id] for doc_id in range(len(cases))] == list(cases.values())
 
 
+@pytest.mark.parametrize("directory_entities", [2, 1000], ids=["around directories", "all pairs"])
+def test_spans_equal_those_of_counting_every_pair(spark, monkeypatch, directory_entities):
+    def entry():
+        person = int(chance.paretovariate(0.3)) % 70
+        name = f"{ascii_lowercase[person % 26]}{person}name"
+        return chance.choice([f"{name} p{person}@example.org", f"p{person}@example.org", name, "desk"])
+
+    monkeypatch.setattr(sanitisation, "_DIRECTORY_ENTITIES", directory_entities)
+    chance = random.Random(4)
+    texts = [" ".join(entry() for _ in range(chance.choice([1, 2, 3, 4, 25]))) for _ in range(70)]
+    texts += [*chance.choices(texts, k=20), *["a quiet desk"] * 200]
+    result = sorted(rows_of(sanitise(frame(spark, texts), Protection(max_disclosure=0.83))), key=lambda row: row[0])
+    expected = list(brute_force.sanitised_spans(texts, max_disclosure=0.83))
+    assert [[tuple(span.values()) for span in spans] for _, spans, _ in result] == expected
+    assert 30 < sum(kind != "email" for spans in expected for kind, *_ in spans) < " ".join(texts).count("name")
+
+
+def test_directories_whose_entries_recur_elsewhere_make_few_pairs(spark, monkeypatch):
+    def watched(beside, *settings):
+        pairs.append(beside.count())
+        return risky_terms(beside, *settings)
+
+    pairs, risky_terms, lines = [], sanitisation._risky_terms, 20_000
+    monkeypatch.setattr(sanitisation, "_risky_terms", watched)
+    entries = [f"Qui{number}x at n{number}@example.org\n" for number in range(lines)]
+    texts = ["".join(entries), "".join(reversed(entries)), *entries]
+    result = dict(sanitise(frame(spark, texts)).select("doc_id", "sanitised").collect())
+    assert result[0] == result[1] == "qui* at [EMAIL]\n" * lines == result[2] * lines
+    assert pairs[0] <= 5 * lines
+
+
 @pytest.mark.parametrize("counts", [(64, 4, 1, 1), (64, 4, 8, 4), (10_000, 10, 12, 3), (10, 9, 8, 1)])
 def test_the_chance_of_sharing_equals_counting_the_ways(counts):
     documents, entity, term, both = counts
@@ -118,6 +149,33 @@ def test_random_strings_are_found_unless_the_allow_list_knows_them(spark):
     assert found(allow_list=()) >= {*secret, *allowed[1:]}
 
 
+def test_a_placeholder_excuses_only_its_own_part_of_a_run(spark):
+    cases = {
+        f"https://docs.test/examples/{KEY}": "https://docs.[SECRET]",
+        f"EXAMPLE_CORP_{KEY}": "[SECRET]",
+        f"{KEY}/example": "[SECRET]",
+        f"{KEY[:12]}/{KEY[12:]}/bPxRfiEXAMPLEKEY": None,
+        f"sk_test_{KEY}placeholder": None,
+        "examples/123e4567-e89b-12d3-a456-42fc1417400b": None,
+        "src/examples/quick-brown/fox_jumps": None,
+    }
+    hidden = scan_secrets(frame(spark, cases), keep=["text"]).select("text", redacted())
+    assert dict(hidden.collect()) == {text: changed or text for text, changed in cases.items()}
+
+
+def test_entropy_spans_equal_brute_force(spark):
+    def part():
+        alphabet = chance.choice(CHARACTER_CLASSES).alphabet[: chance.randint(8, 70)]
+        words = ["example", "EXAMPLE", "changeme", "sha256", "Path", "CONSTANT", "01234567", "é"]
+        return chance.choice(["".join(chance.choices(alphabet, k=chance.randint(5, 40))), chance.choice(words)])
+
+    chance = random.Random(6)
+    texts = ["".join(part() + chance.choice(["", " ", " ", "/", "_", "-"]) for _ in range(12)) for _ in range(400)]
+    spans = scan_secrets(frame(spark, texts), forms=()).selectExpr("doc_id", "inline(secrets)").drop("kind")
+    expected = [brute_force.entropy_spans(text, CHARACTER_CLASSES, ALLOW_LIST) for text in texts]
+    assert_same_rows(spans, [(doc_id, *span) for doc_id, own in enumerate(expected) for span in own])
+
+
 def test_random_base32_and_base36_keys_are_found_at_every_length(spark):
     """Of the shortest keys, 1% are too repetitive for the threshold and up to 2% have no digit, so pass as words."""
     chance = random.Random(5)

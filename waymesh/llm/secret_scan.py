@@ -70,14 +70,16 @@ CHARACTER_CLASSES = (
     *(CharacterClass.of(f"{letters}{digits}") for letters in (ascii_uppercase, ascii_lowercase)),
     CharacterClass(f"{ascii_letters}{digits}+/_-", 20, 3.75),
 )
-# What looks random but is no secret: numbers, words and paths, constants, UUIDs, integrity hashes, examples.
+# What looks random but is no secret: integrity hashes, sample keys, a placeholder's own part of a path or name, and
+# then numbers, words and paths, constants and UUIDs.
 ALLOW_LIST = (
-    "^[0-9]++$",
+    "^sha(?:256|384|512)-.*",
+    "^.*[A-Za-z0-9]EXAMPLE(?:KEY)?$",
+    "(?i)(?:^|[/_-])[a-z0-9+]*?(?:example|placeholder|changeme|abcdefgh|01234567)[a-z0-9+]*+",
+    "^[/_-]?[0-9]++$",
     "^(?:[A-Z]?[a-z]{2,}+|[-_/][0-9]*+)++$",
     "^[A-Z_-]++$",
-    "(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    "^sha(?:256|384|512)-",
-    "(?i)example|placeholder|changeme|abcdefgh|01234567",
+    "(?i)^[/_-]?[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
 )
 ENTROPY = "entropy"
 
@@ -144,19 +146,24 @@ def scan_secrets(
     """The columns in `keep` and the `secrets` of each text: spans of a `kind`, `start` and `end` in code points.
 
     Every match of a form is a span. So is, with the kind `entropy`, every run of a character class that has a
-    random window, unless a pattern of `allow_list` finds it. A run is judged by the first class that it fits.
-    Spans are ordered by start, and ties by the order of the forms with entropy last.
+    random window outside what `allow_list` explains. Its patterns cut their matches out of the run in turn, and `^`
+    and `$` fit the ends of each piece that is left. A run is judged by the first class that it fits. Spans are
+    ordered by start, and ties by the order of the forms with entropy last.
 
-    A null or empty text has no secrets. Each row, repeated or not, gives one row. Other columns are ignored.
+    A null or empty text has no secrets. Each row, repeated or not, gives one row. Other columns are ignored. A task
+    holds one text at a time, at about ten times its bytes, and a hundred bytes per character of its longest run.
     """
-    found = []
+    found, unexplained = [], "hit.value"
+    for pattern in allow_list:
+        unexplained = f"regexp_replace({unexplained}, {quoted(f'(?m){pattern}')}, '\\n')"
     for form in forms:
         length = f"length(regexp_extract(hit.value, {quoted(form.pattern)}, {form.group}))"
         found.append(_spans(form.kind, len(found), form.pattern, f"{length} >= {form.min_length}"))
     for number, characters in enumerate(classes):
-        passed_over = [*allow_list, *(f"^{narrower.pattern}$" for narrower in classes[:number])]
-        tests = [f"hit.value NOT RLIKE {quoted(pattern)}" for pattern in passed_over]
-        tests.append(f"round({peak_entropy_sql('hit.value', characters)}, 9) >= {characters.min_bits}")
+        tests = [f"hit.value NOT RLIKE {quoted(f'^{narrower.pattern}$')}" for narrower in classes[:number]]
+        is_random = f"round({peak_entropy_sql('piece', characters)}, 9) >= {characters.min_bits}"
+        pieces = f"regexp_extract_all({unexplained}, {quoted(characters.pattern)}, 0)"
+        tests.append(f"exists({pieces}, piece -> {is_random})")
         found.append(_spans(ENTROPY, len(found), characters.pattern, " AND ".join(tests)))
     spans = f"transform(sort_array(concat({', '.join(found)})), span -> struct(span.kind, span.start, span.end))"
     kept = [name for name in keep if name.lower() != "secrets"]
