@@ -1,5 +1,6 @@
 """Near copies, phrase search and licenses."""
 
+import math
 import random
 from itertools import combinations
 
@@ -9,10 +10,10 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, settings
 from tests.llm import brute_force
 from tests.llm.samples import frame, noise, prose
-from waymesh.llm import golay
+from waymesh.llm import golay, license_scan, positional_index
 from waymesh.llm.decontamination import find_contamination
 from waymesh.llm.license_scan import scan_licenses
-from waymesh.llm.license_templates import TEMPLATES, Template
+from waymesh.llm.license_templates import CUES, TEMPLATES, Template
 from waymesh.llm.positional_index import PositionalIndex
 from waymesh.llm.simhash import drop_near_duplicates, fingerprint_components, fingerprints
 from waymesh.session import HOT_KEY_ROWS
@@ -92,6 +93,26 @@ def test_phrase_and_proximity_search_equal_a_scan(spark, tmp_path, slop):
     }
 
 
+def test_only_segments_that_a_split_cuts_are_shuffled_and_none_loses_a_match(spark, tmp_path, monkeypatch):
+    def watched(rows, **measures):
+        staged, measured = stage_measured(rows, **measures)
+        passes.extend([measured["left"]] if "left" in measured else [])
+        return staged, measured
+
+    passes, stage_measured = [], positional_index.stage_measured
+    monkeypatch.setattr(positional_index, "stage_measured", watched)
+    items = [(number, prose(number, 80)) for number in range(4000)]
+    rows = [(number, f"{prose(-number, 90)} {items[number * 37][1][: 9 * number]}") for number in range(1, 60)]
+    docs, benchmark = (spark.createDataFrame(own, [key, "text"]) for own, key in ((rows, "doc_id"), (items, "item_id")))
+    with settings(spark, {"parquet.block.row.count.limit": 300}):
+        index = PositionalIndex.build(docs.coalesce(1), str(tmp_path / "index"), segment_bytes=4000)
+    for split_bytes in (1 << 27, 9000):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            found = rows_of(find_contamination(index, benchmark).select("doc_id", "n_words", "n_hit"))
+        assert_same_rows(found, [row[:3] for row in brute_force.contamination(rows, items)])
+    assert len(passes) == 2 and 0 == passes[0] < passes[1] < index.postings.count()
+
+
 def test_a_quote_with_inserted_words_is_near_but_no_hit(spark):
     item = "one two three four five six seven eight nine ten"
     docs = frame(spark, [f"So: {item}", item.replace("five", "five, or so,"), item.replace("five", "five a b c")])
@@ -129,6 +150,49 @@ def test_differences_in_wording_decide_the_verdict(spark):
     assert [found.license for found in many] == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0"] * 150
 
 
+def test_tags_and_short_names_state_a_license_unless_their_sentence_takes_it_back(spark):
+    cases = {
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-3.0-only\nor ISC": ["MIT", "Apache-2.0", "GPL-3.0-only"],
+        "License: MIT": ["MIT"],
+        "Licensed under GPLv3.": ["GPL-3.0"],
+        "Released under the GNU LGPL v2.1. Released under GPLv2+": ["LGPL-2.1", "GPL-2.0-or-later"],
+        "Licensed under CC BY-NC 4.0 for non-commercial use only.": ["CC-BY-NC-4.0"],
+        "If not stated otherwise, text is licensed under CC BY 4.0, except where noted.": ["CC-BY-4.0"],
+        "This is not a toy. It is not done\nLicensed under the MIT License.": ["MIT"],
+        "This is no longer licensed under the MIT License.": [],
+        "It isn’t licensed under the MIT License.": [],
+        "# It cannot be sold or\n# licensed under the MIT License.": [],
+        "It is not, however, licensed under the MIT License.": [],
+        "Licensed under the MIT License for non-commercial use only.": [],
+        "SPDX-License-Identifier: MIT-0\nSPDX-License-Identifier: EPL-2.0": [],
+        "Some prefer the GNU General Public License, version 2.": [],
+        TEMPLATES[4].text.replace("Version 2.0", "Version 1.1"): [],
+    }
+    stated = [[found.license for found in own if found.verdict != "altered"] for own in findings_of(spark, cases)]
+    assert dict(zip(cases, stated)) == cases
+
+
+def test_cues_and_compression_lose_little_against_comparing_every_template_everywhere():
+    def stated(text, scanners):
+        return {found.license for found in license_scan._scan(text, scanners) if found.verdict != "altered"}
+
+    chance, texts = random.Random(3), []
+    for _, text in TEMPLATES:
+        words = [word if chance.random() > 0.08 else chance.choice(["", "lorem"]) for word in text.split()]
+        texts.append(f"{prose(len(texts), 12)}. {' '.join(words)}. {prose(-len(texts), 12)}")
+    guided = license_scan._scanners(TEMPLATES, CUES, 0.25, 0.75)
+    exhaustive = license_scan._scanners(TEMPLATES, "", -math.inf, 0.75)
+    found, due = ({(text, one) for text in texts for one in stated(text, own)} for own in (guided, exhaustive))
+    assert len(due) > 100 and len(found & due) >= 0.95 * len(due) and len(found - due) <= 0.02 * len(due)
+
+
+def test_of_equal_templates_the_first_wins(spark):
+    templates = [Template(name, "Licensed under our own terms.") for name in ("First", "Second")]
+    (row,) = scan_licenses(frame(spark, [templates[0].text]), templates).collect()
+    assert [found.license for found in row.licenses] == ["First"]
+
+
 def test_a_template_that_no_cue_leads_to_is_refused(spark):
     with pytest.raises(ValueError, match="cue"):
         scan_licenses(frame(spark, ["text"]), [Template("Own", "Do as you please.")])

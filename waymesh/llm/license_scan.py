@@ -2,11 +2,13 @@
 
 A block of text compresses better when the compressor has seen the license that it quotes. Each template serves
 in turn as a raw zstandard dictionary, templates are ranked by the bytes that they save, and the winners are
-confirmed by comparing their wording with the block's, word for word.
+confirmed by comparing their wording with the block's, word for word. The sentence around a winner then tells
+whether it is denied or narrowed.
 """
 
 import math
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
@@ -19,17 +21,32 @@ import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh64_digest
 
-from waymesh.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
+from waymesh.llm.license_templates import (
+    CUES,
+    DECISIVE_WORDS,
+    NEGATIONS,
+    NON_COMMERCIAL,
+    RESTRICTIONS,
+    SPDX_TAG,
+    TEMPLATES,
+    Template,
+)
 from waymesh.llm.texts import map_texts
 
 _FINDINGS = """licenses ARRAY<STRUCT<license: STRING, verdict: STRING, start: INT, end: INT, saving: DOUBLE,
     missing: ARRAY<STRING>, added: ARRAY<STRING>>>"""
-_WORD = re.compile(r"[0-9]++(?:\.[0-9]++)++|[^\W_]++")
+_WORD = re.compile(r"[0-9]++(?:\.[0-9]++)*+|(?<=[0-9])\+|[^\W\d_]+?(?=v[0-9])|[^\W\d_]++")
+_LINE = re.compile(".*")
+_TAG_WORDS = _WORD.findall(SPDX_TAG.lower())
+# A line break ends a sentence only before a blank line or a capital, so that a wrapped comment stays one.
+_SENTENCE_END = re.compile(r"[.!?;](?!\S)|\n(?=[^\w\n]*+[\nA-Z])")
+_CLAUSE_END = re.compile(r"(?i),|\b(?:and|but)\b")
+_NEGATION = re.compile(rf"(?i)\b(?:{NEGATIONS})\b")
+_RESTRICTION = re.compile(rf"(?i)\b(?:({NON_COMMERCIAL})|{RESTRICTIONS})\b")
+_LONGER_IDENTIFIER = re.compile(r"(?i)(?<!licen[cs]e)-(\w+)")
 _CODE_BYTES = 5
 # A match must be longer than one word.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": _CODE_BYTES + 1, "hash_log": 12, "chain_log": 12}
-# Passages have clause numbers and years. Only in a notice up to this long is a differing number a version.
-_NOTICE_WORDS = 60
 
 
 class _Finding(NamedTuple):
@@ -48,15 +65,31 @@ class _Finding(NamedTuple):
         return agreeing - len(self.missing) - len(self.added), self.verdict != "altered", self.saving
 
 
-def _spelling(word: str) -> str:
-    return word.lower().replace("licenc", "licens").removesuffix(".0")
+def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The words of a text in one spelling, so that "v2", "2.0" and "version 2" agree, and where each one lies.
+
+    In the line of an SPDX tag, OR and AND count as the tag again, so every identifier of an expression follows one.
+    """
+    words, spans, tag_ends = [], [], 0
+    for match in _WORD.finditer(text):
+        word = match[0].lower().replace("licenc", "licens").removesuffix(".0")
+        if word in ("v", "version"):
+            continue
+        said = _TAG_WORDS if match.start() < tag_ends and word in ("or", "and") else [word]
+        words += said
+        spans += [match.span()] * len(said)
+        if match.start() >= tag_ends and words[-len(_TAG_WORDS) :] == _TAG_WORDS:
+            tag_ends = _LINE.match(text, match.end()).end()
+    return words, spans
 
 
 class _Wording:
     """One template, as a dictionary to compress with and as words to compare with."""
 
     def __init__(self, template: Template):
-        self.license, self.words = template.license, [_spelling(word) for word in _WORD.findall(template.text)]
+        self.license, (self.words, _) = template.license, _words(template.text)
+        # Its years and clause numbers may differ. The numbers of its identifier are its version, and may not.
+        self._version = {word for word in _words(template.license)[0] if word[0].isdigit()}
         content = _compressible(self.words)
         self._compress = _compressor(content)
         self._own_saving = max(len(_compressor()(content)) - len(self._compress(content)), 1)
@@ -77,13 +110,11 @@ class _Wording:
         own = {a + step for a, _, length in runs for step in range(length)}
         theirs = {b + step for _, b, length in runs for step in range(length)}
         start, end = min(theirs), max(theirs) + 1
-        if (before := start - min(own) - 1) >= 0 and block[before] in ("not", "never"):
-            start = before
         missing = [word for at, word in enumerate(self.words) if at not in own]
         added = [block[at] for at in range(start, end) if at not in theirs]
         differing = {*missing, *added}
-        other_version = size <= _NOTICE_WORDS and any(word[0].isdigit() for word in differing)
-        verdict = "altered" if other_version or differing & DECISIVE_WORDS else "reworded" if differing else "exact"
+        is_altered = self._version.intersection(missing) or differing & DECISIVE_WORDS
+        verdict = "altered" if is_altered else "reworded" if differing else "exact"
         return _Finding(self.license, verdict, start, end, round(saving, 4), missing, added)
 
 
@@ -151,15 +182,46 @@ class _Scanner:
 
 def _scan(text: str, scanners: Sequence[_Scanner]) -> list[_Finding]:
     """The findings of a text in order, with offsets in code points. Of overlapping ones the best stays."""
-    matches = list(_WORD.finditer(text))
-    words = [_spelling(match[0]) for match in matches]
+    words, spans = _words(text)
     findings = (found for scanner in scanners for found in scanner.findings(words))
     taken, kept = bytearray(len(words)), []
     for found in sorted(findings, key=_Finding.merit, reverse=True):
         if not any(taken[found.start : found.end]):
             taken[found.start : found.end] = b"\1" * (found.end - found.start)
-            kept.append(found._replace(start=matches[found.start].start(), end=matches[found.end - 1].end()))
-    return sorted(kept, key=lambda found: found.start)
+            kept.append(found._replace(start=spans[found.start][0], end=spans[found.end - 1][1]))
+    kept.sort(key=lambda found: found.start)
+    sentence_ends = (match.start() for match in _SENTENCE_END.finditer(text)) if kept else ()
+    stops = sorted({0, len(text), *sentence_ends})
+    judged = []
+    for found, next_start in zip(kept, [*(found.start for found in kept[1:]), len(text)]):
+        start = max(stops[bisect(stops, found.start) - 1], judged[-1].end if judged else 0)
+        judged.append(_qualified(text, found, start, min(stops[bisect(stops, found.end - 1)], next_start)))
+    return judged
+
+
+def _qualified(text: str, found: _Finding, start: int, end: int) -> _Finding:
+    """A finding as altered if its sentence, from `start` to `end`, denies or narrows it, with those words as added."""
+    clauses = _CLAUSE_END.split(text[start : found.start])
+    # An aside between commas does not end a denial: "is not, however, licensed under".
+    before_aside = clauses[-3].split()[-2:] if len(clauses) > 2 else []
+    qualifiers = _NEGATION.findall(" ".join([*before_aside, clauses[-1]]))
+    if not found.license.startswith("LicenseRef-"):
+        restrictions = _RESTRICTION.finditer(text, found.end, end)
+        qualifiers += [match[0] for match in restrictions if not (match[1] and "-NC" in found.license)]
+    if suffix := _LONGER_IDENTIFIER.match(text, found.end):
+        qualifiers.append(suffix[1])
+    added = " ".join(qualifiers).lower().split()
+    return found._replace(verdict="altered", added=found.added + added) if added else found
+
+
+def _scanners(templates: Sequence[Template], cues: str, min_saving: float, min_coverage: float) -> list[_Scanner]:
+    by_length = defaultdict(list)
+    for template in templates:
+        words, _ = _words(template.text)
+        if not any(re.match(cues, word) for word in words):
+            raise ValueError(f"a template of {template.license} holds no cue, so it would never be found")
+        by_length[math.ceil(math.log(len(words), 4))].append(template)
+    return [_Scanner(group, cues, min_saving, min_coverage) for group in by_length.values()]
 
 
 def scan_licenses(
@@ -175,21 +237,19 @@ def scan_licenses(
     if it saves `min_saving` of what it saves on itself, and is confirmed if `min_coverage` of its words are there.
 
     A finding has its `license`, its `start` and `end` in code points, the compression `saving`, the words `missing`
-    from the template and `added` to it, and a `verdict`: `exact`, `reworded`, or `altered` if a difference changes
-    the meaning, so that the text resembles that license without granting it. Case and punctuation do not count.
+    from the template and `added` to it, and a `verdict`: `exact`, `reworded`, or `altered` if the text resembles that
+    license without granting it: a decisive word or the version differs, or the sentence denies or narrows it. Case
+    and punctuation do not count.
 
     Of templates that tie, the first listed wins. A null or empty text states none. Each row, repeated or not,
-    gives one row, and other columns are ignored.
+    gives one row, and other columns are ignored. A worker needs about 40 times the bytes of its longest text.
     """
-    by_length = defaultdict(list)
-    for template in templates:
-        words = _WORD.findall(template.text)
-        if not any(re.match(cues, _spelling(word)) for word in words):
-            raise ValueError(f"a template of {template.license} holds no cue, so it would never be found")
-        by_length[math.ceil(math.log(len(words), 4))].append(template)
+    settings, scanners = (templates, cues, min_saving, min_coverage), []
+    _scanners(*settings)
 
     def kernel(texts: pa.Array) -> list[list]:
-        scanners = [_Scanner(group, cues, min_saving, min_coverage) for group in by_length.values()]
+        # Compressors cannot be sent to a task, so each makes its own once.
+        scanners[:] = scanners or _scanners(*settings)
         has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
         return [[_scan(text.as_py(), scanners) if cued else [] for text, cued in zip(texts, has_cue)]]
 

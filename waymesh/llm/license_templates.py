@@ -59,12 +59,36 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+# A whole license text is known by its title and first lines.
+_APACHE_OPENING = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR
+USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document."""
+
+_MOZILLA_OPENING = """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or
+legal entity that creates, contributes to the creation of, or owns Covered Software."""
+
+_CC0_OPENING = """Creative Commons Legal Code CC0 1.0 Universal CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES
+NOT PROVIDE LEGAL SERVICES."""
+
+_GNU_OPENING = """{name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc., {address} Everyone is
+permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."""
+
+_BOSTON, _ONLINE = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "https://fsf.org/"
+
+
+class _GnuLicense(NamedTuple):
+    name: str
+    version: str
+    date: str
+    address: str
+
+
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": _GnuLicense("GNU General Public License", "2", "June 1991", _BOSTON),
+    "GPL-3.0": _GnuLicense("GNU General Public License", "3", "29 June 2007", _ONLINE),
+    "LGPL-2.1": _GnuLicense("GNU Lesser General Public License", "2.1", "February 1999", _BOSTON),
+    "LGPL-3.0": _GnuLicense("GNU Lesser General Public License", "3", "29 June 2007", _ONLINE),
+    "AGPL-3.0": _GnuLicense("GNU Affero General Public License", "3", "19 November 2007", _ONLINE),
 }
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -81,11 +105,19 @@ _NAMES = [
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
-    ("CC0-1.0", "CC0 1.0"),
-    *((spdx, f"the {name}, version {version}") for spdx, (name, version) in _GNU_LICENSES.items()),
-    *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
+    ("CC0-1.0", "CC0"),
+    *((spdx, f"the {gnu.name}, version {gnu.version}") for spdx, gnu in _GNU_LICENSES.items()),
+    *((spdx, f"the GNU {spdx}") for spdx in _GNU_LICENSES),
     *((f"CC-{code}-4.0", f"a Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
 ]
+_IDENTIFIERS = [
+    *("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "CC0-1.0", "Unlicense"),
+    *(f"CC-{code}-4.0" for code in _CREATIVE_COMMONS),
+    *(f"{spdx}{scope}" for spdx in _GNU_LICENSES for scope in ("", "-only", "-or-later")),
+]
+# An identifier has the same words as the usual short names, such as GPLv3 and CC BY 4.0.
+_SHORT_NAMES = [*zip(_IDENTIFIERS, _IDENTIFIERS), *((f"{spdx}-or-later", f"{spdx}+") for spdx in _GNU_LICENSES)]
+SPDX_TAG = "SPDX-License-Identifier:"
 
 TEMPLATES = (
     Template("MIT", _MIT),
@@ -96,19 +128,34 @@ TEMPLATES = (
     Template("MPL-2.0", _MOZILLA_HEADER),
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(
-        Template(f"{spdx}-or-later", _GNU_HEADER.format(name=name, version=version))
-        for spdx, (name, version) in _GNU_LICENSES.items()
-    ),
-    *(Template(spdx, f"Licensed under {name}.") for spdx, name in _NAMES),
+    Template("Apache-2.0", _APACHE_OPENING),
+    Template("MPL-2.0", _MOZILLA_OPENING),
+    Template("CC0-1.0", _CC0_OPENING),
+    *(Template(spdx, _GNU_OPENING.format(**gnu._asdict())) for spdx, gnu in _GNU_LICENSES.items()),
+    *(Template(f"{spdx}-or-later", _GNU_HEADER.format(**gnu._asdict())) for spdx, gnu in _GNU_LICENSES.items()),
+    *(Template(spdx, f"Licensed under {name}.") for spdx, name in _NAMES + _SHORT_NAMES),
+    *(Template(spdx, f"{label} {name}") for spdx, name in _SHORT_NAMES for label in (SPDX_TAG, "License:")),
 )
 
 # A license statement holds a word that starts like one of these.
-CUES = r"licen[cs]|copyright|rights|permission|redistribut|warrant|unencumbered|commons|cc0?\b"
+CUES = (
+    "licen[cs]|copyright|rights|permission|redistribut|warrant|unencumbered|commons"
+    r"|\b(?:spdx|apache|[al]?gpl|(?:cc|bsd|mpl)(?:\b|v?[0-9]))"
+)
 
 # Words that tell licenses apart or reverse their terms. If one is added or missing, the text says something else.
 DECISIVE_WORDS = frozenset(
-    """no not non never neither except only without advertising
-    mit isc bsd apache mozilla gnu lesser affero later
-    cc cc0 nc nd sa attribution noncommercial noderivatives sharealike""".split()
+    """no not non never neither except only without advertising under
+    mit isc bsd apache mozilla mpl gnu lesser library affero gpl lgpl agpl later + unlicense
+    cc nc nd sa attribution noncommercial noderivatives sharealike""".split()
+)
+
+# What withdraws a statement when it comes before it in its clause.
+NEGATIONS = r"not|never|cannot|\w+n['’]t|neither|nor|none|nothing|no\W+(?:longer|part|portion)|formerly|previously"
+
+# What narrows a statement when it follows in its sentence. The first says nothing new of a non-commercial license.
+NON_COMMERCIAL = r"(?:non\W*|not\W+for\W+)commercial(?:\W+(?:uses?|purposes?))?(?:\W+only)?"
+RESTRICTIONS = (
+    r"(?:uses?|purposes?)\W+only|only\W+(?:for|if|to)|(?:personal|educational|academic|evaluation|internal)\W+use"
+    r"|(?:except|unless)(?!(?:\W+\w+){0,3}?\W+(?:otherwise|noted|stated|compliance))"
 )
