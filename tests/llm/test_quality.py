@@ -1,16 +1,22 @@
 """The quality classifier, the rule ledger and the URL model. The junk texts and URLs are made up."""
 
+import math
 import random
+import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import frame, pairs_of, prose, write_corpus
-from waymesh.llm import jobs, quality_rules
+from waymesh.llm import jobs, quality_rules, url_filter
 from waymesh.llm.quality_model import FourierFeatures, fit_quality_model, isotonic_curve
-from waymesh.llm.url_filter import fit_url_model, judge_urls
+from waymesh.llm.text_statistics import describe
+from waymesh.llm.url_filter import UrlModel, UrlRule, content_labels, fit_url_model, held_out_quality, judge_urls
 
 SPOILERS = (
     lambda text: text.replace(" ", "### "),
@@ -54,7 +60,29 @@ def test_the_given_labels_are_learnt(spark, medium):
 def test_with_nothing_to_tell_apart_every_text_scores_the_same(spark, labels, score):
     docs = frame(spark, ["some text", None, prose(1, 99)])
     model = fit_quality_model(docs, spark.createDataFrame(labels, "doc_id BIGINT, quality INT"))
-    assert {row.score for row in model.score(docs).collect()} == {score}
+    assert {(row.score, row.predicted) for row in model.score(docs).collect()} == {(score, int(score >= 0.5))}
+
+
+def test_the_fit_equals_a_dense_one_that_really_leaves_each_text_out(spark):
+    def solved(rows):
+        return np.linalg.solve(design[rows].T @ design[rows] + 0.1 * np.eye(16), design[rows].T @ (good[rows] - prior))
+
+    texts = [SPOILERS[seed % 4](prose(seed, 60)) if seed % 3 == 0 else prose(seed, 30 + seed) for seed in range(60)]
+    good = np.array([(seed % 3 > 0) ^ (seed % 11 == 0) for seed in range(60)], int)
+    labels = spark.createDataFrame(list(enumerate(good.tolist())), ["doc_id", "quality"])
+    model = fit_quality_model(frame(spark, texts), labels, size=16, ridge=0.1)
+    design, prior = model.features(describe(pa.array(texts))), good.mean()
+    assert model.weights == pytest.approx(solved(np.arange(60)), abs=1e-5)
+    left_out = np.round([200 * (prior + design[own] @ solved(np.arange(60) != own)) for own in range(60)]) / 200
+    curve = isotonic_curve([(score, good[left_out == score].sum(), sum(left_out == score)) for score in set(left_out)])
+    assert np.array(model.curve) == pytest.approx(np.array(curve))
+
+
+def test_the_rule_job_stores_its_ledger_and_ablations(spark, odd_corpus, tmp_path):
+    kept = jobs.rule_verdicts(spark, odd_corpus, str(tmp_path)).where("kept").count()
+    stored = spark.read.parquet(str(tmp_path / "ablations"))
+    assert_same_rows(stored, quality_rules.ablations(spark.read.parquet(str(tmp_path / "ledger"))))
+    assert {row.kept for row in stored.collect() if row.policy == quality_rules.STANDARD.version} == {kept}
 
 
 def test_policies_and_ablations_come_from_the_stored_bits(spark, tmp_path):
@@ -105,11 +133,55 @@ def test_trees_tell_unseen_spam_urls_from_others(spark):
     unseen = spark.createDataFrame([(number, url(number % 2)) for number in range(200)], ["page_id", "url"])
     judged = judge_urls(unseen, [], fit_url_model(labels, trees=4, max_rows=400)).collect()
     assert np.mean([(row.verdict == "block") == row.page_id % 2 for row in judged]) > 0.97
-
-
-def test_weak_labels_leave_ordinary_hosts_allowed_where_no_rule_fits(spark):
-    sites = ["news", "wiki", "shop", "casino-night"]
-    urls = [f"https://{site}.example.org/{page}" for site in sites for page in range(50)]
-    judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), ["page_id", "url"]), jobs.URL_RULES)
-    expected = [(f"{site}.example.org", "block" if "casino" in site else "allow") for site in sites]
-    assert_same_rows(judged.select("host", "verdict").distinct(), expected)
+    labelled, precision, recall = held_out_quality(labels, folds=2, trees=3).first()
+    assert labelled == 900 and precision > 0.95 and recall > 0.95
+
+
+def test_pages_label_their_urls_and_the_trees_judge_those_without_a_page(spark):
+    def page(site, number):
+        body = {0: None, 1: "too short", 2: f"{prose(number, 80)} poker"}.get(number % 9, prose(number, 80))
+        return body and f"<html><TITLE>{'Casino' if 'win' in site else 'Our'} news</title><p>{body}</p></html>"
+
+    sites = ["news", "wiki", "shop", "win-4-u"]
+    rows = [(id_, f"https://{site}.example.org/{id_}", page(site, id_)) for site in sites for id_ in range(54)]
+    pages = spark.createDataFrame(rows, ["page_id", "url", "html"])
+    assert dict(content_labels(pages).groupBy("blocked").count().collect()) == {True: 48, False: 108, None: 60}
+    expected = [(f"{site}.example.org", "block" if "win" in site else "allow") for site in sites]
+    assert_same_rows(judge_urls(pages, jobs.URL_RULES).select("host", "verdict").distinct(), expected)
+
+
+def test_a_labelled_table_teaches_the_job_and_ties_allow(spark, tmp_path):
+    folder = write_corpus(tmp_path, pages=[(1, "http://a.example.org/x")])
+    spark.sql("SELECT 'http://b.test/' AS url, true AS blocked").write.parquet(f"{folder}/judged.parquet")
+    verdicts = [jobs.url_verdicts(spark, folder, table).first().verdict for table in (None, "judged")]
+    assert verdicts == ["allow", "block"]
+    pages = spark.createDataFrame([(1, "http://a.bc/d/"), (2, "http://e.test/")], ["page_id", "url"])
+    judged = judge_urls(pages, [UrlRule("block", "bc", "/d/"), UrlRule("allow", "a.bc", "/")], UrlModel([], 0.5, None))
+    assert_same_rows(judged.select("rule", "verdict"), [("bc/d/", "block"), (None, "allow")])
+
+
+def test_url_features_equal_plain_python(spark):
+    def suffixes(url):
+        host, path = urlsplit(url)[1:3]
+        labels = host.split(".")
+        return [*(".".join(labels[-size:]) for size in (1, 2, 3)), labels[-1] + "/".join(path.split("/")[:2])]
+
+    def features(url):
+        _, host, path, query, _ = urlsplit(url)
+        shares = [count / len(url) for count in Counter(url).values()]
+        yield from map(len, (url, host, host.split(".")[0], path, host.split("."), re.findall("[^/]+", path)))
+        yield from (sum(map(str.isdigit, url)) / len(url), sum(map(str.isdigit, host)), host.count("-"), url.count("%"))
+        yield from (-sum(share * math.log2(share) for share in shares), len(re.findall("[^&]+", query)))
+        for kind, suffix in enumerate(suffixes(url)):
+            alike = [blocked for other, blocked in labels.items() if suffixes(other)[kind] == suffix]
+            yield from ((alike.count(True) + 5 * 0.25) / (len(alike) - alike.count(None) + 5), math.log(1 + len(alike)))
+
+    labels = {
+        "http://a-1.b.example.test/en/é%20/?x=1&&y=2#z?": True,
+        "https://b.example.test/en/7": False,
+        "https://c.example.test": None,
+        "ftp://other.invalid//fr#?a=1": False,
+    }
+    urls = url_filter.split_urls(spark.createDataFrame(labels.items(), "url STRING, blocked BOOLEAN"), ["blocked"])
+    for row in url_filter._with_features(urls, url_filter._suffix_statistics(urls), 0.25).collect():
+        assert list(row.features) == pytest.approx(list(features(row.url)))

@@ -23,7 +23,7 @@ from waymesh.llm.secret_scan import FORMS, scan_secrets
 from waymesh.llm.sentence_pieces import encode_pieces
 from waymesh.llm.simhash import near_duplicates
 from waymesh.llm.token_files import TokenFiles
-from waymesh.llm.url_filter import UrlRule, judge_urls
+from waymesh.llm.url_filter import UrlRule, fit_url_model, judge_urls
 from waymesh.operators.skew import spread_if_small
 from waymesh.sources.scratch import scratch_folder
 
@@ -103,8 +103,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each document's measurements and its verdict under the standard rules. The ledger goes to `output_dir`."""
-    ledger = quality_rules.write_ledger(_documents(spark, data_dir), output_dir or scratch_folder(spark, "ledger").path)
+    """Each document's measurements and its verdict under the standard rules.
+
+    The `ledger`, and the `ablations` that tell what each rule of each policy costs, go to `output_dir`.
+    """
+    folder = output_dir or scratch_folder(spark, "rules").path
+    ledger = quality_rules.write_ledger(_documents(spark, data_dir), f"{folder}/ledger")
+    quality_rules.ablations(ledger).write.parquet(f"{folder}/ablations")
     return quality_rules.apply_policy(ledger, quality_rules.STANDARD).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -124,9 +129,13 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the rule that fits its URL or else by trees learnt from weak labels."""
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str, labels_table: str | None = None) -> DataFrame:
+    """Whether each page is allowed, by the rule that fits its URL or else by trees.
+
+    They learn from the `url` and `blocked` of `labels_table`, or without one from what the pages say of themselves.
+    """
+    model = fit_url_model(read_corpus_table(spark, data_dir, labels_table)) if labels_table else None
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES, model)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

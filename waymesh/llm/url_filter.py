@@ -1,5 +1,6 @@
 """Judging URLs by allow and block rules, and by gradient-boosted trees on their spelling where no rule fits."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymesh.functions.frames import with_computed
+from waymesh.functions.frames import union_all, with_computed
 from waymesh.functions.sql import ascii_lower
 from waymesh.llm.texts import whole_text
 from waymesh.operators.skew import hot_keys, salted_join
@@ -24,7 +25,7 @@ class UrlRule(NamedTuple):
     path: str
 
 
-# Words in host names that mark gambling, adult, pharmacy and advertising sites.
+# Words that mark gambling, adult, pharmacy and advertising sites.
 ABUSE_WORDS = (
     *("bet", "bets", "casino", "lottery", "poker", "slots"),
     *("adult", "escort", "porn", "xxx"),
@@ -59,6 +60,9 @@ _PRIOR_URLS = 5
 _FOLDS = (0, 1)
 _FOLD = f"pmod(hash(url), {len(_FOLDS)})"
 _TRAINING_ROWS_PER_TASK = 25_000
+# Where a page says what its site is: its title, its footer, and its description and keywords.
+_SELF_DESCRIPTION = r"(?i)<(?:title|footer)\b[^<]*+|<meta\b(?=[^<>]*?(?:description|keywords))[^<>]*+"
+_LEAST_CLEAN_WORDS = 50
 
 
 def split_urls(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -160,22 +164,49 @@ def fit_url_model(labels: DataFrame, trees: int = 12, depth: int = 4, max_rows:
     return UrlModel(suffixes, prior, learner.fit(training))
 
 
-def weak_labels(urls: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Labels for URLs that nobody has judged: `blocked` if a rule says so or the host has one of the words."""
-    is_abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(abuse_words)))
-    return urls.select("url", (F.col("verdict").eqNullSafe("block") | is_abusive).alias("blocked"))
+def content_labels(pages: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
+    """Each `url`, and whether its page's `html` shows that it should be `blocked`. The URL itself is not looked at.
+
+    A page is blocked if it describes itself with one of the words, and good if it has some text and none of the words
+    anywhere in that. All others, and rows without a page, get a null label.
+    """
+    html = whole_text("html") if "html" in map(str.lower, pages.columns) else F.lit("")
+    abuse = rf"(?iU)\b(?:{'|'.join(map(re.escape, abuse_words))})\b"
+    parts = with_computed(
+        pages.select("url", html.alias("html")),
+        described=F.array_join(F.regexp_extract_all("html", F.lit(_SELF_DESCRIPTION), 0), " "),
+        text=F.regexp_replace("html", "<[^<>]*+>", " "),
+    )
+    is_clean = F.col("text").rlike(rf"^(?:\s*+\S++){{{_LEAST_CLEAN_WORDS}}}") & ~F.col("text").rlike(abuse)
+    return parts.select("url", F.when(F.col("described").rlike(abuse), True).when(is_clean, False).alias("blocked"))
+
+
+def held_out_quality(labels: DataFrame, folds: int = 3, **settings: int) -> DataFrame:
+    """The `precision` and `recall` of blocking, when each labelled URL is judged by trees that never saw its host."""
+    urls = stage(split_urls(labels, ["blocked"]).withColumn("fold", F.pmod(F.xxhash64("host"), folds)))
+
+    def judged(fold: int) -> DataFrame:
+        is_held_out = F.col("fold") == fold
+        model = fit_url_model(urls.select("url", F.when(~is_held_out, F.col("blocked")).alias("blocked")), **settings)
+        return model.score(urls.where(is_held_out).dropna(subset="blocked"))
+
+    return union_all(*map(judged, range(folds))).selectExpr(
+        "count(*) AS labelled",
+        "try_divide(count_if(blocked AND block_score > 0.5), count_if(block_score > 0.5)) AS precision",
+        "try_divide(count_if(blocked AND block_score > 0.5), count_if(blocked)) AS recall",
+    )
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None) -> DataFrame:
     """Per row of `page_id` and `url`: `host`, `path`, the fitting `rule` or null, `verdict` and `block_score`.
 
     The verdict is the rule's, or else `block` if the model's score exceeds 0.5, so a tie is allowed. Without a
-    `model`, one is learnt from the `weak_labels` of these pages.
+    `model`, one is learnt from the `content_labels` of these pages.
 
-    A null URL is an empty one, which no rule fits. Each row, repeated or not, gives one row. Other columns are
-    ignored; no rows give no rows.
+    A null URL is an empty one, which no rule fits. Each row, repeated or not, gives one row. Columns other than
+    `html` are ignored; no rows give no rows. A task holds one page at a time, at a few times its bytes.
     """
     urls = stage(with_rules(split_urls(pages), rules))
-    model = model or fit_url_model(weak_labels(urls))
+    model = model or fit_url_model(stage(content_labels(pages)))
     verdict = "coalesce(verdict, if(block_score > 0.5, 'block', 'allow')) AS verdict"
     return model.score(urls).selectExpr("page_id", "host", "path", "rule", verdict, "block_score")
