@@ -113,3 +113,13 @@ def test_spans_cut_the_source_and_stored_ids_decode(spark):
     odd_ids = spark.createDataFrame([(3, None), (None, [None, 2])], "doc_id BIGINT, ids ARRAY<INT>")
     decoded = decode_pieces(encoded.drop("offsets").union(odd_ids), model)
     assert_same_rows(decoded, [(0, texts[0]), (1, ""), (2, ""), (3, ""), (None, "")])
+
+
+def test_texts_that_tie_in_their_id_are_written_in_one_order_however_they_arrive(spark, tmp_path):
+    def written(name, texts):
+        docs = frame(spark, texts).selectExpr("7L AS doc_id", "text")
+        files = TokenFiles.write(docs, str(tmp_path / name), tokenizer_file(BYTE_BPE_FILE), end_id=2)
+        return files.documents().select("start", "ids")
+
+    texts = [prose(seed, 5 + seed) for seed in range(9)]
+    assert_same_rows(written("forward", texts), written("backward", texts[::-1]))

@@ -42,7 +42,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
 
     A null or empty text is one empty line. Rows equal in id and text are one document and each get its bitmap.
     Null ids come first, and texts that tie in their id go by `doc_key`. Other columns are ignored; no rows give no
-    rows. A worker needs about 6 times the bytes of its longest text, and 200 bytes for each of its lines.
+    rows. A worker needs about 10 times the bytes of its longest text, and 200 bytes for each of its lines.
     """
     keyed = docs.select("doc_id", "text", _doc_key())
     hashed = stage(map_texts(keyed, partial(_hash_lines, min_length), _HASHED, _DOCUMENT))

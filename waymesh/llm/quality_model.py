@@ -57,7 +57,8 @@ class QualityModel:
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns in `keep`, the `score` from 0 to 1 that a text is good, and `predicted`, 1 from 0.5 up.
 
-        Only the text counts, so equal texts tie. A null text scores as an empty one. Every row is scored.
+        Only the text counts, so equal texts tie. A null text scores as an empty one. Every row is scored. A worker
+        needs about 20 times the bytes of its longest text.
         """
 
         def kernel(texts: pa.Array) -> list[np.ndarray]:

@@ -103,7 +103,7 @@ def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> D
 
     Words are runs of anything but ASCII white space, and only lines with a word count as lines. A null or empty
     text measures zero throughout and is too short. Each row, repeated or not, gives one row, and other columns
-    are ignored. A value exactly on a threshold passes.
+    are ignored. A value exactly on a threshold passes. A task holds one text at a time, with all its words.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     measured = with_computed(texts, measured=F.expr(_measurements())).select("doc_id", "measured.*")

@@ -72,6 +72,7 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
     `round_trip`, `decoded` holds the text that the ids decode to.
 
     A null or empty text is the end id alone. Each row, repeated or not, gives one row. Other columns are ignored.
+    A worker needs about 50 times the bytes of its longest text.
     """
     model = broadcast(docs.sparkSession, PieceModel(model_path))
 

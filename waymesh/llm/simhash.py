@@ -153,7 +153,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Copies of any number are merged before the search. Texts without words, null ones too, share the fingerprint
     0 and so a component. A tied bit is 0. Repeated rows each get their row. A null id is never the smallest,
-    unless the component has no other. Other columns are ignored; no rows give no rows.
+    unless the component has no other. Other columns are ignored; no rows give no rows. A worker needs some 200 bytes
+    for each word of its longest text.
     """
     return fingerprint_components(stage(fingerprints(docs, shingle_words)), max_distance)
 

@@ -81,7 +81,8 @@ class TokenFiles:
         """Encode every text, append `end_id`, and store the ids in ascending order of `doc_id` in a new folder.
 
         A null or empty text is the end id alone. Every row is written, null ids first, and rows that tie in their
-        id in an order fixed by their text. Other columns are ignored, and no rows give files without ids.
+        id in an order fixed by their text. Other columns are ignored, and no rows give files without ids. A text is
+        never split between shards, so a worker needs some tens of times the bytes of its longest one.
         """
         spark = docs.sparkSession
         tokenizer = broadcast(spark, ByteBpe(tokenizer_path))
