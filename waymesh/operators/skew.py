@@ -6,6 +6,7 @@ is usually an aggregate, so hot keys are salted explicitly.
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def _is_small(rows: DataFrame, limit: int) -> bool:
     """Whether one task could take all of `rows`. Skewed columns compress best, so files are judged by their rows."""
     if estimated_bytes(rows) >= limit * _BYTES_PER_ROW:
         return False
-    paths = rows.inputFiles()
+    paths = list(map(unquote, rows.inputFiles()))
     if not all(path.endswith(".parquet") for path in paths):
         return False
     return not paths or sum(map(Files(rows.sparkSession).parquet_rows, paths)) <= _TOLERATED_OVERLOAD * limit
