@@ -139,6 +139,28 @@ def test_an_append_table_compacts_into_buckets_and_still_takes_late_rows(spark,
     assert rows_of(found) == [(7,), (7,)] and table.read().count() == 101
 
 
+@pytest.mark.parametrize("key", [["key"], []])
+def test_small_batches_are_merged_and_leave_a_large_base_alone_until_they_add_up(spark, tmp_path, key):
+    def rows(batch, start, end):
+        return spark.range(start, end, 1, 1).selectExpr("id AS key", f"xxhash64(id, {batch}) AS value")
+
+    def committed(kind):
+        return [int(path.stem.removeprefix(f"{kind}-")) for path in sorted(tmp_path.glob(f"{kind}-*.committed"))]
+
+    table = ChangeTable(spark, str(tmp_path), {"key": "BIGINT", "value": "BIGINT"}, key, compact_after=3)
+    table.create(rows(0, 0, 20_000))
+    states = [rows_of(rows(0, 0, 20_000))]
+    for batch, (start, end) in enumerate([(0, 3), (2, 5), (100, 102), (4, 6), (7, 9), (1, 2), (10, 15_000)], 1):
+        added, gone = rows_of(rows(batch, start, end)), 100 + batch
+        table.commit(batch, rows(batch, start, end), removed=rows(batch, gone, gone + 1) if key else None)
+        replaced = {gone, *range(start, end)} if key else ()
+        states.append([row for row in states[-1] if row[0] not in replaced] + added)
+    assert (committed("merged"), committed("base")) == ([3, 5], [0, 7])
+    assert pq.read_table(tmp_path / f"merged-{5:010d}").num_rows < 20
+    for batch in (2, 3, 5, 6, 7):
+        assert sorted(rows_of(table.read(before=batch + 1))) == sorted(states[batch])
+
+
 def test_an_edit_of_one_way_opens_a_small_share_of_the_files(spark, small, tmp_path, monkeypatch):
     tables, live, opened, scan = Tables(small), LiveTopology(spark, str(tmp_path)), set(), ChangeTable._scan
     with settings(spark, {BUCKET_ROWS: 20}):

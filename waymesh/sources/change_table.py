@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import estimated_bytes
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, ddl
 
 BUCKET_ROWS = "spark.waymesh.bucketRows"
-_COMMITTED = re.compile(r"(base|change)-(\d+)\.committed")
+_COMMITTED = re.compile(r"(base|merged|change)-(\d+)\.committed")
+_CHANGE_COLUMNS = {"batch": "BIGINT", "is_removal": "BOOLEAN"}
 _SLOTS_PER_BUCKET = 1 << 14
 _ROW_GROUP_ROWS = 512
 # A lookup with more slots than this reads its buckets whole.
@@ -26,8 +28,10 @@ class ChangeTable:
     once its marker file exists, and a number that is committed already is skipped. So a job that derives
     batch n from `read(before=n)` can be stopped anywhere and repeated.
 
-    After `compact_after` batches the table is folded into a new base. Older folders are left for readers
-    that still use them, and may be expired from outside.
+    Every `compact_after` batches, the changes are merged into one folder that has only each key's latest rows. The
+    base is rewritten only when reading the changes, batch after batch, has cost as much as that would. So small
+    batches leave a large table alone. Older folders are left for readers that still use them, and may be expired
+    from outside.
 
     A large base is cut into slots of a few rows, by a hash of the columns that rows are `found_by`. Slots lie in order
     in small row groups, in buckets of even size. A lookup on those columns opens only the buckets of its slots, and
@@ -50,12 +54,14 @@ class ChangeTable:
     def _path(self, kind: str, batch: int) -> str:
         return f"{self.folder}/{kind}-{batch:010d}"
 
-    def _versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest base, if any, and the changes since."""
+    def _versions(self, before: int | None = None) -> tuple[list[int], dict[int, str]]:
+        """The latest base, if any, and the folders of the changes since, by the last batch in each."""
         markers = filter(None, (_COMMITTED.fullmatch(child.name) for child in self._files.children(self.folder)))
         committed = [(marker[1], int(marker[2])) for marker in markers if before is None or int(marker[2]) < before]
         base = [batch for kind, batch in committed if kind == "base"][-1:]
-        return base, [batch for kind, batch in committed if kind == "change" and batch > max(base, default=-1)]
+        merged = [batch for kind, batch in committed if kind == "merged" and batch > max(base, default=-1)][-1:]
+        single = [batch for kind, batch in committed if kind == "change" and batch > max(base + merged, default=-1)]
+        return base, {batch: self._path("merged" if batch in merged else "change", batch) for batch in merged + single}
 
     def _scan(self, paths: list[str], schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(*paths).select(*schema)
@@ -96,13 +102,31 @@ class ChangeTable:
             self._files.write_text(f"{path}/_slotted", "")
         self._files.write_text(f"{path}.committed", "")
 
+    def _changes(self, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows and removals that no later batch replaces, and each changed key's last `batch`."""
+        changes = self._scan(paths, self.schema | _CHANGE_COLUMNS)
+        latest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
+        return changes.join(latest, latest.columns, "left_semi") if self.key and len(paths) > 1 else changes, latest
+
+    def _compact(self, batch: int) -> None:
+        base, changes = self._versions()
+        paths, base_paths = list(changes.values()), [self._path("base", number) for number in base]
+        # The changes have grown from nothing, so a batch has read half of them on average.
+        reread = (batch - max(base, default=0)) * estimated_bytes(self._scan(paths, self.schema)) / 2
+        if reread >= estimated_bytes(self._scan(base_paths, self.schema)):
+            self._write_base(batch, self.read())
+        else:
+            path = self._path("merged", batch)
+            self._changes(paths)[0].hint("rebalance").write.parquet(path, mode="overwrite")
+            self._files.write_text(f"{path}.committed", "")
+
     def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {self.schema[name]}) AS {name}" for name in columns))
 
     @property
     def last_batch(self) -> int | None:
         base, changes = self._versions()
-        return max(base + changes, default=None)
+        return max([*base, *changes], default=None)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a batch.
@@ -118,12 +142,10 @@ class ChangeTable:
 
         base, batches = self._versions(before)
         rows = self._base(base[0], matching) if base else self._scan([], self.schema)
-        paths = [self._path("change", batch) for batch in batches]
+        paths = list(batches.values())
         if not self.key or not batches:
             return wanted(rows.union(self._scan(paths, self.schema)) if batches else rows)
-        changes = self._scan(paths, self.schema | {"batch": "BIGINT", "is_removal": "BOOLEAN"})
-        latest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
-        live = changes if len(batches) == 1 else changes.join(latest, latest.columns, "left_semi")
+        live, latest = self._changes(paths)
         kept = salted_join(wanted(rows), latest, self.key, hot_keys(rows, self.key[0]), "left_anti")
         return wanted(live.where("NOT is_removal")).unionByName(kept)
 
@@ -136,7 +158,7 @@ class ChangeTable:
     def commit(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store a batch. Keys in `removed` lose their earlier rows even if `rows` has none for them."""
         base, batches = self._versions()
-        if batch <= max(base + batches, default=-1):
+        if batch <= max([*base, *batches], default=-1):
             return
         change = self._typed(rows, self.schema).withColumn("is_removal", F.lit(False))
         if removed is not None:
@@ -145,4 +167,4 @@ class ChangeTable:
         change.withColumn("batch", F.lit(batch).cast("long")).write.parquet(path, mode="overwrite")
         self._files.write_text(f"{path}.committed", "")
         if len(batches) + 1 >= self.compact_after:
-            self._write_base(batch, self.read())
+            self._compact(batch)
