@@ -1,5 +1,6 @@
 """Tokenisers against their libraries, and token files against what was put in."""
 
+import tracemalloc
 from collections import Counter
 from importlib.resources import files
 from itertools import accumulate, chain, pairwise
@@ -82,16 +83,21 @@ def test_token_files_give_any_range_of_the_corpus(crowded, tmp_path):
         assert np.frombuffer(read, "<u4").tolist() == expected[start:stop]
 
 
-@pytest.mark.parametrize("character_map", [None, "nmt_nfkc", "nfkc_cf"])
-@pytest.mark.parametrize("squeezes, prefixes", [(False, True), (True, True), (True, False)])
-def test_pieces_and_their_spans_equal_the_librarys(tmp_path, character_map, squeezes, prefixes):
+def changed_model(tmp_path, character_map, squeezes, prefixes):
     model = sentencepiece_model_pb2.ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL_FILE)).read_bytes())
     spec = model.normalizer_spec
     spec.remove_extra_whitespaces, spec.add_dummy_prefix = squeezes, prefixes
     if character_map:
         spec.precompiled_charsmap = (files("sentencepiece") / "package_data" / f"{character_map}.bin").read_bytes()
     (path := tmp_path / "changed.model").write_bytes(model.SerializeToString())
-    library, own = SentencePieceProcessor(model_file=str(path)), PieceModel(str(path))
+    return str(path)
+
+
+@pytest.mark.parametrize("character_map", [None, "nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("squeezes, prefixes", [(False, True), (True, True), (True, False)])
+def test_pieces_and_their_spans_equal_the_librarys(tmp_path, character_map, squeezes, prefixes):
+    path = changed_model(tmp_path, character_map, squeezes, prefixes)
+    library, own = SentencePieceProcessor(model_file=path), PieceModel(path)
     for texts in ([""], [" "], [*noise(2, 1500, ODD_CHARACTERS), prose(1, 300)]):
         for text, ids, offsets in zip(texts, *(column.to_pylist() for column in own.encode(pa.array(texts)))):
             expected = library.encode_as_offset_mapping(text)
@@ -102,6 +108,30 @@ def test_pieces_and_their_spans_equal_the_librarys(tmp_path, character_map, sque
             assert offsets[1:-1] == [max(byte_at[end], offsets[0]) for _, end in expected["offsets"]]
 
 
+@pytest.mark.parametrize("character_map", [None, "nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("squeezes, prefixes", [(False, True), (True, True), (True, False)])
+def test_slices_change_no_id_span_or_decoded_text(tmp_path, character_map, squeezes, prefixes):
+    path = changed_model(tmp_path, character_map, squeezes, prefixes)
+    texts = ["a" * 90, " " * 90, f"{' ' * 40}a b{' ' * 40}", "e\u0301 \u00a8\u1100\u1161\u11a8" * 20, prose(1, 40)]
+    texts += ["".join(noise(seed, 12, ODD_CHARACTERS)) for seed in range(12)]
+    library, whole = SentencePieceProcessor(model_file=path), PieceModel(path).encode(pa.array(texts))
+    for sliced in (PieceModel(path, slice_bytes=3), PieceModel(path, slice_bytes=29)):
+        for text, *expected in zip(texts, *(column.to_pylist() for column in whole)):
+            ids, offsets = sliced.encode(pa.array([text]))
+            assert [ids[0].as_py(), offsets[0].as_py()] == expected
+            assert sliced.decode(ids) == [library.decode(library.encode(text, add_eos=True))]
+
+
+def test_a_long_text_takes_little_more_memory_than_its_result():
+    model, texts = PieceModel(tokenizer_file(PIECE_MODEL_FILE), 1 << 16), pa.array([prose(1, 5000) * 150])
+    tracemalloc.start()
+    try:
+        model.decode(model.encode(texts)[0])
+        assert tracemalloc.get_traced_memory()[1] < 8 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_spans_cut_the_source_and_stored_ids_decode(spark):
     texts, model = ["Héllo  wörld 𝔸!\n", "", None], tokenizer_file(PIECE_MODEL_FILE)
     encoded = encode_pieces(frame(spark, texts), model)

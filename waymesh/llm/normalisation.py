@@ -1,6 +1,7 @@
 """SentencePiece normalisation that remembers where each byte came from."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,16 @@ class CharacterMap:
         self._has_leaf, self._offset = (units & 0x100) > 0, units >> 10 << ((units & 0x200) >> 6)
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
 
+    @cached_property
+    def longest_rule(self) -> int:
+        """The most source bytes that one rule reads, which is the depth of the trie."""
+        nodes, depth, labels = self._offset[:1], -1, np.arange(1, 256)
+        while len(nodes):
+            children = nodes[:, None] ^ labels
+            children = children[self._label[children] == labels]
+            nodes, depth = np.unique(children ^ self._offset[children]), depth + 1
+        return depth
+
     def _longest_prefixes(self, texts: Packed, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The length of the longest rule at each start, or 0, and its replacement. All starts descend together."""
         length, replacement = np.zeros((2, len(starts)), np.int64)
@@ -69,16 +80,22 @@ class Normaliser:
     squeezes_spaces: bool
     adds_prefix: bool
 
-    def __call__(self, source: Packed) -> Aligned:
+    @property
+    def lookahead(self) -> int:
+        """How many bytes at the end of a source may come out differently if it went on."""
+        return self.character_map.longest_rule if self.character_map else 0
+
+    def __call__(self, source: Packed, continues: bool = False) -> Aligned:
+        """With `continues`, each source goes on from something that was no space, so its start is not special."""
         characters = np.flatnonzero(~source.among(CONTINUATION))
         data, sizes = source.data, np.diff(characters, append=len(source.raw))
         if self.character_map:
             data, sizes = self.character_map.apply(source, characters, sizes)
         origins = np.repeat(characters, sizes)
         if self.squeezes_spaces:
-            stays = ~_extra_spaces(data, origins, source.offsets)
+            stays = ~_extra_spaces(data, origins, source.offsets[: 0 if continues else None])
             data, origins = data[stays], origins[stays]
-        if self.adds_prefix:
+        if self.adds_prefix and not continues:
             data, origins = _with_prefix(data, origins, source.offsets)
         mark = SPACE_MARK.encode()
         origins = np.repeat(origins, np.where(data == _SPACE, len(mark), 1))

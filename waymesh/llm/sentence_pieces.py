@@ -12,14 +12,17 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from waymesh.functions.ragged import offsets_of
 from waymesh.llm.chunks import ID, ChunkMemo, byte_pairs
-from waymesh.llm.normalisation import CharacterMap, Normaliser
-from waymesh.llm.texts import CONTINUATION, Packed, broadcast, map_texts
+from waymesh.llm.normalisation import SPACE_MARK, Aligned, CharacterMap, Normaliser
+from waymesh.llm.texts import CONTINUATION, SLICE_BYTES, Packed, broadcast, map_texts
 
 
 class PieceModel:
-    """A BPE model with byte fallback. Texts are normalised here, and the library merges the normalised chunks."""
+    """A BPE model with byte fallback. Texts are normalised here, and the library merges the normalised chunks.
 
-    def __init__(self, path: str):
+    A text of over `slice_bytes` is encoded and decoded a slice at a time, cut only where that changes no result.
+    """
+
+    def __init__(self, path: str, slice_bytes: int = SLICE_BYTES):
         model = sentencepiece_model_pb2.ModelProto.FromString(Path(path).read_bytes())
         trainer, spec = model.trainer_spec, model.normalizer_spec
         if trainer.model_type != trainer.BPE or not trainer.byte_fallback:
@@ -42,22 +45,81 @@ class PieceModel:
         for pair in set(chain.from_iterable(map(pairwise, spelt))):
             self._never_joined[pair] = False
 
+        # After a piece of visible text, decoding depends on nothing earlier, unless the model rewrites its output.
+        is_visible = [piece.type == piece.NORMAL and bool(piece.piece.strip(SPACE_MARK)) for piece in model.pieces]
+        self._ends_slice = np.array(is_visible) & (not model.denormalizer_spec.precompiled_charsmap)
+        self._slice_bytes = slice_bytes
+
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Per text, its ids with the end id, and the source byte offsets of their borders."""
         source = Packed.of(texts)
-        normalised, origins, ends = self._normaliser(source)
-        may_cut = self._never_joined.ravel()[byte_pairs(normalised)]
-        ids, borders = self._memo.encode(normalised, may_cut, self._merge, self._widths)
+        if len(texts) == 1 and len(source.raw) > self._slice_bytes:
+            return self._encode_long(source.raw)
+        aligned = self._normaliser(source)
+        ids, borders, starts = self._pieces(aligned)
         text_starts, numbers = source.offsets[:-1], np.arange(len(borders))
-        starts = origins[offsets_of(self._widths[ids])[:-1]] - np.repeat(text_starts, np.diff(borders))
-        offsets = np.insert(starts.astype(np.int32), np.repeat(borders[1:], 2), np.repeat(ends - text_starts, 2))
+        starts = (starts - np.repeat(text_starts, np.diff(borders))).astype(np.int32)
+        offsets = np.insert(starts, np.repeat(borders[1:], 2), np.repeat(aligned.ends - text_starts, 2))
         return (
             pa.ListArray.from_arrays(borders + numbers, np.insert(ids, borders[1:], self._decoder.eos_id())),
             pa.ListArray.from_arrays(borders + 2 * numbers, offsets),
         )
 
     def decode(self, ids: pa.Array) -> list[str]:
-        return [self._decoder.decode(row.values.to_numpy().tolist()) if len(row) else "" for row in ids]
+        return ["".join(self._decoded_slices(row.values.to_numpy())) if len(row) else "" for row in ids]
+
+    def _may_cut(self, normalised: Packed) -> np.ndarray:
+        return self._never_joined.ravel()[byte_pairs(normalised)]
+
+    def _pieces(self, aligned: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, the offsets of each text's ids, and the source byte at which each id starts."""
+        ids, borders = self._memo.encode(aligned.texts, self._may_cut(aligned.texts), self._merge, self._widths)
+        return ids, borders, aligned.origins[offsets_of(self._widths[ids])[:-1]]
+
+    def _encode_long(self, text: bytes) -> tuple[pa.Array, pa.Array]:
+        ids, offsets = [], []
+        for aligned in self._normalised_slices(text):
+            own_ids, _, starts = self._pieces(aligned)
+            ids.append(own_ids)
+            offsets.append(starts.astype(np.int32))
+        ids = np.concatenate([*ids, [self._decoder.eos_id()]], dtype=ID)
+        offsets = np.concatenate([*offsets, aligned.ends, aligned.ends], dtype=np.int32)
+        return pa.ListArray.from_arrays([0, len(ids)], ids), pa.ListArray.from_arrays([0, len(offsets)], offsets)
+
+    def _normalised_slices(self, text: bytes) -> Iterator[Aligned]:
+        """Consecutive parts of the normalised text. A window in which nothing may be cut is doubled."""
+        start, width = 0, self._slice_bytes
+        while True:
+            stop = min(start + width, len(text))
+            while stop < len(text) and text[stop] in CONTINUATION:
+                stop += 1
+            window = Packed(text[start:stop], np.array([0, stop - start]))
+            normalised, origins, ends = self._normaliser(window, continues=start > 0)
+            if stop == len(text):
+                yield Aligned(normalised, start + origins, start + ends)
+                return
+            if cut := self._last_cut(normalised, origins, stop - start - self._normaliser.lookahead):
+                yield Aligned(Packed(normalised.raw[:cut], np.array([0, cut])), start + origins[:cut], start + ends)
+                start, width = start + int(origins[cut]), self._slice_bytes
+            else:
+                width *= 2
+
+    def _last_cut(self, normalised: Packed, origins: np.ndarray, settled: int) -> int:
+        """The last place from before source byte `settled` that no piece or rule spans and no space precedes, or 0."""
+        mark = SPACE_MARK.encode()
+        may_cut = self._may_cut(normalised) & (np.diff(origins) > 0) & (origins[1:] < settled)
+        may_cut &= np.frombuffer(normalised.raw.replace(mark, b" " * len(mark)), np.uint8)[:-1] != ord(" ")
+        return int(np.flatnonzero(may_cut).max(initial=-1)) + 1
+
+    def _decoded_slices(self, ids: np.ndarray) -> Iterator[str]:
+        """Each slice but the first is decoded behind the last piece of the one before, whose text is taken off."""
+        start, lead, step = 0, "", max(self._slice_bytes // ID.itemsize, 1)
+        for window in range(step, len(ids), step):
+            if len(ends := np.flatnonzero(self._ends_slice[ids[window : window + step]])):
+                last = window + ends[0]
+                yield self._decoder.decode(ids[start : last + 1].tolist())[len(lead) :]
+                start, lead = last, self._decoder.decode([int(ids[last])])
+        yield self._decoder.decode(ids[start:].tolist())[len(lead) :]
 
     def _merge(self, chunks: pa.Array) -> np.ndarray:
         texts = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
@@ -72,7 +134,8 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
     `round_trip`, `decoded` holds the text that the ids decode to.
 
     A null or empty text is the end id alone. Each row, repeated or not, gives one row. Other columns are ignored.
-    A worker needs about 50 times the bytes of its longest text.
+    A worker needs about 50 MB and 8 times the bytes of its longest text. A stretch that cannot be cut, such as
+    one letter repeated, takes 50 times its bytes.
     """
     model = broadcast(docs.sparkSession, PieceModel(model_path))
 
