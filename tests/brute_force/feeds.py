@@ -36,6 +36,22 @@ def update_topology_incrementally(t):
         yield node, change, lon, lat, links, node in first.points
 
 
+def publish_edited_topology(t):
+    def contents(built):
+        rows = {("topo_nodes", None, node, None): (place.lon, place.lat) for node, place in built.nodes.items()}
+        for way, row in built.sound.items():
+            uuid = row.arc_uuid and row.arc_uuid.lower()
+            rows["topo_ways", way, None, None] = uuid, row.geom, "{}" if row.tags is None else row.tags
+            for link in built.by_way.get(way, ()):
+                rows["topo_links", way, link.node_id, link.position] = uuid, link.lon, link.lat
+        return rows
+
+    before, after = contents(t.built), contents(rebuilt(t.input_ways, t.way_edits))
+    for key in before | after:
+        if before.get(key) != after.get(key):
+            yield *key, "added" if key not in before else "changed" if key in after else "removed"
+
+
 def osm_change_file(t):
     def contents(built):
         nodes = {("node", node): (place.lon, place.lat) for node, place in built.nodes.items()}

@@ -1,4 +1,4 @@
-"""Convert geometries, export a topology, import a file, query tables or run a ready-made job."""
+"""Convert geometries, export a topology, import a file, query tables, manage releases or run a ready-made job."""
 
 import argparse
 import inspect
@@ -17,11 +17,12 @@ from waymesh.sources.database import DatabaseStore
 from waymesh.sources.dump_script import DumpScript
 from waymesh.sources.dumps import DumpStore
 from waymesh.sources.osm_import import import_osm
+from waymesh.sources.releases import ReleaseStore
 from waymesh.sources.single_file import SERIAL_COPY
 from waymesh.sources.stores import CatalogStore, FolderStore, TableStore
 from waymesh.sources.topology_tables import TopologyNames
 
-_LOCATIONS = "a folder of Parquet tables, 'dumps:' and a folder of dumps, a pg_dump .sql, a JDBC URL, or 'catalog'"
+_LOCATIONS = "a folder of Parquet tables, 'releases:' or 'dumps:' and a folder, a pg_dump .sql, a JDBC URL or 'catalog'"
 
 
 def open_store(spark: SparkSession, location: str, buckets: int | None = None) -> TableStore:
@@ -29,6 +30,8 @@ def open_store(spark: SparkSession, location: str, buckets: int | None = None) -
         return DatabaseStore(spark, location)
     if location.startswith("dumps:"):
         return DumpStore(spark, location.removeprefix("dumps:"))
+    if location.startswith("releases:"):
+        return ReleaseStore(spark, location.removeprefix("releases:"))
     if location.endswith(".sql"):
         return DumpScript(spark, location)
     return CatalogStore(spark, buckets) if location == "catalog" else FolderStore(spark, location)
@@ -37,6 +40,7 @@ def open_store(spark: SparkSession, location: str, buckets: int | None = None) -
 def parser() -> argparse.ArgumentParser:
     located = argparse.ArgumentParser(add_help=False)
     located.add_argument("-d", "--data", required=True, help=_LOCATIONS)
+    located.add_argument("--release", type=int, help="read this release of a 'releases:' folder, not its latest")
     shared = argparse.ArgumentParser(add_help=False, parents=[located])
     shared.add_argument("-o", "--output", required=True, help="the OSM XML file to replace")
     shared.add_argument("--parts", action="store_true", help="write a new folder of ordered parts, not one file")
@@ -66,6 +70,10 @@ def parser() -> argparse.ArgumentParser:
     querying.add_argument("--using", nargs="*", default=[], help="the tables of a folder that the query text names")
     querying.add_argument("--limit", type=int, help="the most rows to take")
     querying.add_argument("--split-by", help="a column by whose ranges several connections read a database's result")
+    releases = commands.add_parser("releases", help="list the releases of a folder, or go back to one")
+    releases.add_argument("folder", help="the folder of releases")
+    releases.add_argument("--restore", type=int, help="first publish the tables of this release again")
+    releases.add_argument("--keep-last", type=int, help="also list the folders that this many releases do not need")
     jobs = commands.add_parser("job", help="run a ready-made job; 'job --help' describes them all")
     jobs = jobs.add_subparsers(dest="job", metavar="NAME", required=True)
     for name, job in all_jobs().items():
@@ -98,6 +106,18 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> str:
     return f"{result.count()} rows written to {target.path(name)}"
 
 
+def _manage_releases(store: ReleaseStore, restore: int | None, keep_last: int | None) -> str:
+    if restore is not None:
+        store.restore(restore)
+    lines, earlier = [], {}
+    for release in store.history():
+        replaced = sorted(name for name, folder in release.tables.items() if earlier.get(name) != folder)
+        lines.append(f"{release.number} {release.published_at} {', '.join(replaced)}")
+        earlier = release.tables
+    unused = [] if keep_last is None else store.superseded(keep_last)
+    return "\n".join([*lines, *(f"may expire: {folder}" for folder in unused)])
+
+
 def _report_skips(spark: SparkSession, skipped_nodes: DataFrame, output: str) -> str:
     """Store the id and reason of every skipped node beside the output, and name the first few."""
     path = f"{output}.skipped.parquet"
@@ -111,7 +131,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Carry out a parsed command and describe what it wrote."""
     if arguments.command == "job":
         return _run_job(spark, arguments)
+    if arguments.command == "releases":
+        return _manage_releases(ReleaseStore(spark, arguments.folder), arguments.restore, arguments.keep_last)
     source = open_store(spark, arguments.data)
+    if arguments.release is not None:
+        if not isinstance(source, ReleaseStore):
+            raise ValueError(f"{arguments.data} has no releases to choose from")
+        source = source.as_of(arguments.release)
     if arguments.command == "import":
         counts = import_osm(arguments.file, source, arguments.ways, arguments.points)
         return "{} ways and {} points imported; {} refs missing, {} relations skipped".format(*counts)

@@ -23,6 +23,13 @@ def last_edits(edits: DataFrame, key: str = "osm_id") -> DataFrame:
     return latest_per_key(edits, [key], EDIT_ORDER)
 
 
+def edited_ways(ways: DataFrame, edits: DataFrame) -> DataFrame:
+    """The raw ways after each one's last edit, which replaces or deletes all rows of its id."""
+    last = stage(last_edits(edits))
+    untouched = salted_join(ways, last.select("osm_id"), "osm_id", how="left_anti")
+    return untouched.unionByName(last.where(f"NOT {IS_DELETE}").select(ways.columns))
+
+
 def arrival_batch(edits: DataFrame, batches: int) -> Column:
     """A number from 0 that cuts a stored feed into consecutive, similarly large batches by `received_at`."""
     shares = [number / batches for number in range(batches)]

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.conversion import build
+from waymesh.functions.frames import union_all
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import set_tags, tag_entries
 from waymesh.functions.xml import XmlStyle
@@ -17,6 +19,7 @@ from waymesh.session import run_together
 from waymesh.sources import schemas
 from waymesh.sources.change_table import ChangeTable
 from waymesh.sources.dataset import STORED, output_store, read_table
+from waymesh.sources.releases import ReleaseStore
 from waymesh.sources.scratch import output_folder, releasing_scratch, stage
 from waymesh.sources.single_file import write_single_file
 from waymesh.sources.topology_tables import DEFAULT_NAMES
@@ -98,6 +101,27 @@ def update_topology_incrementally(
     )
 
 
+@releasing_scratch()
+def publish_edited_topology(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
+) -> DataFrame:
+    """Publish the topology of the edited ways as a release, and list the rows in which it differs from the one before.
+
+    A folder without a release first gets that of the raw ways. Tables are published only once their keys are proven.
+    """
+    store, names = ReleaseStore(spark, output_folder(spark, output_dir)), DEFAULT_NAMES
+    ways, points, feed = (read_table(spark, data_dir, name) for name in ("input_ways", "input_points", "way_edits"))
+    if not store.exists(names.ways):
+        build(ways, points, store, names, grid, check_keys=True)
+    before = store.current.number
+    published = build(edits.edited_ways(ways, feed), points, store, names, grid, check_keys=True)
+    changes = (
+        store.changes(name, key, since=before).withColumn("table_name", F.lit(name))
+        for name, _, key in names.keyed(published)
+    )
+    return union_all(*changes).select("table_name", "way_id", "node_id", "position", "change")
+
+
 def osm_change_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
