@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from waymesh.functions.ragged import owners_of
-from waymesh.functions.sql import let
+from waymesh.functions.sql import ascii_lower, let, quoted
 from waymesh.llm.texts import WHITESPACE, lists_of, map_texts, whole_text
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.sources.scratch import stage
@@ -25,6 +25,7 @@ _HASH = ["high", "low"]
 _DOCUMENT = ["doc_id", "doc_key"]
 _ORDER = [*_HASH, *_DOCUMENT, "position"]
 _HASHED = "n_lines BIGINT, lines ARRAY<STRUCT<high: BIGINT, low: BIGINT, position: INT>>"
+_BITS = "flatten(transform(keep_runs, (lines, turn) -> array_repeat(turn % 2 = 0, lines)))"
 
 
 def _doc_key() -> Column:
@@ -73,10 +74,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, keep: Sequence[str] = ("d
     """
     kept = [name for name in keep if name.lower() not in ("n_lines", "n_dropped", "text")]
     rows = docs.select("doc_id", _doc_key(), whole_text().alias("text"), F.struct(*kept).alias("kept"))
-    changes = stage(bitmaps.where("n_dropped > 0").select(*_DOCUMENT, "n_dropped", "keep_runs").distinct())
-    bits = "flatten(transform(keep_runs, (lines, turn) -> array_repeat(turn % 2 = 0, lines)))"
-    remaining = let("bits", bits, r"array_join(filter(split(text, '\n'), (line, at) -> bits[at]), '\n')")
-    return _with_lookup(rows, changes).selectExpr(
+    remaining = let("bits", _BITS, r"array_join(filter(split(text, '\n'), (line, at) -> bits[at]), '\n')")
+    return _with_lookup(rows, _changes(bitmaps)).selectExpr(
         "kept.*",
         r"1L + octet_length(text) - octet_length(replace(text, '\n')) AS n_lines",
         "zeroifnull(n_dropped) AS n_dropped",
@@ -84,6 +83,25 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, keep: Sequence[str] = ("d
     )
 
 
+def dropped_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """What the bitmaps remove, to review before applying them: each `key`, its `n_lines` and `n_rows` that lose one.
+
+    A repeated row counts again. A null, changed or new text loses nothing, and other columns are ignored. Counts are
+    summed within tasks, so a line that is everywhere is shuffled once by each.
+    """
+    rows = _with_lookup(docs.select("doc_id", _doc_key(), whole_text().alias("text")), _changes(bitmaps))
+    key = ascii_lower(f"btrim(line, {quoted(WHITESPACE.decode())})")
+    lines = let("bits", _BITS, r"filter(split(text, '\n'), (line, at) -> NOT bits[at])")
+    marked = "transform(keys, (key, at) -> named_struct('key', key, 'is_first', NOT key <=> get(keys, at - 1)))"
+    lost = let("keys", f"sort_array(transform({lines}, line -> {key}))", marked)
+    keys = rows.where("keep_runs IS NOT NULL").selectExpr(f"inline({lost})")
+    return keys.groupBy("key").agg(F.count("*").alias("n_lines"), F.count_if("is_first").alias("n_rows"))
+
+
+def _changes(bitmaps: DataFrame) -> DataFrame:
+    return stage(bitmaps.where("n_dropped > 0").select(*_DOCUMENT, "n_dropped", "keep_runs").distinct())
+
+
 def _with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """A left join by document, in which null ids match and an id that fills much of the table is spread."""
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))

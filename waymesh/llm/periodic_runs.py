@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from waymesh.functions.ragged import offsets_of, owners_of, run_starts
-from waymesh.llm.texts import WHITESPACE, Packed, Words, lists_of, map_texts
+from waymesh.llm.texts import CONTINUATION, WHITESPACE, Packed, Words, lists_of, map_texts
 
 _FOUND = "n_words BIGINT, runs ARRAY<STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>>, collapsed STRING"
+_CUT = "n_dropped BIGINT, cuts ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text STRING"
 
 
 def find_runs(
@@ -35,9 +36,25 @@ def find_runs(
     A null or empty text has no words and no runs. Each row, repeated or not, gives one row. Other columns are
     ignored; no rows give no rows. A text of n words takes at most log n sorts, and about 150 bytes a word.
     """
+    return map_texts(docs, partial(_runs_of_texts, min_length, _checked(min_repeats)), _FOUND, keep)
+
+
+def cut_loops(
+    docs: DataFrame, min_length: int = 6, min_repeats: int = 4, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns in `keep`, and each `text` without the `n_dropped` words that `find_runs` collapses.
+
+    A dropped word goes with the white space before it, and all else stays as written, line breaks included. `cuts`
+    are the removed ranges of the original's code points, in order and with exclusive ends. Odd rows, other columns
+    and memory are as for `find_runs`.
+    """
+    return map_texts(docs, partial(_cut_texts, min_length, _checked(min_repeats)), _CUT, keep)
+
+
+def _checked(min_repeats: int) -> int:
     if min_repeats < 3:
         raise ValueError(f"a run must have at least 3 periods, not {min_repeats}")
-    return map_texts(docs, partial(_runs_of_texts, min_length, min_repeats), _FOUND, keep)
+    return min_repeats
 
 
 def _successors(names: np.ndarray, min_repeats: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -71,20 +88,52 @@ def _extended(length: int, places: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return np.column_stack([places[first], steps[first], (places + steps)[last] + length])
 
 
-def _runs_of_texts(min_length: int, min_repeats: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    words = Words.of(Packed.of(texts), WHITESPACE)
-    text_of, found = owners_of(words.counts), [np.empty((0, 3), np.int64)]
+def _runs(words: Words, text_of: np.ndarray, min_length: int, min_repeats: int) -> np.ndarray:
+    """The starts, periods and ends of all runs, with words numbered through all texts."""
+    found = [np.empty((0, 3), np.int64)]
     for proposals in _successors(text_of << 32 | words.numbered()[0], min_repeats):
         stretches = _extended(*proposals)
         start, period, end = stretches.T
         found.append(stretches[end - start >= np.maximum(min_length, min_repeats * period)])
     # A long run is proposed again at every length that fits into it.
-    start, period, end = np.unique(np.concatenate(found), axis=0).T
+    return np.unique(np.concatenate(found), axis=0).T
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` places, whether none of the ranges holds it."""
+    opened, closed = (np.bincount(border, minlength=size + 1) for border in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] == 0
+
+
+def _runs_of_texts(min_length: int, min_repeats: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    words = Words.of(Packed.of(texts), WHITESPACE)
+    text_of = owners_of(words.counts)
+    start, period, end = _runs(words, text_of, min_length, min_repeats)
     owner = text_of[start]
     fields = {"start": start - offsets_of(words.counts)[owner], "length": end - start, "period": period}
     runs = lists_of(pa.StructArray.from_arrays(fields.values(), fields), np.bincount(owner, minlength=len(texts)))
 
-    opened, closed = (np.bincount(border, minlength=len(text_of) + 1) for border in (start + period, end))
-    is_kept = np.cumsum(opened - closed)[:-1] == 0
+    is_kept = _outside(start + period, end, len(text_of))
     kept = words.packed.array().filter(is_kept).cast(pa.string())
     return words.counts, runs, pc.binary_join(lists_of(kept, np.bincount(text_of[is_kept], minlength=len(texts))), " ")
+
+
+def _cut_texts(min_length: int, min_repeats: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    source = Packed.of(texts)
+    words = Words.of(source, WHITESPACE)
+    text_of = owners_of(words.counts)
+    start, period, end = _runs(words, text_of, min_length, min_repeats)
+    is_kept = _outside(start + period, end, len(text_of))
+
+    # A cut reaches from the end of a kept word to the end of a dropped one. No text's first word is dropped.
+    flips = np.flatnonzero(np.diff(is_kept, append=True))
+    borders = np.flatnonzero(~source.among(WHITESPACE))[words.packed.offsets[flips + 1] - 1] + 1
+    owner, characters = text_of[flips], np.flatnonzero(~source.among(CONTINUATION))
+    points = np.searchsorted(characters, borders) - np.searchsorted(characters, source.offsets)[owner]
+    n_cuts = np.bincount(owner[::2], minlength=len(texts))
+    cuts = lists_of(pa.StructArray.from_arrays([points[::2], points[1::2]], ["start", "end"]), n_cuts)
+
+    sizes = np.diff(borders, prepend=0, append=len(source.raw))
+    stays = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    rest = Packed(source.data[stays].tobytes(), source.offsets - offsets_of(sizes[1::2])[offsets_of(n_cuts)])
+    return np.bincount(text_of[~is_kept], minlength=len(texts)), cuts, rest.array().cast(pa.string())
