@@ -25,9 +25,11 @@ from waymesh.sources.topology_tables import TopologyNames
 _LOCATIONS = "a folder of Parquet tables, 'releases:' or 'dumps:' and a folder, a pg_dump .sql, a JDBC URL or 'catalog'"
 
 
-def open_store(spark: SparkSession, location: str, buckets: int | None = None) -> TableStore:
+def open_store(
+    spark: SparkSession, location: str, buckets: int | None = None, spool_schema: str | None = None
+) -> TableStore:
     if location.startswith("jdbc:"):
-        return DatabaseStore(spark, location)
+        return DatabaseStore(spark, location, spool_schema=spool_schema)
     if location.startswith("dumps:"):
         return DumpStore(spark, location.removeprefix("dumps:"))
     if location.startswith("releases:"):
@@ -41,6 +43,7 @@ def parser() -> argparse.ArgumentParser:
     located = argparse.ArgumentParser(add_help=False)
     located.add_argument("-d", "--data", required=True, help=_LOCATIONS)
     located.add_argument("--release", type=int, help="read this release of a 'releases:' folder, not its latest")
+    located.add_argument("--spool-schema", help="a database schema for running a query or view once, not per reader")
     shared = argparse.ArgumentParser(add_help=False, parents=[located])
     shared.add_argument("-o", "--output", required=True, help="the OSM XML file to replace")
     shared.add_argument("--parts", action="store_true", help="write a new folder of ordered parts, not one file")
@@ -133,7 +136,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
         return _run_job(spark, arguments)
     if arguments.command == "releases":
         return _manage_releases(ReleaseStore(spark, arguments.folder), arguments.restore, arguments.keep_last)
-    source = open_store(spark, arguments.data)
+    source = open_store(spark, arguments.data, spool_schema=arguments.spool_schema)
     if arguments.release is not None:
         if not isinstance(source, ReleaseStore):
             raise ValueError(f"{arguments.data} has no releases to choose from")

@@ -132,7 +132,8 @@ class TableStore(ABC):
         """A table, or the result of query text over exposed tables, with at most `limit` rows.
 
         A database's result comes through one connection unless `split_by` names one of its columns. The query then
-        runs once per range of that column, so it must give the same rows each time, and their order is lost.
+        runs once per range of that column, so it must give the same rows each time, and their order is lost. A
+        database that may spool it runs it once instead.
         """
         if (table is None) == (query is None):
             raise ValueError("give either a table name or query text")
