@@ -86,7 +86,7 @@ def test_a_broken_csv_record_costs_no_other(spark, tmp_path, split_bytes):
     with in_splits_of(spark, split_bytes):
         dump = read_dump(spark, str(tmp_path), "csv", schemas.WAYS)
     assert_same_rows(dump.rows, rows + [(77777, "u", '5" pipe', "{}")] * len(GOOD_ROWS))
-    assert_same_rows(dump.unreadable, zip(BROKEN_LINES * len(GOOD_ROWS)))
+    assert_same_rows(dump.unreadable.select("record"), zip(BROKEN_LINES * len(GOOD_ROWS)))
 
 
 def records_from_the_top(text, fields):
@@ -109,14 +109,14 @@ def test_splits_find_the_records_that_one_reader_would(spark, tmp_path, split_by
         records = csv_records(spark, str(tmp_path), fields)
     expected = [record for text in texts for record in records_from_the_top(text, fields)]
     assert sum("\n" in record for record, _ in expected) > 220
-    assert_same_rows(records.select("text", "is_sound"), expected)
+    assert_same_rows(records.selectExpr("text", "problem IS NULL"), expected)
 
 
 def test_a_csv_file_of_one_line_records_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     (tmp_path / "ways.csv").write_text(csv_text(map(GOOD_ROWS["quoted"], range(1000))))
     with settings(spark, {SPLIT_BYTES: 5000}):
         records = csv_records(spark, str(tmp_path / "ways.csv"), 4)
-    assert len(records.inputFiles()) > 5 and records.where("is_sound").count() == 1000
+    assert len(records.inputFiles()) > 5 and records.where("problem IS NULL").count() == 1000
     assert "Exchange" not in plan_of(records)
 
 
@@ -142,7 +142,7 @@ def test_copy_text_is_written_and_read_as_postgresql_does(spark, tmp_path):
     (tmp_path / "ways.copy").write_bytes("\r\n".join([*broken, *lines, "\\.", ""]).encode())
     dump = read_dump(spark, str(tmp_path / "ways.copy"), "copy", schemas.WAYS)
     assert_same_rows(dump.rows, lines.values())
-    assert_same_rows(dump.unreadable, zip(broken))
+    assert_same_rows(dump.unreadable.select("record"), zip(broken))
     with pytest.raises(ValueError, match="cannot be read"):
         DumpStore(spark, tmp_path).read("ways", schemas.WAYS)
 
@@ -223,6 +223,8 @@ def test_a_whole_pg_dump_script_is_converted_by_many_tasks(spark, tmp_path):
         assert_same_rows(script.scan("INPUT_WAYS", schemas.WAYS).rows, ways)
     assert told.startswith("41 nodes and 40 ways") and "; 1 rows refused" in told
     assert parsed_file(tmp_path / "out.osm")[1][0][3:] == ("48", "2", None, "a=b")
+    refused = spark.read.parquet(str(tmp_path / "topo_ways_rejects.parquet")).first()
+    assert (refused.field, refused.line) == ("osm_id", 1 + text.split("\n").index(refused.record))
     assert rows_of(script.load("public.remarks")) == [("COPY public.input_ways (osm_id) FROM stdin;",)]
     assert script.exists('"My maps".input_points') and not script.exists("public.input_points")
     with pytest.raises(ValueError, match="2 tables named"):

@@ -36,9 +36,11 @@ def rejected_points(judged: DataFrame) -> DataFrame:
 
 
 def rejected_records(unreadable: DataFrame, source: str) -> DataFrame:
-    """Each distinct `record` of a dump that could not be read as a row."""
-    distinct = unreadable.groupBy("record").agg(F.count("*").alias("copies"))
-    return distinct.select(F.lit(source).alias("source"), F.lit("unreadable").alias("reason"), "copies", "record")
+    """Each distinct `record` of a dump that is no row, its `problem` and `field`, and its first `file` and `line`."""
+    first = F.min(F.struct("file", "line")).alias("first")
+    distinct = unreadable.groupBy("record", "problem", "field").agg(F.count("*").alias("copies"), first)
+    labels = F.lit(source).alias("source"), F.lit("unreadable").alias("reason")
+    return distinct.select(*labels, "copies", "record", "problem", "field", "first.*")
 
 
 def intake_counts(judged: dict[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from waymesh.sources import schemas
 from waymesh.sources.dataset import output_store, read_table
 from waymesh.sources.dumps import DumpFormat, read_dump
 from waymesh.sources.scratch import releasing_scratch, stage_together
-from waymesh.sources.stores import FolderStore
+from waymesh.sources.stores import FolderStore, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -153,4 +154,16 @@ def match_ways_between_sources(
 
 def dump_report(spark: SparkSession, path: str, dump_format: DumpFormat) -> DataFrame:
     """What a dump of ways holds, before it is converted: each row, and each `record` that cannot be read as one."""
-    return union_all(*read_dump(spark, path, dump_format, schemas.WAYS))
+    rows, unreadable = read_dump(spark, path, dump_format, schemas.WAYS)
+    return union_all(rows, unreadable.select("record"))
+
+
+def dump_damage(dumps: TableStore, config: Config) -> DataFrame:
+    """Where to mend a conversion's dumps: every unreadable record of its ways and points, by `source` and line."""
+    with dumps.snapshot() as frozen:
+        reading = (partial(frozen.scan, *table) for table in zip(config.inputs, (schemas.WAYS, schemas.POINTS)))
+        scans = dict(zip(("way", "point"), run_together(dumps.spark, *reading)))
+    if scans["way"].unreadable is None:
+        raise ValueError("only tables that are stored as text can have unreadable records")
+    columns = "file", "line", "problem", "field", "record"
+    return union_all(*(scan.unreadable.select(F.lit(kind).alias("source"), *columns) for kind, scan in scans.items()))

@@ -6,10 +6,12 @@ starts there it is taken whole, and otherwise that line alone is broken and read
 
 A split cannot know whether it begins inside a record, nor how a record ends that runs past it. So each split is read
 for both beginnings, from a few numbers per line, and one pass over each file's split borders picks the right readings.
-Only lines that may belong to a record of several lines are ever shuffled.
+Only lines that may belong to a record of several lines are ever shuffled. *Commas* stand for whatever the delimiter is.
 """
 
+import csv
 import math
+from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -21,14 +23,26 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all, with_computed
 from waymesh.functions.ragged import offsets_of
 from waymesh.functions.sql import let, quoted
+from waymesh.sources.schemas import standard_name
 from waymesh.sources.scratch import stage, stage_measured
+from waymesh.sources.text_records import PLACE, miscount_sql, text_lines
 
 # How some text ends: with its record, inside a quoted field, or against the rules.
 _CLOSED, _OPEN, _BROKEN = range(3)
 
 _CONTENT = '(?:[^"]++|"")*+'
-_FIELD = rf'\G(?:(?:"{_CONTENT}"(?:\r\z)?|[^",][^,]*+|)(,|\z)|("){_CONTENT}\z)'
 _SPLIT = ["file", "split"]
+_DELIMITERS = ",;\t|"
+_HEADER_CHARACTERS = 100_000
+
+
+class CsvHeader(NamedTuple):
+    """A header's `text`, its `delimiter`, its number of `fields`, and the `positions` of wanted columns among them."""
+
+    text: str
+    delimiter: str
+    fields: int
+    positions: dict[str, int]
 
 
 class _Stretch(NamedTuple):
@@ -49,45 +63,59 @@ class _Stretch(NamedTuple):
 _STRETCH = "split BIGINT, first BIGINT, last BIGINT, commas BIGINT, ending BIGINT, entered BOOLEAN, is_head BOOLEAN"
 
 
-def csv_records(spark: SparkSession, path: str, fields: int) -> DataFrame:
-    """The `text` of each record or broken line, whether it `is_sound`, and its `file` and `place` in that.
+def csv_header(spark: SparkSession, path: str, columns: Collection[str], optional: Collection[str] = ()) -> CsvHeader:
+    """The first line of a dump, cut at the comma, semicolon, tab or bar that gives the most of `columns`.
+
+    They may come in any order and case, among any others. A dump without a line has just those.
+    """
+    first = spark.read.text(path).where("value != ''").selectExpr(f"left(value, {_HEADER_CHARACTERS})").first()
+    text, wanted = first[0] if first else ",".join(columns), {standard_name(column): column for column in columns}
+    readings = {
+        delimiter: [standard_name(name.strip()) for name in next(csv.reader([text], delimiter=delimiter))]
+        for delimiter in _DELIMITERS
+    }
+    delimiter, names = max(readings.items(), key=lambda reading: len(wanted.keys() & reading[1]))
+    for name, column in wanted.items():
+        if names.count(name) > 1 or (name not in names and column not in optional):
+            raise ValueError(f"the header of {path} must name {column} once: {text[:200]!r}")
+    return CsvHeader(text, delimiter, len(names), {wanted[name]: at for at, name in enumerate(names) if name in wanted})
+
+
+def csv_records(spark: SparkSession, path: str, fields: int, delimiter: str = ",") -> DataFrame:
+    """The `text` of each record or broken line, the `problem` of a broken one, and where it starts, as in `text_lines`.
 
     Text that is valid CSV is always read as such. So an unclosed quote does cost the lines after it if the very next
     quote happens to close it with the right number of fields.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-    )
+    lines = with_computed(text_lines(spark, path, "\n"), alone=_reading("text", delimiter))
     opens = F.col("alone.ending") == _OPEN
-    lines, measured = stage_measured(with_computed(lines, alone=_reading("text")), openers=F.count_if(opens))
+    lines, measured = stage_measured(lines, openers=F.count_if(opens))
     if not measured["openers"]:
         return _single_lines(lines, fields)
 
-    lines = with_computed(lines, onward=_reading("""concat('"', text)"""))
+    lines = with_computed(lines, onward=_reading("""concat('"', text)""", delimiter))
     may_join = opens | (F.col("onward.ending") != _BROKEN)
-    members = _long_records(lines, fields - 1).selectExpr("record", "explode(sequence(first, last)) AS line")
+    long_records = _long_records(lines.withColumn("file", F.xxhash64("file")), fields - 1)
+    members = long_records.selectExpr("record", "explode(sequence(first, last)) AS line")
     assigned = stage(lines.where(may_join).join(members, "line", "left"))
     joined = assigned.where("record IS NOT NULL").groupBy("file", "record")
     joined = joined.agg(
         F.expr("min(struct(split, line)) AS place"),
         _without_return(F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')")),
-        F.lit(True).alias("is_sound"),
     )
     singles = union_all(lines.where(~may_join), assigned.where("record IS NULL"))
-    return _single_lines(singles, fields).unionByName(joined.drop("record"))
+    return union_all(_single_lines(singles, fields), joined.select("file", "place.*", "text"))
 
 
-def _reading(text: str) -> Column:
+def _reading(text: str, delimiter: str) -> Column:
     """The `commas` between the fields of some text, and its `ending`.
 
     Whole fields are cut down to their commas and an open one to its quote. Anything longer that remains is broken.
     """
-    rest = "octet_length(ltrim(',', marks))"
+    field = rf'\G(?:(?:"{_CONTENT}"(?:\r\z)?|[^"{delimiter}][^{delimiter}]*+|)([{delimiter}]|\z)|("){_CONTENT}\z)'
+    rest = f"octet_length(ltrim({quoted(delimiter)}, marks))"
     reading = f"named_struct('commas', octet_length(marks) - {rest}, 'ending', least({rest}, {_BROKEN}))"
-    return F.expr(let("marks", f"regexp_replace({text}, {quoted(_FIELD)}, '$1$2')", reading))
+    return F.expr(let("marks", f"regexp_replace({text}, {quoted(field)}, '$1$2')", reading))
 
 
 def _without_return(text: Column) -> Column:
@@ -95,8 +123,9 @@ def _without_return(text: Column) -> Column:
 
 
 def _single_lines(lines: DataFrame, fields: int) -> DataFrame:
-    is_sound = F.expr(f"alone.ending = {_CLOSED} AND alone.commas = {fields - 1} AS is_sound")
-    return lines.select("file", F.struct("split", "line").alias("place"), _without_return(F.col("text")), is_sound)
+    problem = f"""CASE alone.ending WHEN {_OPEN} THEN 'unclosed_quote' WHEN {_BROKEN} THEN 'stray_quote'
+        ELSE {miscount_sql("alone.commas + 1", fields)} END AS problem"""
+    return lines.select(*PLACE, _without_return(F.col("text")), F.expr(problem))
 
 
 def _long_records(lines: DataFrame, commas: int) -> DataFrame:

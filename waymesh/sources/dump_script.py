@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions.copy_text import END_OF_DATA
-from waymesh.sources.dumps import copy_rows, split_unreadable
+from waymesh.sources.dumps import copy_records
 from waymesh.sources.schemas import Schema, conform, standard_name
 from waymesh.sources.scratch import stage
 from waymesh.sources.stores import Scan, TableStore, files_version
+from waymesh.sources.text_records import scan_of, stage_records, text_lines
 
 _OPENING = r"^COPY (.+?) \((.*)\) FROM stdin;$"
 _NAME = re.compile(r'"((?:[^"]|"")*)"|([^\s,."]+)')
@@ -51,16 +52,15 @@ class DumpScript(TableStore):
         """The script is read once, for all tables of the block."""
         opened = copy(self)
         if self._lines is None:
-            places = "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line"
-            opened._lines = stage(self.spark.read.text(self.path).selectExpr(*places, "value"))
-            markers = opened._lines.where((F.col("value") == END_OF_DATA) | F.col("value").like("COPY % FROM stdin;"))
+            opened._lines = stage(text_lines(self.spark, self.path))
+            markers = opened._lines.where((F.col("text") == END_OF_DATA) | F.col("text").like("COPY % FROM stdin;"))
             opened._sections = list(self._sections_of(iter(sorted(markers.collect()))))
         yield opened
 
     def _sections_of(self, markers: Iterator[Row]) -> Iterator[_Section]:
         for opening in markers:
-            if statement := re.match(_OPENING, opening.value):
-                if not (closing := next((line for line in markers if line.value == END_OF_DATA), None)):
+            if statement := re.match(_OPENING, opening.text):
+                if not (closing := next((line for line in markers if line.text == END_OF_DATA), None)):
                     raise ValueError(f"{self.path} is cut short within the rows of {statement[1]}")
                 yield _Section(_names(statement[1]), _names(statement[2]), opening, closing)
 
@@ -76,7 +76,7 @@ class DumpScript(TableStore):
             in_splits = opened._lines.where(F.col("split").between(opening.split, closing.split))
             lines = in_splits.where(f"(split, line) > {after} AND (split, line) < {before}")
             typed = {column: types.get(standard_name(column), "STRING") for column in columns}
-            return split_unreadable(stage(copy_rows(lines, typed)))
+            return scan_of(stage_records(copy_records(lines, typed)), opened._lines)
 
     def scan(self, name: str, schema: Schema, optional: Collection[str] = ()) -> Scan:
         rows, unreadable = self._scan_all_columns(name, schema)

@@ -3,18 +3,18 @@
 from collections.abc import Collection, Sequence
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions.copy_text import END_OF_DATA, copy_fields, copy_line
 from waymesh.functions.frames import with_computed
 from waymesh.functions.wkb import is_hex_wkb_sql, point_ewkb
-from waymesh.sources.csv_records import csv_records
+from waymesh.sources.csv_records import csv_header, csv_records
 from waymesh.sources.dialects import PostGis
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, conform, ddl, from_ddl
-from waymesh.sources.scratch import stage
 from waymesh.sources.stores import FolderStore, Scan
+from waymesh.sources.text_records import miscount_sql, scan_of, stage_records, text_lines, with_typed_row
 
 DumpFormat = Literal["copy", "csv", "json"]
 
@@ -43,59 +43,82 @@ def write_dump(rows: DataFrame, folder: str, dump_format: DumpFormat, mode: str
         rows.write.mode(mode).format(dump_format).options(**_WRITE_OPTIONS[dump_format]).save(folder)
 
 
-def read_dump(spark: SparkSession, path: str, dump_format: DumpFormat, schema: Schema) -> Scan:
-    """Read a file or a folder of files by their declared schema, in parallel. A CSV header must name the columns.
+def read_dump(
+    spark: SparkSession, path: str, dump_format: DumpFormat, schema: Schema, optional: Collection[str] = ()
+) -> Scan:
+    """Read a file or a folder of files by their declared schema, in parallel. A broken record costs no other.
 
-    A record that cannot be read costs no other. The records are staged, so that they are parsed once and judged by
-    all their columns, not just by those that a job uses.
+    All CSV files must start with the same header, which names the columns that are not `optional`.
     """
-    if dump_format == "copy":
-        records = stage(copy_rows(spark.read.text(path), schema))
-    elif dump_format == "csv":
-        records = _csv_rows(spark, path, schema)
-    else:
-        records = stage(spark.read.schema(f"{ddl(schema)}, _record STRING").options(**_KEEP_UNREADABLE).json(path))
-    return split_unreadable(records)
-
-
-def split_unreadable(records: DataFrame) -> Scan:
-    return Scan(records.where("_record IS NULL").drop("_record"), records.selectExpr("_record AS record").dropna())
+    if dump_format == "csv":
+        return scan_of(_staged_csv(spark, path, schema, optional))
+    parse = copy_records if dump_format == "copy" else _json_records
+    return scan_of(stage_records(parse(text_lines(spark, path), schema)))
 
 
 def _bytes_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.hex(name) for name, kind in rows.dtypes if kind == "binary"})
 
 
-def copy_rows(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Each line's columns and, if it has too few or too many fields or one does not fit its type, its `_record`."""
-    lines = lines.where(F.col("value") != END_OF_DATA)
-    values = {name: f"try_cast(get(fields, {at}) AS {kind})" for at, (name, kind) in enumerate(schema.items())}
-    fitting = (f"(get(fields, {at}) IS NULL OR {value} IS NOT NULL)" for at, value in enumerate(values.values()))
-    is_sound = " AND ".join([f"size(fields) = {len(schema)}", "is_valid_utf8(concat_ws(' ', fields))", *fitting])
-    return with_computed(lines, fields=copy_fields("value")).selectExpr(
-        *(f"{value} AS `{name}`" for name, value in values.items()),
-        f"if({is_sound}, NULL, make_valid_utf8(value)) AS _record",
-    )
+def copy_records(lines: DataFrame, schema: Schema) -> DataFrame:
+    """Lines of COPY text, ready for `stage_records`."""
+    problem = f"""coalesce(if(fields IS NULL, 'unfinished_escape', NULL), {miscount_sql("size(fields)", len(schema))},
+        if(is_valid_utf8(concat_ws(' ', fields)), NULL, 'bad_encoding'))"""
+    parsed = with_computed(lines, fields=copy_fields("text"))
+    parsed = parsed.withColumns({"problem": F.expr(problem), "is_skipped": F.col("text") == END_OF_DATA})
+    return with_typed_row(parsed, schema, {name: at for at, name in enumerate(schema)})
 
 
-def _csv_rows(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Each record's columns, or else its `_record`. Blank lines are skipped, as are the headers of joined files."""
-    header = ",".join(schema)
-    is_header = (F.octet_length("text") < 4 * len(header)) & (F.lower(F.translate("text", '"\ufeff', "")) == header)
-    row = F.from_csv(F.expr("if(is_sound, text, NULL)"), f"{ddl(schema)}, _record STRING", _CSV_READING)
-    parsed = with_computed(csv_records(spark, path, len(schema)).where("text != ''"), row=row, is_header=is_header)
-    unreadable = "if(is_sound, row._record, text) AS _record"
-    records = stage(parsed.selectExpr("row", unreadable, "is_header", "file", "place"))
-    if not records.groupBy("file").agg(F.expr("min_by(is_header, place) AS is_named")).where("NOT is_named").isEmpty():
-        raise ValueError(f"a header in {path} is not {header}")
-    return records.where("NOT is_header").select(*(f"row.{name}" for name in schema), "_record")
+def _json_records(lines: DataFrame, schema: Schema) -> DataFrame:
+    """Each line that is not blank must be one object."""
+    found = with_computed(lines, found=F.from_json("text", f"{ddl(schema)}, _record STRING", _KEEP_UNREADABLE))
+    values = {name: F.col("found")[name] for name in schema}
+    is_unreadable = F.col("found._record").isNotNull()
+    misfits = (
+        F.when(is_unreadable & value.isNull() & F.get_json_object("text", f"$['{name}']").isNotNull(), name)
+        for name, value in values.items()
+    )
+    problem = """CASE WHEN NOT is_valid_utf8(text) THEN 'bad_encoding' WHEN found._record IS NULL THEN NULL
+        WHEN json_object_keys(text) IS NULL THEN 'no_json_object' ELSE 'bad_value' END"""
+    return found.withColumns({
+        "row": F.struct(*(value.alias(name) for name, value in values.items())),
+        "field": F.coalesce(*misfits),
+        "problem": F.expr(problem),
+        "is_skipped": F.btrim("text", F.lit(" \t")) == "",
+    })
+
+
+def _staged_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str]) -> DataFrame:
+    """Blank lines are skipped, as are the headers of joined files."""
+
+    def plain(text: Column) -> Column:
+        return F.lower(F.translate(text, '"\ufeff', ""))
+
+    header, text = csv_header(spark, path, schema, optional), F.col("text")
+    is_header = (F.octet_length(text) < 4 * len(header.text.encode())) & (plain(text) == plain(F.lit(header.text)))
+    names = [f"field_{at}" for at in range(header.fields)]
+    options, texts = _CSV_READING | {"sep": header.delimiter}, ddl(dict.fromkeys([*names, "_record"], "STRING"))
+    found = F.from_csv(F.expr("if(problem IS NULL, text, NULL)"), texts, options)
+    problem = """CASE WHEN problem IS NOT NULL THEN problem WHEN NOT is_valid_utf8(text) THEN 'bad_encoding'
+        WHEN found._record IS NOT NULL THEN 'bad_value' END"""
+    parsed = with_computed(csv_records(spark, path, header.fields, header.delimiter), found=found, is_header=is_header)
+    parsed = parsed.withColumns({
+        "fields": F.array(*(f"found.{name}" for name in names)),
+        "problem": F.expr(problem),
+        "is_skipped": F.expr("is_header OR text = ''"),
+    })
+    staged = stage_records(with_typed_row(parsed, schema, header.positions), "is_header", "is_skipped")
+    files = staged.where("is_header OR NOT is_skipped").groupBy("file")
+    if other := files.agg(F.expr("min_by(is_header, (split, line)) AS is_named")).where("NOT is_named").first():
+        raise ValueError(f"the header of {other.file} is not {header.text[:200]}")
+    return staged
 
 
 class DumpStore(FolderStore):
     """Tables as dumps, for converting without a connection to the database.
 
     A table is the file or folder `<name>.copy`, `<name>.csv` or `<name>.json`. Its columns are those that the note
-    `<name>_columns.txt` declares, or else those that the reader asks for, in that order.
+    `<name>_columns.txt` declares, or else those that the reader asks for. COPY text must have just those, in order.
 
     Tables are written in COPY's format. One with `lon` and `lat` also gets them as the point `node`, and each gets
     the psql script `_load.sql`, which replaces the table in a database by the files beside it.
@@ -111,7 +134,7 @@ class DumpStore(FolderStore):
 
     def scan(self, name: str, schema: Schema, optional: Collection[str] = ()) -> Scan:
         path = self.path(name)
-        rows, unreadable = read_dump(self.spark, path, path.rpartition(".")[2], self._columns(name) or schema)
+        rows, unreadable = read_dump(self.spark, path, path.rpartition(".")[2], self._columns(name) or schema, optional)
         return Scan(conform(rows, schema, name, optional), unreadable)
 
     def load(self, name: str) -> DataFrame:
@@ -132,4 +155,4 @@ class DumpStore(FolderStore):
         parts = [child.name for child in files.children(path) if child.name.startswith("part-")]
         files.write_text(f"{path}/_load.sql", PostGis().load_script(name, columns, plain, key, parts))
         self.write_note(f"{name}_columns", ddl(columns))
-        return copy_rows(self.spark.read.text(path), columns).select(*columns)
+        return copy_records(text_lines(self.spark, path), columns).select("row.*")

@@ -17,7 +17,12 @@ COMPLETE = "complete"
 
 
 class Scan(NamedTuple):
-    """The rows of a table and, if it is stored as text, each `record` that could not be read as one."""
+    """The rows of a table and, if it is stored as text, each `record` that could not be read as one.
+
+    Such a record has its `file`, the `line` from 1 on which it starts, and its `problem`: `unclosed_quote`,
+    `stray_quote`, `unfinished_escape`, `too_few_fields`, `too_many_fields`, `no_json_object`, `bad_encoding`, or
+    `bad_value` with the first `field` that does not fit its type.
+    """
 
     rows: DataFrame
     unreadable: DataFrame | None = None
@@ -25,7 +30,8 @@ class Scan(NamedTuple):
     def whole(self, table: str) -> DataFrame:
         """The rows, for a caller that has no place for unreadable records. Those are an error."""
         if self.unreadable is not None and (example := self.unreadable.first()):
-            raise ValueError(f"{table} has records that cannot be read, such as {example.record[:200]!r}")
+            where = f"{example.problem} on line {example.line} of {example.file}"
+            raise ValueError(f"{table} has records that cannot be read, such as {example.record[:200]!r} ({where})")
         return self.rows
 
 
