@@ -1,4 +1,4 @@
-"""Convert geometries, export a topology, import a file, query tables, manage releases or run a ready-made job."""
+"""Convert geometries, export a topology, import a file, query tables, check dumps, manage releases or run a job."""
 
 import argparse
 import inspect
@@ -12,8 +12,10 @@ from waymesh.config import Config
 from waymesh.conversion import convert, export
 from waymesh.functions.xml import XmlStyle
 from waymesh.plans import all_jobs
+from waymesh.plans.input_quality import dump_damage
 from waymesh.session import session_builder
 from waymesh.sources.database import DatabaseStore
+from waymesh.sources.database_merge import MergingStore
 from waymesh.sources.dump_script import DumpScript
 from waymesh.sources.dumps import DumpStore
 from waymesh.sources.osm_import import import_osm
@@ -26,10 +28,12 @@ _LOCATIONS = "a folder of Parquet tables, 'releases:' or 'dumps:' and a folder,
 
 
 def open_store(
-    spark: SparkSession, location: str, buckets: int | None = None, spool_schema: str | None = None
+    spark: SparkSession, location: str, buckets: int | None = None, spool_schema: str | None = None, merge: bool = False
 ) -> TableStore:
     if location.startswith("jdbc:"):
-        return DatabaseStore(spark, location, spool_schema=spool_schema)
+        return (MergingStore if merge else DatabaseStore)(spark, location, spool_schema=spool_schema)
+    if merge:
+        raise ValueError(f"{location} is no database, so its tables cannot be merged into")
     if location.startswith("dumps:"):
         return DumpStore(spark, location.removeprefix("dumps:"))
     if location.startswith("releases:"):
@@ -58,6 +62,10 @@ def parser() -> argparse.ArgumentParser:
     converting.add_argument("-t", "--target", help="where the topology tables go, if not beside the inputs")
     converting.add_argument("--buckets", type=int, help="store the catalog's nodes and links in this many buckets")
     converting.add_argument("--rebuild", action="store_true", help="build the tables even if they are up to date")
+    converting.add_argument("--merge", action="store_true", help="write only changed rows into a database's tables")
+    checking = commands.add_parser("damage", parents=[located], help="list the unreadable records of dumps by line")
+    checking.add_argument("-c", "--config", required=True, type=Path, help="the JSON config that names the dumps")
+    checking.add_argument("-o", "--output", required=True, help="a new folder for the list")
     exporting = commands.add_parser("export", parents=[shared], help="export three stored topology tables")
     for table in ("nodes", "ways", "links"):
         exporting.add_argument(table, help=f"the table of {table}")
@@ -130,6 +138,15 @@ def _report_skips(spark: SparkSession, skipped_nodes: DataFrame, output: str) ->
     return f"{stored.count()} unlocated nodes skipped, see {path}{first}"
 
 
+def _report_damage(spark: SparkSession, damage: DataFrame, output: str) -> str:
+    """Store every unreadable record, and name the places of the first few."""
+    damage.write.parquet(output)
+    stored = spark.read.parquet(output)
+    places = stored.selectExpr("file", "line", "concat_ws(' in ', problem, field)").orderBy("file", "line").take(10)
+    first = "".join(f"\n  {file}:{line}: {problem}" for file, line, problem in places)
+    return f"{stored.count()} unreadable records, see {output}{first}"
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Carry out a parsed command and describe what it wrote."""
     if arguments.command == "job":
@@ -144,6 +161,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     if arguments.command == "import":
         counts = import_osm(arguments.file, source, arguments.ways, arguments.points)
         return "{} ways and {} points imported; {} refs missing, {} relations skipped".format(*counts)
+    if arguments.command == "damage":
+        damage = dump_damage(source, Config.from_json(arguments.config.read_text()))
+        return _report_damage(spark, damage, arguments.output)
     if arguments.command == "query":
         source.expose(*arguments.using)
         rows = source.fetch(arguments.table, arguments.sql, arguments.limit, arguments.split_by)
@@ -154,7 +174,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     options = {"style": XmlStyle(user=arguments.user, quotes=arguments.quotes), "single_file": not arguments.parts}
     if arguments.command == "convert":
         config = Config.from_json(arguments.config.read_text())
-        target = open_store(spark, arguments.target or arguments.data, arguments.buckets)
+        target = open_store(spark, arguments.target or arguments.data, arguments.buckets, merge=arguments.merge)
         counts = convert(config, source, arguments.output, target=target, resume=not arguments.rebuild, **options)
         left_out = f"{target.load(config.outputs.rejects).count()} rows refused, see {config.outputs.rejects}"
     else:
