@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from waymesh.functions.frames import union_all
 from waymesh.functions.ragged import owners_of
 from waymesh.functions.sql import ascii_lower, let, quoted
 from waymesh.llm.texts import WHITESPACE, lists_of, map_texts, whole_text
@@ -33,7 +34,13 @@ def _doc_key() -> Column:
     return F.xxhash64(F.col("doc_id").isNull(), whole_text()).alias("doc_key")
 
 
-def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = True, min_length: int = 1) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame,
+    min_documents: int = 1,
+    keep_first: bool = True,
+    min_length: int = 1,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Per row, `doc_id`, the `doc_key` of its text, `n_lines`, `n_dropped` and the bitmap `keep_runs`.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A to Z
@@ -41,13 +48,17 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
     lines, except with `keep_first` the first by id and position. The bitmap lists how many lines in turn are kept
     and dropped, starting and ending with kept ones.
 
+    Given the `line_counts` of `earlier` deliveries, `docs` fare as if all of those stood before them in the table.
+    Their texts are not needed, and their own verdicts are not revised.
+
     A null or empty text is one empty line. Rows equal in id and text are one document and each get its bitmap.
     Null ids come first, and texts that tie in their id go by `doc_key`. Other columns are ignored; no rows give no
     rows. A worker needs about 10 times the bytes of its longest text, and 200 bytes for each of its lines.
     """
-    keyed = docs.select("doc_id", "text", _doc_key())
-    hashed = stage(map_texts(keyed, partial(_hash_lines, min_length), _HASHED, _DOCUMENT))
+    hashed = stage(_hashed(docs, min_length))
     occurrences = hashed.select(*_DOCUMENT, F.inline("lines"))
+    if earlier is not None:
+        occurrences = union_all(occurrences, _stand_ins(earlier, occurrences, min_documents))
     in_order = occurrences.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     marked = occurrences.withColumn("is_open", F.lit(True)).schema
     verdicts = stage(in_order.mapInArrow(partial(_stream, min_documents, keep_first), marked))
@@ -66,6 +77,18 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
     )
 
 
+def line_counts(docs: DataFrame, earlier: DataFrame | None = None, min_length: int = 1) -> DataFrame:
+    """Per line hash (`high`, `low`), the `documents` that hold it here and in `earlier` counts, for the next delivery.
+
+    Keys, odd rows, other columns and memory are as for `keep_bitmaps`. A document that is delivered again counts again.
+    """
+    held = _hashed(docs, min_length).select(*_DOCUMENT, F.inline("lines")).drop("position").distinct()
+    counts = held.select(*_HASH, F.lit(1).alias("documents"))
+    if earlier is not None:
+        counts = counts.union(earlier.select(counts.columns))
+    return counts.groupBy(*_HASH).agg(F.sum("documents").alias("documents"))
+
+
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row, the columns in `keep`, `n_lines`, `n_dropped`, and as `text` the lines that its bitmap keeps.
 
@@ -98,6 +121,18 @@ def dropped_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(F.count("*").alias("n_lines"), F.count_if("is_first").alias("n_rows"))
 
 
+def _hashed(docs: DataFrame, min_length: int) -> DataFrame:
+    return map_texts(docs.select("doc_id", "text", _doc_key()), partial(_hash_lines, min_length), _HASHED, _DOCUMENT)
+
+
+def _stand_ins(earlier: DataFrame, occurrences: DataFrame, min_documents: int) -> DataFrame:
+    """Occurrences that sort before all real ones, for as many earlier documents of a line as can sway its verdict."""
+    met_again = earlier.join(occurrences.select(*_HASH).distinct(), _HASH, "left_semi")
+    counts = stage(met_again.groupBy(*_HASH).agg(F.sum("documents").alias("documents")))
+    numbers = counts.selectExpr(*_HASH, f"explode(sequence(1, least(documents, {max(min_documents, 1)}))) AS number")
+    return numbers.select(*_HASH, (F.lit(-(2**63)) + F.col("number")).alias("doc_key"), F.lit(0).alias("position"))
+
+
 def _changes(bitmaps: DataFrame) -> DataFrame:
     return stage(bitmaps.where("n_dropped > 0").select(*_DOCUMENT, "n_dropped", "keep_runs").distinct())
 
