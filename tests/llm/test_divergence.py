@@ -46,6 +46,29 @@ def test_odd_groups_and_ties_give_the_same_in_small_tiles(crowded):
     assert_same_rows(both_parts(audit), brute_force.source_divergence(rows, top_terms=5))
 
 
+def test_the_terms_that_explain_a_pair_equal_brute_force_and_add_up_to_its_value(crowded):
+    chance, words = random.Random(3), ["a", "b", "é", "z", "word", "longer", "😀", "rare"]
+    uses = {"": words[:5], "hot": words[2:], "web": words[1:4], "silent": ["7"]}
+    rows = [(" ".join(chance.choices(own, k=12)), "en", source or None) for source, own in [*uses.items()] * 6]
+    audit = audit_sources(crowded.createDataFrame(rows, COLUMNS), min_documents=1)
+    counts = {name: Counter(" ".join(row[0] for row in rows if (row[2] or "") == name).split()) for name in uses}
+    shares = {
+        source: {word: 1 + 10**9 * (count[word] + 1) // sum(count[other] + 1 for other in words) for word in words}
+        for source, count in counts.items()
+    }
+    expected, pairs = [], rows_of(audit.pairs)
+    for lang, source, item, total, _ in pairs:
+        p, q = shares[source], shares[item]
+        values = {word: (p[word] - q[word]) ** 2 // q[word] for word in words}
+        assert sum(values.values()) == total
+        used = (word for word in words if counts[source][word] or counts[item][word])
+        for rank, word in enumerate(sorted(used, key=lambda word: (-values[word], word.encode()))[:6], 1):
+            expected.append((lang, source, item, word, p[word], q[word], values[word], rank))
+    asked = [*pairs, pairs[0], ("en", "web", "unknown", 0, 0), (None, None, None, 0, 0)]
+    asked = crowded.createDataFrame(asked, "lang STRING, source STRING, item STRING, term BIGINT, p INT")
+    assert_same_rows(audit.explain(asked, top_terms=6), expected)
+
+
 def test_prefixes_count_each_document_once_and_rare_ones_are_not_extended(spark, monkeypatch):
     def watched(counted, **measures):
         staged, measured = stage_measured(counted, **measures)

@@ -5,6 +5,7 @@ the *share* 1 + floor(10^9 (c + 1) / (N + V)). A share p departs from a share q
 the chi-squared divergence. All of this is integer arithmetic, so no result depends on the order of additions.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from waymesh.functions.frames import union_all
 from waymesh.llm.texts import whole_text
 from waymesh.llm.vocabulary import frequent_terms
-from waymesh.operators.skew import salted_join
+from waymesh.operators.skew import join_many_to_many, salted_join
 from waymesh.sources.scratch import stage
 
 _SCALE = 10**9
 _GROUP = ["lang", "source"]
+_DEPARTURE = "(p - q) * (p - q) div q AS value"
 
 
 class Divergence(NamedTuple):
-    """Two tables of `lang`, `source`, `item`, `value` and `rank`.
+    """Two tables of `lang`, `source`, `item`, `value` and `rank`, and the `shares` and `groups` that they come from.
 
     In `pairs` the items are the language's other sources, and a value is the sum of the group's departures from
     that source over all kept terms. In `terms` they are the terms that the group uses with a greater share than
@@ -33,6 +35,28 @@ class Divergence(NamedTuple):
 
     pairs: DataFrame
     terms: DataFrame
+    shares: DataFrame
+    groups: DataFrame
+
+    def explain(self, pairs: DataFrame, top_terms: int = 20) -> DataFrame:
+        """For some `pairs`, each `term` that adds most to their value: its shares `p` and `q`, `value` and `rank`.
+
+        Only terms that either source uses are ranked, with ties by their bytes. A repeated pair counts once, one that
+        names no group gives nothing, and other columns are ignored. No text is read again.
+        """
+        chosen, sides = stage(pairs.select(*_GROUP, "item").distinct()), {"source": "p", "item": "q"}
+        for side, share in sides.items():
+            unused = self.groups.selectExpr("lang", f"source AS {side}", f"{_share('0', 'group_total')} AS no_{share}")
+            chosen = stage(salted_join(chosen, unused, ["lang", side]))
+
+        def used_by(side: str, share: str) -> DataFrame:
+            used = self.shares.selectExpr("to_json(array(lang, source)) AS name", "term", f"p AS {share}")
+            return join_many_to_many(used, chosen.selectExpr("*", f"to_json(array(lang, {side})) AS name"), "name")
+
+        by_term = union_all(*map(used_by, sides, sides.values())).groupBy(*_GROUP, "item", "term")
+        both = by_term.agg(*(F.expr(f"coalesce(max({share}), max(no_{share})) AS {share}") for share in sides.values()))
+        terms = both.selectExpr(*_GROUP, "item", "string(term) AS term", "p", "q", _DEPARTURE)
+        return _ranked(terms, [*_GROUP, "item"], "term").where(F.col("rank") <= top_terms)
 
 
 class Tiling(NamedTuple):
@@ -59,8 +83,9 @@ def audit_sources(
     shares = salted_join(counts, groups, _GROUP).withColumn("p", F.expr(_share("count", "group_total")))
 
     overused = shares.withColumn("q", F.expr(_share("occurrences", "lang_total"))).where("p > q")
-    terms = overused.selectExpr(*_GROUP, "string(term) AS item", "(p - q) * (p - q) div q AS value")
-    return Divergence(_ranked(_pair_sums(shares, groups, tiling)), _ranked(terms).where(F.col("rank") <= top_terms))
+    terms = overused.selectExpr(*_GROUP, "string(term) AS item", _DEPARTURE)
+    pairs = _ranked(_pair_sums(shares, groups, tiling))
+    return Divergence(pairs, _ranked(terms).where(F.col("rank") <= top_terms), shares, groups)
 
 
 def _share(count: str, total: str) -> str:
@@ -69,8 +94,8 @@ def _share(count: str, total: str) -> str:
     return f"1 + coalesce({', '.join(f'{product} div greatest({total} + n_terms, 1)' for product in scaled)})"
 
 
-def _ranked(items: DataFrame) -> DataFrame:
-    return items.withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item")))
+def _ranked(items: DataFrame, within: Sequence[str] = _GROUP, name: str = "item") -> DataFrame:
+    return items.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("value"), name)))
 
 
 def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:

@@ -175,8 +175,8 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language and source, its divergence from each other source (`pair`) and its 200 most telling `term`s."""
-    pairs, terms = audit_sources(_documents(spark, data_dir), min_documents=3, top_terms=200)
-    parts = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
+    audit = audit_sources(_documents(spark, data_dir), min_documents=3, top_terms=200)
+    parts = audit.pairs.withColumn("part", F.lit("pair")).union(audit.terms.withColumn("part", F.lit("term")))
     return parts.select("lang", "source", "part", "item", "value", "rank")
 
 
