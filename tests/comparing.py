@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tests.brute_force import feeds, graphs, raw, stored
 from tests.brute_force.tables import Tables
+from waymesh.sources import scratch
 
 
 def rows_of(result):
@@ -47,6 +48,18 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def staged_sizes(monkeypatch):
+    """A list that gets the number of rows of every table that is staged from now on."""
+    sizes, write = [], scratch._written
+
+    def counted(*arguments):
+        sizes.append((table := write(*arguments)).count())
+        return table
+
+    monkeypatch.setattr(scratch, "_written", counted)
+    return sizes
+
+
 def brute_force(job):
     """The plain-Python version of a job, or None if its result is not fixed."""
     return next(

@@ -8,6 +8,7 @@ shuffled. Edges are cut, not nodes, so a node with very many edges is simply a p
 
 import math
 from collections.abc import Callable, Sequence
+from copy import copy
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -99,6 +100,12 @@ class Blocks:
 
         return by_block(self.edges).cogroup(by_block(inputs)).applyInArrow(kernel, schema)
 
+    def holding(self, rows: DataFrame, count: int | None = None) -> "Blocks":
+        """Blocks whose kernels get their `rows` in place of edges. There are as many as before, or else `count`."""
+        other = copy(self)
+        other.edges, other.count = rows, count or self.count
+        return other
+
 
 class Shrunk(NamedTuple):
     decided: DataFrame

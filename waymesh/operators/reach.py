@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from waymesh.functions.geodesy import FROM, TIE_M, TO, distance_m, z_order
 from waymesh.graph.blocks import Graph, nodes_of
+from waymesh.graph.loads import route_loads
 from waymesh.graph.paths import shortest_routes
-from waymesh.graph.trees import subtree_totals
 from waymesh.operators.network import Network
 from waymesh.operators.routing import pieces
 from waymesh.session import run_together
@@ -101,14 +101,9 @@ def estimate_betweenness(network: Network, sources: int, seed: int, confidence:
         lambda: stage_counted(nodes_of(edges.selectExpr("from_node AS src", "to_node AS dst"))),
     )
     drawn = junctions.orderBy(F.xxhash64(F.lit(seed), "node")).limit(sources)
-    weighted = graph._replace(edges=graph.edges.drop("way_id", "piece_no"))
-    trees = stage(shortest_routes(weighted, stage(drawn.selectExpr("node AS search", "node", "node AS source"))))
-    through = subtree_totals(trees.withColumn("routes", F.lit(1).cast("long")), routes="sum")
-    per_arc = through.groupBy(F.col("parent").alias("src"), F.col("node").alias("dst")).agg(
-        F.sum("routes").alias("routes"), F.expr("sum(CAST(routes AS DECIMAL(14)) * routes) AS squares")
-    )
+    per_arc = route_loads(graph, stage(drawn))
     per_piece = per_arc.join(graph.edges, ["src", "dst"]).groupBy("way_id", "piece_no").agg(
-        F.sum("routes").alias("routes"), F.expr("double(sum(squares)) AS squares")
+        F.sum("routes").alias("routes"), F.sum("squares").alias("squares")
     )
     scale = max(junction_count / sources, 1.0)
     share_error = math.sqrt(math.log(2 / (1 - confidence)) / (2 * sources)) if scale > 1 else 0.0
