@@ -97,6 +97,15 @@ def test_parts_are_streamed_through_one_process_only_on_request(spark, tmp_path,
     assert (tmp_path / "out.txt").read_text() == "".join(f"{number}\n" for number in range(100))
 
 
+def test_a_file_can_be_read_whichever_way_it_and_the_one_that_it_replaces_were_joined(spark, tmp_path):
+    path = str(tmp_path / "out.txt")
+    for count, direct_bytes in [(300, 1 << 20), (5000, 0), (3, 0), (700, 1 << 20)]:
+        lines = spark.range(count, 2 * count, 1, 7).selectExpr("string(id)")
+        with settings(spark, {DIRECT_COPY_BYTES: direct_bytes}):
+            write_single_file(lines, path)
+        assert rows_of(spark.read.text(path)) == rows_of(lines)
+
+
 def test_each_zone_file_is_ordered_tagged_and_self_contained(crowded, odd, empty, tmp_path):
     exporting.zone_extracts(crowded, odd, str(tmp_path))
     (folder,) = tmp_path.glob("extracts-*")

@@ -6,8 +6,10 @@ in order, and only the finished file is moved to the target.
 
 import re
 import shutil
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +86,7 @@ def _publish(spark: SparkSession, work: WorkFolder, part_folders: dict[str, str]
         if not others:
             finished[target] = first
         elif large and joined.startswith(_MOUNTED):
-            open(joined.removeprefix(_MOUNTED), "xb").close()
+            work.write_text(joined, "")
             offsets = accumulate((part.size for part in own), initial=0)
             copies += [{"part": path, "joined": joined, "offset": offset} for path, offset in zip(paths, offsets)]
         elif work.can_splice(first):
@@ -93,8 +95,9 @@ def _publish(spark: SparkSession, work: WorkFolder, part_folders: dict[str, str]
         else:
             work.stream_together(paths, joined)
     if copies:
-        tasks = spark.createDataFrame(pa.Table.from_pylist(copies)).mapInArrow(_copy_into_place, "part STRING")
-        tasks.write.format("noop").mode("append").save()
+        tasks = spark.createDataFrame(pa.Table.from_pylist(copies))
+        for step in (_copy_into_place, _add_checksums):
+            tasks.mapInArrow(step, "part STRING").write.format("noop").mode("append").save()
     for target, path in finished.items():
         work.publish(path, work.qualified(target))
 
@@ -108,3 +111,22 @@ def _copy_into_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     joined.seek(copy["offset"])
                     shutil.copyfileobj(part, joined, 1 << 20)
         yield batch.select(["part"])
+
+
+def _add_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill the checksum file that Hadoop keeps beside a joined one, each task for the chunks that start in its parts.
+
+    It replaces the target's along with the data. Otherwise readers would test the new file against the old one's sums.
+    """
+    for batch in batches:
+        for copy in batch.to_pylist():
+            part, joined = (Path(copy[name].removeprefix(_MOUNTED)) for name in ("part", "joined"))
+            if (beside := joined.with_name(f".{joined.name}.crc")).exists():
+                with joined.open("rb", 1 << 20) as data, beside.open("r+b") as sums:
+                    header = sums.read(8)
+                    chunk = int.from_bytes(header[4:])
+                    start = data.seek(copy["offset"] + -copy["offset"] % chunk)
+                    sums.seek(len(header) + start // chunk * 4)
+                    for _ in range(start, copy["offset"] + part.stat().st_size, chunk):
+                        sums.write(zlib.crc32(data.read(chunk)).to_bytes(4))
+        yield batch.select(["part"])
