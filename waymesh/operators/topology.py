@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymesh.functions.grid import DEFAULT_GRID, Grid
+from waymesh.functions.sql import let
 from waymesh.operators.ordering import rank_rows
 from waymesh.operators.points import judge_points, tag_nodes
-from waymesh.operators.ways import judge_ways, way_links, with_lower_uuid
+from waymesh.operators.ways import judge_ways, linked, way_links, way_refs, with_lower_uuid
 from waymesh.sources import schemas
 from waymesh.sources.topology_tables import Topology
 
@@ -30,6 +31,18 @@ def node_visits(links: DataFrame, *keep: str) -> DataFrame:
     return visits.select("way_id", "node_id", *keep, "first_link.*", "visits")
 
 
+def way_visits(judged: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """The `node_visits` of judged ways. A way's row holds all its vertices, so nothing is shuffled."""
+    links = """sort_array(transform(arrays_zip(refs, vertices), (pair, index) -> named_struct(
+        'node_id', pair.refs, 'position', index + 1, 'lon', pair.vertices.lon, 'lat', pair.vertices.lat)))"""
+    starts = "filter(sequence(0, size(links) - 1), link -> NOT links[link].node_id <=> get(links, link - 1).node_id)"
+    visits = """transform(starts, (link, run) -> named_struct(
+        'first_link', links[link], 'visits', bigint(coalesce(get(starts, run + 1), size(links)) - link)))"""
+    ways = linked(judged).withColumn("refs", way_refs(grid))
+    found = ways.selectExpr("way_id", f"inline({let('links', links, let('starts', starts, visits))})")
+    return found.select("way_id", "first_link.*", "visits")
+
+
 def node_usage(links: DataFrame) -> DataFrame:
     """The placed nodes with their `link_count` and `way_count`."""
     return place_nodes(node_visits(links), link_count=F.sum("visits"), way_count=F.count("*"))

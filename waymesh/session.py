@@ -39,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's codec if it names one. Otherwise zstd, as Spark's default barely shrinks digits and UUIDs."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results. A failure is raised when all have ended."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import estimated_bytes
+from waymesh.operators.sieve import sparse_join
 from waymesh.operators.skew import hot_keys, salted_join
+from waymesh.session import parquet_codec
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, ddl
 
@@ -49,7 +51,7 @@ class ChangeTable:
     ):
         self.spark, self.folder, self.schema, self.key = spark, folder, schema, list(key)
         self.compact_after, self.found_by = compact_after, list(found_by)
-        self._files = Files(spark)
+        self._files, self._codec = Files(spark), parquet_codec(spark)
 
     def _path(self, kind: str, batch: int) -> str:
         return f"{self.folder}/{kind}-{batch:010d}"
@@ -93,10 +95,10 @@ class ChangeTable:
         path, bucket_rows = self._path("base", batch), int(self.spark.conf.get(BUCKET_ROWS, "500000"))
         buckets, writer = max(math.ceil(rows.count() / bucket_rows), 1) if self.found_by else 1, rows.write
         if buckets > 1:
-            placed = rows.select("*", self._slot(buckets)).withColumn("bucket", F.col("base_slot") % buckets)
-            writer = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "base_slot").write
+            placed = rows.withColumn("bucket", self._slot(buckets) % buckets).hint("rebalance", "bucket")
+            writer = placed.select("*", self._slot(buckets)).sortWithinPartitions("bucket", "base_slot").write
             writer = writer.partitionBy("bucket").option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
-        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", compression=self._codec)
         self._files.write_text(f"{path}/_buckets", str(buckets))
         if buckets > 1:
             self._files.write_text(f"{path}/_slotted", "")
@@ -117,7 +119,7 @@ class ChangeTable:
             self._write_base(batch, self.read())
         else:
             path = self._path("merged", batch)
-            self._changes(paths)[0].hint("rebalance").write.parquet(path, mode="overwrite")
+            self._changes(paths)[0].hint("rebalance").write.parquet(path, mode="overwrite", compression=self._codec)
             self._files.write_text(f"{path}.committed", "")
 
     def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -132,12 +134,12 @@ class ChangeTable:
         """The current rows, or those from before a batch.
 
         With `matching`, only the rows that equal one of its rows in its columns. They are picked out
-        ahead of the merge, so a small lookup does not shuffle a large base.
+        ahead of the merge, so a lookup shuffles little more of a large base than it finds.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
             if matching is not None:
-                rows = salted_join(rows, matching.distinct(), matching.columns, how="left_semi")
+                rows = sparse_join(rows, matching.distinct(), matching.columns, how="left_semi")
             return rows.select(*self.schema)
 
         base, batches = self._versions(before)
@@ -163,8 +165,8 @@ class ChangeTable:
         change = self._typed(rows, self.schema).withColumn("is_removal", F.lit(False))
         if removed is not None:
             change = change.unionByName(self._typed(removed, self.key).withColumn("is_removal", F.lit(True)), True)
-        path = self._path("change", batch)
-        change.withColumn("batch", F.lit(batch).cast("long")).write.parquet(path, mode="overwrite")
+        path, change = self._path("change", batch), change.withColumn("batch", F.lit(batch).cast("long"))
+        change.write.parquet(path, mode="overwrite", compression=self._codec)
         self._files.write_text(f"{path}.committed", "")
         if len(batches) + 1 >= self.compact_after:
             self._compact(batch)

@@ -21,7 +21,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waymesh.session import run_together
+from waymesh.session import parquet_codec, run_together
 from waymesh.sources.files import WorkFolder
 
 log = logging.getLogger(__name__)
@@ -85,8 +85,8 @@ def _clear_at_exit() -> None:
         clear_scratch()
 
 
-def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(spark: SparkSession, rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -104,7 +104,7 @@ def stage_together(*tables: DataFrame) -> list[DataFrame]:
 def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
     """A `stage` function whose tables belong to `spark` and are removed when the block ends."""
     with WorkFolder(spark, _shared_root(spark), "temporary") as folder:
-        yield lambda rows: _written(spark, rows, f"{folder.path}/{uuid4().hex}")
+        yield lambda rows: _written(spark, rows, f"{folder.path}/{uuid4().hex}", parquet_codec(spark))
 
 
 class _Staged(NamedTuple):

@@ -9,7 +9,8 @@ from waymesh.functions.tags import tag_entries
 from waymesh.operators.edits import EDIT_ORDER, IS_DELETE, aim_point_edits, judge_edits, last_edits
 from waymesh.operators.ordering import latest_per_key
 from waymesh.operators.points import judge_points, keyed_points, tags_by_key
-from waymesh.operators.topology import LINK_PRECEDENCE, node_visits, place_nodes, sound_ways
+from waymesh.operators.skew import hot_keys
+from waymesh.operators.topology import LINK_PRECEDENCE, place_nodes, sound_ways, way_visits
 from waymesh.operators.validation import rejected_ways
 from waymesh.operators.ways import judge_ways, way_links
 from waymesh.session import run_together
@@ -30,9 +31,9 @@ def _refused(judged: DataFrame) -> DataFrame:
     return judged.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
 
 
-def _visits(links: DataFrame) -> DataFrame:
-    """One row per way and node, with the `share` of the node's ways that the way belongs to."""
-    return node_visits(links).withColumn("share", F.pmod(F.hash("way_id"), _SHARES_PER_NODE))
+def _with_share(rows: DataFrame) -> DataFrame:
+    """Add the `share` of a node's ways that each row's way belongs to."""
+    return rows.withColumn("share", F.pmod(F.hash("way_id"), _SHARES_PER_NODE))
 
 
 def _share_totals(visits: DataFrame) -> DataFrame:
@@ -42,6 +43,13 @@ def _share_totals(visits: DataFrame) -> DataFrame:
     return totals.select(*_SHARE, "first.*", *_USAGE)
 
 
+def _first_shares(visits: DataFrame) -> DataFrame:
+    """Rows that add up to the totals of the shares. Only on a hot node does grouping them save enough to shuffle."""
+    marked = hot_keys(visits, "node_id").with_salts(visits, F.col("node_id"))
+    single = marked.where("salts = 1").selectExpr(*_SHARE, *_FIRST_LINK, "visits AS link_count", "1L AS way_count")
+    return single.unionByName(_share_totals(marked.where("salts > 1")))
+
+
 class EditLinks(Follower):
     """Appends the `links` of every sound edit, superseded or not, and puts faulty edits in `quarantine`."""
 
@@ -106,14 +114,15 @@ class LiveTopology(Follower):
         with temporary_stages(self.spark) as stage:
             judged = stage(judge_ways(ways, self.grid))
             links = way_links(judged, self.grid)
-            visits = stage(_visits(links))
+            visits = _with_share(stage(way_visits(judged, self.grid)))
+            shares = _first_shares(visits)
             run_together(
                 self.spark,
                 lambda: self.ways.create(sound_ways(judged, "NULL AS edited_at", "NULL AS edit_id", "true AS is_live")),
                 lambda: self.links.create(links),
                 lambda: self.visits.create(visits),
-                lambda: self.shares.create(_share_totals(visits)),
-                lambda: self.nodes.create(self._tagged_nodes(_share_totals(visits))),
+                lambda: self.shares.create(shares),
+                lambda: self.nodes.create(self._tagged_nodes(shares)),
                 lambda: self.rejects.create(rejected_ways(ways, judged, keep=stage)),
             )
 
@@ -124,10 +133,10 @@ class LiveTopology(Follower):
         compared = last.join(stored.select("way_id", F.struct(*EDIT_ORDER).alias("stamp")), "way_id", "left")
         return compared.where("stamp IS NULL OR stamp < struct(edited_at, edit_id)").drop("stamp")
 
-    def _update_nodes(self, way_ids: DataFrame, new_links: DataFrame, batch: int, stage: Stage) -> None:
+    def _update_nodes(self, way_ids: DataFrame, new_visits: DataFrame, batch: int, stage: Stage) -> None:
         """Place again every node that the replaced ways used before or use now."""
-        retracted, new_visits = self.links.read(before=batch, matching=way_ids), _visits(new_links)
-        touched = stage(_visits(retracted.unionByName(new_links)).select(*_SHARE).distinct())
+        retracted = _with_share(self.links.read(before=batch, matching=way_ids))
+        touched = stage(union_all(retracted, new_visits).select(*_SHARE).distinct())
         staying = self.visits.read(before=batch, matching=touched).join(way_ids, "way_id", "left_anti")
         redone, node_ids = stage(_share_totals(staying.unionByName(new_visits))), touched.select("node_id")
         others = self.shares.read(before=batch, matching=node_ids).join(touched, [*_SHARE], "left_anti")
@@ -149,9 +158,10 @@ class LiveTopology(Follower):
         ended = union_all(winners.where("is_delete"), won.where("fault IS NOT NULL")).select("way_id", *EDIT_ORDER)
         ways = union_all(sound_ways(won, *EDIT_ORDER, "true AS is_live"), ended.withColumn("is_live", F.lit(False)))
         new_links = way_links(won, self.grid).select(*schemas.TOPOLOGY_LINKS)
+        new_visits = _with_share(way_visits(won, self.grid))
         run_together(
             self.spark,
-            lambda: self._update_nodes(winners.select("way_id"), new_links, batch, stage),
+            lambda: self._update_nodes(winners.select("way_id"), new_visits, batch, stage),
             lambda: self.ways.commit(batch, ways),
             lambda: self.links.commit(batch, new_links, removed=winners),
             lambda: self.quarantine.commit(batch, _refused(judged)),
