@@ -15,6 +15,7 @@ from waymesh.__main__ import parser, run
 from waymesh.config import Config
 from waymesh.plans import building
 from waymesh.plans.input_quality import dump_report
+from waymesh.sources import csv_records as record_finder
 from waymesh.sources import schemas
 from waymesh.sources.csv_records import csv_records
 from waymesh.sources.dataset import read_table
@@ -112,6 +113,34 @@ def test_splits_find_the_records_that_one_reader_would(spark, tmp_path, split_by
     assert_same_rows(records.selectExpr("text", "problem IS NULL"), expected)
 
 
+def test_no_task_holds_a_long_split_whole(spark, tmp_path, monkeypatch):
+    grouped = type(spark.range(0).groupBy())
+    apply = grouped.applyInArrow
+
+    def bounded(groups, kernel, schema):
+        def checked(rows):
+            assert len(rows) < 100_000
+            return kernel(rows)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(grouped, "applyInArrow", bounded)
+    (tmp_path / "long.csv").write_text('1,"a\nb\nc"\n' * 50_000)
+    records = csv_records(spark, str(tmp_path), 2)
+    assert rows_of(records.groupBy("split", "text", "problem").count()) == [(0, '1,"a\nb\nc"', None, 50_000)]
+
+
+@pytest.mark.parametrize("section_lines", [1, 7])
+def test_sections_find_the_records_that_one_reader_would(spark, tmp_path, monkeypatch, section_lines):
+    pieces = ['"', '"', ',"', '",', '","', '"\n', '\n"', '""', ",", "\n", "\n", "\r\n", "a"]
+    text = "".join(random.Random(section_lines).choices(pieces, k=1500)) + "\n" + ',,"\n' * 41
+    (tmp_path / "random.csv").write_bytes(text.encode())
+    monkeypatch.setattr(record_finder, "_SECTION_LINES", section_lines)
+    with in_splits_of(spark, 200):
+        records = csv_records(spark, str(tmp_path), 3)
+    assert_same_rows(records.selectExpr("text", "problem IS NULL"), records_from_the_top(text, 3))
+
+
 def test_a_csv_file_of_one_line_records_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     (tmp_path / "ways.csv").write_text(csv_text(map(GOOD_ROWS["quoted"], range(1000))))
     with settings(spark, {SPLIT_BYTES: 5000}):

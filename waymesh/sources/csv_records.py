@@ -6,6 +6,7 @@ starts there it is taken whole, and otherwise that line alone is broken and read
 
 A split cannot know whether it begins inside a record, nor how a record ends that runs past it. So each split is read
 for both beginnings, from a few numbers per line, and one pass over each file's split borders picks the right readings.
+A long split is read in *sections* that are treated likewise, so memory does not depend on the size of a split.
 Only lines that may belong to a record of several lines are ever shuffled. *Commas* stand for whatever the delimiter is.
 """
 
@@ -31,7 +32,8 @@ from waymesh.sources.text_records import PLACE, miscount_sql, text_lines
 _CLOSED, _OPEN, _BROKEN = range(3)
 
 _CONTENT = '(?:[^"]++|"")*+'
-_SPLIT = ["file", "split"]
+_SECTION = ["file", "split", "section"]
+_SECTION_LINES = 1 << 16
 _DELIMITERS = ",;\t|"
 _HEADER_CHARACTERS = 100_000
 
@@ -46,12 +48,13 @@ class CsvHeader(NamedTuple):
 
 
 class _Stretch(NamedTuple):
-    """Lines of one split that belong together, if the split is or is not `entered` inside a record.
+    """Lines of one section that belong together, if the section is or is not `entered` inside a record.
 
-    Its *head* is what such a record takes from the split's beginning.
+    Its *head* is what such a record takes from the section's beginning.
     """
 
     split: int
+    section: int
     first: int
     last: int
     commas: int
@@ -60,7 +63,8 @@ class _Stretch(NamedTuple):
     is_head: bool = False
 
 
-_STRETCH = "split BIGINT, first BIGINT, last BIGINT, commas BIGINT, ending BIGINT, entered BOOLEAN, is_head BOOLEAN"
+_STRETCH = """split BIGINT, section BIGINT, first BIGINT, last BIGINT, commas BIGINT, ending BIGINT,
+    entered BOOLEAN, is_head BOOLEAN"""
 
 
 def csv_header(spark: SparkSession, path: str, columns: Collection[str], optional: Collection[str] = ()) -> CsvHeader:
@@ -129,22 +133,23 @@ def _single_lines(lines: DataFrame, fields: int) -> DataFrame:
 
 
 def _long_records(lines: DataFrame, commas: int) -> DataFrame:
-    """For each sound `record` of several lines, its `first` and `last` line in each split that it touches."""
-    readings = lines.select(*_SPLIT, "line", "alone", "onward").groupBy(*_SPLIT)
-    stretches = stage(readings.applyInArrow(lambda split: _read_split(split, commas), f"file BIGINT, {_STRETCH}"))
+    """For each sound `record` of several lines, its `first` and `last` line in each section that it touches."""
+    lines = lines.withColumn("section", F.expr(f"line div {_SECTION_LINES}"))
+    readings = lines.select(*_SECTION, "line", "alone", "onward").groupBy(*_SECTION)
+    stretches = stage(readings.applyInArrow(lambda section: _read_section(section, commas), f"file BIGINT, {_STRETCH}"))
     is_inner = ~F.col("is_head") & (F.col("ending") == _CLOSED)
     borders = stretches.where(~is_inner).groupBy("file")
     linked = f"file BIGINT, {_STRETCH}, record BIGINT"
-    crossing = stage(borders.applyInArrow(lambda file: _link_splits(file, commas), linked))
-    beginnings = crossing.where("is_head").selectExpr(*_SPLIT, "true AS is_entered")
-    inner = stretches.where(is_inner).join(beginnings, _SPLIT, "left").where("entered = (is_entered IS NOT NULL)")
+    crossing = stage(borders.applyInArrow(lambda file: _link_sections(file, commas), linked))
+    beginnings = crossing.where("is_head").selectExpr(*_SECTION, "true AS is_entered")
+    inner = stretches.where(is_inner).join(beginnings, _SECTION, "left").where("entered = (is_entered IS NOT NULL)")
     return inner.selectExpr("first AS record", "first", "last").union(crossing.select("record", "first", "last"))
 
 
-def _read_split(lines: pa.Table, commas: int) -> pa.Table:
-    """A split's head and, for either beginning, its sound records and those that are still open at its end."""
+def _read_section(lines: pa.Table, commas: int) -> pa.Table:
+    """A section's head and, for either beginning, its sound records and those that are still open at its end."""
     lines = lines.sort_by("line").flatten()
-    line, split = lines["line"].to_numpy(), lines["split"][0].as_py()
+    line, split, section = lines["line"].to_numpy(), lines["split"][0].as_py(), lines["section"][0].as_py()
     endings, commas_before = lines["onward.ending"].to_numpy(), offsets_of(lines["onward.commas"].to_numpy())
     openers = np.flatnonzero(lines["alone.ending"].to_numpy() == _OPEN)
 
@@ -154,7 +159,7 @@ def _read_split(lines: pa.Table, commas: int) -> pa.Table:
     last = np.minimum(stop, len(line) - 1)
     found = np.r_[0, lines["alone.commas"].to_numpy()[openers]] + commas_before[last + 1] - commas_before[starts]
     columns = line[np.r_[0, openers]], line[last], found, np.r_[endings, _OPEN][stop]
-    head, *attempts = map(partial(_Stretch, split), *(column.tolist() for column in columns))
+    head, *attempts = map(partial(_Stretch, split, section), *(column.tolist() for column in columns))
 
     stretches = [head._replace(is_head=True)]
     for entered in (False, True):
@@ -170,14 +175,18 @@ def _read_split(lines: pa.Table, commas: int) -> pa.Table:
     return pa.table([file, *map(pa.array, zip(*stretches))], ["file", *_Stretch._fields])
 
 
-def _link_splits(borders: pa.Table, commas: int) -> pa.Table:
+def _link_sections(borders: pa.Table, commas: int) -> pa.Table:
     """Those of a file's heads and open stretches that add up to sound records, each with its `record`."""
-    borders = borders.sort_by("split")
+    borders = borders.sort_by([("split", "ascending"), ("section", "ascending")])
     stretches = [_Stretch(**row) for row in borders.drop_columns("file").to_pylist()]
     heads = [row for row, stretch in enumerate(stretches) if stretch.is_head]
-    tails = {(tail.split, tail.entered, tail.commas): row for row, tail in enumerate(stretches) if not tail.is_head}
+    tails = {
+        (tail.split, tail.section, tail.entered, tail.commas): row
+        for row, tail in enumerate(stretches)
+        if not tail.is_head
+    }
 
-    # From the last split back: the commas that the splits after it give an open record before they close it.
+    # From the last section back: the commas that the sections after it give an open record before they close it.
     commas_ahead = [math.inf]
     for head in (stretches[row] for row in reversed(heads[1:])):
         commas_ahead.append(head.commas + {_CLOSED: 0, _OPEN: commas_ahead[-1], _BROKEN: math.inf}[head.ending])
@@ -188,7 +197,7 @@ def _link_splits(borders: pa.Table, commas: int) -> pa.Table:
         if entered:
             records[row] = record
         if not entered or head.ending == _CLOSED:
-            record, tail = None, tails.get((head.split, entered, commas - ahead))
+            record, tail = None, tails.get((head.split, head.section, entered, commas - ahead))
             if tail is not None:
                 record = records[tail] = stretches[tail].first
     return borders.take(pa.array(list(records), pa.int64())).append_column(
