@@ -19,8 +19,9 @@ from waymesh.functions.tags import merge_tags
 from waymesh.functions.wkt import line_wkt
 from waymesh.operators.ordering import rank_rows, scan_in_order, unused_ids
 from waymesh.operators.proximity import nearest
+from waymesh.operators.sieve import sieved, sparse_join
 from waymesh.operators.skew import HotKeys, hot_keys, salted_join
-from waymesh.operators.strokes import STROKE_ENDS, find_crossings, strokes_near
+from waymesh.operators.strokes import STROKE_ENDS, find_crossings, strokes_around, strokes_near
 from waymesh.operators.ways import linked, way_links
 from waymesh.session import run_together
 from waymesh.sources import schemas
@@ -47,7 +48,9 @@ def repair(ways: DataFrame, judged: DataFrame, reach_m: float, grid: Grid = DEFA
     """
     lines = linked(judged).where(_IS_LINE)
     landings, crossings = run_together(
-        ways.sparkSession, lambda: stage(_landings(judged, lines, reach_m, grid)), lambda: find_crossings(judged, grid)
+        ways.sparkSession,
+        lambda: stage(_landings(judged, lines, reach_m, grid)),
+        lambda: find_crossings(judged, grid, is_staged=True),
     )
     both_strokes = "stack(2, way_a, position_a, way_b, position_b) AS (way_id, position)"
     crossed = stage(crossings.selectExpr(both_strokes, *HERE))
@@ -55,8 +58,8 @@ def repair(ways: DataFrame, judged: DataFrame, reach_m: float, grid: Grid = DEFA
         _mended_vertices(lines, landings, crossed), _noded_shapes(linked(judged).where(f"NOT ({_IS_LINE})"), crossed)
     )
     hot = hot_keys(vertices, "way_id")
-    strokes = stage(_without_doubles(vertices, hot, grid))
-    repairs = strokes.groupBy("way_id").agg(
+    strokes = _without_doubles(vertices, hot, grid)
+    repairs = strokes.where("origin != 'drawn' OR is_double").groupBy("way_id").agg(
         F.expr("int(count_if(origin = 'extension')) AS extended_ends"),
         F.expr("int(count_if(origin = 'insertion')) AS added_vertices"),
         F.expr("int(count_if(is_double)) AS removed_strokes"),
@@ -64,14 +67,15 @@ def repair(ways: DataFrame, judged: DataFrame, reach_m: float, grid: Grid = DEFA
     repairs = union_all(repairs, noded.select("way_id", "added_vertices")).fillna(0)
     repairs = stage(repairs.where(" OR ".join(f"{name} > 0" for name in _REPAIRS)))
 
-    unchanged = salted_join(ways, repairs.selectExpr("way_id AS osm_id"), "osm_id", how="left_anti")
+    unchanged = sparse_join(ways, repairs.selectExpr("way_id AS osm_id"), "osm_id", how="left_anti")
     whole = unchanged.unionByName(noded.withColumnRenamed("way_id", "osm_id").select(*schemas.WAYS))
-    redrawn = _redrawn(salted_join(strokes, repairs, "way_id", hot, "left_semi"), judged, hot, grid)
+    redrawn = _redrawn(strokes, repairs.select("way_id"), judged, hot, grid)
     return Repaired(whole.withColumn("source_id", F.col("osm_id")).unionByName(redrawn), repairs)
 
 
 def _noded_shapes(shapes: DataFrame, crossed: DataFrame) -> DataFrame:
     """The crossed shapes with their `added_vertices` written into the text, each with the Z and M before it."""
+    shapes = sieved(shapes, crossed.select("way_id"))
     points = salted_join(crossed.distinct(), explode_strokes(shapes, "way_id"), ["way_id", "position"])
     per_stroke = points.groupBy("way_id", "position").agg(
         F.expr(f"sort_array(collect_list(struct({_OFFSET}, lon, lat))) AS points")
@@ -105,9 +109,10 @@ def _landings(judged: DataFrame, lines: DataFrame, reach_m: float, grid: Grid) -
     dead_ends = ends.withColumn("node_id", grid.node_id(HERE, "layer")).join(
         single.where("links = 1"), ["node_id", "way_id"], "left_semi"
     )
-    strokes = explode_strokes(lines, "way_id", "way_layer").groupBy("way_layer", *STROKE_ENDS)
-    strokes = strokes.agg(F.min("way_id").alias("lowest_way"), F.max("way_id").alias("highest_way"))
-    dead_ends, strokes = stage_together(dead_ends, strokes)
+    dead_ends = stage(dead_ends)
+    strokes = strokes_around(dead_ends, explode_strokes(lines, "way_id", "way_layer"), reach_m)
+    strokes = strokes.groupBy("way_layer", *STROKE_ENDS)
+    strokes = stage(strokes.agg(F.min("way_id").alias("lowest_way"), F.max("way_id").alias("highest_way")))
 
     foreign = strokes_near(dead_ends, strokes, reach_m).where(
         "layer = way_layer AND way_id NOT IN (lowest_way, highest_way)"
@@ -134,7 +139,8 @@ def _mended_vertices(lines: DataFrame, landings: DataFrame, crossed: DataFrame)
     strokes = explode_strokes(lines, "way_id", "way_layer").selectExpr("*", stroke)
     landed = landings.where("is_new").selectExpr("way_layer", stroke, *HERE)
     inserted = union_all(
-        salted_join(strokes, landed, ["way_layer", "stroke"]), strokes.join(crossed, ["way_id", "position"])
+        sparse_join(strokes, landed, ["way_layer", "stroke"]),
+        sparse_join(strokes, crossed, ["way_id", "position"], HotKeys()),
     )
     added = union_all(
         inserted.selectExpr("way_id", "position", _OFFSET, *HERE, "'insertion' AS origin").distinct(),
@@ -164,14 +170,15 @@ def _without_doubles(vertices: DataFrame, hot: HotKeys, grid: Grid) -> DataFrame
         .groupBy("edge")
         .agg(F.expr("min(struct(way_id, number)) AS keeper"), F.count("*").alias("drawings"))
     )
-    marked = salted_join(strokes, drawings.where("drawings > 1"), "edge", how="left")
+    marked = sparse_join(strokes, stage(drawings.where("drawings > 1")), "edge", how="left")
     is_double = "coalesce(keeper != struct(way_id, number), false) AS is_double"
     return marked.selectExpr("way_id", "number", *HERE, "origin", "starts_part", "edge IS NOT NULL AS moves", is_double)
 
 
-def _redrawn(strokes: DataFrame, judged: DataFrame, hot: HotKeys, grid: Grid) -> DataFrame:
+def _redrawn(strokes: DataFrame, changed: DataFrame, judged: DataFrame, hot: HotKeys, grid: Grid) -> DataFrame:
     """One raw row per unbroken piece of each changed way that still joins two nodes."""
     breaks = "int(is_double OR starts_part IS TRUE)"
+    strokes = sparse_join(strokes, changed, "way_id", hot, "left_semi")
     cut = scan_in_order(strokes, "way_id", ["number"], split=bool(hot), running={"piece": breaks})
     pieces = cut.groupBy("way_id", "piece").agg(
         F.expr("sort_array(collect_list(struct(number, lon, lat))) AS line"),
@@ -181,7 +188,7 @@ def _redrawn(strokes: DataFrame, judged: DataFrame, hot: HotKeys, grid: Grid) ->
     without_start_layer = merge_tags("tags", quoted(json.dumps({grid.start_layer_key: None})))
     lost_its_start = F.expr("line[0].number > 1 AND start_layer != way_layer")
     tags = F.when(lost_its_start, without_start_layer).otherwise(F.col("tags"))
-    rows = pieces.join(judged.select("way_id", "arc_uuid", "tags", *_LAYERS), "way_id")
+    rows = pieces.join(sieved(judged, changed).select("way_id", "arc_uuid", "tags", *_LAYERS), "way_id")
     rows = stage(
         rows.select("way_id", "piece", "is_first", "arc_uuid", line_wkt("line").alias("geom"), tags.alias("tags"))
     )

@@ -5,25 +5,27 @@ one, such as a ferry or a line to a misplaced vertex, is first cut by coarse are
 cells only in areas where it has something to meet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymesh.functions.frames import with_computed
+from waymesh.functions.frames import union_all, with_computed
 from waymesh.functions.geodesy import FROM, METRES_PER_DEGREE, TO
 from waymesh.functions.geometry import explode_strokes
 from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.operators.proximity import crowd_size, join_on_cells
-from waymesh.operators.skew import HotKeys, hot_keys, salted_join
+from waymesh.operators.sieve import sieved, sparse_join
+from waymesh.operators.skew import HotKeys, hot_keys
 from waymesh.operators.ways import linked
 from waymesh.sources.scratch import stage
 
 STROKE_ENDS = [*FROM, *TO]
 
-_DEGREES = {"cell": 2**-10, "area": 2**-3}
+_DEGREES = {"spot": 2**-13, "cell": 2**-10, "area": 2**-3}
 _SLACK = "1e-9"
 _IS_LONG = f"abs(to_lon - from_lon) + abs(to_lat - from_lat) > {_DEGREES['area']}D"
 _AREA = ["area_x", "area_y"]
 _CELL = "xxhash64(cell_x, cell_y) AS cell"
+_PER_LON, _PER_LAT = f"({METRES_PER_DEGREE}D * cos(radians(lat)))", f"{METRES_PER_DEGREE}D"
 
 
 def _squares(level: str, axis: str, low: str, high: str, in_area: bool = False) -> str:
@@ -67,20 +69,27 @@ def _in_cells(strokes: DataFrame, busy_areas: DataFrame) -> DataFrame:
     return short_cells.selectExpr(*strokes.columns, _CELL).union(long_cells.selectExpr(*strokes.columns, _CELL))
 
 
+def strokes_around(places: DataFrame, strokes: DataFrame, radius_m: float) -> DataFrame:
+    """All strokes within `radius_m` of any place and a few others, without a shuffle. One may come more than once."""
+    level = "spot" if radius_m < _DEGREES["spot"] * METRES_PER_DEGREE else "cell"
+    squares = _around(places, level, f"{radius_m} / {_PER_LON}", f"{radius_m} / {_PER_LAT}")
+    short = sieved(_along(strokes.where(f"NOT {_IS_LONG}"), level), squares.select(f"{level}_x", f"{level}_y"))
+    return short.select(strokes.columns).union(strokes.where(_IS_LONG))
+
+
 def strokes_near(places: DataFrame, strokes: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of a place and a stroke within `radius_m`, measured in a plane centred on the place.
 
     `along` is where on the stroke, from 0 to 1, it comes closest. A pair may come more than once.
     """
-    per_lon, per_lat = f"({METRES_PER_DEGREE}D * cos(radians(lat)))", f"{METRES_PER_DEGREE}D"
-    reach = f"{radius_m} / {per_lon}", f"{radius_m} / {per_lat}"
+    reach = f"{radius_m} / {_PER_LON}", f"{radius_m} / {_PER_LAT}"
     visits = _around(places, "cell", *reach).selectExpr(*places.columns, _CELL)
     flat = join_on_cells(visits, _in_cells(strokes, _around(places, "area", *reach))).selectExpr(
         "*",
-        f"(from_lon - lon) * {per_lon} AS east",
-        f"(from_lat - lat) * {per_lat} AS north",
-        f"(to_lon - from_lon) * {per_lon} AS run",
-        f"(to_lat - from_lat) * {per_lat} AS rise",
+        f"(from_lon - lon) * {_PER_LON} AS east",
+        f"(from_lat - lat) * {_PER_LAT} AS north",
+        f"(to_lon - from_lon) * {_PER_LON} AS run",
+        f"(to_lat - from_lat) * {_PER_LAT} AS rise",
     )
     along = "least(greatest(coalesce(try_divide(-(east * run + north * rise), run * run + rise * rise), 0), 0), 1)"
     feet = with_computed(flat, along=F.expr(along))
@@ -96,13 +105,17 @@ def _turn(line: str, end: str) -> str:
     )
 
 
+def _tips(grid: Grid, prefix: str = "") -> list[Column]:
+    """A hash of the grid cell of each end of a stroke."""
+    return [F.xxhash64(*(grid.cell(f"{prefix}{axis}") for axis in end)) for end in (FROM, TO)]
+
+
 def _crossing_shapes(shapes: DataFrame, grid: Grid) -> DataFrame:
     """The distinct pairs `a` and `b` of stroke shapes that cross, in both orders."""
-    tips = {f"{end}_tip": F.xxhash64(grid.cell(f"{end}_lon"), grid.cell(f"{end}_lat")) for end in ("from", "to")}
-    shapes = stage(shapes.distinct().withColumns(tips))
-    all_tips = shapes.selectExpr("explode(array(from_tip, to_tip)) AS tip")
+    shapes = stage(shapes.distinct())
+    all_tips = shapes.select(F.explode(F.array(*_tips(grid))).alias("tip"))
     hubs = hot_keys(all_tips, "tip", crowd_size(shapes.sparkSession))
-    shapes = _with_hub(shapes, hubs) if hubs else shapes
+    shapes = _with_hub(shapes, hubs, grid) if hubs else shapes
     # Long strokes can also meet each other where nothing else is; there an area serves as their cell.
     open_country = _along(shapes.where(_IS_LONG), "area").selectExpr(*shapes.columns, "xxhash64(0, area_x, area_y)")
     cells = _in_cells(shapes, _along(shapes.where(f"NOT {_IS_LONG}"), "area")).union(open_country)
@@ -113,41 +126,46 @@ def _crossing_shapes(shapes: DataFrame, grid: Grid) -> DataFrame:
     def straddles(line: str, other: str) -> str:
         return f"signum({_turn(line, f'{other}.from')}) * signum({_turn(line, f'{other}.to')}) < 0"
 
-    crossing = f"""a.layer = b.layer AND a.from_tip < b.from_tip AND a.from_tip != b.to_tip
-        AND a.to_tip NOT IN (b.from_tip, b.to_tip) AND {straddles('a', 'b')} AND {straddles('b', 'a')}"""
-    pairs = join_on_cells(first, second).where(crossing).distinct().selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    return pairs.select(*(F.col(name).dropFields(*tips, "hub").alias(name) for name in ("a", "b")))
+    crossing = f"""a.layer = b.layer AND if(a.from_lon = b.from_lon, a.from_lat < b.from_lat, a.from_lon < b.from_lon)
+        AND {straddles('a', 'b')} AND {straddles('b', 'a')}"""
+    touch = F.arrays_overlap(*(F.array(*_tips(grid, f"{name}.")) for name in ("a", "b")))
+    pairs = with_computed(join_on_cells(first, second).where(crossing).distinct(), touch=touch).where("NOT touch")
+    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    return pairs.select(*(F.col(name).dropFields("hub").alias(name) for name in ("a", "b")))
 
 
-def _with_hub(shapes: DataFrame, hubs: HotKeys) -> DataFrame:
+def _with_hub(shapes: DataFrame, hubs: HotKeys, grid: Grid) -> DataFrame:
     """Add the first of a stroke's tips at which very many strokes end, if any, as `hub`."""
-    marked = hubs.with_salts(hubs.with_salts(shapes, F.col("from_tip"), "from_salts"), F.col("to_tip"), "to_salts")
+    tipped = shapes.withColumns(dict(zip(("from_tip", "to_tip"), _tips(grid))))
+    marked = hubs.with_salts(hubs.with_salts(tipped, F.col("from_tip"), "from_salts"), F.col("to_tip"), "to_salts")
     hub = "CASE WHEN from_salts > 1 THEN from_tip WHEN to_salts > 1 THEN to_tip END AS hub"
     return marked.selectExpr(*shapes.columns, hub)
 
 
 def _apart_by_hub(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Subdivide cells so that the many strokes which end at one hub, and so cannot cross, never meet."""
-    parties = second.selectExpr("cell", "b.hub AS party").distinct()
-    visits = salted_join(first, parties, "cell").where("coalesce(party != a.hub, true)")
+    parties = stage(second.selectExpr("cell", "b.hub AS party").dropna().distinct())
+    visits = union_all(first, sparse_join(first, parties, "cell").where("NOT party <=> a.hub"))
     return (
         visits.selectExpr("xxhash64(cell, party) AS cell", "a"),
         second.selectExpr("xxhash64(cell, b.hub) AS cell", "b"),
     )
 
 
-def find_crossings(judged_ways: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def find_crossings(judged_ways: DataFrame, grid: Grid = DEFAULT_GRID, *, is_staged: bool = False) -> DataFrame:
     """Strokes of different linked ways on one layer that cross inside both and have no end in a common cell.
 
-    Strokes with equal coordinates are compared once and are named only if they do cross something.
+    Strokes with equal coordinates are compared once and are named only if they do cross something. If the table of
+    ways `is_staged`, its strokes are not stored again.
     """
     shape = ["layer", *STROKE_ENDS]
     strokes = explode_strokes(linked(judged_ways).withColumnRenamed("way_layer", "layer"), "way_id", "layer")
-    strokes = stage(strokes.where("from_lon != to_lon OR from_lat != to_lat"))
-    named = stage(_crossing_shapes(strokes.select(*shape), grid))
+    strokes = strokes.where("from_lon != to_lon OR from_lat != to_lat")
+    strokes = strokes if is_staged else stage(strokes)
+    named = _crossing_shapes(strokes.select(*shape), grid)
     for side in ("a", "b"):
         names = F.expr(f"way_id AS way_{side}"), F.expr(f"position AS position_{side}")
-        named = salted_join(strokes.select(F.struct(*shape).alias(side), *names), named, side)
+        named = sparse_join(strokes.select(F.struct(*shape).alias(side), *names), stage(named), side)
     share = f"{_turn('b', 'a.from')} / ({_turn('b', 'a.from')} - {_turn('b', 'a.to')})"
     return named.where("way_a < way_b").selectExpr(
         "way_a",

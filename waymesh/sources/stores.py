@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymesh.functions.frames import union_all
+from waymesh.session import parquet_codec
 from waymesh.sources.buckets import BucketedLinks, bucketed_writer
 from waymesh.sources.files import Files
 from waymesh.sources.schemas import Schema, conform
@@ -166,7 +167,7 @@ class FolderStore(TableStore):
     def replace(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), *, partition_by: list[str] | None = None
     ) -> DataFrame:
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(partitionOverwriteMode="static", compression=parquet_codec(self.spark))
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
