@@ -7,16 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, settings
 from tests.odd_tables import write_tables
 from tests.test_conversion import CONFIG, EXPECTED_FILE, POINTS, STYLE, WAYS
+from tests.test_sieve import NO_BROADCAST, shuffled_rows
 from waymesh.__main__ import parser, run
 from waymesh.conversion import convert, export
 from waymesh.functions.grid import Grid
 from waymesh.plans.editing import publish_edited_topology
 from waymesh.session import run_together
 from waymesh.sources.files import Files
-from waymesh.sources.releases import ReleaseStore
+from waymesh.sources.releases import ReleaseStore, row_changes
 from waymesh.sources.stores import FolderStore
 from waymesh.sources.topology_tables import DEFAULT_NAMES
 
@@ -144,3 +145,18 @@ def test_the_command_line_reads_lists_and_restores_releases(spark, store, tmp_pa
     *listed, expiring = command("releases", store.folder, "--restore", "1", "--keep-last", "1").splitlines()
     assert [line.split(" ", 2)[::2] for line in listed] == [["1", "a, b"], ["2", "a"], ["3", "a"]]
     assert expiring == f"may expire: {store.as_of(2).path('a')}"
+
+
+def test_unchanged_rows_are_not_shuffled_and_a_moved_null_is_a_change(spark):
+    rows, key = spark.range(50_000), ("id div 100 AS way_id", "id % 100 AS position")
+    earlier = rows.where("id != 101").selectExpr(*key, "1 AS a", "int(NULL) AS b", "array(1, NULL) AS c")
+    later = rows.where("id != 202").selectExpr(
+        *key,
+        "if(id = 303, NULL, 1) AS a",
+        "if(id = 303, 1, NULL) AS b",
+        "if(id = 404, array(NULL, 1), array(1, NULL)) AS c",
+    )
+    with settings(spark, NO_BROADCAST):
+        changes = row_changes(earlier, later, ["way_id", "position"])
+        assert 0 < shuffled_rows(changes) < 10_000
+        assert_same_rows(changes, [(1, 1, "added"), (2, 2, "removed"), (3, 3, "changed"), (4, 4, "changed")])

@@ -9,6 +9,7 @@ from waymesh.functions.grid import DEFAULT_GRID, Grid
 from waymesh.functions.tags import exported_tags, merge_tags, set_tags
 from waymesh.operators.ordering import latest_per_key, scan_in_order
 from waymesh.operators.points import judge_points
+from waymesh.operators.sieve import sparse_join
 from waymesh.operators.skew import hot_keys, salted_join
 from waymesh.operators.topology import LINK_PRECEDENCE
 from waymesh.operators.ways import judge_rows, judge_ways, linked, way_links, way_refs
@@ -26,7 +27,7 @@ def last_edits(edits: DataFrame, key: str = "osm_id") -> DataFrame:
 def edited_ways(ways: DataFrame, edits: DataFrame) -> DataFrame:
     """The raw ways after each one's last edit, which replaces or deletes all rows of its id."""
     last = stage(last_edits(edits))
-    untouched = salted_join(ways, last.select("osm_id"), "osm_id", how="left_anti")
+    untouched = sparse_join(ways, last.select("osm_id"), "osm_id", how="left_anti")
     return untouched.unionByName(last.where(f"NOT {IS_DELETE}").select(ways.columns))
 
 

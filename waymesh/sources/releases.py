@@ -14,6 +14,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymesh.functions.frames import union_all
+from waymesh.operators.sieve import sieved
 from waymesh.sources.files import Files, WorkFolder
 from waymesh.sources.stores import COMPLETE, FolderStore, Replacement
 
@@ -157,12 +159,32 @@ class ReleaseStore(FolderStore):
 
 
 def row_changes(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `key` and `change` of the rows that differ. A column that one side lacks counts as null there."""
+    """The `key` and `change` of the rows that differ. A column that one side lacks counts as null there.
+
+    Rows are first compared by a 64-bit digest for each value of the key's first column, so that only those of values
+    with a change are shuffled whole.
+    """
+    suspects = _unequal_digests(earlier, later, key)
 
     def keyed(rows: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        widened = rows.unionByName(other.limit(0), allowMissingColumns=True)
+        widened = sieved(rows, suspects).unionByName(other.limit(0), allowMissingColumns=True)
         return widened.select(*key, F.struct(*sorted(set(widened.columns) - set(key))).alias(side))
 
     both = keyed(earlier, later, "earlier_row").join(keyed(later, earlier, "later_row"), list(key), "full")
     change = "CASE WHEN earlier_row IS NULL THEN 'added' WHEN later_row IS NULL THEN 'removed' ELSE 'changed' END"
     return both.where("NOT earlier_row <=> later_row").select(*key, F.expr(change).alias("change"))
+
+
+def _unequal_digests(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of the key's first column whose rows do not have the same sum of hashes on both sides."""
+    rows = union_all(earlier.withColumn("row_sign", F.lit(-1)), later.withColumn("row_sign", F.lit(1)))
+    types = dict(rows.drop("row_sign").dtypes)
+    # Spark's hash passes over nulls and the borders of nested values, so those are spelled out for it.
+    nested = (F.to_json(name) for name, kind in types.items() if "<" in kind)
+    digest = F.xxhash64(*types, *map(F.isnull, types), *nested)
+    rows = rows.select(*key, "row_sign", digest.alias("row_digest"))
+    balances = rows.groupBy(key[0]).agg(
+        F.expr("sum(row_sign * CAST(row_digest AS DECIMAL(19))) != 0 AS is_unequal"),
+        F.bool_or(F.array_contains(F.array(*map(F.isnull, key)), True)).alias("lacks_key"),
+    )
+    return balances.where("is_unequal OR lacks_key").select(key[0])
